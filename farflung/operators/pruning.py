@@ -70,15 +70,15 @@ def _remote_points(points: DataFrame, dim: int) -> Materialized:
 
 
 def _narrow(blocks: Blocks) -> Blocks:
-    """Cover each large group with balls, and drop the points from which no ball reaches as far as a known pair.
+    """Divide each large group into cells, and drop the points from which no cell reaches as far as a known pair.
 
-    The survivors gather around the ends of the diameter, so each repetition draws smaller balls.
+    The survivors gather around the ends of the diameter, so each repetition draws smaller cells.
     """
     while blocks.width > 1:
         keys = blocks.keys
         stored = blocks.keeping(lambda members: first_copies(members.coords, 2)).checkpointed().df
-        covered = join_lookup(stored, _covering_balls(stored.where("n_blocks > 1"), keys), keys, "left")
-        survivors = chosen(_within_reach, "members", "scouts", "means", "radii", "known").alias("members")
+        covered = join_lookup(stored, _cells(stored.where("n_blocks > 1"), keys), keys, "left")
+        survivors = chosen(_within_reach, "members", "scouts", "means", "extents").alias("members")
         remaining = materialize(covered.select(*keys, survivors).select(*keys, F.inline("members")))
         previous_width, blocks = blocks.width, pack(remaining.df, keys, at_most=remaining.rows)
         if blocks.width > 0.75 * previous_width:
@@ -86,23 +86,23 @@ def _narrow(blocks: Blocks) -> Blocks:
     return blocks
 
 
-def _covering_balls(large: DataFrame, keys: list[str]) -> Materialized:
-    """``keys, scouts, means, radii, known``: the centers of the balls, their radii, and a known squared distance.
+def _cells(large: DataFrame, keys: list[str]) -> Materialized:
+    """``keys, scouts, means, extents``: the cells' centers, and how far each cell extends from each center.
 
     The centers come from the block with the most outlying point: far-apart scouts keep outliers out of the other
-    balls, and local means sit where the bulk is.
+    cells, and local means sit where the bulk is.
     """
     scored = large.withColumn("spread", per_block(_spread, "double", "members"))
     probe = scored.groupBy(*keys).agg(F.max_by("members", "spread").alias("members"))
     means = per_block(_local_means, "array<struct<id: long, vec: array<double>>>", "members").alias("means")
     centers = materialize(probe.select(*keys, chosen(_scouts, "members").alias("scouts"), means))
 
-    balls = per_block(_balls, "struct<known: double, radii: array<double>>", "members", "scouts", "means")
-    measured = join_lookup(large, centers, keys).select(*keys, balls.alias("balls"))
-    each = measured.select(*keys, "balls.known", F.posexplode("balls.radii").alias("ball", "radius"))
-    merged = each.groupBy(*keys, "ball").agg(F.max("known").alias("known"), F.max("radius").alias("radius"))
-    radii = F.sort_array(F.collect_list(F.struct("ball", "radius")))["radius"].alias("radii")
-    return materialize(join_lookup(merged.groupBy(*keys).agg(F.max("known").alias("known"), radii), centers, keys))
+    measure = per_block(_extents, "array<double>", "members", "scouts", "means")
+    measured = join_lookup(large, centers, keys).select(*keys, measure.alias("extents"))
+    each = measured.select(*keys, F.posexplode("extents").alias("place", "extent"))
+    merged = each.groupBy(*keys, "place").agg(F.max("extent").alias("extent"))
+    extents = F.sort_array(F.collect_list(F.struct("place", "extent")))["extent"].alias("extents")
+    return materialize(join_lookup(merged.groupBy(*keys).agg(extents), centers, keys))
 
 
 def _spread(members: Points) -> float:
@@ -122,18 +122,25 @@ def _local_means(members: Points) -> list[tuple[int, np.ndarray]]:
     return [(number, (part / len(part)).sum(axis=0)) for number, part in enumerate([*parts, members.coords])]
 
 
-def _balls(members: Points, scouts: Points, means: Points) -> tuple[float, np.ndarray]:
-    """Each point widens the ball of its nearest center, and the last ball, which holds everything."""
+def _extents(members: Points, scouts: Points, means: Points) -> np.ndarray:
+    """Row c, column a: the largest squared distance from center a to a point of cell c; -1 for an empty cell."""
     matrix = squared_matrix(members.coords, (scouts + means).coords)
-    radii = np.full(matrix.shape[1], -np.inf)
-    np.maximum.at(radii, matrix[:, :-1].argmin(axis=1), np.sqrt(matrix[:, :-1].min(axis=1)))
-    radii[-1] = np.sqrt(matrix[:, -1].max())
-    return matrix[:, : len(scouts)].max(), radii
+    cell = matrix.argmin(axis=1)
+    return np.ravel([matrix[cell == number].max(axis=0, initial=-1.0) for number in range(matrix.shape[1])])
 
 
-def _within_reach(members: Points, scouts: Points | None, means: Points, radii: np.ndarray, known: float) -> np.ndarray:
+def _within_reach(members: Points, scouts: Points | None, means: Points, extents: np.ndarray) -> np.ndarray:
     if scouts is None:
         return np.arange(len(members))
-    used = radii >= 0
-    reach = np.sqrt(squared_matrix(members.coords, (scouts + means).coords[used])) + radii[used]
-    return np.flatnonzero(np.minimum(reach[:, :-1].max(axis=1), reach[:, -1]) >= _needed(known))
+    centers = (scouts + means).coords
+    extents = extents.reshape(len(centers), -1)
+    known, radii = extents[:, : len(scouts)].max(), np.sqrt(extents.diagonal().clip(0))
+    matrix = squared_matrix(members.coords, centers)
+    reach = np.sqrt(matrix) + radii
+    if known < 1e300:
+        # For p near center a and q near center b, |p-q|^2 = |p-b|^2 + |q-a|^2 - |a-b|^2 - 2 (p-a).(q-b). Bounding
+        # the last term is far tighter than the triangle inequality where the cells are small for their distance.
+        across = (extents.T - squared_matrix(centers, centers))[matrix.argmin(axis=1)]
+        reach = np.minimum(reach, np.sqrt((matrix + across + 2 * np.outer(np.sqrt(matrix.min(axis=1)), radii)).clip(0)))
+    past_mean = np.sqrt(matrix[:, -1]) + np.sqrt(extents[:, -1].max())
+    return np.flatnonzero(np.minimum(reach[:, extents.diagonal() >= 0].max(axis=1), past_mean) >= _needed(known))
