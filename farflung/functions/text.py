@@ -21,18 +21,20 @@ def has_words(line: Column) -> Column:
     return (line == "") | (F.rtrim(line) != "")
 
 
-def line_words(line: Column) -> Column:
-    """The words of a line for which :func:`has_words` holds."""
-    return F.split(F.rtrim(line), " ")
+def spaced_words(text: Column | str) -> Column:
+    """All words of a text in order, with one space between each two; null if it has none."""
+    # The leading spaces tell a single empty word from no word.
+    spaced = F.transform(lines(text), lambda line: F.when(has_words(line), F.concat(F.lit(" "), F.rtrim(line))))
+    return _once(F.array_join(spaced, ""), lambda joined: F.when(joined != "", F.substr(joined, F.lit(2))))
 
 
 def words(text: Column | str) -> Column:
-    """All words of a text in order; null for a null text."""
-    return F.flatten(F.transform(F.filter(lines(text), has_words), line_words))
+    """All words of a text in order, as an array; null if it has none."""
+    return F.split(spaced_words(text), " ")
 
 
 def term_counts(text: Column | str) -> Column:
-    """The distinct words of a text in code-point order, as ``array<struct<word, n>>``; null for a null text.
+    """The distinct words of a text in code-point order, as ``array<struct<word, n>>``; null if it has none.
 
     The counts are run lengths in the sorted words, so they need no shuffle.
     """

@@ -7,10 +7,13 @@ from farflung.functions.times import utc_date, utc_hour
 from farflung.incremental.loads import append_unseen
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
 from farflung.plans.checkpoints import materialize
+from farflung.settings import Limit
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store, partition_name
 from farflung.sources.text_files import parse_records
 
+_BYTES_PER_BROADCAST_ID = 16
+
 
 def upsert_labels(store: Store, records: DataFrame) -> None:
     """Upsert ``record_id, label, labeled_at`` into :func:`current_labels` and keep ``class_counts`` in step.
@@ -19,15 +22,13 @@ def upsert_labels(store: Store, records: DataFrame) -> None:
     records that change are written, and the counts (``label, n_records``) move by just those changes.
     """
     offered = materialize(_latest(records.where(F.col("label").isNotNull())))
-    history = store.read("labels", like=offered.df).select("record_id", "label", "labeled_at")
-    if offered.fits_broadcast:
-        history = history.join(F.broadcast(offered.df.select("record_id")), "record_id", "left_semi")
-    versions = history.withColumn("stored", F.lit(True)).unionByName(offered.df.withColumn("stored", F.lit(False)))
-    compared = versions.groupBy("record_id").agg(
-        F.min(_precedence()).alias("new"), F.min(F.when(F.col("stored"), _precedence())).alias("old")
-    )
-    changed = compared.where(~F.col("new").eqNullSafe(F.col("old")))
-    changes = store.append("labels", changed.selectExpr("record_id", "new.label", "new.labeled_at", "old.label AS replaces"))
+    ids = offered.df.select("record_id")
+    if offered.rows * _BYTES_PER_BROADCAST_ID <= Limit.BROADCAST_BYTES.of(ids):
+        ids = F.broadcast(ids)
+    history = store.read("labels", like=offered.df).join(ids, "record_id", "left_semi")
+    compared = offered.df.join(history.groupBy("record_id").agg(F.min(_precedence()).alias("old")), "record_id", "left")
+    changed = compared.where(F.col("old").isNull() | (_precedence() < F.col("old")))
+    changes = store.append("labels", changed.selectExpr("record_id", "label", "labeled_at", "old.label AS replaces"))
 
     moves = changes.selectExpr("stack(2, label, 1L, replaces, -1L) AS (label, n_records)").dropna()
     totals = moves.unionByName(store.read("class_counts", like=moves)).groupBy("label")
@@ -75,6 +76,6 @@ def update_hourly_top(store: Store, records: DataFrame) -> None:
     totals = fresh.unionByName(store.read("hourly_counts", days, like=fresh)).groupBy("hour_start", "label")
     counts = store.replace("hourly_counts", totals.agg(F.sum("n").alias("n")), utc_date("hour_start"))
 
-    leaders = leading_class(counts, ["hour_start"]).selectExpr("hour_start", "n_rows AS n_records", "top_label", "top_n")
+    leaders = leading_class(counts, ["hour_start"]).drop("n_labelled").withColumnRenamed("n_rows", "n_records")
     untouched = store.read("hours", like=leaders).where(~partition_name(utc_date("hour_start")).isin(days))
     store.replace("hours", leaders.unionByName(untouched).hint("rebalance"))

@@ -55,7 +55,7 @@ def update_sliding_diameters(store: Store, rows: DataFrame, days: int, dim: int)
     """
     dated = as_points(rows.dropna(subset="seen_at"), "point_id", dim, keep=[utc_date("seen_at").alias("seen_on")])
     merged = outline(dated.unionByName(store.read("outlines", like=dated)), ["seen_on"])
-    outlines = store.replace("outlines", merged.rows().dropDuplicates(["seen_on", "id"]))
+    outlines = store.replace("outlines", merged.dropDuplicates(["seen_on", "id"]))
     shifted = outlines.withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
     windows = shifted.select(utc_midnight(F.date_sub("seen_on", F.col("back"))).alias("window_start"), "id", "vec")
     store.replace("diameters", farthest_pair(windows, ["window_start"]).selectExpr("window_start", "dist AS diameter"))
@@ -91,4 +91,4 @@ def _merge_summary(store: Store, rows: DataFrame, dim: int, keep: Callable, capa
 
     points = as_points(rows, "point_id", dim)
     merged = summarize(points.unionByName(store.read("summary", like=points)), [], keep_once, size=4 * capacity)
-    return store.replace("summary", merged.rows())
+    return store.replace("summary", merged)

@@ -34,7 +34,7 @@ def run(rows: DataFrame, target: str, k: int, dim: int) -> Report:
             store.commit(input=fingerprint, resume_from="progress")
 
     points = as_points(rows, "point_id", dim)
-    traversal = traverse(points, resume=Centers.of(earlier.points[:k]), before_scan=save)
+    traversal = traverse(points, start=Centers.of(earlier.points[:k]), before_scan=save)
     centers = stop_when(traversal, lambda found: len(found) >= k)
 
     store.replace(QUARANTINE, rejected_rows(rows, dim))

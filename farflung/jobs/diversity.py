@@ -22,8 +22,8 @@ def run(
     watch = watch or Stopwatch()
     parsed = read_points(spark, path)
     malformed = parsed.check(strict)
-    points = parsed.rows.withColumnRenamed("line_no", "id")
-    n_points = points.count()
+    stored = materialize(parsed.rows.withColumnRenamed("line_no", "id"))
+    points, n_points = stored.df, stored.rows
     startup_ms = watch.lap()
 
     centers = materialize(coreset(points, k, buckets))

@@ -4,6 +4,7 @@ Whatever decides between points uses :func:`squared`, which sums in coordinate o
 however the points are divided among tasks. The faster :func:`squared_matrix` only screens candidates and feeds sums.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,9 +61,14 @@ def patches(a: np.ndarray, b: np.ndarray | None = None) -> Iterator[tuple[slice,
 
 
 def mean_distance(coords: np.ndarray) -> float | None:
-    """The mean distance over all pairs of rows; None without pairs."""
-    pairs = len(coords) * (len(coords) - 1) // 2
-    return float(sum(np.sqrt(patch).sum() for _, _, patch in patches(coords)) / pairs) if pairs else None
+    """The mean distance over all pairs of rows; None without pairs. Copies are measured once, with a weight."""
+    if len(coords) < 2:
+        return None
+    as_bytes = np.ascontiguousarray(coords).view(f"V{coords.itemsize * coords.shape[1]}")
+    _, distinct, copies = np.unique(as_bytes, return_index=True, return_counts=True)
+    weights = copies.astype(float)
+    total = sum(weights[rows] @ np.sqrt(patch) @ weights[columns] for rows, columns, patch in patches(coords[distinct]))
+    return float(total / math.comb(len(coords), 2))
 
 
 def best_partners(

@@ -1,6 +1,7 @@
 """Choosing far-apart points within a block. Points are in id order, so ties go to the smallest id."""
 
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,10 @@ class Fence(NamedTuple):
     gap: float
     id: int
 
+    def admits(self, gaps: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """Which points come no later than the fence."""
+        return (gaps > self.gap) | ((gaps == self.gap) & (ids <= self.id))
+
 
 def farthest_first(points: Points, gaps: np.ndarray, fence: Fence | None = None) -> Iterator[tuple[int, float]]:
     """Yield the position and the gap of each next center, until every gap is 0.
@@ -26,12 +31,17 @@ def farthest_first(points: Points, gaps: np.ndarray, fence: Fence | None = None)
     while len(points):
         best = int(gaps.argmax())
         gap = float(gaps[best])
-        if gap == 0 or (fence is not None and (-gap, points.ids[best]) > (-fence.gap, fence.id)):
+        if gap == 0 or (fence is not None and not fence.admits(gaps[best], points.ids[best])):
             return
         yield best, gap
         gaps = np.minimum(gaps, squared(coords, coords[best]))
 
 
+def first_centers(points: Points, k: int) -> list[int]:
+    """The positions of up to ``k`` farthest-first centers, starting at the first point."""
+    return [position for position, _ in islice(farthest_first(points, np.full(len(points), np.inf)), k)]
+
+
 def farthest_pairs(coords: np.ndarray, k: int) -> list[int]:
     """The positions of ``k`` points, taken as the farthest remaining pair again and again.
 

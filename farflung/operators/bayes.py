@@ -1,56 +1,90 @@
 """A multinomial naive Bayes classifier built from class counts and word counts.
 
-The model is a table with one row for each word and class that occur together, so the vocabulary may be of any size.
+With add-one smoothing, an occurrence of a word scores ``ln(c + 1) - ln(t + V)`` for a class that has the word c
+times among t words, in a vocabulary of V. The first term is 0 for most words and classes, and the second does not
+depend on the word, so the model keeps them in two tables. Neither has to fit in memory.
+
+Classes are handled in panels, one row for each word and panel. Scoring a word then costs one lookup and a few
+additions for the whole panel, rather than a joined row for each class.
 """
 
-from pyspark.sql import DataFrame, Window
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.functions import text
 from farflung.operators.classes import class_count
-from farflung.operators.words import word_count
-from farflung.plans.checkpoints import materialize
+from farflung.operators.words import occurrences, word_count
+from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
-from farflung.settings import shuffle_partitions
+from farflung.plans.ranking import with_running_totals
 
+_PANEL_SIZE = 32
 # Scores that agree to this many decimals count as tied, since their sums may be taken in any order.
 _SCORE_DECIMALS = 9
 
 
-def train(docs: DataFrame) -> DataFrame:
-    """``word, label, weight, word_cost, leads``, learnt from the documents that have a non-null ``label``.
+@dataclass(frozen=True)
+class Model:
+    """``words`` has ``word, panel, weights, uses, leads`` and ``panels`` has ``panel, classes``.
 
-    With add-one smoothing, an occurrence scores ``ln(c + 1) - ln(t + V)`` for a class that has the word c times
-    among t words, in a vocabulary of V. The first term is the row's ``weight`` and is 0 wherever there is no row.
-    The null word has a row for every class, with its log prior as ``weight`` and the second term as ``word_cost``.
-    ``leads`` marks one row of each real word.
+    ``leads`` marks one row of each word. ``classes`` lists ``label, prior, total`` in the order of ``weights``.
     """
+
+    words: Materialized
+    panels: Materialized
+    vocabulary_size: int
+
+
+def train(docs: DataFrame) -> Model:
+    """Learn from the documents that have a non-null ``label``."""
     labelled = docs.where(F.col("label").isNotNull())
-    leads = (F.row_number().over(Window.partitionBy("word").orderBy("label")) == 1).alias("leads")
-    counts = materialize(word_count(labelled, ["label"]).select("*", leads), vocabulary=F.count_if("leads"))
-    words = counts.df.groupBy("label").agg(F.sum("n").alias("words"))
-    classes = class_count(labelled).join(words, "label", "left")
-    priors = classes.select(
-        "label",
-        F.log(F.col("n") / labelled.agg(F.count(F.lit(1))).scalar()).alias("weight"),
-        F.log(F.coalesce("words", F.lit(0)) + max(counts.metrics["vocabulary"], 1)).alias("word_cost"),
-    )
-    weights = counts.df.select("word", "label", F.log(F.col("n") + 1).alias("weight"), "leads")
-    return weights.unionByName(priors, allowMissingColumns=True)
+    counts = materialize(word_count(labelled, ["label"])).df
+    classes = _numbered_classes(labelled, counts)
+    listed = F.expr("sort_array(collect_list(struct(label, prior, total)))").alias("classes")
+    panels = materialize(classes.df.groupBy("panel").agg(listed))
 
+    placed = join_lookup(counts, classes, ["label"]).repartition("word").groupBy("word", "panel")
+    weights = _for_each_slot("sum(if(slot = {slot}, ln(n + 1), 0))").alias("weights")
+    leads = F.row_number().over(Window.partitionBy("word").orderBy("panel")) == 1
+    entries = placed.agg(weights, F.sum("n").alias("uses")).withColumn("leads", leads)
+    words = materialize(entries, vocabulary=F.count_if("leads"))
+    return Model(words, panels, words.metrics["vocabulary"])
 
-def predict(docs: DataFrame, model: DataFrame) -> DataFrame:
+
+def predict(docs: DataFrame, model: Model) -> DataFrame:
     """``doc_id, predicted_label, score`` for every document. Words unknown to the model are ignored."""
-    # Moving the texts once lets all per-document sums run in place, which is far less than shuffling the scores.
-    placed = docs.select("doc_id", "text").repartition(shuffle_partitions(docs), "doc_id")
-    prior = F.expr("named_struct('word', string(NULL), 'n', 1L)")
-    terms = placed.select("doc_id", F.inline(F.array_append(F.coalesce(text.term_counts("text"), F.array()), prior)))
-    sums = join_lookup(terms, materialize(model), ["word"]).groupBy("doc_id", "label").agg(
-        F.sum(F.col("n") * F.col("weight")).alias("evidence"),
-        F.sum(F.when(F.col("leads"), F.col("n")).otherwise(0)).alias("known"),
-        F.max("word_cost").alias("word_cost"),
+    known = join_lookup(occurrences(docs, ["doc_id"]), model.words, ["word"], weight="uses")
+    # Classes that have none of a document's words compete too.
+    every_panel = docs.selectExpr("doc_id", f"explode(sequence(0, {max(model.panels.rows - 1, 0)})) AS panel")
+    sums = (
+        known.unionByName(every_panel, allowMissingColumns=True)
+        .groupBy("doc_id", "panel")
+        .agg(_for_each_slot("sum(weights[{slot}])").alias("evidence"), F.count_if("leads").alias("n_known"))
+        .withColumn("n_known", F.sum("n_known").over(Window.partitionBy("doc_id")))
+    )
+    score = f"c.prior + coalesce(evidence[slot], 0) - n_known * ln(c.total + {max(model.vocabulary_size, 1)})"
+    scored = f"transform(classes, (c, slot) -> struct(c.label AS predicted_label, {score} AS score))"
+    ranked = f"transform({scored}, class -> struct(-rint(class.score * 1e{_SCORE_DECIMALS}), class AS class))"
+    best = F.min(F.array_min(F.expr(ranked))).alias("best")
+    return join_lookup(sums, model.panels, ["panel"]).groupBy("doc_id").agg(best).select("doc_id", "best.class.*")
+
+
+def _numbered_classes(labelled: DataFrame, counts: DataFrame) -> Materialized:
+    """``label, panel, slot, prior, total``: each class's place in label order, its log prior and its words."""
+    sized = class_count(labelled).join(counts.groupBy("label").agg(F.sum("n").alias("total")), "label", "left")
+    numbered, totals = with_running_totals(sized, ["label"], rank=F.lit(1), docs=F.col("n"))
+    return materialize(
+        numbered.selectExpr(
+            "label",
+            f"(rank - 1) div {_PANEL_SIZE} AS panel",
+            f"int((rank - 1) % {_PANEL_SIZE}) AS slot",
+            f"ln(n / {totals['docs']}) AS prior",
+            "coalesce(total, 0) AS total",
+        )
     )
-    document = Window.partitionBy("doc_id")
-    scored = sums.withColumn("score", F.col("evidence") - F.sum("known").over(document) * F.col("word_cost"))
-    best = F.min(F.struct(-F.rint(F.col("score") * 10.0**_SCORE_DECIMALS), "label", "score")).alias("best")
-    return scored.groupBy("doc_id").agg(best).select("doc_id", F.col("best.label").alias("predicted_label"), "best.score")
+
+
+def _for_each_slot(aggregate: str) -> Column:
+    """An array of one aggregate for each slot of a panel."""
+    return F.expr(f"array({', '.join(aggregate.format(slot=slot) for slot in range(_PANEL_SIZE))})")

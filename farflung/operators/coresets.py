@@ -12,22 +12,23 @@ from dataclasses import replace
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import best_partners
-from farflung.kernels.selection import Fence, farthest_first
+from farflung.kernels.selection import Fence, farthest_first, first_centers
 from farflung.operators.kcenter import Centers, k_center
 from farflung.operators.partitioning import with_bucket
 from farflung.plans.blocks import at_positions, chosen, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
-from farflung.settings import require_positive
+from farflung.settings import require_positive, shuffle_partitions
 
 # This many blocks' nominations are merged into one block of the next tier.
 _FAN_IN = 32
 _FENCE = "struct<gap: double, id: long>"
+_COVER = "struct<sizes: array<long>, radii: array<double>>"
 
 
 def k_center_by_group(points: DataFrame, k: int, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
@@ -35,27 +36,35 @@ def k_center_by_group(points: DataFrame, k: int, keys: Sequence[str], at_most: i
 
     ``at_most`` may promise a bound on the size of the groups, which saves a pass.
     """
-    small, _, large_centers = _traverse_groups(points, k, keys, at_most)
-    centers = small.select(*keys, "centers")
+    small, _, large_centers = _traverse_large_groups(points, k, keys, at_most)
+    centers = small.select(*keys, chosen(lambda members: first_centers(members, k), "members").alias("centers"))
     if large_centers is not None:
         centers = centers.unionByName(large_centers.df.select(*keys, "centers"))
     each = centers.select(*keys, F.posexplode("centers").alias("place", "center"))
-    return each.select(*keys, (F.col("place") + 1).alias("center_rank"), "center.*")
+    return each.selectExpr(*keys, "place + 1 AS center_rank", "center.*")
 
 
 def clusters_by_group(points: DataFrame, k: int, keys: Sequence[str]) -> DataFrame:
     """:func:`k_center_by_group` with ``n_points`` and ``radius`` of the group's points nearest to each center."""
-    blocks, large, large_centers = _traverse_groups(points, k, keys)
+
+    def cluster(members: Points) -> tuple:
+        positions = first_centers(members, k)
+        return positions, _cover(members, members[positions])
+
+    def rows(blocks: DataFrame) -> DataFrame:
+        each = blocks.select(*keys, "cover", F.posexplode("centers").alias("place", "center"))
+        figures = ["cover.sizes[place] AS n_points", "cover.radii[place] AS radius"]
+        return each.selectExpr(*keys, "place + 1 AS center_rank", "center", *figures)
+
+    small, large, large_centers = _traverse_large_groups(points, k, keys)
+    found = small.withColumn("found", per_block(cluster, f"struct<positions: array<int>, cover: {_COVER}>", "members"))
+    clusters = rows(found.select(*keys, "found.cover", at_positions("members", "found.positions").alias("centers")))
     if large_centers is not None:
-        blocks = blocks.unionByName(join_lookup(large, large_centers, keys).drop("done"))
-    cover = per_block(_cover, "struct<sizes: array<long>, squared: array<double>>", "members", "centers")
-    each = blocks.withColumn("cover", cover).select(*keys, "cover", F.posexplode("centers").alias("place", "center"))
-    merged = each.groupBy(*keys, (F.col("place") + 1).alias("center_rank")).agg(
-        F.any_value("center").alias("center"),
-        F.sum(F.get("cover.sizes", "place")).alias("n_points"),
-        F.sqrt(F.max(F.get("cover.squared", "place"))).alias("radius"),
-    )
-    return merged.select(*keys, "center_rank", "center.*", "n_points", "radius")
+        covered = join_lookup(large, large_centers, keys)
+        parts = rows(covered.withColumn("cover", per_block(_cover, _COVER, "members", "centers")))
+        totals = [F.any_value("center"), F.sum("n_points"), F.max("radius")]
+        clusters = clusters.union(parts.groupBy(*keys, "center_rank").agg(*totals))
+    return clusters.select(*keys, "center_rank", "center.*", "n_points", "radius")
 
 
 def coreset(points: DataFrame, k: int, buckets: int, keys: Sequence[str] = (), seed: int | None = None) -> DataFrame:
@@ -74,25 +83,24 @@ def weighted_coreset(points: DataFrame, k: int, buckets: int, seed: int | None =
 
 def k_center_of_coreset(points: DataFrame, k: int, buckets: int) -> Centers:
     """``k`` centers chosen among those of the buckets. Their radius is within four times the best possible."""
-    return k_center(materialize(coreset(points.select("id", "vec"), k, buckets)).df, k)
+    return k_center(coreset(points.select("id", "vec"), k, buckets), k)
 
 
-def _traverse_groups(
+def _traverse_large_groups(
     points: DataFrame, k: int, keys: Sequence[str], at_most: int | None = None
 ) -> tuple[DataFrame, DataFrame | None, Materialized | None]:
-    """The small groups' blocks with their ``centers``; and, if there are large groups, their blocks and their centers."""
+    """The blocks of the one-block groups and, if there are larger groups, their blocks and their ``centers``."""
     require_positive(k=k)
     blocks = pack(points, keys, at_most=at_most)
-    own_centers = chosen(lambda members: _next_centers(members, None, None, k), "members")
     if blocks.width == 1:
-        return blocks.df.withColumn("centers", own_centers), None, None
+        return blocks.df, None, None
     stored = materialize(blocks.df, capacity=F.max(F.size("members")))
     large = stored.df.where("n_blocks > 1")
     first = large.groupBy(*keys).agg(F.array(F.min(F.col("members")[0])).alias("centers"))
     state = _saved(first.withColumn("done", F.lit(k == 1)))
     unfenced = large.withColumn("fence", F.lit(None).cast(_FENCE))
     state = _advance(unfenced, blocks.keys, blocks.width, stored.metrics["capacity"], state, k)
-    return stored.df.where("n_blocks = 1").withColumn("centers", own_centers), large, state
+    return stored.df.where("n_blocks = 1"), large, state
 
 
 def _advance(tier: DataFrame, keys: list[str], width: int, capacity: int, state: Materialized, k: int) -> Materialized:
@@ -101,12 +109,14 @@ def _advance(tier: DataFrame, keys: list[str], width: int, capacity: int, state:
         unfinished = replace(state, df=state.df.where(~F.col("done")))
         shortlists = _nominate(join_lookup(tier, unfinished, keys), keys, capacity)
         if width > _FAN_IN:
-            later = _advance(materialize(shortlists).df, keys, math.ceil(width / _FAN_IN), capacity, state, k)
+            lower = materialize(shortlists.drop("centers")).df
+            later = _advance(lower, keys, math.ceil(width / _FAN_IN), capacity, state, k)
         else:
             added = chosen(lambda *row: _next_centers(*row, k), "members", "centers", "fence")
-            grown = join_lookup(shortlists, unfinished, keys).withColumn("centers", F.concat("centers", added))
+            grown = shortlists.withColumn("centers", F.concat("centers", added))
             done = ((F.size("centers") >= k) | F.col("fence").isNull()).alias("done")
-            later = _saved(grown.select(*keys, "centers", done).unionByName(state.df.where("done")))
+            finished = state.df.where("done").coalesce(shuffle_partitions(tier))
+            later = _saved(grown.select(*keys, "centers", done).unionByName(finished))
         if later.metrics == state.metrics:
             break
         state = later
@@ -114,7 +124,7 @@ def _advance(tier: DataFrame, keys: list[str], width: int, capacity: int, state:
 
 
 def _saved(state: DataFrame) -> Materialized:
-    return materialize(state.hint("rebalance"), unfinished=F.count_if(~F.col("done")), total=F.sum(F.size("centers")))
+    return materialize(state, unfinished=F.count_if(~F.col("done")), total=F.sum(F.size("centers")))
 
 
 def _nominate(blocks: DataFrame, keys: list[str], capacity: int) -> DataFrame:
@@ -122,11 +132,12 @@ def _nominate(blocks: DataFrame, keys: list[str], capacity: int) -> DataFrame:
     quota = F.ceil(capacity / F.least("n_blocks", F.lit(_FAN_IN)))
     returns = f"struct<positions: array<int>, fence: {_FENCE}>"
     nominated = blocks.withColumn("best", per_block(_farthest_few, returns, "members", "centers", "fence", quota))
-    n_merged: Column = F.ceil(F.col("n_blocks") / _FAN_IN).cast("int")
+    n_merged = F.ceil(F.col("n_blocks") / _FAN_IN).cast("int")
     fence = F.col("best.fence")
     return nominated.groupBy(*keys, (F.col("block") % n_merged).alias("block"), n_merged.alias("n_blocks")).agg(
         F.sort_array(F.flatten(F.collect_list(at_positions("members", "best.positions")))).alias("members"),
         F.min_by(fence, F.when(fence.isNotNull(), F.struct(-fence["gap"], fence["id"]))).alias("fence"),
+        F.any_value("centers").alias("centers"),
     )
 
 
@@ -134,7 +145,7 @@ def _farthest_few(members: Points, centers: Points, fence: dict | None, quota: i
     gaps = best_partners(members, centers)[1]
     contending = gaps > 0
     if fence is not None:
-        contending &= (gaps > fence["gap"]) | ((gaps == fence["gap"]) & (members.ids <= fence["id"]))
+        contending &= Fence(**fence).admits(gaps, members.ids)
     order = np.flatnonzero(contending)[np.argsort(-gaps[contending], kind="stable")]
     # Copies of a point follow each other in this order, and only the first can become a center.
     coords = members.coords[order]
@@ -145,14 +156,13 @@ def _farthest_few(members: Points, centers: Points, fence: dict | None, quota: i
     return np.sort(order).astype(np.int32), fence
 
 
-def _next_centers(members: Points, centers: Points | None, fence: dict | None, k: int) -> list[int]:
-    gaps = np.full(len(members), np.inf) if centers is None else best_partners(members, centers)[1]
-    traversal = farthest_first(members, gaps, Fence(**fence) if fence else None)
-    return [position for position, _ in islice(traversal, k - len(centers or ()))]
+def _next_centers(members: Points, centers: Points, fence: dict | None, k: int) -> list[int]:
+    traversal = farthest_first(members, best_partners(members, centers)[1], Fence(**fence) if fence else None)
+    return [position for position, _ in islice(traversal, k - len(centers))]
 
 
 def _cover(members: Points, centers: Points) -> tuple[np.ndarray, np.ndarray]:
     nearest, gaps = best_partners(members, centers)
     largest = np.zeros(len(centers))
     np.maximum.at(largest, nearest, gaps)
-    return np.bincount(nearest, minlength=len(centers)), largest
+    return np.bincount(nearest, minlength=len(centers)), np.sqrt(largest)

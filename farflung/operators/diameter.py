@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import best_partners, squared
 from farflung.kernels.selection import farthest_pairs
-from farflung.operators.kcenter import k_center
+from farflung.operators.kcenter import k_center, random_start
 from farflung.operators.points import to_frame
 from farflung.operators.pruning import pair_candidates
 from farflung.operators.sampling import draw
@@ -77,5 +77,5 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
 
 def k_center_diameter(points: DataFrame, k: int, seed: int | None = None) -> DataFrame:
     """``diameter`` of ``k`` farthest-first centers, in one row. For k of 2 or more it is at least half the true one."""
-    centers = k_center(points, k, seed)
+    centers = k_center(points, k, None if seed is None else random_start(points, seed))
     return exact_diameter(to_frame(points.sparkSession, centers.points), at_most=k)

@@ -7,15 +7,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points, to_matrix
+from farflung.kernels.arrays import Points
 from farflung.kernels.distances import mean_distance, squared_matrix
 from farflung.kernels.selection import farthest_pairs
 from farflung.operators.coresets import coreset
 from farflung.operators.diameter import farthest_members
-from farflung.operators.points import describe, first_points, to_frame
-from farflung.operators.pruning import outline
-from farflung.plans.blocks import Blocks, arrow_call, chosen, pack, per_block
+from farflung.operators.points import describe, to_frame
+from farflung.operators.pruning import outer_blocks
+from farflung.plans.blocks import Blocks, at_positions, pack, per_block
 from farflung.plans.checkpoints import materialize
+from farflung.plans.chunks import Chunks
 from farflung.plans.joins import join_lookup
 from farflung.settings import Limit, require_positive
 
@@ -31,23 +32,31 @@ def greedy_diverse(points: DataFrame, k: int, keys: Sequence[str] = (), at_most:
     the best possible (Hassin, Rubinstein and Tamir, 1997). ``at_most`` may promise a bound on the groups' size.
     """
     require_positive(k=k)
+
+    def pick(members: Points) -> tuple:
+        positions = farthest_pairs(members.coords, k)
+        return positions, mean_distance(members.coords[positions])
+
+    def in_one_task(small: DataFrame) -> DataFrame:
+        found = small.withColumn("found", per_block(pick, "struct<positions: array<int>, score: double>", "members"))
+        return found.select(*keys, at_positions("members", "found.positions").alias("picks"), "found.score")
+
     blocks = _candidates(points, k, keys, at_most)
-    own_picks = chosen(lambda members: farthest_pairs(members.coords, k), "members").alias("picks")
     if blocks.width == 1:
-        picked = blocks.df.select(*keys, own_picks)
+        picked = in_one_task(blocks.df)
     else:
         stored = blocks.checkpointed().df
-        small = stored.where("n_blocks = 1").select(*keys, own_picks)
-        picked = small.unionByName(_pick_pair_by_pair(stored.where("n_blocks > 1"), k, blocks.keys))
-    scored = picked.withColumn("avg_distance", per_block(lambda picks: mean_distance(picks.coords), "double", "picks"))
-    each = scored.select(*keys, "avg_distance", F.posexplode("picks").alias("place", "pick"))
-    return each.select(*keys, (F.col("place") + 1).alias("pick_no"), "pick.*", "avg_distance")
+        large = _pick_pair_by_pair(stored.where("n_blocks > 1"), k, blocks.keys)
+        score = per_block(lambda picks: mean_distance(picks.coords), "double", "picks")
+        picked = in_one_task(stored.where("n_blocks = 1")).unionByName(large.withColumn("score", score))
+    each = picked.select(*keys, "score", F.posexplode("picks").alias("place", "pick"))
+    return each.selectExpr(*keys, "place + 1 AS pick_no", "pick.*", "score AS avg_distance")
 
 
 def diverse_subset(
     points: DataFrame, k: int, buckets: int, keys: Sequence[str] = (), seed: int | None = None
 ) -> DataFrame:
-    """:func:`greedy_diverse` on a coreset of ``k`` centers from each of ``buckets`` buckets, in time linear in the points.
+    """:func:`greedy_diverse` on a coreset of ``k`` centers from each bucket, in time linear in the points.
 
     The factor of two holds against the coreset, not against the whole table: a coreset has no second copy of a
     remote position, where the best subset may want several.
@@ -73,10 +82,10 @@ def refine_by_swaps(points: DataFrame, k: int, tolerance: float = 0.01, start: P
     require_positive(k=k)
     if tolerance <= 0:
         raise ValueError(f"tolerance must be positive, got {tolerance}")
-    points = points.select("id", "vec")
-    subset = start or first_points(points, ["id"], k)
+    chunks = Chunks.of(points)
+    subset = start or chunks.best(lambda _, unscored: unscored, k)[0]
     while len(subset) > 1:
-        challengers = _challengers(points, subset, tolerance)
+        challengers = _challengers(chunks, subset, tolerance)
         improved = _swap_within(subset, challengers, tolerance / 10)
         if set(improved.ids) == set(subset.ids):
             break
@@ -91,7 +100,7 @@ def _candidates(points: DataFrame, k: int, keys: Sequence[str], at_most: int | N
         return pack(points, keys, size=at_most, at_most=at_most)
     shape = describe(points)
     if shape.rows > block_rows and shape.dim <= 2:
-        return outline(points, keys, k, shape.extent)
+        return outer_blocks(points, keys, k, shape.extent)
     return pack(points, keys, at_most=shape.rows)
 
 
@@ -112,12 +121,9 @@ def _pick_pair_by_pair(blocks: DataFrame, k: int, keys: list[str]) -> DataFrame:
     return state.select(*keys, F.when(F.col("n") <= k, F.sort_array("picks")).otherwise(F.col("picks")).alias("picks"))
 
 
-def _challengers(points: DataFrame, subset: Points, tolerance: float) -> Points:
-    def best_gain(ids: pa.Array, vec: pa.Array) -> pa.Array:
-        return pa.array(_swap_gains(subset, Points(ids.to_numpy(), to_matrix(vec)), tolerance).max(axis=1))
-
-    rated = points.withColumn("gain", arrow_call(best_gain, "double", "id", "vec")).where(F.col("gain") > 0)
-    return first_points(rated, [F.desc("gain"), "id"], Limit.BLOCK_ROWS.of(points))
+def _challengers(chunks: Chunks, subset: Points, tolerance: float) -> Points:
+    size = Limit.BLOCK_ROWS.of(chunks.df)
+    return chunks.best(lambda part, _: _swap_gains(subset, part, tolerance).max(axis=1), size)[0]
 
 
 def _swap_within(subset: Points, challengers: Points, tolerance: float) -> Points:

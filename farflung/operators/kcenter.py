@@ -9,7 +9,7 @@ centers are exactly the textbook ones, the points are never shuffled, and a scan
 table is first cut down in the same way to a distributed tier of its farthest points, so that the number of full
 scans does not grow with the table.
 
-These operators run their scans when they are called. Materialize points that are costly to compute.
+These operators run their scans when they are called. They read the given DataFrame once.
 """
 
 import math
@@ -21,15 +21,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.functions.keys import random_fraction, random_order
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import best_partners, squared
 from farflung.kernels.selection import Fence, farthest_first
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import to_frame
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.operators.sampling import draw
+from farflung.plans.checkpoints import Materialized
+from farflung.plans.chunks import Chunks, Scorer
 from farflung.plans.joins import join_lookup
-from farflung.settings import Limit, require_positive
+from farflung.settings import DEFAULT_SEED, Limit, require_positive
 
 # A tier holds about one in this many points of the level above it.
 _TIER_RATIO = 32
@@ -39,7 +40,7 @@ _TIER_RATIO = 32
 class Centers:
     """Centers in the order of their choice, each with its squared distance to the nearest earlier one."""
 
-    points: Points = Points(np.empty(0, dtype=np.int64), np.empty((0, 0)))
+    points: Points = field(default_factory=Points.none)
     gaps: list[float] = field(default_factory=list)
 
     def __len__(self) -> int:
@@ -51,41 +52,49 @@ class Centers:
         gaps = [float(best_partners(points[[i]], points[:i])[1][0]) if i else math.inf for i in range(len(points))]
         return Centers(points, gaps)
 
+    def ranks(self) -> np.ndarray:
+        """The places in the order of choice, from 1."""
+        return np.arange(1, len(self) + 1, dtype=np.int32)
+
     def by_rank(self) -> Points:
-        """The centers with their ranks, from 1, as ids."""
-        return Points(np.arange(1, len(self) + 1), self.points.coords)
+        """The centers with their ranks as ids."""
+        return Points(self.ranks().astype(np.int64), self.points.coords)
 
     def to_frame(self, spark: SparkSession) -> DataFrame:
         """``center_rank, id, vec, gap``, where ``gap`` is the distance to the nearest earlier center."""
-        ranks = pa.array(range(1, len(self) + 1), pa.int32())
         gaps = pa.array([math.sqrt(gap) if place else None for place, gap in enumerate(self.gaps)], pa.float64())
-        return to_frame(spark, self.points, center_rank=ranks, gap=gaps).select("center_rank", "id", "vec", "gap")
+        table = to_frame(spark, self.points, center_rank=pa.array(self.ranks()), gap=gaps)
+        return table.select("center_rank", "id", "vec", "gap")
 
     def assign(self, points: DataFrame) -> DataFrame:
         """Add ``center_rank, center_id, squared, dist`` of the nearest center; ties go to the earliest."""
         assigned = assign_to_centers(points, self.by_rank()).withColumn("center_rank", F.col("center_id").cast("int"))
-        names = self.to_frame(points.sparkSession).select("center_rank", F.col("id").alias("center_id"))
-        lookup = Materialized(names, len(self), 2 * self.points.ids.nbytes, {})
-        return join_lookup(assigned.drop("center_id"), lookup, ["center_rank"])
+        names = pa.table({"center_rank": self.ranks(), "center_id": self.points.ids})
+        return join_lookup(assigned.drop("center_id"), Materialized.of(points.sparkSession, names), ["center_rank"])
 
 
-def k_center(points: DataFrame, k: int, seed: int | None = None) -> Centers:
+def k_center(points: DataFrame | Chunks, k: int, start: Centers | None = None) -> Centers:
     """The first ``k`` centers, or fewer if the points have fewer distinct positions.
 
-    The first center is the point with the smallest id or, given a seed, one drawn uniformly.
+    The traversal goes on from ``start`` if that is given, and otherwise begins at the smallest id.
     """
     require_positive(k=k)
-    return stop_when(traverse(points, seed), lambda centers: len(centers) >= k)
+    return stop_when(traverse(points, start), lambda centers: len(centers) >= k)
+
+
+def random_start(points: DataFrame, seed: int = DEFAULT_SEED) -> Centers:
+    """A first center drawn uniformly, which depends only on the seed and the ids."""
+    return Centers.of(draw(points, 1, seed))
 
 
 def radius_curve(points: DataFrame, max_k: int) -> DataFrame:
     """``k, radius, center_diameter``: how well the first k centers cover the table, and how far apart they lie."""
     require_positive(max_k=max_k)
     centers = k_center(points, max_k + 1)
-    coords = centers.points.coords[:max_k]
+    coords = centers.points.coords
     widest = np.maximum.accumulate([squared(coords[: i + 1], coords[i]).max() for i in range(len(coords))])
-    curve = {"radius": _radii(centers)[: len(coords)], "center_diameter": np.sqrt(widest)}
-    return points.sparkSession.createDataFrame(pa.table({"k": np.arange(1, len(coords) + 1, dtype=np.int32), **curve}))
+    curve = pa.table({"k": centers.ranks(), "radius": _radii(centers), "center_diameter": np.sqrt(widest)})
+    return points.sparkSession.createDataFrame(curve[:max_k])
 
 
 def cover_until(points: DataFrame, shrink: float) -> DataFrame:
@@ -94,30 +103,25 @@ def cover_until(points: DataFrame, shrink: float) -> DataFrame:
     def covered(centers: Centers) -> bool:
         return len(centers) > 1 and centers.gaps[-1] * shrink**2 <= centers.gaps[1]
 
-    # The traversal runs one center too far, because a radius is the gap of the center that would come next.
     centers = stop_when(traverse(points), covered)
-    n = len(centers) - covered(centers)
-    columns = {"id": centers.points.ids[:n], "radius": _radii(centers)[:n]}
-    return points.sparkSession.createDataFrame(pa.table({"center_rank": np.arange(1, n + 1, dtype=np.int32), **columns}))
+    cover = pa.table({"center_rank": centers.ranks(), "id": centers.points.ids, "radius": _radii(centers)})
+    return points.sparkSession.createDataFrame(cover[:-1] if covered(centers) else cover)
 
 
 def traverse(
-    points: DataFrame,
-    seed: int | None = None,
-    resume: Centers | None = None,
+    points: DataFrame | Chunks,
+    start: Centers | None = None,
     before_scan: Callable[[Centers], None] = lambda centers: None,
 ) -> Iterator[Centers]:
     """Yield the centers again each time one is added, scanning the table only when the next one is asked for.
 
-    ``before_scan`` is shown the centers ahead of each full scan, and a later run can ``resume`` from them.
+    ``before_scan`` is shown the centers ahead of each full scan, and a later run can ``start`` from them.
     """
-    points = points.select("id", "vec")
-    order = F.col("id") if seed is None else F.struct(random_order(seed, "id"), "id")
-    rows, first = points.agg(F.count(F.lit(1)), F.min_by(F.struct("id", "vec"), order)).first()
-    if rows:
-        centers = resume or Centers(Points(np.array([first.id]), np.array([first.vec], dtype=float)), [math.inf])
+    chunks = Chunks.of(points)
+    if chunks.rows:
+        centers = start or Centers.of(chunks.first)
         yield centers
-        yield from _extend(points, rows, centers, None, before_scan)
+        yield from _extend(chunks, 0, centers, None, before_scan)
 
 
 def stop_when(traversal: Iterator[Centers], enough: Callable[[Centers], bool]) -> Centers:
@@ -130,42 +134,59 @@ def stop_when(traversal: Iterator[Centers], enough: Callable[[Centers], bool]) -
 
 
 def _radii(centers: Centers) -> np.ndarray:
-    return np.sqrt([*centers.gaps[1:], 0.0])
+    """The radius after each center is the gap of the next, and 0 after the last that a table has to offer."""
+    return np.sqrt([*centers.gaps, 0.0][1:])
 
 
 def _extend(
-    points: DataFrame, rows: int, centers: Centers, fence: Fence | None, before_scan: Callable, depth: int = 0
+    chunks: Chunks, scored: int, centers: Centers, fence: Fence | None, before_scan: Callable, depth: int = 0
 ) -> Generator[Centers, None, Centers]:
-    """Add centers from ``points`` for as long as they come before ``fence``, behind which points are missing."""
-    size = Limit.BLOCK_ROWS.of(points)
+    """Add centers from ``chunks`` for as long as they come before ``fence``, behind which points are missing.
+
+    The chunks' scores are the gaps to the first ``scored`` centers, so only the later ones travel to the tasks.
+    """
+    size = Limit.BLOCK_ROWS.of(chunks.df)
     while True:
         before_scan(centers)
-        if rows > max(size, Limit.TIER_ROWS.of(points)):
-            sample = points.where(random_fraction(depth, "id") * rows < size)
-            _, cut = _shortlist(_contenders(sample, centers, fence), max(1, size // _TIER_RATIO))
-            tier = materialize(_contenders(points, centers, cut or fence).select("id", "vec").hint("rebalance"))
-            centers = yield from _extend(tier.df, tier.rows, centers, cut or fence, lambda _: None, depth + 1)
+        if centers.points[scored:].coords.nbytes > Limit.BROADCAST_BYTES.of(chunks.df):
+            chunks, scored = chunks.rescored(_gaps(centers.points[scored:], fence)), len(centers)
+        recent = centers.points[scored:]
+        if chunks.rows > max(size, Limit.TIER_ROWS.of(chunks.df)):
+            sampled = _on_a_sample(_gaps(recent, fence), size / chunks.rows, depth)
+            _, _, cut = _shortlist(chunks, sampled, max(1, size // _TIER_RATIO))
+            tier = chunks.rescored(_gaps(recent, cut or fence))
+            centers = yield from _extend(tier, len(centers), centers, cut or fence, lambda _: None, depth + 1)
         else:
-            table, cut = _shortlist(_contenders(points, centers, fence), size)
-            shortlist = Points.of(table)
-            for position, gap in farthest_first(shortlist, table["squared"].to_numpy(), cut or fence):
+            shortlist, gaps, cut = _shortlist(chunks, _gaps(recent, fence), size)
+            for position, gap in farthest_first(shortlist, gaps, cut or fence):
                 centers = Centers(centers.points + shortlist[[position]], [*centers.gaps, gap])
                 yield centers
         if cut is None:
             return centers
 
 
-def _contenders(points: DataFrame, centers: Centers, fence: Fence | None) -> DataFrame:
-    """``id, vec, squared`` of the points that are away from every center and come before the fence."""
-    gap = F.col("squared")
-    contenders = assign_to_centers(points, centers.by_rank()).select("id", "vec", "squared").where(gap > 0)
-    if fence is None:
-        return contenders
-    return contenders.where((gap > fence.gap) | ((gap == fence.gap) & (F.col("id") <= fence.id)))
+def _gaps(recent: Points, fence: Fence | None) -> Scorer:
+    """Scores a point by its gap, or by 0 once it has fallen behind the fence."""
+
+    def score(part: Points, earlier: np.ndarray) -> np.ndarray:
+        gaps = np.minimum(earlier, best_partners(part, recent)[1]) if recent else earlier
+        return gaps if fence is None else np.where(fence.admits(gaps, part.ids), gaps, 0.0)
+
+    return score
+
+
+def _on_a_sample(score: Scorer, share: float, seed: int) -> Scorer:
+    def score_some(part: Points, earlier: np.ndarray) -> np.ndarray:
+        drawn = np.random.default_rng([seed, int(part.ids[0]) % 2**64]).random(len(part)) < share
+        scores = np.zeros(len(part))
+        scores[drawn] = score(part[drawn], earlier[drawn])
+        return scores
+
+    return score_some
 
 
-def _shortlist(contenders: DataFrame, size: int) -> tuple[pa.Table, Fence | None]:
-    """The ``size`` farthest contenders in id order, and where the list ends if there may be more."""
-    table = contenders.orderBy(F.desc("squared"), "id").limit(size).toArrow()
-    fence = Fence(table["squared"][-1].as_py(), table["id"][-1].as_py()) if table.num_rows == size else None
-    return table.sort_by("id"), fence
+def _shortlist(chunks: Chunks, score: Scorer, size: int) -> tuple[Points, np.ndarray, Fence | None]:
+    """The ``size`` farthest points in id order, their gaps, and where the list ends if there may be more."""
+    points, gaps = chunks.best(score, size)
+    order = np.argsort(points.ids)
+    return points[order], gaps[order], Fence(gaps[-1], points.ids[-1]) if len(points) == size else None

@@ -7,32 +7,30 @@ from pyspark.sql import functions as F
 
 from farflung.functions.vectors import mean_vector
 from farflung.kernels.arrays import Points
+from farflung.kernels.distances import best_partners
 from farflung.operators.kcenter import Centers
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import to_frame
 from farflung.plans.checkpoints import materialize
+from farflung.plans.chunks import Chunks
 
 
-def k_means(points: DataFrame, start: Centers, iterations: int) -> DataFrame:
-    """``center_rank, vec, n_points, total_cost`` after moving the centers to the means of their points ``iterations`` times.
+def k_means(points: DataFrame | Chunks, start: Centers, iterations: int) -> DataFrame:
+    """``center_rank, vec, n_points, total_cost`` after moving each center ``iterations`` times to its points' mean.
 
     A center without points stays where it is. ``total_cost`` is the sum of all squared distances to the final
-    centers. Each iteration is one scan that shuffles one row for each center and task.
+    centers. Each iteration is one scan that shuffles a few sums for each center and task.
     """
-    centers = start.by_rank()
-    clusters = _clusters(points, centers)
-    for _ in range(iterations if len(centers) else 0):
-        means, moved = Points.of(clusters), centers.coords.copy()
-        moved[means.ids - 1] = means.coords
+    chunks, centers = Chunks.of(points), start.by_rank()
+    sizes, cost, sums = _cluster_totals(chunks, centers)
+    for _ in range(iterations):
+        moved = np.where(sizes[:, None] > 0, sums / sizes.clip(1)[:, None], centers.coords)
         if np.array_equal(moved, centers.coords):
             break
         centers = Points(centers.ids, moved)
-        clusters = _clusters(points, centers)
-    sizes = np.zeros(len(centers), dtype=np.int64)
-    sizes[clusters["id"].to_numpy() - 1] = clusters["n_points"]
-    total_cost = F.lit(float(clusters["cost"].to_numpy().sum())).alias("total_cost")
-    final = to_frame(points.sparkSession, centers, n_points=pa.array(sizes))
-    return final.select(F.col("id").cast("int").alias("center_rank"), "vec", "n_points", total_cost)
+        sizes, cost, sums = _cluster_totals(chunks, centers)
+    final = to_frame(chunks.df.sparkSession, centers, n_points=pa.array(sizes.astype(np.int64)))
+    return final.selectExpr("int(id) AS center_rank", "vec", "n_points").withColumn("total_cost", F.lit(cost))
 
 
 def class_centers(points: DataFrame, dim: int) -> DataFrame:
@@ -46,7 +44,12 @@ def classify_by_center(points: DataFrame, centers: DataFrame) -> DataFrame:
     return assign_to_centers(points, centers).withColumnRenamed("center_id", "predicted_label").drop("squared")
 
 
-def _clusters(points: DataFrame, centers: Points) -> pa.Table:
-    clusters = assign_to_centers(points.select("id", "vec"), centers).groupBy(F.col("center_id").alias("id"))
-    mean = mean_vector("vec", centers.coords.shape[1]).alias("vec")
-    return clusters.agg(mean, F.count(F.lit(1)).alias("n_points"), F.sum("squared").alias("cost")).toArrow().sort_by("id")
+def _cluster_totals(chunks: Chunks, centers: Points) -> tuple[np.ndarray, float, np.ndarray]:
+    """The size of each cluster, the sum of all squared distances, and each cluster's sums of coordinates."""
+
+    def measure(part: Points) -> np.ndarray:
+        nearest, gaps = best_partners(part, centers)
+        return np.array([np.bincount(nearest, values, len(centers)) for values in (None, gaps, *part.coords.T)])
+
+    totals = chunks.total(measure, (2 + centers.coords.shape[1], len(centers)))
+    return totals[0], float(totals[1].sum()), totals[2:].T

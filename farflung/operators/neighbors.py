@@ -1,10 +1,11 @@
 """For every point, the nearest center, the nearest other point or the farthest other point. All exact."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
@@ -45,8 +46,8 @@ def assign_to_centers(points: DataFrame, centers: DataFrame | Points) -> DataFra
 def worst_served(assigned: DataFrame, n: int) -> DataFrame:
     """``far_rank, id, center_id, dist``: the ``n`` rows of :func:`assign_to_centers` farthest from their centers."""
     worst = assigned.orderBy(F.desc("squared"), "id").limit(n)
-    listed = worst.agg(F.sort_array(F.collect_list(F.struct(-F.col("squared"), "id", "center_id", "dist"))).alias("all"))
-    numbered = listed.select(F.posexplode("all").alias("place", "point"))
+    listed = worst.selectExpr("sort_array(collect_list(struct(-squared, id, center_id, dist))) AS points")
+    numbered = listed.select(F.posexplode("points").alias("place", "point"))
     return numbered.select((F.col("place") + 1).alias("far_rank"), "point.id", "point.center_id", "point.dist")
 
 
@@ -62,7 +63,7 @@ def farthest_other(points: DataFrame) -> DataFrame:
     they exceed the broadcast limit, blocks of points meet blocks of the outline in a shuffle.
     """
     points = points.select("id", "vec")
-    rim = materialize(outline(points, [], extent=describe(points).extent).rows())
+    rim = materialize(outline(points, [], extent=describe(points).extent))
     if rim.fits_broadcast:
         matched = _match_locally(points, Points.of(rim.df.toArrow().sort_by("id")), farthest=True, others_only=True)
     else:
@@ -79,24 +80,20 @@ def nearest_join(queries: DataFrame, targets: DataFrame, others_only: bool = Fal
     cells within that distance. Copies of a target beyond the second never win and are dropped first. The cuts
     separate less as the dimension grows, and the work then tends to that of comparing all pairs.
     """
-    distinct = materialize(top_per_group(targets.select("id", "vec"), ["vec"], ["id"], 2, "copy").drop("copy"))
+    # Sorting by a hash first spares most comparisons of whole vectors.
+    hashed = targets.select("id", "vec", F.xxhash64("vec").alias("hash"))
+    distinct = materialize(top_per_group(hashed, ["hash", "vec"], ["id"], 2, "copy").select("id", "vec"))
     axes, values = _cut_space(distinct)
 
-    def home(vec: pa.Array) -> pa.Array:
-        return pa.array(cells_within(axes, values, to_matrix(vec), np.full(len(vec), -1.0))[1])
-
     def within(vec: pa.Array, reach: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(*cells_within(axes, values, to_matrix(vec), reach.to_numpy()))
 
-    def at_home(points: DataFrame) -> DataFrame:
-        return points.select("id", "vec", arrow_call(home, "int", "vec").alias("cell"))
-
-    filed = pack(at_home(distinct.df), ["cell"], at_most=distinct.rows).df
+    filed = pack(_in_cells(distinct.df, axes, values), ["cell"], at_most=distinct.rows).df
     cells = materialize(filed.selectExpr("cell", "block AS part", "n_blocks = 1 AS whole", "members AS others"))
 
     # A cell that came out larger than one block is only sampled now, and searched in full with the others later.
-    leading = Materialized(cells.df.where("part = 0"), cells.rows, cells.size, {})
-    local = join_lookup(pack(at_home(queries), ["cell"]).df, leading, ["cell"], "left")
+    leading = replace(cells, df=cells.df.where("part = 0"))
+    local = join_lookup(pack(_in_cells(queries, axes, values), ["cell"]).df, leading, ["cell"], "left")
     first = _match_blocks(local, others_only=others_only, keep=["cell", "whole"])
     reached = arrow_call(within, "array<int>", "vec", F.coalesce("squared", F.lit(math.inf)))
     unseen = F.array_remove(reached, F.when(F.col("whole"), F.col("cell")).otherwise(0)).alias("unseen")
@@ -122,19 +119,23 @@ def _cut_space(points: Materialized) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _further_cuts(points: Materialized, axes: np.ndarray, values: np.ndarray, levels: int) -> pa.Table:
-    def home(vec: pa.Array) -> pa.Array:
-        return pa.array(cells_within(axes, values, to_matrix(vec), np.full(len(vec), -1.0))[1])
-
     def cut(sample: Points, cell: int) -> list:
         return list(median_cuts(sample.coords, cell, levels))
 
     wanted = _SAMPLE_PER_CELL * len(axes) * 2**levels
     sample = points.df.where(random_fraction(len(axes), "id") * points.rows < wanted)
-    samples = pack(sample.withColumn("cell", arrow_call(home, "int", "vec")), ["cell"], at_most=wanted).df
+    samples = pack(_in_cells(sample, axes, values), ["cell"], at_most=wanted).df
     cuts = per_block(cut, "array<struct<cell: int, axis: int, value: double>>", "members", "cell")
     return samples.where("block = 0").select(cuts.alias("cuts")).select(F.inline("cuts")).toArrow()
 
 
+def _in_cells(points: DataFrame, axes: np.ndarray, values: np.ndarray) -> DataFrame:
+    def home(vec: pa.Array) -> pa.Array:
+        return pa.array(cells_within(axes, values, to_matrix(vec), np.full(len(vec), -1.0))[1])
+
+    return points.select("id", "vec", arrow_call(home, "int", "vec").alias("cell"))
+
+
 def _match_locally(points: DataFrame, targets: Points, farthest: bool = False, others_only: bool = False) -> DataFrame:
     def match(ids: pa.Array, vec: pa.Array) -> pa.Array:
         found, squared = best_partners(Points(ids.to_numpy(), to_matrix(vec)), targets, farthest, others_only)

@@ -1,14 +1,12 @@
 """k-center clustering that may leave a given number of points uncovered, so that strays do not use up centers."""
 
-from itertools import islice
-
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import squared_matrix
-from farflung.kernels.selection import farthest_first, first_copies
+from farflung.kernels.selection import first_centers, first_copies
 from farflung.operators.kcenter import Centers
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.sampling import draw
@@ -63,9 +61,9 @@ def _weighted_summary(points: DataFrame, half: int, seed: int) -> tuple[Points,
     """Distinct stand-ins, and how many points of the table are nearest to each."""
 
     def spread_out(part: Points) -> list[int]:
-        return sorted(position for position, _ in islice(farthest_first(part, np.full(len(part), np.inf)), half))
+        return sorted(first_centers(part, half))
 
-    spread = Points.of(summarize(points, [], spread_out, size=8 * half).rows().toArrow().sort_by("id"))
+    spread = Points.of(summarize(points, [], spread_out, size=8 * half).toArrow().sort_by("id"))
     if not len(spread):
         return spread, np.zeros(0)
     summary = spread + draw(points, half, seed)

@@ -4,20 +4,18 @@ Pruning decides only how much work is left, never the result: what it cannot dis
 """
 
 from collections.abc import Sequence
-from itertools import islice
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.vectors import mean_vector
-from farflung.kernels.arrays import Points, to_matrix
+from farflung.functions.vectors import distance, mean_vector
+from farflung.kernels.arrays import Points
 from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
-from farflung.kernels.selection import farthest_first, first_copies
+from farflung.kernels.selection import first_centers, first_copies
 from farflung.kernels.summaries import outer_layers
 from farflung.operators.points import describe
-from farflung.plans.blocks import Blocks, arrow_call, chosen, pack, per_block, summarize
+from farflung.plans.blocks import Blocks, chosen, pack, per_block, shrink, summarize
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
 from farflung.settings import Limit
@@ -27,13 +25,18 @@ _SCOUTS = 32
 _HALVINGS = 5
 
 
-def outline(points: DataFrame, keys: Sequence[str], picks: int = 2, extent: float = 0.0) -> Blocks:
-    """Each group's outer layers: what ``picks`` points taken as farthest pairs can come from.
+def outline(points: DataFrame, keys: Sequence[str], extent: float = 0.0) -> DataFrame:
+    """The points of each group that can be the farthest from anywhere.
 
-    In the plane this is a handful of points, found before any shuffle. With the table's ``extent`` it also keeps
-    those that could tie with them through rounding; without it, distances are still exact.
+    In the plane this is a handful of points, mostly found before any shuffle. With the table's ``extent`` it also
+    keeps those that could tie with them through rounding; without it, distances are still exact.
     """
-    return summarize(points, keys, lambda part: outer_layers(part.coords, picks, extent))
+    return summarize(points, keys, lambda part: outer_layers(part.coords, 2, extent))
+
+
+def outer_blocks(points: DataFrame, keys: Sequence[str], picks: int, extent: float) -> Blocks:
+    """Blocks of each group's outer layers, from which ``picks`` points taken as farthest pairs must come."""
+    return shrink(points, keys, lambda part: outer_layers(part.coords, picks, extent))
 
 
 def pair_candidates(points: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Blocks:
@@ -43,7 +46,7 @@ def pair_candidates(points: DataFrame, keys: Sequence[str], at_most: int | None
         shape = describe(points)
         at_most = shape.rows
         if shape.rows > block_rows and shape.dim <= 2:
-            return _narrow(outline(points, keys, extent=shape.extent))
+            return _narrow(outer_blocks(points, keys, 2, shape.extent))
         if shape.rows > block_rows and not keys:
             remote = _remote_points(points, shape.dim)
             points, at_most = remote.df, remote.rows
@@ -58,15 +61,11 @@ def _needed(known_squared: float) -> float:
 def _remote_points(points: DataFrame, dim: int) -> Materialized:
     """The points far enough from the mean to match the best pair among the remotest few. Shuffles nothing."""
     mean = np.nan_to_num(points.agg(mean_vector("vec", dim)).first()[0])
-
-    def radius(vec: pa.Array) -> pa.Array:
-        return pa.array(np.sqrt(squared(to_matrix(vec), mean)))
-
-    measured = points.withColumn("_radius", arrow_call(radius, "double", "vec"))
-    remotest = measured.orderBy(F.desc("_radius")).limit(_REMOTEST_POINTS).toArrow()
+    measured = points.withColumn("_mean", F.lit(mean)).withColumn("_radius", distance("vec", "_mean", dim))
+    remotest = measured.drop("_mean").orderBy(F.desc("_radius")).limit(_REMOTEST_POINTS).toArrow()
     known = max(patch.max() for _, _, patch in patches(Points.of(remotest).coords))
     least_radius = _needed(known) - float(remotest["_radius"].to_numpy().max())
-    return materialize(measured.where(F.col("_radius") >= least_radius).drop("_radius"))
+    return materialize(measured.where(F.col("_radius") >= least_radius).drop("_mean", "_radius"))
 
 
 def _narrow(blocks: Blocks) -> Blocks:
@@ -74,15 +73,13 @@ def _narrow(blocks: Blocks) -> Blocks:
 
     The survivors gather around the ends of the diameter, so each repetition draws smaller cells.
     """
-    while blocks.width > 1:
-        keys = blocks.keys
+    keys, previous_width = blocks.keys, np.inf
+    while blocks.worth_another_pass(previous_width):
         stored = blocks.keeping(lambda members: first_copies(members.coords, 2)).checkpointed().df
         covered = join_lookup(stored, _cells(stored.where("n_blocks > 1"), keys), keys, "left")
         survivors = chosen(_within_reach, "members", "scouts", "means", "extents").alias("members")
         remaining = materialize(covered.select(*keys, survivors).select(*keys, F.inline("members")))
         previous_width, blocks = blocks.width, pack(remaining.df, keys, at_most=remaining.rows)
-        if blocks.width > 0.75 * previous_width:
-            break
     return blocks
 
 
@@ -95,7 +92,8 @@ def _cells(large: DataFrame, keys: list[str]) -> Materialized:
     scored = large.withColumn("spread", per_block(_spread, "double", "members"))
     probe = scored.groupBy(*keys).agg(F.max_by("members", "spread").alias("members"))
     means = per_block(_local_means, "array<struct<id: long, vec: array<double>>>", "members").alias("means")
-    centers = materialize(probe.select(*keys, chosen(_scouts, "members").alias("scouts"), means))
+    scouts = chosen(lambda members: first_centers(members, _SCOUTS), "members").alias("scouts")
+    centers = materialize(probe.select(*keys, scouts, means))
 
     measure = per_block(_extents, "array<double>", "members", "scouts", "means")
     measured = join_lookup(large, centers, keys).select(*keys, measure.alias("extents"))
@@ -109,10 +107,6 @@ def _spread(members: Points) -> float:
     return squared(members.coords, np.median(members.coords, axis=0)).max()
 
 
-def _scouts(members: Points) -> list[int]:
-    return [position for position, _ in islice(farthest_first(members, np.full(len(members), np.inf)), _SCOUTS)]
-
-
 def _local_means(members: Points) -> list[tuple[int, np.ndarray]]:
     """The means of equal parts of a block, followed by the mean of the whole."""
     parts = [members.coords]

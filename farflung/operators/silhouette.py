@@ -71,7 +71,8 @@ def _rivals(own: int, members: Points, centroids: Points, spreads: np.ndarray) -
     needed = np.empty((len(members), len(centroids)), dtype=bool)
     for rows, columns, patch in patches(members.coords, centroids.coords):
         needed[rows, columns] = (np.sqrt(patch) <= ceiling[rows, None]) | at_home[columns]
-    return [(centroids.ids[c], np.flatnonzero(needed[:, c]).astype(np.int32)) for c in np.flatnonzero(needed.any(axis=0))]
+    rivals = np.flatnonzero(needed.any(axis=0))
+    return [(centroids.ids[rival], np.flatnonzero(needed[:, rival]).astype(np.int32)) for rival in rivals]
 
 
 def _mean_distances(members: Points, sample: Points, centroid: np.ndarray, spread: float, n: int, own: bool):

@@ -51,7 +51,7 @@ def coreset_quality(points: DataFrame, k: int, buckets: int, keys: Sequence[str]
 
 
 def diameter_ratios(points: DataFrame, ks: Sequence[int], keys: Sequence[str]) -> DataFrame:
-    """``keys, k, ratio``: the diameter of the first k centers over the true one, for groups with a positive diameter."""
+    """``keys, k, ratio``: the diameter of the first k centers over the true one, where that is positive."""
     require_positive(k=min(ks))
     centers = k_center_by_group(points, max(ks), keys)
     prefixes = centers.withColumn("k", F.explode(F.lit(sorted(set(ks))))).where(F.col("center_rank") <= F.col("k"))

@@ -1,54 +1,81 @@
 """Documents and words as points, so that the geometric operators apply to text."""
 
-from pyspark.ml.feature import PCA, CountVectorizerModel, Normalizer
-from pyspark.ml.functions import array_to_vector, vector_to_array
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions import text
+from farflung.kernels.arrays import Points, to_matrix, to_vectors
 from farflung.operators.words import most_frequent_words
+from farflung.plans.blocks import arrow_call
 from farflung.plans.checkpoints import materialize
-from farflung.plans.ranking import with_running_totals
+from farflung.plans.chunks import Chunks
 from farflung.settings import require_positive
 
 
 def presence_vectors(docs: DataFrame, n_words: int) -> DataFrame:
     """``id, vec`` for each document with any word: 1 or 0 for each of the ``n_words`` most frequent words."""
     require_positive(n_words=n_words)
-    vocabulary = most_frequent_words(docs, n_words) or [""]
-    encoder = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="present", binary=True)
-    worded = docs.where(F.exists(text.lines("text"), text.has_words))
-    encoded = encoder.transform(worded.select(F.col("doc_id").alias("id"), text.words("text").alias("words")))
-    # Stored sparse, so that later scans neither split the texts again nor read long rows of zeros.
-    stored = materialize(encoded.select("id", "present")).df
-    return stored.select("id", vector_to_array(F.col("present"), "float32").alias("vec"))
+    vocabulary = pa.array(most_frequent_words(docs, n_words), pa.string())
 
+    def mark(spaced: pa.Array) -> pa.Array:
+        words = pc.split_pattern(spaced, " ")
+        places = pc.index_in(words.flatten(), vocabulary)
+        present = np.zeros((len(words), len(vocabulary)), dtype=np.int8)
+        present[words.value_parent_indices().filter(places.is_valid()), places.drop_null()] = 1
+        return to_vectors(present)
 
-def word_vectors(docs: DataFrame, dim: int = 32, contexts: int = 128, window: int = 2, min_pairs: int = 40) -> DataFrame:
+    worded = docs.select(F.col("doc_id").alias("id"), text.spaced_words("text").alias("spaced")).dropna()
+    return worded.select("id", arrow_call(mark, "array<tinyint>", "spaced").alias("vec"))
+
+
+def word_vectors(
+    docs: DataFrame, dim: int = 32, contexts: int = 128, window: int = 2, min_pairs: int = 40
+) -> DataFrame:
     """``id, vec, word``: a unit vector for each word, close to those of words that keep the same company.
 
     A word is described by how often each of the ``contexts`` most frequent words stands within ``window`` places of
-    it. The counts become positive pointwise mutual information, which principal components reduce to ``dim``
+    it. The counts become positive pointwise mutual information, which a truncated SVD reduces to ``dim``
     coordinates (Levy and Goldberg, 2014). A word with fewer than ``min_pairs`` such neighbours has too little
-    evidence and gets no vector. Ids number the words in code-point order.
+    evidence and gets no vector. Ids are hashes of the words.
     """
     require_positive(dim=dim, window=window, min_pairs=min_pairs)
     if dim > contexts:
         raise ValueError(f"dim cannot exceed contexts, got {dim} and {contexts}")
     counts = materialize(_neighbor_counts(docs, contexts, window), pairs=F.sum("n"))
     shares = counts.df.groupBy("context").agg((F.sum("n") / (counts.metrics["pairs"] or 1)).alias("share"))
-    profiles = counts.df.join(F.broadcast(shares), "context").groupBy("word").agg(
-        F.sum("n").alias("pairs"), F.expr("map_from_entries(collect_list(struct(context, n / share)))").alias("lift")
-    )
-    information = F.expr(f"transform(sequence(0, {contexts - 1}), c -> greatest(ln(lift[c] / pairs), 0d))")
-    described = profiles.where(F.col("pairs") >= min_pairs).select("word", array_to_vector(information).alias("raw"))
-    numbered, totals = with_running_totals(described, ["word"], id=F.lit(1))
-    unit = materialize(Normalizer(inputCol="raw", outputCol="unit").transform(numbered).drop("raw")).df
-    if totals["id"] < 2:
-        return unit.select("id", F.array_repeat(F.lit(dim**-0.5), dim).alias("vec"), "word")
-    reduced = PCA(k=dim, inputCol="unit", outputCol="reduced").fit(unit).transform(unit)
-    final = Normalizer(inputCol="reduced", outputCol="final").transform(reduced)
-    return final.select("id", vector_to_array(F.col("final")).alias("vec"), "word")
+    profiles = counts.df.join(F.broadcast(shares), "context").repartition("word").groupBy("word")
+    company = F.expr("collect_list(struct(context, n / share AS lift))").alias("seen")
+    profiles = profiles.agg(F.sum("n").alias("pairs"), company).where(F.col("pairs") >= min_pairs)
+
+    def information(seen: pa.Array, pairs: pa.Array) -> pa.Array:
+        lifts = np.zeros((len(seen), contexts))
+        lifts[seen.value_parent_indices(), seen.flatten().field("context")] = seen.flatten().field("lift")
+        return _unit_vectors(np.log(np.maximum(lifts / pairs.to_numpy()[:, None], 1.0)))
+
+    vec = arrow_call(information, "array<double>", "seen", "pairs").alias("vec")
+    described = materialize(profiles.select(F.xxhash64("word").alias("id"), vec, "word"))
+    axes = _principal_axes(described.df, contexts, dim)
+
+    def project(wide: pa.Array) -> pa.Array:
+        return _unit_vectors(to_matrix(wide) @ axes)
+
+    return described.df.withColumn("vec", arrow_call(project, "array<double>", "vec"))
+
+
+def _principal_axes(points: DataFrame, width: int, dim: int) -> np.ndarray:
+    """The leading right singular vectors of the matrix whose rows are the points."""
+
+    def gram(part: Points) -> np.ndarray:
+        return part.coords.T @ part.coords
+
+    return np.linalg.eigh(Chunks.of(points).total(gram, (width, width))).eigenvectors[:, : -dim - 1 : -1]
+
+
+def _unit_vectors(matrix: np.ndarray) -> pa.ListArray:
+    return to_vectors(matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300))
 
 
 def _neighbor_counts(docs: DataFrame, contexts: int, window: int) -> DataFrame:
@@ -57,7 +84,7 @@ def _neighbor_counts(docs: DataFrame, contexts: int, window: int) -> DataFrame:
     listed = F.posexplode(F.lit(frequent).cast("array<string>")).alias("context", "anchor")
     anchors = docs.sparkSession.range(1, numPartitions=1).select(listed)
     places = docs.select(F.array_remove(text.words("text"), "").alias("words"))
-    places = places.select("words", F.posexplode_outer("words").alias("place", "anchor")).join(F.broadcast(anchors), "anchor")
+    places = places.select("words", F.posexplode_outer("words").alias("place", "anchor"))
     nearby = F.array(*(F.get("words", F.col("place") + step) for step in range(-window, window + 1) if step))
-    pairs = places.select(F.explode(nearby).alias("word"), "context").dropna()
+    pairs = places.join(F.broadcast(anchors), "anchor").select(F.explode(nearby).alias("word"), "context").dropna()
     return pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))

@@ -9,7 +9,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.operators.words import occurrences
+from farflung.operators.words import occurrences, worded_lines
 from farflung.plans.checkpoints import materialize
 
 _WORDS_BETWEEN_TRIMS = 200_000
@@ -55,14 +55,14 @@ def frequent_words(docs: DataFrame, support: float, error: float) -> DataFrame:
     def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counters, waiting, total, trimmed_at = _counters([], []), [], 0, 0
         for batch in batches:
-            waiting.append(batch["word"])
-            total += batch.num_rows
+            waiting.append(pc.split_pattern(batch["line"], " ").flatten())
+            total += len(waiting[-1])
             if total - trimmed_at >= _WORDS_BETWEEN_TRIMS:
                 counters, waiting, trimmed_at = _absorb(counters, waiting, capacity), [], total
         # The null word, which no text holds, carries the task's exact total.
         yield from pa.concat_tables([_absorb(counters, waiting, capacity), _counters([None], [total])]).to_batches()
 
-    partial = occurrences(docs).mapInArrow(summarize, "word string, n long")
+    partial = worded_lines(docs).mapInArrow(summarize, "word string, n long")
     merged = materialize(
         partial.groupBy("word").agg(F.sum("n").alias("n_estimate")),
         n_words=F.sum(F.when(F.col("word").isNull(), F.col("n_estimate"))),

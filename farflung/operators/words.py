@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions import text
@@ -15,10 +15,15 @@ from farflung.settings import DEFAULT_SEED, require_positive
 COUNTING_MODES = ("direct", "random-keys", "partitions")
 
 
+def worded_lines(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    """``keys, line``: the lines that have words, trimmed so that cutting them at every space gives those words."""
+    lines = docs.select(*keys, F.explode(text.lines("text")).alias("line")).where(text.has_words(F.col("line")))
+    return lines.withColumn("line", F.rtrim("line"))
+
+
 def occurrences(docs: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``keys, word``: one row for each occurrence of a word."""
-    lines = docs.select(*keys, F.explode(text.lines("text")).alias("line")).where(text.has_words(F.col("line")))
-    return lines.select(*keys, F.explode(text.line_words(F.col("line"))).alias("word"))
+    return worded_lines(docs, keys).select(*keys, F.explode(F.split("line", " ")).alias("word"))
 
 
 def tokenize(docs: DataFrame) -> DataFrame:
@@ -133,7 +138,7 @@ def vocabulary_overlap(docs: DataFrame, key: str) -> DataFrame:
 
 def _pairs(tiled: DataFrame) -> DataFrame:
     """Add the members ``a`` and ``b``, smaller id first, of each pair that a tile stands for."""
-    later: Column = F.slice("members", F.col("place") + 2, F.size("members"))
+    later = F.slice("members", F.col("place") + 2, F.size("members"))
     firsts = tiled.select("*", F.posexplode("members").alias("place", "one"))
     pairs = firsts.withColumn("other", F.explode(F.coalesce("others", later)))
     return pairs.withColumns({"a": F.least("one", "other"), "b": F.greatest("one", "other")})

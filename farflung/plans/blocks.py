@@ -4,6 +4,7 @@ A block is one row whose ``members`` array holds a uniformly random part of a gr
 is a single block and a large one is many, so no task ever needs a whole large group. A tile is two blocks side by side.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,14 +16,17 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from farflung.functions.keys import random_bucket
-from farflung.kernels.arrays import Points, row_values
+from farflung.kernels.arrays import gather, row_values
 from farflung.plans.checkpoints import materialize, row_bytes
 from farflung.plans.joins import join_lookup, join_on
 from farflung.settings import Limit, shuffle_partitions
 
 _SPLIT_SEED = -1
+# What a group costs however small it is, as a share of a full block.
+_GROUP_OVERHEAD = 0.005
+_BLOCKS_PER_TASK = 256
 _TILES_PER_TASK = 16
-_MAX_TILE_TASKS = 200_000
+_MAX_TASKS = 200_000
 _BLOCKS_PER_CHUNK = 8
 
 Chooser = Callable[..., Sequence[int]]
@@ -45,6 +49,10 @@ class Blocks:
         """Each block cut down to the members at the ascending positions that ``choose`` returns for it."""
         return replace(self, df=self.df.withColumn("members", chosen(choose, "members")))
 
+    def worth_another_pass(self, previous_width: float) -> bool:
+        """Whether some group is still split although the last pass shrank it markedly."""
+        return 1 < self.width <= 0.75 * previous_width
+
     def rows(self) -> DataFrame:
         """One row for each member again."""
         return self.df.select(*self.keys, F.inline("members"))
@@ -62,20 +70,32 @@ def pack(rows: DataFrame, keys: Sequence[str], size: int | None = None, at_most:
     member = F.struct("id", *(name for name in rows.columns if name not in (*keys, "id")))
     members = F.sort_array(F.collect_list(member)).alias("members")
 
-    if at_most is None or at_most > block_rows:
-        needed = F.count(F.lit(1)) / block_rows
-        if size is None:
-            needed = F.greatest(needed, F.sum(row_bytes(rows.schema)) / Limit.BLOCK_BYTES.of(rows))
-        counted = rows.groupBy(*keys).agg(F.ceil(needed).cast("int").alias("n_blocks")).where("n_blocks > 1")
-        large = materialize(counted, width=F.max("n_blocks"), pairs=F.expr("sum(n_blocks * (n_blocks - 1L) div 2)"))
-        if large.rows:
-            sized = join_lookup(rows, large, keys, "left").fillna({"n_blocks": 1})
-            numbered = sized.withColumn("block", random_bucket(_SPLIT_SEED, F.col("n_blocks"), "id"))
-            blocks = numbered.repartition(*keys, "block").groupBy(*keys, "block", "n_blocks").agg(members)
-            return Blocks(blocks, keys, **large.metrics)
-
-    whole = (rows.repartition(*keys) if keys else rows).groupBy(*keys).agg(members).where(F.size("members") > 0)
-    return Blocks(whole.select(*keys, F.lit(0).alias("block"), F.lit(1).alias("n_blocks"), "members"), keys)
+    if at_most is not None and at_most <= block_rows:
+        return _whole_groups(rows.repartition(*keys) if keys else rows, keys, members)
+
+    needed = F.count(F.lit(1)) / block_rows
+    if size is None:
+        needed = F.greatest(needed, F.sum(row_bytes(rows.schema)) / Limit.BLOCK_BYTES.of(rows))
+    large = materialize(
+        rows.groupBy(*keys).agg(needed.alias("_needed")).withColumn("n_blocks", F.expr("int(ceil(_needed))")),
+        where="n_blocks > 1",
+        width=F.max("n_blocks"),
+        pairs=F.expr("sum(n_blocks * (n_blocks - 1L) div 2)"),
+        work=F.expr(f"coalesce(sum(_needed + {_GROUP_OVERHEAD}), 1)"),
+    )
+    # A byte of a block is much more work than adaptive execution assumes, above all where copies compress well.
+    tasks = _tasks(rows, large.metrics["work"], _BLOCKS_PER_TASK)
+    if not large.rows:
+        return _whole_groups(rows.repartition(tasks, *keys) if keys else rows, keys, members)
+    sized = join_lookup(rows, large, keys, "left", weight="n_blocks").fillna({"n_blocks": 1})
+    numbered = sized.withColumn("block", random_bucket(_SPLIT_SEED, F.col("n_blocks"), "id"))
+    blocks = numbered.repartition(tasks, *keys, "block").groupBy(*keys, "block", "n_blocks").agg(members)
+    return Blocks(blocks, keys, large.metrics["width"], large.metrics["pairs"])
+
+
+def _whole_groups(rows: DataFrame, keys: list[str], members: Column) -> Blocks:
+    whole = rows.groupBy(*keys).agg(members).where("size(members) > 0")
+    return Blocks(whole.withColumns({"block": F.lit(0), "n_blocks": F.lit(1)}), keys)
 
 
 def tiles(blocks: Blocks) -> DataFrame:
@@ -90,7 +110,7 @@ def tiles(blocks: Blocks) -> DataFrame:
         return alone
     copies = stored.where("n_blocks > 1").withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
     copies = copies.withColumn("tile", F.struct(*keys, F.least("block", "partner"), F.greatest("block", "partner")))
-    tasks = min(max(shuffle_partitions(stored), blocks.pairs // _TILES_PER_TASK), _MAX_TILE_TASKS)
+    tasks = _tasks(stored, blocks.pairs, _TILES_PER_TASK)
     first = copies.where("block < partner").select("tile", *keys, "members").repartition(tasks, "tile")
     second = copies.where("block > partner").select("tile", F.col("members").alias("others")).repartition(tasks, "tile")
     return alone.unionByName(first.join(second.hint("merge"), "tile").drop("tile"))
@@ -111,7 +131,7 @@ def meet_blocks(rows: DataFrame, spread_by: str, blocks: Blocks) -> DataFrame:
 
 
 def per_block(kernel: Callable, returns: str, *columns: Column | str) -> Column:
-    """Call a NumPy ``kernel`` once for each row; arrays of members reach it as :class:`Points`."""
+    """Call a NumPy ``kernel`` once for each row; arrays of members reach it as ``Points``."""
     spark_type = T.DataType.fromDDL(returns)
     arrow_type = to_arrow_type(spark_type)
 
@@ -138,26 +158,35 @@ def at_positions(array: Column | str, positions: Column | str) -> Column:
     return F.transform(positions, lambda position: F.get(array, position))
 
 
-def summarize(points: DataFrame, keys: Sequence[str], choose: Chooser, size: int | None = None) -> Blocks:
-    """Reduce each group with a mergeable summary, like a partial and a final aggregation.
+def summarize(points: DataFrame, keys: Sequence[str], choose: Chooser, size: int | None = None) -> DataFrame:
+    """The rows of each group that a mergeable summary keeps. It works like a partial and a final aggregation."""
+    return shrink(points, keys, choose, size).keeping(choose).rows()
+
+
+def shrink(points: DataFrame, keys: Sequence[str], choose: Chooser, size: int | None = None) -> Blocks:
+    """Apply a mergeable summary until each group is one block, or until the largest group stops shrinking.
 
-    ``choose`` first thins the rows within each input task, before any shuffle. It is then applied to blocks of
-    what is left until each group is one block, or until the largest group stops shrinking.
+    ``choose`` first thins the rows within each input task, before any shuffle, and then blocks of what is left.
     """
-    remaining, previous_width = _thin_in_place(points, list(keys), choose), None
+    remaining, previous_width = _thin_in_place(points, list(keys), choose), math.inf
     while True:
         stored = materialize(remaining)
-        blocks = pack(stored.df, keys, size, at_most=stored.rows).keeping(choose)
-        if blocks.width == 1 or (previous_width is not None and blocks.width > 0.75 * previous_width):
+        blocks = pack(stored.df, keys, size, at_most=stored.rows)
+        if not blocks.worth_another_pass(previous_width):
             return blocks
-        remaining, previous_width = blocks.rows(), blocks.width
+        remaining, previous_width = blocks.keeping(choose).rows(), blocks.width
+
+
+def _tasks(df: DataFrame, pieces: float, per_task: int) -> int:
+    """Enough tasks to use the cluster and to bound each one's work, but no more than there are pieces of work."""
+    return math.ceil(min(pieces, max(shuffle_partitions(df), pieces / per_task), _MAX_TASKS))
 
 
 def _thin_in_place(points: DataFrame, keys: list[str], choose: Chooser) -> DataFrame:
     chunk_bytes = _BLOCKS_PER_CHUNK * Limit.BLOCK_BYTES.of(points)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in _chunks(batches, chunk_bytes):
+        for chunk in gather(batches, chunk_bytes):
             chunk = chunk.sort_by("id")
             groups = _group_rows(chunk, keys)
             members = chunk.select(["id", "vec"]).take(groups.flatten()).to_struct_array().combine_chunks()
@@ -174,15 +203,3 @@ def _group_rows(chunk: pa.Table, keys: list[str]) -> pa.ListArray:
         return pa.array([rows])
     numbered = chunk.select(keys).append_column("_row", pa.array(rows))
     return numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])["_row_list"].combine_chunks()
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
-    held, held_bytes = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= chunk_bytes:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)

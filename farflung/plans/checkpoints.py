@@ -24,6 +24,11 @@ class Materialized:
     size: int
     metrics: dict[str, Any]
 
+    @staticmethod
+    def of(spark: SparkSession, table: pa.Table) -> "Materialized":
+        """A collected table, which needs no checkpoint."""
+        return Materialized(spark.createDataFrame(table), table.num_rows, table.nbytes, {})
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether the rows are small enough to be sent to every executor."""
@@ -46,12 +51,16 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
-def materialize(df: DataFrame, **metrics: Column) -> Materialized:
-    """Write ``df`` to a checkpoint that survives the loss of executors, aggregating ``metrics`` in the same job."""
+def materialize(df: DataFrame, where: str = "true", **metrics: Column) -> Materialized:
+    """Write ``df`` to a checkpoint that survives the loss of executors, aggregating ``metrics`` in the same job.
+
+    The metrics cover all rows, while only those that meet the condition ``where`` are kept.
+    """
     shared_folder(df.sparkSession)
     observation = Observation()
-    wanted = {"_rows": F.count(F.lit(1)), "_size": F.sum(row_bytes(df.schema)), **metrics}
-    stored = df.observe(observation, *(value.alias(name) for name, value in wanted.items())).checkpoint()
+    size = F.sum(F.when(F.expr(where), row_bytes(df.schema)))
+    wanted = {"_rows": F.expr(f"count_if({where})"), "_size": size, **metrics}
+    stored = df.observe(observation, *(value.alias(name) for name, value in wanted.items())).where(where).checkpoint()
     seen = dict(observation.get)
     return Materialized(stored, seen.pop("_rows"), seen.pop("_size") or 0, seen)
 

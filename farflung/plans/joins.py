@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 from farflung.plans.checkpoints import Materialized, materialize, row_bytes
 from farflung.settings import Limit
 
-# A key outside the heaviest ten thousand holds at most a ten-thousandth of the rows.
-_MAX_HOT_KEYS = 10_000
-
 
 def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join on ``keys``, matching null with null and keeping the key columns of the left side."""
@@ -21,11 +18,14 @@ def join_on(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
 
 
-def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def join_lookup(
+    rows: DataFrame, lookup: Materialized, keys: Sequence[str], how: str = "inner", weight: str | None = None
+) -> DataFrame:
     """Inner or left join of many, possibly skewed, ``rows`` to a table that has few rows for each key.
 
     A lookup that fits the broadcast limit is broadcast whole. Of a larger one only the entries of the heaviest
     keys are, as many as fit, so that their rows stay where they are; the light keys go through a shuffle.
+    The rows are counted to find the heavy keys, unless the lookup has a column ``weight`` that tells.
     Without keys the lookup has at most one row, which every row receives.
     """
     if not keys:
@@ -33,16 +33,18 @@ def join_lookup(rows: DataFrame, lookup: Materialized, keys: Sequence[str], how:
         return entry.select(*rows.columns, "_entry.*").where(F.lit(lookup.rows > 0 or how == "left"))
     if lookup.fits_broadcast:
         return join_on(rows, F.broadcast(lookup.df), keys, how)
-    hot = F.broadcast(_hot_keys(rows, lookup, keys))
+    hot = F.broadcast(_hot_keys(rows, lookup, keys, weight))
     hot_entries = F.broadcast(join_on(lookup.df, hot, keys, "left_semi"))
     in_place = join_on(join_on(rows, hot, keys, "left_semi"), hot_entries, keys, how)
     shuffled = join_on(join_on(rows, hot, keys, "left_anti"), lookup.df.hint("merge"), keys, how)
     return in_place.unionByName(shuffled)
 
 
-def _hot_keys(rows: DataFrame, lookup: Materialized, keys: Sequence[str]) -> DataFrame:
+def _hot_keys(rows: DataFrame, lookup: Materialized, keys: Sequence[str], weight: str | None) -> DataFrame:
+    """The keys with over an n-th of the weight, where n entries fit the broadcast limit. They are fewer than n."""
     entry_sizes = lookup.df.groupBy(*keys).agg(F.sum(row_bytes(lookup.df.schema)).alias("_size"))
-    largest_entry = entry_sizes.agg(F.max("_size")).first()[0]
-    capacity = min(_MAX_HOT_KEYS, Limit.BROADCAST_BYTES.of(rows) // largest_entry)
-    weights = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("_weight"))
-    return materialize(weights.orderBy(F.desc("_weight"), *keys).limit(capacity).select(*keys)).df
+    capacity = Limit.BROADCAST_BYTES.of(rows) // entry_sizes.agg(F.max("_size")).first()[0]
+    weighed = rows.withColumn("_weight", F.lit(1)) if weight is None else lookup.df.withColumn("_weight", F.col(weight))
+    weights = materialize(weighed.groupBy(*keys).agg(F.sum("_weight").alias("_weight")), total=F.sum("_weight"))
+    hot = weights.df.where(F.col("_weight") * float(capacity) > (weights.metrics["total"] or 0))
+    return materialize(hot.select(*keys)).df

@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from farflung.jobs import clustering
 from farflung.operators import clusters, coresets, kcenter, means, neighbors, outliers, silhouette
 from farflung.plans.checkpoints import scratch_folder
+from farflung.plans.chunks import Chunks
 from farflung.queries.inputs import FEATURE_DIM, MAP_DIM, feature_points, hubs, map_points, sites
-from farflung.settings import DEFAULT_SEED
 from farflung.sources.tables import read_table
 
 _SITE_NAMES = {"id": "point_id", "center_id": "site_id"}
@@ -42,7 +42,8 @@ def k_center_first_point(spark: SparkSession, folder: str) -> DataFrame:
 
 def k_center_random_start(spark: SparkSession, folder: str) -> DataFrame:
     """16 farthest-first centers of the feature vectors, starting at a seeded random one."""
-    centers = kcenter.k_center(feature_points(spark, folder), 16, DEFAULT_SEED)
+    points = feature_points(spark, folder)
+    centers = kcenter.k_center(points, 16, kcenter.random_start(points))
     return centers.to_frame(spark).selectExpr("center_rank", "id AS point_id", "gap")
 
 
@@ -90,7 +91,7 @@ def cluster_majority_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def kmeans_from_k_center(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve farthest-first centers of the map, moved towards typical points by ten k-means iterations."""
-    points = map_points(spark, folder)
+    points = Chunks.of(map_points(spark, folder))
     refined = means.k_means(points, kcenter.k_center(points, 12), iterations=10)
     return refined.selectExpr("center_rank", "vec[0] AS x", "vec[1] AS y", "n_points", "total_cost")
 

@@ -6,14 +6,16 @@ _SITES = f"({points_of('sites', 2)})"
 _FEATURES = f"({points_of('feature_points', 32)})"
 
 _ASSIGNED = f"""(
-    SELECT point_id, p.vec, site_id, {squared_sql("p", "s", 2)} AS squared FROM ({points_of("map_points", 2)}) p, {_SITES} s
+    SELECT point_id, p.vec, site_id, {squared_sql("p", "s", 2)} AS squared
+    FROM ({points_of("map_points", 2)}) p, {_SITES} s
     QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY squared, site_id) = 1
 )"""
 
 NEAREST_SITE = f"SELECT point_id, site_id, sqrt(squared) AS dist FROM {_ASSIGNED}"
 
 WORST_SERVED_POINTS = f"""
-    SELECT (row_number() OVER (ORDER BY squared DESC, point_id))::INT AS far_rank, point_id, site_id, sqrt(squared) AS dist
+    SELECT (row_number() OVER (ORDER BY squared DESC, point_id))::INT AS far_rank,
+           point_id, site_id, sqrt(squared) AS dist
     FROM {_ASSIGNED} QUALIFY far_rank <= 100
 """
 

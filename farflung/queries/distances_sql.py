@@ -5,7 +5,8 @@ def points_of(table: str, dim: int | None = None) -> str:
     """The rows of a table whose ``vec`` is a point, with its length as ``dim``."""
     return f"""
         SELECT *, len(vec)::INT AS dim FROM {table}
-        WHERE len(vec) {"> 0" if dim is None else f"= {dim}"} AND len(list_filter(vec, lambda x: isfinite(x))) = len(vec)
+        WHERE len(vec) {"> 0" if dim is None else f"= {dim}"}
+          AND len(list_filter(vec, lambda x: isfinite(x))) = len(vec)
     """
 
 
@@ -32,8 +33,10 @@ DISTANCES_TO_HUBS = f"""
 """
 
 EMBEDDING_SPREAD = f"""
-    SELECT (SELECT count(*) FROM {_EMBEDDINGS}) AS n_points, avg(dist) AS avg_distance, coalesce(max(dist), 0) AS diameter
-    FROM (SELECT sqrt({squared_sql("a", "b", 64)}) AS dist FROM {_EMBEDDINGS} a JOIN {_EMBEDDINGS} b ON a.vec_id < b.vec_id)
+    SELECT (SELECT count(*) FROM {_EMBEDDINGS}) AS n_points,
+           avg(dist) AS avg_distance, coalesce(max(dist), 0) AS diameter
+    FROM (SELECT sqrt({squared_sql("a", "b", 64)}) AS dist
+          FROM {_EMBEDDINGS} a JOIN {_EMBEDDINGS} b ON a.vec_id < b.vec_id)
 """
 
 SET_SPREAD = f"""
@@ -51,7 +54,8 @@ FARTHEST_PAIR = f"""
 
 DIAMETER_PER_SOURCE = f"""
     WITH widest AS (SELECT a.source_id, a.point_id AS id_a, b.point_id AS id_b, {squared_sql("a", "b", 2)} AS squared
-                    FROM {_MAP} a JOIN {_MAP} b ON a.source_id IS NOT DISTINCT FROM b.source_id AND a.point_id < b.point_id
+                    FROM {_MAP} a
+                    JOIN {_MAP} b ON a.source_id IS NOT DISTINCT FROM b.source_id AND a.point_id < b.point_id
                     QUALIFY row_number() OVER (PARTITION BY a.source_id ORDER BY squared DESC, id_a, id_b) = 1)
     SELECT s.source_id, n_points, coalesce(sqrt(squared), 0) AS diameter, id_a, id_b
     FROM (SELECT source_id, count(*) AS n_points FROM {_MAP} GROUP BY ALL) s

@@ -29,7 +29,8 @@ def diverse_subset_per_class(spark: SparkSession, folder: str) -> DataFrame:
 
 def greedy_diverse(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven far-apart points of the whole map, without a coreset."""
-    return diversity.greedy_diverse(map_points(spark, folder), 11).selectExpr("pick_no", "id AS point_id", "avg_distance")
+    picks = diversity.greedy_diverse(map_points(spark, folder), 11)
+    return picks.selectExpr("pick_no", "id AS point_id", "avg_distance")
 
 
 def diversity_swap_refinement(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 
 def words_of(table: str) -> str:
-    """All columns of a table with ``doc_id`` and ``text``, once for each ``word``, with its line and its place there."""
+    """A table's rows once for each ``word`` of their ``text``, with the word's line and its place there."""
     return rf"""
         SELECT * EXCLUDE (line), unnest(string_split(rtrim(line, ' '), ' ')) AS word,
                generate_subscripts(string_split(rtrim(line, ' '), ' '), 1) AS place
@@ -93,5 +93,6 @@ PREDICTED_CORPUS = f"""
                     LEFT JOIN known t ON t.doc_id = d.doc_id
                     LEFT JOIN counts c ON c.corpus = k.corpus AND c.word = t.word
                     GROUP BY d.doc_id, k.corpus, prior)
-    SELECT * FROM scores QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, predicted_corpus) = 1
+    SELECT * FROM scores
+    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY round(score, 9) DESC, predicted_corpus) = 1
 """

@@ -57,11 +57,11 @@ class Store:
         return like.limit(0)
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Replace a table or, given ``partition``, just its partitions that occur in ``rows``. Returns what was written."""
+        """Replace a table or, given ``partition``, just the partitions that ``rows`` have. Returns the stored rows."""
         return self._write(table, rows, partition, keep_old=False)
 
     def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table, optionally partitioned by a date or a number. Returns what was written."""
+        """Add rows to a table, optionally partitioned by a date or a number. Returns the rows as stored."""
         return self._write(table, rows, partition, keep_old=True)
 
     def commit(self, **notes: Any) -> None:

@@ -68,9 +68,8 @@ def read_numbered_lines(spark: SparkSession, path: str, **derived: Column) -> Da
         [{"file": split.file, "start": split.start, "shift": n - split.first} for split, n in zip(splits, before)],
         pa.schema([("file", pa.string()), ("start", pa.int64()), ("shift", pa.int64())]),
     )
-    lookup = Materialized(spark.createDataFrame(shifts), shifts.num_rows, shifts.nbytes, {})
     line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return join_lookup(lines, lookup, ["file", "start"]).select(line_no, "line", *derived)
+    return join_lookup(lines, Materialized.of(spark, shifts), ["file", "start"]).select(line_no, "line", *derived)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -80,15 +79,19 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str) -> Parsed:
     """``line_no, record_id, label`` from ``<id> <class>`` lines."""
-    return parse_records(read_numbered_lines(spark, path))
+    return _divide_records(read_numbered_lines(spark, path, record=parse_record("line")))
 
 
 def parse_records(lines: DataFrame) -> Parsed:
     """Replace the column ``line`` by ``record_id, label``."""
-    others = [name for name in lines.columns if name != "line"]
-    parsed = lines.select("*", F.inline_outer(F.array(parse_record("line"))))
-    rows = parsed.where(F.col("record_id").isNotNull()).select(*others, "record_id", "label")
-    return Parsed(rows, parsed.where(F.col("record_id").isNull()).select(*others, "line"))
+    # As a generator's output the record is parsed once; as a plain column it would be parsed again in each filter.
+    return _divide_records(lines.withColumn("record", F.explode(F.array(parse_record("line")))))
+
+
+def _divide_records(lines: DataFrame) -> Parsed:
+    others = [name for name in lines.columns if name not in ("line", "record")]
+    rows = lines.where("record IS NOT NULL").select(*others, "record.*")
+    return Parsed(rows, lines.where("record IS NULL").select(*others, "line"))
 
 
 def read_points(spark: SparkSession, path: str) -> Parsed:

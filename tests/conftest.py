@@ -9,8 +9,11 @@ from pyspark.sql import SparkSession
 from farflung.settings import Limit
 from tests.helpers import write_tables
 
-# The tests run many tiny jobs, for which the quick compiler tier and a plain collector are about twice as fast.
-_JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+# The tests run many tiny jobs, which these options make about twice as fast.
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:InitialHeapSize=3g -XX:MetaspaceSize=512m"
+)
 
 _TINY_LIMITS = {Limit.BLOCK_ROWS: 32, Limit.TIER_ROWS: 200, Limit.BROADCAST_BYTES: 120}
 
@@ -23,6 +26,8 @@ def spark(tmp_path_factory) -> SparkSession:
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", _JVM_OPTIONS)
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.codegen.cache.maxEntries", "5000")
+        .config("spark.sql.leafNodeDefaultParallelism", "3")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # Far from UTC and off the full hour, so that any reliance on the session's time zone shows.
         .config("spark.sql.session.timeZone", "Pacific/Chatham")

@@ -91,7 +91,8 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """Plain tuples, with instants in UTC."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
     utc = _ARROW_TYPES["timestamp"]
-    return list(zip(*((column.cast(utc) if pa.types.is_timestamp(column.type) else column).to_pylist() for column in table)))
+    columns = (column.cast(utc) if pa.types.is_timestamp(column.type) else column for column in table)
+    return list(zip(*(column.to_pylist() for column in columns)))
 
 
 def assert_rows(actual: DataFrame, expected: Iterable[tuple], columns: str | None = None) -> None:

@@ -22,11 +22,11 @@ WORDS_OF_TEXT = {
     "": [""],
     "  ": [],
     None: [],
-    "a\tb c d": ["a\tb c d"],
+    "a\tb\u00a0c\u2028d": ["a\tb\u00a0c\u2028d"],
     "a \nb": ["a", "b"],
     "a\r\nA,\r\rb\n": ["a", "A,", "", "b", ""],
     " \n \r a": ["", "a"],
-    "é é \U0001d42f ｖ": ["é", "é", "\U0001d42f", "ｖ"],
+    "\u00e9 e\u0301 \U0001d42f \uff56": ["\u00e9", "e\u0301", "\U0001d42f", "\uff56"],
 }
 FRUIT = [(0, "pear"), (1, "fig"), (2, "pear"), (-3, "fig"), (4, "plum"), (4, None)]
 
@@ -64,8 +64,8 @@ def test_average_length_is_over_distinct_words_and_rounds_down(spark):
 
 
 def test_document_stats_use_code_points(spark):
-    found = words.document_stats(documents(spark, ["\U0001d42f ｖ", "b   a b", " ", None]))
-    assert_rows(found, [(0, 2, 2, 1, "ｖ"), (1, 5, 3, 0, ""), (2, 0, 0, None, None), (3, 0, 0, None, None)])
+    found = words.document_stats(documents(spark, ["\U0001d42f \uff56", "b   a b", " ", None]))
+    assert_rows(found, [(0, 2, 2, 1, "\uff56"), (1, 5, 3, 0, ""), (2, 0, 0, None, None), (3, 0, 0, None, None)])
 
 
 def test_a_period_without_words_keeps_the_vocabulary(spark):
@@ -78,31 +78,55 @@ def test_overlap_of_many_collections(spark, both_limits):
     docs = frame(spark, [*texts.items(), ("blank", " "), (None, "all")], "corpus string, text string")
     used = {name: set(text.split()) for name, text in texts.items()}
     shared = {(a, b): len(used[a] & used[b]) for a, b in combinations(sorted(used), 2)}
-    assert_rows(words.vocabulary_overlap(docs, "corpus"), [(a, b, n, n / len(used[a] | used[b])) for (a, b), n in shared.items()])
+    assert_rows(
+        words.vocabulary_overlap(docs, "corpus"),
+        [(a, b, n, n / len(used[a] | used[b])) for (a, b), n in shared.items()],
+    )
 
 
 def test_sketches_of_separate_loads_merge(spark):
-    first = word_sketches.vocabulary_sketches(frame(spark, [("x", "a  b"), ("y", None)], "key string, text string"), "key")
-    second = word_sketches.vocabulary_sketches(frame(spark, [("x", "b c"), (None, "d")], "key string, text string"), "key")
+    first = word_sketches.vocabulary_sketches(
+        frame(spark, [("x", "a  b"), ("y", None)], "key string, text string"), "key"
+    )
+    second = word_sketches.vocabulary_sketches(
+        frame(spark, [("x", "b c"), (None, "d")], "key string, text string"), "key"
+    )
     merged = word_sketches.merge_sketches(first.union(second), "key")
     assert_rows(word_sketches.estimate_vocabulary(merged, "key"), [("x", 2, 4), ("y", 1, 0), (None, 4, 5)])
 
 
 def test_frequent_words_survive_a_long_tail(spark):
-    docs = spark.range(150_000, numPartitions=1).selectExpr("concat('rare', id, if(id % 4 = 0, ' often', ' mostly')) AS text")
-    found = {word: (estimate, total) for word, estimate, total in rows_of(word_sketches.frequent_words(docs, 0.1, 0.01))}
-    assert found == {"often": (pytest.approx(37_500, abs=3000), 300_000), "mostly": (pytest.approx(112_500, abs=3000), 300_000)}
+    docs = spark.range(150_000, numPartitions=1).selectExpr(
+        "concat('rare', id, if(id % 4 = 0, ' often', ' mostly')) AS text"
+    )
+    found = {
+        word: (estimate, total) for word, estimate, total in rows_of(word_sketches.frequent_words(docs, 0.1, 0.01))
+    }
+    assert found == {
+        "often": (pytest.approx(37_500, abs=3000), 300_000), "mostly": (pytest.approx(112_500, abs=3000), 300_000)
+    }
 
 
 def test_classifier_on_held_out_documents(spark, both_limits):
     schema = "doc_id bigint, label string, text string"
     unseen = topical_documents(60, seed=2)
-    predicted = bayes.predict(frame(spark, unseen, schema), bayes.train(frame(spark, topical_documents(90, seed=1), schema)))
+    predicted = bayes.predict(
+        frame(spark, unseen, schema), bayes.train(frame(spark, topical_documents(90, seed=1), schema))
+    )
     assert_rows(predicted.drop("score"), [row[:2] for row in unseen])
 
 
+def test_classifier_with_more_classes_than_one_panel_holds(spark):
+    rows = [(number, f"class {number}", f"shared own{number} own{number}") for number in range(70)]
+    docs = frame(spark, rows, "doc_id bigint, label string, text string")
+    score = math.log(1 / 70) + math.log(2 / 74) + 2 * math.log(3 / 74)
+    assert_rows(bayes.predict(docs, bayes.train(docs)), [(doc_id, label, score) for doc_id, label, _ in rows])
+
+
 def test_classifier_falls_back_on_the_priors(spark):
-    docs = frame(spark, [(1, "b", None), (2, "a", " "), (3, None, "unknown")], "doc_id bigint, label string, text string")
+    docs = frame(
+        spark, [(1, "b", None), (2, "a", " "), (3, None, "unknown")], "doc_id bigint, label string, text string"
+    )
     assert_rows(bayes.predict(docs, bayes.train(docs)), [(doc_id, "a", math.log(0.5)) for doc_id in (1, 2, 3)])
 
 

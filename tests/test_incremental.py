@@ -62,8 +62,11 @@ def test_the_latest_label_wins(spark, tmp_path, both_limits):
 
 
 def test_a_late_point_redoes_only_its_own_date(spark, tmp_path):
-    schema, merge = "point_id bigint, seen_at timestamp, load_no int, vec array<double>", partial(merge_daily_coresets, k=2, dim=1)
-    early = [(5, MONDAY, 2, [0.0]), (6, MONDAY, 1, [9.0]), (7, TUESDAY, 2, [1.0]), (8, None, 1, [1.0]), (9, MONDAY, 1, [])]
+    schema = "point_id bigint, seen_at timestamp, load_no int, vec array<double>"
+    merge = partial(merge_daily_coresets, k=2, dim=1)
+    early = [
+        (5, MONDAY, 2, [0.0]), (6, MONDAY, 1, [9.0]), (7, TUESDAY, 2, [1.0]), (8, None, 1, [1.0]), (9, MONDAY, 1, [])
+    ]
     before = apply_awkwardly(frame(spark, early, schema), str(tmp_path), merge)
     after = apply_loads(frame(spark, [(1, MONDAY, 3, [8.0]), (5, MONDAY, 3, [0.0])] * 2, schema), str(tmp_path), merge)
     expected = [(MONDAY.date(), 1, 1, 2), (MONDAY.date(), 2, 5, 1), (TUESDAY.date(), 1, 7, 1)]

@@ -35,7 +35,8 @@ def test_word_stats(run, mode):
 
 @pytest.mark.parametrize("mode", ["partitions", "buckets"])
 def test_class_count(run, mode):
-    assert run(f"class-count 2 FILE --mode {mode}", "0 pear\n1 fig\n2 pear\n3 fig\n4 plum\n5 maxPartitionSize\nid class\n") == [
+    records = "0 pear\n1 fig\n2 pear\n3 fig\n4 plum\n5 maxPartitionSize\nid class\n"
+    assert run(f"class-count 2 FILE --mode {mode}", records) == [
         "Partitions: 2",
         "Malformed lines: 1",
         "Class counts:",
@@ -51,7 +52,9 @@ def test_class_count(run, mode):
 def test_diameter(run):
     printed = run("diameter FILE 6", RECTANGLE)
     assert printed[:3] == ["Points: 6", "Malformed lines: 1", "k: 6"]
-    assert printed[3:] == ["Diameter, exact: 10.0 (N ms)", "Diameter, sampled: None (N ms)", "Diameter, k-center: 10.0 (N ms)"]
+    assert printed[3:] == [
+        "Diameter, exact: 10.0 (N ms)", "Diameter, sampled: None (N ms)", "Diameter, k-center: 10.0 (N ms)"
+    ]
 
 
 def test_diversity(run):
@@ -74,7 +77,9 @@ def test_a_solution_of_the_wrong_size_fails(run, monkeypatch):
         run("diversity FILE 4 2", RECTANGLE)
 
 
-@pytest.mark.parametrize("command", ["word-stats 2 FILE", "class-count 2 FILE", "diameter FILE 2", "diversity FILE 2 2"])
+@pytest.mark.parametrize(
+    "command", ["word-stats 2 FILE", "class-count 2 FILE", "diameter FILE 2", "diversity FILE 2 2"]
+)
 def test_an_empty_file_gives_a_report(run, command):
     assert run(command)
 
@@ -87,7 +92,9 @@ def test_strict_mode_names_a_malformed_line(run, capsys, command):
     assert "'oops'" in capsys.readouterr().err
 
 
-@pytest.mark.parametrize("command", ["", "word-stats FILE", "class-count x FILE", "diameter FILE 0", "diversity FILE 2"])
+@pytest.mark.parametrize(
+    "command", ["", "word-stats FILE", "class-count x FILE", "diameter FILE 0", "diversity FILE 2"]
+)
 def test_wrong_arguments_get_a_usage_message(run, capsys, command):
     with pytest.raises(SystemExit) as stop:
         run(command)
@@ -124,6 +131,8 @@ def test_clustering_resumes_on_the_same_rows_only(spark, tmp_path, set_limits, m
     report, centers = clustering.run(rows, target, k=8, dim=2), list(plain.k_center(points, 8))
     nearest = plain.nearest(points, [points[center] for center in centers])
     assert f"Centers: 8, of which {saved} from an earlier run" in report.lines()
-    assert_rows(report.table, [(point_id, centers[place], place + 1, dist) for point_id, (place, dist) in nearest.items()])
+    assert_rows(
+        report.table, [(point_id, centers[place], place + 1, dist) for point_id, (place, dist) in nearest.items()]
+    )
     assert_rows(Store(spark, target).read("centers").select("id", "gap"), plain.k_center(points, 8).items())
     assert "Centers: 2, of which 0 from an earlier run" in clustering.run(rows.limit(9), target, k=2, dim=2).lines()

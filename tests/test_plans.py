@@ -7,15 +7,15 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.operators import words as word_operators
 from farflung.plans.blocks import meet_blocks, pack, tiles
 from farflung.plans.checkpoints import collect_if_small, materialize, shared_folder
 from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import with_running_totals
 from farflung.queries import classes, clustering, distances, words
-from farflung.operators import words as word_operators
 from farflung.settings import Limit
 from farflung.sources.tables import read_table
-from tests.helpers import assert_rows, frame, plan_of, point_frame, rows_of, shaped_points
+from tests.helpers import assert_rows, frame, plan_of, point_frame, shaped_points
 
 SKEWED = [(None if row % 3 == 0 else f"key{row % 20}", row) for row in range(600)]
 
@@ -91,7 +91,9 @@ def test_wide_rows_make_smaller_blocks(spark, set_limits):
 def test_two_members_of_a_group_meet_in_exactly_one_tile(skewed):
     met = Counter()
     for members, others in tiles(pack(skewed, ["key"], size=40)).select("members.id", "others.id").collect():
-        met.update(combinations(members, 2) if others is None else ((min(a, b), max(a, b)) for a in members for b in others))
+        met.update(
+            combinations(members, 2) if others is None else ((min(a, b), max(a, b)) for a in members for b in others)
+        )
     assert met == Counter((a, b) for (key, a), (other, b) in combinations(SKEWED, 2) if key == other)
 
 

@@ -18,7 +18,7 @@ RECORDS = {
     "7 fig\t": (7, "fig\t"),
     "-9223372036854775808 null": (-(2**63), "null"),
     **dict.fromkeys(["", "  ", "7", "7  ", " 7 fig", "7\tfig", "7\t fig", "7.0 fig", "x fig", "+ fig", "7L fig"]),
-    **dict.fromkeys(["9223372036854775808 fig", "٧ fig"]),
+    **dict.fromkeys(["9223372036854775808 fig", "\u0667 fig"]),
 }
 POINTS = {
     "1.5, 2": [1.5, 2.0],
@@ -27,7 +27,7 @@ POINTS = {
     "0.1": [0.1],
     ",".join(["1"] * 20_000): [1.0] * 20_000,
     **dict.fromkeys(["", ",,", "1,,2", ",1", "1, ", "1,x", "NaN,1", "-Infinity", "1e999", "1;2", "1 2", "1\t,2"]),
-    **dict.fromkeys(["1d", "0x1p3", "1e", ".", "--1", "1.2.3", "1 "]),
+    **dict.fromkeys(["1d", "0x1p3", "1e", ".", "--1", "1.2.3", "1\u2028"]),
 }
 
 
@@ -43,7 +43,7 @@ def test_point_lines(spark):
 @pytest.mark.parametrize("split_bytes", ["128m", "97"])
 def test_line_numbers_follow_file_names_however_the_files_are_split(spark, tmp_path, split_bytes):
     long_file = [f"line {number}" for number in range(100)]
-    (tmp_path / "a b.txt").write_bytes("one\r\ntwo \rthree \n\n".encode())
+    (tmp_path / "a b.txt").write_bytes("one\r\ntwo \rthree\u2028\n\n".encode())
     (tmp_path / "a!.txt").write_bytes("\r\n".join(long_file).encode())
     (tmp_path / "b.txt").write_bytes(b"")
     (tmp_path / "c.txt.gz").write_bytes(gzip.compress(b"one\n"))
@@ -52,7 +52,7 @@ def test_line_numbers_follow_file_names_however_the_files_are_split(spark, tmp_p
         documents = read_documents(spark, str(tmp_path))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
-    assert_rows(documents, enumerate(["one", "two ", "three ", "", *long_file, "one"]))
+    assert_rows(documents, enumerate(["one", "two ", "three\u2028", "", *long_file, "one"]))
 
 
 def test_a_file_or_a_pattern_can_be_ingested_again(spark, tmp_path):

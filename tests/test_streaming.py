@@ -74,7 +74,10 @@ def test_class_counts_and_their_quarantine(spark, feed, inbox):
 
 def test_late_records_correct_their_hour(spark, feed, deliver):
     early, later = instant("1969-12-31T23:59:59"), instant("2025-03-20T10:00")
-    deliver([(1, "pear", early), (1, "pear", early), (2, "fig", later), (3, None, later), (4, "fig", None)], counts.RECORD_SCHEMA)
+    deliver(
+        [(1, "pear", early), (1, "pear", early), (2, "fig", later), (3, None, later), (4, "fig", None)],
+        counts.RECORD_SCHEMA,
+    )
     hour = instant("1969-12-31T23:00")
     assert_rows(counts.stream_hourly_top_class(spark, feed), [(hour, 1, "pear", 1), (later, 1, "fig", 1)])
     deliver([(1, "pear", early), (1, "fig", early)], counts.RECORD_SCHEMA)
@@ -111,7 +114,9 @@ def drifting_deliveries(deliver):
 def test_centers_follow_a_drifting_stream_with_bounded_state(spark, feed, deliver):
     for seen in drifting_deliveries(deliver):
         centers = {point_id: vec for _, point_id, vec in rows_of(points.stream_k_center(spark, feed, k=4, dim=2))}
-        radius, offline = (max(row[3] for row in plain.clusters(seen, list(choice))) for choice in (centers, plain.k_center(seen, 4)))
+        radius, offline = (
+            max(row[3] for row in plain.clusters(seen, list(choice))) for choice in (centers, plain.k_center(seen, 4))
+        )
         assert len(centers) == 4 and all(seen[point_id] == vec for point_id, vec in centers.items())
         assert radius <= 2.5 * offline
         assert Store(spark, feed.target).read("summary").count() <= 400
