@@ -5,8 +5,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Up to this dimension a distance is spelled out term by term, which keeps it inside generated code.
-_UNROLLED_DIMENSIONS = 32
+# Up to this dimension a distance is spelled out term by term, which keeps it inside generated code. With more
+# terms the generated method grows too large for the JVM to compile.
+_UNROLLED_DIMENSIONS = 12
 
 
 def is_point(vec: Column | str, dim: int | None = None) -> Column:
@@ -21,8 +22,7 @@ def distance(a: str, b: str, dim: int) -> Column:
     """The Euclidean distance between two vector columns, with the squares summed in coordinate order."""
     if not 0 < dim <= _UNROLLED_DIMENSIONS:
         return F.expr(f"sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0d, (s, x) -> s + x))")
-    steps = [f"(get({a}, {axis}) - get({b}, {axis}))" for axis in range(dim)]
-    return F.sqrt(F.expr(" + ".join(f"{step} * {step}" for step in steps)))
+    return F.sqrt(F.expr(" + ".join(f"pow(get({a}, {axis}) - get({b}, {axis}), 2)" for axis in range(dim))))
 
 
 def mean_vector(vec: str, dim: int) -> Column:

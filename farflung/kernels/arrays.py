@@ -1,6 +1,5 @@
 """Views of Arrow columns as NumPy arrays, and the way back."""
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -34,19 +33,6 @@ class Points:
         return Points(table["id"].to_numpy(), to_matrix(table["vec"].combine_chunks()))
 
 
-def gather(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
-    """Consecutive batches joined into non-empty tables of about ``size`` bytes."""
-    held, held_bytes = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        held_bytes += batch.nbytes
-        if held_bytes >= size:
-            yield pa.Table.from_batches(held)
-            held, held_bytes = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles."""
     return _as_rows(_doubles(vectors), np.diff(vectors.offsets.to_numpy()))

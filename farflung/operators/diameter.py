@@ -1,6 +1,6 @@
 """The largest distance within a point set: exact, and estimated from a sample or from k centers."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +14,7 @@ from farflung.operators.kcenter import k_center, random_start
 from farflung.operators.points import to_frame
 from farflung.operators.pruning import pair_candidates
 from farflung.operators.sampling import draw
+from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.blocks import at_positions, per_block, tiles
 from farflung.settings import DEFAULT_SEED
 
@@ -60,7 +61,7 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
     """
     sample = draw(points, k, seed)
 
-    def farthest_undrawn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def farthest_undrawn(batches: Batches) -> Batches:
         for batch in batches:
             part = Points.of(pa.Table.from_batches([batch]).sort_by("id"))
             undrawn = part[~np.isin(part.ids, sample.ids)]
@@ -68,7 +69,7 @@ def sampled_diameter(points: DataFrame, k: int, seed: int = DEFAULT_SEED) -> Dat
                 found, gaps = best_partners(sample, undrawn, farthest=True)
                 yield pa.record_batch({"sample_id": sample.ids, "id": undrawn.ids[found], "squared": gaps})
 
-    partial = points.select("id", "vec").mapInArrow(farthest_undrawn, "sample_id long, id long, squared double")
+    partial = map_batches(points.select("id", "vec"), farthest_undrawn, "sample_id long, id long, squared double")
     best = F.struct(-F.col("squared"), F.col("id").alias("farthest_id"), F.sqrt("squared").alias("dist"), "sample_id")
     each = partial.groupBy("sample_id").agg(F.min(best).alias("best"))
     overall = each.agg(F.collect_list("best").alias("all"), F.max("best.dist").alias("estimate"))

@@ -14,7 +14,8 @@ from farflung.kernels.cells import cells_within, median_cuts
 from farflung.kernels.distances import best_partners
 from farflung.operators.points import describe, local_if_small, to_frame
 from farflung.operators.pruning import outline
-from farflung.plans.blocks import arrow_call, meet_blocks, pack, per_block
+from farflung.plans.arrow import arrow_call
+from farflung.plans.blocks import meet_blocks, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import top_per_group

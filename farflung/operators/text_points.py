@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from farflung.functions import text
 from farflung.kernels.arrays import Points, to_matrix, to_vectors
 from farflung.operators.words import most_frequent_words
-from farflung.plans.blocks import arrow_call
+from farflung.plans.arrow import arrow_call
 from farflung.plans.checkpoints import materialize
 from farflung.plans.chunks import Chunks
 from farflung.settings import require_positive

@@ -1,7 +1,6 @@
 """Vocabulary estimates from summaries of bounded size, in one pass and without shuffling the vocabulary."""
 
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -10,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.operators.words import occurrences, worded_lines
+from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import materialize
 
 _WORDS_BETWEEN_TRIMS = 200_000
@@ -52,7 +52,7 @@ def frequent_words(docs: DataFrame, support: float, error: float) -> DataFrame:
         raise ValueError(f"need 0 < error < support <= 1, got error {error} and support {support}")
     capacity = math.ceil(1 / error)
 
-    def summarize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def summarize(batches: Batches) -> Batches:
         counters, waiting, total, trimmed_at = _counters([], []), [], 0, 0
         for batch in batches:
             waiting.append(pc.split_pattern(batch["line"], " ").flatten())
@@ -62,7 +62,7 @@ def frequent_words(docs: DataFrame, support: float, error: float) -> DataFrame:
         # The null word, which no text holds, carries the task's exact total.
         yield from pa.concat_tables([_absorb(counters, waiting, capacity), _counters([None], [total])]).to_batches()
 
-    partial = worded_lines(docs).mapInArrow(summarize, "word string, n long")
+    partial = map_batches(worded_lines(docs), summarize, "word string, n long")
     merged = materialize(
         partial.groupBy("word").agg(F.sum("n").alias("n_estimate")),
         n_words=F.sum(F.when(F.col("word").isNull(), F.col("n_estimate"))),

@@ -5,7 +5,7 @@ is a single block and a large one is many, so no task ever needs a whole large g
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -16,7 +16,8 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
 from farflung.functions.keys import random_bucket
-from farflung.kernels.arrays import gather, row_values
+from farflung.kernels.arrays import row_values
+from farflung.plans.arrow import Batches, arrow_call, gather, map_batches
 from farflung.plans.checkpoints import materialize, row_bytes
 from farflung.plans.joins import join_lookup, join_on
 from farflung.settings import Limit, shuffle_partitions
@@ -141,12 +142,6 @@ def per_block(kernel: Callable, returns: str, *columns: Column | str) -> Column:
     return arrow_call(apply, spark_type, *columns)
 
 
-def arrow_call(function: Callable, returns: T.DataType | str, *columns: Column | str) -> Column:
-    """Call a function of Arrow arrays on whole batches of rows."""
-    # The functions are deterministic; the mark stops the optimizer from repeating the call inside pushed filters.
-    return F.arrow_udf(function, returns).asNondeterministic()(*columns)
-
-
 def chosen(choose: Chooser, members: str, *further: Column | str) -> Column:
     """The elements of the column ``members`` at the positions that ``choose(members, *further)`` returns."""
     positions = per_block(lambda *row: np.asarray(choose(*row), dtype=np.int32), "array<int>", members, *further)
@@ -185,7 +180,7 @@ def _tasks(df: DataFrame, pieces: float, per_task: int) -> int:
 def _thin_in_place(points: DataFrame, keys: list[str], choose: Chooser) -> DataFrame:
     chunk_bytes = _BLOCKS_PER_CHUNK * Limit.BLOCK_BYTES.of(points)
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def thin(batches: Batches) -> Batches:
         for chunk in gather(batches, chunk_bytes):
             chunk = chunk.sort_by("id")
             groups = _group_rows(chunk, keys)
@@ -193,7 +188,7 @@ def _thin_in_place(points: DataFrame, keys: list[str], choose: Chooser) -> DataF
             fragments = zip(row_values(groups), row_values(pa.ListArray.from_arrays(groups.offsets, members)))
             yield from chunk.take(np.concatenate([rows[choose(part)] for rows, part in fragments])).to_batches()
 
-    return points.mapInArrow(thin, points.schema)
+    return map_batches(points, thin, points.schema)
 
 
 def _group_rows(chunk: pa.Table, keys: list[str]) -> pa.ListArray:

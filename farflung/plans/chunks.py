@@ -14,7 +14,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points, gather, to_vectors
+from farflung.kernels.arrays import Points, to_vectors
+from farflung.plans.arrow import Batches, gather, map_batches
 from farflung.plans.checkpoints import materialize
 from farflung.settings import Limit
 
@@ -45,19 +46,16 @@ class Chunks:
             return points
         chunk_bytes = Limit.BLOCK_BYTES.of(points)
 
-        def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def encode(batches: Batches) -> Batches:
             for table in gather(batches, chunk_bytes):
                 yield pa.record_batch(_encode(Points.of(table), np.array([np.inf])))
 
-        return Chunks._stored(points.selectExpr("bigint(id) AS id", "vec").mapInArrow(encode, _SCHEMA))
+        return Chunks._stored(map_batches(points.selectExpr("bigint(id) AS id", "vec"), encode, _SCHEMA))
 
     def scan(self, visit: Callable[[Parts], Iterable[dict]], schema: str) -> DataFrame:
         """Show ``visit`` each task's chunks and their scores. It yields its rows as dictionaries of columns."""
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            yield from map(pa.record_batch, visit(_decode(batches)))
-
-        return self.df.select("ids", "coords", "scores").mapInArrow(run, schema)
+        buffers = self.df.select("ids", "coords", "scores")
+        return map_batches(buffers, lambda batches: map(pa.record_batch, visit(_decode(batches))), schema)
 
     def best(self, score: Scorer, n: int) -> tuple[Points, np.ndarray]:
         """Collect the ``n`` points with the highest positive scores, best first and then by id, and those scores.
@@ -133,7 +131,7 @@ def _encode(part: Points, scores: np.ndarray) -> dict:
     return {**buffers, "first_id": first.ids, "first_vec": to_vectors(first.coords)}
 
 
-def _decode(batches: Iterator[pa.RecordBatch]) -> Parts:
+def _decode(batches: Batches) -> Parts:
     for batch in batches:
         for raw_ids, raw_coords, raw_scores in zip(*batch.columns):
             ids = np.frombuffer(raw_ids.as_buffer(), np.int64)
