@@ -6,8 +6,6 @@ from pyspark.sql import functions as F
 from farflung.operators.words import term_frequencies, word_count
 from farflung.sources.store import Store
 
-_APPENDS_BEFORE_COMPACTION = 16
-
 
 def merge_word_counts(store: Store, docs: DataFrame) -> None:
     """Fold documents with a ``load_no`` into ``word_counts``: ``word, n, n_docs, first_load_no``."""
@@ -21,13 +19,15 @@ def merge_word_counts(store: Store, docs: DataFrame) -> None:
 def add_corpus_counts(store: Store, docs: DataFrame) -> None:
     """Add documents to the counts that :func:`corpus_counts` reads.
 
-    Meant for small, frequent batches: a batch appends only its own counts, and now and then all are summed up anew.
+    Meant for small, frequent batches: a batch writes only its own counts, however large the stored vocabulary.
     """
-    store.append("corpus_counts", word_count(docs, ["corpus"]))
-    if len(store.folders("corpus_counts")) > _APPENDS_BEFORE_COMPACTION:
-        store.replace("corpus_counts", corpus_counts(store))
+    store.append("corpus_counts", word_count(docs, ["corpus"]), combine=_summed)
 
 
 def corpus_counts(store: Store) -> DataFrame:
     """``corpus, word, n`` over all documents added so far."""
-    return store.read("corpus_counts").groupBy("corpus", "word").agg(F.sum("n").alias("n"))
+    return _summed(store.read("corpus_counts"))
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("corpus", "word").agg(F.sum("n").alias("n"))

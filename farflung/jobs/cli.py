@@ -1,91 +1,201 @@
 """The command line: ``python -m farflung <command> ...``, or the same arguments through ``spark-submit``."""
 
 import argparse
-from collections.abc import Iterable, Sequence
+import inspect
+from collections.abc import Callable, Iterable, Sequence
+from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from farflung.incremental.classes import upsert_labels
+from farflung.incremental.loads import apply_loads
+from farflung.incremental.points import merge_daily_coresets
+from farflung.incremental.words import merge_word_counts
 from farflung.jobs import class_count, clustering, diameter, diversity, word_stats
 from farflung.jobs.report import Stopwatch
 from farflung.operators import classes, words
+from farflung.operators.points import as_points
+from farflung.queries.catalog import all_reports
 from farflung.settings import DEFAULT_SEED
 from farflung.sources import ingest
 from farflung.sources.text_files import MalformedLineError
+from farflung.streaming import counts, points
+from farflung.streaming.runner import Feed
 
 _PATH_HELP = "a text file, a folder or a file pattern"
+_TARGET_HELP = "folder of the stored tables"
+_STRICT_HELP = "fail on a malformed line instead of leaving it out"
+_DIM_HELP = "number of coordinates of a valid vec"
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and print its report. Wrong arguments end with a usage message before Spark starts."""
-    watch = Stopwatch()
-    parser = _parser()
+    """Run one command and print its report. Wrong arguments end with a usage message before Spark starts."""
+    parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
+    commands = parser.add_subparsers(dest="command", required=True)
+    for define in (_word_stats, _class_count, _diameter, _diversity, _cluster, _ingest, _merge, _stream, _report):
+        command = commands.add_parser(
+            define.__name__.strip("_").replace("_", "-"),
+            help=define.__doc__,
+            description=define.__doc__,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
+        command.set_defaults(run=define(command))
     options = parser.parse_args(arguments)
     spark = SparkSession.builder.appName(f"farflung {options.command}").getOrCreate()
     try:
-        for line in _run(spark, options, watch):
+        for line in options.run(spark, options):
             print(line)
     except MalformedLineError as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
 
 
-def _run(spark: SparkSession, options: argparse.Namespace, watch: Stopwatch) -> Iterable[str]:
-    match options.command:
-        case "word-stats":
-            return word_stats.run(spark, options.path, options.K, options.mode).lines()
-        case "class-count":
-            return class_count.run(spark, options.path, options.K, options.mode, options.strict).lines()
-        case "diameter":
-            return diameter.run(spark, options.path, options.k, options.seed, options.strict).lines()
-        case "diversity":
-            return diversity.run(spark, options.path, options.k, options.L, options.strict, watch).lines()
-        case "cluster":
-            return clustering.run(spark.read.parquet(options.table), options.target, options.k, options.dim).lines()
-        case "ingest-documents":
-            table = ingest.ingest_documents(spark, options.path, options.target)
-        case "ingest-records":
-            table = ingest.ingest_records(spark, options.path, options.target, options.strict)
-        case _:
-            table = ingest.ingest_points(spark, options.path, options.target, options.strict)
-    return [f"Rows stored under {options.target}: {table.count()}"]
-
-
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
-    commands = parser.add_subparsers(dest="command", required=True)
-    checked = argparse.ArgumentParser(add_help=False)
-    checked.add_argument("--strict", action="store_true", help="fail on a malformed line instead of leaving it out")
-
-    command = commands.add_parser("word-stats", help="count documents and distinct words")
+def _word_stats(command: argparse.ArgumentParser) -> Callable:
+    """Count the documents and distinct words of text files, and average the words' lengths."""
     command.add_argument("K", type=_positive, help="number of partitions or random keys")
     command.add_argument("path", help=_PATH_HELP)
     command.add_argument("--mode", choices=words.COUNTING_MODES, default="direct")
+    return lambda spark, given: word_stats.run(spark, given.path, given.K, given.mode).lines()
+
 
-    command = commands.add_parser("class-count", parents=[checked], help="count the classes of '<id> <class>' lines")
+def _class_count(command: argparse.ArgumentParser) -> Callable:
+    """Count the classes of '<id> <class>' lines, and find the most frequent class and the largest partition."""
     command.add_argument("K", type=_positive, help="number of partitions and buckets")
     command.add_argument("path", help=_PATH_HELP)
     command.add_argument("--mode", choices=classes.COUNTING_MODES, default="partitions")
+    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+    return lambda spark, given: class_count.run(spark, given.path, given.K, given.mode, given.strict).lines()
 
-    command = commands.add_parser("diameter", parents=[checked], help="compare the exact diameter with two estimates")
+
+def _diameter(command: argparse.ArgumentParser) -> Callable:
+    """Compare the exact diameter of 'x1,x2,...' lines with a sampled and a k-center estimate."""
     command.add_argument("path", help=_PATH_HELP)
     command.add_argument("k", type=_positive, help="number of sampled points and of centers")
     command.add_argument("--seed", type=int, default=DEFAULT_SEED)
+    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+    return lambda spark, given: diameter.run(spark, given.path, given.k, given.seed, given.strict).lines()
+
 
-    command = commands.add_parser("diversity", parents=[checked], help="pick k far-apart points through a coreset")
+def _diversity(command: argparse.ArgumentParser) -> Callable:
+    """Pick k far-apart points of 'x1,x2,...' lines through a coreset, and average their distances."""
     command.add_argument("path", help=_PATH_HELP)
     command.add_argument("k", type=_positive, help="number of points to pick")
     command.add_argument("L", type=_positive, help="number of buckets")
+    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+    watch = Stopwatch()
+    return lambda spark, given: diversity.run(spark, given.path, given.k, given.L, given.strict, watch).lines()
 
-    command = commands.add_parser("cluster", help="store k centers and each point's membership")
+
+def _cluster(command: argparse.ArgumentParser) -> Callable:
+    """Store k farthest-first centers and each point's membership, going on from an earlier run."""
     command.add_argument("table", help="a Parquet table with point_id and vec")
-    command.add_argument("target", help="folder of the stored tables")
+    command.add_argument("target", help=_TARGET_HELP)
     command.add_argument("k", type=_positive, help="number of centers")
-    command.add_argument("--dim", type=_positive, required=True, help="number of coordinates of a valid vec")
+    command.add_argument("--dim", type=_positive, required=True, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        return clustering.run(spark.read.parquet(given.table), given.target, given.k, given.dim).lines()
+
+    return run
+
+
+def _ingest(command: argparse.ArgumentParser) -> Callable:
+    """Load text files into a stored table of numbered lines, with the malformed ones in a quarantine."""
+    command.add_argument("kind", choices=["documents", "records", "points"])
+    command.add_argument("path", help=_PATH_HELP)
+    command.add_argument("target", help=_TARGET_HELP)
+    command.add_argument("--strict", action="store_true", help=_STRICT_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        load = {
+            "documents": ingest.ingest_documents,
+            "records": partial(ingest.ingest_records, strict=given.strict),
+            "points": partial(ingest.ingest_points, strict=given.strict),
+        }[given.kind]
+        return _stored(load(spark, given.path, given.target), given.target)
+
+    return run
+
+
+def _merge(command: argparse.ArgumentParser) -> Callable:
+    """Merge the loads of a table that have not been applied yet into stored results."""
+    command.add_argument("kind", choices=["word-counts", "labels", "daily-coresets"])
+    command.add_argument("table", help="a Parquet table of documents, records or points, with load_no")
+    command.add_argument("target", help=_TARGET_HELP)
+    command.add_argument("--k", type=_positive, default=12, help="number of centers for each date")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        merge = {
+            "word-counts": merge_word_counts,
+            "labels": upsert_labels,
+            "daily-coresets": partial(merge_daily_coresets, k=given.k, dim=given.dim),
+        }[given.kind]
+        store = apply_loads(spark.read.parquet(given.table), given.target, merge)
+        return [f"Loads applied so far: {store.notes.get('loads', [])}"]
+
+    return run
+
+
+def _stream(command: argparse.ArgumentParser) -> Callable:
+    """Keep stored results current from the files that arrive in a folder."""
+    feed_options, point_options = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)
+    feed_options.add_argument("source", help="folder in which the files arrive")
+    feed_options.add_argument("target", help=_TARGET_HELP)
+    feed_options.add_argument("--files-per-batch", type=_positive)
+    feed_options.add_argument("--interval", help="such as '1 minute'; without it, stop after the files now present")
+    point_options.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    kinds, on_points = command.add_subparsers(dest="kind", required=True), [feed_options, point_options]
+    for kind in ("word-count", "class-count", "hourly-top-class"):
+        kinds.add_parser(kind, parents=[feed_options])
+    kinds.add_parser("assign", parents=on_points).add_argument("centers", help="a Parquet table with id and vec")
+    kinds.add_parser("diameter", parents=on_points).add_argument("days", type=_positive, help="length of a window")
+    kinds.add_parser("k-center", parents=on_points).add_argument("k", type=_positive, help="number of centers")
+    kinds.add_parser("diversity", parents=on_points).add_argument("k", type=_positive, help="number of points to pick")
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        feed = Feed(given.source, given.target, given.files_per_batch, given.interval)
+        return _stored(_follow(spark, feed, given), given.target)
+
+    return run
+
+
+def _follow(spark: SparkSession, feed: Feed, given: argparse.Namespace) -> DataFrame:
+    match given.kind:
+        case "word-count":
+            return counts.stream_word_count(spark, feed)
+        case "class-count":
+            return counts.stream_class_count(spark, feed)
+        case "hourly-top-class":
+            return counts.stream_hourly_top_class(spark, feed)
+        case "assign":
+            centers = as_points(spark.read.parquet(given.centers), "id", given.dim)
+            return points.stream_assign_to_centers(spark, feed, centers, given.dim)
+        case "diameter":
+            return points.stream_sliding_diameter(spark, feed, given.days, given.dim)
+        case "k-center":
+            return points.stream_k_center(spark, feed, given.k, given.dim)
+        case _:
+            return points.stream_diverse_subset(spark, feed, given.k, given.dim)
+
+
+def _report(command: argparse.ArgumentParser) -> Callable:
+    """Write a ready-made report over the tables of a data folder."""
+    reports = all_reports()
+    command.epilog = "reports:\n" + "\n".join(f"  {name}: {inspect.getdoc(reports[name])}" for name in reports)
+    command.add_argument("name", choices=reports, metavar="name", help="one of the reports below")
+    command.add_argument("folder", help="folder of the Parquet tables")
+    command.add_argument("output", help="a new folder for the result, as Parquet")
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        reports[given.name](spark, given.folder).write.parquet(given.output)
+        return _stored(spark.read.parquet(given.output), given.output)
+
+    return run
+
 
-    for kind, parents in (("documents", []), ("records", [checked]), ("points", [checked])):
-        command = commands.add_parser(f"ingest-{kind}", parents=parents, help=f"load text files of {kind} into a table")
-        command.add_argument("path", help=_PATH_HELP)
-        command.add_argument("target", help="folder of the stored tables")
-    return parser
+def _stored(table: DataFrame, folder: str) -> list[str]:
+    return [f"Rows stored under {folder}: {table.count()}"]
 
 
 def _positive(text: str) -> int:

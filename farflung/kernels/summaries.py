@@ -13,6 +13,8 @@ from farflung.kernels.selection import first_copies
 # Beyond this share of the data's extent from every hull corner, rounding cannot make a point tie with the corners.
 _TIE_MARGIN = 2e-7
 _DIRECTIONS = 32
+# Powers of two, from cells that tell all doubles apart to one cell that holds them all.
+_GRID_LEVELS = range(-1075, 1028)
 
 
 def outer_layers(coords: np.ndarray, picks: int, extent: float) -> np.ndarray:
@@ -96,10 +98,9 @@ def grid_sample(coords: np.ndarray, capacity: int) -> np.ndarray:
         level = (step + np.arange(dim)) // dim
         # Shifting alternate levels by a third keeps them nested without any line bounding cells at every level.
         cells = np.floor(np.ldexp(coords[positions], -level) + np.where(level % 2, -1 / 3, 1 / 3))
-        return positions[first_copies(cells, 1)]
+        return positions[first_copies(np.where(np.isinf(cells), coords[positions], cells), 1)]
 
-    coarsest = int(np.frexp(np.abs(coords).max())[1]) + 2
-    steps = range((coarsest - 1020) * dim, coarsest * dim + 1)
+    steps = range(_GRID_LEVELS.start * dim, _GRID_LEVELS.stop * dim)
     trial = kept[: 2 * capacity]
     step = steps[bisect_left(steps, True, key=lambda candidate: len(one_per_cell(trial, candidate)) <= capacity)]
     while len(kept) > capacity:

@@ -138,7 +138,11 @@ def _swap_within(subset: Points, challengers: Points, tolerance: float) -> Point
 
 def _swap_gains(subset: Points, challengers: Points, tolerance: float) -> np.ndarray:
     """What swapping each challenger for each member adds to the sum of distances, beyond the tolerated share."""
-    contribution = np.sqrt(squared_matrix(subset.coords, subset.coords)).sum(axis=1)
-    offered = np.sqrt(squared_matrix(challengers.coords, subset.coords))
+
+    def distances(points: Points) -> np.ndarray:
+        # An overflow counts as a very large distance, so that the differences below stay defined.
+        return np.nan_to_num(np.sqrt(squared_matrix(points.coords, subset.coords)), posinf=1e200)
+
+    contribution, offered = distances(subset).sum(axis=1), distances(challengers)
     gains = offered.sum(axis=1, keepdims=True) - offered - contribution - tolerance * contribution.sum() / 2
-    return np.where(np.isin(challengers.ids, subset.ids)[:, None] | np.isnan(gains), 0.0, gains)
+    return np.where(np.isin(challengers.ids, subset.ids)[:, None], 0.0, gains)

@@ -12,7 +12,7 @@ A run that stops early leaves the last manifest in force. Nothing is overwritten
 import json
 import uuid
 from bisect import bisect_left
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -22,6 +22,7 @@ from pyspark.sql.types import StructType
 from farflung.sources import files
 
 _WHOLE_TABLE = ""
+_FOLDERS_PER_LEVEL = 16
 
 
 def partition_name(value: Column) -> Column:
@@ -45,8 +46,8 @@ class Store:
     def folders(self, table: str, partitions: Iterable[str] | None = None) -> list[str]:
         """The folders that make up a table, or some of its partitions. Other folders of the table are history."""
         parts = self._tables[table]["parts"] if table in self else {}
-        wanted = parts if partitions is None else partitions
-        return [f"{self.path}/{folder}" for name in wanted for folder in parts.get(name, [])]
+        levels = (level for name in (parts if partitions is None else partitions) for level in parts.get(name, []))
+        return [f"{self.path}/{folder}" for level in levels for folder in level]
 
     def read(self, table: str, partitions: Iterable[str] | None = None, like: DataFrame | None = None) -> DataFrame:
         """A table, or some of its partitions. One not yet written is empty, with the columns of ``like``."""
@@ -58,11 +59,38 @@ class Store:
 
     def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
         """Replace a table or, given ``partition``, just the partitions that ``rows`` have. Returns the stored rows."""
-        return self._write(table, rows, partition, keep_old=False)
-
-    def append(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
-        """Add rows to a table, optionally partitioned by a date or a number. Returns the rows as stored."""
-        return self._write(table, rows, partition, keep_old=True)
+        written = self._write(table, rows, partition)
+        self._tables[table]["parts"].update({name: [[folder]] for name, folder in written.items()})
+        return self.read(table, written)
+
+    def append(
+        self,
+        table: str,
+        rows: DataFrame,
+        partition: Column | None = None,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ) -> DataFrame:
+        """Add rows to a table, optionally partitioned by a date or a number. Returns the rows as stored.
+
+        Frequent appends do not pile up small files. Every few folders of a partition are rewritten as one, and so
+        are every few of those, so that a row is rewritten a logarithmic number of times. ``combine`` may merge
+        rows when that happens.
+        """
+        due = written = self._write(table, rows, partition)
+        parts, level = self._tables[table]["parts"], 0
+        while due:
+            crowded = []
+            for name, folder in due.items():
+                levels = parts.setdefault(name, [])
+                if level == len(levels):
+                    levels.append([])
+                levels[level].append(folder)
+                if len(levels[level]) == _FOLDERS_PER_LEVEL:
+                    crowded += [f"{self.path}/{old}" for old in levels[level]]
+                    levels[level] = []
+            due = self._write(table, combine(self._scan(crowded, rows.schema)), partition) if crowded else {}
+            level += 1
+        return self._scan([f"{self.path}/{folder}" for folder in written.values()], rows.schema)
 
     def commit(self, **notes: Any) -> None:
         """Make all writes visible at once, together with small JSON ``notes`` such as the loads applied so far."""
@@ -71,22 +99,18 @@ class Store:
         files.publish_text(self.spark, self._manifest(self.version + 1), content)
         self.version += 1
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None, keep_old: bool) -> DataFrame:
+    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+        """Write rows to a new folder, and return the folder of each partition, relative to the store."""
+        self._tables.setdefault(table, {"parts": {}})["schema"] = rows.schema.jsonValue()
         folder = f"{table}/{uuid.uuid4().hex}"
         target = f"{self.path}/{folder}"
         if partition is None:
             rows.write.parquet(target)
-            written = {_WHOLE_TABLE: folder}
-        else:
-            # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-            named = rows.withColumn("part", partition_name(partition))
-            named.hint("rebalance", "part").write.partitionBy("part").parquet(target)
-            written = {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self.spark, target)}
-        parts = self._tables[table]["parts"] if table in self else {}
-        for name, new in written.items():
-            parts[name] = [*parts.get(name, []), new] if keep_old else [new]
-        self._tables[table] = {"schema": rows.schema.jsonValue(), "parts": parts}
-        return self._scan([f"{self.path}/{new}" for new in written.values()], rows.schema)
+            return {_WHOLE_TABLE: folder}
+        # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
+        balanced = rows.withColumn("part", partition_name(partition)).hint("rebalance", "part")
+        balanced.write.parquet(target, partitionBy="part")
+        return {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self.spark, target)}
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:

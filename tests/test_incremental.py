@@ -43,7 +43,7 @@ def test_appended_counts_are_compacted(spark, tmp_path):
     store, docs = Store(spark, str(tmp_path)), frame(spark, [(None, "a a")], "corpus string, text string")
     for _ in range(18):
         add_corpus_counts(store, docs)
-    assert len(store.folders("corpus_counts")) == 2
+    assert sorted(row.n for row in store.read("corpus_counts").collect()) == [2, 2, 32]
     assert_rows(corpus_counts(store), [(None, "a", 36)])
 
 

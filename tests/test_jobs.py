@@ -103,7 +103,30 @@ def test_wrong_arguments_get_a_usage_message(run, capsys, command):
 
 
 def test_ingest(run, tmp_path):
-    assert run(f"ingest-points FILE {tmp_path}/out", RECTANGLE) == [f"Rows stored under {tmp_path}/out: 6"]
+    assert run(f"ingest points FILE {tmp_path}/out", RECTANGLE) == [f"Rows stored under {tmp_path}/out: 6"]
+
+
+def test_merge(spark, run, tmp_path):
+    frame(spark, [(3, "a"), (1, "a")], "load_no int, text string").write.parquet(str(tmp_path / "table"))
+    assert run(f"merge word-counts {tmp_path}/table {tmp_path}/out") == ["Loads applied so far: [1, 3]"]
+
+
+@pytest.mark.parametrize(("command", "rows"), [("k-center {0} {1} 1 --dim 1", 1), ("assign {0} {1} {0} --dim 1", 2)])
+def test_stream(spark, run, tmp_path, command, rows):
+    points = frame(spark, [(1, 1, [0.0]), (2, 2, [5.0])], f"id bigint, {POINT_ROWS}")
+    points.write.parquet(str(tmp_path / "inbox"))
+    printed = run("stream " + command.format(tmp_path / "inbox", tmp_path / "out"))
+    assert printed == [f"Rows stored under {tmp_path}/out: {rows}"]
+
+
+def test_report(run, folder, tmp_path):
+    assert run(f"report bucket_skew_sweep {folder} {tmp_path}/out") == [f"Rows stored under {tmp_path}/out: 6"]
+
+
+def test_the_help_describes_every_report(run, capsys):
+    with pytest.raises(SystemExit):
+        run("report --help")
+    assert "  most_frequent_class: The class with the most records." in capsys.readouterr().out.splitlines()
 
 
 def test_cluster(spark, run, tmp_path):

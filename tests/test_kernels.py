@@ -113,6 +113,12 @@ def test_merged_grid_samples_keep_the_radius_bound(points, k, drifting):
     assert radius(kept) <= 2.5 * radius(points)
 
 
+def test_the_largest_doubles_do_not_coarsen_a_grid_sample():
+    coords = np.vstack([[[1.7e308, 0.0], [1e308, 0.0]], block(shaped_points("cloud", 2000, 2)).coords])
+    kept = grid_sample(coords, 100)
+    assert len(kept) > 50 and kept[:2].tolist() == [0, 1]
+
+
 def test_grid_sample_stays_full_in_many_dimensions():
     assert 50 < len(grid_sample(block(shaped_points("cloud", 2000, 32)).coords, 100)) <= 100
 

@@ -106,11 +106,15 @@ def test_mean_distances(spark, folder, features):
 
 def test_distance_quantiles(spark, folder, map_points):
     percents, estimates = map(np.array, zip(*sorted(rows_of(distances.approx_distance_quantiles(spark, folder)))))
-    coords, closer = np.array(list(map_points.values()), order="F"), np.zeros(len(percents))
+    coords = np.array(list(map_points.values()), order="F")
+    closer, no_farther = np.zeros((2, len(percents)))
     for place, vec in enumerate(coords):
-        closer += np.count_nonzero(np.sqrt(plain.squared(coords[:place], vec)) < estimates[:, None], axis=1)
+        reach = np.sqrt(plain.squared(coords[:place], vec))
+        closer += np.count_nonzero(reach < estimates[:, None], axis=1)
+        no_farther += np.count_nonzero(reach <= estimates[:, None], axis=1)
     assert percents.tolist() == [1, 10, 25, 50, 75, 90, 99]
-    assert 100 * closer / math.comb(len(coords), 2) == pytest.approx(percents, abs=0.3)
+    assert all(100 * closer / math.comb(len(coords), 2) <= percents + 0.3)
+    assert all(100 * no_farther / math.comb(len(coords), 2) >= percents - 0.3)
 
 
 def test_silhouettes(spark, folder, map_points):

@@ -110,6 +110,16 @@ def test_only_the_partitions_written_are_replaced(spark, tmp_path):
     assert rows_of(store.read("days", [])) == []
 
 
+def test_frequent_appends_are_merged_level_by_level(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("farflung.sources.store._FOLDERS_PER_LEVEL", 2)
+    store = Store(spark, str(tmp_path))
+    batches = [[(1, number), (2 + number % 2, number)] for number in range(5)]
+    for rows in batches:
+        assert_rows(store.append("days", frame(spark, rows, "day int, value int"), F.col("day")), rows)
+    assert [len(store.folders("days", [day])) for day in "123"] == [2, 2, 1]
+    assert_rows(store.read("days"), [row for rows in batches for row in rows])
+
+
 def test_the_latest_of_many_commits_is_found(spark, tmp_path):
     for number in range(1, 12):
         Store(spark, str(tmp_path)).commit(number=number)
