@@ -3,11 +3,11 @@
 from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from farflung.jobs.report import Report
 from farflung.operators.classes import class_count, flag_most_frequent, in_label_order, most_frequent_class
 from farflung.operators.partitioning import max_partition_size, spread
-from farflung.plans.checkpoints import materialize
 from farflung.settings import require_positive
 from farflung.sources.text_files import parse_records, read_lines
 
@@ -21,20 +21,24 @@ def run(spark: SparkSession, path: str, partitions: int, mode: str = "partitions
     require_positive(partitions=partitions)
     parsed = parse_records(read_lines(spark, path))
     malformed = parsed.check(strict)
-    records = materialize(spread(parsed.rows, partitions)).df
-    counts = in_label_order(class_count(records, mode, partitions))
+    records = spread(parsed.rows, partitions, cache=True)
+    try:
+        counts = in_label_order(class_count(records, mode, partitions))
+        fullest = max_partition_size(records).first()[0]
+    finally:
+        records.unpersist()
     flagged = flag_most_frequent(counts, most_frequent_class(counts))
-    table = flagged.withColumn("max_partition_size", max_partition_size(records).scalar())
+    table = flagged.withColumn("max_partition_size", F.lit(fullest).cast("long"))
 
     def lines() -> Iterator[str]:
         yield f"Partitions: {partitions}"
         yield f"Malformed lines: {malformed}"
         yield "Class counts:"
-        winner, fullest = "none", 0
+        winner = "none"
         for row in table.toLocalIterator():
             yield f"  {row.label}: {row.n}"
             if row.is_most_frequent:
-                winner, fullest = f"{row.label} ({row.n})", row.max_partition_size
+                winner = f"{row.label} ({row.n})"
         yield f"Most frequent class: {winner}"
         yield f"Largest partition: {fullest}"
 

@@ -17,6 +17,7 @@ SLACK = 1e-9
 _PATCH_ROWS = 384
 _SCAN_PAIRS = 1 << 16
 _FEW_PAIRS = 256
+_FEW_POINTS = 8
 _FEW_DIMENSIONS = 3
 
 
@@ -84,12 +85,12 @@ def best_partners(
     pending = [(np.arange(len(queries)), np.arange(len(targets)))] if len(queries) else []
     while pending:
         asking, rivals = pending.pop()
-        if len(asking) == 1 or len(asking) * len(rivals) <= _SCAN_PAIRS:
+        if min(len(asking), len(rivals)) <= _FEW_POINTS or len(asking) * len(rivals) <= _SCAN_PAIRS:
             found = _scan(queries[asking], targets[rivals], farthest, others_only)
             best[asking] = np.append(rivals, -1)[found]
             continue
         axes = np.ascontiguousarray(queries.coords[asking].T)
-        order = np.argpartition(axes[(axes.max(axis=1) / 2 - axes.min(axis=1) / 2).argmax()], len(asking) // 2)
+        order = np.argpartition(axes[np.ptp(axes, axis=1).argmax()], len(asking) // 2)
         for half in np.split(order, [len(asking) // 2]):
             pending.append((asking[half], rivals[_may_win(axes[:, half], targets.coords[rivals], farthest)]))
     return best, squared(queries.coords, targets.coords[best]) if len(queries) else np.empty(0)

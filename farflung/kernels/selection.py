@@ -49,6 +49,8 @@ def farthest_pairs(coords: np.ndarray, k: int) -> list[int]:
     """
     if len(coords) <= k:
         return list(range(len(coords)))
+    eligible = first_copies(coords, k)
+    coords = coords[eligible]
     # An upper bound on each point's distance to a later free point, tightened only when the point is in the lead.
     reach = np.zeros(len(coords))
     for rows, _, patch in patches(coords):
@@ -63,7 +65,7 @@ def farthest_pairs(coords: np.ndarray, k: int) -> list[int]:
             pair = [first, first + int(onward.argmax())]
             free[pair], reach[pair] = False, -1.0
             picks += pair
-    return picks + [int(free.argmax())] * (k % 2)
+    return eligible[picks + [free.argmax()] * (k % 2)].tolist()
 
 
 def first_copies(coords: np.ndarray, copies: int) -> np.ndarray:

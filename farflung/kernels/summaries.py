@@ -7,7 +7,8 @@ from bisect import bisect_left
 
 import numpy as np
 
-from farflung.kernels.distances import patches
+from farflung.kernels.arrays import Points
+from farflung.kernels.distances import best_partners
 from farflung.kernels.selection import first_copies
 
 # Beyond this share of the data's extent from every hull corner, rounding cannot make a point tie with the corners.
@@ -32,16 +33,25 @@ def outer_layers(coords: np.ndarray, picks: int, extent: float) -> np.ndarray:
     plane = np.pad(coords, [(0, 0), (0, 2 - coords.shape[1])])
     kept, inner = [np.arange(picks + 1)], np.arange(len(coords))
     while len(inner) and len(kept) < picks:
-        layer = plane[inner]
-        on_hull = np.zeros(len(inner), dtype=bool)
-        for _, columns, patch in patches(layer[_hull_corners(*layer.T.copy())], layer):
-            on_hull[columns] |= patch.min(axis=0) <= (_TIE_MARGIN * extent) ** 2
+        on_hull = _near_corners(plane[inner], _TIE_MARGIN * extent)
         kept.append(inner[on_hull])
         inner = inner[~on_hull]
     outer = np.unique(np.concatenate(kept))
     return outer[first_copies(coords[outer], picks + 1)]
 
 
+def _near_corners(plane: np.ndarray, margin: float) -> np.ndarray:
+    """Which points lie within ``margin`` of a corner of their convex hull."""
+    points = Points(np.arange(len(plane)), plane)
+    corners = points[_hull_corners(*plane.T.copy())]
+    # Nearly all points are ruled out by their x alone.
+    xs = np.append(np.sort(corners.coords[:, 0]), np.inf)
+    suspects = points[xs[np.searchsorted(xs, plane[:, 0] - margin)] <= plane[:, 0] + margin]
+    near = np.zeros(len(plane), dtype=bool)
+    near[suspects.ids] = best_partners(suspects, corners)[1] <= margin**2
+    return near
+
+
 def _hull_corners(x: np.ndarray, y: np.ndarray) -> list[int]:
     """Quickhull: push each edge out to the point farthest beyond it until no point is beyond."""
     leftmost, rightmost = np.flatnonzero(x == x.min()), np.flatnonzero(x == x.max())

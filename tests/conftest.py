@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from farflung.settings import Limit
 from tests.helpers import write_tables
+from tests.odd_tables import write_odd_tables
 
 # The tests run many tiny jobs, which these options make about twice as fast.
 _JVM_OPTIONS = (
@@ -40,7 +41,7 @@ def spark(tmp_path_factory) -> SparkSession:
 
 
 @pytest.fixture(scope="session")
-def folder() -> str:
+def sample_folder() -> str:
     """The sample tables. TEST_TABLES may name another of the folders under TEST_DATA_DIR."""
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
@@ -51,6 +52,18 @@ def empty_folder(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def odd_folder(tmp_path_factory) -> str:
+    """All tables, with a few awkward rows."""
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.fixture(scope="module", params=["sample_folder", "odd_folder"])
+def folder(request) -> str:
+    """Runs a test on the sample tables and on the awkward ones."""
+    return request.getfixturevalue(request.param)
+
+
 @pytest.fixture
 def set_limits(spark) -> Iterator:
     """Changes size limits for the length of one test."""

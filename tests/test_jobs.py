@@ -119,8 +119,8 @@ def test_stream(spark, run, tmp_path, command, rows):
     assert printed == [f"Rows stored under {tmp_path}/out: {rows}"]
 
 
-def test_report(run, folder, tmp_path):
-    assert run(f"report bucket_skew_sweep {folder} {tmp_path}/out") == [f"Rows stored under {tmp_path}/out: 6"]
+def test_report(run, sample_folder, tmp_path):
+    assert run(f"report bucket_skew_sweep {sample_folder} {tmp_path}/out") == [f"Rows stored under {tmp_path}/out: 6"]
 
 
 def test_the_help_describes_every_report(run, capsys):

@@ -102,8 +102,8 @@ def test_a_row_meets_every_block_once(spark, skewed):
     assert_rows(met.select("id", F.explode("others.id")), [(row, other) for row in range(5) for other in range(600)])
 
 
-def test_class_lookup_reaches_the_scan(spark, folder):
-    plan = plan_of(classes.class_count_lookup(spark, folder))
+def test_class_lookup_reaches_the_scan(spark, sample_folder):
+    plan = plan_of(classes.class_count_lookup(spark, sample_folder))
     assert "EqualTo(label,maxPartitionSize)" in plan
     assert "ReadSchema: struct<label:string>" in plan
 
@@ -117,19 +117,19 @@ def test_class_lookup_reaches_the_scan(spark, folder):
         (word_operators.word_count, 1),
     ],
 )
-def test_word_operators_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, folder, operator, shuffles):
-    plan = plan_of(operator(read_table(spark, folder, "corpus_docs")))
+def test_word_operators_stay_in_the_jvm_and_shuffle_no_more_than_needed(spark, sample_folder, operator, shuffles):
+    plan = plan_of(operator(read_table(spark, sample_folder, "corpus_docs")))
     assert plan.count("Exchange") == shuffles
     assert plan.count("sort_array") <= 1
     assert "Python" not in plan
 
 
-def test_top_words_are_cut_before_their_shuffle(spark, folder):
-    assert "20, Partial" in plan_of(words.top_words_per_corpus(spark, folder))
+def test_top_words_are_cut_before_their_shuffle(spark, sample_folder):
+    assert "20, Partial" in plan_of(words.top_words_per_corpus(spark, sample_folder))
 
 
 @pytest.mark.parametrize("report", [clustering.assign_to_centers, distances.distances_to_hubs, distances.sample_split])
-def test_points_meet_a_few_others_without_a_join_or_a_shuffle(spark, folder, report):
-    plan = plan_of(report(spark, folder))
+def test_points_meet_a_few_others_without_a_join_or_a_shuffle(spark, sample_folder, report):
+    plan = plan_of(report(spark, sample_folder))
     assert not any(node in plan for node in ("Join", "CartesianProduct", "hashpartitioning", "BatchEvalPython"))
     assert plan.count("ArrowEvalPython") <= 1

@@ -1,4 +1,6 @@
-"""Every report that SQL can state gives what DuckDB gives, on the sample tables and on empty ones."""
+"""Every report that SQL can state gives what DuckDB gives, on sample, awkward and empty tables."""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -53,14 +55,19 @@ STATEMENTS = {
     clustering.nearest_center_classifier: clustering_sql.NEAREST_CLASS_MEAN,
 }
 
-each_report = pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
 
+@pytest.fixture(scope="module", params=["sample_folder", "odd_folder", "empty_folder"])
+def comparisons(spark, request):
+    """All comparisons on one folder. A single small query leaves most cores idle, so several run at a time."""
+    folder = request.getfixturevalue(request.param)
+
+    def compare(report) -> None:
+        assert_matches_sql(report(spark, folder), STATEMENTS[report], folder)
 
-@each_report
-def test_on_sample_tables(spark, folder, report):
-    assert_matches_sql(report(spark, folder), STATEMENTS[report], folder)
+    with ThreadPoolExecutor(4) as pool:
+        yield {report: pool.submit(compare, report) for report in STATEMENTS}
 
 
-@each_report
-def test_on_empty_tables(spark, empty_folder, report):
-    assert_matches_sql(report(spark, empty_folder), STATEMENTS[report], empty_folder)
+@pytest.mark.parametrize("report", STATEMENTS, ids=lambda report: report.__name__)
+def test_report_matches_its_sql(comparisons, report):
+    comparisons[report].result()

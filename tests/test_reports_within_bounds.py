@@ -1,4 +1,4 @@
-"""The reports that sample or estimate stay within their stated errors on the sample tables."""
+"""The reports that sample or estimate stay within their stated errors."""
 
 import math
 from collections import Counter, defaultdict
@@ -153,9 +153,9 @@ def test_leaving_out_strays_shrinks_the_radius(spark, folder, map_points):
     assert cover_radius < reach([map_points[center] for center in plain.k_center(map_points, 32)])[allowed]
 
 
-def test_diverse_words_are_distinct_words_of_the_documents(spark, folder):
-    vocabulary = {word for row in plain.table(folder, "corpus_docs") for word in plain.words(row["text"])}
-    numbers, picked, scores = zip(*sorted(rows_of(diversity.diverse_words_from_learned_vectors(spark, folder))))
+def test_diverse_words_are_distinct_words_of_the_documents(spark, sample_folder):
+    vocabulary = {word for row in plain.table(sample_folder, "corpus_docs") for word in plain.words(row["text"])}
+    numbers, picked, scores = zip(*sorted(rows_of(diversity.diverse_words_from_learned_vectors(spark, sample_folder))))
     assert numbers == tuple(range(1, 17))
     assert len(set(picked) & vocabulary) == 16
     assert 1 < scores[0] <= 2
