@@ -5,6 +5,8 @@ dropped and all others kept, so an empty line has one empty word and a line of o
 punctuation and other white space are left alone.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -50,6 +52,6 @@ def term_counts(text: Column | str) -> Column:
     return _once(F.sort_array(words(text)), runs)
 
 
-def _once(value: Column, use) -> Column:
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with the value computed once per row however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -20,7 +20,7 @@ from farflung.operators.diversity import greedy_diverse
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import as_points, rejected_rows
 from farflung.operators.pruning import outline
-from farflung.plans.blocks import summarize
+from farflung.plans.reduction import summarize
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
 

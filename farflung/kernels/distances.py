@@ -23,6 +23,8 @@ _FEW_DIMENSIONS = 3
 
 def squared(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Exact squared distances along the last axis of two arrays that broadcast against each other."""
+    if a.shape[-1] != b.shape[-1]:
+        raise ValueError(f"points of {a.shape[-1]} and of {b.shape[-1]} coordinates cannot be compared")
     total = np.square(a[..., 0] - b[..., 0])
     if total.size <= _FEW_PAIRS:
         return np.square(a - b).cumsum(axis=-1)[..., -1]

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points
-from farflung.kernels.distances import best_partners, squared
+from farflung.kernels.distances import SLACK, best_partners, patches, squared
 from farflung.kernels.selection import farthest_pairs
 from farflung.operators.kcenter import k_center, random_start
 from farflung.operators.points import to_frame
@@ -34,19 +34,29 @@ def farthest_pair(points: DataFrame, keys: Sequence[str] = (), at_most: int | No
 def farthest_members(points: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
     """``keys, pair, squared``: the whole rows of each group's farthest pair, or its lone point and -1."""
     blocks = pair_candidates(points, keys, at_most)
-    both = F.coalesce(F.sort_array(F.concat("members", "others")), "members").alias("members")
-    best = per_block(_widest, "struct<positions: array<int>, squared: double>", "members")
-    found = tiles(blocks).select(*keys, both).withColumn("best", best)
-    pairs = found.select(*keys, at_positions("members", "best.positions").alias("pair"), "best.squared")
+    best = per_block(_widest, "struct<positions: array<int>, squared: double>", "members", "others")
+    found = tiles(blocks).select(
+        *keys, F.expr("coalesce(concat(members, others), members) AS both"), best.alias("best")
+    )
+    pairs = found.select(*keys, at_positions("both", "best.positions").alias("pair"), "best.squared")
     if blocks.width == 1:
         return pairs
     winner = F.min(F.struct(-F.col("squared"), "pair", "squared")).alias("winner")
     return pairs.groupBy(*keys).agg(winner).select(*keys, "winner.pair", "winner.squared")
 
 
-def _widest(members: Points) -> tuple[list[int], float]:
-    positions = farthest_pairs(members.coords, 2)
-    return positions, float(squared(*members.coords[positions])) if len(positions) == 2 else -1.0
+def _widest(members: Points, others: Points | None) -> tuple[list[int], float]:
+    """The farthest pair of a tile, as positions in its two blocks laid end to end."""
+    both, contenders = members, np.arange(len(members))
+    if others is not None:
+        both, own_reach, other_reach = members + others, np.zeros(len(members)), np.zeros(len(others))
+        for rows, columns, patch in patches(members.coords, others.coords):
+            own_reach[rows] = np.maximum(own_reach[rows], patch.max(axis=1))
+            other_reach[columns] = np.maximum(other_reach[columns], patch.max(axis=0))
+        contenders = np.flatnonzero(np.concatenate([own_reach, other_reach]) >= own_reach.max() * (1 - 2 * SLACK))
+        contenders = contenders[np.argsort(both.ids[contenders])]
+    positions = contenders[farthest_pairs(both.coords[contenders], 2)].tolist()
+    return positions, float(squared(*both.coords[positions])) if len(positions) == 2 else -1.0
 
 
 def exact_diameter(points: DataFrame, at_most: int | None = None) -> DataFrame:

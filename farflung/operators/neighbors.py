@@ -1,11 +1,12 @@
 """For every point, the nearest center, the nearest other point or the farthest other point. All exact."""
 
 import math
+from collections.abc import Sequence
 from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
@@ -15,7 +16,7 @@ from farflung.kernels.distances import best_partners
 from farflung.operators.points import describe, local_if_small, to_frame
 from farflung.operators.pruning import outline
 from farflung.plans.arrow import arrow_call
-from farflung.plans.blocks import meet_blocks, pack, per_block
+from farflung.plans.blocks import at_positions, meet_blocks, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import top_per_group
@@ -148,23 +149,23 @@ def _match_locally(points: DataFrame, targets: Points, farthest: bool = False, o
     return points.where(has_partner).withColumn("_best", best).select(*points.columns, "_best.*")
 
 
-def _match_blocks(met: DataFrame, farthest: bool = False, others_only: bool = False, keep=()) -> DataFrame:
+def _match_blocks(
+    met: DataFrame, farthest: bool = False, others_only: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """``keep, id, vec, partner_id, squared`` for each of ``members`` among ``others``; null where there is none."""
 
-    def match(members: Points, others: Points | None) -> tuple:
-        if others is None:
-            return np.full(len(members), -1, dtype=np.int32), None
-        return best_partners(members, others, farthest, others_only)
+    def match(members: Points, others: Points | None) -> tuple | None:
+        return None if others is None else best_partners(members, others, farthest, others_only)
 
     best = per_block(match, "struct<found: array<int>, squared: array<double>>", "members", "others")
-    each = met.withColumn("best", best).select("*", F.posexplode("members").alias("i", "member"))
-    return each.selectExpr(
-        *keep,
-        "member.id",
-        "member.vec",
-        "get(others, best.found[i]).id AS partner_id",
-        "if(best.found[i] < 0, NULL, best.squared[i]) AS squared",
-    )
+    partners = at_positions("others", "best.found")["id"].alias("partner_id")
+    matches = met.withColumn("best", best).select(*keep, "members", partners, "best.squared")
+    each = matches.select(*keep, F.inline(F.arrays_zip("members", *map(_or_empty, ["partner_id", "squared"]))))
+    return each.selectExpr(*keep, "members.*", "partner_id", "if(partner_id IS NULL, NULL, squared) AS squared")
+
+
+def _or_empty(array: str) -> Column:
+    return F.coalesce(array, F.array()).alias(array)
 
 
 def _best_match(matches: DataFrame, farthest: bool = False) -> DataFrame:

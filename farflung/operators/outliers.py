@@ -10,9 +10,9 @@ from farflung.kernels.selection import first_centers, first_copies
 from farflung.operators.kcenter import Centers
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.sampling import draw
-from farflung.plans.blocks import summarize
 from farflung.plans.checkpoints import materialize
 from farflung.plans.ranking import with_running_totals
+from farflung.plans.reduction import summarize
 from farflung.settings import DEFAULT_SEED, require_positive
 
 _QUANTILE_ACCURACY = 2000

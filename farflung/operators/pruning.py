@@ -15,9 +15,10 @@ from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
 from farflung.kernels.selection import first_centers, first_copies
 from farflung.kernels.summaries import outer_layers
 from farflung.operators.points import describe
-from farflung.plans.blocks import Blocks, chosen, pack, per_block, shrink, summarize
+from farflung.plans.blocks import Blocks, chosen, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
+from farflung.plans.reduction import shrink, summarize
 from farflung.settings import Limit
 
 _REMOTEST_POINTS = 512

@@ -1,5 +1,7 @@
 """An estimate of each cluster's mean silhouette, at a cost linear in the points."""
 
+from collections.abc import Sequence
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,13 +37,16 @@ def approx_silhouette(assigned: DataFrame, dim: int, sample_size: int = 4096, se
     visits = rivals.select("center_id", "n_points", "members", F.inline("rivals")).selectExpr(
         "center_id", "n_points", "cluster", "transform(positions, i -> members[i]) AS members"
     )
-    visits = join_lookup(visits.repartition(shuffle_partitions(visits)), profiles, ["cluster"])
+    tasks = min(shuffle_partitions(visits), max(profiles.rows, 1))
+    visits = join_lookup(visits.repartition(tasks), profiles, ["cluster"])
     own = F.col("cluster") == F.col("center_id")
     means = per_block(_mean_distances, "array<double>", "members", "sample", "centroid", "spread", "n", own)
-    each = visits.withColumn("means", means).select("*", F.posexplode("means").alias("place", "mean"))
+    measured = visits.select("center_id", "n_points", own.alias("own"), "members.id", means.alias("mean"))
+    each = measured.select("center_id", "n_points", "own", F.inline(F.arrays_zip("id", "mean")))
 
-    by_point = each.groupBy("center_id", "n_points", F.get("members", "place")["id"])
-    sides = by_point.agg(F.min(F.when(own, F.col("mean"))).alias("a"), F.min(F.when(~own, F.col("mean"))).alias("b"))
+    sides = each.groupBy("center_id", "n_points", "id").agg(
+        F.expr("min(mean) FILTER (WHERE own) AS a"), F.expr("min(mean) FILTER (WHERE NOT own) AS b")
+    )
     silhouette = F.expr("coalesce(try_divide(b - a, greatest(a, b)), 0d)")
     return sides.groupBy("center_id", "n_points").agg(F.avg(silhouette).alias("silhouette"))
 
@@ -75,7 +80,9 @@ def _rivals(own: int, members: Points, centroids: Points, spreads: np.ndarray) -
     return [(centroids.ids[rival], np.flatnonzero(needed[:, rival]).astype(np.int32)) for rival in rivals]
 
 
-def _mean_distances(members: Points, sample: Points, centroid: np.ndarray, spread: float, n: int, own: bool):
+def _mean_distances(
+    members: Points, sample: Points, centroid: np.ndarray, spread: float, n: int, own: bool
+) -> Sequence:
     if len(sample) <= own:
         return [None] * len(members)
     totals = np.zeros(len(members))

@@ -83,8 +83,12 @@ def _neighbor_counts(docs: DataFrame, contexts: int, window: int) -> DataFrame:
     frequent = [word for word in most_frequent_words(docs, contexts + 1) if word][:contexts]
     listed = F.posexplode(F.lit(frequent).cast("array<string>")).alias("context", "anchor")
     anchors = docs.sparkSession.range(1, numPartitions=1).select(listed)
-    places = docs.select(F.array_remove(text.words("text"), "").alias("words"))
-    places = places.select("words", F.posexplode_outer("words").alias("place", "anchor"))
-    nearby = F.array(*(F.get("words", F.col("place") + step) for step in range(-window, window + 1) if step))
-    pairs = places.join(F.broadcast(anchors), "anchor").select(F.explode(nearby).alias("word"), "context").dropna()
+    margin = F.array_repeat(F.lit(None).cast("string"), window)
+    padded = docs.select(F.concat(margin, F.array_remove(text.words("text"), ""), margin).alias("words"))
+    length = F.size("words") - 2 * window
+    names = [f"near{shift}" if shift != window else "anchor" for shift in range(2 * window + 1)]
+    shifted = [F.slice("words", shift + 1, length).alias(name) for shift, name in enumerate(names)]
+    places = padded.select(F.inline(F.arrays_zip(*shifted))).join(F.broadcast(anchors), "anchor")
+    nearby = F.array(*(name for name in names if name != "anchor"))
+    pairs = places.select(F.explode(nearby).alias("word"), "context").dropna()
     return pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))

@@ -1,6 +1,7 @@
 """Vocabulary estimates from summaries of bounded size, in one pass and without shuffling the vocabulary."""
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -72,7 +73,7 @@ def frequent_words(docs: DataFrame, support: float, error: float) -> DataFrame:
     return reported.withColumn("n_words", F.lit(n_words).cast("long"))
 
 
-def _counters(words, counts) -> pa.Table:
+def _counters(words: Sequence, counts: Sequence) -> pa.Table:
     return pa.table({"word": pa.array(words, pa.string()), "n": pa.array(counts, pa.int64())})
 
 

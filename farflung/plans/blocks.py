@@ -17,7 +17,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 from farflung.functions.keys import random_bucket
 from farflung.kernels.arrays import row_values
-from farflung.plans.arrow import Batches, arrow_call, gather, map_batches
+from farflung.plans.arrow import arrow_call
 from farflung.plans.checkpoints import materialize, row_bytes
 from farflung.plans.joins import join_lookup, join_on
 from farflung.settings import Limit, shuffle_partitions
@@ -28,8 +28,8 @@ _GROUP_OVERHEAD = 0.005
 _BLOCKS_PER_TASK = 256
 _TILES_PER_TASK = 16
 _MAX_TASKS = 200_000
-_BLOCKS_PER_CHUNK = 8
 
+# Takes a block's points, and any further columns, and gives the positions of the points to keep.
 Chooser = Callable[..., Sequence[int]]
 
 
@@ -153,48 +153,6 @@ def at_positions(array: Column | str, positions: Column | str) -> Column:
     return F.transform(positions, lambda position: F.get(array, position))
 
 
-def summarize(points: DataFrame, keys: Sequence[str], choose: Chooser, size: int | None = None) -> DataFrame:
-    """The rows of each group that a mergeable summary keeps. It works like a partial and a final aggregation."""
-    return shrink(points, keys, choose, size).keeping(choose).rows()
-
-
-def shrink(points: DataFrame, keys: Sequence[str], choose: Chooser, size: int | None = None) -> Blocks:
-    """Apply a mergeable summary until each group is one block, or until the largest group stops shrinking.
-
-    ``choose`` first thins the rows within each input task, before any shuffle, and then blocks of what is left.
-    """
-    remaining, previous_width = _thin_in_place(points, list(keys), choose), math.inf
-    while True:
-        stored = materialize(remaining)
-        blocks = pack(stored.df, keys, size, at_most=stored.rows)
-        if not blocks.worth_another_pass(previous_width):
-            return blocks
-        remaining, previous_width = blocks.keeping(choose).rows(), blocks.width
-
-
 def _tasks(df: DataFrame, pieces: float, per_task: int) -> int:
     """Enough tasks to use the cluster and to bound each one's work, but no more than there are pieces of work."""
     return math.ceil(min(pieces, max(shuffle_partitions(df), pieces / per_task), _MAX_TASKS))
-
-
-def _thin_in_place(points: DataFrame, keys: list[str], choose: Chooser) -> DataFrame:
-    chunk_bytes = _BLOCKS_PER_CHUNK * Limit.BLOCK_BYTES.of(points)
-
-    def thin(batches: Batches) -> Batches:
-        for chunk in gather(batches, chunk_bytes):
-            chunk = chunk.sort_by("id")
-            groups = _group_rows(chunk, keys)
-            members = chunk.select(["id", "vec"]).take(groups.flatten()).to_struct_array().combine_chunks()
-            fragments = zip(row_values(groups), row_values(pa.ListArray.from_arrays(groups.offsets, members)))
-            yield from chunk.take(np.concatenate([rows[choose(part)] for rows, part in fragments])).to_batches()
-
-    return map_batches(points, thin, points.schema)
-
-
-def _group_rows(chunk: pa.Table, keys: list[str]) -> pa.ListArray:
-    """The ascending row numbers of each group."""
-    rows = np.arange(chunk.num_rows)
-    if not keys:
-        return pa.array([rows])
-    numbered = chunk.select(keys).append_column("_row", pa.array(rows))
-    return numbered.group_by(keys, use_threads=False).aggregate([("_row", "list")])["_row_list"].combine_chunks()

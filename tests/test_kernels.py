@@ -151,3 +151,5 @@ def test_sliced_blocks_of_different_dimensions_are_decoded():
 def test_mixed_dimensions_are_refused():
     with pytest.raises(ValueError, match="cannot be compared"):
         to_matrix(pa.array([[1.0], [1.0, 2.0, 3.0]]))
+    with pytest.raises(ValueError, match="cannot be compared"):
+        best_partners(block({1: [1.0]}), block({2: [1.0, 2.0]}))
