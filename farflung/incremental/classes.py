@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.times import utc_date, utc_hour
-from farflung.incremental.loads import append_unseen
+from farflung.incremental.loads import unseen_rows
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
 from farflung.plans.checkpoints import materialize
 from farflung.settings import Limit
@@ -70,9 +70,10 @@ def update_hourly_top(store: Store, records: DataFrame) -> None:
     Records equal in id, label and time count once. A late record corrects its hour, and only the days that the
     records touch are read and counted again.
     """
-    identity = ["record_id", "label", "labeled_at"]
-    unseen, days = append_unseen(store, "records", records.select(*identity).dropna(), identity, utc_date("labeled_at"))
-    fresh = unseen.select(utc_hour("labeled_at").alias("hour_start"), "label", F.lit(1).cast("long").alias("n"))
+    identity, day = ["record_id", "label", "labeled_at"], utc_date("labeled_at")
+    unseen, days = unseen_rows(store, "records", records.select(*identity).dropna(), identity, day)
+    added = store.append("records", unseen, day)
+    fresh = added.select(utc_hour("labeled_at").alias("hour_start"), "label", F.lit(1).cast("long").alias("n"))
     totals = fresh.unionByName(store.read("hourly_counts", days, like=fresh)).groupBy("hour_start", "label")
     counts = store.replace("hourly_counts", totals.agg(F.sum("n").alias("n")), utc_date("hour_start"))
 

@@ -5,7 +5,6 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.plans.checkpoints import materialize
 from farflung.sources.store import Store, partition_name
 
 Merge = Callable[[Store, DataFrame], None]
@@ -33,14 +32,13 @@ def with_tables(store: Store, like: DataFrame, merge: Merge) -> Store:
     return store
 
 
-def append_unseen(
+def unseen_rows(
     store: Store, table: str, rows: DataFrame, identity: Sequence[str], day: Column
 ) -> tuple[DataFrame, list[str]]:
-    """Append the rows whose ``identity`` is new to a table partitioned by ``day``; return them and the days touched.
+    """One of each row whose ``identity`` is new to a table partitioned by ``day``, and the days that ``rows`` touch.
 
     Copies of a row fall on the same day, so only the days touched are read back, however late a copy comes.
     """
-    offered = materialize(rows.dropDuplicates(list(identity)), days=F.collect_set(partition_name(day)))
-    days = offered.metrics["days"]
+    days = [name for (name,) in rows.select(day.alias("day")).distinct().select(partition_name(F.col("day"))).collect()]
     seen = store.read(table, days, like=rows).select(*identity)
-    return store.append(table, offered.df.join(seen, list(identity), "left_anti").select(*rows.columns), day), days
+    return rows.dropDuplicates(list(identity)).join(seen, list(identity), "left_anti"), days

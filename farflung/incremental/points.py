@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.times import utc_date, utc_midnight
-from farflung.incremental.loads import append_unseen
+from farflung.incremental.loads import unseen_rows
 from farflung.kernels.arrays import Points
 from farflung.kernels.summaries import extremes, extremes_capacity, grid_sample
 from farflung.operators.coresets import clusters_by_group, k_center_by_group
@@ -35,16 +35,17 @@ def merge_daily_coresets(store: Store, rows: DataFrame, k: int, dim: int) -> Non
     and only those, are traversed again.
     """
     dated = as_points(rows.dropna(subset="seen_at"), "point_id", dim, keep=[utc_date("seen_at").alias("seen_on")])
-    _, days = append_unseen(store, "points", dated, ["id"], F.col("seen_on"))
+    unseen, days = unseen_rows(store, "points", dated, ["id"], F.col("seen_on"))
+    store.append("points", unseen, F.col("seen_on"))
     store.replace("coresets", clusters_by_group(store.read("points", days), k, ["seen_on"]), F.col("seen_on"))
 
 
 def append_memberships(store: Store, rows: DataFrame, centers: DataFrame | Points, dim: int) -> None:
     """Append ``id, seen_at, center_id, dist`` to ``memberships`` once for each point; bad rows go to ``quarantine``."""
     store.append(QUARANTINE, rejected_rows(rows, dim))
-    points = as_points(rows, "point_id", dim, keep=["seen_at"]).dropDuplicates(["id"])
-    assigned = assign_to_centers(points, centers).select("id", "seen_at", "center_id", "dist")
-    append_unseen(store, "memberships", assigned, ["id"], utc_date("seen_at"))
+    day = utc_date("seen_at")
+    unseen, _ = unseen_rows(store, "memberships", as_points(rows, "point_id", dim, keep=["seen_at"]), ["id"], day)
+    store.append("memberships", assign_to_centers(unseen, centers).select("id", "seen_at", "center_id", "dist"), day)
 
 
 def update_sliding_diameters(store: Store, rows: DataFrame, days: int, dim: int) -> None:

@@ -27,6 +27,8 @@ from farflung.settings import require_positive, shuffle_partitions
 
 # This many blocks' nominations are merged into one block of the next tier.
 _FAN_IN = 32
+# A traversal is linear in a block, so it can afford more rows than work on pairs, and longer shortlists save passes.
+_BLOCK_SCALE = 4
 _FENCE = "struct<gap: double, id: long>"
 _COVER = "struct<sizes: array<long>, radii: array<double>>"
 
@@ -91,7 +93,7 @@ def _traverse_large_groups(
 ) -> tuple[DataFrame, DataFrame | None, Materialized | None]:
     """The blocks of the one-block groups and, if there are larger groups, their blocks and their ``centers``."""
     require_positive(k=k)
-    blocks = pack(points, keys, at_most=at_most)
+    blocks = pack(points, keys, at_most=at_most, scale=_BLOCK_SCALE)
     if blocks.width == 1:
         return blocks.df, None, None
     stored = materialize(blocks.df, capacity=F.max(F.size("members")))

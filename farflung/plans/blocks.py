@@ -24,10 +24,11 @@ from farflung.settings import Limit, shuffle_partitions
 
 _SPLIT_SEED = -1
 # What a group costs however small it is, as a share of a full block.
-_GROUP_OVERHEAD = 0.005
-_BLOCKS_PER_TASK = 256
+_GROUP_OVERHEAD = 0.02
+# Spark builds all the arrays of a task on the heap at once, and does not spill until there are over a hundred.
+_BLOCKS_PER_TASK = 6
 _TILES_PER_TASK = 16
-_MAX_TASKS = 200_000
+_MAX_TASKS = 1_000_000
 
 # Takes a block's points, and any further columns, and gives the positions of the points to keep.
 Chooser = Callable[..., Sequence[int]]
@@ -59,33 +60,38 @@ class Blocks:
         return self.df.select(*self.keys, F.inline("members"))
 
 
-def pack(rows: DataFrame, keys: Sequence[str], size: int | None = None, at_most: int | None = None) -> Blocks:
+def pack(
+    rows: DataFrame, keys: Sequence[str], size: int | None = None, at_most: int | None = None, scale: int = 1
+) -> Blocks:
     """Gather each group's rows, whose ``id`` must be unique within the group, in blocks.
 
-    Blocks hold about ``size`` rows at most; by default the session's block limits apply. Groups are counted first
-    so that large ones can be split by a hash of the id. A caller that knows no group to exceed ``at_most`` rows
-    saves that pass.
+    Blocks hold about ``size`` rows at most. By default the session's block limits apply, the one on rows times
+    ``scale``. Groups are counted first so that large ones can be split by a hash of the id. A caller that knows no
+    group to exceed ``at_most`` rows saves that pass.
     """
     keys = list(keys)
-    block_rows = size or Limit.BLOCK_ROWS.of(rows)
+    block_rows = size or scale * Limit.BLOCK_ROWS.of(rows)
     member = F.struct("id", *(name for name in rows.columns if name not in (*keys, "id")))
     members = F.sort_array(F.collect_list(member)).alias("members")
 
     if at_most is not None and at_most <= block_rows:
         return _whole_groups(rows.repartition(*keys) if keys else rows, keys, members)
 
-    needed = F.count(F.lit(1)) / block_rows
-    if size is None:
-        needed = F.greatest(needed, F.sum(row_bytes(rows.schema)) / Limit.BLOCK_BYTES.of(rows))
+    counted = rows.groupBy(*keys).agg(
+        (F.count(F.lit(1)) / block_rows).alias("_by_rows"),
+        (F.sum(row_bytes(rows.schema)) / Limit.BLOCK_BYTES.of(rows)).alias("_by_bytes"),
+    )
+    needed = "_by_rows" if size else "greatest(_by_rows, _by_bytes)"
     large = materialize(
-        rows.groupBy(*keys).agg(needed.alias("_needed")).withColumn("n_blocks", F.expr("int(ceil(_needed))")),
+        counted.withColumn("n_blocks", F.expr(f"int(ceil({needed}))")),
         where="n_blocks > 1",
         width=F.max("n_blocks"),
         pairs=F.expr("sum(n_blocks * (n_blocks - 1L) div 2)"),
-        work=F.expr(f"coalesce(sum(_needed + {_GROUP_OVERHEAD}), 1)"),
+        work=F.expr(f"coalesce(sum({needed} + {_GROUP_OVERHEAD}), 1)"),
+        volume=F.expr("coalesce(sum(_by_bytes), 0)"),
     )
     # A byte of a block is much more work than adaptive execution assumes, above all where copies compress well.
-    tasks = _tasks(rows, large.metrics["work"], _BLOCKS_PER_TASK)
+    tasks = _tasks(rows, large.metrics["work"], at_least=large.metrics["volume"] / _BLOCKS_PER_TASK)
     if not large.rows:
         return _whole_groups(rows.repartition(tasks, *keys) if keys else rows, keys, members)
     sized = join_lookup(rows, large, keys, "left", weight="n_blocks").fillna({"n_blocks": 1})
@@ -111,7 +117,7 @@ def tiles(blocks: Blocks) -> DataFrame:
         return alone
     copies = stored.where("n_blocks > 1").withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
     copies = copies.withColumn("tile", F.struct(*keys, F.least("block", "partner"), F.greatest("block", "partner")))
-    tasks = _tasks(stored, blocks.pairs, _TILES_PER_TASK)
+    tasks = _tasks(stored, blocks.pairs, at_least=blocks.pairs / _TILES_PER_TASK)
     first = copies.where("block < partner").select("tile", *keys, "members").repartition(tasks, "tile")
     second = copies.where("block > partner").select("tile", F.col("members").alias("others")).repartition(tasks, "tile")
     return alone.unionByName(first.join(second.hint("merge"), "tile").drop("tile"))
@@ -153,6 +159,6 @@ def at_positions(array: Column | str, positions: Column | str) -> Column:
     return F.transform(positions, lambda position: F.get(array, position))
 
 
-def _tasks(df: DataFrame, pieces: float, per_task: int) -> int:
-    """Enough tasks to use the cluster and to bound each one's work, but no more than there are pieces of work."""
-    return math.ceil(min(pieces, max(shuffle_partitions(df), pieces / per_task), _MAX_TASKS))
+def _tasks(df: DataFrame, pieces: float, at_least: float) -> int:
+    """A task for each piece of work, up to the session's shuffle partitions; and more if ``at_least`` asks for more."""
+    return math.ceil(min(max(min(pieces, shuffle_partitions(df)), at_least), _MAX_TASKS))
