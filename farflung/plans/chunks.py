@@ -17,8 +17,10 @@ from pyspark.sql import functions as F
 from farflung.kernels.arrays import Points, to_vectors
 from farflung.plans.arrow import Batches, gather, map_batches
 from farflung.plans.checkpoints import materialize
-from farflung.settings import Limit
 
+# A task that writes a checkpoint keeps its last hundred rows on the heap, so chunks are kept small.
+_CHUNK_BYTES = 1 << 19
+_CHUNKS_PER_PART = 8
 _FAN_IN = 32
 _SCHEMA = "ids binary, coords binary, scores binary, first_id long, first_vec array<double>"
 
@@ -44,11 +46,13 @@ class Chunks:
         """Store the ``id, vec`` of a table, unless that has been done."""
         if isinstance(points, Chunks):
             return points
-        chunk_bytes = Limit.BLOCK_BYTES.of(points)
 
         def encode(batches: Batches) -> Batches:
-            for table in gather(batches, chunk_bytes):
-                yield pa.record_batch(_encode(Points.of(table), np.array([np.inf])))
+            for part in map(Points.of, gather(batches, _CHUNK_BYTES)):
+                step = math.ceil(len(part) / max(1, part.coords.nbytes // _CHUNK_BYTES))
+                for start in range(0, len(part), step):
+                    chunk = part[start : start + step]
+                    yield pa.record_batch(_encode(chunk, np.full(len(chunk), np.inf)))
 
         return Chunks._stored(map_batches(points.selectExpr("bigint(id) AS id", "vec"), encode, _SCHEMA))
 
@@ -98,7 +102,10 @@ class Chunks:
             chunks,
             points=F.expr("coalesce(sum(octet_length(ids) div 8), 0)"),
             first=F.expr("min_by(struct(first_id, first_vec), first_id)"),
+            mixed=F.expr("min(size(first_vec)) < max(size(first_vec))"),
         )
+        if stored.metrics["mixed"]:
+            raise ValueError("points of different numbers of coordinates cannot be compared")
         first = stored.metrics["first"]
         earliest = Points(np.array([first.first_id]), np.array([first.first_vec])) if first else Points.none()
         return Chunks(stored.df, stored.df.rdd.getNumPartitions(), stored.metrics["points"], earliest)
@@ -106,12 +113,14 @@ class Chunks:
 
 def _leaders(parts: Parts, score: Scorer, n: int) -> Parts:
     """The best ``n`` points of all parts together, as a single part."""
-    held, held_scores = Points.none(), np.empty(0)
+    held, held_scores, bar = Points.none(), np.empty(0), 0.0
     for part, scores in _positive(parts, score):
+        part, scores = part[scores >= bar], scores[scores >= bar]
         held, held_scores = held + part if held else part, np.concatenate([held_scores, scores])
         if len(held) > n:
-            leading = np.flatnonzero(held_scores >= np.partition(held_scores, -n)[-n])
-            leading = leading[np.lexsort([held.ids[leading], -held_scores[leading]])[:n]]
+            bar = np.partition(held_scores, -n)[-n]
+            above, tied = np.flatnonzero(held_scores > bar), np.flatnonzero(held_scores == bar)
+            leading = np.concatenate([above, tied[np.argsort(held.ids[tied])]])[:n]
             held, held_scores = held[leading], held_scores[leading]
     if held:
         yield held, held_scores
@@ -132,8 +141,9 @@ def _encode(part: Points, scores: np.ndarray) -> dict:
 
 
 def _decode(batches: Batches) -> Parts:
+    """Several chunks at a time, so that each call into NumPy has enough to do."""
     for batch in batches:
-        for raw_ids, raw_coords, raw_scores in zip(*batch.columns):
-            ids = np.frombuffer(raw_ids.as_buffer(), np.int64)
-            coords = np.frombuffer(raw_coords.as_buffer()).reshape(len(ids), -1)
-            yield Points(ids, coords), np.broadcast_to(np.frombuffer(raw_scores.as_buffer()), len(ids))
+        for start in range(0, len(batch), _CHUNKS_PER_PART):
+            ids, coords, scores = (b"".join(column.to_pylist()) for column in batch.slice(start, _CHUNKS_PER_PART))
+            ids = np.frombuffer(ids, np.int64)
+            yield Points(ids, np.frombuffer(coords).reshape(len(ids), -1)), np.frombuffer(scores)

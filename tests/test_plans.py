@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farflung.operators import words as word_operators
 from farflung.plans.blocks import meet_blocks, pack, tiles
 from farflung.plans.checkpoints import collect_if_small, materialize, shared_folder
+from farflung.plans.chunks import Chunks
 from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import with_running_totals
 from farflung.queries import classes, clustering, distances, words
@@ -102,6 +103,15 @@ def test_a_row_meets_every_block_once(spark, skewed):
     assert_rows(met.select("id", F.explode("others.id")), [(row, other) for row in range(5) for other in range(600)])
 
 
+def test_chunks_stay_small_when_narrow_numbers_are_widened(spark):
+    points = spark.range(3000, numPartitions=1).selectExpr("-id AS id", "array_repeat(tinyint(id % 7), 256) AS vec")
+    chunks = Chunks.of(points)
+    leaders, scores = chunks.best(lambda part, _: part.coords[:, 0], 2)
+    assert chunks.df.agg(F.max(F.octet_length("coords"))).first()[0] <= 1 << 20
+    assert (chunks.rows, chunks.first.ids.tolist()) == (3000, [-2999])
+    assert (leaders.ids.tolist(), scores.tolist()) == ([-2995, -2988], [6.0, 6.0])
+
+
 def test_class_lookup_reaches_the_scan(spark, sample_folder):
     plan = plan_of(classes.class_count_lookup(spark, sample_folder))
     assert "EqualTo(label,maxPartitionSize)" in plan
