@@ -5,7 +5,7 @@ most twice the best possible radius.
 
 The textbook method scans the table once for each center. Here a scan fetches a bounded shortlist of the farthest
 points, and the traversal runs on within it for as long as its choice beats every point that was left out. The
-centers are exactly the textbook ones, the points are never shuffled, and a scan yields many centers. A very large
+centers are exactly the textbook ones, the table is never shuffled, and a scan yields many centers. A very large
 table is first cut down in the same way to a distributed tier of its farthest points, so that the number of full
 scans does not grow with the table.
 

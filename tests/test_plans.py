@@ -45,6 +45,15 @@ def test_a_cluster_gets_no_temporary_checkpoint_folder():
         shared_folder(session_without_checkpoints("yarn", None))
 
 
+def test_a_checkpoint_outlives_everything_that_executors_hold(spark, skewed):
+    stored = materialize(skewed.repartition(3))
+    executor = spark.sparkContext._jsc.sc().env()
+    executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+    for cached in spark.sparkContext._jsc.getPersistentRDDs().values():
+        cached.unpersist(True)
+    assert_rows(stored.df, SKEWED)
+
+
 def test_sizes_count_the_content_of_strings_and_arrays(spark, set_limits):
     wide = frame(spark, [("x" * 5000, [0.0] * 1000), (None, None)], "text string, vec array<double>")
     stored = materialize(wide.select(F.array(F.struct("text", "vec")).alias("nested")), one=F.max(F.lit(1)))
