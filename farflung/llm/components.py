@@ -1,0 +1,78 @@
+"""Classes of linked nodes, kept as a table and merged by joins."""
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from farflung.llm.frames import join_side
+from farflung.plans.arrow import Batches, map_batches
+from farflung.plans.checkpoints import Materialized, materialize
+from farflung.settings import Limit
+
+
+def no_classes(spark: SparkSession) -> Materialized:
+    """An empty table of ``node, root``. A node without a row is the root, the smallest node, of its class."""
+    return Materialized(spark.range(0).select(F.col("id").alias("node"), F.col("id").alias("root")), 0, 0, {})
+
+
+def with_root(df: DataFrame, classes: Materialized, node: str, root: str) -> DataFrame:
+    """Set the column ``root`` to the root of the column ``node``."""
+    if not classes.rows:
+        return df.withColumn(root, F.col(node))
+    entries = join_side(classes).select(F.col("node").alias("_node"), F.col("root").alias("_root"))
+    joined = df.join(entries, F.col(node) == F.col("_node"), "left")
+    return joined.withColumn(root, F.coalesce("_root", node)).drop("_node", "_root")
+
+
+def merge_classes(classes: Materialized, links: DataFrame) -> Materialized:
+    """The classes after those of ``a`` and ``b`` are joined for every link.
+
+    Every root hooks itself to the smallest smaller root that it is linked to, and the hooks are flattened by pointer
+    jumping. Two such steps at least halve the roots that still have a link, and no step lists a node's neighbours.
+    Once the links between classes are measured to fit one block, one task takes the remaining steps.
+    """
+    while (crossing := _between_classes(links, classes)).rows:
+        links, last = crossing.df, crossing.size <= Limit.BLOCK_BYTES.of(links)
+        if last:
+            hooks = materialize(map_batches(links.coalesce(1), _hook_block, "node long, root long"))
+        else:
+            hooks = _flatten(materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
+        moved = with_root(classes.df, hooks, "root", "root")
+        classes = materialize(moved.unionByName(hooks.df)) if classes.rows else hooks
+        if last:
+            break
+    return classes
+
+
+def block_roots(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """For links that are in memory, each node that is not the smallest of its class, and that smallest node."""
+    nodes, places = np.unique(np.concatenate([a, b]), return_inverse=True)
+    roots, ends = np.arange(len(nodes)), places.reshape(2, len(a))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        ends = roots[ends[:, roots[ends[0]] != roots[ends[1]]]]
+    hooked = np.flatnonzero(roots != np.arange(len(nodes)))
+    return nodes[hooked], nodes[roots[hooked]]
+
+
+def _hook_block(batches: Batches) -> Batches:
+    links = pa.Table.from_batches(list(batches))
+    yield pa.record_batch(list(block_roots(links["a"].to_numpy(), links["b"].to_numpy())), ["node", "root"])
+
+
+def _between_classes(links: DataFrame, classes: Materialized) -> Materialized:
+    """The links whose ends have different roots, from the larger root to the smaller."""
+    roots = with_root(with_root(links, classes, "a", "a"), classes, "b", "b")
+    return materialize(roots.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "a > b")
+
+
+def _flatten(forest: Materialized) -> Materialized:
+    while True:
+        jumped = with_root(forest.df.withColumnRenamed("root", "parent"), forest, "parent", "root")
+        stored = materialize(jumped, moved=F.count_if(F.col("root") != F.col("parent")))
+        forest = Materialized(stored.df.drop("parent"), forest.rows, forest.size, {})
+        if not stored.metrics["moved"]:
+            return forest

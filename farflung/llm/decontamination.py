@@ -103,9 +103,7 @@ def _item_windows(benchmark: DataFrame, window: int) -> Materialized:
     """The distinct windows of all items: ``hash``, ``words``, ``length`` and ``items``."""
 
     def all_windows(words: Words) -> _Windows:
-        widths = np.minimum(words.counts, window)
-        per_item = np.where(widths > 0, words.counts - widths + 1, 0)
-        firsts, lengths = tokens.ranges(words.bounds[:-1], per_item), np.repeat(widths, per_item)
+        _, firsts, lengths = words.shingles(window)
         return firsts, lengths, SequenceHasher(words.hashes()).of(firsts, lengths)
 
     rows = _window_rows(benchmark.select(F.col("item_id").cast("string").alias("key"), "text"), all_windows)
@@ -185,7 +183,5 @@ def _from_places(texts: pa.Array, places: pa.ListArray, items: pa.ListArray) ->
 
 def _summary(words: Words, firsts: np.ndarray, lengths: np.ndarray, items: pa.ListArray) -> pa.StructArray:
     hit = tokens.covered(words.size, firsts, firsts + lengths)
-    n_hit = words.count_marked(hit)
-    spans, rest = words.excise(hit)
-    cut = pc.if_else(n_hit > 0, rest, None)
-    return tokens.record(n_words=words.counts, n_hit=n_hit, items=items, spans=spans, cut_text=cut)
+    spans, cut = words.excise(hit)
+    return tokens.record(n_words=words.counts, n_hit=words.count_marked(hit), items=items, spans=spans, cut_text=cut)

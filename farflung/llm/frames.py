@@ -18,6 +18,8 @@ from farflung.settings import Limit
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory and suits its caches.
 SLICE_BYTES = 1 << 20
+_ROW_BYTES = 256
+_TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
 # What a row costs in the hash table of a broadcast join beyond its values, copies on the way included.
 _HASHED_ROW_BYTES = 160
@@ -25,11 +27,11 @@ _HASHED_ROW_BYTES = 160
 _SMALL_BYTES_PER_CORE = 4 << 20
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
-    """The first row and the length of consecutive slices of about ``size`` bytes. No text is ever split."""
-    sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64) + 256
-    firsts = run_starts(np.cumsum(sizes) // size)
-    return zip(firsts.tolist(), np.diff(firsts, append=len(texts)).tolist())
+def text_slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
+    """The first row and the length of consecutive slices with about ``size`` bytes of text. No text is ever split."""
+    lengths = (pc.binary_length(column).fill_null(0).to_numpy() for column in columns if column.type in _TEXT_TYPES)
+    firsts = run_starts(np.cumsum(sum(lengths, np.int64(_ROW_BYTES))) // size)
+    return zip(firsts.tolist(), np.diff(firsts, append=len(columns[0])).tolist())
 
 
 def call_on_texts(
@@ -38,7 +40,7 @@ def call_on_texts(
     """Call a function of Arrow arrays on slices of rows whose texts have about ``size`` bytes together."""
 
     def in_slices(*arrays: pa.Array) -> pa.Array:
-        slices = list(text_slices(arrays[0], size)) or [(0, 0)]
+        slices = list(text_slices(*arrays, size=size)) or [(0, 0)]
         return pa.concat_arrays([function(*(array.slice(*rows) for array in arrays)) for rows in slices])
 
     return arrow_call(in_slices, returns, text, *others)

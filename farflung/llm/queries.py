@@ -1,11 +1,28 @@
 """Reports on a corpus, each a function of a session and a folder of Parquet tables."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.llm import decontamination, mixing, quality, secret_scan, warc
-from farflung.llm.frames import spread_if_small
-from farflung.plans.checkpoints import scratch_folder
+from farflung.llm import (
+    decontamination,
+    language,
+    mixing,
+    near_dedup,
+    pii,
+    quality,
+    secret_scan,
+    substring_dedup,
+    toxicity,
+    warc,
+)
+from farflung.llm.frames import join_side, spread_if_small
+from farflung.llm.pii_patterns import PATTERN_KINDS
+from farflung.plans.checkpoints import materialize, scratch_folder
+
+# Common English insults. They split the toxic label into the finer category that the labels lack.
+_INSULT = r"(?i)\b(idiot|moron|stupid|dumb|fool|loser|pathetic|worthless|scum|trash|jerk)\b"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -32,6 +49,15 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has not seen the third of them that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+    docs = _documents(spark, folder).withColumn("held_out", held_out)
+    model = language.train_language_model(docs.where(~F.col("held_out")))
+    mixture = F.array_join(F.col("languages")["lang"], ",").alias("languages")
+    return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score", mixture)
+
+
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's counts and verdict. ``base_failed`` marks those that are too short or mostly repeats."""
     base_failed = F.arrays_overlap("failed_rules", F.lit(["n_words", "repeat_word_ratio"]))
@@ -65,6 +91,47 @@ def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of exact and near copies."""
+    return near_dedup.near_duplicate_classes(_documents(spark, folder))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses with all long repeated passages, and a digest of the words it keeps."""
+    kept = F.coalesce("kept_text", F.lit(""))
+    single_spaced = F.trim(F.regexp_replace(kept, r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
+    cleaned = substring_dedup.remove_repeats(_documents(spark, folder))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256"))
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of the pattern matches, and all spans."""
+    tagger = pii.bootstrap_tagger(read_table(spark, folder, "documents"))
+    matched = F.filter("pii", lambda span: ~span["inferred"])
+    found = pii.find_pii(_documents(spark, folder), tagger)
+    return found.select("doc_id", *_span_summary(F.col("pii"), matched, PATTERN_KINDS))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's probabilities of being spam, insulting and toxic, chained in that order, and the verdict.
+
+    Spam is a low quality label. A document with several labels takes the worst.
+    """
+    worst = (1 - F.min("quality")).alias("spam"), F.max("toxic").alias("toxic")
+    labels = materialize(read_table(spark, folder, "labels").groupBy("doc_id").agg(*worst))
+    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(join_side(labels), "doc_id")
+    insult = (F.col("toxic") == 1) & F.col("text").rlike(_INSULT)
+    chain = toxicity.train_chain(labelled.withColumn("insult", insult), ["spam", "insult", "toxic"])
+    probability = F.col("toxicity")
+    return toxicity.score_toxicity(_documents(spark, folder), chain).select(
+        "doc_id",
+        (probability["toxic"] >= 0.5).alias("toxic"),
+        probability["toxic"].alias("toxic_score"),
+        probability["insult"].alias("p_insult"),
+        probability["spam"].alias("p_spam"),
+    )
+
+
 def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     """The secrets in each document. A source is an owner, and each of its documents a repository."""
     certain = [detector.kind for detector in secret_scan.DETECTORS if detector.certain]
@@ -86,7 +153,7 @@ def _count(spans: Column, field: str, value: str) -> Column:
     return F.size(F.filter(spans, lambda span: span[field] == value)).cast("long")
 
 
-def _span_summary(spans: Column, base: Column, kinds: list[str]) -> list[Column]:
+def _span_summary(spans: Column, base: Column, kinds: Sequence[str]) -> list[Column]:
     """The count of each kind among the ``base`` spans, their digest, and a listing of all ``spans``."""
 
     def listing(listed: Column) -> Column:

@@ -114,6 +114,12 @@ class Words(NamedTuple):
         """The first word of every sequence of ``length`` words that lies within one text."""
         return ranges(self.bounds[:-1], np.maximum(self.counts - length + 1, 0))
 
+    def shingles(self, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows of ``width`` words, or all words of a shorter text: how many each text has, firsts, lengths."""
+        widths = np.minimum(self.counts, width)
+        sizes = np.where(widths > 0, self.counts - widths + 1, 0)
+        return sizes, ranges(self.bounds[:-1], sizes), np.repeat(widths, sizes)
+
     def packed(self, starts: np.ndarray, lengths: np.ndarray | int) -> np.ndarray:
         """Up to eight bytes from each offset, as one little-endian number."""
         unaligned = np.ndarray(len(self.data) - 7, "<u8", self.data, strides=1)
@@ -144,7 +150,7 @@ class Words(NamedTuple):
         return offsets - origins - (np.searchsorted(trailing, offsets) - np.searchsorted(trailing, origins))
 
     def excise(self, marked: np.ndarray) -> tuple[pa.ListArray, pa.StringArray]:
-        """The code-point spans of the runs of marked words in each text, and the texts without these spans."""
+        """The code-point spans of the runs of marked words in each text, and what is left of it; null if uncut."""
         chosen = np.flatnonzero(marked)
         owners = self.rows(chosen)
         heads = run_starts(chosen - np.arange(len(chosen)), owners)
@@ -155,7 +161,8 @@ class Words(NamedTuple):
         # Pieces alternate between kept text and either a span or the line feed that ends a text.
         cuts = np.sort(np.concatenate([starts, ends, self.text_offsets, self.text_offsets[1:] - 1]))
         kept = self._pieces(cuts).take(np.arange(0, len(cuts) - 1, 2))
-        by_text = pa.ListArray.from_arrays(offsets_of(np.bincount(rows, minlength=n_texts) + 1), kept)
+        n_spans = np.bincount(rows, minlength=n_texts)
+        by_text = pa.ListArray.from_arrays(offsets_of(n_spans + 1), kept, mask=pa.array(n_spans == 0))
         texts = pc.binary_join(by_text, pa.scalar(b"", pa.large_binary()))
         return lists_by_row(rows, n_texts, spans), texts.cast(pa.binary()).view(pa.string())
 
