@@ -146,6 +146,7 @@ def _word_log_likelihoods(model: LanguageModel, vocabulary: pa.Array) -> np.ndar
     """Languages by words: the mean over the orders, relative to the word's best language and within float range."""
     orders, sizes = _ngrams(vocabulary)
     firsts = tokens.offsets_of(sizes)[:-1]
+    orders = [buckets & (model.log_probabilities.shape[1] - 1) for buckets in orders]
     sums = np.array([np.add.reduceat(sum(map(row.take, orders)), firsts) for row in model.log_probabilities])
     return np.maximum((sums - sums.max(axis=0)) / len(orders), -30)
 
