@@ -22,7 +22,7 @@ from farflung.llm.frames import SLICE_BYTES, call_on_texts, join_side, look_up,
 from farflung.llm.recompression import anchors, recompress
 from farflung.llm.tokens import NOT_SPACE, SequenceHasher, Words
 from farflung.plans.arrow import Batches, map_batches
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.checkpoints import materialize
 from farflung.settings import require_positive
 
 WINDOW = 35
@@ -94,7 +94,8 @@ def _under_shared_anchors(stretches: DataFrame) -> DataFrame:
 
 def _witnesses(suspects: DataFrame, names: DataFrame) -> DataFrame:
     """Any one stretch of each contested wording, with its number of ``copies``, listed by the text that holds it."""
-    any_one = (F.first(column).alias(column) for column in ("row", "first", "count"))
+    # A task that is run again must choose as it did before, because its choices decide where its rows go next.
+    any_one = (F.min_by(column, F.xxhash64("row", "first")).alias(column) for column in ("row", "first", "count"))
     wordings = suspects.where("contested").groupBy("anchor", "wording").agg(F.count("*").alias("copies"), *any_one)
     per_row = wordings.groupBy("row").agg(F.collect_list(F.struct(*_WITNESS)).alias("stretches"))
     named = per_row.join(names, "row").groupBy("doc_id", "text_hash")
@@ -142,4 +143,5 @@ def _remove(texts: pa.Array, suspect: pa.ListArray, unique: pa.ListArray, window
 
 def _marked(words: Words, ranges: pa.ListArray) -> np.ndarray:
     rows, listed = tokens.flatten_lists(ranges)
-    return tokens.covered(words.size, *(words.bounds[rows] + listed.field(edge).to_numpy() for edge in ("first", "end")))
+    firsts, ends = (words.bounds[rows] + listed.field(edge).to_numpy() for edge in ("first", "end"))
+    return tokens.covered(words.size, firsts, ends)
