@@ -14,7 +14,7 @@ from farflung.functions.keys import random_fraction
 from farflung.llm.tokens import run_starts
 from farflung.plans.arrow import arrow_call
 from farflung.plans.checkpoints import Materialized, row_bytes
-from farflung.settings import Limit
+from farflung.settings import DEFAULT_SEED, Limit
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory and suits its caches.
 SLICE_BYTES = 1 << 20
@@ -93,13 +93,14 @@ def spread_if_small(df: DataFrame) -> DataFrame:
     return df.repartition(cores) if estimate <= cores * _SMALL_BYTES_PER_CORE else df
 
 
-def bounded_sample(df: DataFrame, max_rows: int, max_bytes: int, seed: int) -> pa.Table:
-    """Collect a uniform sample of at most ``max_rows`` rows and, in expectation, at most ``max_bytes`` bytes.
+def bounded_sample(df: DataFrame, max_rows: int, max_bytes: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """A uniform sample of at most ``max_rows`` rows and, in expectation, at most ``max_bytes`` bytes.
 
     Rows are drawn by a hash of their values, so the sample and its order do not depend on the table's layout.
+    Repeated rows are drawn together and kept once.
     """
     rows, size = df.agg(F.count("*"), F.sum(row_bytes(df.schema))).first()
     share = min(max_rows / max(rows, 1), max_bytes / (size or 1))
     draw = spare_name(df, "draw")
     drawn = df.withColumn(draw, random_fraction(seed, *df.columns)).where(F.col(draw) < share)
-    return drawn.distinct().orderBy(draw).limit(max_rows).drop(draw).toArrow()
+    return drawn.distinct().orderBy(draw).limit(max_rows).drop(draw)

@@ -48,17 +48,15 @@ def train_language_model(labelled: DataFrame, max_cells: int = MODEL_CELLS) -> L
 
     The model has at most ``max_cells`` numbers: with many languages, buckets are folded before they are collected.
     """
-    partial_counts = map_batches(
-        labelled.where(F.col("lang").isNotNull()).select("lang", "text"), _count_ngrams, "lang string, bucket long, n long"
-    )
-    totals = partial_counts.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))
-    counts = materialize(totals).df
+    per_task = map_batches(labelled.select("lang", "text").dropna(), _count_ngrams, "lang string, bucket long, n long")
+    counts = materialize(per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))).df
     n_languages = counts.select("lang").distinct().count()
     if n_languages << 8 > max_cells:
         raise ValueError(f"{n_languages} languages do not fit a model of {max_cells} cells")
     buckets = 1 << min(_HASH_BITS, (max_cells // max(n_languages, 1)).bit_length() - 1)
     folded = counts.groupBy("lang", (F.col("bucket") % buckets).alias("bucket")).agg(F.sum("n").alias("n"))
-    listed = folded.groupBy("lang").agg(F.collect_list(F.struct("bucket", "n")).alias("cells")).toArrow().sort_by("lang")
+    filled = F.collect_list(F.struct("bucket", "n")).alias("cells")
+    listed = folded.groupBy("lang").agg(filled).toArrow().sort_by("lang")
 
     table = np.zeros((n_languages, buckets))
     rows, cells = tokens.flatten_lists(listed["cells"].combine_chunks())
@@ -91,7 +89,8 @@ def _ngrams(vocabulary: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
 
     A space is put before and after each word, and n-grams are cut short there.
     """
-    spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary), pa.scalar(b" ", vocabulary.type))
+    space = pa.scalar(b" ", vocabulary.type)
+    spaced = pc.binary_join(pa.ListArray.from_arrays([0, len(vocabulary)], vocabulary), space)
     line = tokens.split_words(pa.array([b" %b " % spaced[0].as_py()]), _LETTERS)
     sizes = line.ends - line.starts + 1
     places = np.arange(sizes.sum())
@@ -137,9 +136,8 @@ def _identify(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
     rows, languages = np.nonzero(shares)
     order = np.lexsort((-shares[rows, languages], rows))
     listed = tokens.record(lang=names.take(languages[order]), share=shares[rows, languages][order])
-    return tokens.record(
-        lang_pred=names.take(shares.argmax(axis=1)), score=scores, languages=tokens.lists_by_row(rows, len(texts), listed)
-    )
+    mixtures = tokens.lists_by_row(rows, len(texts), listed)
+    return tokens.record(lang_pred=names.take(shares.argmax(axis=1)), score=scores, languages=mixtures)
 
 
 def _word_log_likelihoods(model: LanguageModel, vocabulary: pa.Array) -> np.ndarray:
@@ -168,7 +166,8 @@ def select_mixtures(log_likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np
         proportions, larger_fit = _maximise(likelihoods, counts, allowed)
         pays = larger_fit - fit > _PENALTY * np.log1p(counts)
         chosen[:, texts[pays]] = proportions[:, pays]
-        likelihoods, counts, texts, fit = likelihoods[:, pays.repeat(counts)], counts[pays], texts[pays], larger_fit[pays]
+        likelihoods = likelihoods.compress(pays.repeat(counts), axis=1)
+        counts, texts, fit = counts[pays], texts[pays], larger_fit[pays]
     return chosen, open_field
 
 

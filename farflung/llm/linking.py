@@ -116,7 +116,8 @@ def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataF
 def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
     nodes, bags = tile["node"].to_numpy(), shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
     numerator, denominator = similarity.least_overlap
-    a, b = np.nonzero(np.triu(overlap_matrix(bags) * denominator >= np.add.outer(bags.sizes, bags.sizes) * numerator, 1))
+    similar = overlap_matrix(bags) * denominator >= np.add.outer(bags.sizes, bags.sizes) * numerator
+    a, b = np.nonzero(np.triu(similar, 1))
     return pa.table(list(block_roots(nodes[a], nodes[b])), ["a", "b"])
 
 

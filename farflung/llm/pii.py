@@ -58,7 +58,7 @@ def train_tagger(
     annotated: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES, seed: int = DEFAULT_SEED
 ) -> crf.Field:
     """Fit the field on a bounded sample of rows of ``text`` and ``spans`` (``start``, ``end``, ``kind``)."""
-    rows = bounded_sample(annotated.select("text", "spans"), max_rows, max_bytes, seed).to_pylist()
+    rows = bounded_sample(annotated.select("text", "spans"), max_rows, max_bytes, seed).toArrow().to_pylist()
     spans = [[Span(span["start"], span["end"], span["kind"]) for span in row["spans"] or []] for row in rows]
     return fit_tagger([row["text"] for row in rows], spans)
 
@@ -67,7 +67,7 @@ def bootstrap_tagger(
     docs: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES, seed: int = DEFAULT_SEED
 ) -> crf.Field:
     """Fit the field without annotations, on ``max_rows`` passages of a bounded sample with surrogates set into them."""
-    texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed)["text"].to_pylist()
+    texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed).toArrow()["text"].to_pylist()
     cuts = sorted((start, row) for row, text in enumerate(texts) for start in range(0, len(text), _PASSAGE_CHARS))
     passages = [texts[row][start : start + _PASSAGE_CHARS] for start, row in cuts]
     return fit_tagger(*surrogate_examples(passages, max_rows, seed))
@@ -174,13 +174,13 @@ def _tokenize(texts: pa.Array, matched: Sequence[Sequence[Span]]) -> _Tokens:
     again = np.flatnonzero((np.diff(names[chosen[mentions]]) == 0) & (np.diff(rows[mentions]) == 0))
 
     edges = ((chain, chain + 1), (mentions[again], mentions[again + 1]))
-    features = _features(words, chosen, rows, names, initials)
+    features = _features(words, chosen, names, initials)
     return _Tokens(rows, starts, ends, crf.Graph(features, _labels_at(matched, rows, starts, ends), edges))
 
 
-def _features(words: Words, chosen: np.ndarray, rows: np.ndarray, names: np.ndarray, initials: np.ndarray) -> np.ndarray:
+def _features(words: Words, chosen: np.ndarray, names: np.ndarray, initials: np.ndarray) -> np.ndarray:
     """Templates by tokens: conjunctions of the words, shapes and punctuation up to two words to either side."""
-    word, shape, gap = {}, {}, {}
+    word, shape, gap, rows = {}, {}, {}, words.rows(chosen)
     first, last = words.bounds[rows], words.bounds[rows + 1] - 1
     for step in range(-2, 3):
         at = np.clip(chosen + step, first, last)

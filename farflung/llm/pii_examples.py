@@ -35,7 +35,7 @@ _ECHO_SHARE = 0.1
 # The forms of numbers; a 9 stands for any digit.
 _NUMBER_FORMS = {
     "id": ("999-99-9999", "999999999", "X99999999"),
-    "phone": ("999-999-9999", "999 999 9999", "999.999.9999", "999-9999", "9999999999", "09 99 99 99 99", "0999 999999"),
+    "phone": ("999-999-9999", "999 999 9999", "999.999.9999", "999-9999", "9999999999", "09 99 99 99 99"),
     "card": ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999999999999999"),
     "number": ("9", "99", "999", "9999", "9.9", "9,999", "9999-99-99", "999999999", "9999999999", "9999999999999999"),
 }
@@ -73,8 +73,8 @@ def _mentions(phrase: str, draw: random.Random) -> Iterator[_Pieces]:
 
     def in_sentence(lead: str, shown: str, tail: str) -> _Pieces:
         opening = draw.choice(("", "", f"{_word(draw)}. ", f"{_word(draw)}. {_word(draw).title()} "))
-        ending = draw.choice((" ", " ", ", ", f". {_word(draw).title()} ", f".\n{_word(draw).title()} "))
-        return [(opening + lead, None), (shown, kind), (f"{tail} " if tail else ending, None), (f"{_word(draw)} ", None)]
+        ending = draw.choice(("", "", ",", f". {_word(draw).title()}", f".\n{_word(draw).title()}"))
+        return [(opening + lead, None), (shown, kind), (f"{tail or ending} {_word(draw)} ", None)]
 
     yield in_sentence(before, value, after)
     for _ in range(draw.choice((0, 0, 1, 2, 4))):

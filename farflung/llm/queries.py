@@ -17,7 +17,7 @@ from farflung.llm import (
     toxicity,
     warc,
 )
-from farflung.llm.frames import join_side, spread_if_small
+from farflung.llm.frames import bounded_sample, join_side, spread_if_small
 from farflung.llm.pii_patterns import PATTERN_KINDS
 from farflung.plans.checkpoints import materialize, scratch_folder
 
@@ -118,8 +118,10 @@ def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
     Spam is a low quality label. A document with several labels takes the worst.
     """
     worst = (1 - F.min("quality")).alias("spam"), F.max("toxic").alias("toxic")
-    labels = materialize(read_table(spark, folder, "labels").groupBy("doc_id").agg(*worst))
-    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(join_side(labels), "doc_id")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*worst)
+    # Only a bounded sample is trained on. Drawing it ahead of the join spares a shuffle of the texts.
+    drawn = materialize(bounded_sample(labels, toxicity.SAMPLE_ROWS, toxicity.SAMPLE_BYTES, seed=0))
+    labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(join_side(drawn), "doc_id")
     insult = (F.col("toxic") == 1) & F.col("text").rlike(_INSULT)
     chain = toxicity.train_chain(labelled.withColumn("insult", insult), ["spam", "insult", "toxic"])
     probability = F.col("toxicity")

@@ -10,7 +10,8 @@ WITH worded AS (
     SELECT DISTINCT least(len(words), 13) AS width FROM worded WHERE kind = 'item' AND len(words) > 0
 ), windows AS (
     SELECT kind, id, width, place, string_agg(word, ' ') OVER ahead AS phrase
-    FROM (SELECT kind, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded), widths
+    FROM (SELECT kind, id, len(words) AS n, unnest(words) AS word, unnest(range(len(words))) AS place FROM worded),
+        widths
     WHERE kind = 'doc' OR width = least(n, 13)
     WINDOW ahead AS (PARTITION BY kind, id, width ORDER BY place ROWS BETWEEN CURRENT ROW AND width - 1 FOLLOWING)
     QUALIFY count(*) OVER ahead = width

@@ -73,14 +73,15 @@ def _compress_runs(text: Symbols, padded: np.ndarray) -> tuple[Symbols, np.ndarr
     """The text with each run as one symbol, and the places of the new symbols."""
     heads = run_starts(text.name)
     tails = np.append(heads[1:], len(text.name)) - 1
-    name, start, end, low, high = text.name[heads], text.start[heads], text.end[tails], text.low[heads], text.high[tails]
+    name, start, end = text.name[heads], text.start[heads], text.end[tails]
     runs = np.flatnonzero(tails > heads)
     name[runs] = combine(name[runs], tails[runs] - heads[runs])
 
     # A run is known to stop where the next word cannot continue it. If it could, the whole neighbour must be seen.
-    low, high = np.minimum(low, start - 1), np.maximum(high, end + 1)
+    low, high = np.minimum(text.low[heads], start - 1), np.maximum(text.high[tails], end + 1)
     before, first, last, after = (padded.take(place, mode="clip") for place in (start, start + 1, end, end + 1))
-    for doubtful, edge, step in ((np.flatnonzero(before == last), heads, -1), (np.flatnonzero(after == first), tails, 1)):
+    for could_continue, edge, step in ((before == last, heads, -1), (after == first, tails, 1)):
+        doubtful = np.flatnonzero(could_continue)
         neighbour = np.clip(edge[doubtful] + step, 0, len(text.name) - 1)
         low[doubtful] = np.minimum(low[doubtful], text.low[neighbour])
         high[doubtful] = np.maximum(high[doubtful], text.high[neighbour])

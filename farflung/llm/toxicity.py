@@ -85,8 +85,8 @@ def train_chain(
     A null label leaves the row out of that link only. A category without a positive row is never predicted.
     """
     labels = [F.col(category).cast("int").cast("double").alias(category) for category in categories]
-    sample = bounded_sample(labelled.select("text", *labels), max_rows, max_bytes, seed)
-    return fit_chain(sample["text"].combine_chunks(), {category: sample[category].to_numpy() for category in categories})
+    sample = bounded_sample(labelled.select("text", *labels), max_rows, max_bytes, seed).toArrow()
+    return fit_chain(sample["text"].combine_chunks(), {name: sample[name].to_numpy() for name in categories})
 
 
 def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
@@ -144,8 +144,9 @@ def _terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Terms:
 
 def _common_terms(texts: pa.Array) -> Terms:
     """The entries of the terms that several texts have, sorted by term."""
-    parts = [(first, _terms(texts.slice(first, count))) for first, count in list(text_slices(texts)) or [(0, 0)]]
-    rows, terms, values = map(np.concatenate, zip(*((part.rows + first, part.terms, part.values) for first, part in parts)))
+    parts = ((first, _terms(texts.slice(first, count))) for first, count in list(text_slices(texts)) or [(0, 0)])
+    entries = ((part.rows + first, part.terms, part.values) for first, part in parts)
+    rows, terms, values = map(np.concatenate, zip(*entries))
     order = np.argsort(terms, kind="stable")
     n_texts = np.diff(tokens.run_starts(terms[order]), append=len(terms))
     order = order[np.repeat(n_texts >= _MIN_TEXTS, n_texts)]

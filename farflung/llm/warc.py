@@ -71,7 +71,9 @@ def write_warc(
     _name_archives(pages.sparkSession, folder)
 
 
-def read_warc(spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES) -> DataFrame:
+def read_warc(
+    spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+) -> DataFrame:
     """The records of a file, a folder or a pattern: ``archive, offset, headers, http_headers, payload, error``.
 
     Every archive is read from start to end by one task, and every record's framing and digests are verified. A

@@ -50,8 +50,8 @@ def test_odd_rows_and_empty_tables(spark, model):
     assert all((row["lang_pred"] == "und") == (not any(map(str.isalpha, row["text"] or ""))) for row in rows)
     assert_clashes_survive(rows)
     assert dicts(identify_languages(documents(spark, []), model)) == []
-    untrained = identify_languages(documents(spark, [(1, "text")]), train_language_model(documents(spark, [])))
-    assert dicts(untrained.select("lang_pred", "score", "languages")) == [{"lang_pred": "und", "score": 0, "languages": []}]
+    (row,) = dicts(identify_languages(documents(spark, [(1, "text")]), train_language_model(documents(spark, []))))
+    assert (row["lang_pred"], row["score"], row["languages"]) == ("und", 0, [])
 
 
 def test_held_out_accuracy(spark, sample_folder):

@@ -30,7 +30,8 @@ def test_weights_meet_the_entropy_and_rows_meet_the_weights(spark, both_limits):
     for source, weight in weights.items():
         budget = weight * 1.5 * SUPPLY.total()
         assert sum(row["n_tokens"] for row in rows if row["source"] == source) == pytest.approx(budget, abs=18)
-        assert {uses[row[0]] for row in ROWS if row[3] == source} <= {budget // SUPPLY[source] + extra for extra in (0, 1)}
+        epochs = budget // SUPPLY[source]
+        assert {uses[row[0]] for row in ROWS if row[3] == source} <= {epochs, epochs + 1}
         early = sum(row["n_tokens"] for row in rows if row["source"] == source and row["position"] < 0.5)
         assert early == pytest.approx(budget / 2, abs=300)
     assert max(bag(rows, "doc_id", "epoch").values()) == 1

@@ -13,7 +13,16 @@ from farflung.llm.components import merge_classes, no_classes
 from farflung.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from farflung.settings import Limit
 from tests.helpers import frame, rows_of
-from tests.llm.corpora import assert_clashes_survive, dicts, documents, edited, odd_rows, prose, spaced_words, with_clashes
+from tests.llm.corpora import (
+    assert_clashes_survive,
+    dicts,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    spaced_words,
+    with_clashes,
+)
 
 
 def shingles(text: str | None, width: int = 5) -> Counter:
@@ -51,7 +60,9 @@ def mixed_corpus() -> list[tuple]:
     return [*enumerate(texts), (None, exact), *odd_rows()]
 
 
-@pytest.mark.parametrize("first, second", [("a b c d", "a b c e f"), ("a " * 100 + "b", "a " * 37 + "b b b c"), ("a", "a a a")])
+@pytest.mark.parametrize(
+    ("first", "second"), [("a b c d", "a b c e f"), ("a " * 100 + "b", "a " * 37 + "b b b c"), ("a", "a a a")]
+)
 def test_signatures_estimate_weighted_jaccard_without_bias(first, second):
     a, b = shingles(first, 1), shingles(second, 1)
     bags = bagminhash.shingle_bags(pa.array([first, second]), 1)
@@ -84,12 +95,14 @@ def test_crowded_buckets_lose_no_link(spark, set_limits, monkeypatch):
     base, passage = prose(150, "base"), prose(100, "passage")
     sharing = [f"{passage} {prose(10 + n, n)}" for n in range(30)]
     halves = [f"{prose(24, ('left', n % 5))} {prose(100, 'middle')} {prose(24, ('right', n // 5))}" for n in range(20)]
-    texts = [*(edited(base, 1 + n % 5, n) for n in range(50)), *sharing, *(f"{text} more" for text in sharing[::3]), *halves]
+    near_copies = [edited(base, 1 + n % 5, n) for n in range(50)]
+    texts = [*near_copies, *sharing, *(f"{text} more" for text in sharing[::3]), *halves]
     assert_classes(spark, list(enumerate(texts)))
 
 
 def test_texts_that_only_share_a_passage_get_no_entries(spark):
-    texts = frame(spark, [(n, f"{prose(100, 'passage')} {prose(30, n)}") for n in range(50)], "node bigint, text string")
+    passage = prose(100, "passage")
+    texts = frame(spark, [(n, f"{passage} {prose(30, n)}") for n in range(50)], "node bigint, text string")
     assert linking._by_rarest_shingles(texts, bagminhash.Similarity()).count() == 0
 
 

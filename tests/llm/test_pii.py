@@ -30,7 +30,7 @@ def plain_spans(text: str | None) -> list[tuple]:
         ("card", r"[0-9]([\x20-]?[0-9])+", is_card),
         ("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda value: 9 <= len(digits(value)) <= 15),
     ]
-    spans = [(*m.span(), kind) for kind, pattern, valid in rules for m in re.finditer(pattern, text or "") if valid(m[0])]
+    spans = [(*m.span(), kind) for kind, form, valid in rules for m in re.finditer(form, text or "") if valid(m[0])]
     return sorted(spans, key=lambda span: span[0])
 
 

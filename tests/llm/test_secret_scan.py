@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 from collections import Counter
+from operator import itemgetter
 
 from farflung.llm import queries
 from farflung.llm.secret_scan import scan_secrets
@@ -33,7 +34,7 @@ def made_up(seed: str) -> str:
 
 def test_the_report_matches_brute_force(spark, tmp_path):
     draw = random.Random(4)
-    pieces = ["token", "PassWd", "api_key", "ſecret", "=", ": ", " ", '"', "abc", "0f" * 6, "AKIA", "Z7" * 4, "\U0001f600"]
+    pieces = ["token", "PassWd", "api_key", "ſecret", ": ", "abc", "0f" * 6, "AKIA", "Z7" * 4, *'= "\U0001f600']
     given = [*((n, "".join(draw.choices(pieces, k=n))) for n in range(300)), *odd_rows()]
     given += [(None, "token: token: abcdefg"), *[(7, f"é {made_up('many')} " * 3000)] * 2]
     with_clashes(documents(spark, given), "matches", "owner").write.parquet(f"{tmp_path}/documents.parquet")
@@ -46,7 +47,8 @@ def test_the_report_matches_brute_force(spark, tmp_path):
         return doc_id, *counts, hashlib.sha256(listing.encode()).hexdigest()
 
     rows = dicts(report)
-    assert bag(rows, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == Counter(summary(*row) for row in given)
+    expected = Counter(summary(*row) for row in given)
+    assert bag(rows, "doc_id", "n_assign", "n_access", "n_hex", "base_sha256") == expected
     for row in rows:
         certain = ",".join(span for span in row["spans"].split(",") if span.split(":")[0] in PLAIN_RULES)
         assert hashlib.sha256(certain.encode()).hexdigest() == row["base_sha256"]
@@ -62,10 +64,9 @@ def test_ownership_separates_examples_from_live_values(spark):
         (30, "password = changeme", None, "owner2"),
         (31, f"token={private[::-1]} db://admin:x7Kp2mQ9zT@host", None, "owner2"),
     ]
-    found = {
-        row["doc_id"]: [(one["kind"], one["n_repositories"], one["n_owners"], one["verdict"]) for one in row["findings"]]
-        for row in dicts(scan_secrets(documents(spark, given)))
-    }
+    rows = dicts(scan_secrets(documents(spark, given)))
+    gist = itemgetter("kind", "n_repositories", "n_owners", "verdict")
+    found = {row["doc_id"]: list(map(gist, row["findings"])) for row in rows}
     assert found[0] == [("hex", 10, 5, "example")]
     assert found[12] == [("hex", 3, 1, "live"), ("opaque", 3, 1, "live")]
     assert found[None] == [("hex", 3, 2, "shared")]

@@ -70,7 +70,8 @@ def test_removal_matches_brute_force(spark, both_limits):
     uses = Counter(window for _, text in given for window in windows(text))
     assert len(rows) == len(given)
     for row in rows:
-        words, repeated = spaced_words(row["text"]), [n for n, window in enumerate(windows(row["text"])) if uses[window] > 1]
+        words = spaced_words(row["text"])
+        repeated = [n for n, window in enumerate(windows(row["text"])) if uses[window] > 1]
         removed = {first + step for first in repeated for step in range(35)}
         assert (row["n_words"], row["n_removed"]) == (len(words), len(removed))
         assert spaced_words(row["kept_text"]) == [word for place, word in enumerate(words) if place not in removed]
@@ -84,4 +85,5 @@ def test_nothing_to_remove(spark, given):
 
 
 def test_the_report_matches_sql(spark, sample_folder):
-    assert_agrees_with_sql(queries.repeated_passages(spark, sample_folder), queries_sql.REPEATED_PASSAGES, sample_folder)
+    report = queries.repeated_passages(spark, sample_folder)
+    assert_agrees_with_sql(report, queries_sql.REPEATED_PASSAGES, sample_folder)

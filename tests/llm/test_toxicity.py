@@ -19,8 +19,10 @@ def labelled_rows(count: int, seed: int) -> list[tuple]:
     draw, rows = random.Random(seed), []
     for number in range(count):
         insult, threat = draw.random() < 0.15, draw.random() < 0.1
-        abuse = draw.choices(["blorp", "Zibbit", "wug"], k=2 * insult) + draw.choices(["fraxing", "fraxed"], k=2 * threat)
-        rows.append((" ".join([prose(draw.randint(10, 120), (seed, number)), *abuse]), +insult, +threat, +(insult or threat)))
+        abuse = draw.choices(["blorp", "Zibbit", "wug"], k=2 * insult)
+        abuse += draw.choices(["fraxing", "fraxed"], k=2 * threat)
+        text = " ".join([prose(draw.randint(10, 120), (seed, number)), *abuse])
+        rows.append((text, int(insult), int(threat), int(insult or threat)))
     return rows
 
 
@@ -54,9 +56,9 @@ def test_nothing_is_toxic_without_labels(spark):
 
 def test_the_sample_is_bounded_and_independent_of_layout(spark):
     table = frame(spark, labelled_rows(400, 3), LABELLED)
-    sample = bounded_sample(table, 50, 1 << 20, seed=1)
-    assert 30 < len(sample) <= 50 and sample.equals(bounded_sample(table.repartition(5), 50, 1 << 20, seed=1))
-    assert bounded_sample(table, 400, 20_000, seed=1).nbytes < 30_000
+    sample = dicts(bounded_sample(table, 50, 1 << 20))
+    assert 30 < len(sample) <= 50 and sample == dicts(bounded_sample(table.repartition(5), 50, 1 << 20))
+    assert bounded_sample(table, 400, 20_000).toArrow().nbytes < 30_000
 
 
 def test_the_report_agrees_with_the_labels(spark, sample_folder):

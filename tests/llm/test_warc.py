@@ -49,7 +49,8 @@ def test_round_trip_with_revisits(spark, tmp_path):
         headers = [dict(record["headers"]) for record in records]
         described = (map(fields.get, ("page-id", "warc-type", "refers-to-page-id")) for fields in headers)
         assert Counter((*fields, record["payload"]) for fields, record in zip(described, records)) == expected
-        assert {fields.get("warc-refers-to") for fields in headers} - {fields["warc-record-id"] for fields in headers} == {None}
+        record_ids = {fields["warc-record-id"] for fields in headers}
+        assert {fields.get("warc-refers-to") for fields in headers} - record_ids == {None}
     plain = b"".join(gzip.decompress(file.read_bytes()) for file in folder.glob("*.warc.gz"))
     assert plain.count(b"WARC-Record-ID") == len(pages)
 
@@ -62,7 +63,8 @@ def test_an_empty_table(spark, tmp_path):
 def test_records_of_other_writers_and_their_offsets():
     block = random.Random(0).randbytes(100_000)
     digest = base64.b32encode(hashlib.sha1(block).digest())
-    head = b"WARC/1.0\r\nwarc-block-digest: sha1:%b\r\nNote: %b\r\n folded\r\nCONTENT-LENGTH:100000" % (digest, b"n" * 40_000)
+    note = b"n" * 40_000
+    head = b"WARC/1.0\r\nwarc-block-digest: sha1:%b\r\nNote: %b\r\n folded\r\nCONTENT-LENGTH:100000" % (digest, note)
     member = gzip.compress(head + b"\r\n\r\n" + block + b"\r\n\r\n")
     first, second = read_records(io.BytesIO(member + GOOD))
     assert (first.offset, first.payload, second.offset, second.payload) == (0, block, len(member), b"content")
@@ -91,7 +93,8 @@ def test_damage_is_detected(complaint):
 def test_a_lenient_read_reports_the_damage(spark, tmp_path):
     (tmp_path / "cut.warc.gz").write_bytes(GOOD + GOOD[:20])
     good, bad = dicts(read_warc(spark, str(tmp_path), strict=False))
-    assert (good["payload"], good["error"], bad["payload"]) == (b"content", None, None) and "ends inside" in bad["error"]
+    assert (good["payload"], good["error"], bad["payload"]) == (b"content", None, None)
+    assert "ends inside" in bad["error"]
 
 
 def test_the_report_matches_sql(spark, sample_folder):
