@@ -36,8 +36,10 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and count ``n_chars`` anew. Every row stays, and null stays null."""
-    return redact_pii(docs, bootstrap_tagger(docs)).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace personal data by placeholders and adjust ``n_chars``. Every row stays, and null stays null."""
+    length = F.coalesce(F.length("text"), F.lit(0))
+    redacted = redact_pii(docs.withColumn("n_chars", F.col("n_chars") - length), bootstrap_tagger(docs))
+    return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
