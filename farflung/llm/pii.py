@@ -5,6 +5,8 @@ neighbours. Skip edges join each mention of a token to its next one in the docum
 case, so that "Dr. Okafor" also gives away a later bare "OKAFOR". Pattern matches enter as observed labels.
 """
 
+import random
+import re
 from collections.abc import Sequence
 from functools import partial, reduce
 from typing import NamedTuple
@@ -27,7 +29,8 @@ SAMPLE_ROWS = 2000
 SAMPLE_BYTES = 8 << 20
 
 _SPANS = "array<struct<start:long,end:long,kind:string,inferred:boolean>>"
-_PASSAGE_CHARS = 300
+# Up to 300 characters, ending between words where possible.
+_PASSAGE = r"(?s).{1,300}(?!\S)|.{300}"
 _BATCH_TEXTS = 100
 _MIN_FEATURE_TEXTS = 4
 _MIN_SKIP_BYTES = 3
@@ -68,8 +71,8 @@ def bootstrap_tagger(
 ) -> crf.Field:
     """Fit the field without annotations, on ``max_rows`` passages of a bounded sample with surrogates set into them."""
     texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed).toArrow()["text"].to_pylist()
-    cuts = sorted((start, row) for row, text in enumerate(texts) for start in range(0, len(text), _PASSAGE_CHARS))
-    passages = [texts[row][start : start + _PASSAGE_CHARS] for start, row in cuts]
+    passages = [passage for text in texts for passage in re.findall(_PASSAGE, text)]
+    random.Random(seed).shuffle(passages)
     return fit_tagger(*surrogate_examples(passages, max_rows, seed))
 
 
