@@ -1,5 +1,7 @@
 """Documents and words as points, so that the geometric operators apply to text."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -7,11 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions import text
-from farflung.kernels.arrays import Points, to_matrix, to_vectors
+from farflung.functions.keys import random_bucket
+from farflung.kernels.arrays import to_vectors
 from farflung.operators.words import most_frequent_words
-from farflung.plans.arrow import arrow_call
+from farflung.plans.arrow import Batches, arrow_call, map_batches
 from farflung.plans.checkpoints import materialize
-from farflung.plans.chunks import Chunks
 from farflung.settings import require_positive
 
 
@@ -32,63 +34,64 @@ def presence_vectors(docs: DataFrame, n_words: int) -> DataFrame:
 
 
 def word_vectors(
-    docs: DataFrame, dim: int = 32, contexts: int = 128, window: int = 2, min_pairs: int = 40
+    docs: DataFrame, dim: int = 32, contexts: int = 128, window: int = 2, prior_pairs: int = 40
 ) -> DataFrame:
-    """``id, vec, word``: a unit vector for each word, close to those of words that keep the same company.
+    """``id, vec, word`` for every word that has a neighbour; words that keep the same company get close vectors.
 
-    A word is described by how often each of the ``contexts`` most frequent words stands within ``window`` places of
-    it. The counts become positive pointwise mutual information, which a truncated SVD reduces to ``dim``
-    coordinates (Levy and Goldberg, 2014). A word with fewer than ``min_pairs`` such neighbours has too little
-    evidence and gets no vector. Ids are hashes of the words.
+    A word is described by all words within ``window`` places of it, each hashed to one of ``contexts`` counters. The
+    counts become positive pointwise mutual information, which a truncated SVD reduces to ``dim`` coordinates (Levy
+    and Goldberg, 2014). A word with n neighbours gets a vector of length ``n / (n + prior_pairs)``, so rare words
+    stay near the origin instead of standing out by chance. Ids are hashes of the words.
     """
-    require_positive(dim=dim, window=window, min_pairs=min_pairs)
-    if dim > contexts:
-        raise ValueError(f"dim cannot exceed contexts, got {dim} and {contexts}")
-    counts = materialize(_neighbor_counts(docs, contexts, window), pairs=F.sum("n"))
-    shares = counts.df.groupBy("context").agg((F.sum("n") / (counts.metrics["pairs"] or 1)).alias("share"))
-    profiles = counts.df.join(F.broadcast(shares), "context").repartition("word").groupBy("word")
-    company = F.expr("collect_list(struct(context, n / share AS lift))").alias("seen")
-    profiles = profiles.agg(F.sum("n").alias("pairs"), company).where(F.col("pairs") >= min_pairs)
+    require_positive(dim=dim, window=window)
+    if dim > contexts or prior_pairs < 0:
+        raise ValueError(f"need dim <= contexts and prior_pairs >= 0, got {dim}, {contexts} and {prior_pairs}")
+    company = F.collect_list(F.struct("context", "n")).alias("seen")
+    profiles = materialize(_neighbor_counts(docs, contexts, window).groupBy("word").agg(company)).df
+    totals = profiles.select(F.inline("seen")).groupBy("context").agg(F.sum("n").alias("n")).toArrow()
+    shares = np.bincount(totals["context"].to_numpy(), totals["n"].to_numpy(), contexts).clip(1)
+    shares = shares / shares.sum()
 
-    def information(seen: pa.Array, pairs: pa.Array) -> pa.Array:
-        lifts = np.zeros((len(seen), contexts))
-        lifts[seen.value_parent_indices(), seen.flatten().field("context")] = seen.flatten().field("lift")
-        return _unit_vectors(np.log(np.maximum(lifts / pairs.to_numpy()[:, None], 1.0)))
+    def information(seen: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.zeros((len(seen), contexts))
+        counts[seen.value_parent_indices(), seen.flatten().field("context")] = seen.flatten().field("n")
+        pairs = counts.sum(axis=1, keepdims=True)
+        return np.log(np.maximum(counts / pairs / shares, 1.0)), pairs / (pairs + prior_pairs)
 
-    vec = arrow_call(information, "array<double>", "seen", "pairs").alias("vec")
-    described = materialize(profiles.select(F.xxhash64("word").alias("id"), vec, "word"))
-    axes = _principal_axes(described.df, contexts, dim)
+    axes = _principal_axes(profiles.select("seen"), lambda seen: _with_length(*information(seen)), contexts, dim)
 
-    def project(wide: pa.Array) -> pa.Array:
-        return _unit_vectors(to_matrix(wide) @ axes)
+    def project(seen: pa.Array) -> pa.Array:
+        wide, length = information(seen)
+        return to_vectors(_with_length(wide @ axes, length))
 
-    return described.df.withColumn("vec", arrow_call(project, "array<double>", "vec"))
+    vec = arrow_call(project, "array<double>", "seen").alias("vec")
+    return profiles.select(F.xxhash64("word").alias("id"), vec, "word")
 
 
-def _principal_axes(points: DataFrame, width: int, dim: int) -> np.ndarray:
-    """The leading right singular vectors of the matrix whose rows are the points."""
+def _principal_axes(column: DataFrame, to_rows: Callable[[pa.Array], np.ndarray], width: int, dim: int) -> np.ndarray:
+    """The leading right singular vectors of the matrix that has a row for each value of a column."""
 
-    def gram(part: Points) -> np.ndarray:
-        return part.coords.T @ part.coords
+    def gram(batches: Batches) -> Batches:
+        sums = sum((rows.T @ rows for rows in (to_rows(batch[0]) for batch in batches)), np.zeros((width, width)))
+        yield pa.record_batch({"place": np.arange(sums.size), "amount": sums.ravel()})
 
-    return np.linalg.eigh(Chunks.of(points).total(gram, (width, width))).eigenvectors[:, : -dim - 1 : -1]
+    merged = map_batches(column, gram, "place long, amount double").groupBy("place").sum("amount").toArrow()
+    sums = np.bincount(merged["place"].to_numpy(), merged["sum(amount)"].to_numpy(), width * width)
+    return np.linalg.eigh(sums.reshape(width, width)).eigenvectors[:, : -dim - 1 : -1]
 
 
-def _unit_vectors(matrix: np.ndarray) -> pa.ListArray:
-    return to_vectors(matrix / np.linalg.norm(matrix, axis=1, keepdims=True).clip(1e-300))
+def _with_length(rows: np.ndarray, length: np.ndarray) -> np.ndarray:
+    return rows * (length / np.linalg.norm(rows, axis=1, keepdims=True).clip(1e-300))
 
 
 def _neighbor_counts(docs: DataFrame, contexts: int, window: int) -> DataFrame:
-    """``word, context, n``: how often the frequent word number ``context`` stands near each non-empty word."""
-    frequent = [word for word in most_frequent_words(docs, contexts + 1) if word][:contexts]
-    listed = F.posexplode(F.lit(frequent).cast("array<string>")).alias("context", "anchor")
-    anchors = docs.sparkSession.range(1, numPartitions=1).select(listed)
-    margin = F.array_repeat(F.lit(None).cast("string"), window)
-    padded = docs.select(F.concat(margin, F.array_remove(text.words("text"), ""), margin).alias("words"))
-    length = F.size("words") - 2 * window
-    names = [f"near{shift}" if shift != window else "anchor" for shift in range(2 * window + 1)]
-    shifted = [F.slice("words", shift + 1, length).alias(name) for shift, name in enumerate(names)]
-    places = padded.select(F.inline(F.arrays_zip(*shifted))).join(F.broadcast(anchors), "anchor")
-    nearby = F.array(*(name for name in names if name != "anchor"))
-    pairs = places.select(F.explode(nearby).alias("word"), "context").dropna()
+    """``word, context, n``: how often words of the counter ``context`` stand near each non-empty word."""
+    worded = docs.select(F.explode(F.array(F.array_remove(text.words("text"), ""))).alias("words"))
+    counters = F.transform("words", lambda word: random_bucket(0, contexts, word))
+    margin = F.array_repeat(F.lit(None).cast("int"), window)
+    padded = worded.select("words", F.concat(margin, counters, margin).alias("counters"))
+    shifts = [shift for shift in range(2 * window + 1) if shift != window]
+    shifted = [F.slice("counters", shift + 1, F.size("words")).alias(f"near{shift}") for shift in shifts]
+    places = padded.select(F.inline(F.arrays_zip(F.col("words").alias("word"), *shifted)))
+    pairs = places.select("word", F.explode(F.array(*(f"near{shift}" for shift in shifts))).alias("context")).dropna()
     return pairs.groupBy("word", "context").agg(F.count(F.lit(1)).alias("n"))
