@@ -90,8 +90,9 @@ def _cells(large: DataFrame, keys: list[str]) -> Materialized:
     The centers come from the block with the most outlying point: far-apart scouts keep outliers out of the other
     cells, and local means sit where the bulk is.
     """
-    scored = large.withColumn("spread", per_block(_spread, "double", "members"))
-    probe = scored.groupBy(*keys).agg(F.max_by("members", "spread").alias("members"))
+    scored = large.select(*keys, "block", per_block(_spread, "double", "members").alias("spread"))
+    widest = materialize(scored.groupBy(*keys).agg(F.max_by("block", "spread").alias("block")))
+    probe = join_lookup(large, widest, [*keys, "block"])
     means = per_block(_local_means, "array<struct<id: long, vec: array<double>>>", "members").alias("means")
     scouts = chosen(lambda members: first_centers(members, _SCOUTS), "members").alias("scouts")
     centers = materialize(probe.select(*keys, scouts, means))

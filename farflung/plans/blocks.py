@@ -27,7 +27,7 @@ _SPLIT_SEED = -1
 _GROUP_OVERHEAD = 0.02
 # Spark builds all the arrays of a task on the heap at once, and does not spill until there are over a hundred.
 _BLOCKS_PER_TASK = 6
-_TILES_PER_TASK = 16
+_MAX_SQUARE_SIDE = 16
 _MAX_TASKS = 1_000_000
 
 # Takes a block's points, and any further columns, and gives the positions of the points to keep.
@@ -108,19 +108,23 @@ def _whole_groups(rows: DataFrame, keys: list[str], members: Column) -> Blocks:
 def tiles(blocks: Blocks) -> DataFrame:
     """``keys, members, others``: each block alone, with null ``others``, and each two blocks of a group once.
 
-    Any two members of a group meet in exactly one tile, and the tiles of a large group spread over all tasks.
+    Any two members of a group meet in exactly one tile, and the tiles of a large group spread over all tasks. They
+    travel in squares, in which 2 n blocks serve n * n tiles.
     """
     keys = blocks.keys
     stored = blocks.checkpointed().df if blocks.pairs else blocks.df
     alone = stored.select(*keys, "members", F.lit(None).cast(stored.schema["members"].dataType).alias("others"))
     if not blocks.pairs:
         return alone
-    copies = stored.where("n_blocks > 1").withColumn("partner", F.explode(F.expr("sequence(0, n_blocks - 1)")))
-    copies = copies.withColumn("tile", F.struct(*keys, F.least("block", "partner"), F.greatest("block", "partner")))
-    tasks = _tasks(stored, blocks.pairs, at_least=blocks.pairs / _TILES_PER_TASK)
-    first = copies.where("block < partner").select("tile", *keys, "members").repartition(tasks, "tile")
-    second = copies.where("block > partner").select("tile", F.col("members").alias("others")).repartition(tasks, "tile")
-    return alone.unionByName(first.join(second.hint("merge"), "tile").drop("tile"))
+    side = min(max(math.isqrt(blocks.pairs // (4 * shuffle_partitions(stored))), 1), _MAX_SQUARE_SIDE)
+    strips = F.explode(F.expr(f"sequence(0, (n_blocks - 1) div {side})"))
+    copies = stored.where("n_blocks > 1").withColumns({"own": F.expr(f"block div {side}"), "strip": strips})
+    copies = copies.withColumn("square", F.struct(*keys, F.least("own", "strip"), F.greatest("own", "strip")))
+    tasks = _tasks(stored, blocks.pairs, at_least=blocks.pairs / (side * _MAX_SQUARE_SIDE))
+    first = copies.where(f"block < least((strip + 1) * {side}, n_blocks) - 1")
+    second = copies.where(f"block > strip * {side}").selectExpr("square", "block AS partner", "members AS others")
+    met = first.repartition(tasks, "square").join(second.repartition(tasks, "square").hint("merge"), "square")
+    return alone.unionByName(met.where("block < partner").select(*keys, "members", "others"))
 
 
 def meet_blocks(rows: DataFrame, spread_by: str, blocks: Blocks) -> DataFrame:
