@@ -2,15 +2,17 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import mod_bucket, random_fraction
 from farflung.plans.ranking import with_running_totals
-from farflung.settings import DEFAULT_SEED, require_positive
+from farflung.settings import DEFAULT_SEED, require_positive, shuffle_partitions
 
 COUNTING_MODES = ("partitions", "buckets")
 
+_COPIES_PER_RUN = 1 << 20
+
 
 def class_count(records: DataFrame, mode: str = "partitions", buckets: int = 16) -> DataFrame:
     """``label, n``. The modes give the same counts.
@@ -68,12 +70,20 @@ def frequency_ranking(counts: DataFrame) -> DataFrame:
     return ranked.select("label", "n", "freq_rank", (F.col("covered") / totals["covered"]).alias("cumulative_share"))
 
 
-def sampled_class_count(
-    records: DataFrame, one_in: int, row_key: Sequence[Column | str], seed: int = DEFAULT_SEED
-) -> DataFrame:
-    """``label, n_estimate`` from one in ``one_in`` rows. Rows that differ in ``row_key`` are drawn independently."""
+def sampled_class_count(records: DataFrame, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
+    """``label, n_estimate`` from one in ``one_in`` rows, each drawn independently, repeated ones too.
+
+    A draw is a hash of the row's values and its copy number, so files and their names have no part in it.
+    """
     require_positive(one_in=one_in)
-    counts = class_count(records.where(random_fraction(seed, *row_key) * one_in < 1))
+    equal_rows = _labelled(records).groupBy("label", F.xxhash64(*records.columns).alias("row")).count()
+    first_run = equal_rows.withColumn("start", F.lit(0))
+    # The further copies of a much repeated row are drawn in runs, which spread over all tasks.
+    starts = F.explode(F.expr(f"sequence({_COPIES_PER_RUN}, count - 1, {_COPIES_PER_RUN})"))
+    later_runs = equal_rows.where(F.col("count") > _COPIES_PER_RUN).withColumn("start", starts)
+    runs = first_run.union(later_runs.repartition(shuffle_partitions(records), "row", "start"))
+    copies = runs.withColumn("copy", F.explode(F.expr(f"sequence(start, least(start + {_COPIES_PER_RUN}, count) - 1)")))
+    counts = class_count(copies.where(random_fraction(seed, "row", "copy") * one_in < 1))
     return counts.select("label", (F.col("n") * one_in).alias("n_estimate"))
 
 

@@ -44,9 +44,7 @@ def class_count_relabel_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts estimated from a tenth of the records."""
-    # A row's place in its file tells repeated rows apart, and does not depend on how the file is split for reading.
-    row_key = ["_metadata.file_name", "_metadata.row_index"]
-    return classes.sampled_class_count(_records(spark, folder), 10, row_key)
+    return classes.sampled_class_count(_records(spark, folder), 10)
 
 
 def record_count(spark: SparkSession, folder: str) -> DataFrame:

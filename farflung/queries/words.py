@@ -33,8 +33,10 @@ def word_count_by_random_keys(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def word_count_by_partition(spark: SparkSession, folder: str) -> DataFrame:
-    """The word count, summed first within 16 evenly filled partitions."""
-    return words.word_count(read_table(spark, folder, "corpus_docs"), mode="partitions", parts=16)
+    """The word count, summed first within evenly filled partitions, as many as the input has splits."""
+    docs = read_table(spark, folder, "corpus_docs")
+    parts = max(docs.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return words.word_count(docs, mode="partitions", parts=parts)
 
 
 def vocabulary_stats(spark: SparkSession, folder: str) -> DataFrame:

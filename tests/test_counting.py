@@ -8,7 +8,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from farflung.operators import bayes, classes, partitioning, text_points, word_sketches, words
+from farflung.operators import bayes, classes, diversity, partitioning, text_points, word_sketches, words
 from farflung.plans.checkpoints import materialize
 from tests import brute_force as plain
 from tests.helpers import assert_rows, frame, rows_of
@@ -132,12 +132,43 @@ def test_classifier_falls_back_on_the_priors(spark):
 
 def test_words_of_a_topic_get_neighbouring_vectors(spark):
     docs = frame(spark, topical_documents(600, seed=3), "doc_id bigint, label string, text string")
-    vectors = {word: vec for _, vec, word in rows_of(text_points.word_vectors(docs, dim=8, contexts=48))}
+    vectors = {word: vec for _, vec, word in rows_of(text_points.word_vectors(docs, dim=8, prior_pairs=0))}
     assert np.linalg.norm(list(vectors.values()), axis=1) == pytest.approx(np.ones(48))
     for word, nearest, _ in plain.partners(vectors, farthest=False):
         assert word.startswith("any") or word[:3] == nearest[:3]
 
 
+def test_every_word_with_a_neighbour_gets_a_vector(spark):
+    texts = [" ".join(f"w{15 * doc + place}" for place in range(15)) for doc in range(12)]
+    points = text_points.word_vectors(documents(spark, [*texts, "alone", None]))
+    lengths = {word: np.linalg.norm(vec) for _, vec, word in rows_of(points)}
+    assert set(lengths) == set(" ".join(texts).split())
+    assert (lengths["w0"], lengths["w7"]) == pytest.approx((2 / 42, 4 / 44))
+    assert diversity.diverse_subset(points, k=16, buckets=8).count() == 16
+
+
+def test_diverse_words_span_the_topics_and_pass_over_rare_words(spark):
+    rows = [(doc_id, topic, f"{text} rare{doc_id}") for doc_id, topic, text in topical_documents(600, seed=4)]
+    points = text_points.word_vectors(frame(spark, rows, "doc_id bigint, label string, text string"), dim=8)
+    picks = diversity.diverse_subset(points, k=12, buckets=2).collect()
+    assert {"sea", "sky", "soi"} <= {pick.word[:3] for pick in picks} <= {"sea", "sky", "soi", "any"}
+
+
+def test_a_sample_does_not_depend_on_files_or_their_names(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(classes, "_COPIES_PER_RUN", 700)
+    rows = [(row, f"class {load}", load) for load in range(40) for row in range(300)] + [(0, "copied", 0)] * 9000
+    records = frame(spark, rows, "record_id bigint, label string, load_no int")
+    records.coalesce(1).write.parquet(f"{tmp_path}/by_load", partitionBy="load_no")
+    records.repartition(5).write.parquet(f"{tmp_path}/dealt")
+    first, second = (
+        dict(rows_of(classes.sampled_class_count(spark.read.parquet(f"{tmp_path}/{name}"), 10)))
+        for name in ("by_load", "dealt")
+    )
+    assert first == second
+    assert all(abs(first[label] - n) <= 60 + 18 * math.sqrt(n) for label, n in Counter(row[1] for row in rows).items())
+    assert_rows(classes.sampled_class_count(records, 1), Counter(row[1] for row in rows).items())
+
+
 @pytest.mark.parametrize("mode", classes.COUNTING_MODES)
 def test_class_counts_and_their_ties(spark, mode):
     counts = classes.class_count(frame(spark, FRUIT, "record_id bigint, label string"), mode, buckets=2)
