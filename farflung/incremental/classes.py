@@ -3,41 +3,40 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farflung.functions.keys import random_bucket
 from farflung.functions.times import utc_date, utc_hour
 from farflung.incremental.loads import unseen_rows
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
-from farflung.plans.checkpoints import materialize
-from farflung.settings import Limit
+from farflung.settings import DEFAULT_SEED, require_positive, shuffle_partitions
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store, partition_name
 from farflung.sources.text_files import parse_records
 
-_BYTES_PER_BROADCAST_ID = 16
 
+def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None) -> None:
+    """Upsert ``record_id, label, labeled_at`` into ``labels``, one row a record, and keep ``class_counts`` in step.
 
-def upsert_labels(store: Store, records: DataFrame) -> None:
-    """Upsert ``record_id, label, labeled_at`` into :func:`current_labels` and keep ``class_counts`` in step.
-
-    The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. Only the
-    records that change are written, and the counts (``label, n_records``) move by just those changes.
+    The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. The table
+    is divided by a hash of the id, and only the buckets that the records touch are read and written again; the counts
+    (``label, n_records``) move by the difference. The first upsert fixes the number of ``buckets``, by default at the
+    session's shuffle partitions.
     """
-    offered = materialize(_latest(records.where(F.col("label").isNotNull())))
-    ids = offered.df.select("record_id")
-    if offered.rows * _BYTES_PER_BROADCAST_ID <= Limit.BROADCAST_BYTES.of(ids):
-        ids = F.broadcast(ids)
-    history = store.read("labels", like=offered.df).join(ids, "record_id", "left_semi")
-    compared = offered.df.join(history.groupBy("record_id").agg(F.min(_precedence()).alias("old")), "record_id", "left")
-    changed = compared.where(F.col("old").isNull() | (_precedence() < F.col("old")))
-    changes = store.append("labels", changed.selectExpr("record_id", "label", "labeled_at", "old.label AS replaces"))
-
-    moves = changes.selectExpr("stack(2, label, 1L, replaces, -1L) AS (label, n_records)").dropna()
+    buckets = store.notes.setdefault("label_buckets", shuffle_partitions(records) if buckets is None else buckets)
+    require_positive(buckets=buckets)
+    bucket = random_bucket(DEFAULT_SEED, buckets, "record_id")
+    offered = records.where(F.col("label").isNotNull()).select("record_id", "label", "labeled_at")
+    touched = [str(number) for (number,) in offered.select(bucket).distinct().collect()]
+    before = store.read("labels", touched, like=offered)
+    after = store.replace("labels", _latest(offered.unionByName(before)), bucket)
+
+    moves = after.selectExpr("label", "1L AS n_records").union(before.selectExpr("label", "-1L"))
     totals = moves.unionByName(store.read("class_counts", like=moves)).groupBy("label")
     store.replace("class_counts", totals.agg(F.sum("n_records").alias("n_records")).where("n_records > 0"))
 
 
 def current_labels(store: Store) -> DataFrame:
     """``record_id, label, labeled_at``: one row for each record upserted so far."""
-    return _latest(store.read("labels"))
+    return store.read("labels")
 
 
 def _latest(records: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farflung.plans.checkpoints import materialize, temporary_checkpoints
 from farflung.sources.store import Store, partition_name
 
 Merge = Callable[[Store, DataFrame], None]
@@ -19,7 +20,8 @@ def apply_loads(deliveries: DataFrame, path: str, merge: Merge) -> Store:
     store = Store(deliveries.sparkSession, path)
     offered = {row.load_no for row in deliveries.select("load_no").distinct().collect()}
     for load_no in sorted(offered - set(store.notes.get("loads", []))):
-        merge(store, deliveries.where(F.col("load_no") == load_no))
+        with temporary_checkpoints():
+            merge(store, deliveries.where(F.col("load_no") == load_no))
         store.commit(loads=[*store.notes.get("loads", []), load_no])
     return with_tables(store, deliveries, merge)
 
@@ -37,8 +39,16 @@ def unseen_rows(
 ) -> tuple[DataFrame, list[str]]:
     """One of each row whose ``identity`` is new to a table partitioned by ``day``, and the days that ``rows`` touch.
 
-    Copies of a row fall on the same day, so only the days touched are read back, however late a copy comes.
+    ``rows`` are read once. Copies of a row fall on the same day, so only the days touched are read back, however
+    late a copy comes. If ``rows`` fit the broadcast limit, only their own copies among those are shuffled.
     """
-    days = [name for (name,) in rows.select(day.alias("day")).distinct().select(partition_name(F.col("day"))).collect()]
-    seen = store.read(table, days, like=rows).select(*identity)
-    return rows.dropDuplicates(list(identity)).join(seen, list(identity), "left_anti"), days
+    identity = list(identity)
+    offered = materialize(rows.dropDuplicates(identity), days=F.collect_set(partition_name(day)))
+    days = sorted(offered.metrics["days"])
+    if not store.folders(table, days):
+        return offered.df, days
+    seen = store.read(table, days).select(*identity)
+    if offered.fits_broadcast:
+        hashes = F.broadcast(offered.df.select(F.xxhash64(*identity).alias("_hash")))
+        seen = seen.join(hashes, F.xxhash64(*identity) == F.col("_hash"), "left_semi")
+    return offered.df.join(seen, identity, "left_anti"), days

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,9 +14,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from farflung.settings import Limit
+from farflung.sources import files
 
 _CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The checkpoints written so far inside the innermost ``temporary_checkpoints`` of this thread.
+_temporary: ContextVar[list[DataFrame]] = ContextVar("temporary")
+
 
 @dataclass(frozen=True)
 class Materialized:
@@ -61,10 +68,28 @@ def materialize(df: DataFrame, where: str = "true", **metrics: Column) -> Materi
     size = F.sum(F.when(F.expr(where), row_bytes(df.schema)))
     wanted = {"_rows": F.expr(f"count_if({where})"), "_size": size, **metrics}
     stored = df.observe(observation, *(value.alias(name) for name, value in wanted.items())).where(where).checkpoint()
+    _temporary.get([]).append(stored)
     seen = dict(observation.get)
     return Materialized(stored, seen.pop("_rows"), seen.pop("_size") or 0, seen)
 
 
+@contextmanager
+def temporary_checkpoints() -> Iterator[None]:
+    """Remove, at the end of the block, the checkpoints that :func:`materialize` wrote inside it.
+
+    Whatever is needed afterwards must by then have been collected or written to a table.
+    """
+    written: list[DataFrame] = []
+    outer = _temporary.set(written)
+    try:
+        yield
+    finally:
+        _temporary.reset(outer)
+        for stored in written:
+            folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
+            files.remove_own(stored.sparkSession, folder)
+
+
 def collect_if_small(df: DataFrame) -> pa.Table | None:
     """All rows of ``df`` if they are measured to fit the broadcast limit, otherwise None."""
     size = df.agg(F.sum(row_bytes(df.schema))).first()[0] or 0

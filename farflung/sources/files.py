@@ -1,4 +1,4 @@
-"""The few file operations that DataFrames lack, on whatever file system Spark can reach. Nothing here deletes."""
+"""The few file operations that DataFrames lack, on whatever file system Spark can reach."""
 
 import uuid
 
@@ -41,6 +41,12 @@ def publish_text(spark: SparkSession, file: str, content: str) -> None:
         raise FileExistsError(f"{file} was written by someone else in the meantime")
 
 
+def remove_own(spark: SparkSession, location: str) -> None:
+    """Remove a file or a folder that the caller itself created in this run."""
+    system, path = _resolve(spark, location)
+    system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

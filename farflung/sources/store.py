@@ -6,12 +6,14 @@ folder, and a small numbered manifest, published last, names the folders that ma
     <path>/manifests/7.json
     <path>/<table>/<unique name>/[part=<value>/]*.parquet
 
-A run that stops early leaves the last manifest in force. Nothing is overwritten or removed. One writer at a time.
+A run that stops early leaves the last manifest in force, and nothing is overwritten. One writer at a time. A writer
+keeps its last few versions for readers that are still at work, and removes what it wrote for earlier ones. What other
+runs wrote is never removed.
 """
 
 import json
 import uuid
-from bisect import bisect_left
+from collections import deque
 from collections.abc import Callable, Iterable
 from typing import Any
 
@@ -19,10 +21,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from farflung.settings import require_positive
 from farflung.sources import files
 
 _WHOLE_TABLE = ""
 _FOLDERS_PER_LEVEL = 16
+KEPT_VERSIONS = 3
 
 
 def partition_name(value: Column) -> Column:
@@ -33,12 +37,16 @@ def partition_name(value: Column) -> Column:
 class Store:
     """The tables under a path as last committed, plus this object's own writes, which others see after the commit."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.spark, self.path = spark, path.rstrip("/")
+    def __init__(self, spark: SparkSession, path: str, kept_versions: int = KEPT_VERSIONS):
+        require_positive(kept_versions=kept_versions)
+        self.spark, self.path, self.kept_versions = spark, path.rstrip("/"), kept_versions
         self.version = self._latest_version()
         manifest = json.loads(files.read_text(spark, self._manifest(self.version))) if self.version else {}
         self.notes: dict[str, Any] = manifest.get("notes", {})
         self._tables: dict[str, dict] = manifest.get("tables", {})
+        # This object's writes with those of their folders that remain, and its versions with the folders they name.
+        self._own_writes: dict[str, set[str]] = {}
+        self._own_versions: deque[tuple[int, set[str]]] = deque()
 
     def __contains__(self, table: str) -> bool:
         return table in self._tables
@@ -96,8 +104,24 @@ class Store:
         """Make all writes visible at once, together with small JSON ``notes`` such as the loads applied so far."""
         self.notes = {**self.notes, **notes}
         content = json.dumps({"notes": self.notes, "tables": self._tables})
+        if self._latest_version() != self.version:
+            raise FileExistsError(f"{self.path} was changed by someone else in the meantime")
         files.publish_text(self.spark, self._manifest(self.version + 1), content)
         self.version += 1
+        self._own_versions.append((self.version, {folder for table in self._tables for folder in self.folders(table)}))
+        self._expire()
+
+    def _expire(self) -> None:
+        """Remove this object's oldest manifest once it has too many, and then its folders that none of them names."""
+        if len(self._own_versions) > self.kept_versions:
+            files.remove_own(self.spark, self._manifest(self._own_versions.popleft()[0]))
+        named = set().union(*(folders for _, folders in self._own_versions))
+        for target, folders in list(self._own_writes.items()):
+            for unused in folders - named if folders & named else [target]:
+                files.remove_own(self.spark, unused)
+            folders &= named
+            if not folders:
+                del self._own_writes[target]
 
     def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
         """Write rows to a new folder, and return the folder of each partition, relative to the store."""
@@ -106,11 +130,14 @@ class Store:
         target = f"{self.path}/{folder}"
         if partition is None:
             rows.write.parquet(target)
-            return {_WHOLE_TABLE: folder}
-        # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-        balanced = rows.withColumn("part", partition_name(partition)).hint("rebalance", "part")
-        balanced.write.parquet(target, partitionBy="part")
-        return {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self.spark, target)}
+            written = {_WHOLE_TABLE: folder}
+        else:
+            # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
+            balanced = rows.withColumn("part", partition_name(partition)).hint("rebalance", "part")
+            balanced.write.parquet(target, partitionBy="part")
+            written = {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self.spark, target)}
+        self._own_writes[target] = {f"{self.path}/{part}" for part in written.values()}
+        return written
 
     def _scan(self, folders: list[str], schema: StructType) -> DataFrame:
         if not folders:
@@ -121,12 +148,5 @@ class Store:
         return f"{self.path}/manifests/{version}.json"
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so the last is found by bisection instead of listing a long history."""
-
-        def missing(version: int) -> bool:
-            return not files.exists(self.spark, self._manifest(version))
-
-        bound = 1
-        while not missing(bound):
-            bound *= 2
-        return bisect_left(range(bound), True, lo=bound // 2 + 1, key=missing) - 1
+        names = files.list_names(self.spark, f"{self.path}/manifests")
+        return max((int(name.removesuffix(".json")) for name in names), default=0)

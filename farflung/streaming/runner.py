@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from farflung.incremental.loads import Merge, with_tables
+from farflung.plans.checkpoints import temporary_checkpoints
 from farflung.sources.store import Store
 
 
@@ -44,13 +45,14 @@ def start(stream: DataFrame, feed: Feed, merge: Merge) -> StreamingQuery:
     """Start merging each batch of ``stream`` into the store at the feed's target.
 
     A batch's number is committed together with its tables. When Spark repeats a batch after a stop, the store
-    either has all of it and skips it, or has none of it.
+    either has all of it and skips it, or has none of it. Old versions expire as the stream goes on.
     """
+    store = Store(stream.sparkSession, feed.target)
 
     def merge_once(batch: DataFrame, batch_no: int) -> None:
-        store = Store(batch.sparkSession, feed.target)
         if batch_no > store.notes.get("last_batch", -1):
-            merge(store, batch)
+            with temporary_checkpoints():
+                merge(store, batch)
             store.commit(last_batch=batch_no)
 
     trigger = {"availableNow": True} if feed.interval is None else {"processingTime": feed.interval}

@@ -28,7 +28,7 @@ def apply_awkwardly(deliveries, path: str, merge) -> Store:
     apply_loads(deliveries.where("load_no = 2"), path, merge)
     with pytest.raises(Stopped):
         apply_loads(deliveries, path, merge_and_stop)
-    assert Store(deliveries.sparkSession, path).notes == {"loads": [2]}
+    assert Store(deliveries.sparkSession, path).notes["loads"] == [2]
     apply_loads(deliveries, path, merge)
     return Store(deliveries.sparkSession, path)
 
@@ -61,6 +61,18 @@ def test_the_latest_label_wins(spark, tmp_path, both_limits):
     assert_rows(store.read("class_counts"), [("new", 2), ("tie a", 1), ("dated", 1), ("y", 1)])
 
 
+def test_an_upsert_keeps_one_row_a_record_and_touches_only_its_buckets(spark, tmp_path, monkeypatch):
+    store, schema = Store(spark, str(tmp_path)), "record_id bigint, label string, labeled_at timestamp"
+    upsert_labels(store, frame(spark, [(number % 100, "old", MONDAY) for number in range(150)], schema), buckets=6)
+    assert store.read("labels").count() == 100
+    before, scanned, scan = set(store.folders("labels")), set(), store._scan
+    monkeypatch.setattr(store, "_scan", lambda folders, columns: scanned.update(folders) or scan(folders, columns))
+    upsert_labels(store, frame(spark, [(7, "new", TUESDAY)], schema))
+    assert len(before) == 6 and len(before & scanned) == 1 and before - set(store.folders("labels")) == before & scanned
+    assert_rows(store.read("labels").drop("labeled_at"), [(n, "new" if n == 7 else "old") for n in range(100)])
+    assert_rows(store.read("class_counts"), [("old", 99), ("new", 1)])
+
+
 def test_a_late_point_redoes_only_its_own_date(spark, tmp_path):
     schema = "point_id bigint, seen_at timestamp, load_no int, vec array<double>"
     merge = partial(merge_daily_coresets, k=2, dim=1)

@@ -1,6 +1,7 @@
 """Text files, ingest and stored tables. All malformed lines here are made up for the tests."""
 
 import gzip
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,21 @@ def test_a_second_writer_is_refused(spark, tmp_path):
         second.commit()
 
 
+def test_a_writer_expires_only_its_own_old_versions(spark, tmp_path):
+    def write(store: Store, *days: int) -> list[str]:
+        store.replace("days", frame(spark, [(day, store.version) for day in days], "day int, value int"), F.col("day"))
+        store.commit()
+        return store.folders("days", ["1"])
+
+    of_an_earlier_run = write(Store(spark, str(tmp_path)), 1)
+    store, stale = Store(spark, str(tmp_path), kept_versions=2), Store(spark, str(tmp_path))
+    own = [*write(store, 1, 2), *write(store, 1), *write(store, 1), *write(store, 1)]
+    assert list(map(os.path.exists, of_an_earlier_run + own)) == [True, False, False, True, True]
+    assert_rows(Store(spark, str(tmp_path)).read("days"), [(1, 4), (2, 1)])
+    with pytest.raises(FileExistsError):
+        stale.commit()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(LookupError, match="'absent'"):
         Store(spark, str(tmp_path)).read("absent")

@@ -5,6 +5,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from farflung.incremental.words import add_corpus_counts, corpus_counts
+from farflung.plans.checkpoints import shared_folder
+from farflung.sources.files import list_names
 from farflung.sources.store import Store
 from farflung.streaming import counts, points
 from farflung.streaming.runner import Feed, start
@@ -129,3 +131,18 @@ def test_a_diverse_subset_follows_a_drifting_stream_with_bounded_state(spark, fe
         assert scores[0] == pytest.approx(plain.score(seen, picks))
         assert scores[0] >= 0.9 * plain.score(seen, plain.greedy(seen, 4))
         assert Store(spark, feed.target).read("summary").count() <= 128
+
+
+@pytest.mark.parametrize("stream", [points.stream_k_center, points.stream_diverse_subset])
+def test_stored_state_does_not_grow_with_the_batches(spark, inbox, tmp_path, deliver, stream):
+    def folders_after(batches: int, target: str) -> int:
+        for number in range(len(list(inbox.iterdir())), batches):
+            deliver([(number, None, [float(number), 0.0])])
+        found = stream(spark, Feed(str(inbox), f"{tmp_path}/{target}", files_per_batch=1), k=2, dim=2)
+        assert_rows(found.select("id"), [(0,), (batches - 1,)])
+        return sum(path.parent.name != "progress" for path in tmp_path.glob(f"{target}/*/*"))
+
+    checkpoints = list_names(spark, shared_folder(spark))
+    assert folders_after(5, "short") == folders_after(20, "long")
+    assert list_names(spark, shared_folder(spark)) == checkpoints
+    folders_after(21, "long")
