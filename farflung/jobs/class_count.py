@@ -2,31 +2,43 @@
 
 from collections.abc import Iterator
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Observation, SparkSession
 from pyspark.sql import functions as F
 
+from farflung.functions.keys import mod_bucket
 from farflung.jobs.report import Report
-from farflung.operators.classes import class_count, flag_most_frequent, in_label_order, most_frequent_class
-from farflung.operators.partitioning import max_partition_size, spread
+from farflung.operators.classes import COUNTING_MODES, flag_most_frequent, in_label_order, most_frequent_class
+from farflung.operators.partitioning import spread
+from farflung.plans.checkpoints import materialize
 from farflung.settings import require_positive
-from farflung.sources.text_files import parse_records, read_lines
+from farflung.sources.text_files import parse_records, read_lines, report_malformed, with_record
 
 
 def run(spark: SparkSession, path: str, partitions: int, mode: str = "partitions", strict: bool = False) -> Report:
     """``label, n, label_order, is_most_frequent, max_partition_size`` for each class, in label order.
 
     The records are spread evenly over ``partitions``, which is also the number of buckets in the mode ``buckets``.
-    Malformed lines are reported and left out or, if ``strict``, fail the job.
+    Malformed lines are reported and left out or, if ``strict``, fail the job. The files are read once.
     """
     require_positive(partitions=partitions)
-    parsed = parse_records(read_lines(spark, path))
-    malformed = parsed.check(strict)
-    records = spread(parsed.rows, partitions, cache=True)
-    try:
-        counts = in_label_order(class_count(records, mode, partitions))
-        fullest = max_partition_size(records).first()[0]
-    finally:
-        records.unpersist()
+    if mode not in COUNTING_MODES:
+        raise ValueError(f"mode must be one of {COUNTING_MODES}, got {mode!r}")
+    bad, faults = F.col("record").isNull(), Observation()
+    parsed = with_record(read_lines(spark, path)).observe(
+        faults, F.count_if(bad).alias("count"), F.min(F.when(bad, F.struct("line"))).alias("first")
+    )
+    records = spread(parsed.where(~bad).select("record.*"), partitions)
+    records = records.withColumn("partition_no", F.spark_partition_id())
+    within = [mod_bucket("record_id", partitions).alias("bucket")] if mode == "buckets" else []
+    partial = materialize(records.groupBy("partition_no", *within, "label").count())
+    # Spark drops a finished stage, and what was observed in it, from the plan if it turns out to have no rows.
+    if partial.rows:
+        malformed = report_malformed(**faults.get, strict=strict)
+    else:
+        malformed = parse_records(read_lines(spark, path)).check(strict)
+
+    counts = in_label_order(partial.df.groupBy("label").agg(F.sum("count").alias("n")))
+    fullest = partial.df.groupBy("partition_no").agg(F.sum("count").alias("n")).agg(F.max("n")).first()[0] or 0
     flagged = flag_most_frequent(counts, most_frequent_class(counts))
     table = flagged.withColumn("max_partition_size", F.lit(fullest).cast("long"))
 

@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 
 from farflung.jobs.report import Report, Stopwatch
 from farflung.operators.diameter import exact_diameter, k_center_diameter, sampled_diameter
-from farflung.plans.checkpoints import materialize
+from farflung.plans.checkpoints import temporary_checkpoints
 from farflung.settings import DEFAULT_SEED, require_positive
 from farflung.sources.text_files import read_points
 
 
+@temporary_checkpoints()
 def run(spark: SparkSession, path: str, k: int, seed: int = DEFAULT_SEED, strict: bool = False) -> Report:
     """``n_points, exact_diameter, sampled_diameter, k_center_diameter`` in one row.
 
@@ -20,8 +21,8 @@ def run(spark: SparkSession, path: str, k: int, seed: int = DEFAULT_SEED, strict
     require_positive(k=k)
     parsed = read_points(spark, path)
     malformed = parsed.check(strict)
-    stored = materialize(parsed.rows.withColumnRenamed("line_no", "id"))
-    points, n_points = stored.df, stored.rows
+    points = parsed.rows.withColumnRenamed("line_no", "id")
+    n_points = points.count()
 
     methods = {
         "exact": lambda: exact_diameter(points, at_most=n_points),

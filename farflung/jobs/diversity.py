@@ -6,11 +6,12 @@ from pyspark.sql import functions as F
 from farflung.jobs.report import Report, Stopwatch
 from farflung.operators.coresets import coreset
 from farflung.operators.diversity import select_from_coreset
-from farflung.plans.checkpoints import materialize
+from farflung.plans.checkpoints import materialize, temporary_checkpoints
 from farflung.settings import require_positive
 from farflung.sources.text_files import read_points
 
 
+@temporary_checkpoints()
 def run(
     spark: SparkSession, path: str, k: int, buckets: int, strict: bool = False, watch: Stopwatch | None = None
 ) -> Report:
@@ -22,19 +23,19 @@ def run(
     watch = watch or Stopwatch()
     parsed = read_points(spark, path)
     malformed = parsed.check(strict)
-    stored = materialize(parsed.rows.withColumnRenamed("line_no", "id"))
-    points, n_points = stored.df, stored.rows
+    points = parsed.rows.withColumnRenamed("line_no", "id")
+    n_points = points.count()
     startup_ms = watch.lap()
 
     centers = materialize(coreset(points, k, buckets))
     coreset_ms = watch.lap()
-    picks = materialize(select_from_coreset(centers.df, k, buckets), score=F.max("avg_distance"))
+    picks = select_from_coreset(centers.df, k, buckets).toArrow()
     selection_ms = watch.lap()
-    if picks.rows != min(k, centers.rows):
-        raise RuntimeError(f"picked {picks.rows} of {centers.rows} coreset points where k is {k}")
+    if picks.num_rows != min(k, centers.rows):
+        raise RuntimeError(f"picked {picks.num_rows} of {centers.rows} coreset points where k is {k}")
 
     total = F.lit(n_points).cast("long").alias("n_points")
-    table = picks.df.select("pick_no", F.col("id").alias("line_no"), "vec", total, "avg_distance")
+    table = spark.createDataFrame(picks).select("pick_no", F.col("id").alias("line_no"), "vec", total, "avg_distance")
     lines = [
         f"Points: {n_points}",
         f"Malformed lines: {malformed}",
@@ -42,7 +43,7 @@ def run(
         f"L: {buckets}",
         f"Start-up: {startup_ms} ms",
         f"Coreset of {centers.rows} points: {coreset_ms} ms",
-        f"Selection of {picks.rows} points: {selection_ms} ms",
-        f"Average distance: {picks.metrics['score']}",
+        f"Selection of {picks.num_rows} points: {selection_ms} ms",
+        f"Average distance: {picks['avg_distance'][0] if picks.num_rows else None}",
     ]
     return Report(table, lambda: lines)

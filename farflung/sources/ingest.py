@@ -5,12 +5,14 @@ A table and its quarantine are committed together, so a rerun, also after a stop
 
 from pyspark.sql import DataFrame, SparkSession
 
+from farflung.plans.checkpoints import temporary_checkpoints
 from farflung.sources.store import Store
 from farflung.sources.text_files import Parsed, read_documents, read_points, read_records
 
 QUARANTINE = "quarantine"
 
 
+@temporary_checkpoints()
 def ingest_documents(spark: SparkSession, source: str, target: str) -> DataFrame:
     """Store ``line_no, text`` as the table ``documents`` under ``target`` and return it."""
     store = Store(spark, target)
@@ -19,11 +21,13 @@ def ingest_documents(spark: SparkSession, source: str, target: str) -> DataFrame
     return documents
 
 
+@temporary_checkpoints()
 def ingest_records(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Store ``line_no, record_id, label`` as the table ``records`` and return it; the rest goes to ``quarantine``."""
     return _ingest(Store(spark, target), "records", read_records(spark, source), source, strict)
 
 
+@temporary_checkpoints()
 def ingest_points(spark: SparkSession, source: str, target: str, strict: bool = False) -> DataFrame:
     """Store ``line_no, vec`` as the table ``points`` and return it; the rest goes to ``quarantine``."""
     return _ingest(Store(spark, target), "points", read_points(spark, source), source, strict)

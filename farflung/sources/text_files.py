@@ -10,7 +10,7 @@ from itertools import accumulate
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.parsing import parse_point, parse_record
@@ -33,14 +33,18 @@ class Parsed:
 
     def check(self, strict: bool) -> int:
         """Count the malformed lines. If there are any, log the first, or raise it in strict mode."""
-        count, first = self.malformed.agg(F.count(F.lit(1)), F.min(F.struct("*"))).first()
-        if count:
-            place = f" at line_no {first.line_no}" if "line_no" in first else ""
-            message = f"{count} malformed line(s), such as {first.line!r}{place}"
-            if strict:
-                raise MalformedLineError(message)
-            _log.warning("left out %s", message)
-        return count
+        return report_malformed(*self.malformed.agg(F.count(F.lit(1)), F.min(F.struct("*"))).first(), strict)
+
+
+def report_malformed(count: int, first: Row | None, strict: bool) -> int:
+    """Return ``count``. Unless it is 0, log the row of the ``first`` malformed line, or raise it in strict mode."""
+    if count:
+        place = f" at line_no {first.line_no}" if "line_no" in first else ""
+        message = f"{count} malformed line(s), such as {first.line!r}{place}"
+        if strict:
+            raise MalformedLineError(message)
+        _log.warning("left out %s", message)
+    return count
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -48,28 +52,34 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path).withColumnRenamed("value", "line")
 
 
-def read_numbered_lines(spark: SparkSession, path: str, **derived: Column) -> DataFrame:
-    """``line_no, line``, and any ``derived`` columns that are worth computing only once.
+def read_numbered_lines(spark: SparkSession, path: str, parsed: Column | None = None) -> DataFrame:
+    """``line_no, line``, and with a ``parsed`` form of the line that too; ``line`` is then null unless that is.
 
-    The lines are checkpointed with their place in their split and are never sorted or shuffled. One count for
+    The lines are checkpointed once, with their place in their split, and are never sorted or shuffled. One count for
     each split is collected, which is no more than the list of splits that Spark itself holds to plan the scan.
     """
+    origin, origins = F.struct("_metadata.file_path", "_metadata.file_block_start"), Observation()
     scan = spark.read.text(path).select(
-        F.col("_metadata.file_path").alias("file"),
-        F.col("_metadata.file_block_start").alias("start"),
+        origin.alias("origin"),
+        F.xxhash64(origin).alias("split"),
         F.monotonically_increasing_id().alias("serial"),
         F.col("value").alias("line"),
     )
-    lines = materialize(scan.withColumns(derived)).df
-    splits = lines.groupBy("file", "start").agg(F.count(F.lit(1)).alias("n"), F.min("serial").alias("first")).collect()
-    splits.sort(key=lambda split: (unquote(split.file), split.start))
-    before = accumulate((split.n for split in splits), initial=0)
+    scan = scan.observe(origins, F.collect_set(F.struct("origin.*", "split")).alias("all")).drop("origin")
+    if parsed is not None:
+        scan = scan.withColumn("parsed", parsed).withColumn("line", F.when(F.col("parsed").isNull(), F.col("line")))
+    lines = materialize(scan).df
+
+    order = {split: (unquote(file), start) for file, start, split in origins.get["all"]}
+    splits = lines.groupBy("split").agg(F.count(F.lit(1)).alias("n"), F.min("serial").alias("first")).collect()
+    splits.sort(key=lambda row: order[row.split])
+    before = accumulate((row.n for row in splits), initial=0)
     shifts = pa.Table.from_pylist(
-        [{"file": split.file, "start": split.start, "shift": n - split.first} for split, n in zip(splits, before)],
-        pa.schema([("file", pa.string()), ("start", pa.int64()), ("shift", pa.int64())]),
+        [{"split": row.split, "shift": n - row.first} for row, n in zip(splits, before)],
+        pa.schema([("split", pa.int64()), ("shift", pa.int64())]),
     )
-    line_no = (F.col("serial") + F.col("shift")).alias("line_no")
-    return join_lookup(lines, Materialized.of(spark, shifts), ["file", "start"]).select(line_no, "line", *derived)
+    numbered = join_lookup(lines, Materialized.of(spark, shifts), ["split"])
+    return numbered.selectExpr("serial + shift AS line_no", *lines.drop("split", "serial").columns)
 
 
 def read_documents(spark: SparkSession, path: str) -> DataFrame:
@@ -79,13 +89,18 @@ def read_documents(spark: SparkSession, path: str) -> DataFrame:
 
 def read_records(spark: SparkSession, path: str) -> Parsed:
     """``line_no, record_id, label`` from ``<id> <class>`` lines."""
-    return _divide_records(read_numbered_lines(spark, path, record=parse_record("line")))
+    return _divide_records(read_numbered_lines(spark, path, parse_record("line")).withColumnRenamed("parsed", "record"))
 
 
 def parse_records(lines: DataFrame) -> Parsed:
     """Replace the column ``line`` by ``record_id, label``."""
+    return _divide_records(with_record(lines))
+
+
+def with_record(lines: DataFrame) -> DataFrame:
+    """Add ``record``, a struct of ``record_id, label`` that is null for a malformed ``line``."""
     # As a generator's output the record is parsed once; as a plain column it would be parsed again in each filter.
-    return _divide_records(lines.withColumn("record", F.explode(F.array(parse_record("line")))))
+    return lines.withColumn("record", F.explode(F.array(parse_record("line"))))
 
 
 def _divide_records(lines: DataFrame) -> Parsed:
@@ -96,9 +111,10 @@ def _divide_records(lines: DataFrame) -> Parsed:
 
 def read_points(spark: SparkSession, path: str) -> Parsed:
     """``line_no, vec`` from lines of comma-separated numbers. Lines not of the commonest dimension are malformed."""
-    lines = read_numbered_lines(spark, path, vec=parse_point("line"))
-    fits = F.array_size("vec").eqNullSafe(commonest_dimension(lines.select(F.array_size("vec").alias("dim"))))
-    return Parsed(lines.where(fits).select("line_no", "vec"), lines.where(~fits).select("line_no", "line"))
+    dim = commonest_dimension(read_lines(spark, path).select(F.array_size(parse_point("line")).alias("dim")))
+    fitting = F.get(F.filter(F.array(parse_point("line")), lambda vec: F.array_size(vec) == dim), 0)
+    lines = read_numbered_lines(spark, path, fitting).withColumnRenamed("parsed", "vec")
+    return Parsed(lines.where("vec IS NOT NULL").drop("line"), lines.where("vec IS NULL").drop("vec"))
 
 
 def commonest_dimension(lines: DataFrame, weight: Column | None = None) -> int:
