@@ -8,6 +8,7 @@ from farflung.jobs.report import Report
 from farflung.kernels.arrays import Points
 from farflung.operators.kcenter import Centers, stop_when, traverse
 from farflung.operators.points import as_points, rejected_rows
+from farflung.plans.checkpoints import temporary_checkpoints
 from farflung.settings import require_positive
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
@@ -17,8 +18,8 @@ def run(rows: DataFrame, target: str, k: int, dim: int) -> Report:
     """Cluster ``point_id, vec`` rows and store the tables ``centers``, ``memberships`` and ``quarantine`` together.
 
     The report's table is the stored ``point_id, center_id, center_rank, dist``. The centers found so far are saved
-    ahead of every scan. A later run on the same rows goes on from them, also with another ``k``; a run on other
-    rows starts afresh.
+    ahead of every scan, and all of them ahead of the memberships. A later run on the same rows goes on from them,
+    also with another ``k``; a run on other rows starts afresh.
     """
     require_positive(k=k, dim=dim)
     spark, store = rows.sparkSession, Store(rows.sparkSession, target)
@@ -27,15 +28,20 @@ def run(rows: DataFrame, target: str, k: int, dim: int) -> Report:
     ).first()
     fingerprint = [dim, n_rows, checksum]
     earlier = _saved_centers(store) if store.notes.get("input") == fingerprint else Centers()
+    n_saved = len(earlier)
 
     def save(centers: Centers) -> None:
-        if len(centers) > max(len(earlier), 1):
+        nonlocal n_saved
+        if len(centers) > max(n_saved, 1):
             store.replace("progress", centers.to_frame(spark))
             store.commit(input=fingerprint, resume_from="progress")
+            n_saved = len(centers)
 
-    points = as_points(rows, "point_id", dim)
-    traversal = traverse(points, start=Centers.of(earlier.points[:k]), before_scan=save)
-    centers = stop_when(traversal, lambda found: len(found) >= k)
+    points, centers = as_points(rows, "point_id", dim), Centers.of(earlier.points[:k])
+    if len(centers) < k:
+        with temporary_checkpoints():
+            centers = stop_when(traverse(points, start=centers, before_scan=save), lambda found: len(found) >= k)
+        save(centers)
 
     store.replace(QUARANTINE, rejected_rows(rows, dim))
     store.replace("centers", centers.to_frame(spark))

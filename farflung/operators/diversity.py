@@ -122,8 +122,7 @@ def _pick_pair_by_pair(blocks: DataFrame, k: int, keys: list[str]) -> DataFrame:
 
 
 def _challengers(chunks: Chunks, subset: Points, tolerance: float) -> Points:
-    size = Limit.BLOCK_ROWS.of(chunks.df)
-    return chunks.best(lambda part, _: _swap_gains(subset, part, tolerance).max(axis=1), size)[0]
+    return chunks.best(lambda part, _: _swap_gains(subset, part, tolerance).max(axis=1), chunks.shortlist_size)[0]
 
 
 def _swap_within(subset: Points, challengers: Points, tolerance: float) -> Points:

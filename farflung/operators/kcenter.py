@@ -115,7 +115,7 @@ def traverse(
 ) -> Iterator[Centers]:
     """Yield the centers again each time one is added, scanning the table only when the next one is asked for.
 
-    ``before_scan`` is shown the centers ahead of each full scan, and a later run can ``start`` from them.
+    ``before_scan`` is shown the centers ahead of each scan, and a later run can ``start`` from them.
     """
     chunks = Chunks.of(points)
     if chunks.rows:
@@ -145,7 +145,7 @@ def _extend(
 
     The chunks' scores are the gaps to the first ``scored`` centers, so only the later ones travel to the tasks.
     """
-    size = Limit.BLOCK_ROWS.of(chunks.df)
+    size = chunks.shortlist_size
     while True:
         before_scan(centers)
         if centers.points[scored:].coords.nbytes > Limit.BROADCAST_BYTES.of(chunks.df):
@@ -155,7 +155,7 @@ def _extend(
             sampled = _on_a_sample(_gaps(recent, fence), size / chunks.rows, depth)
             _, _, cut = _shortlist(chunks, sampled, max(1, size // _TIER_RATIO))
             tier = chunks.rescored(_gaps(recent, cut or fence))
-            centers = yield from _extend(tier, len(centers), centers, cut or fence, lambda _: None, depth + 1)
+            centers = yield from _extend(tier, len(centers), centers, cut or fence, before_scan, depth + 1)
         else:
             shortlist, gaps, cut = _shortlist(chunks, _gaps(recent, fence), size)
             for position, gap in farthest_first(shortlist, gaps, cut or fence):

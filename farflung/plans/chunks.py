@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from farflung.kernels.arrays import Points, to_vectors
 from farflung.plans.arrow import Batches, gather, map_batches
 from farflung.plans.checkpoints import materialize
+from farflung.settings import Limit
 
 # A task that writes a checkpoint keeps its last hundred rows on the heap, so chunks are kept small.
 _CHUNK_BYTES = 1 << 19
@@ -56,6 +57,12 @@ class Chunks:
 
         return Chunks._stored(map_batches(points.selectExpr("bigint(id) AS id", "vec"), encode, _SCHEMA))
 
+    @property
+    def shortlist_size(self) -> int:
+        """How many of these points fit a block, both in rows and in bytes."""
+        by_bytes = Limit.BLOCK_BYTES.of(self.df) // max(self.first.coords.nbytes, 1)
+        return max(min(Limit.BLOCK_ROWS.of(self.df), by_bytes), 1)
+
     def scan(self, visit: Callable[[Parts], Iterable[dict]], schema: str) -> DataFrame:
         """Show ``visit`` each task's chunks and their scores. It yields its rows as dictionaries of columns."""
         buffers = self.df.select("ids", "coords", "scores")

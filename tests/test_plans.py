@@ -1,5 +1,6 @@
 """The building blocks keep their size bounds, and cheap operators get cheap plans."""
 
+import re
 from collections import Counter
 from itertools import accumulate, combinations
 from unittest.mock import Mock
@@ -9,12 +10,13 @@ from pyspark.sql import functions as F
 
 from farflung.operators import words as word_operators
 from farflung.plans.blocks import meet_blocks, pack, tiles
-from farflung.plans.checkpoints import collect_if_small, materialize, shared_folder
+from farflung.plans.checkpoints import collect_if_small, materialize, shared_folder, temporary_checkpoints
 from farflung.plans.chunks import Chunks
 from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import with_running_totals
 from farflung.queries import classes, clustering, distances, words
 from farflung.settings import Limit
+from farflung.sources.files import list_names
 from farflung.sources.tables import read_table
 from tests.helpers import assert_rows, frame, plan_of, point_frame, shaped_points
 
@@ -98,15 +100,43 @@ def test_wide_rows_make_smaller_blocks(spark, set_limits):
     assert pack(point_frame(spark, shaped_points("cloud", 100, 100)), []).width == 9
 
 
-def test_two_members_of_a_group_meet_in_exactly_one_tile(skewed):
+@pytest.mark.parametrize("size", [40, 7])
+def test_two_members_of_a_group_meet_in_exactly_one_tile(skewed, size):
     met = Counter()
-    for members, others in tiles(pack(skewed, ["key"], size=40)).select("members.id", "others.id").collect():
+    for members, others in tiles(pack(skewed, ["key"], size)).select("members.id", "others.id").collect():
         met.update(
             combinations(members, 2) if others is None else ((min(a, b), max(a, b)) for a in members for b in others)
         )
     assert met == Counter((a, b) for (key, a), (other, b) in combinations(SKEWED, 2) if key == other)
 
 
+def test_tiles_share_the_blocks_that_are_shuffled_for_them(spark):
+    blocks = pack(spark.range(3000), [], size=30)
+    tiled = tiles(blocks).select(F.size("members") + F.size("others"))
+    assert len(tiled.collect()) == blocks.pairs + blocks.width == 5050
+    plan = spark._jvm.PythonSQLUtils.explainString(tiled._jdf.queryExecution(), "formatted")
+    assert 0 < sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan))) < blocks.pairs / 5
+
+
+def test_temporary_checkpoints_go_and_others_stay(spark, skewed):
+    kept = materialize(skewed)
+    before = list_names(spark, shared_folder(spark))
+    with temporary_checkpoints():
+        materialize(kept.df)
+        assert len(list_names(spark, shared_folder(spark))) == len(before) + 1
+    assert list_names(spark, shared_folder(spark)) == before
+    assert_rows(kept.df, SKEWED)
+
+
+def test_the_count_by_partition_widens_with_its_input(spark, sample_folder):
+    spark.conf.set("spark.sql.files.maxPartitionBytes", 512)
+    try:
+        splits = read_table(spark, sample_folder, "corpus_docs").rdd.getNumPartitions()
+        assert f"RoundRobinPartitioning({splits})" in plan_of(words.word_count_by_partition(spark, sample_folder))
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+
+
 def test_a_row_meets_every_block_once(spark, skewed):
     met = meet_blocks(spark.range(5), "id", pack(skewed.select("id"), [], size=100))
     assert_rows(met.select("id", F.explode("others.id")), [(row, other) for row in range(5) for other in range(600)])
@@ -117,7 +147,7 @@ def test_chunks_stay_small_when_narrow_numbers_are_widened(spark):
     chunks = Chunks.of(points)
     leaders, scores = chunks.best(lambda part, _: part.coords[:, 0], 2)
     assert chunks.df.agg(F.max(F.octet_length("coords"))).first()[0] <= 1 << 20
-    assert (chunks.rows, chunks.first.ids.tolist()) == (3000, [-2999])
+    assert (chunks.rows, chunks.first.ids.tolist(), chunks.shortlist_size) == (3000, [-2999], 2048)
     assert (leaders.ids.tolist(), scores.tolist()) == ([-2995, -2988], [6.0, 6.0])
 
 
