@@ -1,45 +1,69 @@
-"""k-center clustering that may leave a given number of points uncovered, so that strays do not use up centers."""
+"""k-center clustering that may leave a given number of points uncovered, so that strays do not use up centers.
+
+All points are counted in the cells of grids whose side is a trial radius. A box is a non-empty cell with those around
+it, so it holds any ball of that radius around one of the cell's points. If k balls can cover enough points, then so
+do the k boxes that a greedy cover takes, once they are tripled. The search ends at the finest grid on which they do.
+
+Counts and box weights stay distributed. Taking a box changes the weight of fewer than 9 ** dim others, so the cover
+never gets past the k * 9 ** dim heaviest, and one task for each grid finds it from those. Only centers are collected.
+"""
+
+import math
+from itertools import product
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points
-from farflung.kernels.distances import squared_matrix
-from farflung.kernels.selection import first_centers, first_copies
+from farflung.functions.grids import cell_of, cells_around, require_grid_dim
+from farflung.functions.keys import random_bucket
+from farflung.kernels.arrays import Points, row_values, to_matrix
+from farflung.kernels.covering import cover_by_balls, cover_by_boxes
 from farflung.operators.kcenter import Centers
-from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.sampling import draw
 from farflung.plans.checkpoints import materialize
-from farflung.plans.ranking import with_running_totals
-from farflung.plans.reduction import summarize
-from farflung.settings import DEFAULT_SEED, require_positive
+from farflung.plans.ranking import top_per_group, with_running_totals
+from farflung.settings import require_positive
 
 _QUANTILE_ACCURACY = 2000
-_RADIUS_TRIALS = 10
+# A grid of level l has cells of side 2 ** l.
+_LEVELS = range(-1022, 1024)
+_LEVELS_PER_PASS = 6
+_SCALE_SAMPLE = 63
+_FAN_IN = 32
+_CENTERS = "array<struct<id: long, vec: array<double>>>"
 
 
-def k_center_with_outliers(
-    points: DataFrame, k: int, outliers: int, summary_size: int = 1536, seed: int = DEFAULT_SEED
-) -> DataFrame:
+def k_center_with_outliers(points: DataFrame, k: int, outliers: int) -> DataFrame:
     """``center_rank, id, vec, n_points, radius, cover_radius, n_outliers`` for at most ``k`` centers.
 
     All but ``n_outliers <= outliers`` points lie within ``cover_radius`` of a center, and no smaller radius does
     that for these centers. ``n_points`` and ``radius`` describe the covered points nearest to each center. These
-    figures are exact over the whole table.
+    figures are exact over the whole table, and nothing depends on its layout. Points have up to three coordinates.
 
-    The centers are chosen on a weighted summary (after Ceccarello, Pietracaprina and Pucci, 2019) of at most
-    ``summary_size`` points. Half of it is spread farthest-first, to reach sparse regions, and half is drawn at
-    random, to resolve dense ones however many strays there are.
+    The radius is at most ``8 sqrt(dim)`` times the best that any k of the points achieve, down to the resolution of
+    the coordinates. As a rule it is far nearer, because tighter covers are tried on the same cells.
     """
     require_positive(k=k)
-    if outliers < 0 or summary_size < 2 * k:
-        raise ValueError(f"need outliers >= 0 and summary_size >= 2 k, got {outliers} and {summary_size}")
+    if outliers < 0:
+        raise ValueError(f"outliers must not be negative, got {outliers}")
     points = points.select("id", "vec")
-    summary, weights = _weighted_summary(points, summary_size // 2, seed)
-    centers = Centers.of(summary[_densest_cover(summary.coords, weights, k, outliers)]) if len(summary) else Centers()
+    rows = points.count()
+    tight, safe, bound = _search_grids(points, k, max(rows - outliers, 1)) if rows else (Centers(), Centers(), 0.0)
+    for centers in (tight, safe):
+        assigned, cover_radius, n_outliers = _measure(points, centers, rows, outliers)
+        if cover_radius <= bound:
+            break
+
+    covered = assigned.where(F.col("dist") <= cover_radius).groupBy("center_rank")
+    clusters = covered.agg(F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("radius"))
+    report = centers.to_frame(points.sparkSession).drop("gap").join(clusters, "center_rank")
+    return report.withColumns({"cover_radius": F.lit(cover_radius), "n_outliers": F.lit(n_outliers).cast("long")})
+
 
-    rows = int(weights.sum())
+def _measure(points: DataFrame, centers: Centers, rows: int, outliers: int) -> tuple[DataFrame, float, int]:
+    """``center_rank, dist`` of every point, the least radius that leaves out no more than allowed, and how many."""
     below_cut = max(0.0, 1 - (outliers + 1) / max(rows, 1) - 2 / _QUANTILE_ACCURACY)
     assigned = materialize(
         centers.assign(points).select("center_rank", "dist"),
@@ -49,59 +73,66 @@ def k_center_with_outliers(
     tail = assigned.df.where(F.col("dist") >= (assigned.metrics["floor"] or 0.0)).groupBy("dist").count()
     ranked, _ = with_running_totals(tail, [F.desc("dist")], this_far=F.col("count"))
     cut = ranked.selectExpr("dist", "this_far - count AS beyond").where(F.col("beyond") <= outliers)
-    cover_radius, n_outliers = cut.orderBy("dist").first() or (0.0, 0)
-
-    covered = assigned.df.where(F.col("dist") <= cover_radius).groupBy("center_rank")
-    clusters = covered.agg(F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("radius"))
-    report = centers.to_frame(points.sparkSession).drop("gap").join(clusters, "center_rank")
-    return report.withColumns({"cover_radius": F.lit(cover_radius), "n_outliers": F.lit(n_outliers).cast("long")})
-
-
-def _weighted_summary(points: DataFrame, half: int, seed: int) -> tuple[Points, np.ndarray]:
-    """Distinct stand-ins, and how many points of the table are nearest to each."""
-
-    def spread_out(part: Points) -> list[int]:
-        return sorted(first_centers(part, half))
-
-    spread = Points.of(summarize(points, [], spread_out, size=8 * half).toArrow().sort_by("id"))
-    if not len(spread):
-        return spread, np.zeros(0)
-    summary = spread + draw(points, half, seed)
-    summary = summary[first_copies(summary.coords, 1)]
-    numbered = Points(np.arange(len(summary)), summary.coords)
-    counts = assign_to_centers(points, numbered).groupBy("center_id").count().toArrow()
-    return summary, np.bincount(counts["center_id"].to_numpy(), counts["count"].to_numpy(), len(summary))
-
-
-def _densest_cover(coords: np.ndarray, weights: np.ndarray, k: int, outliers: int) -> list[int]:
-    """Greedy covering by the heaviest balls (Charikar et al., 2001), with the radius found by bisection.
-
-    Clearing three times the radius around each ball gives the known factor of 3 on the summary; clearing just the
-    ball often does better. Both are tried, and the choice with the smallest actual radius is kept.
-    """
-    distances = np.sqrt(squared_matrix(coords, coords))
-    radii = np.sort(distances, axis=None)[np.geomspace(len(coords), distances.size, 2**_RADIUS_TRIALS).astype(int) - 1]
-
-    def cover(radius: float, clearance: float) -> list[int]:
-        inside, left, picks = distances <= radius, weights.copy(), []
-        gain = left @ inside
-        while len(picks) < k and left.any():
-            picks.append(int(gain.argmax()))
-            cleared = (distances[picks[-1]] <= clearance * radius) & (left > 0)
-            gain -= left[cleared] @ inside[cleared]
-            left[cleared] = 0
-        return picks
-
-    def achieved(picks: list[int]) -> float:
-        nearest = distances[picks].min(axis=0)
-        order = np.argsort(-nearest)
-        return nearest[order[np.cumsum(weights[order]) > outliers]].max(initial=0.0)
-
-    trials = []
-    for clearance in (1.0, 3.0):
-        low, high = 0, len(radii)
-        while low < high:
-            middle = (low + high) // 2
-            trials.append(cover(radii[middle], clearance))
-            low, high = (low, middle) if achieved(trials[-1]) <= clearance * radii[middle] else (middle + 1, high)
-    return min(trials, key=achieved)
+    return assigned.df, *(cut.orderBy("dist").first() or (0.0, 0))
+
+
+def _search_grids(points: DataFrame, k: int, needed: int) -> tuple[Centers, Centers, float]:
+    """The most promising centers, centers that are sure to cover the needed points, and a radius that they do it in."""
+    # A few points suggest where to begin; the search goes wherever the counts lead it.
+    scouts = draw(points, _SCALE_SAMPLE).coords
+    dim = scouts.shape[1]
+    require_grid_dim(dim)
+    scale = math.frexp(np.median(np.abs(scouts / 2 - np.median(scouts / 2, axis=0))) / k ** (1 / dim))[1]
+    too_fine, enough, trials = _LEVELS[0] - 1, _LEVELS[-1] + 1, {}
+    wanted = {min(max(scale + step, _LEVELS[0]), _LEVELS[-1]) for step in range(-1, 4)}
+    while levels := sorted(level for level in wanted if level in _LEVELS and level not in trials):
+        trials |= _try_grids(points, dim, levels, k, needed)
+        enough = min((level for level in trials if trials[level]["cleared"] >= needed), default=enough)
+        too_fine = max((level for level in trials if level < enough), default=too_fine)
+        if enough - too_fine <= _LEVELS_PER_PASS:
+            # One grid more than the search needs, since a finer one places the centers better.
+            wanted = range(too_fine - 1, enough)
+        else:
+            steps = [step for step in (3, 6, 9, 12, (enough - too_fine) // 2) if step < enough - too_fine]
+            wanted = {enough - step if enough <= scale else too_fine + step for step in steps}
+
+    best = min(trials, key=lambda level: (trials[level]["radius"] + 2.0**level / 2, level))
+    return Centers.of(trials[best]["tight"]), Centers.of(trials[enough]["safe"]), 4 * math.sqrt(dim) * 2.0**enough
+
+
+def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: int) -> dict[int, dict]:
+    """Both kinds of cover on the grid of each level."""
+
+    def covers(boxes: pa.Table) -> pa.Table:
+        boxes, level = boxes.sort_by("place").combine_chunks(), boxes["level"][0].as_py()
+        side, near = 2.0**level, boxes["near"].chunk(0)
+        corners, members = (to_matrix(cells) / side for cells in (boxes["box"].chunk(0), near.flatten().field("cell")))
+        in_box, weights = near.value_parent_indices().to_numpy(), near.flatten().field("n").to_numpy()
+        safe, cleared = cover_by_boxes(corners, in_box, members, weights, k)
+        radius, tight = cover_by_balls(Points.of(boxes), boxes["n"].to_numpy(), side, k, needed) or (math.inf, safe)
+        safe, tight = (boxes.select(["id", "vec"]).take(picks).to_pylist() for picks in (safe, tight))
+        return pa.Table.from_pylist([dict(level=level, cleared=cleared, radius=radius, safe=safe, tight=tight)])
+
+    schema = f"level long, cleared long, radius double, safe {_CENTERS}, tight {_CENTERS}"
+    found = _heaviest_boxes(points, dim, levels, k * 9**dim).groupBy("level").applyInArrow(covers, schema).toArrow()
+    return {row[0]: dict(zip(found.column_names, row)) for row in zip(*(row_values(c.combine_chunks()) for c in found))}
+
+
+def _heaviest_boxes(points: DataFrame, dim: int, levels: list[int], count: int) -> DataFrame:
+    """``level, place, box, near``, with the first point (``id, vec``) and the ``n`` of each box's middle cell."""
+    side = F.pow(2.0, "level")
+    gridded = points.withColumn("level", F.explode(F.lit(levels))).withColumn("cell", cell_of("vec", dim, side))
+    axes = [F.col("cell")[axis].alias(f"axis{axis}") for axis in range(dim)]
+    first = F.array(*(F.min_by(F.col("vec")[axis], "id") for axis in range(dim))).alias("vec")
+    counted = gridded.groupBy("level", *axes).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), first)
+    cells = materialize(counted.withColumn("cell", F.array(*(f"axis{axis}" for axis in range(dim)))))
+
+    spread = cells.df.withColumn("box", F.explode(cells_around("cell", side, product((-1, 0, 1), repeat=dim))))
+    middle = F.expr("first(struct(id, vec, n)) FILTER (WHERE cell = box)").alias("middle")
+    near = F.collect_list(F.struct("cell", "n")).alias("near")
+    boxes = spread.groupBy("level", "box").agg(F.sum("n").alias("weight"), near, middle).dropna(subset="middle")
+    boxes, order = boxes.select("level", "box", "weight", "near", "middle.*"), [F.desc("weight"), "id"]
+    lists = cells.rows // count
+    while (lists := lists // _FAN_IN) > 1:
+        boxes = top_per_group(boxes, ["level", random_bucket(lists, lists, "id")], order, count, "place")
+    return top_per_group(boxes.repartition(2 * len(levels), "level"), ["level"], order, count, "place")
