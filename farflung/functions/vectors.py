@@ -18,11 +18,16 @@ def is_point(vec: Column | str, dim: int | None = None) -> Column:
     return F.coalesce(sized & finite, F.lit(False))
 
 
-def distance(a: str, b: str, dim: int) -> Column:
-    """The Euclidean distance between two vector columns, with the squares summed in coordinate order."""
+def squared_distance(a: str, b: str, dim: int) -> Column:
+    """The squared differences between two vector columns, summed in coordinate order."""
     if not 0 < dim <= _UNROLLED_DIMENSIONS:
-        return F.expr(f"sqrt(aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0d, (s, x) -> s + x))")
-    return F.sqrt(F.expr(" + ".join(f"pow(get({a}, {axis}) - get({b}, {axis}), 2)" for axis in range(dim))))
+        return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> (x - y) * (x - y)), 0d, (s, x) -> s + x)")
+    return F.expr(" + ".join(f"pow(get({a}, {axis}) - get({b}, {axis}), 2)" for axis in range(dim)))
+
+
+def distance(a: str, b: str, dim: int) -> Column:
+    """The Euclidean distance between two vector columns."""
+    return F.sqrt(squared_distance(a, b, dim))
 
 
 def mean_vector(vec: str, dim: int) -> Column:

@@ -11,7 +11,7 @@ from farflung.incremental.classes import upsert_labels
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets
 from farflung.incremental.words import merge_word_counts
-from farflung.jobs import class_count, clustering, diameter, diversity, word_stats
+from farflung.jobs import class_count, clustering, diameter, diversity, isolation, word_stats
 from farflung.jobs.report import Stopwatch
 from farflung.operators import classes, words
 from farflung.operators.points import as_points
@@ -32,7 +32,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report. Wrong arguments end with a usage message before Spark starts."""
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
-    for define in (_word_stats, _class_count, _diameter, _diversity, _cluster, _ingest, _merge, _stream, _report):
+    programs = (_word_stats, _class_count, _diameter, _diversity, _cluster, _isolate)
+    for define in (*programs, _ingest, _merge, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
             help=define.__doc__,
@@ -51,7 +52,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _word_stats(command: argparse.ArgumentParser) -> Callable:
     """Count the documents and distinct words of text files, and average the words' lengths."""
-    command.add_argument("K", type=_positive, help="number of partitions or random keys")
+    command.add_argument("K", type=_positive, help="number of partitions or random keys; the direct mode uses neither")
     command.add_argument("path", help=_PATH_HELP)
     command.add_argument("--mode", choices=words.COUNTING_MODES, default="direct")
     return lambda spark, given: word_stats.run(spark, given.path, given.K, given.mode).lines()
@@ -98,6 +99,21 @@ def _cluster(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _isolate(command: argparse.ArgumentParser) -> Callable:
+    """Store a point table without its isolated points, quarantine those, and measure the diameter of the rest."""
+    command.add_argument("table", help="a Parquet table with point_id and vec")
+    command.add_argument("target", help=_TARGET_HELP)
+    command.add_argument("radius", type=float, help="distance up to which two points are neighbours")
+    command.add_argument("neighbors", type=_positive, help="number of neighbours that a kept point must have")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        rows = spark.read.parquet(given.table)
+        return isolation.run(rows, given.target, given.dim, given.radius, given.neighbors).lines()
+
+    return run
+
+
 def _ingest(command: argparse.ArgumentParser) -> Callable:
     """Load text files into a stored table of numbered lines, with the malformed ones in a quarantine."""
     command.add_argument("kind", choices=["documents", "records", "points"])

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.jobs import clustering
+from farflung.jobs import clustering, isolation
 from farflung.operators import clusters, coresets, kcenter, means, neighbors, outliers, silhouette
 from farflung.plans.checkpoints import scratch_folder
 from farflung.plans.chunks import Chunks
@@ -83,6 +83,12 @@ def k_center_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.run(rows, scratch_folder(spark, "clustering"), k=24, dim=FEATURE_DIM).table
 
 
+def isolated_points_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every map point as stored, set aside if under ten others lie within 2 km, and the diameter of the kept ones."""
+    rows = read_table(spark, folder, "map_points")
+    return isolation.run(rows, scratch_folder(spark, "isolation"), MAP_DIM, radius=2.0, min_neighbors=10).table
+
+
 def cluster_majority_class(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent class, and its share, in the clusters around 48 farthest-first centers."""
     points = feature_points(spark, folder, "label")

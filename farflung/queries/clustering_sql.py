@@ -34,3 +34,16 @@ NEAREST_CLASS_MEAN = f"""
     SELECT point_id, p.label, m.label AS predicted_label, sqrt({squared_sql("p", "m", 32)}) AS dist
     FROM {_FEATURES} p, means m QUALIFY row_number() OVER (PARTITION BY point_id ORDER BY dist, m.label) = 1
 """
+
+ISOLATED_POINTS = f"""
+    WITH counted AS MATERIALIZED (
+             SELECT a.point_id, any_value(a.vec) AS vec, count(*) - 1 AS n
+             FROM ({points_of("map_points", 2)}) a, ({points_of("map_points", 2)}) b
+             WHERE b.vec[1] BETWEEN a.vec[1] - 3 AND a.vec[1] + 3 AND {squared_sql("a", "b", 2)} <= 4
+             GROUP BY a.point_id),
+         kept AS MATERIALIZED (SELECT DISTINCT vec[1] AS x, vec[2] AS y FROM counted WHERE n >= 10)
+    SELECT point_id, n < 10 AS isolated, if(n < 10, n::INT, NULL) AS n_neighbors,
+           (SELECT coalesce(sqrt(max((a.x - b.x) * (a.x - b.x) + (a.y - b.y) * (a.y - b.y))), 0)
+            FROM kept a, kept b) AS kept_diameter
+    FROM counted
+"""

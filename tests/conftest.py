@@ -43,6 +43,8 @@ def spark(tmp_path_factory) -> SparkSession:
 @pytest.fixture(scope="session")
 def sample_folder() -> str:
     """The sample tables. TEST_TABLES may name another of the folders under TEST_DATA_DIR."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return os.path.join(os.environ["TEST_DATA_DIR"], os.environ.get("TEST_TABLES", "sf0.01"))
 
 

@@ -1,15 +1,18 @@
 """The whole programs, through their command line. The malformed lines are made up for the tests."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
-from farflung.jobs import clustering, diversity
+from farflung.jobs import class_count, clustering, diversity
 from farflung.jobs.cli import main
+from farflung.plans.checkpoints import materialize, shared_folder
 from farflung.settings import Limit
+from farflung.sources.files import list_names
 from farflung.sources.store import Store
 from tests import brute_force as plain
-from tests.helpers import assert_rows, frame, shaped_points
+from tests.helpers import assert_rows, frame, plan_of, shaped_points
 
 RECTANGLE = "0,0,1\n6,0,1\n6,8,1\n0,8,1\n3,4,1\n0,0,1\nx,y,z\n"
 POINT_ROWS = "point_id bigint, vec array<double>"
@@ -49,6 +52,31 @@ def test_class_count(run, mode):
     ]
 
 
+def test_class_count_reads_its_files_once(run, monkeypatch):
+    reading, storing = Mock(wraps=class_count.read_lines), Mock(wraps=materialize)
+    monkeypatch.setattr(class_count, "read_lines", reading)
+    monkeypatch.setattr(class_count, "materialize", storing)
+    assert "Malformed lines: 1" in run("class-count 2 FILE", "1 fig\noops\n")
+    plan = plan_of(storing.call_args.args[0])
+    assert reading.call_count == storing.call_count == plan.count("FileScan") == 1 and "InMemoryRelation" not in plan
+
+
+@pytest.mark.parametrize("command", ["diameter FILE 2", "diversity FILE 2 2"])
+def test_point_programs_leave_no_checkpoints(spark, run, command):
+    before = list_names(spark, shared_folder(spark))
+    run(command, RECTANGLE)
+    assert list_names(spark, shared_folder(spark)) == before
+
+
+def test_isolate(spark, run, tmp_path):
+    rows = [(1, [0.0, 0.0], "a"), (2, [3.0, 4.0], None), (3, [9.0, 4.0], "c"), (4, [1.0], "d")]
+    frame(spark, rows, f"{POINT_ROWS}, note string").write.parquet(str(tmp_path / "table"))
+    printed = run(f"isolate {tmp_path}/table {tmp_path}/out 5 1")
+    assert [line.rpartition(" ")[2] for line in printed] == ["2", "1", "1", "5.0"]
+    assert_rows(Store(spark, str(tmp_path / "out")).read("kept"), rows[:2])
+    assert_rows(Store(spark, str(tmp_path / "out")).read("quarantine"), [(*rows[2], 0)])
+
+
 def test_diameter(run):
     printed = run("diameter FILE 6", RECTANGLE)
     assert printed[:3] == ["Points: 6", "Malformed lines: 1", "k: 6"]
@@ -159,3 +187,19 @@ def test_clustering_resumes_on_the_same_rows_only(spark, tmp_path, set_limits, m
     )
     assert_rows(Store(spark, target).read("centers").select("id", "gap"), plain.k_center(points, 8).items())
     assert "Centers: 2, of which 0 from an earlier run" in clustering.run(rows.limit(9), target, k=2, dim=2).lines()
+
+
+def test_a_stop_in_the_membership_write_loses_no_center(spark, tmp_path, monkeypatch):
+    rows, replace = frame(spark, shaped_points("cloud", 500, 2).items(), POINT_ROWS), Store.replace
+
+    def stop_at_memberships(store, table, *arguments):
+        if table == "memberships":
+            raise OSError("stopped on purpose")
+        return replace(store, table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="stopped on purpose"):
+        patch.setattr(Store, "replace", stop_at_memberships)
+        clustering.run(rows, str(tmp_path), k=24, dim=2)
+    monkeypatch.delattr(clustering, "traverse")
+    report = clustering.run(rows, str(tmp_path), k=24, dim=2)
+    assert "Centers: 24, of which 24 from an earlier run" in report.lines() and report.table.count() == 500

@@ -52,6 +52,7 @@ STATEMENTS = {
     clustering.assign_to_centers: clustering_sql.NEAREST_SITE,
     clustering.worst_served_points: clustering_sql.WORST_SERVED_POINTS,
     clustering.site_cluster_summary: clustering_sql.SITE_CLUSTER_SUMMARY,
+    clustering.isolated_points_job: clustering_sql.ISOLATED_POINTS,
     clustering.nearest_center_classifier: clustering_sql.NEAREST_CLASS_MEAN,
 }
 
