@@ -27,10 +27,11 @@ _PHRASES = """
 _DECOYS = """
     {thing} | the {thing} | is {thing} | by {thing} | in {thing} | at {thing} | to {thing} | of {thing} | Note: {thing}
     the {thing} License | however, {thing} | {number} | is {number} | at {number} | order {number} | page {number}
-    order number {number} | version {number} | ISBN {number} | total: {number} | {code} | "{code}" | ref={code}
+    order number {number} | version {number} | ISBN {number} | total: {number} | {code} | "{code}" | ref={code} | {amount}
 """
-_HARMLESS = ("thing", "number", "code")
+_HARMLESS = ("thing", "number", "amount", "code")
 _ECHO_SHARE = 0.1
+_SHOUTED_SHARE = 0.15
 
 # The forms of numbers; a 9 stands for any digit.
 _NUMBER_FORMS = {
@@ -78,9 +79,11 @@ def _mentions(phrase: str, draw: random.Random) -> Iterator[_Pieces]:
 
     yield in_sentence(before, value, after)
     for _ in range(draw.choice((0, 0, 1, 2, 4))):
-        yield in_sentence("", draw.choice([value, *value.split()]) if slot in ("name", "thing") else value, "")
+        part = draw.choice([value, *value.split()]) if slot in ("name", "thing") else value
+        yield in_sentence("", part.upper() if draw.random() < _SHOUTED_SHARE else part, "")
     if not kind and draw.random() < _ECHO_SHARE:
-        yield [(value + draw.choice((" ", ". ", ".\n", ", ")), None)] * draw.randint(3, 12)
+        echo = draw.choice((value, value[:2], value[:1])) + draw.choice((" ", " ", ". ", ".\n", ", "))
+        yield [(echo, None)] * draw.randint(3, 12)
 
 
 def _invent(slot: str, draw: random.Random) -> str:
@@ -91,6 +94,8 @@ def _invent(slot: str, draw: random.Random) -> str:
         return re.sub("9", lambda _: draw.choice(string.digits), draw.choice(_NUMBER_FORMS[slot]))
     if slot == "address":
         return f"{draw.randint(1, 10 ** draw.randint(1, 4))} {capitalised(2)} {draw.choice(_STREETS)}"
+    if slot == "amount":
+        return f"{_invent('number', draw)} {capitalised(2)}"
     if slot == "code":
         return draw.randbytes(draw.randint(2, 20)).hex()
     return capitalised(2 if slot == "name" else 3)
