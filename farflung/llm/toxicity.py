@@ -1,8 +1,8 @@
 """Toxicity by a classifier chain (Read and others, 2011).
 
-There is one logistic regression for each category. It sees a text's words and stems, and the probabilities that the
-earlier links gave. Those inputs are predicted out of fold during training, by models that have not seen the row, so
-a later link learns how far they can be trusted on new texts.
+There is one logistic regression for each category. It sees a text's words, stems and punctuation, and the
+probabilities that the earlier links gave. Those inputs are predicted out of fold during training, by models that have
+not seen the row, so a later link learns how far they can be trusted on new texts.
 """
 
 from collections.abc import Sequence
@@ -127,13 +127,16 @@ def predict_chain(chain: Chain, texts: pa.Array) -> pa.StructArray:
 
 
 def _terms(texts: pa.Array, vocabulary: np.ndarray | None = None) -> Terms:
-    """32-bit hashes of the lower-case words and their stems, weighted by count and, gently, against length."""
+    """32-bit hashes of lower-case words, stems and runs of punctuation, weighted by count and against length."""
     words = tokens.split_words(pc.utf8_lower(texts), ALPHANUMERIC)
     rows, lengths = np.repeat(np.arange(len(texts)), words.counts), words.ends - words.starts
     found = [(rows, words.hashes())]
     for size in _STEM_BYTES:
         longer = np.flatnonzero(lengths > size)
         found.append((rows[longer], tokens.combine(words.packed(words.starts[longer], size), size)))
+    gaps = np.minimum(np.append(words.starts, len(words.data))[1:], words.text_offsets[rows + 1] - 1) - words.ends
+    marked = np.flatnonzero(gaps > 2)
+    found.append((rows[marked], tokens.combine(words.packed(words.ends[marked], 3), 0)))
     rows, hashes = map(np.concatenate, zip(*found))
     hashes = (hashes >> np.uint64(32)).astype(np.uint32)
     wanted = slice(None) if vocabulary is None else np.asarray(pc.is_in(hashes, pa.array(vocabulary)))
