@@ -1,14 +1,15 @@
 """BagMinHash, connected components and near-duplicate classes."""
 
 import random
-from collections import Counter
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from farflung.llm import bagminhash, linking
+from farflung.llm import bagminhash, linking, queries
 from farflung.llm.components import merge_classes, no_classes
 from farflung.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from farflung.settings import Limit
@@ -32,10 +33,12 @@ def shingles(text: str | None, width: int = 5) -> Counter:
 
 def classes_of(rows: list[tuple]) -> list[list[tuple]]:
     bags, labels = [shingles(text) for _, text in rows], list(range(len(rows)))
-    sizes = [counted.total() for counted in bags]
-    for a, b in combinations(sorted(labels, key=sizes.__getitem__), 2):
-        shared = (bags[a] & bags[b]).total()
-        if shared and 5 * shared >= 4 * (sizes[a] + sizes[b] - shared):
+    holders = defaultdict(list)
+    for place, counted in enumerate(bags):
+        for shingle in counted:
+            holders[shingle].append(place)
+    for a, b in {pair for places in set(map(tuple, holders.values())) for pair in combinations(places, 2)}:
+        if 5 * (bags[a] & bags[b]).total() >= 4 * (bags[a] | bags[b]).total():
             labels = [labels[a] if label == labels[b] else label for label in labels]
     return [[row for row, label in zip(rows, labels) if label == wanted] for wanted in set(labels)]
 
@@ -44,9 +47,12 @@ def least_id(members: list[tuple]) -> int | None:
     return min((doc_id for doc_id, _ in members if doc_id is not None), default=None)
 
 
+def memberships(rows: list[tuple]) -> Counter:
+    return Counter((doc_id, least_id(members), len(members)) for members in classes_of(rows) for doc_id, _ in members)
+
+
 def assert_classes(spark, rows: list[tuple]) -> None:
-    expected = [(doc_id, least_id(members), len(members)) for members in classes_of(rows) for doc_id, _ in members]
-    assert Counter(rows_of(near_duplicate_classes(with_clashes(documents(spark, rows))))) == Counter(expected)
+    assert Counter(rows_of(near_duplicate_classes(with_clashes(documents(spark, rows))))) == memberships(rows)
 
 
 def mixed_corpus() -> list[tuple]:
@@ -120,3 +126,8 @@ def test_exactly_one_row_of_each_class_stays(spark):
 @pytest.mark.parametrize("given", [[], [(1, None), (2, None), (3, "alone")]])
 def test_nothing_to_link(spark, given):
     assert_classes(spark, given)
+
+
+def test_the_report_matches_brute_force(spark, sample_folder):
+    rows = rows_of(pq.read_table(f"{sample_folder}/documents.parquet", columns=["doc_id", "text"]))
+    assert Counter(rows_of(queries.near_duplicates(spark, sample_folder))) == memberships(rows)
