@@ -5,9 +5,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import join_side
+from farflung.llm.frames import checkpointed, join_side
 from farflung.plans.arrow import Batches, map_batches
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.checkpoints import Materialized
 from farflung.settings import Limit
 
 
@@ -35,11 +35,11 @@ def merge_classes(classes: Materialized, links: DataFrame) -> Materialized:
     while (crossing := _between_classes(links, classes)).rows:
         links, last = crossing.df, crossing.size <= Limit.BLOCK_BYTES.of(links)
         if last:
-            hooks = materialize(map_batches(links.coalesce(1), _hook_block, "node long, root long"))
+            hooks = checkpointed(map_batches(links.coalesce(1), _hook_block, "node long, root long"))
         else:
-            hooks = _flatten(materialize(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
+            hooks = _flatten(checkpointed(links.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("root"))))
         moved = with_root(classes.df, hooks, "root", "root")
-        classes = materialize(moved.unionByName(hooks.df)) if classes.rows else hooks
+        classes = checkpointed(moved.unionByName(hooks.df)) if classes.rows else hooks
         if last:
             break
     return classes
@@ -66,13 +66,13 @@ def _hook_block(batches: Batches) -> Batches:
 def _between_classes(links: DataFrame, classes: Materialized) -> Materialized:
     """The links whose ends have different roots, from the larger root to the smaller."""
     roots = with_root(with_root(links, classes, "a", "a"), classes, "b", "b")
-    return materialize(roots.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "a > b")
+    return checkpointed(roots.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")), "a > b")
 
 
 def _flatten(forest: Materialized) -> Materialized:
     while True:
         jumped = with_root(forest.df.withColumnRenamed("root", "parent"), forest, "parent", "root")
-        stored = materialize(jumped, moved=F.count_if(F.col("root") != F.col("parent")))
+        stored = checkpointed(jumped, moved=F.count_if(F.col("root") != F.col("parent")))
         forest = Materialized(stored.df.drop("parent"), forest.rows, forest.size, {})
         if not stored.metrics["moved"]:
             return forest

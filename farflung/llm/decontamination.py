@@ -94,7 +94,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFr
         F.collect_list(F.struct("first", "length")).alias("places"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items"),
     )
-    joined, entry = look_up(docs, materialize(hits), "left", key=digest)
+    joined, entry = look_up(docs, join_side(materialize(hits)), "left", key=digest)
     overlap = call_on_texts(_from_places, _OVERLAP, "text", F.col(entry)["places"], F.col(entry)["items"])
     return joined, overlap, [entry]
 

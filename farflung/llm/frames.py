@@ -2,18 +2,20 @@
 
 import operator
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from dataclasses import replace
 from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
 from farflung.llm.tokens import run_starts
 from farflung.plans.arrow import arrow_call
-from farflung.plans.checkpoints import Materialized, row_bytes
+from farflung.plans.checkpoints import Materialized, materialize, row_bytes
 from farflung.settings import DEFAULT_SEED, Limit
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory and suits its caches.
@@ -25,6 +27,8 @@ _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 _HASHED_ROW_BYTES = 160
 
 _SMALL_BYTES_PER_CORE = 4 << 20
+_TASK_BYTES = 8 << 20
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def text_slices(*columns: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
@@ -66,6 +70,13 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
+def checkpointed(df: DataFrame, where: str = "true", **metrics: Column) -> Materialized:
+    """``materialize``, read back in as many tasks as its size warrants: a narrow table of a wide job has tiny parts."""
+    stored = materialize(df, where, **metrics)
+    tasks = max(2 * df.sparkSession.sparkContext.defaultParallelism, stored.size // _TASK_BYTES)
+    return replace(stored, df=stored.df.coalesce(tasks))
+
+
 def join_side(table: Materialized) -> DataFrame:
     """A checkpointed table as the lookup side of a join: broadcast if it is measured to fit, else shuffled.
 
@@ -76,14 +87,25 @@ def join_side(table: Materialized) -> DataFrame:
     return F.broadcast(table.df) if fits else table.df.hint("merge")
 
 
-def look_up(df: DataFrame, table: Materialized, how: str, **keys: Column) -> tuple[DataFrame, str]:
+def look_up(df: DataFrame, table: DataFrame, how: str, **keys: Column) -> tuple[DataFrame, str]:
     """Join to ``df`` the rows of ``table`` whose columns equal the ``keys``, null matching null.
 
     The row arrives as one struct under a spare name, which is returned too, so no column of ``df`` can clash.
     """
     name = spare_name(df, "entry")
     condition = reduce(operator.and_, (value.eqNullSafe(F.col(name)[key]) for key, value in keys.items()))
-    return df.join(join_side(table).select(F.struct("*").alias(name)), condition, how), name
+    return df.join(table.select(F.struct("*").alias(name)), condition, how), name
+
+
+@contextmanager
+def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop the shuffle files of each job of the block when it ends, as it may after a checkpoint."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP, before)
 
 
 def spread_if_small(df: DataFrame) -> DataFrame:

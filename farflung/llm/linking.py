@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from farflung.llm.bagminhash import Similarity, overlap_matrix, shingle_bags
 from farflung.llm.components import block_roots, merge_classes, no_classes, with_root
-from farflung.llm.frames import call_on_texts, join_side
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.llm.frames import call_on_texts, checkpointed, join_side
+from farflung.plans.checkpoints import Materialized
 from farflung.plans.ranking import top_per_group
 from farflung.settings import Limit
 
@@ -46,11 +46,11 @@ def link_texts(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, similarit
 
     for turn in count():
         placed = _in_cells(entries, classes, turn)
-        members = materialize(placed.groupBy("cell", "node").agg(F.min("order").alias("order")).join(nodes, "node"))
+        members = checkpointed(placed.groupBy("cell", "node").agg(F.min("order").alias("order")).join(nodes, "node"))
         if not members.rows:
             return classes
         shapes = members.df.groupBy("cell").agg(blocks.alias("blocks"), F.ceil(F.count("*") / blocks).alias("quota"))
-        split = materialize(shapes, "blocks > 1", crowded=F.count_if(is_crowded))
+        split = checkpointed(shapes, "blocks > 1", crowded=F.count_if(is_crowded))
         sized = members.df.join(join_side(split), "cell", "left").fillna({"blocks": 1})
         sized = sized.withColumn("block", F.pmod(F.xxhash64("node"), "blocks"))
         if not split.metrics["crowded"]:
@@ -58,16 +58,16 @@ def link_texts(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, similarit
 
         crowd = sized.where(is_crowded)
         ranked = top_per_group(crowd, ["cell"], ["order", "node"], block_texts, "place")
-        pivots = materialize(ranked.where("place <= quota").withColumn("block", F.lit(-1)))
+        pivots = checkpointed(ranked.where("place <= quota").withColumn("block", F.lit(-1)))
         seats = _meeting_all(sized.where(~is_crowded)).union(_meeting_all(pivots.df)).union(_seats(crowd, F.lit(-1)))
         classes = merge_classes(classes, _verify(seats, texts, similarity))
         if turn == 0:
-            crowd_texts = materialize(_with_texts(crowd.select("node", "digest").distinct(), texts)).df
+            crowd_texts = checkpointed(_with_texts(crowd.select("node", "digest").distinct(), texts)).df
             texts, entries = crowd_texts.drop("node"), _by_rarest_shingles(crowd_texts, similarity)
         else:
             entries = placed.join(join_side(split).where(is_crowded), "cell", "left_semi")
             entries = entries.join(join_side(pivots), ["cell", "node"], "left_anti")
-        entries = materialize(entries.select("bucket", "node", "size", "reach")).df
+        entries = checkpointed(entries.select("bucket", "node", "size", "reach")).df
 
 
 def _in_cells(entries: DataFrame, classes: Materialized, turn: int) -> DataFrame:
@@ -83,7 +83,7 @@ def _in_cells(entries: DataFrame, classes: Materialized, turn: int) -> DataFrame
         F.min("size").alias("least"),
         F.max("reach").alias("most"),
     )
-    unsettled = materialize(census.where("mixed AND least <= most"))
+    unsettled = checkpointed(census.where("mixed AND least <= most"))
     # A text with few shingles of its own tends to absorb others, and without its outsiders a bucket is settled.
     order = F.col("size") - F.col("reach") if turn % 2 else F.col("root") == F.col("typical")
     joined = rooted.join(join_side(unsettled), "bucket").where("reach >= least AND size <= most")
@@ -103,7 +103,7 @@ def _seats(members: DataFrame, partner: Column) -> DataFrame:
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Add its ``text`` to each of the distinct nodes. Copies of a text are dropped ahead of the shuffle."""
-    return texts.join(join_side(materialize(nodes)), "digest").dropDuplicates(["node"])
+    return texts.join(join_side(checkpointed(nodes)), "digest").dropDuplicates(["node"])
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -128,9 +128,9 @@ def _by_rarest_shingles(texts: DataFrame, similarity: Similarity) -> DataFrame:
     that has too many shingles of its own gets no entry at all.
     """
     numbered = call_on_texts(partial(_numbered_shingles, similarity), "array<long>", "text")
-    listed = materialize(texts.select("node", numbered.alias("all")).withColumn("size", F.size("all").cast("long"))).df
+    listed = checkpointed(texts.select("node", numbered.alias("all")).withColumn("size", F.size("all").cast("long"))).df
     shingles = listed.select("node", "size", F.explode("all").alias("bucket"))
-    shared = materialize(shingles.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
+    shared = checkpointed(shingles.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1"))
     rest = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("texts"), "bucket")).cast("long")
     ranked = shingles.join(join_side(shared), "bucket").withColumn("rest", rest)
     numerator, denominator = similarity.least_overlap

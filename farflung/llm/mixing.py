@@ -9,13 +9,13 @@ from one permutation of its blocks after another.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_order
 from farflung.llm.frames import join_side, look_up, spare_name
 from farflung.llm.tokens import SPACED_WORD
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_on
 from farflung.settings import DEFAULT_SEED, require_positive
 
@@ -69,9 +69,9 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = DE
 
     drawn = spare_name(docs, "draw")
     worded = docs.where(F.col("text").rlike(SPACED_WORD)).withColumn(drawn, draw).withColumn("n_tokens", n_tokens)
-    weighted, source = look_up(worded, sources, "inner", source=F.col("source"))
+    weighted, source = look_up(worded, join_side(sources), "inner", source=F.col("source"))
     block = F.pmod(drawn, F.col(source)["blocks"])
-    uses, slot = look_up(weighted, schedule, "inner", source=F.col("source"), block=block)
+    uses, slot = look_up(weighted, join_side(schedule), "inner", source=F.col("source"), block=block)
     added = {name: F.col(source)[name] for name in ("exponent", "weight")}
     added |= {name: F.col(slot)[name] for name in ("epoch", "block", "position")}
     return uses.where(F.col(drawn) <= F.col(slot)["last_draw"]).withColumns(added).drop(drawn, source, slot)

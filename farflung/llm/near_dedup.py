@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from farflung.llm import bagminhash, tokens
 from farflung.llm.bagminhash import Similarity
 from farflung.llm.components import with_root
-from farflung.llm.frames import call_on_texts, join_side, look_up, spare_name
+from farflung.llm.frames import call_on_texts, checkpointed, join_side, look_up, spare_name
 from farflung.llm.linking import link_texts
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.checkpoints import Materialized
 from farflung.plans.ranking import top_per_group
 
 
@@ -44,7 +44,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Ties go to the text with the smallest digest, and among rows equal in id and text to any one.
     """
     _, groups = _classify(docs, similarity)
-    joined, entry = look_up(docs, groups, "left", digest=_digest())
+    joined, entry = look_up(docs, join_side(groups), "left", digest=_digest())
     group = F.col(entry)
     leads = group["leads"] & F.col("doc_id").eqNullSafe(group["class_id"])
     kept = joined.where(group.isNull() | (leads & ~group["tied"]))
@@ -63,8 +63,8 @@ def _classify(docs: DataFrame, similarity: Similarity) -> tuple[DataFrame, Mater
     """The id and the digest of every row, and a row for each digest in a class of several documents."""
     texts = docs.select("doc_id", _digest().alias("digest"), "text")
     bands = call_on_texts(partial(_sign, similarity), "array<long>", "text")
-    signed = materialize(texts.withColumns({"bytes": F.octet_length("text"), "bands": bands}).drop("text")).df
-    nodes = materialize(_distinct_texts(signed.where(F.size("bands") > 0))).df
+    signed = checkpointed(texts.withColumns({"bytes": F.octet_length("text"), "bands": bands}).drop("text")).df
+    nodes = checkpointed(_distinct_texts(signed.where(F.size("bands") > 0))).df
     buckets = nodes.select(F.explode("bands").alias("bucket"), "node")
     classes = link_texts(buckets, nodes.select("node", "digest", "bytes"), texts.drop("doc_id"), similarity)
     return signed, _describe_groups(with_root(nodes.drop("bands"), classes, "node", "root"))
@@ -91,7 +91,7 @@ def _distinct_texts(signed: DataFrame) -> DataFrame:
 def _describe_groups(nodes: DataFrame) -> Materialized:
     """``class_id`` and ``class_size`` by digest, whether the text ``leads`` its class, and if its id is ``tied``."""
     summary = nodes.groupBy("root").agg(F.min("leader").alias("best"), F.sum("copies").alias("class_size"))
-    members = nodes.join(join_side(materialize(summary.where("class_size > 1"))), "root")
+    members = nodes.join(join_side(checkpointed(summary.where("class_size > 1"))), "root")
     described = members.select(
         "digest",
         F.col("best.doc_id").alias("class_id"),
@@ -99,4 +99,4 @@ def _describe_groups(nodes: DataFrame) -> Materialized:
         (F.col("digest") == F.col("best.digest")).alias("leads"),
         (F.col("best.rows") > 1).alias("tied"),
     )
-    return materialize(described, ties=F.count_if("tied"))
+    return checkpointed(described, ties=F.count_if("tied"))

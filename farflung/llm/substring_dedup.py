@@ -8,6 +8,7 @@
 
 Every step is a count with partial aggregation, so a passage in a third of all documents costs one row for each task.
 Words are compared through fingerprints of 128 bits, of which the anchor's name is one half in the second step.
+All tables grow with the corpus, so none is broadcast, and the plan is the same at every size.
 """
 
 from functools import partial
@@ -18,17 +19,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
-from farflung.llm.frames import SLICE_BYTES, call_on_texts, join_side, look_up, spare_name, text_slices, with_fields
+from farflung.llm.frames import (
+    call_on_texts,
+    checkpointed,
+    freeing_shuffles,
+    look_up,
+    spare_name,
+    text_slices,
+    with_fields,
+)
 from farflung.llm.recompression import anchors, recompress
 from farflung.llm.tokens import NOT_SPACE, SequenceHasher, Words
 from farflung.plans.arrow import Batches, map_batches
-from farflung.plans.checkpoints import materialize
 from farflung.settings import require_positive
 
 WINDOW = 35
 
+_SLICE_BYTES = 1 << 18
 _STRETCHES = "array<struct<anchor:long,wording:long,first:int,count:int>>"
-_WITNESS = ("row", "first", "count", "copies")
+# Ids may repeat, so a text is known by its id and its hash. Rows that agree in both get the same result.
+_TEXT = ("doc_id", "text_hash")
+_WITNESS = ("first", "count", "copies")
 _REMOVAL = "n_words long, n_removed long, spans array<struct<start:long,end:long>>, cut_text string"
 
 
@@ -43,21 +54,18 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     each other. Ids may be null or repeated, texts of any length are read whole, and an empty table gives no rows.
     """
     require_positive(window=window)
-    identity = {"doc_id": F.col("doc_id"), "text_hash": F.xxhash64("text")}
-    cut = call_on_texts(partial(_stretches, window=window), _STRETCHES, "text", size=SLICE_BYTES // 4)
+    identity = dict(zip(_TEXT, (F.col("doc_id"), F.xxhash64("text"))))
+    cut = call_on_texts(partial(_stretches, window=window), _STRETCHES, "text", size=_SLICE_BYTES)
     listed = docs.select(*(key.alias(name) for name, key in identity.items()), cut.alias("stretches"))
-    texts = materialize(listed.withColumn("row", F.monotonically_increasing_id()), "size(stretches) > 0").df
-    names = texts.drop("stretches")
-
-    suspects = _under_shared_anchors(texts.select("row", F.inline("stretches")))
-    witnesses = materialize(_witnesses(suspects, names))
-    unique = _unique_windows(*look_up(docs.select("doc_id", "text"), witnesses, "inner", **identity), window)
-    judged = suspects.select("row", "first", "count", F.lit(True).alias("suspect")).unionByName(unique)
-    suspect = F.col("suspect")
-    per_row = judged.groupBy("row").agg(_merged(suspect).alias("suspect"), _merged(~suspect).alias("unique"))
-    repeats = materialize(per_row.join(names, "row").drop("row").dropDuplicates(list(identity)))
-
-    joined, entry = look_up(docs, repeats, "left", **identity)
+    with freeing_shuffles(docs.sparkSession):
+        suspects = _under_shared_anchors(checkpointed(listed).df.select(*_TEXT, F.inline("stretches")))
+        witnessed, entry = look_up(docs.select("doc_id", "text"), _witnesses(suspects), "inner", **identity)
+        cleared = _unique_windows(witnessed.select("text", f"{entry}.*"), window)
+        judged = suspects.select(*_TEXT, "first", "count", F.lit(True).alias("suspect")).unionByName(cleared)
+        verdicts = _merged(F.col("suspect")).alias("suspect"), _merged(~F.col("suspect")).alias("unique")
+        repeats = checkpointed(judged.groupBy(*_TEXT).agg(*verdicts)).df
+
+    joined, entry = look_up(docs, repeats.hint("merge"), "left", **identity)
     removal = spare_name(joined, "removal")
     lists = (F.col(entry)[name] for name in ("suspect", "unique"))
     removed = joined.withColumn(removal, call_on_texts(partial(_remove, window=window), _REMOVAL, "text", *lists))
@@ -88,47 +96,42 @@ def _under_shared_anchors(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs twice. They are ``contested`` if it occurs in different wordings."""
     contested = F.min("wording") != F.max("wording")
     census = stretches.groupBy("anchor").agg(F.count("*").alias("uses"), contested.alias("contested"))
-    shared = materialize(census.where("uses > 1").drop("uses"))
-    return materialize(stretches.join(join_side(shared), "anchor")).df
+    shared = checkpointed(census.where("uses > 1").drop("uses")).df
+    return checkpointed(stretches.join(shared.hint("merge"), "anchor")).df
 
 
-def _witnesses(suspects: DataFrame, names: DataFrame) -> DataFrame:
+def _witnesses(suspects: DataFrame) -> DataFrame:
     """Any one stretch of each contested wording, with its number of ``copies``, listed by the text that holds it."""
     # A task that is run again must choose as it did before, because its choices decide where its rows go next.
-    any_one = (F.min_by(column, F.xxhash64("row", "first")).alias(column) for column in ("row", "first", "count"))
+    any_one = (F.min_by(column, F.xxhash64(*_TEXT, "first")).alias(column) for column in (*_TEXT, "first", "count"))
     wordings = suspects.where("contested").groupBy("anchor", "wording").agg(F.count("*").alias("copies"), *any_one)
-    per_row = wordings.groupBy("row").agg(F.collect_list(F.struct(*_WITNESS)).alias("stretches"))
-    named = per_row.join(names, "row").groupBy("doc_id", "text_hash")
-    return named.agg(F.flatten(F.collect_list("stretches")).alias("stretches"))
+    return wordings.groupBy(*_TEXT).agg(F.collect_list(F.struct(*_WITNESS)).alias("stretches")).hint("merge")
 
 
-def _unique_windows(witnessed: DataFrame, entry: str, window: int) -> DataFrame:
+def _unique_windows(witnessed: DataFrame, window: int) -> DataFrame:
     """The windows of the witnesses that occur only once."""
 
     def fingerprints(batches: Batches) -> Batches:
         for part in (batch.slice(*rows) for batch in batches for rows in text_slices(batch["text"])):
             words = tokens.split_words(part["text"], NOT_SPACE)
-            hashes = words.hashes()
             texts, stretches = tokens.flatten_lists(part["stretches"])
-            row, first, count, copies = (stretches.field(name).to_numpy() for name in _WITNESS)
-            places = tokens.ranges(words.bounds[texts] + first, count)
-            high, low = (SequenceHasher(hashes, seed).of(places, window).view(np.int64) for seed in (1, 2))
-            firsts = tokens.ranges(first, count).astype(np.int32)
-            yield pa.record_batch(
-                {"high": high, "low": low, "row": row.repeat(count), "first": firsts, "copies": copies.repeat(count)}
-            )
+            first, count, copies = (stretches.field(name).to_numpy() for name in _WITNESS)
+            hashes, rows, firsts = words.hashes(), texts.repeat(count), tokens.ranges(first, count).astype(np.int32)
+            halves = (SequenceHasher(hashes, seed).of(words.bounds[rows] + firsts, window) for seed in (1, 2))
+            columns = [*part.select(_TEXT).take(rows).columns, *(half.view(np.int64) for half in halves)]
+            yield pa.record_batch([*columns, firsts, copies.repeat(count)], schema.names)
 
-    wanted = witnessed.select("text", F.col(entry)["stretches"].alias("stretches"))
-    windows = map_batches(wanted, fingerprints, "high long, low long, row long, first int, copies long")
-    place = (F.first(column).alias(column) for column in ("row", "first"))
-    counted = windows.groupBy("high", "low").agg(F.sum("copies").alias("copies"), *place)
-    return counted.where("copies = 1").select("row", "first", F.lit(1).alias("count"), F.lit(False).alias("suspect"))
+    schema = witnessed.selectExpr(*_TEXT, "0L AS high", "0L AS low", "0 AS first", "0L AS copies").schema
+    place = (F.first(column).alias(column) for column in (*_TEXT, "first"))
+    windows = map_batches(witnessed, fingerprints, schema)
+    unique = windows.groupBy("high", "low").agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
+    return unique.select(*_TEXT, "first", F.lit(1).alias("count"), F.lit(False).alias("suspect"))
 
 
 def _merged(condition: Column) -> Column:
     """Aggregate the disjoint ranges that meet a condition into ``first, end`` pairs, joining those that touch."""
-    firsts = F.collect_list(F.when(condition, F.col("first")))
-    ends = F.collect_list(F.when(condition, F.col("first") + F.col("count")))
+    firsts = F.collect_set(F.when(condition, F.col("first")))
+    ends = F.collect_set(F.when(condition, F.col("first") + F.col("count")))
     opening, closing = F.sort_array(F.array_except(firsts, ends)), F.sort_array(F.array_except(ends, firsts))
     return F.zip_with(opening, closing, lambda first, end: F.struct(first.alias("first"), end.alias("end")))
 

@@ -51,7 +51,7 @@ def test_anchors_are_long_and_sparse():
     assert len(set(chosen)) < 20_000 / 8 and np.mean((symbols.end - symbols.start)[chosen] >= 5) > 0.95
 
 
-def test_removal_matches_brute_force(spark, both_limits):
+def test_removal_matches_brute_force(spark):
     passage, base = prose(90, "passage").split(), prose(300, "base")
     texts = [
         *(f"{prose(n, n)}\n{' '.join(passage[n : 2 * n + 30])}\t é {prose(9, -n)}" for n in range(25)),
