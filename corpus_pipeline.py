@@ -17,7 +17,7 @@ from farflung.llm.near_dedup import drop_near_duplicates
 from farflung.llm.pii import bootstrap_tagger, redact_pii
 from farflung.llm.quality import keep_quality
 from farflung.llm.queries import read_table
-from farflung.plans.checkpoints import scratch_folder
+from farflung.plans.checkpoints import scratch_folder, temporary_checkpoints
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,7 +60,8 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written under the checkpoint folder and read back."""
     docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
+        with temporary_checkpoints():
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
         docs = read_table(spark, folder, name)
     return docs
 
