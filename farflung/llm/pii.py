@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from farflung.llm import crf, tokens
 from farflung.llm.frames import bounded_sample, call_on_texts
-from farflung.llm.pii_examples import surrogate_examples
+from farflung.llm.pii_examples import cue_pattern, surrogate_examples
 from farflung.llm.pii_patterns import HINT, PATTERN_KINDS, Span, pattern_spans
 from farflung.llm.tokens import ALPHANUMERIC, Words, combine
 from farflung.settings import DEFAULT_SEED
@@ -70,8 +70,9 @@ def bootstrap_tagger(
     docs: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES, seed: int = DEFAULT_SEED
 ) -> crf.Field:
     """Fit the field without annotations, on ``max_rows`` passages of a bounded sample with surrogates set into them."""
-    texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed).toArrow()["text"].to_pylist()
-    passages = [passage for text in texts for passage in re.findall(_PASSAGE, text)]
+    texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed).toArrow()["text"]
+    harmless = texts.filter(pc.invert(pc.match_substring_regex(texts, cue_pattern()))).to_pylist()
+    passages = [passage for text in harmless for passage in re.findall(_PASSAGE, text)]
     random.Random(seed).shuffle(passages)
     return fit_tagger(*surrogate_examples(passages, max_rows, seed))
 

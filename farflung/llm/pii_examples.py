@@ -27,7 +27,8 @@ _PHRASES = """
 _DECOYS = """
     {thing} | the {thing} | is {thing} | by {thing} | in {thing} | at {thing} | to {thing} | of {thing} | Note: {thing}
     the {thing} License | however, {thing} | {number} | is {number} | at {number} | order {number} | page {number}
-    order number {number} | version {number} | ISBN {number} | total: {number} | {code} | "{code}" | ref={code} | {amount}
+    order number {number} | version {number} | ISBN {number} | total: {number}
+    {code} | "{code}" | ref={code} | {amount}
 """
 _HARMLESS = ("thing", "number", "amount", "code")
 _ECHO_SHARE = 0.1
@@ -48,13 +49,22 @@ _Pieces = list[tuple[str, str | None]]
 
 def surrogate_examples(passages: Sequence[str], count: int, seed: int) -> tuple[list[str], list[list[Span]]]:
     """``count`` texts made from the passages in turn, and the spans of each."""
-    draw = random.Random(seed)
-    examples = [_example(passage, draw) for passage in islice(cycle(passages or [""]), count)]
+    draw, phrases, decoys = random.Random(seed), _listed(_PHRASES), _listed(_DECOYS)
+    examples = [_example(passage, phrases, decoys, draw) for passage in islice(cycle(passages or [""]), count)]
     return [text for text, _ in examples], [spans for _, spans in examples]
 
 
-def _example(passage: str, draw: random.Random) -> tuple[str, list[Span]]:
-    phrases, decoys = (re.split(r"\s*[|\n]\s*", listed.strip()) for listed in (_PHRASES, _DECOYS))
+def cue_pattern() -> str:
+    """Matches a text that may hold real personal data, which would be learned as harmless if it were a passage."""
+    leads = "|".join(re.escape(lead) for phrase in _listed(_PHRASES) if (lead := phrase.partition("{")[0]))
+    return rf"\b({leads})[^a-z]|[0-9] ([A-Z][a-z]+ ){{1,2}}({'|'.join(_STREETS)})\b"
+
+
+def _listed(phrases: str) -> list[str]:
+    return re.split(r"\s*[|\n]\s*", phrases.strip())
+
+
+def _example(passage: str, phrases: list[str], decoys: list[str], draw: random.Random) -> tuple[str, list[Span]]:
     groups: list[_Pieces] = [[(word, None)] for word in re.findall(r"\S+\s*", f"{passage} ")]
     for phrase in draw.sample(phrases, 2) + draw.sample(decoys, 2):
         for mention in _mentions(phrase, draw):

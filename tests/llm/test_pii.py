@@ -78,6 +78,12 @@ def test_a_cue_reaches_distant_mentions_through_skip_edges(tagger):
     assert list(map(len, both)) == [1, 0]
 
 
+def test_names_in_the_corpus_are_not_learned_as_harmless(spark):
+    text = f"we met Dr. Okafor at noon {prose(200, 1)} and Okafor agreed"
+    docs = documents(spark, enumerate([text, *(f"{prose(50, n).capitalize()}." for n in range(3))]))
+    assert inferred(pii.bootstrap_tagger(docs), text) == [("Okafor", "name")] * 2
+
+
 def test_held_out_accuracy_when_trained_on_annotations(spark):
     texts, spans = surrogate_examples([prose(40, n).capitalize() + "." for n in range(99)], 1800, seed=7)
     schema = "text string, spans array<struct<start:long,end:long,kind:string>>"
