@@ -20,8 +20,9 @@ from farflung.plans.joins import join_lookup
 from farflung.plans.ranking import with_running_totals
 
 _PANEL_SIZE = 32
-# Scores that agree to this many decimals count as tied, since their sums may be taken in any order.
-_SCORE_DECIMALS = 9
+# Weights are whole multiples of one over this, so their sums are the same in any order. A 64-bit sum of them has
+# room for a document of 60 million words.
+_WEIGHT_SCALE = 1 << 32
 
 
 @dataclass(frozen=True)
@@ -45,9 +46,9 @@ def train(docs: DataFrame) -> Model:
     panels = materialize(classes.df.groupBy("panel").agg(listed))
 
     placed = join_lookup(counts, classes, ["label"]).repartition("word").groupBy("word", "panel")
-    weights = _for_each_slot("sum(if(slot = {slot}, ln(n + 1), 0))").alias("weights")
+    weights = _for_each_slot(f"sum(if(slot = {{slot}}, bigint(rint(ln(n + 1) * {_WEIGHT_SCALE})), 0))")
     leads = F.row_number().over(Window.partitionBy("word").orderBy("panel")) == 1
-    entries = placed.agg(weights, F.sum("n").alias("uses")).withColumn("leads", leads)
+    entries = placed.agg(weights.alias("weights"), F.sum("n").alias("uses")).withColumn("leads", leads)
     words = materialize(entries, vocabulary=F.count_if("leads"))
     return Model(words, panels, words.metrics["vocabulary"])
 
@@ -63,9 +64,10 @@ def predict(docs: DataFrame, model: Model) -> DataFrame:
         .agg(_for_each_slot("sum(weights[{slot}])").alias("evidence"), F.count_if("leads").alias("n_known"))
         .withColumn("n_known", F.sum("n_known").over(Window.partitionBy("doc_id")))
     )
-    score = f"c.prior + coalesce(evidence[slot], 0) - n_known * ln(c.total + {max(model.vocabulary_size, 1)})"
+    evidence = f"coalesce(evidence[slot], 0) / {_WEIGHT_SCALE}"
+    score = f"c.prior + {evidence} - n_known * ln(c.total + {max(model.vocabulary_size, 1)})"
     scored = f"transform(classes, (c, slot) -> struct(c.label AS predicted_label, {score} AS score))"
-    ranked = f"transform({scored}, class -> struct(-rint(class.score * 1e{_SCORE_DECIMALS}), class AS class))"
+    ranked = f"transform({scored}, class -> struct(-class.score, class AS class))"
     best = F.min(F.array_min(F.expr(ranked))).alias("best")
     return join_lookup(sums, model.panels, ["panel"]).groupBy("doc_id").agg(best).select("doc_id", "best.class.*")
 

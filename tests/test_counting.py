@@ -130,6 +130,19 @@ def test_classifier_falls_back_on_the_priors(spark):
     assert_rows(bayes.predict(docs, bayes.train(docs)), [(doc_id, "a", math.log(0.5)) for doc_id in (1, 2, 3)])
 
 
+def test_classifier_scores_and_ties_do_not_depend_on_the_order_of_words(spark, both_limits):
+    schema, vocabulary = "doc_id bigint, label string, text string", [f"w{number}" for number in range(40)]
+
+    def ever_commoner(listed: list[str]) -> str:
+        return " ".join(word for place, word in enumerate(listed, 1) for _ in range(place))
+
+    mirrored = [(1, "b", ever_commoner(vocabulary)), (2, "a", ever_commoner(vocabulary[::-1]))]
+    shuffled = [(seed, None, " ".join(np.random.default_rng(seed).permutation(vocabulary * 9))) for seed in range(20)]
+    predicted = rows_of(bayes.predict(frame(spark, shuffled, schema), bayes.train(frame(spark, mirrored, schema))))
+    ((label, _),) = {row[1:] for row in predicted}
+    assert label == "a" and len(predicted) == 20
+
+
 def test_words_of_a_topic_get_neighbouring_vectors(spark):
     docs = frame(spark, topical_documents(600, seed=3), "doc_id bigint, label string, text string")
     vectors = {word: vec for _, vec, word in rows_of(text_points.word_vectors(docs, dim=8, prior_pairs=0))}
