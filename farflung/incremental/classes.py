@@ -9,7 +9,7 @@ from farflung.incremental.loads import unseen_rows
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
 from farflung.settings import DEFAULT_SEED, require_positive, shuffle_partitions
 from farflung.sources.ingest import QUARANTINE
-from farflung.sources.store import Store, partition_name
+from farflung.sources.store import Store
 from farflung.sources.text_files import parse_records
 
 
@@ -67,7 +67,7 @@ def update_hourly_top(store: Store, records: DataFrame) -> None:
     """Keep ``hours`` current: ``hour_start, n_records, top_label, top_n`` for each UTC hour.
 
     Records equal in id, label and time count once. A late record corrects its hour, and only the days that the
-    records touch are read and counted again.
+    records touch are read, counted and written again.
     """
     identity, day = ["record_id", "label", "labeled_at"], utc_date("labeled_at")
     unseen, days = unseen_rows(store, "records", records.select(*identity).dropna(), identity, day)
@@ -77,5 +77,4 @@ def update_hourly_top(store: Store, records: DataFrame) -> None:
     counts = store.replace("hourly_counts", totals.agg(F.sum("n").alias("n")), utc_date("hour_start"))
 
     leaders = leading_class(counts, ["hour_start"]).drop("n_labelled").withColumnRenamed("n_rows", "n_records")
-    untouched = store.read("hours", like=leaders).where(~partition_name(utc_date("hour_start")).isin(days))
-    store.replace("hours", leaders.unionByName(untouched).hint("rebalance"))
+    store.replace("hours", leaders, utc_date("hour_start"))

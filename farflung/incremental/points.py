@@ -14,12 +14,14 @@ from farflung.functions.times import utc_date, utc_midnight
 from farflung.incremental.loads import unseen_rows
 from farflung.kernels.arrays import Points
 from farflung.kernels.summaries import extremes, extremes_capacity, grid_sample
-from farflung.operators.coresets import clusters_by_group, k_center_by_group
+from farflung.operators.coresets import k_center_by_group
 from farflung.operators.diameter import farthest_pair
 from farflung.operators.diversity import greedy_diverse
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import as_points, rejected_rows
 from farflung.operators.pruning import outline
+from farflung.plans.checkpoints import materialize
+from farflung.plans.joins import join_lookup
 from farflung.plans.reduction import summarize
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
@@ -29,7 +31,7 @@ _CELLS_PER_CENTER = 100
 
 
 def merge_daily_coresets(store: Store, rows: DataFrame, k: int, dim: int) -> None:
-    """Keep ``coresets`` current: ``seen_on, center_rank, id, vec, n_points, radius`` for each UTC date.
+    """Keep ``coresets`` current: ``seen_on, center_rank, id, vec`` for each UTC date, and the date's ``n_points``.
 
     New points join the table ``points``. One late point can change every center of its date, so the dates touched,
     and only those, are traversed again.
@@ -37,7 +39,10 @@ def merge_daily_coresets(store: Store, rows: DataFrame, k: int, dim: int) -> Non
     dated = as_points(rows.dropna(subset="seen_at"), "point_id", dim, keep=[utc_date("seen_at").alias("seen_on")])
     unseen, days = unseen_rows(store, "points", dated, ["id"], F.col("seen_on"))
     store.append("points", unseen, F.col("seen_on"))
-    store.replace("coresets", clusters_by_group(store.read("points", days), k, ["seen_on"]), F.col("seen_on"))
+    touched = store.read("points", days)
+    sizes = materialize(touched.groupBy("seen_on").agg(F.count("*").alias("n_points")), most=F.max("n_points"))
+    centers = k_center_by_group(touched, k, ["seen_on"], at_most=sizes.metrics["most"] or 0)
+    store.replace("coresets", join_lookup(centers, sizes, ["seen_on"]), F.col("seen_on"))
 
 
 def append_memberships(store: Store, rows: DataFrame, centers: DataFrame | Points, dim: int) -> None:

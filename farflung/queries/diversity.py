@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.incremental.loads import apply_loads
@@ -67,8 +67,7 @@ def coreset_daily_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve stored centers for each date of the point feed, kept current load by load, with the date's points."""
     merge = partial(merge_daily_coresets, k=12, dim=MAP_DIM)
     store = apply_loads(read_table(spark, folder, "point_feed"), scratch_folder(spark, "daily"), merge)
-    n_points = F.sum("n_points").over(Window.partitionBy("seen_on")).alias("n_points")
-    return store.read("coresets").select("seen_on", "center_rank", F.col("id").alias("point_id"), n_points)
+    return store.read("coresets").select("seen_on", "center_rank", F.col("id").alias("point_id"), "n_points")
 
 
 def diverse_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,7 +4,7 @@ from functools import partial
 
 import pytest
 
-from farflung.incremental.classes import current_labels, upsert_labels
+from farflung.incremental.classes import current_labels, update_hourly_top, upsert_labels
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets
 from farflung.incremental.words import add_corpus_counts, corpus_counts, merge_word_counts
@@ -73,6 +73,15 @@ def test_an_upsert_keeps_one_row_a_record_and_touches_only_its_buckets(spark, tm
     assert_rows(store.read("class_counts"), [("old", 99), ("new", 1)])
 
 
+def test_a_late_record_rewrites_only_the_hours_of_its_own_day(spark, tmp_path):
+    store, schema = Store(spark, str(tmp_path)), "record_id bigint, label string, labeled_at timestamp"
+    update_hourly_top(store, frame(spark, [(1, "pear", MONDAY), (2, "pear", TUESDAY)], schema))
+    untouched = store.folders("hours", ["2025-03-04"])
+    update_hourly_top(store, frame(spark, [(3, "fig", MONDAY)], schema))
+    assert store.folders("hours", ["2025-03-04"]) == untouched != []
+    assert_rows(store.read("hours"), [(instant("2025-03-03T23:00"), 2, "fig", 1), (TUESDAY, 1, "pear", 1)])
+
+
 def test_a_late_point_redoes_only_its_own_date(spark, tmp_path):
     schema = "point_id bigint, seen_at timestamp, load_no int, vec array<double>"
     merge = partial(merge_daily_coresets, k=2, dim=1)
@@ -81,6 +90,6 @@ def test_a_late_point_redoes_only_its_own_date(spark, tmp_path):
     ]
     before = apply_awkwardly(frame(spark, early, schema), str(tmp_path), merge)
     after = apply_loads(frame(spark, [(1, MONDAY, 3, [8.0]), (5, MONDAY, 3, [0.0])] * 2, schema), str(tmp_path), merge)
-    expected = [(MONDAY.date(), 1, 1, 2), (MONDAY.date(), 2, 5, 1), (TUESDAY.date(), 1, 7, 1)]
+    expected = [(MONDAY.date(), 1, 1, 3), (MONDAY.date(), 2, 5, 3), (TUESDAY.date(), 1, 7, 1)]
     assert_rows(after.read("coresets").select("seen_on", "center_rank", "id", "n_points"), expected)
     assert after.folders("coresets", ["2025-03-04"]) == before.folders("coresets", ["2025-03-04"]) != []
