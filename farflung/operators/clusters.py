@@ -7,6 +7,7 @@ from farflung.operators.classes import leading_class
 from farflung.operators.diameter import farthest_pair
 from farflung.operators.kcenter import Centers
 from farflung.operators.neighbors import assign_to_centers
+from farflung.operators.points import describe_groups
 
 
 def cluster_sizes(points: DataFrame, centers: Centers) -> DataFrame:
@@ -18,10 +19,9 @@ def cluster_sizes(points: DataFrame, centers: Centers) -> DataFrame:
 def cluster_summary(points: DataFrame, centers: DataFrame) -> DataFrame:
     """``center_id, n_points, avg_dist, radius, diameter`` for every given center, also one that attracts no point."""
     assigned = assign_to_centers(points.select("id", "vec"), centers)
-    reach = assigned.groupBy("center_id").agg(
-        F.count(F.lit(1)).alias("n_points"), F.avg("dist").alias("avg_dist"), F.max("dist").alias("radius")
-    )
-    widths = farthest_pair(assigned, ["center_id"]).select("center_id", F.col("dist").alias("diameter"))
+    figures = F.avg("dist").alias("avg_dist"), F.max("dist").alias("radius")
+    reach, shape = describe_groups(assigned, ["center_id"], *figures)
+    widths = farthest_pair(assigned, ["center_id"], shape=shape).select("center_id", F.col("dist").alias("diameter"))
     every = centers.select(F.col("id").alias("center_id"))
     summary = every.join(reach, "center_id", "left").join(widths, "center_id", "left")
     return summary.fillna({"n_points": 0, "diameter": 0.0})

@@ -11,7 +11,7 @@ from farflung.kernels.arrays import Points
 from farflung.kernels.distances import SLACK, best_partners, patches, squared
 from farflung.kernels.selection import farthest_pairs
 from farflung.operators.kcenter import k_center, random_start
-from farflung.operators.points import to_frame
+from farflung.operators.points import Shape, to_frame
 from farflung.operators.pruning import pair_candidates
 from farflung.operators.sampling import draw
 from farflung.plans.arrow import Batches, map_batches
@@ -19,21 +19,25 @@ from farflung.plans.blocks import at_positions, per_block, tiles
 from farflung.settings import DEFAULT_SEED
 
 
-def farthest_pair(points: DataFrame, keys: Sequence[str] = (), at_most: int | None = None) -> DataFrame:
+def farthest_pair(
+    points: DataFrame, keys: Sequence[str] = (), at_most: int | None = None, shape: Shape | None = None
+) -> DataFrame:
     """``keys, id_a, id_b, dist``: the two points of each group that lie farthest apart, the smaller id first.
 
     Ties, also at distance 0, go to the smallest ``id_a`` and then ``id_b``. A lone point gives null ids and distance
-    0. ``at_most`` may promise a bound on the size of the groups, which saves a pass.
+    0. ``at_most`` may promise a bound on the size of the groups, or ``shape`` describe the table; either saves a pass.
     """
-    pairs = farthest_members(points.select(*keys, "id", "vec"), keys, at_most)
+    pairs = farthest_members(points.select(*keys, "id", "vec"), keys, at_most, shape)
     ids = F.when(F.size("pair") == 2, F.col("pair.id"))
     dist = F.sqrt(F.greatest("squared", F.lit(0.0)))
     return pairs.select(*keys, ids[0].alias("id_a"), ids[1].alias("id_b"), dist.alias("dist"))
 
 
-def farthest_members(points: DataFrame, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
+def farthest_members(
+    points: DataFrame, keys: Sequence[str], at_most: int | None = None, shape: Shape | None = None
+) -> DataFrame:
     """``keys, pair, squared``: the whole rows of each group's farthest pair, or its lone point and -1."""
-    blocks = pair_candidates(points, keys, at_most)
+    blocks = pair_candidates(points, keys, at_most, shape)
     best = per_block(_widest, "struct<positions: array<int>, squared: double>", "members", "others")
     found = tiles(blocks).select(
         *keys, F.expr("coalesce(concat(members, others), members) AS both"), best.alias("best")

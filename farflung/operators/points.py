@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from farflung.functions.vectors import is_point
 from farflung.kernels.arrays import Points, to_vectors
-from farflung.plans.checkpoints import collect_if_small
+from farflung.plans.checkpoints import collect_if_small, materialize
 
 
 @dataclass(frozen=True)
@@ -44,6 +44,21 @@ def describe(points: DataFrame) -> Shape:
     return Shape(*shape.first())
 
 
+def describe_groups(points: DataFrame, keys: Sequence[str], *figures: Column) -> tuple[DataFrame, Shape]:
+    """``keys, n_points`` and further aggregates of each group, and the shape of the whole table, from one pass."""
+    box = F.expr(
+        "struct(max(size(vec)) AS dim, min(vec[0]) AS west, max(vec[0]) AS east,"
+        " min(get(vec, 1)) AS south, max(get(vec, 1)) AS north)"
+    )
+    groups = materialize(
+        points.groupBy(*keys).agg(F.count("*").alias("n_points"), *figures, box.alias("_box")),
+        rows=F.expr("coalesce(sum(n_points), 0)"),
+        dim=F.expr("coalesce(max(_box.dim), 0)"),
+        extent=F.expr("double(greatest(max(_box.east) - min(_box.west), max(_box.north) - min(_box.south), 0))"),
+    )
+    return groups.df.drop("_box"), Shape(**groups.metrics)
+
+
 def first_points(points: DataFrame, order: Sequence[Column | str], n: int) -> Points:
     """Collect the first ``n`` points of a total order. They are returned in id order."""
     return Points.of(points.orderBy(*order).limit(n).toArrow().sort_by("id"))

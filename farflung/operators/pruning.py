@@ -14,7 +14,7 @@ from farflung.kernels.arrays import Points
 from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
 from farflung.kernels.selection import first_centers, first_copies
 from farflung.kernels.summaries import outer_layers
-from farflung.operators.points import describe
+from farflung.operators.points import Shape, describe
 from farflung.plans.blocks import Blocks, chosen, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
@@ -40,11 +40,13 @@ def outer_blocks(points: DataFrame, keys: Sequence[str], picks: int, extent: flo
     return shrink(points, keys, lambda part: outer_layers(part.coords, picks, extent))
 
 
-def pair_candidates(points: DataFrame, keys: Sequence[str], at_most: int | None = None) -> Blocks:
+def pair_candidates(
+    points: DataFrame, keys: Sequence[str], at_most: int | None = None, shape: Shape | None = None
+) -> Blocks:
     """Blocks that hold each group's farthest pair and as little else as can cheaply be arranged."""
     block_rows = Limit.BLOCK_ROWS.of(points)
     if at_most is None or at_most > block_rows:
-        shape = describe(points)
+        shape = shape or describe(points)
         at_most = shape.rows
         if shape.rows > block_rows and shape.dim <= 2:
             return _narrow(outer_blocks(points, keys, 2, shape.extent))

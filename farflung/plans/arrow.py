@@ -16,14 +16,20 @@ _HELD_BYTES = 256 << 20
 Batches = Iterator[pa.RecordBatch]
 
 
-def arrow_call(function: Callable[..., pa.Array], returns: DataType | str, *columns: Column | str) -> Column:
-    """Call a function of Arrow arrays on whole batches of rows."""
+def arrow_call(
+    function: Callable[..., pa.Array], returns: DataType | str, *columns: Column | str, filtered: bool = False
+) -> Column:
+    """Call a deterministic function of Arrow arrays on whole batches of rows.
+
+    Later filters are pushed past the call towards the scan, and one on the result repeats the call on its way.
+    Where the result will be ``filtered``, the call holds all filters back instead and is made once.
+    """
 
     def call(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
         return _held_back(function(*batch) if isinstance(batch, tuple) else function(batch) for batch in batches)
 
-    # The functions are deterministic; the mark stops the optimizer from repeating the call inside pushed filters.
-    return F.arrow_udf(call, returns).asNondeterministic()(*columns)
+    udf = F.arrow_udf(call, returns)
+    return (udf.asNondeterministic() if filtered else udf)(*columns)
 
 
 def map_batches(df: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:

@@ -149,7 +149,7 @@ def per_block(kernel: Callable, returns: str, *columns: Column | str) -> Column:
     def apply(*arrays: pa.Array) -> pa.Array:
         return pa.array([kernel(*row) for row in zip(*map(row_values, arrays))], arrow_type)
 
-    return arrow_call(apply, spark_type, *columns)
+    return arrow_call(apply, spark_type, *columns, filtered=True)
 
 
 def chosen(choose: Chooser, members: str, *further: Column | str) -> Column:

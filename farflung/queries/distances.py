@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.operators import diameter, neighbors, pairs, sampling, studies
+from farflung.operators.points import describe_groups
 from farflung.plans.joins import join_on
 from farflung.queries.inputs import SET_KEYS, embeddings, feature_points, hubs, map_points, set_points
 
@@ -63,9 +64,9 @@ def diameter_from_centers(spark: SparkSession, folder: str) -> DataFrame:
 def diameter_per_source(spark: SparkSession, folder: str) -> DataFrame:
     """The number of points, the exact diameter and the farthest pair of each source."""
     points = map_points(spark, folder, "source_id")
-    sizes = points.groupBy("source_id").agg(F.count(F.lit(1)).alias("n_points"))
-    widest = diameter.farthest_pair(points, ["source_id"]).selectExpr("source_id", "dist AS diameter", "id_a", "id_b")
-    return join_on(sizes, widest, ["source_id"])
+    sizes, shape = describe_groups(points, ["source_id"])
+    widest = diameter.farthest_pair(points, ["source_id"], shape=shape)
+    return join_on(sizes, widest.selectExpr("source_id", "dist AS diameter", "id_a", "id_b"), ["source_id"])
 
 
 def diameter_estimate_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farflung.operators import words as word_operators
+from farflung.operators.points import Shape, describe, describe_groups
 from farflung.plans.blocks import meet_blocks, pack, tiles
 from farflung.plans.checkpoints import collect_if_small, materialize, shared_folder, temporary_checkpoints
 from farflung.plans.chunks import Chunks
@@ -182,3 +183,18 @@ def test_points_meet_a_few_others_without_a_join_or_a_shuffle(spark, sample_fold
     plan = plan_of(report(spark, sample_folder))
     assert not any(node in plan for node in ("Join", "CartesianProduct", "hashpartitioning", "BatchEvalPython"))
     assert plan.count("ArrowEvalPython") <= 1
+
+
+def test_a_filter_on_assigned_points_reaches_the_scan(spark, sample_folder):
+    plan = plan_of(clustering.assign_to_centers(spark, sample_folder).where("point_id = 77"))
+    above, below = plan.split("ArrowEvalPython")
+    assert "= 77)" in below and "= 77)" not in above
+
+
+def test_describing_the_groups_also_describes_the_table(spark):
+    rows = [("a", 1, [0.0, -2.0]), ("a", 2, [1.0, 3.0, 9.0]), (None, 3, [-7.0])]
+    points = frame(spark, rows, "key string, id bigint, vec array<double>")
+    groups, shape = describe_groups(points, ["key"], F.max("id"))
+    assert_rows(groups, [("a", 2, 2), (None, 1, 3)])
+    assert shape == describe(points) == Shape(rows=3, dim=3, extent=8.0)
+    assert describe_groups(points.where("id < 0"), ["key"])[1] == Shape(rows=0, dim=0, extent=0.0)
