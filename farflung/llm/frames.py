@@ -47,7 +47,7 @@ def call_on_texts(
         slices = list(text_slices(*arrays, size=size)) or [(0, 0)]
         return pa.concat_arrays([function(*(array.slice(*rows) for array in arrays)) for rows in slices])
 
-    return arrow_call(in_slices, returns, text, *others)
+    return arrow_call(in_slices, returns, text, *others, filtered=True)
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
