@@ -1,11 +1,13 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate, redact and mix.
 
 Usage: ``spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>``, where
-``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. Every stage keeps any further columns of its input
+``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. With ``--work <folder>``, a run that was stopped goes
+on after its last finished stage. Every stage keeps any further columns of its input, reads texts of any length whole,
 and gives no rows for none.
 """
 
 import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from farflung.llm.pii import bootstrap_tagger, redact_pii
 from farflung.llm.quality import keep_quality
 from farflung.llm.queries import read_table
 from farflung.plans.checkpoints import scratch_folder, temporary_checkpoints
+from farflung.sources.store import Store
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,18 +60,38 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written under the checkpoint folder and read back."""
-    docs, folder = read_table(spark, sf_dir, "documents"), scratch_folder(spark, "pipeline")
+    """Apply the stages to ``documents``, with their tables in a new folder under the checkpoint folder."""
+    return resume(spark, sf_dir, scratch_folder(spark, "pipeline"))
+
+
+def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+    """Apply the stages that are not yet committed under ``work``. Each result is written as Parquet and read back.
+
+    A stage that stopped half way is done again. A work folder serves one input, which must not change in between.
+    """
+    docs, store = read_table(spark, sf_dir, "documents"), Store(spark, work)
+    if store.notes.get("input", sf_dir) != sf_dir:
+        raise ValueError(f"{work} holds the stages of {store.notes['input']}, not of {sf_dir}")
     for name, stage in STAGES:
-        with temporary_checkpoints():
-            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}.parquet")
-        docs = read_table(spark, folder, name)
+        if name not in store:
+            with temporary_checkpoints():
+                store.replace(name, stage(spark, docs, sf_dir))
+            store.commit(input=sf_dir)
+        docs = store.read(name)
     return docs
 
 
-if __name__ == "__main__":
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline and write the mixture."""
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mixture")
-    arguments = parser.parse_args()
-    run(SparkSession.builder.appName("corpus-pipeline").getOrCreate(), arguments.tables).write.parquet(arguments.output)
+    parser.add_argument("--work", help="a shared folder for the tables of the stages; give it again to resume")
+    given = parser.parse_args(arguments)
+    spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
+    mixture = resume(spark, given.tables, given.work) if given.work else run(spark, given.tables)
+    mixture.write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
