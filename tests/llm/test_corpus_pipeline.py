@@ -1,5 +1,9 @@
 """The pipeline from end to end. The personal data is made up for the test."""
 
+from unittest.mock import Mock
+
+import pytest
+
 import corpus_pipeline
 from tests.helpers import frame
 from tests.llm.corpora import assert_clashes_survive, dicts, documents, edited, odd_rows, prose, with_clashes
@@ -44,3 +48,21 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
 
 def test_an_empty_corpus(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, tables(spark, tmp_path, []))) == []
+
+
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    def failing_while_written(session, docs, folder):
+        return docs.selectExpr("string(raise_error('stopped')) AS text")
+
+    first, work, output = Mock(wraps=corpus_pipeline.filter_quality), f"{tmp_path}/work", f"{tmp_path}/output"
+    rows = [(1, prose(200, 1)), (2, "short"), (3, f"{prose(100, 'leak')} {QUESTION}")]
+    arguments = [tables(spark, tmp_path, rows), output, "--work", work]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", failing_while_written)])
+    with pytest.raises(Exception, match="stopped"):
+        corpus_pipeline.main(arguments)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("first", first), ("second", corpus_pipeline.decontaminate)])
+    corpus_pipeline.main(arguments)
+
+    assert first.call_count == 1 and [row["doc_id"] for row in dicts(spark.read.parquet(output))] == [1]
+    with pytest.raises(ValueError, match="holds the stages of"):
+        corpus_pipeline.resume(spark, tables(spark, tmp_path / "other", rows), work)
