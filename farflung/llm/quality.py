@@ -41,6 +41,7 @@ STOP_WORDS = tuple(
 )
 
 _REPEAT_WINDOW = 3
+_WHITE_SPACE = " \t\n\v\f\r"
 
 
 def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Sequence[str] = STOP_WORDS) -> DataFrame:
@@ -48,8 +49,11 @@ def assess_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: S
 
     Words lie between ASCII white space, and lines between line feeds; only lines with a word count. A line is a
     duplicate if it equals an earlier one. A word is a repeat if it lies in a three-word window that occurs twice
-    in its text. A null or empty text has all counts and ratios 0, so a rule on length rejects it. A value on a
-    threshold passes. Rows are judged one by one, without a shuffle, in n log n time for a text of n words.
+    in its text. A stop word counts in lower case, capitalised or in capitals.
+
+    A null or empty text has all counts and ratios 0, so a rule on length rejects it. A value on a threshold passes.
+    Repeated rows get equal results, an empty table gives no rows, and the added columns replace any of their names.
+    Rows are judged one by one, without a shuffle, in n log n time for a text of n words.
     """
     return with_fields(docs, _assessment(F.col("text"), rules, stop_words))
 
@@ -61,34 +65,35 @@ def keep_quality(docs: DataFrame, rules: Sequence[Rule] = RULES, stop_words: Seq
 
 def _assessment(text: Column, rules: Sequence[Rule], stop_words: Sequence[str]) -> Column:
     text = F.coalesce(text, F.lit(""))
-    words = F.regexp_extract_all(text, F.lit(SPACED_WORD), 0)
+    words = F.array_remove(F.split(F.regexp_replace(text, r"[\x09-\x0D]", " "), " "), "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(SPACED_WORD))
-    parts = F.struct(words.alias("words"), lines.alias("lines"))
-    counts = let(parts, lambda part: _counts(text, part["words"], part["lines"], stop_words))
+    marks = F.regexp_replace(text, "[^#*$%&|<>!]++", "")
+    parts = F.struct(words.alias("words"), lines.alias("lines"), marks.alias("marks"))
+    counts = let(parts, lambda part: _counts(part["words"], part["lines"], part["marks"], stop_words))
     return let(counts, lambda count: _verdict(_measures(count), rules))
 
 
-def _counts(text: Column, words: Column, lines: Column, stop_words: Sequence[str]) -> Column:
-    def lines_like(pattern: str) -> Column:
-        return F.size(F.filter(lines, lambda line: line.rlike(pattern)))
+def _counts(words: Column, lines: Column, marks: Column, stop_words: Sequence[str]) -> Column:
+    """The counts of a text, given its words, its lines, and its symbols and exclamation marks as one string."""
 
-    def characters_among(characters: str) -> Column:
-        rest = text
-        for character in characters:
-            rest = F.replace(rest, F.lit(character))
-        return F.octet_length(text) - F.octet_length(rest)
+    def trails_off(line: Column) -> Column:
+        trimmed = F.rtrim(line, F.lit(_WHITE_SPACE))
+        return trimmed.endswith("...") | trimmed.endswith("…")
 
+    # Listing the spellings spares a change of case for every word of the corpus.
+    spellings = sorted({spell(word) for word in stop_words for spell in (str.lower, str.capitalize, str.upper)})
+    n_symbols = F.octet_length(F.replace(marks, F.lit("!")))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": characters_among("#*$%&|<>"),
-        "n_exclamations": characters_among("!"),
-        "n_stop_words": F.size(F.filter(words, lambda word: F.lower(word).isin(*stop_words))),
+        "n_symbols": n_symbols,
+        "n_exclamations": F.octet_length(marks) - n_symbols,
+        "n_stop_words": F.size(F.filter(words, lambda word: word.isin(spellings))),
         "n_repeat_words": _repeat_words(words),
         "n_lines": F.size(lines),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
-        "n_bullet_lines": lines_like(r"^\s*+[-*•‣◦]\s"),
-        "n_ellipsis_lines": lines_like(r"(\.\.\.|…)\s*+\z"),
+        "n_bullet_lines": F.size(F.filter(lines, lambda line: line.rlike(r"^\s*+[-*•‣◦]\s"))),
+        "n_ellipsis_lines": F.size(F.filter(lines, trails_off)),
     }
     return F.struct(*(count.cast("long").alias(name) for name, count in counts.items()))
 
@@ -126,7 +131,7 @@ def _repeat_words(words: Column) -> Column:
     """The words inside windows that occur twice. Sorting by hash finds suspects, and their words decide."""
 
     def window(first: Column) -> list[Column]:
-        return [words[first + step] for step in range(_REPEAT_WINDOW)]
+        return [words[first], *(words[first + step] for step in range(1, _REPEAT_WINDOW))]
 
     def hash_and_place(first: Column) -> Column:
         return F.shiftleft(F.xxhash64(*window(first)), 32).bitwiseOR(first)
@@ -146,9 +151,12 @@ def _with_twins(values: Column, leading_part: Callable[[Column], Column]) -> Col
     """The elements whose leading part, by which they sort, is also that of another element."""
 
     def twins(ordered: Column) -> Column:
-        def has_twin(value: Column, at: Column) -> Column:
-            return leading_part(value).isin(leading_part(F.get(ordered, at - 1)), leading_part(F.get(ordered, at + 1)))
+        def like_the_previous(at: Column) -> Column:
+            # ``get`` counts from 0 and ``element_at`` from 1.
+            return leading_part(F.get(ordered, at)) == leading_part(F.element_at(ordered, at))
 
-        return F.filter(ordered, has_twin)
+        later = F.filter(F.sequence(F.lit(1), F.size(ordered) - 1), like_the_previous)
+        places = let(later, lambda found: F.array_union(found, F.transform(found, lambda at: at - 1)))
+        return F.when(F.size(ordered) > 1, F.transform(places, lambda at: ordered[at])).otherwise(F.array())
 
     return let(F.sort_array(values), twins)

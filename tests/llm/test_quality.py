@@ -52,6 +52,11 @@ def test_each_kind_of_junk_breaks_its_rule(spark):
     assert failed[clean] == failed[prose(50, 0)] == []
 
 
+def test_stop_words_in_three_spellings_and_ellipses_before_white_space(spark):
+    (row,) = dicts(assess_quality(documents(spark, [(1, "The cat...\t\r\nFÜR\vthe…  \n\nother... words!\nof.. a")])))
+    assert (row["stop_word_ratio"], row["ellipsis_line_ratio"], row["exclamations_per_word"]) == (3 / 8, 2 / 4, 1 / 8)
+
+
 def test_a_table_of_ones_own_and_an_empty_input(spark):
     docs = documents(spark, [(1, "a b"), (2, "a b c"), (3, None)])
     assert [row["doc_id"] for row in dicts(keep_quality(docs, [Rule("n_words", 1, 2)]))] == [1]
@@ -63,7 +68,7 @@ def test_a_table_of_ones_own_and_an_empty_input(spark):
 def test_the_plan_is_a_projection_of_built_in_functions(spark, sample_folder):
     plan = plan_of(assess_quality(queries.read_table(spark, sample_folder, "documents")))
     assert not any(node in plan for node in ("Exchange", "Python", "Arrow", "Generate"))
-    assert plan.count("regexp_extract_all") == 1
+    assert plan.count("array_remove(split(") == 1
 
 
 def test_verdicts_agree_with_the_labels(spark, sample_folder):
