@@ -1,6 +1,11 @@
-"""A conditional random field with chain and skip edges (Sutton and McCallum, 2004), by loopy belief propagation."""
+"""A conditional random field with chain and skip edges (after Sutton and McCallum, 2004), by belief propagation.
 
-from collections.abc import Sequence
+Skip edges join all mentions of a token to one shared node. That node takes every label of which any one mention is
+sure, and passes it to them all. Repeats are no independent evidence, so their beliefs are not multiplied: if they
+were, enough bare mentions would outvote a cue, or make up for the lack of one.
+"""
+
+from collections.abc import Iterator, Sequence
 from itertools import cycle
 from typing import NamedTuple
 
@@ -9,10 +14,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from farflung.llm.descent import minimise
+from farflung.llm.tokens import ranges, run_starts
 
 FREE = -1
+CONFIDENCE = 0.8
 
-_SWEEPS = 8
+_SETTLED = 1e-4
+_SWEEPS_PER_TOKEN = 100
 _STEPS = 320
 _RATE = 0.3
 _L2 = 0.1
@@ -26,6 +34,7 @@ class Graph(NamedTuple):
     features: np.ndarray  # templates by tokens: 64-bit hashes
     observed: np.ndarray  # a token's known label, or FREE
     edges: tuple[tuple[np.ndarray, np.ndarray], ...]  # the sources and the targets of each kind
+    shared: np.ndarray | None = None  # the shared node at which a token's skip edge ends, or FREE
 
 
 class Field(NamedTuple):
@@ -34,20 +43,30 @@ class Field(NamedTuple):
     features: np.ndarray
     unary: np.ndarray  # its last row is zero and serves unknown features
     pairwise: np.ndarray
+    skip: np.ndarray | None = None  # labels of a shared node by labels of its mentions
 
 
 def marginals(field: Field, graph: Graph) -> np.ndarray:
     """Tokens by labels: the probability of each label."""
-    return _propagate(field, _feature_rows(field.features, graph), graph)[0]
+    propagation = _Propagation(field, _feature_rows(field.features, graph), graph)
+    if graph.shared is not None:
+        _share_labels(propagation, field.skip, graph.shared)
+    return propagation.beliefs
+
+
+def sure_labels(beliefs: np.ndarray) -> np.ndarray:
+    """The likeliest label other than 0 of each token that is sure to have one, and 0 for the rest."""
+    return np.where(beliefs[:, 0] < 1 - CONFIDENCE, beliefs[:, 1:].argmax(axis=1) + 1, 0)
 
 
 def fit(batches: Sequence[tuple[Graph, np.ndarray]], n_labels: int, features: np.ndarray) -> Field:
     """Maximise the likelihood of each graph's labels over the given ``features``, taking the graphs in turn."""
-    n_unary, n_kinds = len(features) + 1, len(batches[0][0].edges)
+    n_unary, n_kinds = len(features) + 1, len(batches[0][0].edges) + 1
     turns = cycle([(graph, _feature_rows(features, graph), labels) for graph, labels in batches])
 
     def unpack(weights: np.ndarray) -> Field:
-        return Field(features, weights[:n_unary], weights[n_unary:].reshape(n_kinds, n_labels, n_labels))
+        tables = weights[n_unary:].reshape(n_kinds, n_labels, n_labels)
+        return Field(features, weights[:n_unary], tables[:-1], tables[-1])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         return _gradient(unpack(weights), *next(turns)) + _L2 / len(batches) * weights
@@ -57,14 +76,34 @@ def fit(batches: Sequence[tuple[Graph, np.ndarray]], n_labels: int, features: np
 
 def _gradient(field: Field, graph: Graph, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Expected less observed counts, with beliefs in the place of marginals: of the features, then of label pairs."""
-    beliefs, pairs = _propagate(field, rows, graph)
+    propagation = _Propagation(field, rows, graph)
+    told = _told_labels(graph, labels, propagation.beliefs)
+    repeats = np.flatnonzero(told.any(axis=1))
+    propagation.add(repeats, told[repeats] @ field.skip)
+    beliefs, pairs = propagation.beliefs, propagation.pairs()
     truth = np.eye(beliefs.shape[1], dtype=np.float32)[labels]
     errors = beliefs - truth
     wrong = np.flatnonzero(_row_sums(np.abs(errors)) > _NEGLIGIBLE)
     unary = np.zeros_like(field.unary)
     for label, error in enumerate(errors[wrong].T):
         unary[:-1, label] = np.bincount(rows[:, wrong].ravel(), np.tile(error, len(rows)), len(unary))[:-1]
-    return np.concatenate([unary, *(pairs - [truth[sources].T @ truth[targets] for sources, targets in graph.edges])])
+    pairs -= [truth[sources].T @ truth[targets] for sources, targets in graph.edges]
+    return np.concatenate([unary, *pairs, told.T @ errors])
+
+
+def _told_labels(graph: Graph, labels: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
+    """Tokens by labels: the true labels of each one's shared node, but for those of which it is the surest mention."""
+    told = np.zeros_like(beliefs)
+    if graph.shared is not None:
+        joined = np.flatnonzero(graph.shared != FREE)
+        marked = joined[labels[joined] > 0]
+        marked = marked[np.lexsort((-beliefs[marked, labels[marked]], labels[marked], graph.shared[marked]))]
+        surest = marked[run_starts(graph.shared[marked], labels[marked])]
+        held = np.zeros_like(beliefs)
+        held[graph.shared[surest], labels[surest]] = 1
+        told[joined] = held[graph.shared[joined]]
+        told[surest, labels[surest]] = 0
+    return told
 
 
 def _feature_rows(known: np.ndarray, graph: Graph) -> np.ndarray:
@@ -72,29 +111,77 @@ def _feature_rows(known: np.ndarray, graph: Graph) -> np.ndarray:
     return rows.to_numpy().astype(np.int64).reshape(graph.features.shape)
 
 
-def _propagate(field: Field, rows: np.ndarray, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
-    """Sum-product message passing: the beliefs of tokens, and the expected label pairs on each kind of edge."""
-    scores = sum(field.unary.take(row, axis=0) for row in rows)
-    beliefs = np.exp(np.clip(scores - scores[:, :1], -60, 60))
-    seen = np.flatnonzero(graph.observed != FREE)
-    beliefs[seen] = np.eye(beliefs.shape[1])[graph.observed[seen]]
-    beliefs = _normalised(_normalised(beliefs) + _FLOOR)
-
-    potentials = np.exp(field.pairwise - field.pairwise.max(axis=(1, 2), keepdims=True)) + _FLOOR
-    # For each kind of edge, the messages that its sources and its targets last received.
-    received = [np.ones((2, len(sources), beliefs.shape[1]), np.float32) for sources, _ in graph.edges]
-    for _ in range(_SWEEPS):
-        for ends, potential, messages in zip(graph.edges, potentials, received):
-            for sender, receiver, table in ((0, 1, potential), (1, 0, potential.T)):
-                message = _normalised((beliefs.take(ends[sender], axis=0) / messages[sender]) @ table)
-                updated = beliefs.take(ends[receiver], axis=0) / messages[receiver] * message
-                beliefs[ends[receiver]], messages[receiver] = _normalised(updated), message
-
-    pairs = []
-    for ends, potential, messages in zip(graph.edges, potentials, received):
-        source, target = (_normalised(beliefs.take(end, axis=0) / message) for end, message in zip(ends, messages))
-        pairs.append(potential * ((source / _row_sums((source @ potential) * target)).T @ target))
-    return beliefs, np.array(pairs)
+class _Propagation:
+    """Sum-product message passing along the edges, kept up wherever a message still changes."""
+
+    def __init__(self, field: Field, rows: np.ndarray, graph: Graph):
+        scores = sum(field.unary.take(row, axis=0) for row in rows)
+        beliefs = np.exp(np.clip(scores - scores[:, :1], -60, 60))
+        self._edges, self._free = graph.edges, graph.observed == FREE
+        beliefs[~self._free] = np.eye(beliefs.shape[1])[graph.observed[~self._free]]
+        self.beliefs = _normalised(_normalised(beliefs) + _FLOOR)
+
+        self._potentials = np.exp(field.pairwise - field.pairwise.max(axis=(1, 2), keepdims=True)) + _FLOOR
+        # For each kind of edge, the messages that its sources and its targets last received, and each token's edges.
+        self._received = [np.ones((2, len(sources), beliefs.shape[1]), np.float32) for sources, _ in graph.edges]
+        self._edge_at = np.full((len(graph.edges), 2, len(beliefs)), FREE)
+        for edge_at, (sources, targets) in zip(self._edge_at, graph.edges):
+            edge_at[0, sources] = edge_at[1, targets] = np.arange(len(sources))
+        self._settle(np.arange(len(beliefs)))
+
+    def add(self, tokens: np.ndarray, scores: np.ndarray) -> np.ndarray:
+        """Add log-potentials to distinct tokens. Returns all tokens whose beliefs this changes."""
+        tokens, scores = tokens[self._free[tokens]], scores[self._free[tokens]]
+        self.beliefs[tokens] = _normalised(self.beliefs[tokens] * np.exp(scores, dtype=np.float64))
+        return np.unique(np.concatenate([tokens, *self._sweeps(tokens)]))
+
+    def pairs(self) -> np.ndarray:
+        """The expected label pairs on each kind of edge."""
+        pairs = []
+        for ends, potential, messages in zip(self._edges, self._potentials, self._received):
+            source, target = (_normalised(self.beliefs[end] / message) for end, message in zip(ends, messages))
+            pairs.append(potential * ((source / _row_sums((source @ potential) * target)).T @ target))
+        return np.array(pairs)
+
+    def _settle(self, changed: np.ndarray) -> None:
+        for _ in self._sweeps(changed):
+            pass
+
+    def _sweeps(self, changed: np.ndarray) -> Iterator[np.ndarray]:
+        """The tokens that each sweep changes. Chains settle within their length; only edges in a loop can fail to."""
+        for _ in range(_SWEEPS_PER_TOKEN * len(self.beliefs) + 1):
+            if not len(changed):
+                return
+            sent = [self._send(kind, sender, changed) for kind in range(len(self._edges)) for sender in (0, 1)]
+            changed = np.unique(np.concatenate(sent))
+            yield changed
+        raise ArithmeticError("the messages on a loop of edges do not converge")
+
+    def _send(self, kind: int, sender: int, tokens: np.ndarray) -> np.ndarray:
+        """Pass on the beliefs of ``tokens`` from one end of their edges. Returns the tokens to which that is news."""
+        ends, messages, receiver = self._edges[kind], self._received[kind], 1 - sender
+        table = self._potentials[kind].T if sender else self._potentials[kind]
+        live = self._edge_at[kind, sender, tokens]
+        live = live[live != FREE]
+        message = _normalised((self.beliefs[ends[sender][live]] / messages[sender, live]) @ table)
+        reached, change = ends[receiver][live], message / messages[receiver, live]
+        self.beliefs[reached], messages[receiver, live] = _normalised(self.beliefs[reached] * change), message
+        return reached[_row_sums(np.abs(change - 1))[:, 0] > _SETTLED]
+
+
+def _share_labels(propagation: _Propagation, skip: np.ndarray, shared: np.ndarray) -> None:
+    """Pass sure labels through the shared nodes until none is new. A node passes each label once, so this ends."""
+    held, mentions = np.zeros(propagation.beliefs.shape, bool), np.argsort(shared, kind="stable")
+    bounds, changed = np.searchsorted(shared[mentions], np.arange(len(shared) + 1)), np.arange(len(shared))
+    while len(changed):
+        nodes, labels = shared[changed], sure_labels(propagation.beliefs[changed])
+        new = (nodes != FREE) & (labels > 0) & ~held[nodes, labels]
+        nodes, places = np.unique(nodes[new], return_inverse=True)
+        news = np.zeros((len(nodes), len(skip)), bool)
+        news[places, labels[new]] = True
+        held[nodes] |= news
+        counts = bounds[nodes + 1] - bounds[nodes]
+        changed = propagation.add(mentions[ranges(bounds[nodes], counts)], np.repeat(news @ skip, counts, axis=0))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

@@ -1,8 +1,8 @@
 """Personal data: patterns for what has a fixed form, and a skip-chain conditional random field for the rest.
 
 The field labels every token that starts with a capital or a digit; other words are context. Chain edges join
-neighbours. Skip edges join each mention of a token to its next one in the document, however far and in whatever
-case, so that "Dr. Okafor" also gives away a later bare "OKAFOR". Pattern matches enter as observed labels.
+neighbours. Skip edges join all mentions of a token in a document to one node, however many and in whatever
+case, so that "Dr. Okafor" also gives away every bare "OKAFOR". Pattern matches enter as observed labels.
 """
 
 import random
@@ -35,7 +35,6 @@ _BATCH_TEXTS = 100
 _MIN_FEATURE_TEXTS = 4
 _MIN_SKIP_BYTES = 3
 _MAX_CHAIN_GAP = 2
-_CONFIDENCE = 0.8
 _PLAIN, _CAPITAL, _DIGIT = 1, 2, 3
 
 
@@ -113,9 +112,9 @@ def tag(tagger: crf.Field, texts: pa.Array) -> tuple[list[list[Span]], list[list
     """For each text its pattern matches, and for each text the spans that the field infers."""
     matched = _match_patterns(texts)
     rows, starts, ends, graph = _tokenize(texts, matched)
-    beliefs = crf.marginals(tagger, graph)
-    found = np.flatnonzero((beliefs[:, 0] < 1 - _CONFIDENCE) & (graph.observed == crf.FREE))
-    labels, chained = beliefs[found, 1:].argmax(axis=1) + 1, np.isin(found, graph.edges[0][1])
+    labels = crf.sure_labels(crf.marginals(tagger, graph))
+    found = np.flatnonzero((labels > 0) & (graph.observed == crf.FREE))
+    labels, chained = labels[found], np.isin(found, graph.edges[0][1])
     heads = tokens.run_starts(found - np.arange(len(found)), labels, np.cumsum(~chained))
     inferred = [[] for _ in matched]
     for first, last, label in zip(found[heads], found[np.append(heads, len(found))[1:] - 1], labels[heads]):
@@ -174,12 +173,12 @@ def _tokenize(texts: pa.Array, matched: Sequence[Sequence[Span]]) -> _Tokens:
     same_line = words.data[words.starts[chosen[1:]] - 1] != ord("\n")
     chain = np.flatnonzero((np.diff(rows) == 0) & (gaps <= _MAX_CHAIN_GAP) & same_line)
     long = np.flatnonzero(words.ends[chosen] - words.starts[chosen] >= _MIN_SKIP_BYTES)
-    mentions = long[np.argsort(names[chosen[long]], kind="stable")]
-    again = np.flatnonzero((np.diff(names[chosen[mentions]]) == 0) & (np.diff(rows[mentions]) == 0))
+    _, nodes, n_mentions = np.unique(combine(names[chosen[long]], rows[long]), return_inverse=True, return_counts=True)
+    shared = np.full(len(chosen), crf.FREE)
+    shared[long] = np.where(n_mentions[nodes] > 1, nodes, crf.FREE)
 
-    edges = ((chain, chain + 1), (mentions[again], mentions[again + 1]))
-    features = _features(words, chosen, names, initials)
-    return _Tokens(rows, starts, ends, crf.Graph(features, _labels_at(matched, rows, starts, ends), edges))
+    features, observed = _features(words, chosen, names, initials), _labels_at(matched, rows, starts, ends)
+    return _Tokens(rows, starts, ends, crf.Graph(features, observed, ((chain, chain + 1),), shared))
 
 
 def _features(words: Words, chosen: np.ndarray, names: np.ndarray, initials: np.ndarray) -> np.ndarray:

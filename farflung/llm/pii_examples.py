@@ -31,6 +31,8 @@ _DECOYS = """
     {code} | "{code}" | ref={code} | {amount}
 """
 _HARMLESS = ("thing", "number", "amount", "code")
+# A further mention may stand wherever a harmless word does.
+_BARE_LEADS = ("", "", "", "", "the ", "is ", "by ", "in ", "at ", "to ", "of ", "however, ")
 _ECHO_SHARE = 0.1
 _SHOUTED_SHARE = 0.15
 
@@ -90,7 +92,7 @@ def _mentions(phrase: str, draw: random.Random) -> Iterator[_Pieces]:
     yield in_sentence(before, value, after)
     for _ in range(draw.choice((0, 0, 1, 2, 4))):
         part = draw.choice([value, *value.split()]) if slot in ("name", "thing") else value
-        yield in_sentence("", part.upper() if draw.random() < _SHOUTED_SHARE else part, "")
+        yield in_sentence(draw.choice(_BARE_LEADS), part.upper() if draw.random() < _SHOUTED_SHARE else part, "")
     if not kind and draw.random() < _ECHO_SHARE:
         echo = draw.choice((value, value[:2], value[:1])) + draw.choice((" ", " ", ". ", ".\n", ", "))
         yield [(echo, None)] * draw.randint(3, 12)

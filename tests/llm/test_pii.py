@@ -78,6 +78,25 @@ def test_a_cue_reaches_distant_mentions_through_skip_edges(tagger):
     assert list(map(len, both)) == [1, 0]
 
 
+def test_messages_travel_the_whole_length_of_a_chain():
+    links, names = np.arange(199), np.zeros(200, np.uint64)
+    field = crf.Field(names[:1], np.zeros((2, 2), np.float32), 12 * np.eye(2, dtype=np.float32)[None])
+    graph = crf.Graph(names[None], np.array([1] + [crf.FREE] * 199), ((links, links + 1),))
+    assert crf.marginals(field, graph)[:, 1].min() > 0.99
+
+
+@pytest.mark.parametrize("repeats", [1, 50, 2000])
+@pytest.mark.parametrize(
+    ("cue", "value", "kind"),
+    [("Dr.", "Okafor", "name"), ("tax id", "123456789", "id"), ("call me at", "5550100142", "phone")],
+)
+def test_the_cue_decides_for_all_mentions_however_many(tagger, cue, value, kind, repeats):
+    bare = "".join(f" {prose(8, n % 20)} {('and', 'to', 'by', 'of')[n % 4]} {value} then" for n in range(repeats))
+    assert inferred(tagger, f"so {cue} {value} today{bare}") == [(value, kind)] * (repeats + 1)
+    assert inferred(tagger, f"{bare} so {cue} {value} today") == [(value, kind)] * (repeats + 1)
+    assert inferred(tagger, bare) == []
+
+
 def test_names_in_the_corpus_are_not_learned_as_harmless(spark):
     text = f"we met Dr. Okafor at noon {prose(200, 1)} and Okafor agreed"
     docs = documents(spark, enumerate([text, *(f"{prose(50, n).capitalize()}." for n in range(3))]))
