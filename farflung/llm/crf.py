@@ -97,7 +97,8 @@ def _told_labels(graph: Graph, labels: np.ndarray, beliefs: np.ndarray) -> np.nd
     if graph.shared is not None:
         joined = np.flatnonzero(graph.shared != FREE)
         marked = joined[labels[joined] > 0]
-        marked = marked[np.lexsort((-beliefs[marked, labels[marked]], labels[marked], graph.shared[marked]))]
+        sureness = _run_means(graph, labels, beliefs[np.arange(len(labels)), labels])
+        marked = marked[np.lexsort((-sureness[marked], labels[marked], graph.shared[marked]))]
         surest = marked[run_starts(graph.shared[marked], labels[marked])]
         held = np.zeros_like(beliefs)
         held[graph.shared[surest], labels[surest]] = 1
@@ -106,6 +107,18 @@ def _told_labels(graph: Graph, labels: np.ndarray, beliefs: np.ndarray) -> np.nd
     return told
 
 
+def _run_means(graph: Graph, labels: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """Each token's mean over its run of joined neighbours with one label.
+
+    Ranked token by token, two copies of a long number would vouch for each other, and neither would teach its cue.
+    """
+    goes_on = np.zeros(len(labels), bool)
+    for sources, targets in graph.edges:
+        goes_on[targets] |= (targets == sources + 1) & (labels[targets] == labels[sources])
+    runs = np.cumsum(~goes_on) - 1
+    return (np.bincount(runs, values) / np.bincount(runs))[runs]
+
+
 def _feature_rows(known: np.ndarray, graph: Graph) -> np.ndarray:
     rows = pc.index_in(graph.features.ravel(), pa.array(known)).fill_null(len(known))
     return rows.to_numpy().astype(np.int64).reshape(graph.features.shape)

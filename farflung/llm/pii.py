@@ -1,8 +1,8 @@
 """Personal data: patterns for what has a fixed form, and a skip-chain conditional random field for the rest.
 
-The field labels every token that starts with a capital or a digit; other words are context. Chain edges join
-neighbours. Skip edges join all mentions of a token in a document to one node, however many and in whatever
-case, so that "Dr. Okafor" also gives away every bare "OKAFOR". Pattern matches enter as observed labels.
+The field labels the words that ``pii_candidates`` picks; other words are context. Chain edges join neighbours. Skip
+edges join all mentions of a token in a document to one node, however many and in whatever case, so that "Dr. Okafor"
+also gives away every bare "OKAFOR" and "okafor". Pattern matches enter as observed labels.
 """
 
 import random
@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from farflung.llm import crf, tokens
 from farflung.llm.frames import bounded_sample, call_on_texts
+from farflung.llm.pii_candidates import Candidates, FoldedWords, Lexicon, candidates, folded_hashes, learn_lexicon
 from farflung.llm.pii_examples import cue_pattern, surrogate_examples
 from farflung.llm.pii_patterns import HINT, PATTERN_KINDS, Span, pattern_spans
 from farflung.llm.tokens import ALPHANUMERIC, Words, combine
@@ -33,7 +34,7 @@ _SPANS = "array<struct<start:long,end:long,kind:string,inferred:boolean>>"
 _PASSAGE = r"(?s).{1,300}(?!\S)|.{300}"
 _BATCH_TEXTS = 100
 _MIN_FEATURE_TEXTS = 4
-_MIN_SKIP_BYTES = 3
+_MIN_SKIP_DIGITS = 3
 _MAX_CHAIN_GAP = 2
 _PLAIN, _CAPITAL, _DIGIT = 1, 2, 3
 
@@ -47,6 +48,13 @@ def _character_class(first: int, second: int) -> int:
 _CLASSES = np.array([_character_class(first, second) for second in range(256) for first in range(256)], np.uint8)
 
 
+class Tagger(NamedTuple):
+    """What picks the words to be labelled, and the field that labels them."""
+
+    lexicon: Lexicon
+    field: crf.Field
+
+
 class _Tokens(NamedTuple):
     """The tokens that get a label: their texts' rows, their code-point spans, and their graph."""
 
@@ -58,7 +66,7 @@ class _Tokens(NamedTuple):
 
 def train_tagger(
     annotated: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES, seed: int = DEFAULT_SEED
-) -> crf.Field:
+) -> Tagger:
     """Fit the field on a bounded sample of rows of ``text`` and ``spans`` (``start``, ``end``, ``kind``)."""
     rows = bounded_sample(annotated.select("text", "spans"), max_rows, max_bytes, seed).toArrow().to_pylist()
     spans = [[Span(span["start"], span["end"], span["kind"]) for span in row["spans"] or []] for row in rows]
@@ -67,7 +75,7 @@ def train_tagger(
 
 def bootstrap_tagger(
     docs: DataFrame, max_rows: int = SAMPLE_ROWS, max_bytes: int = SAMPLE_BYTES, seed: int = DEFAULT_SEED
-) -> crf.Field:
+) -> Tagger:
     """Fit the field without annotations, on ``max_rows`` passages of a bounded sample with surrogates set into them."""
     texts = bounded_sample(docs.select("text").dropna(), max_rows, max_bytes, seed).toArrow()["text"]
     harmless = texts.filter(pc.invert(pc.match_substring_regex(texts, cue_pattern()))).to_pylist()
@@ -76,21 +84,29 @@ def bootstrap_tagger(
     return fit_tagger(*surrogate_examples(passages, max_rows, seed))
 
 
-def fit_tagger(texts: Sequence[str | None], spans: Sequence[Sequence[Span]]) -> crf.Field:
+def fit_tagger(texts: Sequence[str | None], spans: Sequence[Sequence[Span]]) -> Tagger:
     """Fit the field on a few texts and their spans. Features of fewer than four texts are not learned."""
     if unknown := {span.kind for listed in spans for span in listed} - set(LABELS):
         raise ValueError(f"unknown kinds {sorted(map(str, unknown))}; choose from {', '.join(LABELS[1:])}")
-    batches, seen = [], []
+    lexicon, batches, seen = _fit_lexicon(pa.array(texts, pa.string()), spans), [], []
     for first in range(0, max(len(texts), 1), _BATCH_TEXTS):
         batch = pa.array(texts[first : first + _BATCH_TEXTS], pa.string())
-        rows, starts, ends, graph = _tokenize(batch, _match_patterns(batch))
+        rows, starts, ends, graph = _tokenize(lexicon, batch, _match_patterns(batch))
         batches.append((graph, np.maximum(_labels_at(spans[first : first + _BATCH_TEXTS], rows, starts, ends), 0)))
         seen.append(graph.features.ravel()[np.unique(combine(graph.features, rows), return_index=True)[1]])
     features, n_texts = np.unique(np.concatenate(seen), return_counts=True)
-    return crf.fit(batches, len(LABELS), features[n_texts >= _MIN_FEATURE_TEXTS])
+    return Tagger(lexicon, crf.fit(batches, len(LABELS), features[n_texts >= _MIN_FEATURE_TEXTS]))
+
 
+def _fit_lexicon(texts: pa.Array, spans: Sequence[Sequence[Span]]) -> Lexicon:
+    """Learn from the words within the spans, but for those that the patterns find anyway."""
+    words, _, folded = _split(texts)
+    places = folded.rows, *words.code_points(np.array([words.starts, words.ends]), folded.rows)
+    labelled = (_labels_at(spans, *places) > 0) & (_labels_at(_match_patterns(texts), *places) == crf.FREE)
+    return learn_lexicon(folded, labelled, _MIN_FEATURE_TEXTS)
 
-def find_pii(docs: DataFrame, tagger: crf.Field) -> DataFrame:
+
+def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Add ``pii``: the spans ``start``, ``end`` (code points, exclusive), ``kind`` and ``inferred`` of each text.
 
     All pattern matches are listed, even if they overlap. The field adds ``inferred`` spans, which overlap nothing.
@@ -100,7 +116,7 @@ def find_pii(docs: DataFrame, tagger: crf.Field) -> DataFrame:
     return docs.withColumn("pii", call_on_texts(partial(_listed_spans, tagger), _SPANS, "text"))
 
 
-def redact_pii(docs: DataFrame, tagger: crf.Field) -> DataFrame:
+def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     """Replace in ``text`` every span of ``find_pii`` by its kind, as in ``[EMAIL]``. Null stays null.
 
     Overlapping spans become one placeholder, that of the first.
@@ -108,13 +124,13 @@ def redact_pii(docs: DataFrame, tagger: crf.Field) -> DataFrame:
     return docs.withColumn("text", F.coalesce(call_on_texts(partial(_redacted, tagger), "string", "text"), "text"))
 
 
-def tag(tagger: crf.Field, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
+def tag(tagger: Tagger, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
     """For each text its pattern matches, and for each text the spans that the field infers."""
     matched = _match_patterns(texts)
-    rows, starts, ends, graph = _tokenize(texts, matched)
-    labels = crf.sure_labels(crf.marginals(tagger, graph))
+    rows, starts, ends, graph = _tokenize(tagger.lexicon, texts, matched)
+    labels = crf.sure_labels(crf.marginals(tagger.field, graph))
     found = np.flatnonzero((labels > 0) & (graph.observed == crf.FREE))
-    labels, chained = labels[found], np.isin(found, graph.edges[0][1])
+    labels, chained = labels[found], np.isin(found, np.concatenate([targets for _, targets in graph.edges]))
     heads = tokens.run_starts(found - np.arange(len(found)), labels, np.cumsum(~chained))
     inferred = [[] for _ in matched]
     for first, last, label in zip(found[heads], found[np.append(heads, len(found))[1:] - 1], labels[heads]):
@@ -122,7 +138,7 @@ def tag(tagger: crf.Field, texts: pa.Array) -> tuple[list[list[Span]], list[list
     return matched, inferred
 
 
-def _listed_spans(tagger: crf.Field, texts: pa.Array) -> pa.ListArray:
+def _listed_spans(tagger: Tagger, texts: pa.Array) -> pa.ListArray:
     def merged(matched: list[Span], inferred: list[Span]) -> list[tuple]:
         marked = [(*span, False) for span in matched] + [(*span, True) for span in inferred]
         return sorted(marked, key=lambda span: span[0])
@@ -131,7 +147,7 @@ def _listed_spans(tagger: crf.Field, texts: pa.Array) -> pa.ListArray:
     return pa.array(map(merged, *tag(tagger, texts)), pa.list_(span))
 
 
-def _redacted(tagger: crf.Field, texts: pa.Array) -> pa.StringArray:
+def _redacted(tagger: Tagger, texts: pa.Array) -> pa.StringArray:
     """The texts with placeholders; null where there is nothing to replace."""
 
     def replace(text: pa.Scalar, matched: list[Span], inferred: list[Span]) -> str | None:
@@ -162,27 +178,51 @@ def _labels_at(spans: Sequence[Sequence[Span]], rows: np.ndarray, starts: np.nda
     return labels
 
 
-def _tokenize(texts: pa.Array, matched: Sequence[Sequence[Span]]) -> _Tokens:
+def _split(texts: pa.Array) -> tuple[Words, np.ndarray, FoldedWords]:
+    """The words, the class of the first character of each, and the words without their case."""
     words = tokens.split_words(texts, ALPHANUMERIC)
     initials = _CLASSES[words.packed(words.starts, np.minimum(words.ends - words.starts, 2)).view(np.int64)]
-    chosen = np.flatnonzero(initials != _PLAIN)
-    rows, names = words.rows(chosen), tokens.lower_ascii(words).hashes()
+    rows = np.repeat(np.arange(len(texts)), words.counts)
+    return words, initials, FoldedWords(rows, folded_hashes(texts.to_pylist()), initials == _PLAIN)
+
+
+def _tokenize(lexicon: Lexicon, texts: pa.Array, matched: Sequence[Sequence[Span]]) -> _Tokens:
+    words, initials, folded = _split(texts)
+    picked = candidates(lexicon, folded)
+    chosen, rows = picked.places, folded.rows[picked.places]
     starts, ends = words.code_points(np.array([words.starts[chosen], words.ends[chosen]]), rows)
 
     gaps = words.starts[chosen[1:]] - words.ends[chosen[:-1]]
     same_line = words.data[words.starts[chosen[1:]] - 1] != ord("\n")
     chain = np.flatnonzero((np.diff(rows) == 0) & (gaps <= _MAX_CHAIN_GAP) & same_line)
-    long = np.flatnonzero(words.ends[chosen] - words.starts[chosen] >= _MIN_SKIP_BYTES)
-    _, nodes, n_mentions = np.unique(combine(names[chosen[long]], rows[long]), return_inverse=True, return_counts=True)
-    shared = np.full(len(chosen), crf.FREE)
-    shared[long] = np.where(n_mentions[nodes] > 1, nodes, crf.FREE)
+    # What neighbours say of each other depends on whether none, one or both are plain: three kinds of edge.
+    n_plain = folded.plain[chosen[chain]].astype(int) + folded.plain[chosen[chain + 1]]
+    edges = tuple((chain[n_plain == kind], chain[n_plain == kind] + 1) for kind in range(3))
+    short = words.ends[chosen] - words.starts[chosen] < np.where(initials[chosen] == _DIGIT, _MIN_SKIP_DIGITS, 2)
+    shared = _shared_nodes(combine(folded.names[chosen], rows), short, edges[0][0])
 
-    features, observed = _features(words, chosen, names, initials), _labels_at(matched, rows, starts, ends)
-    return _Tokens(rows, starts, ends, crf.Graph(features, observed, ((chain, chain + 1),), shared))
+    features, observed = _features(words, picked, folded.names, initials), _labels_at(matched, rows, starts, ends)
+    return _Tokens(rows, starts, ends, crf.Graph(features, observed, edges, shared))
 
 
-def _features(words: Words, chosen: np.ndarray, names: np.ndarray, initials: np.ndarray) -> np.ndarray:
-    """Templates by tokens: conjunctions of the words, shapes and punctuation up to two words to either side."""
+def _shared_nodes(keys: np.ndarray, short: np.ndarray, chain: np.ndarray) -> np.ndarray:
+    """A number for each key that occurs more than once, and FREE for the others.
+
+    An initial or a small number says little alone, so it is the same mention only beside the same neighbour.
+    """
+    neighbour = np.arange(len(keys), dtype=np.uint64)
+    for links in (chain, chain[short[chain] & short[chain + 1]]):
+        neighbour[links + 1], neighbour[links] = keys[links], ~keys[links + 1]
+    _, nodes, n_mentions = np.unique(combine(keys, neighbour * short), return_inverse=True, return_counts=True)
+    return np.where(n_mentions[nodes] > 1, nodes, crf.FREE)
+
+
+def _features(words: Words, picked: Candidates, names: np.ndarray, initials: np.ndarray) -> np.ndarray:
+    """Templates by tokens: conjunctions of the words, shapes and punctuation up to two words to either side.
+
+    Plain words have no shape to go by, so all of a run also see the three words before it.
+    """
+    chosen, heads, closing = picked
     word, shape, gap, rows = {}, {}, {}, words.rows(chosen)
     first, last = words.bounds[rows], words.bounds[rows + 1] - 1
     for step in range(-2, 3):
@@ -197,14 +237,17 @@ def _features(words: Words, chosen: np.ndarray, names: np.ndarray, initials: np.
         gap[step] = words.packed(words.starts[at] - between, between)
 
     initial = initials[chosen].astype(np.uint64)
+    before = heads - np.arange(1, 4)[:, None]
+    cue = names[np.maximum(before, first)] * ((before >= first) & (initial == _PLAIN))
     templates = (
-        (initial,),
+        (initial, closing),
         (shape[0],),
         (word[0],),
         (gap[0], shape[0]),
         (shape[0], gap[1]),
         (word[-1], gap[0], initial),
         (word[-2], word[-1], gap[0], initial),
+        (*cue, closing),
         (word[-2], shape[-1], gap[0], initial),
         (shape[-1], gap[0], shape[0]),
         (shape[-2], gap[-1], shape[-1], gap[0], shape[0]),

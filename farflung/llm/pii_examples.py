@@ -24,6 +24,23 @@ _PHRASES = """
     phone {phone} | phone: {phone} | phone number is {phone} | call {phone} | call me at {phone} | Tel. {phone}
     mobile {phone} | fax {phone} | card number {card} | card {card} | Visa {card} | Mastercard {card}
 """
+# Phrases that leave no doubt even if the name has no capital, and look-alikes that introduce an ordinary word.
+_PLAIN_PHRASES = """
+    Mr. {name} | Mr {name} | Mrs. {name} | Mrs {name} | Ms. {name} | Dr. {name} | Prof. {name} | my name is {name}
+    je m'appelle {name} | ich heiße {name} | me llamo {name}
+"""
+_PLAIN_DECOYS = "is {thing} | is {thing} | it is {thing} | name is {thing} | the name is {thing} | file name is {thing}"
+# In lower case, these words are not taken for names.
+FUNCTION_WORDS = """
+    a about after all also an and are as at be because been before but by can could did do does for from had has have
+    he her here him his how i if in into is it its just may me my no not now of on or our out she should so still than
+    that the their them then there they this to too up us was we were what when where which who will with would you
+    your au aux avec ce dans de des du elle en est et il je la le les ne nous ou par pas pour que qui sur un une vous
+    aber auch auf aus bei das dem den der die ein eine er es für hat ich im ist mit nicht oder sie und von wie wir zu
+    como con del el ella las los para pero por se su una y yo
+""".split()
+# Ordinary words that follow a mention often enough to be known, which teaches where a name without capitals ends.
+_FOLLOWERS = "said says wrote asked agreed called came told replied today yesterday again".split()
 _DECOYS = """
     {thing} | the {thing} | is {thing} | by {thing} | in {thing} | at {thing} | to {thing} | of {thing} | Note: {thing}
     the {thing} License | however, {thing} | {number} | is {number} | at {number} | order {number} | page {number}
@@ -35,6 +52,8 @@ _HARMLESS = ("thing", "number", "amount", "code")
 _BARE_LEADS = ("", "", "", "", "the ", "is ", "by ", "in ", "at ", "to ", "of ", "however, ")
 _ECHO_SHARE = 0.1
 _SHOUTED_SHARE = 0.15
+_RECASED_SHARE = 0.2
+_FOLLOWED_SHARE = 0.3
 
 # The forms of numbers; a 9 stands for any digit.
 _NUMBER_FORMS = {
@@ -52,24 +71,32 @@ _Pieces = list[tuple[str, str | None]]
 def surrogate_examples(passages: Sequence[str], count: int, seed: int) -> tuple[list[str], list[list[Span]]]:
     """``count`` texts made from the passages in turn, and the spans of each."""
     draw, phrases, decoys = random.Random(seed), _listed(_PHRASES), _listed(_DECOYS)
-    examples = [_example(passage, phrases, decoys, draw) for passage in islice(cycle(passages or [""]), count)]
+    plain = _listed(_PLAIN_PHRASES) + _listed(_PLAIN_DECOYS)
+    examples = [_example(passage, phrases, decoys, plain, draw) for passage in islice(cycle(passages or [""]), count)]
     return [text for text, _ in examples], [spans for _, spans in examples]
 
 
 def cue_pattern() -> str:
     """Matches a text that may hold real personal data, which would be learned as harmless if it were a passage."""
-    leads = "|".join(re.escape(lead) for phrase in _listed(_PHRASES) if (lead := phrase.partition("{")[0]))
-    return rf"\b({leads})[^a-z]|[0-9] ([A-Z][a-z]+ ){{1,2}}({'|'.join(_STREETS)})\b"
+    street = rf"[0-9] ([A-Z][a-z]+ ){{1,2}}({'|'.join(_STREETS)})\b"
+    return rf"\b({_leads(_PHRASES)})[^a-z]|\b(?i:{_leads(_PLAIN_PHRASES)})|{street}"
+
+
+def _leads(phrases: str) -> str:
+    return "|".join(re.escape(lead) for phrase in _listed(phrases) if (lead := phrase.partition("{")[0]))
 
 
 def _listed(phrases: str) -> list[str]:
     return re.split(r"\s*[|\n]\s*", phrases.strip())
 
 
-def _example(passage: str, phrases: list[str], decoys: list[str], draw: random.Random) -> tuple[str, list[Span]]:
+def _example(
+    passage: str, phrases: list[str], decoys: list[str], plain: list[str], draw: random.Random
+) -> tuple[str, list[Span]]:
     groups: list[_Pieces] = [[(word, None)] for word in re.findall(r"\S+\s*", f"{passage} ")]
-    for phrase in draw.sample(phrases, 2) + draw.sample(decoys, 2):
-        for mention in _mentions(phrase, draw):
+    cased = [(phrase, False) for phrase in draw.sample(phrases, 2) + draw.sample(decoys, 2)]
+    for phrase, lower in [*cased, (draw.choice(plain), True)]:
+        for mention in _mentions(phrase, lower, draw):
             groups.insert(draw.randint(0, len(groups)), mention)
     text, planted = "", []
     for piece, kind in chain.from_iterable(groups):
@@ -79,19 +106,27 @@ def _example(passage: str, phrases: list[str], decoys: list[str], draw: random.R
     return text, planted + pattern_spans(text)
 
 
-def _mentions(phrase: str, draw: random.Random) -> Iterator[_Pieces]:
+def _mentions(phrase: str, lower: bool, draw: random.Random) -> Iterator[_Pieces]:
     """The phrase with its slot filled, and then any further mentions of the value or of a part of it."""
     before, slot, after = re.split("[{}]", phrase)
     value, kind = _invent(slot, draw), None if slot in _HARMLESS else slot
+    value = value.lower() if lower else value
 
     def in_sentence(lead: str, shown: str, tail: str) -> _Pieces:
         opening = draw.choice(("", "", f"{_word(draw)}. ", f"{_word(draw)}. {_word(draw).title()} "))
         ending = draw.choice(("", "", ",", f". {_word(draw).title()}", f".\n{_word(draw).title()}"))
-        return [(opening + lead, None), (shown, kind), (f"{tail or ending} {_word(draw)} ", None)]
-
-    yield in_sentence(before, value, after)
+        follower = draw.choice(_FOLLOWERS) if lower or draw.random() < _FOLLOWED_SHARE else _word(draw)
+        if draw.random() < _RECASED_SHARE:
+            follower += f" {_word(draw)}. {follower.title()} {_word(draw)}"
+        return [(opening + lead, None), (shown, kind), (f"{tail or ending} {follower} ", None)]
+
+    if lower and draw.random() < _FOLLOWED_SHARE:
+        after += f" {draw.choice(FUNCTION_WORDS)}"
+    yield in_sentence(draw.choice((before, before.lower())) if lower else before, value, after)
     for _ in range(draw.choice((0, 0, 1, 2, 4))):
         part = draw.choice([value, *value.split()]) if slot in ("name", "thing") else value
+        if slot in ("name", "thing") and draw.random() < _RECASED_SHARE:
+            part = part.title() if lower else part.lower()
         yield in_sentence(draw.choice(_BARE_LEADS), part.upper() if draw.random() < _SHOUTED_SHARE else part, "")
     if not kind and draw.random() < _ECHO_SHARE:
         echo = draw.choice((value, value[:2], value[:1])) + draw.choice((" ", " ", ". ", ".\n", ", "))

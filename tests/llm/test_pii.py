@@ -12,7 +12,7 @@ import pytest
 
 from farflung.llm import crf, pii, queries
 from farflung.llm.pii_examples import surrogate_examples
-from farflung.llm.pii_patterns import pattern_spans
+from farflung.llm.pii_patterns import Span, pattern_spans
 from tests.llm.corpora import assert_clashes_survive, dicts, documents, odd_rows, prose, with_clashes
 
 
@@ -39,7 +39,7 @@ def tagger(spark):
     return pii.bootstrap_tagger(documents(spark, []))
 
 
-def inferred(tagger: crf.Field, text: str) -> list[tuple]:
+def inferred(tagger: pii.Tagger, text: str) -> list[tuple]:
     return [(text[start:end], kind) for start, end, kind in pii.tag(tagger, pa.array([text]))[1][0]]
 
 
@@ -97,6 +97,45 @@ def test_the_cue_decides_for_all_mentions_however_many(tagger, cue, value, kind,
     assert inferred(tagger, bare) == []
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("we met Dr. Okafor at noon and okafor agreed", ["Okafor", "okafor"]),
+        ("we met Herr Özdemir at noon and özdemir agreed with ÖZDEMIR", ["Özdemir", "özdemir", "ÖZDEMIR"]),
+        ("my name is john smith", ["john smith"]),
+        ("so dr. okafor said that Okafor agreed", ["okafor", "Okafor"]),
+        ("we met Dr. 田中 at noon and 田中 agreed", ["田中", "田中"]),
+        ("my name is محمد and this is nothing new", ["محمد"]),
+        ("my name is not on the list, and the file name is config", []),
+        ("we met Dr. Will Okafor and he will come", ["Will Okafor"]),
+        ("Plans differ, but Dr. Okafor plans little and okafor plans well", ["Okafor", "okafor"]),
+    ],
+)
+def test_names_without_capitals(tagger, text, names):
+    assert inferred(tagger, text) == [(name, "name") for name in names]
+
+
+def test_short_names_are_joined_anywhere_and_small_numbers_only_beside_their_neighbours(tagger):
+    assert inferred(tagger, "we met Dr. Li at noon and Li agreed") == [("Li", "name")] * 2
+    text = "so Tel. 06 12 34 56 78 today, and then 06 12 34 56 78 again with 12 others"
+    assert inferred(tagger, text) == [("06 12 34 56 78", "phone")] * 2
+
+
+def test_annotations_teach_cues_of_their_own_for_names_without_capitals():
+    texts, spans = [], []
+    for n in range(200):
+        lead, name = f"{prose(9, n)} ping ", " ".join(prose(1, (n, part), "zo qui xa wy ju pe") for part in range(3))
+        texts.append(f"{lead}{name} about {prose(9, -n)}")
+        spans.append([Span(len(lead), len(lead + name), "name")])
+    assert inferred(pii.fit_tagger(texts, spans), "just ping ada nneka obi about it") == [("ada nneka obi", "name")]
+
+
+def test_names_without_capitals_in_the_corpus_are_not_learned_as_harmless(spark):
+    text = f"hello, my name is john smith and {prose(200, 1)} and smith agreed"
+    docs = documents(spark, enumerate([text, *(f"{prose(50, n).capitalize()}." for n in range(3))]))
+    assert inferred(pii.bootstrap_tagger(docs), text) == [("john smith", "name"), ("smith", "name")]
+
+
 def test_names_in_the_corpus_are_not_learned_as_harmless(spark):
     text = f"we met Dr. Okafor at noon {prose(200, 1)} and Okafor agreed"
     docs = documents(spark, enumerate([text, *(f"{prose(50, n).capitalize()}." for n in range(3))]))
