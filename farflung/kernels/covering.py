@@ -3,7 +3,7 @@
 import numpy as np
 
 from farflung.kernels.arrays import Points
-from farflung.kernels.distances import best_partners, patches
+from farflung.kernels.distances import patches
 from farflung.kernels.selection import first_copies
 
 # The radii, in cell sides, of the balls that are tried on one grid.
@@ -24,27 +24,20 @@ def cover_by_boxes(
     return picks, int((weights - left)[first_copies(members, 1)].sum())
 
 
-def cover_by_balls(cells: Points, weights: np.ndarray, side: float, k: int, needed: int) -> tuple[float, list] | None:
-    """The best of several covers that clear only the ball taken, after the radius that gives it the needed weight.
-
-    None if the cells do not have that weight.
-    """
-    if weights.sum() < needed:
-        return None
+def cover_by_balls(cells: Points, weights: np.ndarray, side: float, k: int) -> list[list[int]]:
+    """The distinct covers, for balls of several radii, that take the heaviest ball left and clear only that."""
     pairs = []
     for rows, columns, patch in patches(cells.coords / side, cells.coords / side):
         a, b = np.nonzero(patch <= _BALL_RADII[-1] ** 2)
         pairs.append((a + rows.start, b + columns.start, patch[a, b]))
     firsts, seconds, gaps = map(np.concatenate, zip(*pairs))
 
-    def cover(radius: float) -> tuple[float, list]:
+    def cover(radius: float) -> tuple[int, ...]:
         ball, member, picks = firsts[gaps <= radius**2], seconds[gaps <= radius**2], []
         while len(picks) < k and len(ball):
             picks.append(int(np.bincount(ball, weights[member]).argmax()))
             left = ~np.isin(member, member[ball == picks[-1]], kind="table")
             ball, member = ball[left], member[left]
-        reach = best_partners(cells, cells[picks])[1]
-        nearest = np.argsort(reach)
-        return float(np.sqrt(reach[nearest[np.cumsum(weights[nearest]) >= needed][0]])), picks
+        return tuple(picks)
 
-    return min(map(cover, _BALL_RADII))
+    return [list(picks) for picks in sorted(set(map(cover, _BALL_RADII)))]

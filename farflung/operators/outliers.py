@@ -6,6 +6,7 @@ do the k boxes that a greedy cover takes, once they are tripled. The search ends
 
 Counts and box weights stay distributed. Taking a box changes the weight of fewer than 9 ** dim others, so the cover
 never gets past the k * 9 ** dim heaviest, and one task for each grid finds it from those. Only centers are collected.
+Tighter covers by balls are proposed from the same boxes, with no such guarantee, and scored against all cells.
 """
 
 import math
@@ -13,16 +14,18 @@ from itertools import product
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.grids import cell_of, cells_around, require_grid_dim
 from farflung.functions.keys import random_bucket
 from farflung.kernels.arrays import Points, row_values, to_matrix
 from farflung.kernels.covering import cover_by_balls, cover_by_boxes
+from farflung.kernels.distances import best_partners
 from farflung.operators.kcenter import Centers
 from farflung.operators.sampling import draw
-from farflung.plans.checkpoints import materialize
+from farflung.plans.arrow import Batches, gather, map_batches
+from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.ranking import top_per_group, with_running_totals
 from farflung.settings import require_positive
 
@@ -32,6 +35,9 @@ _LEVELS = range(-1022, 1024)
 _LEVELS_PER_PASS = 6
 _SCALE_SAMPLE = 63
 _FAN_IN = 32
+_SCORED_BYTES = 8 << 20
+# Covers are compared on histograms of distances, each rounded up to this many bits.
+_REACH_BITS = 9
 _CENTERS = "array<struct<id: long, vec: array<double>>>"
 
 
@@ -101,7 +107,7 @@ def _search_grids(points: DataFrame, k: int, needed: int) -> tuple[Centers, Cent
 
 
 def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: int) -> dict[int, dict]:
-    """Both kinds of cover on the grid of each level."""
+    """The cover by boxes and the best cover by balls on the grid of each level."""
 
     def covers(boxes: pa.Table) -> pa.Table:
         boxes, level = boxes.sort_by("place").combine_chunks(), boxes["level"][0].as_py()
@@ -109,24 +115,53 @@ def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: i
         corners, members = (to_matrix(cells) / side for cells in (boxes["box"].chunk(0), near.flatten().field("cell")))
         in_box, weights = near.value_parent_indices().to_numpy(), near.flatten().field("n").to_numpy()
         safe, cleared = cover_by_boxes(corners, in_box, members, weights, k)
-        radius, tight = cover_by_balls(Points.of(boxes), boxes["n"].to_numpy(), side, k, needed) or (math.inf, safe)
-        safe, tight = (boxes.select(["id", "vec"]).take(picks).to_pylist() for picks in (safe, tight))
-        return pa.Table.from_pylist([dict(level=level, cleared=cleared, radius=radius, safe=safe, tight=tight)])
-
-    schema = f"level long, cleared long, radius double, safe {_CENTERS}, tight {_CENTERS}"
-    found = _heaviest_boxes(points, dim, levels, k * 9**dim).groupBy("level").applyInArrow(covers, schema).toArrow()
-    return {row[0]: dict(zip(found.column_names, row)) for row in zip(*(row_values(c.combine_chunks()) for c in found))}
-
-
-def _heaviest_boxes(points: DataFrame, dim: int, levels: list[int], count: int) -> DataFrame:
-    """``level, place, box, near``, with the first point (``id, vec``) and the ``n`` of each box's middle cell."""
+        balls = cover_by_balls(Points.of(boxes), boxes["n"].to_numpy(), side, k)
+        safe, *balls = (boxes.select(["id", "vec"]).take(picks).to_pylist() for picks in (safe, *balls))
+        return pa.Table.from_pylist([dict(level=level, cleared=cleared, safe=safe, tight=tight) for tight in balls])
+
+    cells = _count_cells(points, dim, levels)
+    schema = f"level long, cleared long, safe {_CENTERS}, tight {_CENTERS}"
+    found = _heaviest_boxes(cells, dim, levels, k * 9**dim).groupBy("level").applyInArrow(covers, schema).toArrow()
+    trials = [dict(zip(found.column_names, row)) for row in zip(*(row_values(c.combine_chunks()) for c in found))]
+    for number, radius in _cover_radii(cells.df, trials, needed).collect():
+        trials[number]["radius"] = radius
+    trials.sort(key=lambda trial: (trial["radius"], trial["tight"].ids.tolist()))
+    return {trial["level"]: trial for trial in reversed(trials)}
+
+
+def _cover_radii(cells: DataFrame, trials: list[dict], needed: int) -> DataFrame:
+    """``trial, radius``: how far each cover by balls must reach among all cells of its grid for the needed weight."""
+
+    def histograms(batches: Batches) -> Batches:
+        for table in gather(batches, _SCORED_BYTES):
+            firsts, levels, weights = Points.of(table), table["level"].to_numpy(), table["n"].to_numpy()
+            for number, trial in enumerate(trials):
+                on_grid = np.flatnonzero(levels == trial["level"])
+                fraction, exponent = np.frexp(np.sqrt(best_partners(firsts[on_grid], trial["tight"])[1]))
+                rounded = np.ldexp(np.ceil(fraction * 2**_REACH_BITS), exponent - _REACH_BITS)
+                reach, bins = np.unique(rounded, return_inverse=True)
+                n = np.bincount(bins, weights[on_grid]).astype(np.int64)
+                yield pa.record_batch({"trial": np.full(len(reach), number, np.int64), "reach": reach, "n": n})
+
+    counted = map_batches(cells.select("level", "id", "vec", "n"), histograms, "trial long, reach double, n long")
+    summed = counted.groupBy("trial", "reach").agg(F.sum("n").alias("n"))
+    within = summed.withColumn("within", F.sum("n").over(Window.partitionBy("trial").orderBy("reach")))
+    return within.where(F.col("within") >= needed).groupBy("trial").agg(F.min("reach").alias("radius"))
+
+
+def _count_cells(points: DataFrame, dim: int, levels: list[int]) -> Materialized:
+    """``level, cell, n`` and the first point (``id, vec``) of every cell that is not empty."""
     side = F.pow(2.0, "level")
     gridded = points.withColumn("level", F.explode(F.lit(levels))).withColumn("cell", cell_of("vec", dim, side))
     axes = [F.col("cell")[axis].alias(f"axis{axis}") for axis in range(dim)]
     first = F.array(*(F.min_by(F.col("vec")[axis], "id") for axis in range(dim))).alias("vec")
     counted = gridded.groupBy("level", *axes).agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("id"), first)
-    cells = materialize(counted.withColumn("cell", F.array(*(f"axis{axis}" for axis in range(dim)))))
+    return materialize(counted.withColumn("cell", F.array(*(f"axis{axis}" for axis in range(dim)))))
 
+
+def _heaviest_boxes(cells: Materialized, dim: int, levels: list[int], count: int) -> DataFrame:
+    """``level, place, box, near``, with the first point (``id, vec``) and the ``n`` of each box's middle cell."""
+    side = F.pow(2.0, "level")
     spread = cells.df.withColumn("box", F.explode(cells_around("cell", side, product((-1, 0, 1), repeat=dim))))
     middle = F.expr("first(struct(id, vec, n)) FILTER (WHERE cell = box)").alias("middle")
     near = F.collect_list(F.struct("cell", "n")).alias("near")
