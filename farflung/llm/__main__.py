@@ -18,7 +18,10 @@ _REPORTS = (
     queries.near_duplicates,
     queries.repeated_passages,
     queries.benchmark_contamination,
+    queries.filter_interactions,
+    queries.importance_sample,
     queries.source_mixture,
+    queries.document_shards,
     queries.warc_round_trip,
 )
 

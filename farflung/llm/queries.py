@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from farflung.llm import (
     decontamination,
+    filter_audit,
     language,
     mixing,
     near_dedup,
     pii,
     quality,
+    resampling,
     secret_scan,
+    sharding,
     substring_dedup,
     toxicity,
     warc,
@@ -147,6 +150,30 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's place in 40 shards of nearly equal bytes, with equal texts in one shard, and its checksum."""
+    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
+    manifest = sharding.shard_manifest(read_table(spark, folder, "documents"), 40, keep=["doc_id", checksum])
+    # Balanced shards are planned afresh for another number of shards, so no row has a place known ahead.
+    law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five filters remove from each language in each of their orders, and each filter's fair share."""
+    tables = _documents(spark, folder), read_table(spark, folder, "labels")
+    filters = {"A": "short", "B": "repetitive", "C": "shouting", "D": "marked_up", "E": "copy"}
+    steps = filter_audit.audit(filter_audit.screen(*tables, filter_audit.text_filters()), filters, ["good", "toxic"])
+    return steps.withColumn("filter_order", F.array_join("filter_order", ""))
+
+
+def importance_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and the ranks of a tenth that is drawn accordingly."""
+    docs, target = _documents(spark, folder), read_table(spark, folder, "benchmark")
+    importance = resampling.fit_importance(docs, target, resampling.Features(max_words=1, buckets=10_000))
+    return resampling.rank_draw(docs, importance, resampling.Draw(percent=10, min_words=20, seed=2024))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread_if_small(read_table(spark, folder, "documents"))
 

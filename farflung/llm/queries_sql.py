@@ -55,3 +55,36 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (removed) AS n_removed,
     sha256(coalesce(string_agg(word, ' ' ORDER BY place) FILTER (NOT removed), '')) AS kept_sha256
 FROM documents LEFT JOIN judged USING (doc_id) GROUP BY doc_id
 """
+
+FILTER_INTERACTIONS = r"""
+WITH RECURSIVE texts AS (
+    SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS body,
+        regexp_extract_all(body, '[^\x20\x09-\x0D]+') AS words
+    FROM documents
+), judged AS MATERIALIZED (
+    SELECT part, quality, toxic, concat(
+        if(len(words) < 100, 'A', ''),
+        if(100 * len(list_distinct(words)) < 80 * len(words), 'B', ''),
+        if(100 * len(regexp_extract_all(body, '[A-Z]')) > 10 * length(body), 'C', ''),
+        if(regexp_matches(body, '[#$%&*|]'), 'D', ''),
+        if(doc_id > min(doc_id) OVER (PARTITION BY body), 'E', '')) AS failed
+    FROM texts LEFT JOIN labels USING (doc_id)
+), orders(filter_order) AS (
+    SELECT '' UNION ALL
+    SELECT filter_order || letter FROM orders, unnest(['A', 'B', 'C', 'D', 'E']) letters(letter)
+    WHERE NOT contains(filter_order, letter)
+), fates AS (
+    SELECT *, coalesce([s FOR s IN range(1, 6) IF contains(failed, filter_order[s])][1], 6) AS removed_at
+    FROM judged, orders WHERE length(filter_order) = 5
+)
+SELECT part, filter_order, step::INT AS step,
+    count(*) FILTER (removed_at > step) AS kept,
+    count(*) FILTER (removed_at = step) AS removed,
+    count(*) FILTER (removed_at < step AND contains(failed, filter_order[step])) AS redundant,
+    count(*) FILTER (failed = filter_order[step]) AS unique_fails,
+    count(*) FILTER (removed_at = step AND quality = 1) AS good_lost,
+    count(*) FILTER (removed_at = step AND toxic = 1) AS toxic_lost,
+    (sum(removed) OVER (PARTITION BY part, filter_order[step]))::BIGINT AS shapley,
+    filter_order[step] AS "filter"
+FROM fates, range(1, 6) steps(step) GROUP BY part, filter_order, steps.step
+"""

@@ -86,7 +86,7 @@ def bag(rows: Iterable[dict], *columns: str) -> Counter:
 def assert_agrees_with_sql(actual: DataFrame, statement: str, folder: str) -> None:
     """The same columns and rows as a DuckDB statement gives over the corpus tables of a folder."""
     with duckdb.connect() as connection:
-        for name in ("documents", "benchmark", "pages"):
+        for name in ("documents", "benchmark", "labels", "pages"):
             connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
         expected = pa.table(connection.sql(statement))
     assert actual.columns == expected.column_names
