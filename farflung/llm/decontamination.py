@@ -15,10 +15,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
-from farflung.llm.frames import call_on_texts, join_side, look_up, spare_name, text_slices, with_fields
+from farflung.llm.frames import call_on_texts, look_up, spare_name, text_slices, with_fields
 from farflung.llm.tokens import ALPHANUMERIC, SequenceHasher, Words
 from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.joins import join_side
 from farflung.settings import Limit, require_positive
 
 WINDOW = 13

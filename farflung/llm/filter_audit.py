@@ -17,7 +17,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import checkpointed, let
+from farflung.llm.frames import let
+from farflung.plans.checkpoints import checkpointed
 from farflung.plans.joins import join_lookup
 
 # The audit has n * n! rows for each part.

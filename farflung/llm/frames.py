@@ -3,7 +3,6 @@
 import operator
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from dataclasses import replace
 from functools import reduce
 
 import numpy as np
@@ -15,19 +14,15 @@ from pyspark.sql import functions as F
 from farflung.functions.keys import random_fraction
 from farflung.llm.tokens import run_starts
 from farflung.plans.arrow import arrow_call
-from farflung.plans.checkpoints import Materialized, materialize, row_bytes
-from farflung.settings import DEFAULT_SEED, Limit
+from farflung.plans.checkpoints import row_bytes
+from farflung.settings import DEFAULT_SEED
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory and suits its caches.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
-# What a row costs in the hash table of a broadcast join beyond its values, copies on the way included.
-_HASHED_ROW_BYTES = 160
-
 _SMALL_BYTES_PER_CORE = 4 << 20
-_TASK_BYTES = 8 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -70,23 +65,6 @@ def with_fields(df: DataFrame, struct: Column) -> DataFrame:
     return packed.withColumns({field: F.col(name)[field] for field in packed.schema[name].dataType.names}).drop(name)
 
 
-def checkpointed(df: DataFrame, where: str = "true", **metrics: Column) -> Materialized:
-    """``materialize``, read back in as many tasks as its size warrants: a narrow table of a wide job has tiny parts."""
-    stored = materialize(df, where, **metrics)
-    tasks = max(2 * df.sparkSession.sparkContext.defaultParallelism, stored.size // _TASK_BYTES)
-    return replace(stored, df=stored.df.coalesce(tasks))
-
-
-def join_side(table: Materialized) -> DataFrame:
-    """A checkpointed table as the lookup side of a join: broadcast if it is measured to fit, else shuffled.
-
-    A checkpoint is read afresh, so both sides of a shuffled join get their own exchange. That is the shape in
-    which adaptive execution splits the partition of a hot key over many tasks.
-    """
-    fits = table.size + _HASHED_ROW_BYTES * table.rows <= Limit.BROADCAST_BYTES.of(table.df)
-    return F.broadcast(table.df) if fits else table.df.hint("merge")
-
-
 def look_up(df: DataFrame, table: DataFrame, how: str, **keys: Column) -> tuple[DataFrame, str]:
     """Join to ``df`` the rows of ``table`` whose columns equal the ``keys``, null matching null.
 

@@ -19,9 +19,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.llm.bagminhash import Similarity, overlap_matrix, shingle_bags
-from farflung.llm.components import block_roots, merge_classes, no_classes, with_root
-from farflung.llm.frames import call_on_texts, checkpointed, join_side
-from farflung.plans.checkpoints import Materialized
+from farflung.llm.frames import call_on_texts
+from farflung.plans.checkpoints import Materialized, checkpointed
+from farflung.plans.components import block_roots, merge_classes, no_classes, with_root
+from farflung.plans.joins import join_side
 from farflung.plans.ranking import top_per_group
 from farflung.settings import Limit
 

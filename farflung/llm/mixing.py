@@ -13,10 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_order
-from farflung.llm.frames import join_side, look_up, spare_name
+from farflung.llm.frames import look_up, spare_name
 from farflung.llm.tokens import SPACED_WORD
 from farflung.plans.checkpoints import materialize
-from farflung.plans.joins import join_on
+from farflung.plans.joins import join_on, join_side
 from farflung.settings import DEFAULT_SEED, require_positive
 
 # One pass over the sources judges every midpoint that this many halvings could ask for.

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 
 from farflung.llm import bagminhash, tokens
 from farflung.llm.bagminhash import Similarity
-from farflung.llm.components import with_root
-from farflung.llm.frames import call_on_texts, checkpointed, join_side, look_up, spare_name
+from farflung.llm.frames import call_on_texts, look_up, spare_name
 from farflung.llm.linking import link_texts
-from farflung.plans.checkpoints import Materialized
+from farflung.plans.checkpoints import Materialized, checkpointed
+from farflung.plans.components import with_root
+from farflung.plans.joins import join_side
 from farflung.plans.ranking import top_per_group
 
 

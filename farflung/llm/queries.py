@@ -20,9 +20,10 @@ from farflung.llm import (
     toxicity,
     warc,
 )
-from farflung.llm.frames import bounded_sample, join_side, spread_if_small
+from farflung.llm.frames import bounded_sample, spread_if_small
 from farflung.llm.pii_patterns import PATTERN_KINDS
 from farflung.plans.checkpoints import materialize, scratch_folder
+from farflung.plans.joins import join_side
 
 # Common English insults. They split the toxic label into the finer category that the labels lack.
 _INSULT = r"(?i)\b(idiot|moron|stupid|dumb|fool|loser|pathetic|worthless|scum|trash|jerk)\b"

@@ -20,10 +20,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
-from farflung.llm.frames import call_on_texts, checkpointed, let, text_slices, with_fields
+from farflung.llm.frames import call_on_texts, let, text_slices, with_fields
 from farflung.llm.interning import Interned, intern
 from farflung.llm.tokens import ALPHANUMERIC, Words
 from farflung.plans.arrow import Batches, map_batches
+from farflung.plans.checkpoints import checkpointed
 from farflung.plans.ranking import with_running_totals
 from farflung.settings import DEFAULT_SEED, require_positive
 

@@ -10,8 +10,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.llm.frames import join_side, let
+from farflung.llm.frames import let
 from farflung.plans.checkpoints import materialize
+from farflung.plans.joins import join_side
 
 
 class Detector(NamedTuple):

@@ -19,18 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
-from farflung.llm.frames import (
-    call_on_texts,
-    checkpointed,
-    freeing_shuffles,
-    look_up,
-    spare_name,
-    text_slices,
-    with_fields,
-)
+from farflung.llm.frames import call_on_texts, freeing_shuffles, look_up, spare_name, text_slices, with_fields
 from farflung.llm.recompression import anchors, recompress
 from farflung.llm.tokens import NOT_SPACE, SequenceHasher, Words
 from farflung.plans.arrow import Batches, map_batches
+from farflung.plans.checkpoints import checkpointed
 from farflung.settings import require_positive
 
 WINDOW = 35

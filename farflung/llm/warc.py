@@ -13,10 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farflung.llm.frames import call_on_texts, join_side
+from farflung.llm.frames import call_on_texts
 from farflung.llm.warc_records import BLANK_LINE, WarcError, encode_record, gzip_member, read_records
 from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import materialize
+from farflung.plans.joins import join_side
 
 MIN_REVISIT_BYTES = 100
 WHOLE_FILE_BYTES = 192 << 20

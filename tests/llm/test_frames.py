@@ -3,8 +3,9 @@
 import time
 from pathlib import Path
 
-from farflung.llm.frames import freeing_shuffles, join_side
+from farflung.llm.frames import freeing_shuffles
 from farflung.plans.checkpoints import materialize
+from farflung.plans.joins import join_side
 from farflung.settings import Limit
 from tests.helpers import plan_of
 

@@ -10,8 +10,8 @@ import pyarrow.parquet as pq
 import pytest
 
 from farflung.llm import bagminhash, linking, queries
-from farflung.llm.components import merge_classes, no_classes
 from farflung.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
+from farflung.plans.components import merge_classes, no_classes
 from farflung.settings import Limit
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import (
