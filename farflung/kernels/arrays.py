@@ -1,10 +1,14 @@
 """Views of Arrow columns as NumPy arrays, and the way back."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+_SLICE_ENTRIES = 1 << 18
+_MIN_SLICE_ROWS = 16
+
 
 @dataclass(frozen=True)
 class Points:
@@ -63,6 +67,17 @@ def row_values(column: pa.Array) -> list:
     return [row if present else None for row, present in zip(rows, column.is_valid().to_pylist())]
 
 
+def places_in_runs(ordered: np.ndarray) -> np.ndarray:
+    """For each of some sorted values, how many equal ones come before it."""
+    return np.arange(len(ordered)) - np.searchsorted(ordered, ordered)
+
+
+def row_slices(rows: int, columns: int) -> Iterator[slice]:
+    """Consecutive slices of the rows of a matrix that is too large to be held at once."""
+    step = max(_SLICE_ENTRIES // max(columns, 1), _MIN_SLICE_ROWS)
+    return (slice(top, top + step) for top in range(0, rows, step))
+
+
 def _doubles(vectors: pa.ListArray) -> np.ndarray:
     return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
 

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points
+from farflung.kernels.arrays import Points, places_in_runs
 from farflung.kernels.distances import best_partners
 from farflung.kernels.selection import Fence, farthest_first, first_centers
 from farflung.operators.kcenter import Centers, k_center
@@ -23,6 +23,7 @@ from farflung.operators.partitioning import with_bucket
 from farflung.plans.blocks import at_positions, chosen, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
+from farflung.plans.ranking import top_per_group
 from farflung.settings import require_positive, shuffle_partitions
 
 # This many blocks' nominations are merged into one block of the next tier.
@@ -31,6 +32,7 @@ _FAN_IN = 32
 _BLOCK_SCALE = 4
 _FENCE = "struct<gap: double, id: long>"
 _COVER = "struct<sizes: array<long>, radii: array<double>>"
+_DELEGATES = "struct<positions: array<int>, center_id: array<long>, squared: array<double>>"
 
 
 def k_center_by_group(points: DataFrame, k: int, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
@@ -69,6 +71,35 @@ def clusters_by_group(points: DataFrame, k: int, keys: Sequence[str]) -> DataFra
     return clusters.select(*keys, "center_rank", "center.*", "n_points", "radius")
 
 
+def delegates_by_group(points: DataFrame, k: int, delegates: int, keys: Sequence[str]) -> DataFrame:
+    """``keys, center_id`` and the other columns of the ``delegates`` nearest points of each of a group's ``k`` centers.
+
+    A point belongs to its nearest center, the earliest on a tie. A center is its own first delegate, and of equally
+    near points the smaller id is kept. Each block of a large group sends on only its own delegates.
+    """
+    require_positive(delegates=delegates)
+
+    def nominate(members: Points, centers: Points | None = None) -> tuple:
+        centers = centers or members[first_centers(members, k)]
+        nearest, gaps = best_partners(members, centers)
+        order = np.lexsort((gaps, nearest))
+        kept = order[places_in_runs(nearest[order]) < delegates]
+        return kept.astype(np.int32), centers.ids[nearest[kept]], gaps[kept]
+
+    def rows(blocks: DataFrame, *centers: str) -> DataFrame:
+        found = blocks.withColumn("found", per_block(nominate, _DELEGATES, "members", *centers))
+        listed = found.select(*keys, "found.*", at_positions("members", "found.positions").alias("delegate"))
+        return listed.select(*keys, F.inline(F.arrays_zip("center_id", "squared", "delegate")))
+
+    small, large, large_centers = _traverse_large_groups(points, k, keys)
+    kept = rows(small)
+    if large_centers is not None:
+        nominees = rows(join_lookup(large, large_centers, keys), "centers")
+        nearest = top_per_group(nominees, [*keys, "center_id"], ["squared", "delegate.id"], delegates, "place")
+        kept = kept.unionByName(nearest.drop("place"))
+    return kept.select(*keys, "center_id", "delegate.*")
+
+
 def coreset(points: DataFrame, k: int, buckets: int, keys: Sequence[str] = (), seed: int | None = None) -> DataFrame:
     """``keys, bucket, center_rank, id, vec``: up to ``k`` centers from each bucket ``id mod buckets``.
 
@@ -83,6 +114,25 @@ def weighted_coreset(points: DataFrame, k: int, buckets: int, seed: int | None =
     return clusters.withColumnRenamed("n_points", "weight")
 
 
+def delegate_coreset(
+    points: DataFrame,
+    k: int,
+    buckets: int,
+    keys: Sequence[str] = (),
+    centers: int | None = None,
+    seed: int | None = None,
+) -> DataFrame:
+    """``keys, bucket, center_id, id, vec``: up to ``k`` delegates of each center of each bucket.
+
+    Any ``k`` points can be traded for ``k`` different delegates that lie within twice their bucket's radius r, so the
+    best average distance falls by at most 4 r (Ceccarello and others, 2017). The centers alone reach an average of r,
+    so the coreset always keeps a fifth of the best. It keeps nearly all with more ``centers`` than the default ``k``.
+    """
+    if centers is not None and centers < k:
+        raise ValueError(f"centers must be at least k = {k}, got {centers}")
+    return delegates_by_group(with_bucket(points, buckets, "id", seed), centers or k, k, [*keys, "bucket"])
+
+
 def k_center_of_coreset(points: DataFrame, k: int, buckets: int) -> Centers:
     """``k`` centers chosen among those of the buckets. Their radius is within four times the best possible."""
     return k_center(coreset(points.select("id", "vec"), k, buckets), k)
