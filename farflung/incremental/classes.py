@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.keys import random_bucket
 from farflung.functions.times import utc_date, utc_hour
 from farflung.incremental.loads import unseen_rows
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
-from farflung.settings import DEFAULT_SEED, require_positive, shuffle_partitions
+from farflung.plans.checkpoints import materialize
+from farflung.settings import shuffle_partitions
+from farflung.sources.buckets import BucketedTable
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
 from farflung.sources.text_files import parse_records
@@ -16,20 +17,23 @@ from farflung.sources.text_files import parse_records
 def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None) -> None:
     """Upsert ``record_id, label, labeled_at`` into ``labels``, one row a record, and keep ``class_counts`` in step.
 
-    The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. The table
-    is divided by a hash of the id, and only the buckets that the records touch are read and written again; the counts
-    (``label, n_records``) move by the difference. The first upsert fixes the number of ``buckets``, by default at the
-    session's shuffle partitions.
+    The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. The table is
+    bucketed by the id and never shuffled: the records travel to their buckets, and only buckets in which a row changes
+    are written again. The counts (``label, n_records``) move by the changed rows alone. The first upsert fixes the
+    number of ``buckets``, by default at the session's shuffle partitions. A bucket is one task's work.
     """
-    buckets = store.notes.setdefault("label_buckets", shuffle_partitions(records) if buckets is None else buckets)
-    require_positive(buckets=buckets)
-    bucket = random_bucket(DEFAULT_SEED, buckets, "record_id")
-    offered = records.where(F.col("label").isNotNull()).select("record_id", "label", "labeled_at")
-    touched = [str(number) for (number,) in offered.select(bucket).distinct().collect()]
-    before = store.read("labels", touched, like=offered)
-    after = store.replace("labels", _latest(offered.unionByName(before)), bucket)
-
-    moves = after.selectExpr("label", "1L AS n_records").union(before.selectExpr("label", "-1L"))
+    offered = records.where("label IS NOT NULL").selectExpr("bigint(record_id) AS record_id", "label", "labeled_at")
+    buckets = shuffle_partitions(records) if buckets is None else buckets
+    labels = BucketedTable(store, "labels", offered.schema, "record_id", buckets)
+    with labels.open([number for (number,) in offered.select(labels.bucket).distinct().collect()]) as stored:
+        standing = stored.select("record_id", _precedence().alias("standing"))
+        met = labels.to_buckets(_latest(offered)).join(standing, "record_id", "left")
+        winners = met.where(F.col("standing").isNull() | (_precedence() < F.col("standing")))
+        changed = winners.select(*offered.columns, F.col("standing.label").alias("replaced"))
+        changes = materialize(changed, buckets=F.collect_set(labels.bucket))
+    labels.upsert(changes.df.drop("replaced"), changes.metrics["buckets"])
+
+    moves = changes.df.selectExpr("stack(2, label, 1L, replaced, -1L) AS (label, n_records)").dropna()
     totals = moves.unionByName(store.read("class_counts", like=moves)).groupBy("label")
     store.replace("class_counts", totals.agg(F.sum("n_records").alias("n_records")).where("n_records > 0"))
 

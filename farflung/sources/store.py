@@ -28,12 +28,19 @@ _WHOLE_TABLE = ""
 _FOLDERS_PER_LEVEL = 16
 KEPT_VERSIONS = 3
 
+Save = Callable[[DataFrame, str], None]
+
 
 def partition_name(value: Column) -> Column:
     """The name of the partition that holds a date or a number."""
     return F.coalesce(value.cast("string"), F.lit("none"))
 
 
+def save_rebalanced(rows: DataFrame, folder: str) -> None:
+    """Write rows by their column ``part``, a small partition as one file and a large one by many tasks."""
+    rows.hint("rebalance", "part").write.parquet(folder, partitionBy="part")
+
+
 class Store:
     """The tables under a path as last committed, plus this object's own writes, which others see after the commit."""
 
@@ -65,9 +72,11 @@ class Store:
             raise LookupError(f"no table {table!r} has been committed under {self.path}")
         return like.limit(0)
 
-    def replace(self, table: str, rows: DataFrame, partition: Column | None = None) -> DataFrame:
+    def replace(
+        self, table: str, rows: DataFrame, partition: Column | None = None, save: Save = save_rebalanced
+    ) -> DataFrame:
         """Replace a table or, given ``partition``, just the partitions that ``rows`` have. Returns the stored rows."""
-        written = self._write(table, rows, partition)
+        written = self._write(table, rows, partition, save)
         self._tables[table]["parts"].update({name: [[folder]] for name, folder in written.items()})
         return self.read(table, written)
 
@@ -123,7 +132,7 @@ class Store:
             if not folders:
                 del self._own_writes[target]
 
-    def _write(self, table: str, rows: DataFrame, partition: Column | None) -> dict[str, str]:
+    def _write(self, table: str, rows: DataFrame, partition: Column | None, save: Save = save_rebalanced) -> dict:
         """Write rows to a new folder, and return the folder of each partition, relative to the store."""
         self._tables.setdefault(table, {"parts": {}})["schema"] = rows.schema.jsonValue()
         folder = f"{table}/{uuid.uuid4().hex}"
@@ -132,9 +141,7 @@ class Store:
             rows.write.parquet(target)
             written = {_WHOLE_TABLE: folder}
         else:
-            # Rebalancing gathers a small partition in one file and splits a large one over many tasks.
-            balanced = rows.withColumn("part", partition_name(partition)).hint("rebalance", "part")
-            balanced.write.parquet(target, partitionBy="part")
+            save(rows.withColumn("part", partition_name(partition)), target)
             written = {name.removeprefix("part="): f"{folder}/{name}" for name in files.list_names(self.spark, target)}
         self._own_writes[target] = {f"{self.path}/{part}" for part in written.values()}
         return written

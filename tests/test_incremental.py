@@ -65,9 +65,10 @@ def test_an_upsert_keeps_one_row_a_record_and_touches_only_its_buckets(spark, tm
     store, schema = Store(spark, str(tmp_path)), "record_id bigint, label string, labeled_at timestamp"
     upsert_labels(store, frame(spark, [(number % 100, "old", MONDAY) for number in range(150)], schema), buckets=6)
     assert store.read("labels").count() == 100
-    before, scanned, scan = set(store.folders("labels")), set(), store._scan
-    monkeypatch.setattr(store, "_scan", lambda folders, columns: scanned.update(folders) or scan(folders, columns))
-    upsert_labels(store, frame(spark, [(7, "new", TUESDAY)], schema))
+    before, scanned, folders = set(store.folders("labels")), set(), store.folders
+    with monkeypatch.context() as patch:
+        patch.setattr(store, "folders", lambda *wanted: scanned.update(folders(*wanted)) or folders(*wanted))
+        upsert_labels(store, frame(spark, [(7, "new", TUESDAY)], schema))
     assert len(before) == 6 and len(before & scanned) == 1 and before - set(store.folders("labels")) == before & scanned
     assert_rows(store.read("labels").drop("labeled_at"), [(n, "new" if n == 7 else "old") for n in range(100)])
     assert_rows(store.read("class_counts"), [("old", 99), ("new", 1)])
