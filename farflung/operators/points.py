@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from farflung.functions.vectors import is_point
 from farflung.kernels.arrays import Points, to_vectors
-from farflung.plans.checkpoints import collect_if_small, materialize
+from farflung.plans.checkpoints import Materialized, collect_if_small, materialize
+from farflung.plans.joins import join_lookup
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,19 @@ def describe_groups(points: DataFrame, keys: Sequence[str], *figures: Column) ->
     return groups.df.drop("_box"), Shape(**groups.metrics)
 
 
+def distinct_positions(points: DataFrame, **metrics: Column) -> Materialized:
+    """``vec, id, weight``: each position with its smallest id and its number of points, merged before the shuffle."""
+    return materialize(points.groupBy("vec").agg(F.min("id").alias("id"), F.count("*").alias("weight")), **metrics)
+
+
+def extend_to_copies(results: DataFrame, positions: Materialized, points: DataFrame) -> DataFrame:
+    """``results``, which has a row for each ``id`` of ``positions``, and the same row for every further point there."""
+    results = materialize(results).df
+    shared = materialize(positions.df.where("weight > 1").join(results, "id").withColumnRenamed("id", "first_id"))
+    copies = join_lookup(points.select("id", "vec"), shared, ["vec"], weight="weight").where("id != first_id")
+    return results.unionByName(copies.select(*results.columns))
+
+
 def first_points(points: DataFrame, order: Sequence[Column | str], n: int) -> Points:
     """Collect the first ``n`` points of a total order. They are returned in id order."""
     return Points.of(points.orderBy(*order).limit(n).toArrow().sort_by("id"))
