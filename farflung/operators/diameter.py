@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import SLACK, best_partners, patches, squared
 from farflung.kernels.selection import farthest_pairs
+from farflung.operators.far_pairs import far_tiles
 from farflung.operators.kcenter import k_center, random_start
 from farflung.operators.points import Shape, to_frame
 from farflung.operators.pruning import pair_candidates
 from farflung.operators.sampling import draw
 from farflung.plans.arrow import Batches, map_batches
-from farflung.plans.blocks import at_positions, per_block, tiles
+from farflung.plans.blocks import per_block
 from farflung.settings import DEFAULT_SEED
 
 
@@ -27,30 +28,19 @@ def farthest_pair(
     Ties, also at distance 0, go to the smallest ``id_a`` and then ``id_b``. A lone point gives null ids and distance
     0. ``at_most`` may promise a bound on the size of the groups, or ``shape`` describe the table; either saves a pass.
     """
-    pairs = farthest_members(points.select(*keys, "id", "vec"), keys, at_most, shape)
-    ids = F.when(F.size("pair") == 2, F.col("pair.id"))
+    blocks = pair_candidates(points.select(*keys, "id", "vec"), keys, at_most, shape)
+    best = per_block(_widest, "struct<ids: array<long>, squared: double>", "members", "others")
+    pairs = far_tiles(blocks, 2).withColumn("best", best).select(*keys, "best.*")
+    if blocks.width > 1:
+        winner = F.min(F.struct(-F.col("squared"), "ids", "squared")).alias("winner")
+        pairs = pairs.groupBy(*keys).agg(winner).select(*keys, "winner.ids", "winner.squared")
+    ids = F.when(F.size("ids") == 2, F.col("ids"))
     dist = F.sqrt(F.greatest("squared", F.lit(0.0)))
     return pairs.select(*keys, ids[0].alias("id_a"), ids[1].alias("id_b"), dist.alias("dist"))
 
 
-def farthest_members(
-    points: DataFrame, keys: Sequence[str], at_most: int | None = None, shape: Shape | None = None
-) -> DataFrame:
-    """``keys, pair, squared``: the whole rows of each group's farthest pair, or its lone point and -1."""
-    blocks = pair_candidates(points, keys, at_most, shape)
-    best = per_block(_widest, "struct<positions: array<int>, squared: double>", "members", "others")
-    found = tiles(blocks).select(
-        *keys, F.expr("coalesce(concat(members, others), members) AS both"), best.alias("best")
-    )
-    pairs = found.select(*keys, at_positions("both", "best.positions").alias("pair"), "best.squared")
-    if blocks.width == 1:
-        return pairs
-    winner = F.min(F.struct(-F.col("squared"), "pair", "squared")).alias("winner")
-    return pairs.groupBy(*keys).agg(winner).select(*keys, "winner.pair", "winner.squared")
-
-
-def _widest(members: Points, others: Points | None) -> tuple[list[int], float]:
-    """The farthest pair of a tile, as positions in its two blocks laid end to end."""
+def _widest(members: Points, others: Points | None) -> tuple[np.ndarray, float]:
+    """The ids of the farthest pair of a tile and their squared distance, or the id of its lone point and -1."""
     both, contenders = members, np.arange(len(members))
     if others is not None:
         both, own_reach, other_reach = members + others, np.zeros(len(members)), np.zeros(len(others))
@@ -60,7 +50,7 @@ def _widest(members: Points, others: Points | None) -> tuple[list[int], float]:
         contenders = np.flatnonzero(np.concatenate([own_reach, other_reach]) >= own_reach.max() * (1 - 2 * SLACK))
         contenders = contenders[np.argsort(both.ids[contenders])]
     positions = contenders[farthest_pairs(both.coords[contenders], 2)].tolist()
-    return positions, float(squared(*both.coords[positions])) if len(positions) == 2 else -1.0
+    return both.ids[positions], float(squared(*both.coords[positions])) if len(positions) == 2 else -1.0
 
 
 def exact_diameter(points: DataFrame, at_most: int | None = None) -> DataFrame:

@@ -1,6 +1,7 @@
 """Choosing k points with a large average distance between them."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +12,12 @@ from farflung.kernels.arrays import Points
 from farflung.kernels.distances import mean_distance, squared_matrix
 from farflung.kernels.selection import farthest_pairs
 from farflung.operators.coresets import coreset
-from farflung.operators.diameter import farthest_members
+from farflung.operators.far_pairs import pick_far_pairs
 from farflung.operators.points import describe, to_frame
 from farflung.operators.pruning import outer_blocks
 from farflung.plans.blocks import Blocks, at_positions, pack, per_block
 from farflung.plans.checkpoints import materialize
 from farflung.plans.chunks import Chunks
-from farflung.plans.joins import join_lookup
 from farflung.settings import Limit, require_positive
 
 # A group known to be no larger than this many blocks is cheaper to finish in one task than pair by pair.
@@ -46,7 +46,7 @@ def greedy_diverse(points: DataFrame, k: int, keys: Sequence[str] = (), at_most:
         picked = in_one_task(blocks.df)
     else:
         stored = blocks.checkpointed().df
-        large = _pick_pair_by_pair(stored.where("n_blocks > 1"), k, blocks.keys)
+        large = pick_far_pairs(replace(blocks, df=stored.where("n_blocks > 1")), k)
         score = per_block(lambda picks: mean_distance(picks.coords), "double", "picks")
         picked = in_one_task(stored.where("n_blocks = 1")).unionByName(large.withColumn("score", score))
     each = picked.select(*keys, "score", F.posexplode("picks").alias("place", "pick"))
@@ -59,7 +59,7 @@ def diverse_subset(
     """:func:`greedy_diverse` on a coreset of ``k`` centers from each bucket, in time linear in the points.
 
     The factor of two holds against the coreset, not against the whole table: a coreset has no second copy of a
-    remote position, where the best subset may want several.
+    remote position, where the best subset may want several. A delegate coreset keeps them.
     """
     return select_from_coreset(coreset(points, k, buckets, keys, seed), k, buckets, keys)
 
@@ -104,23 +104,6 @@ def _candidates(points: DataFrame, k: int, keys: Sequence[str], at_most: int | N
     return pack(points, keys, at_most=shape.rows)
 
 
-def _pick_pair_by_pair(blocks: DataFrame, k: int, keys: list[str]) -> DataFrame:
-    """``keys, picks`` for groups of many blocks: one distributed search for each pair."""
-    nothing = F.array().cast(blocks.schema["members"].dataType.simpleString())
-    state = blocks.groupBy(*keys).agg(F.sum(F.size("members")).alias("n")).withColumn("picks", nothing)
-    for wanted in range(k, 0, -2):
-        saved = materialize(state)
-        unpicked = F.filter("members", lambda member: ~F.array_contains("picks.id", member["id"]))
-        remaining = join_lookup(blocks, saved, keys).select(*keys, unpicked.alias("members"))
-        if wanted == 1:
-            more = remaining.groupBy(*keys).agg(F.array_compact(F.array(F.min(F.get("members", 0)))).alias("pair"))
-        else:
-            more = farthest_members(remaining.select(*keys, F.inline("members")), keys).drop("squared")
-        state = join_lookup(saved.df, materialize(more), keys, "left")
-        state = state.select(*keys, "n", F.concat("picks", F.coalesce("pair", nothing)).alias("picks"))
-    return state.select(*keys, F.when(F.col("n") <= k, F.sort_array("picks")).otherwise(F.col("picks")).alias("picks"))
-
-
 def _challengers(chunks: Chunks, subset: Points, tolerance: float) -> Points:
     return chunks.best(lambda part, _: _swap_gains(subset, part, tolerance).max(axis=1), chunks.shortlist_size)[0]
 

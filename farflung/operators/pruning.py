@@ -56,7 +56,7 @@ def pair_candidates(
     return _narrow(pack(points, keys, at_most=at_most))
 
 
-def _needed(known_squared: float) -> float:
+def distance_to_match(known_squared: float) -> float:
     """The distance that a pair must be able to reach to match a known one, with room for rounding and overflow."""
     return min(float(np.sqrt(known_squared)), 1e154) * (1 - 4 * SLACK) - 1e-150
 
@@ -67,7 +67,7 @@ def _remote_points(points: DataFrame, dim: int) -> Materialized:
     measured = points.withColumn("_mean", F.lit(mean)).withColumn("_radius", distance("vec", "_mean", dim))
     remotest = measured.drop("_mean").orderBy(F.desc("_radius")).limit(_REMOTEST_POINTS).toArrow()
     known = max(patch.max() for _, _, patch in patches(Points.of(remotest).coords))
-    least_radius = _needed(known) - float(remotest["_radius"].to_numpy().max())
+    least_radius = distance_to_match(known) - float(remotest["_radius"].to_numpy().max())
     return materialize(measured.where(F.col("_radius") >= least_radius).drop("_mean", "_radius"))
 
 
@@ -141,4 +141,5 @@ def _within_reach(members: Points, scouts: Points | None, means: Points, extents
         across = (extents.T - squared_matrix(centers, centers))[matrix.argmin(axis=1)]
         reach = np.minimum(reach, np.sqrt((matrix + across + 2 * np.outer(np.sqrt(matrix.min(axis=1)), radii)).clip(0)))
     past_mean = np.sqrt(matrix[:, -1]) + np.sqrt(extents[:, -1].max())
-    return np.flatnonzero(np.minimum(reach[:, extents.diagonal() >= 0].max(axis=1), past_mean) >= _needed(known))
+    farthest = np.minimum(reach[:, extents.diagonal() >= 0].max(axis=1), past_mean)
+    return np.flatnonzero(farthest >= distance_to_match(known))

@@ -116,17 +116,22 @@ def tiles(blocks: Blocks) -> DataFrame:
     alone = stored.select(*keys, "members", F.lit(None).cast(stored.schema["members"].dataType).alias("others"))
     if not blocks.pairs:
         return alone
-    side = min(max(math.isqrt(blocks.pairs // (4 * shuffle_partitions(stored))), 1), _MAX_SQUARE_SIDE)
+    side, tasks = squares(stored, blocks.pairs)
     strips = F.explode(F.expr(f"sequence(0, (n_blocks - 1) div {side})"))
     copies = stored.where("n_blocks > 1").withColumns({"own": F.expr(f"block div {side}"), "strip": strips})
     copies = copies.withColumn("square", F.struct(*keys, F.least("own", "strip"), F.greatest("own", "strip")))
-    tasks = _tasks(stored, blocks.pairs, at_least=blocks.pairs / (side * _MAX_SQUARE_SIDE))
     first = copies.where(f"block < least((strip + 1) * {side}, n_blocks) - 1")
     second = copies.where(f"block > strip * {side}").selectExpr("square", "block AS partner", "members AS others")
     met = first.repartition(tasks, "square").join(second.repartition(tasks, "square").hint("merge"), "square")
     return alone.unionByName(met.where("block < partner").select(*keys, "members", "others"))
 
 
+def squares(df: DataFrame, n_tiles: int) -> tuple[int, int]:
+    """The side, in blocks, of the squares in which so many tiles travel, and the number of tasks that share them."""
+    side = min(max(math.isqrt(n_tiles // (4 * shuffle_partitions(df))), 1), _MAX_SQUARE_SIDE)
+    return side, _tasks(df, max(n_tiles, 1), at_least=n_tiles / (side * _MAX_SQUARE_SIDE))
+
+
 def meet_blocks(rows: DataFrame, spread_by: str, blocks: Blocks) -> DataFrame:
     """Repeat each row beside every block of one ungrouped set, which arrives as ``others``.
 
