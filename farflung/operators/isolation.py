@@ -1,9 +1,10 @@
 """Points that have few others near them."""
 
 import math
+from dataclasses import dataclass
 from itertools import product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.functions.grids import cell_of, cells_around, require_grid_dim
@@ -13,6 +14,45 @@ from farflung.plans.joins import join_lookup
 from farflung.settings import require_positive
 
 
+@dataclass(frozen=True)
+class NeighborGrid:
+    """A grid whose cells are so small that any two points of one lie within ``radius``."""
+
+    dim: int
+    radius: float
+
+    def __post_init__(self) -> None:
+        require_grid_dim(self.dim)
+        if not 1e-150 < self.radius < 1e150:
+            raise ValueError(f"radius must be positive and have a finite square, got {self.radius}")
+
+    @property
+    def side(self) -> float:
+        """The side of a cell."""
+        return 2.0 ** math.floor(math.log2(0.999 * self.radius / math.sqrt(self.dim)))
+
+    def filed(self, points: DataFrame) -> DataFrame:
+        """``id, vec, cell``."""
+        return points.select("id", "vec", cell_of("vec", self.dim, self.side).alias("cell"))
+
+    def in_reach(self) -> Column:
+        """The cells that can hold a neighbour of a point of ``cell``, itself included."""
+        reach = int(self.radius / self.side) + 1
+        around = product(range(-reach, reach + 1), repeat=self.dim)
+        gaps = {step: math.hypot(*(max(abs(n) - 1, 0) for n in step)) * self.side for step in around}
+        return cells_around("cell", self.side, [step for step, gap in gaps.items() if gap <= 1.001 * self.radius])
+
+    def close(self, a: str, b: str) -> Column:
+        """Whether two vectors are neighbours."""
+        return squared_distance(a, b, self.dim) <= self.radius * self.radius
+
+    def neighbors(self, filed: DataFrame, visitors: DataFrame) -> DataFrame:
+        """``filed`` points beside the id (``visitor``) and vector (``origin``) of each of ``visitors`` nearby."""
+        visits = visitors.withColumn("cell", F.explode(self.in_reach()))
+        arrived = materialize(visits.selectExpr("cell", "id AS visitor", "vec AS origin"))
+        return join_lookup(filed, arrived, ["cell"]).where(self.close("origin", "vec"))
+
+
 def isolated_points(points: DataFrame, dim: int, radius: float, min_neighbors: int) -> DataFrame:
     """``id, n_neighbors`` of the points with fewer than ``min_neighbors`` others within ``radius``, copies included.
 
@@ -20,19 +60,10 @@ def isolated_points(points: DataFrame, dim: int, radius: float, min_neighbors: i
     cell visits the cells within its reach. A cell thus has a bounded number of visitors, who travel to its points,
     and the work is linear however many points share a cell or a position.
     """
-    require_grid_dim(dim)
     require_positive(min_neighbors=min_neighbors)
-    if not 1e-150 < radius < 1e150:
-        raise ValueError(f"radius must be positive and have a finite square, got {radius}")
-    side = 2.0 ** math.floor(math.log2(0.999 * radius / math.sqrt(dim)))
-    filed = points.select("id", "vec", cell_of("vec", dim, side).alias("cell"))
+    grid = NeighborGrid(dim, radius)
+    filed = grid.filed(points)
     sparse = materialize(filed.groupBy("cell").count().where(F.col("count") <= min_neighbors).drop("count"))
-
-    reach = int(radius / side) + 1
-    around = product(range(-reach, reach + 1), repeat=dim)
-    steps = [step for step in around if math.hypot(*(max(abs(n) - 1, 0) for n in step)) * side <= 1.001 * radius]
-    visits = join_lookup(filed, sparse, ["cell"]).withColumn("cell", F.explode(cells_around("cell", side, steps)))
-    visitors = materialize(visits.selectExpr("cell", "id AS visitor", "vec AS origin"))
-    close = join_lookup(filed, visitors, ["cell"]).where(squared_distance("origin", "vec", dim) <= radius * radius)
+    close = grid.neighbors(filed, join_lookup(filed, sparse, ["cell"]))
     counts = close.groupBy(F.col("visitor").alias("id")).agg((F.count(F.lit(1)) - 1).alias("n_neighbors"))
     return counts.where(F.col("n_neighbors") < min_neighbors).selectExpr("id", "int(n_neighbors)")
