@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Iterable, Sequence
+from fractions import Fraction
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,17 @@ from farflung.incremental.classes import upsert_labels
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets
 from farflung.incremental.words import merge_word_counts
-from farflung.jobs import class_count, clustering, diameter, diversity, isolation, word_stats
+from farflung.jobs import (
+    class_count,
+    clustering,
+    delegates,
+    density,
+    diameter,
+    diversity,
+    isolation,
+    thinning,
+    word_stats,
+)
 from farflung.jobs.report import Stopwatch
 from farflung.operators import classes, words
 from farflung.operators.points import as_points
@@ -25,6 +36,7 @@ from farflung.streaming.runner import Feed
 _PATH_HELP = "a text file, a folder or a file pattern"
 _TARGET_HELP = "folder of the stored tables"
 _STRICT_HELP = "fail on a malformed line instead of leaving it out"
+_RADIUS_HELP = "distance up to which two points are neighbours"
 _DIM_HELP = "number of coordinates of a valid vec"
 
 
@@ -32,7 +44,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report. Wrong arguments end with a usage message before Spark starts."""
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
-    programs = (_word_stats, _class_count, _diameter, _diversity, _cluster, _isolate)
+    programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _cluster, _thin, _density, _isolate)
     for define in (*programs, _ingest, _merge, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
@@ -86,10 +98,24 @@ def _diversity(command: argparse.ArgumentParser) -> Callable:
     return lambda spark, given: diversity.run(spark, given.path, given.k, given.L, given.strict, watch).lines()
 
 
+def _delegates(command: argparse.ArgumentParser) -> Callable:
+    """Store a coreset with k delegates for each center, which keeps piles of remote points, and k far-apart picks."""
+    _add_point_tables(command)
+    command.add_argument("k", type=_positive, help="number of points to pick")
+    command.add_argument("L", type=_positive, help="number of buckets")
+    command.add_argument("--centers", type=_positive, help="number of centers in a bucket, if more than k")
+    command.add_argument("--dim", type=_positive, required=True, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        rows = spark.read.parquet(given.table)
+        return delegates.run(rows, given.target, given.k, given.L, given.dim, given.centers).lines()
+
+    return run
+
+
 def _cluster(command: argparse.ArgumentParser) -> Callable:
     """Store k farthest-first centers and each point's membership, going on from an earlier run."""
-    command.add_argument("table", help="a Parquet table with point_id and vec")
-    command.add_argument("target", help=_TARGET_HELP)
+    _add_point_tables(command)
     command.add_argument("k", type=_positive, help="number of centers")
     command.add_argument("--dim", type=_positive, required=True, help=_DIM_HELP)
 
@@ -99,11 +125,36 @@ def _cluster(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _thin(command: argparse.ArgumentParser) -> Callable:
+    """Store a share of a point table that covers all its points, and each point's nearest one of those."""
+    _add_point_tables(command)
+    command.add_argument("share", type=Fraction, help="share of the points to keep at most, such as 0.01 or 1/500")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        return thinning.run(spark.read.parquet(given.table), given.target, given.dim, given.share).lines()
+
+    return run
+
+
+def _density(command: argparse.ArgumentParser) -> Callable:
+    """Store the dense regions of a point table, with their sizes and diameters, and each point's membership."""
+    _add_point_tables(command)
+    command.add_argument("radius", type=float, help=_RADIUS_HELP)
+    command.add_argument("neighbors", type=_positive, help="number of neighbours that a core point must have")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        rows = spark.read.parquet(given.table)
+        return density.run(rows, given.target, given.dim, given.radius, given.neighbors).lines()
+
+    return run
+
+
 def _isolate(command: argparse.ArgumentParser) -> Callable:
     """Store a point table without its isolated points, quarantine those, and measure the diameter of the rest."""
-    command.add_argument("table", help="a Parquet table with point_id and vec")
-    command.add_argument("target", help=_TARGET_HELP)
-    command.add_argument("radius", type=float, help="distance up to which two points are neighbours")
+    _add_point_tables(command)
+    command.add_argument("radius", type=float, help=_RADIUS_HELP)
     command.add_argument("neighbors", type=_positive, help="number of neighbours that a kept point must have")
     command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
 
@@ -210,6 +261,11 @@ def _report(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _add_point_tables(command: argparse.ArgumentParser) -> None:
+    command.add_argument("table", help="a Parquet table with point_id and vec")
+    command.add_argument("target", help=_TARGET_HELP)
+
+
 def _stored(table: DataFrame, folder: str) -> list[str]:
     return [f"Rows stored under {folder}: {table.count()}"]
 

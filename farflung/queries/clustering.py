@@ -1,8 +1,10 @@
 """Reports that choose centers, assign points to centers and judge the clusters."""
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.jobs import clustering, isolation
+from farflung.jobs import clustering, density, isolation, thinning
 from farflung.operators import clusters, coresets, kcenter, means, neighbors, outliers, silhouette
 from farflung.plans.checkpoints import scratch_folder
 from farflung.plans.chunks import Chunks
@@ -83,6 +85,18 @@ def k_center_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.run(rows, scratch_folder(spark, "clustering"), k=24, dim=FEATURE_DIM).table
 
 
+def k_center_thinning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored nearest center of every map point, where a hundredth of the points at most are centers."""
+    rows = read_table(spark, folder, "map_points")
+    return thinning.run(rows, scratch_folder(spark, "thinning"), MAP_DIM, share=Fraction(1, 100)).table
+
+
+def density_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every map point's stored dense region, with its size and diameter. Core points have ten others within 1 km."""
+    rows = read_table(spark, folder, "map_points")
+    return density.run(rows, scratch_folder(spark, "density"), MAP_DIM, radius=1.0, min_neighbors=10).table
+
+
 def isolated_points_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every map point as stored, set aside if under ten others lie within 2 km, and the diameter of the kept ones."""
     rows = read_table(spark, folder, "map_points")

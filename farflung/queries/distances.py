@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farflung.operators import diameter, neighbors, pairs, sampling, studies
+from farflung.operators import diameter, distance_bounds, neighbors, pairs, sampling, search, studies, vicinity
 from farflung.operators.points import describe_groups
 from farflung.plans.joins import join_on
-from farflung.queries.inputs import SET_KEYS, embeddings, feature_points, hubs, map_points, set_points
+from farflung.queries.inputs import MAP_DIM, SET_KEYS, embeddings, feature_points, hubs, map_points, set_points
 
 
 def pairwise_distances_within_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -41,6 +41,11 @@ def approx_avg_pairwise_distance(spark: SparkSession, folder: str) -> DataFrame:
     return each.unionByName(pairs.approx_mean_distance(points), allowMissingColumns=True)
 
 
+def avg_pairwise_distance_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Certain bounds, at most 1% apart, on the average distance over all pairs of map points."""
+    return distance_bounds.mean_distance_bounds(map_points(spark, folder), MAP_DIM, tolerance=0.01)
+
+
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the distances on the map. The high ones give a diameter that outliers do not decide."""
     return pairs.approx_distance_quantiles(map_points(spark, folder), [1, 10, 25, 50, 75, 90, 99])
@@ -51,6 +56,11 @@ def farthest_pair(spark: SparkSession, folder: str) -> DataFrame:
     return diameter.farthest_pair(feature_points(spark, folder)).dropna(subset="id_a")
 
 
+def farthest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The two embeddings that lie farthest apart, although none is farther out than another; no row with fewer."""
+    return diameter.farthest_pair(embeddings(spark, folder)).dropna(subset="id_a")
+
+
 def diameter_sampled(spark: SparkSession, folder: str) -> DataFrame:
     """For each of 16 sampled feature vectors the farthest of the others, and the diameter that this suggests."""
     return diameter.sampled_diameter(feature_points(spark, folder), 16)
@@ -82,6 +92,30 @@ def nearest_other_point(spark: SparkSession, folder: str) -> DataFrame:
     return neighbors.nearest_other(map_points(spark, folder)).toDF("point_id", "nearest_id", "dist")
 
 
+def approx_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten near others of every feature vector, of which over nine in ten are among its ten nearest."""
+    points = feature_points(spark, folder)
+    return search.nearest_neighbors(points, points, 10, others_only=True).withColumnRenamed("id", "point_id")
+
+
+def exact_nearest_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest others of every feature vector."""
+    points = feature_points(spark, folder)
+    return search.nearest_neighbors(points, points, 10, recall=1, others_only=True).withColumnRenamed("id", "point_id")
+
+
+def embedding_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten near others, among all embeddings, of each one whose id is divisible by 100; few true ones are missed."""
+    points = embeddings(spark, folder)
+    found = search.nearest_neighbors(points.where("id % 100 = 0"), points, 10, others_only=True)
+    return found.withColumnRenamed("id", "vec_id")
+
+
+def neighbor_counts_within_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """How many other feature vectors lie within 2.5 of each."""
+    return vicinity.neighbor_counts(feature_points(spark, folder), 2.5).withColumnRenamed("id", "point_id")
+
+
 def farthest_partner_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Every map point's farthest other point."""
     return neighbors.farthest_other(map_points(spark, folder)).withColumnRenamed("id", "point_id")

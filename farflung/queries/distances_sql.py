@@ -78,3 +78,27 @@ FARTHEST_OTHER_POINT = f"""
     FROM ({_MAP_PAIRS}) JOIN (SELECT point_id, max(squared) AS squared FROM ({_MAP_PAIRS}) GROUP BY ALL)
     USING (point_id, squared) GROUP BY ALL
 """
+
+_FEATURE_COLUMNS = f"(SELECT point_id, {', '.join(f'vec[{i}] AS x{i}' for i in range(1, 33))} FROM {_FEATURES})"
+_FEATURE_PAIRS = f"""(
+    SELECT a.point_id, b.point_id AS neighbor_id,
+           {" + ".join(f"(a.x{i} - b.x{i}) * (a.x{i} - b.x{i})" for i in range(1, 33))} AS squared
+    FROM {_FEATURE_COLUMNS} a, {_FEATURE_COLUMNS} b
+)"""
+
+TEN_NEAREST_FEATURES = f"""
+    SELECT point_id, (row_number() OVER (PARTITION BY point_id ORDER BY squared, neighbor_id))::INT AS neighbor_rank,
+           neighbor_id, sqrt(squared) AS dist
+    FROM {_FEATURE_PAIRS} WHERE point_id <> neighbor_id QUALIFY neighbor_rank <= 10
+"""
+
+NEIGHBOR_COUNTS = f"""
+    SELECT point_id, count(*) - 1 AS n_neighbors FROM {_FEATURE_PAIRS} WHERE squared <= 6.25 GROUP BY point_id
+"""
+
+FARTHEST_EMBEDDINGS = f"""
+    SELECT id_a, id_b, sqrt(squared) AS dist
+    FROM (SELECT a.vec_id AS id_a, b.vec_id AS id_b, {squared_sql("a", "b", 64)} AS squared
+          FROM {_EMBEDDINGS} a JOIN {_EMBEDDINGS} b ON a.vec_id < b.vec_id)
+    ORDER BY squared DESC, id_a, id_b LIMIT 1
+"""

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets
+from farflung.jobs import delegates
 from farflung.operators import coresets, diversity, kcenter, studies, text_points
 from farflung.plans.checkpoints import scratch_folder
-from farflung.queries.inputs import MAP_DIM, SET_KEYS, corpus_docs, feature_points, map_points, set_points
+from farflung.queries.inputs import FEATURE_DIM, MAP_DIM, SET_KEYS, corpus_docs, feature_points, map_points, set_points
 from farflung.sources.store import Store
 from farflung.sources.tables import read_table
 
@@ -27,12 +28,24 @@ def diverse_subset_per_class(spark: SparkSession, folder: str) -> DataFrame:
     return picks.selectExpr("label", "pick_no", "id AS point_id", "avg_distance")
 
 
+def delegate_coreset_diversity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """A stored coreset of the feature vectors with 16 delegates for each center, and 16 far-apart picks from it."""
+    rows = read_table(spark, folder, "feature_points")
+    return delegates.run(rows, scratch_folder(spark, "delegates"), k=16, buckets=32, dim=FEATURE_DIM).table
+
+
 def greedy_diverse(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven far-apart points of the whole map, without a coreset."""
     picks = diversity.greedy_diverse(map_points(spark, folder), 11)
     return picks.selectExpr("pick_no", "id AS point_id", "avg_distance")
 
 
+def greedy_diverse_features(spark: SparkSession, folder: str) -> DataFrame:
+    """16 far-apart vectors of the whole feature table: the score against which its coresets are measured."""
+    picks = diversity.greedy_diverse(feature_points(spark, folder), 16)
+    return picks.selectExpr("pick_no", "id AS point_id", "avg_distance")
+
+
 def diversity_swap_refinement(spark: SparkSession, folder: str) -> DataFrame:
     """Ten feature vectors whose average distance no single swap raises by more than 1%."""
     subset = diversity.refine_by_swaps(feature_points(spark, folder), k=10, tolerance=0.01)

@@ -144,3 +144,49 @@ def silhouettes(groups: dict) -> dict:
         return (b - a) / max(a, b)
 
     return {name: float(np.mean([silhouette(name, vec) for vec in members])) for name, members in coords.items()}
+
+
+def delegates(points: dict, k: int, buckets: int, centers: int | None = None) -> dict:
+    """The center of each point of the delegate coreset."""
+    kept = {}
+    for bucket in grouped(points, lambda point_id: point_id % buckets).values():
+        chosen, coords = list(k_center(bucket, centers or k)), np.array(list(bucket.values()))
+        matrix = np.array([squared(coords, bucket[center]) for center in chosen])
+        by_distance = sorted(zip(matrix.min(axis=0), bucket, matrix.argmin(axis=0)))
+        for place, center in enumerate(chosen):
+            kept |= dict.fromkeys([point_id for _, point_id, home in by_distance if home == place][:k], center)
+    return kept
+
+
+def k_nearest(queries: dict, targets: dict, k: int, others_only: bool) -> list[tuple]:
+    """``id, rank, neighbor, distance``."""
+    ids = np.array(sorted(targets))
+    coords, found = np.array([targets[i] for i in ids], order="F"), []
+    for point_id, vec in queries.items():
+        gaps = squared(coords, vec)
+        order = [at for at in np.argsort(gaps, kind="stable")[: k + 1] if not others_only or ids[at] != point_id]
+        found += [(point_id, rank, int(ids[at]), math.sqrt(gaps[at])) for rank, at in enumerate(order[:k], 1)]
+    return found
+
+
+def neighborhoods(points: dict, radius: float) -> dict:
+    """Each point's neighbours, by distance and then by id."""
+    ids, coords, found = np.array(list(points)), np.array(list(points.values()), order="F"), {}
+    for point_id, vec in points.items():
+        gaps = squared(coords, vec)
+        near = np.flatnonzero((gaps <= radius * radius) & (ids != point_id))
+        found[point_id] = ids[near][np.lexsort((ids[near], gaps[near]))].tolist()
+    return found
+
+
+def density_clusters(points: dict, radius: float, min_neighbors: int) -> list[tuple]:
+    """``id, is_core, cluster_id``."""
+    around, cluster = neighborhoods(points, radius), {}
+    core = {point_id for point_id in points if len(around[point_id]) >= min_neighbors}
+    for first in sorted(core):
+        waiting = [first]
+        while waiting:
+            if (point_id := waiting.pop()) in core and point_id not in cluster:
+                cluster[point_id] = first
+                waiting += around[point_id]
+    return [(i, i in core, next((cluster[near] for near in [i, *around[i]] if near in core), None)) for i in points]

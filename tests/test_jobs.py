@@ -77,6 +77,20 @@ def test_isolate(spark, run, tmp_path):
     assert_rows(Store(spark, str(tmp_path / "out")).read("quarantine"), [(*rows[2], 0)])
 
 
+@pytest.mark.parametrize(
+    ("command", "lines"),
+    [
+        ("delegates {} 4 1 --dim 2", ["Coreset points: 5", "Picks: 4", "Average distance: 6.0"]),
+        ("thin {} 2/5", ["Points: 5", "Centers: 2 of at most 2", "Radius: 1.0"]),
+        ("density {} 1.0 2", ["Clusters: 1", "Core points: 3", "Border points: 0", "Noise: 2"]),
+    ],
+)
+def test_programs_on_point_tables(spark, run, tmp_path, command, lines):
+    vectors = [[0.0, 0.0], [0.0, 0.0], [1.0, 0.0], [9.0, 0.0], [9.0, 0.0], None]
+    frame(spark, enumerate(vectors), POINT_ROWS).write.parquet(f"{tmp_path}/points")
+    assert run(command.format(f"{tmp_path}/points {tmp_path}/out")) == lines
+
+
 def test_diameter(run):
     printed = run("diameter FILE 6", RECTANGLE)
     assert printed[:3] == ["Points: 6", "Malformed lines: 1", "k: 6"]

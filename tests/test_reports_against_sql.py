@@ -46,9 +46,12 @@ STATEMENTS = {
     distances.avg_pairwise_distance: distances_sql.EMBEDDING_SPREAD,
     distances.set_spread_summary: distances_sql.SET_SPREAD,
     distances.farthest_pair: distances_sql.FARTHEST_PAIR,
+    distances.farthest_embeddings: distances_sql.FARTHEST_EMBEDDINGS,
     distances.diameter_per_source: distances_sql.DIAMETER_PER_SOURCE,
     distances.nearest_other_point: distances_sql.NEAREST_OTHER_POINT,
     distances.farthest_partner_per_point: distances_sql.FARTHEST_OTHER_POINT,
+    distances.exact_nearest_neighbors: distances_sql.TEN_NEAREST_FEATURES,
+    distances.neighbor_counts_within_distance: distances_sql.NEIGHBOR_COUNTS,
     clustering.assign_to_centers: clustering_sql.NEAREST_SITE,
     clustering.worst_served_points: clustering_sql.WORST_SERVED_POINTS,
     clustering.site_cluster_summary: clustering_sql.SITE_CLUSTER_SUMMARY,
