@@ -27,8 +27,12 @@ def join_side(table: Materialized) -> DataFrame:
     A checkpoint is read afresh, so both sides of a shuffled join get their own exchange. That is the shape in
     which adaptive execution splits the partition of a hot key over many tasks.
     """
-    fits = table.size + _HASHED_ROW_BYTES * table.rows <= Limit.BROADCAST_BYTES.of(table.df)
-    return F.broadcast(table.df) if fits else table.df.hint("merge")
+    return F.broadcast(table.df) if fits_hash_join(table) else table.df.hint("merge")
+
+
+def fits_hash_join(table: Materialized) -> bool:
+    """Whether a table stays within the broadcast limit also as the hash table of a join."""
+    return table.size + _HASHED_ROW_BYTES * table.rows <= Limit.BROADCAST_BYTES.of(table.df)
 
 
 def join_lookup(
