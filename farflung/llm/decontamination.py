@@ -15,12 +15,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
+from farflung.llm.bitset import hash_bits, may_contain
 from farflung.llm.frames import call_on_texts, look_up, spare_name, text_slices, with_fields
 from farflung.llm.tokens import ALPHANUMERIC, SequenceHasher, Words
 from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_side
-from farflung.settings import Limit, require_positive
+from farflung.settings import require_positive
 
 WINDOW = 13
 CONTAMINATED_PERCENT = 5
@@ -52,6 +53,7 @@ def find_contamination(
 
     Null and empty texts have no words and are clean, as is everything under an empty benchmark. An item with a
     null id hits words but is not listed. Repeated rows get equal results, and texts of any length are read whole.
+    The added columns replace any of their names.
     """
     joined, overlap, helpers = _overlap(docs, benchmark, window)
     found = spare_name(joined, "overlap")
@@ -81,7 +83,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFr
     require_positive(window=window)
     windows = _item_windows(benchmark, window)
     share = docs.sparkSession.sparkContext.broadcast
-    bits = share(tuple(_hash_bits(windows)))
+    bits = share((hash_bits(windows, F.col("hash"), _BITS_PER_WINDOW), sorted(windows.metrics["lengths"]) or [WINDOW]))
     if windows.fits_broadcast:
         table = share(windows.df.toArrow().sort_by("hash").combine_chunks())
         scan = call_on_texts(lambda texts: _scan(texts, _HashBits(*bits.value), table.value), _OVERLAP, "text")
@@ -127,25 +129,13 @@ def _window_rows(keyed: DataFrame, choose: Callable[[Words], _Windows]) -> DataF
     return map_batches(keyed, expand, f"key {key_type}, first long, length long, hash long, words binary")
 
 
-def _hash_bits(windows: Materialized) -> _HashBits:
-    """Build the bit set on the cluster. It never has more cells than the broadcast limit allows to collect."""
-    wanted = min(windows.rows * _BITS_PER_WINDOW // 64, Limit.BROADCAST_BYTES.of(windows.df) // 16)
-    cells = np.zeros(1 << max(wanted.bit_length() - 1, 0), np.uint64)
-    cell = F.shiftrightunsigned("hash", 6).bitwiseAND(len(cells) - 1)
-    bit = F.expr("shiftleft(1L, int(hash & 63))")
-    filled = windows.df.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits")).toArrow()
-    cells[filled["cell"].to_numpy()] = filled["bits"].to_numpy().view(np.uint64)
-    return _HashBits(cells, sorted(windows.metrics["lengths"]) or [WINDOW])
-
-
 def _suspects(words: Words, bits: _HashBits) -> _Windows:
     """The windows whose hash is in the set."""
     hasher, found = SequenceHasher(words.hashes()), []
     for length in bits.lengths:
         firsts = words.windows(length)
         hashes = hasher.of(firsts, length)
-        cells = bits.cells[(hashes >> np.uint64(6)).view(np.int64) & (len(bits.cells) - 1)]
-        present = np.flatnonzero(cells >> (hashes & np.uint64(63)) & np.uint64(1))
+        present = np.flatnonzero(may_contain(bits.cells, hashes))
         found.append((firsts[present], np.full(len(present), length), hashes[present]))
     return tuple(map(np.concatenate, zip(*found)))
 

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
+from farflung.llm.bitset import hash_bits, may_contain
 from farflung.llm.tokens import run_starts
 from farflung.plans.arrow import arrow_call
-from farflung.plans.checkpoints import row_bytes
+from farflung.plans.checkpoints import Materialized, row_bytes
+from farflung.plans.joins import fits_hash_join, join_side
 from farflung.settings import DEFAULT_SEED
 
 # Texts are worked on in slices of about this size, which bounds a worker's memory and suits its caches.
@@ -22,6 +24,7 @@ SLICE_BYTES = 1 << 20
 _ROW_BYTES = 256
 _TEXT_TYPES = (pa.string(), pa.large_string(), pa.binary(), pa.large_binary())
 
+_BITS_PER_KEY = 64
 _SMALL_BYTES_PER_CORE = 4 << 20
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -75,6 +78,23 @@ def look_up(df: DataFrame, table: DataFrame, how: str, **keys: Column) -> tuple[
     return df.join(table.select(F.struct("*").alias(name)), condition, how), name
 
 
+def look_up_few(df: DataFrame, table: Materialized, how: str, **keys: Column) -> tuple[DataFrame, str]:
+    """An inner or left ``look_up`` for wide rows of which few have an entry.
+
+    If the table is too large to be broadcast, a bit set of its keys is. Rows that miss it skip the shuffle.
+    """
+    if fits_hash_join(table):
+        return look_up(df, join_side(table), how, **keys)
+    bits = df.sparkSession.sparkContext.broadcast(hash_bits(table, F.xxhash64(*keys), _BITS_PER_KEY))
+
+    def in_set(hashes: pa.Array) -> pa.Array:
+        return pa.array(may_contain(bits.value, hashes.to_numpy()))
+
+    suspect = arrow_call(in_set, "boolean", F.xxhash64(*keys.values()), filtered=True)
+    joined, name = look_up(df.where(suspect), join_side(table), how, **keys)
+    return joined.union(df.where(~suspect).withColumn(name, F.lit(None))) if how == "left" else joined, name
+
+
 @contextmanager
 def freeing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark drop the shuffle files of each job of the block when it ends, as it may after a checkpoint."""

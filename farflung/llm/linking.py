@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farflung.llm.bagminhash import Similarity, overlap_matrix, shingle_bags
-from farflung.llm.frames import call_on_texts
+from farflung.llm.frames import call_on_texts, look_up_few
 from farflung.plans.checkpoints import Materialized, checkpointed
 from farflung.plans.components import block_roots, merge_classes, no_classes, with_root
 from farflung.plans.joins import join_side
@@ -104,7 +104,8 @@ def _seats(members: DataFrame, partner: Column) -> DataFrame:
 
 def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
     """Add its ``text`` to each of the distinct nodes. Copies of a text are dropped ahead of the shuffle."""
-    return texts.join(join_side(checkpointed(nodes)), "digest").dropDuplicates(["node"])
+    joined, entry = look_up_few(texts, checkpointed(nodes), "inner", digest=F.col("digest"))
+    return joined.select(f"{entry}.*", "text").dropDuplicates(["node"])
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farflung.llm import bagminhash, tokens
 from farflung.llm.bagminhash import Similarity
-from farflung.llm.frames import call_on_texts, look_up, spare_name
+from farflung.llm.frames import call_on_texts, look_up_few, spare_name
 from farflung.llm.linking import link_texts
 from farflung.plans.checkpoints import Materialized, checkpointed
 from farflung.plans.components import with_root
@@ -45,7 +45,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     Ties go to the text with the smallest digest, and among rows equal in id and text to any one.
     """
     _, groups = _classify(docs, similarity)
-    joined, entry = look_up(docs, join_side(groups), "left", digest=_digest())
+    joined, entry = look_up_few(docs, groups, "left", digest=_digest())
     group = F.col(entry)
     leads = group["leads"] & F.col("doc_id").eqNullSafe(group["class_id"])
     kept = joined.where(group.isNull() | (leads & ~group["tied"]))

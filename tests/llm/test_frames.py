@@ -1,9 +1,12 @@
 """The DataFrame steps that the corpus operators share."""
 
+import re
 import time
 from pathlib import Path
 
-from farflung.llm.frames import freeing_shuffles
+from pyspark.sql import functions as F
+
+from farflung.llm.frames import freeing_shuffles, look_up_few
 from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_side
 from farflung.settings import Limit
@@ -34,3 +37,14 @@ def test_a_lookup_too_large_to_broadcast_has_its_hot_key_split(spark):
     rows = session.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "xxhash64(id) AS value")
     joined = rows.join(join_side(materialize(session.range(5000).toDF("key"))), "key")
     assert len(joined.collect()) > 10_000 and "SortMergeJoin(skew=true)" in plan_of(joined)
+
+
+def test_rows_without_an_entry_skip_the_shuffle(spark, set_limits):
+    set_limits({Limit.BROADCAST_BYTES: 4000})
+    rows = spark.range(5000).selectExpr("nullif(id, 0) AS id", "repeat('x', 99) AS text")
+    table = materialize(spark.range(0, 5000, 50).selectExpr("nullif(id, 0) AS key", "-id AS value"))
+    joined, entry = look_up_few(rows, table, "left", key=F.col("id"))
+    found = [(row["id"] or 0, row[entry] and row[entry]["value"]) for row in joined.collect()]
+    assert sorted(found) == [(n, None if n % 50 else -n) for n in range(5000)]
+    plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    assert 200 <= sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan))) < 500
