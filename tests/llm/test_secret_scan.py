@@ -7,9 +7,10 @@ from collections import Counter
 from operator import itemgetter
 
 from farflung.llm import queries
+from farflung.llm.redaction import redact_secrets
 from farflung.llm.secret_scan import scan_secrets
 from tests.helpers import plan_of
-from tests.llm.corpora import bag, dicts, documents, odd_rows, with_clashes
+from tests.llm.corpora import assert_clashes_survive, bag, dicts, documents, odd_rows, with_clashes
 
 PLAIN_RULES = {
     "assign": (r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
@@ -74,6 +75,16 @@ def test_ownership_separates_examples_from_live_values(spark):
     assert found[31] == [("assign", 1, 1, "live"), ("url_password", 1, 1, "live")]
 
 
+def test_redaction_may_spare_examples(spark, both_limits):
+    examples = [(n, f"see {made_up('manual')}", None, f"owner{n}") for n in range(3)]
+    leak = (None, f"\U0001f600 token={made_up('own')}, password: hunter22 and {made_up('manual')}")
+    docs = with_clashes(documents(spark, [*examples, leak, leak, *odd_rows()]), "repository", "findings")
+    rows = dicts(redact_secrets(docs, spared=["example"]))
+    redacted = (None, f"\U0001f600 [SECRET], [SECRET] and {made_up('manual')}")
+    assert bag(rows, "doc_id", "text") == Counter([*(row[:2] for row in examples), redacted, redacted, *odd_rows()])
+    assert_clashes_survive(rows)
+
+
 def test_tables_without_secrets(spark):
     assert dicts(scan_secrets(documents(spark, []))) == []
     assert dicts(scan_secrets(documents(spark, [(1, None)]))) == [{"doc_id": 1, "findings": []}]
