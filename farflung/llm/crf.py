@@ -1,11 +1,15 @@
-"""A conditional random field with chain and skip edges (after Sutton and McCallum, 2004), by belief propagation.
+"""A conditional random field with chain and skip edges (Sutton and McCallum, 2004), by loopy belief propagation.
 
-Skip edges join all mentions of a token to one shared node. That node takes every label of which any one mention is
-sure, and passes it to them all. Repeats are no independent evidence, so their beliefs are not multiplied: if they
-were, enough bare mentions would outvote a cue, or make up for the lack of one.
+Skip edges join every mention of a token to its anchor, the mention that its own chain makes likeliest to have a label.
+They all share one table of potentials, and they close loops wherever neighbours are repeated together. Sum-product
+messages run along both kinds of edge, in both directions, until they settle.
+
+Repeats are no independent witnesses. So an anchor hears each of n other mentions with the weight 1 / n, as in
+fractional belief propagation (Wiegerinck and Heskes, 2002), and no number of bare mentions outvotes a cue or makes up
+for the lack of one. With two mentions of a token this is plain sum-product.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from itertools import cycle
 from typing import NamedTuple
 
@@ -17,13 +21,19 @@ from farflung.llm.descent import minimise
 from farflung.llm.tokens import ranges, run_starts
 
 FREE = -1
-CONFIDENCE = 0.8
 
-_SETTLED = 1e-4
-_SWEEPS_PER_TOKEN = 100
-_STEPS = 320
+# A message has settled when its log-odds change by less. A step of training can do with rougher beliefs.
+_SETTLED = 0.01
+_SETTLED_FOR_TRAINING = 0.3
+# A message that keeps changing takes ever smaller steps, so every loop comes to rest.
+_UNDAMPED_CHANGES = 6
+_DAMPING = np.float32(0.97)
+_CERTAIN = 60
+_STEPS = 300
 _RATE = 0.3
 _L2 = 0.1
+# What equal labels gain on a skip edge unless the training texts show otherwise.
+_AGREEMENT = 12
 _NEGLIGIBLE = 1e-4
 _FLOOR = np.float32(1e-12)
 
@@ -33,8 +43,8 @@ class Graph(NamedTuple):
 
     features: np.ndarray  # templates by tokens: 64-bit hashes
     observed: np.ndarray  # a token's known label, or FREE
-    edges: tuple[tuple[np.ndarray, np.ndarray], ...]  # the sources and the targets of each kind
-    shared: np.ndarray | None = None  # the shared node at which a token's skip edge ends, or FREE
+    edges: tuple[tuple[np.ndarray, np.ndarray], ...]  # the ascending sources and the targets of each kind
+    shared: np.ndarray | None = None  # equal for the mentions that skip edges join
 
 
 class Field(NamedTuple):
@@ -43,20 +53,12 @@ class Field(NamedTuple):
     features: np.ndarray
     unary: np.ndarray  # its last row is zero and serves unknown features
     pairwise: np.ndarray
-    skip: np.ndarray | None = None  # labels of a shared node by labels of its mentions
+    skip: np.ndarray | None = None  # labels of an anchor by labels of its other mentions
 
 
 def marginals(field: Field, graph: Graph) -> np.ndarray:
     """Tokens by labels: the probability of each label."""
-    propagation = _Propagation(field, _feature_rows(field.features, graph), graph)
-    if graph.shared is not None:
-        _share_labels(propagation, field.skip, graph.shared)
-    return propagation.beliefs
-
-
-def sure_labels(beliefs: np.ndarray) -> np.ndarray:
-    """The likeliest label other than 0 of each token that is sure to have one, and 0 for the rest."""
-    return np.where(beliefs[:, 0] < 1 - CONFIDENCE, beliefs[:, 1:].argmax(axis=1) + 1, 0)
+    return _Propagation(field, _feature_rows(field.features, graph), graph, _SETTLED).beliefs()
 
 
 def fit(batches: Sequence[tuple[Graph, np.ndarray]], n_labels: int, features: np.ndarray) -> Field:
@@ -69,132 +71,125 @@ def fit(batches: Sequence[tuple[Graph, np.ndarray]], n_labels: int, features: np
         return Field(features, weights[:n_unary], tables[:-1], tables[-1])
 
     def gradient(weights: np.ndarray) -> np.ndarray:
-        return _gradient(unpack(weights), *next(turns)) + _L2 / len(batches) * weights
+        return _gradient(unpack(weights), *next(turns)) + _L2 / len(batches) * (weights - prior)
 
-    return unpack(minimise(gradient, np.zeros((n_unary + n_kinds * n_labels, n_labels), np.float32), _STEPS, _RATE))
+    prior = np.zeros((n_unary + n_kinds * n_labels, n_labels), np.float32)
+    prior[-n_labels:] = _AGREEMENT * np.eye(n_labels)
+    return unpack(minimise(gradient, prior, _STEPS, _RATE))
 
 
 def _gradient(field: Field, graph: Graph, rows: np.ndarray, labels: np.ndarray) -> np.ndarray:
     """Expected less observed counts, with beliefs in the place of marginals: of the features, then of label pairs."""
-    propagation = _Propagation(field, rows, graph)
-    told = _told_labels(graph, labels, propagation.beliefs)
-    repeats = np.flatnonzero(told.any(axis=1))
-    propagation.add(repeats, told[repeats] @ field.skip)
-    beliefs, pairs = propagation.beliefs, propagation.pairs()
-    truth = np.eye(beliefs.shape[1], dtype=np.float32)[labels]
-    errors = beliefs - truth
+    propagation = _Propagation(field, rows, graph, _SETTLED_FOR_TRAINING)
+    truth = np.eye(field.unary.shape[1], dtype=np.float32)[labels]
+    errors = propagation.beliefs() - truth
     wrong = np.flatnonzero(_row_sums(np.abs(errors)) > _NEGLIGIBLE)
-    unary = np.zeros_like(field.unary)
+    unary, involved = np.zeros_like(field.unary), rows[:, wrong].ravel().astype(np.int64)
     for label, error in enumerate(errors[wrong].T):
-        unary[:-1, label] = np.bincount(rows[:, wrong].ravel(), np.tile(error, len(rows)), len(unary))[:-1]
-    pairs -= [truth[sources].T @ truth[targets] for sources, targets in graph.edges]
-    return np.concatenate([unary, *pairs, told.T @ errors])
-
-
-def _told_labels(graph: Graph, labels: np.ndarray, beliefs: np.ndarray) -> np.ndarray:
-    """Tokens by labels: the true labels of each one's shared node, but for those of which it is the surest mention."""
-    told = np.zeros_like(beliefs)
-    if graph.shared is not None:
-        joined = np.flatnonzero(graph.shared != FREE)
-        marked = joined[labels[joined] > 0]
-        sureness = _run_means(graph, labels, beliefs[np.arange(len(labels)), labels])
-        marked = marked[np.lexsort((-sureness[marked], labels[marked], graph.shared[marked]))]
-        surest = marked[run_starts(graph.shared[marked], labels[marked])]
-        held = np.zeros_like(beliefs)
-        held[graph.shared[surest], labels[surest]] = 1
-        told[joined] = held[graph.shared[joined]]
-        told[surest, labels[surest]] = 0
-    return told
-
-
-def _run_means(graph: Graph, labels: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """Each token's mean over its run of joined neighbours with one label.
-
-    Ranked token by token, two copies of a long number would vouch for each other, and neither would teach its cue.
-    """
-    goes_on = np.zeros(len(labels), bool)
-    for sources, targets in graph.edges:
-        goes_on[targets] |= (targets == sources + 1) & (labels[targets] == labels[sources])
-    runs = np.cumsum(~goes_on) - 1
-    return (np.bincount(runs, values) / np.bincount(runs))[runs]
+        unary[:-1, label] = np.bincount(involved, np.tile(error, len(rows)), len(unary))[:-1]
+    pairs = (edges.expected_pairs(propagation.odds) - edges.pairs_of(truth) for edges in propagation.edges)
+    return np.concatenate([unary, *pairs])
 
 
 def _feature_rows(known: np.ndarray, graph: Graph) -> np.ndarray:
     rows = pc.index_in(graph.features.ravel(), pa.array(known)).fill_null(len(known))
-    return rows.to_numpy().astype(np.int64).reshape(graph.features.shape)
+    return rows.to_numpy().reshape(graph.features.shape)
+
+
+class _Edges:
+    """Edges with one table of potentials, and the messages that their two ends last received, as log-odds.
+
+    A token is the target of at most one of them. The source of several hears each with an equal share of the weight.
+    """
+
+    def __init__(self, sources: np.ndarray, targets: np.ndarray, table: np.ndarray, settled: float):
+        self._ends, self._settled = (sources, targets), settled
+        self._by_target = np.argsort(targets, kind="stable")
+        self._sorted_ends = sources, targets[self._by_target]
+        fans = np.diff(run_starts(sources), append=len(sources))
+        self._shares = np.repeat(1 / fans, fans).astype(np.float32)[:, None]
+        self._potential = np.exp(table - table.max()) + _FLOOR
+        self._received = np.zeros((2, len(sources), len(table)), np.float32)
+        self._changes = np.zeros((2, len(sources)), np.int16)
+
+    def send(self, sender: int, tokens: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """Pass on the beliefs of ``tokens`` from the sources (0) or the targets (1). Returns those who got news."""
+        receiver = 1 - sender
+        firsts, lasts = (np.searchsorted(self._sorted_ends[sender], tokens, side) for side in ("left", "right"))
+        live = ranges(firsts, lasts - firsts)
+        if not len(live):
+            return live
+        live = np.sort(self._by_target[live]) if sender else live
+        message = np.log(self._cavity(sender, live, odds) @ (self._potential.T if sender else self._potential))
+        message = (message - message[:, :1]) * (self._shares[live] if sender else 1)
+        pace = _DAMPING ** np.maximum(self._changes[receiver, live] - _UNDAMPED_CHANGES, 0)
+        step = (message - self._received[receiver].take(live, axis=0)) * pace[:, None]
+
+        news = np.flatnonzero(_row_sums(np.abs(step)) > self._settled)
+        live, step = live[news], step.take(news, axis=0)
+        self._received[receiver, live] += step
+        self._changes[receiver, live] += 1
+        heads = run_starts(self._ends[receiver][live])
+        reached = self._ends[receiver][live[heads]]
+        odds[reached] += np.add.reduceat(step, heads) if len(heads) < len(live) else step
+        return reached
+
+    def expected_pairs(self, odds: np.ndarray) -> np.ndarray:
+        """The believed number of edges with each pair of labels."""
+        source, target = (_normalised(self._cavity(end, np.arange(len(self._shares)), odds)) for end in (0, 1))
+        return self._potential * ((source / _row_sums((source @ self._potential) * target)).T @ target)
+
+    def pairs_of(self, labels: np.ndarray) -> np.ndarray:
+        """The number of edges with each pair of labels, given a row for each token with a 1 at its label."""
+        return labels[self._ends[0]].T @ labels[self._ends[1]]
+
+    def _cavity(self, end: int, edges: np.ndarray, odds: np.ndarray) -> np.ndarray:
+        """What one end of each edge believes without the message of that edge."""
+        return _exp(odds.take(self._ends[end][edges], axis=0) - self._received[end].take(edges, axis=0))
 
 
 class _Propagation:
-    """Sum-product message passing along the edges, kept up wherever a message still changes."""
-
-    def __init__(self, field: Field, rows: np.ndarray, graph: Graph):
-        scores = sum(field.unary.take(row, axis=0) for row in rows)
-        beliefs = np.exp(np.clip(scores - scores[:, :1], -60, 60))
-        self._edges, self._free = graph.edges, graph.observed == FREE
-        beliefs[~self._free] = np.eye(beliefs.shape[1])[graph.observed[~self._free]]
-        self.beliefs = _normalised(_normalised(beliefs) + _FLOOR)
-
-        self._potentials = np.exp(field.pairwise - field.pairwise.max(axis=(1, 2), keepdims=True)) + _FLOOR
-        # For each kind of edge, the messages that its sources and its targets last received, and each token's edges.
-        self._received = [np.ones((2, len(sources), beliefs.shape[1]), np.float32) for sources, _ in graph.edges]
-        self._edge_at = np.full((len(graph.edges), 2, len(beliefs)), FREE)
-        for edge_at, (sources, targets) in zip(self._edge_at, graph.edges):
-            edge_at[0, sources] = edge_at[1, targets] = np.arange(len(sources))
-        self._settle(np.arange(len(beliefs)))
-
-    def add(self, tokens: np.ndarray, scores: np.ndarray) -> np.ndarray:
-        """Add log-potentials to distinct tokens. Returns all tokens whose beliefs this changes."""
-        tokens, scores = tokens[self._free[tokens]], scores[self._free[tokens]]
-        self.beliefs[tokens] = _normalised(self.beliefs[tokens] * np.exp(scores, dtype=np.float64))
-        return np.unique(np.concatenate([tokens, *self._sweeps(tokens)]))
-
-    def pairs(self) -> np.ndarray:
-        """The expected label pairs on each kind of edge."""
-        pairs = []
-        for ends, potential, messages in zip(self._edges, self._potentials, self._received):
-            source, target = (_normalised(self.beliefs[end] / message) for end, message in zip(ends, messages))
-            pairs.append(potential * ((source / _row_sums((source @ potential) * target)).T @ target))
-        return np.array(pairs)
+    """Settled messages on all ``edges``, and each token's ``odds``: the logs of its beliefs over that in label 0."""
+
+    def __init__(self, field: Field, rows: np.ndarray, graph: Graph, settled: float):
+        scores, known = sum(field.unary.take(row, axis=0) for row in rows), graph.observed != FREE
+        scores[known] = 2 * _CERTAIN * np.eye(scores.shape[1])[graph.observed[known]]
+        self.odds = scores - scores[:, :1]
+        self.edges = [_Edges(*ends, table, settled) for ends, table in zip(graph.edges, field.pairwise)]
+        self._settle(np.arange(len(scores)))
+        if graph.shared is not None:
+            anchors, others = self._skip_edges(np.flatnonzero(~known), graph.shared[~known])
+            self.edges.append(_Edges(anchors, others, field.skip, settled))
+            self._settle(_union([anchors, others]))
+
+    def beliefs(self) -> np.ndarray:
+        """Tokens by labels."""
+        return _normalised(_exp(self.odds))
+
+    def _skip_edges(self, tokens: np.ndarray, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ascending anchors, and the other mentions. Of equally likely mentions the first is the anchor."""
+        order = np.lexsort((-_row_sums(_exp(self.odds[tokens, 1:]))[:, 0], shared))
+        heads, tokens = run_starts(shared[order]), tokens[order]
+        anchors = np.repeat(tokens[heads], np.diff(heads, append=len(tokens)))
+        others = np.flatnonzero(anchors != tokens)
+        others = others[np.argsort(anchors[others], kind="stable")]
+        return anchors[others], tokens[others]
 
     def _settle(self, changed: np.ndarray) -> None:
-        for _ in self._sweeps(changed):
-            pass
-
-    def _sweeps(self, changed: np.ndarray) -> Iterator[np.ndarray]:
-        """The tokens that each sweep changes. Chains settle within their length; only edges in a loop can fail to."""
-        for _ in range(_SWEEPS_PER_TOKEN * len(self.beliefs) + 1):
-            if not len(changed):
-                return
-            sent = [self._send(kind, sender, changed) for kind in range(len(self._edges)) for sender in (0, 1)]
-            changed = np.unique(np.concatenate(sent))
-            yield changed
-        raise ArithmeticError("the messages on a loop of edges do not converge")
-
-    def _send(self, kind: int, sender: int, tokens: np.ndarray) -> np.ndarray:
-        """Pass on the beliefs of ``tokens`` from one end of their edges. Returns the tokens to which that is news."""
-        ends, messages, receiver = self._edges[kind], self._received[kind], 1 - sender
-        table = self._potentials[kind].T if sender else self._potentials[kind]
-        live = self._edge_at[kind, sender, tokens]
-        live = live[live != FREE]
-        message = _normalised((self.beliefs[ends[sender][live]] / messages[sender, live]) @ table)
-        reached, change = ends[receiver][live], message / messages[receiver, live]
-        self.beliefs[reached], messages[receiver, live] = _normalised(self.beliefs[reached] * change), message
-        return reached[_row_sums(np.abs(change - 1))[:, 0] > _SETTLED]
-
-
-def _share_labels(propagation: _Propagation, skip: np.ndarray, shared: np.ndarray) -> None:
-    """Pass sure labels through the shared nodes until none is new. A node passes each label once, so this ends."""
-    held, mentions = np.zeros(propagation.beliefs.shape, bool), np.argsort(shared, kind="stable")
-    bounds, changed = np.searchsorted(shared[mentions], np.arange(len(shared) + 1)), np.arange(len(shared))
-    while len(changed):
-        nodes, labels = shared[changed], sure_labels(propagation.beliefs[changed])
-        new = (nodes != FREE) & (labels > 0) & ~held[nodes, labels]
-        nodes, places = np.unique(nodes[new], return_inverse=True)
-        news = np.zeros((len(nodes), len(skip)), bool)
-        news[places, labels[new]] = True
-        held[nodes] |= news
-        counts = bounds[nodes + 1] - bounds[nodes]
-        changed = propagation.add(mentions[ranges(bounds[nodes], counts)], np.repeat(news @ skip, counts, axis=0))
+        """Sweep backwards and forwards over all edges, but only where a belief has changed."""
+        while len(changed):
+            backwards = [edges.send(1, changed, self.odds) for edges in self.edges]
+            changed = _union([changed, *backwards])
+            changed = _union(backwards + [edges.send(0, changed, self.odds) for edges in self.edges])
+
+
+def _union(tokens: list[np.ndarray]) -> np.ndarray:
+    ordered = np.sort(np.concatenate(tokens))
+    return ordered[run_starts(ordered)]
+
+
+def _exp(odds: np.ndarray) -> np.ndarray:
+    return np.exp(np.clip(odds, -_CERTAIN, _CERTAIN))
 
 
 def _row_sums(values: np.ndarray) -> np.ndarray:

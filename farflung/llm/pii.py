@@ -1,14 +1,17 @@
 """Personal data: patterns for what has a fixed form, and a skip-chain conditional random field for the rest.
 
 The field labels the words that ``pii_candidates`` picks; other words are context. Chain edges join neighbours. Skip
-edges join all mentions of a token in a document to one node, however many and in whatever case, so that "Dr. Okafor"
-also gives away every bare "OKAFOR" and "okafor". Pattern matches enter as observed labels.
+edges join all mentions of a token in a document, however many, in whatever case and however a number is punctuated, so
+that "Dr. Okafor" also gives away every bare "OKAFOR" and "okafor". Pattern matches enter as observed labels.
+
+Texts are read in overlapping pieces, twice. The first reading finds the tokens that have some chance of a label in any
+of their chains. The second gathers all chains with those tokens from the whole text, and the field is solved on these.
 """
 
 import random
 import re
 from collections.abc import Sequence
-from functools import partial, reduce
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -17,12 +20,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.llm import crf, tokens
+from farflung.llm import crf
+from farflung.llm.excerpts import PIECE_CHARS, Excerpts, excerpts
 from farflung.llm.frames import bounded_sample, call_on_texts
-from farflung.llm.pii_candidates import Candidates, FoldedWords, Lexicon, candidates, folded_hashes, learn_lexicon
+from farflung.llm.pii_candidates import Lexicon, candidates, learn_lexicon
 from farflung.llm.pii_examples import cue_pattern, surrogate_examples
+from farflung.llm.pii_features import LINK_KINDS, NO_LINK, chain_links, features, read
 from farflung.llm.pii_patterns import HINT, PATTERN_KINDS, Span, pattern_spans
-from farflung.llm.tokens import ALPHANUMERIC, Words, combine
+from farflung.llm.redaction import with_placeholders
+from farflung.llm.tokens import Words, combine, ranges, run_starts
 from farflung.settings import DEFAULT_SEED
 
 LABELS = ("outside", *PATTERN_KINDS, "name", "address", "id")
@@ -32,20 +38,11 @@ SAMPLE_BYTES = 8 << 20
 _SPANS = "array<struct<start:long,end:long,kind:string,inferred:boolean>>"
 # Up to 300 characters, ending between words where possible.
 _PASSAGE = r"(?s).{1,300}(?!\S)|.{300}"
-_BATCH_TEXTS = 100
+_BATCH_TEXTS = 50
 _MIN_FEATURE_TEXTS = 4
-_MIN_SKIP_DIGITS = 3
-_MAX_CHAIN_GAP = 2
-_PLAIN, _CAPITAL, _DIGIT = 1, 2, 3
-
-
-def _character_class(first: int, second: int) -> int:
-    character = bytes([first, second]).decode(errors="replace")[0]
-    return _CAPITAL if character.isupper() else _DIGIT if character.isdecimal() else _PLAIN
-
-
-# The class of a character by its first two bytes, which covers the capitals of the Latin, Greek and Cyrillic scripts.
-_CLASSES = np.array([_character_class(first, second) for second in range(256) for first in range(256)], np.uint8)
+_SUSPICION = 0.02
+_CONFIDENCE = 0.8
+_ROW_SHIFT = 32
 
 
 class Tagger(NamedTuple):
@@ -56,12 +53,31 @@ class Tagger(NamedTuple):
 
 
 class _Tokens(NamedTuple):
-    """The tokens that get a label: their texts' rows, their code-point spans, and their graph."""
+    """The tokens that get a label. Their ``starts`` and ``ends`` count code points, after their text's row number."""
 
-    rows: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
-    graph: crf.Graph
+    features: np.ndarray
+    observed: np.ndarray
+    links: np.ndarray
+    keys: np.ndarray
+
+    @property
+    def rows(self) -> np.ndarray:
+        return self.starts >> _ROW_SHIFT
+
+    @property
+    def graph(self) -> crf.Graph:
+        linked = (np.flatnonzero(self.links == kind) for kind in range(LINK_KINDS))
+        return crf.Graph(self.features, self.observed, tuple((later - 1, later) for later in linked), self.keys)
+
+    def only(self, wanted: np.ndarray) -> "_Tokens":
+        links = np.where(np.roll(wanted, 1), self.links, NO_LINK)
+        return _Tokens(*(column.compress(wanted, axis=-1) for column in self._replace(links=links)))
+
+    def chains_with(self, keys: np.ndarray) -> "_Tokens":
+        chains = np.cumsum(self.links == NO_LINK)
+        return self.only(np.isin(chains, chains[np.isin(self.keys, keys)]))
 
 
 def train_tagger(
@@ -88,21 +104,22 @@ def fit_tagger(texts: Sequence[str | None], spans: Sequence[Sequence[Span]]) ->
     """Fit the field on a few texts and their spans. Features of fewer than four texts are not learned."""
     if unknown := {span.kind for listed in spans for span in listed} - set(LABELS):
         raise ValueError(f"unknown kinds {sorted(map(str, unknown))}; choose from {', '.join(LABELS[1:])}")
-    lexicon, batches, seen = _fit_lexicon(pa.array(texts, pa.string()), spans), [], []
-    for first in range(0, max(len(texts), 1), _BATCH_TEXTS):
-        batch = pa.array(texts[first : first + _BATCH_TEXTS], pa.string())
-        rows, starts, ends, graph = _tokenize(lexicon, batch, _match_patterns(batch))
-        batches.append((graph, np.maximum(_labels_at(spans[first : first + _BATCH_TEXTS], rows, starts, ends), 0)))
-        seen.append(graph.features.ravel()[np.unique(combine(graph.features, rows), return_index=True)[1]])
-    features, n_texts = np.unique(np.concatenate(seen), return_counts=True)
-    return Tagger(lexicon, crf.fit(batches, len(LABELS), features[n_texts >= _MIN_FEATURE_TEXTS]))
-
-
-def _fit_lexicon(texts: pa.Array, spans: Sequence[Sequence[Span]]) -> Lexicon:
+    column, rows = pa.array(texts, pa.string()), np.arange(len(texts))
+    annotated, matched = _span_table(spans), _span_table(_match_patterns(column))
+    lexicon, batches, seen = _fit_lexicon(Excerpts(column, rows), annotated, matched), [], []
+    for part in (slice(first, first + _BATCH_TEXTS) for first in range(0, max(len(texts), 1), _BATCH_TEXTS)):
+        found = _tokenize(lexicon, Excerpts(column[part], rows[part]), matched)
+        batches.append((found.graph, np.maximum(_labels_at(annotated, found.starts, found.ends), 0)))
+        seen.append(found.features.ravel()[np.unique(combine(found.features, found.rows), return_index=True)[1]])
+    known, n_texts = np.unique(np.concatenate(seen), return_counts=True)
+    return Tagger(lexicon, crf.fit(batches, len(LABELS), known[n_texts >= _MIN_FEATURE_TEXTS]))
+
+
+def _fit_lexicon(texts: Excerpts, annotated: np.ndarray, matched: np.ndarray) -> Lexicon:
     """Learn from the words within the spans, but for those that the patterns find anyway."""
-    words, _, folded = _split(texts)
-    places = folded.rows, *words.code_points(np.array([words.starts, words.ends]), folded.rows)
-    labelled = (_labels_at(spans, *places) > 0) & (_labels_at(_match_patterns(texts), *places) == crf.FREE)
+    words, _, folded = read(texts.texts, texts.rows)
+    places = _places(texts, words, np.arange(words.size))
+    labelled = (_labels_at(annotated, *places) > 0) & (_labels_at(matched, *places) == crf.FREE)
     return learn_lexicon(folded, labelled, _MIN_FEATURE_TEXTS)
 
 
@@ -111,7 +128,7 @@ def find_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
 
     All pattern matches are listed, even if they overlap. The field adds ``inferred`` spans, which overlap nothing.
     Spans are ordered by start, and by kind as in ``LABELS`` on a tie. Null and empty texts have none, repeated rows
-    get equal results, and an empty table gives no rows. Work is linear in the length of a text, with no shuffle.
+    get equal results, an empty table gives no rows, and a column ``pii`` is replaced. There is no shuffle.
     """
     return docs.withColumn("pii", call_on_texts(partial(_listed_spans, tagger), _SPANS, "text"))
 
@@ -124,20 +141,43 @@ def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("text", F.coalesce(call_on_texts(partial(_redacted, tagger), "string", "text"), "text"))
 
 
-def tag(tagger: Tagger, texts: pa.Array) -> tuple[list[list[Span]], list[list[Span]]]:
-    """For each text its pattern matches, and for each text the spans that the field infers."""
+def tag(tagger: Tagger, texts: pa.Array, piece: int = PIECE_CHARS) -> tuple[list[list[Span]], list[list[Span]]]:
+    """For each text its pattern matches, and for each text the spans that the field infers.
+
+    A span is a whole chain of tokens that more likely have one label than none, if the field is sure of any of them.
+    """
     matched = _match_patterns(texts)
-    rows, starts, ends, graph = _tokenize(tagger.lexicon, texts, matched)
-    labels = crf.sure_labels(crf.marginals(tagger.field, graph))
-    found = np.flatnonzero((labels > 0) & (graph.observed == crf.FREE))
-    labels, chained = labels[found], np.isin(found, np.concatenate([targets for _, targets in graph.edges]))
-    heads = tokens.run_starts(found - np.arange(len(found)), labels, np.cumsum(~chained))
+    linked = _linked_tokens(tagger, texts, _span_table(matched), piece)
+    beliefs = crf.marginals(tagger.field, linked.graph)
+    likely = (beliefs[:, 0] < 0.5) & (linked.observed == crf.FREE)
+    found, labels = linked.only(likely), beliefs[likely, 1:].argmax(axis=1) + 1
+    heads = run_starts(labels, np.cumsum(found.links == NO_LINK))
+    sure = np.minimum.reduceat(beliefs[likely, 0], heads) < 1 - _CONFIDENCE
+    spans = np.column_stack([found.starts[heads], np.maximum.reduceat(found.ends, heads), labels[heads]])
     inferred = [[] for _ in matched]
-    for first, last, label in zip(found[heads], found[np.append(heads, len(found))[1:] - 1], labels[heads]):
-        inferred[rows[first]].append(Span(int(starts[first]), int(ends[last]), LABELS[label]))
+    for start, end, label in spans[sure].tolist():
+        row, start_in_text = divmod(start, 1 << _ROW_SHIFT)
+        inferred[row].append(Span(start_in_text, start_in_text + end - start, LABELS[label]))
     return matched, inferred
 
 
+def _linked_tokens(tagger: Tagger, texts: pa.Array, matched: np.ndarray, piece: int) -> _Tokens:
+    """All chains that mention a suspect: a token that has some chance of a label in any one chain of its text."""
+    suspects = []
+    for part in excerpts(texts, np.arange(len(texts)), piece):
+        alone = _tokenize(tagger.lexicon, part, matched, np.empty(0, np.uint64))
+        chances = 1 - crf.marginals(tagger.field, alone.graph._replace(shared=None))[:, 0]
+        suspects.append(alone.only((chances > _SUSPICION) & (alone.observed == crf.FREE)))
+    found = _joined(suspects)
+    rows, keys = np.unique(found.rows), np.unique(found.keys)
+    parts = (_tokenize(tagger.lexicon, part, matched, keys) for part in excerpts(texts, rows, piece))
+    return _joined([part.chains_with(keys) for part in parts])
+
+
+def _joined(parts: Sequence[_Tokens]) -> _Tokens:
+    return _Tokens(*(np.concatenate(columns, axis=-1) for columns in zip(*parts)))
+
+
 def _listed_spans(tagger: Tagger, texts: pa.Array) -> pa.ListArray:
     def merged(matched: list[Span], inferred: list[Span]) -> list[tuple]:
         marked = [(*span, False) for span in matched] + [(*span, True) for span in inferred]
@@ -151,14 +191,7 @@ def _redacted(tagger: Tagger, texts: pa.Array) -> pa.StringArray:
     """The texts with placeholders; null where there is nothing to replace."""
 
     def replace(text: pa.Scalar, matched: list[Span], inferred: list[Span]) -> str | None:
-        if not (matched or inferred):
-            return None
-        original, pieces, done = text.as_py(), [], 0
-        for start, end, kind in sorted(matched + inferred, key=lambda span: span.start):
-            if start >= done:
-                pieces += [original[done:start], f"[{kind.upper()}]"]
-            done = max(done, end)
-        return "".join([*pieces, original[done:]])
+        return with_placeholders(text.as_py(), matched + inferred) if matched or inferred else None
 
     return pa.array(map(replace, texts, *tag(tagger, texts)), pa.string())
 
@@ -168,93 +201,36 @@ def _match_patterns(texts: pa.Array) -> list[list[Span]]:
     return [pattern_spans(text.as_py()) if hint else [] for text, hint in zip(texts, hinted)]
 
 
-def _labels_at(spans: Sequence[Sequence[Span]], rows: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The label of the span that each of the ordered tokens overlaps, or FREE."""
-    labels, bounds = np.full(len(rows), crf.FREE), np.searchsorted(rows, np.arange(len(spans) + 1))
-    for listed, low, high in zip(spans, bounds, bounds[1:]):
-        for start, end, kind in listed:
-            inside = slice(np.searchsorted(ends[low:high], start, "right"), np.searchsorted(starts[low:high], end))
-            labels[low:high][inside] = LABELS.index(kind)
-    return labels
-
-
-def _split(texts: pa.Array) -> tuple[Words, np.ndarray, FoldedWords]:
-    """The words, the class of the first character of each, and the words without their case."""
-    words = tokens.split_words(texts, ALPHANUMERIC)
-    initials = _CLASSES[words.packed(words.starts, np.minimum(words.ends - words.starts, 2)).view(np.int64)]
-    rows = np.repeat(np.arange(len(texts)), words.counts)
-    return words, initials, FoldedWords(rows, folded_hashes(texts.to_pylist()), initials == _PLAIN)
-
-
-def _tokenize(lexicon: Lexicon, texts: pa.Array, matched: Sequence[Sequence[Span]]) -> _Tokens:
-    words, initials, folded = _split(texts)
-    picked = candidates(lexicon, folded)
-    chosen, rows = picked.places, folded.rows[picked.places]
-    starts, ends = words.code_points(np.array([words.starts[chosen], words.ends[chosen]]), rows)
-
-    gaps = words.starts[chosen[1:]] - words.ends[chosen[:-1]]
-    same_line = words.data[words.starts[chosen[1:]] - 1] != ord("\n")
-    chain = np.flatnonzero((np.diff(rows) == 0) & (gaps <= _MAX_CHAIN_GAP) & same_line)
-    # What neighbours say of each other depends on whether none, one or both are plain: three kinds of edge.
-    n_plain = folded.plain[chosen[chain]].astype(int) + folded.plain[chosen[chain + 1]]
-    edges = tuple((chain[n_plain == kind], chain[n_plain == kind] + 1) for kind in range(3))
-    short = words.ends[chosen] - words.starts[chosen] < np.where(initials[chosen] == _DIGIT, _MIN_SKIP_DIGITS, 2)
-    shared = _shared_nodes(combine(folded.names[chosen], rows), short, edges[0][0])
-
-    features, observed = _features(words, picked, folded.names, initials), _labels_at(matched, rows, starts, ends)
-    return _Tokens(rows, starts, ends, crf.Graph(features, observed, edges, shared))
+def _span_table(spans: Sequence[Sequence[Span]]) -> np.ndarray:
+    """The starts, the ends and the labels of the spans of all texts, in the places of ``_Tokens``."""
+    placed = (
+        (row << _ROW_SHIFT | start, row << _ROW_SHIFT | end, LABELS.index(kind))
+        for row, listed in enumerate(spans)
+        for start, end, kind in listed
+    )
+    return np.array(list(placed), np.int64).reshape(-1, 3).T
 
 
-def _shared_nodes(keys: np.ndarray, short: np.ndarray, chain: np.ndarray) -> np.ndarray:
-    """A number for each key that occurs more than once, and FREE for the others.
+def _labels_at(spans: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The label of the span that each of the ordered tokens overlaps, or FREE."""
+    labels, firsts = np.full(len(starts), crf.FREE), np.searchsorted(ends, spans[0], "right")
+    counts = np.maximum(np.searchsorted(starts, spans[1]) - firsts, 0)
+    labels[ranges(firsts, counts)] = spans[2].repeat(counts)
+    return labels
 
-    An initial or a small number says little alone, so it is the same mention only beside the same neighbour.
-    """
-    neighbour = np.arange(len(keys), dtype=np.uint64)
-    for links in (chain, chain[short[chain] & short[chain + 1]]):
-        neighbour[links + 1], neighbour[links] = keys[links], ~keys[links + 1]
-    _, nodes, n_mentions = np.unique(combine(keys, neighbour * short), return_inverse=True, return_counts=True)
-    return np.where(n_mentions[nodes] > 1, nodes, crf.FREE)
 
+def _places(part: Excerpts, words: Words, chosen: np.ndarray) -> np.ndarray:
+    within = words.rows(chosen)
+    code_points = words.code_points(np.array([words.starts[chosen], words.ends[chosen]]), within)
+    return (part.rows[within] << _ROW_SHIFT) + part.origin + code_points
 
-def _features(words: Words, picked: Candidates, names: np.ndarray, initials: np.ndarray) -> np.ndarray:
-    """Templates by tokens: conjunctions of the words, shapes and punctuation up to two words to either side.
 
-    Plain words have no shape to go by, so all of a run also see the three words before it.
-    """
-    chosen, heads, closing = picked
-    word, shape, gap, rows = {}, {}, {}, words.rows(chosen)
-    first, last = words.bounds[rows], words.bounds[rows + 1] - 1
-    for step in range(-2, 3):
-        at = np.clip(chosen + step, first, last)
-        present, length = at == chosen + step, words.ends[at] - words.starts[at]
-        width = 1 + ((words.data[words.ends[at] - 1] >= 0x80) & (length > 1))
-        final = _CLASSES[words.packed(words.ends[at] - width, width).view(np.int64)]
-        digits = np.minimum(length, 20) * (final == _DIGIT)
-        word[step] = names[at] * present
-        shape[step] = ((digits << 4 | final << 2 | initials[at]) * present).view(np.uint64)
-        between = np.minimum(words.starts[at] - words.ends[at - 1], 3) * (present & (at > first))
-        gap[step] = words.packed(words.starts[at] - between, between)
-
-    initial = initials[chosen].astype(np.uint64)
-    before = heads - np.arange(1, 4)[:, None]
-    cue = names[np.maximum(before, first)] * ((before >= first) & (initial == _PLAIN))
-    templates = (
-        (initial, closing),
-        (shape[0],),
-        (word[0],),
-        (gap[0], shape[0]),
-        (shape[0], gap[1]),
-        (word[-1], gap[0], initial),
-        (word[-2], word[-1], gap[0], initial),
-        (*cue, closing),
-        (word[-2], shape[-1], gap[0], initial),
-        (shape[-1], gap[0], shape[0]),
-        (shape[-2], gap[-1], shape[-1], gap[0], shape[0]),
-        (initial, gap[1], word[1]),
-        (initial, shape[1], word[2]),
-        (shape[0], gap[1], shape[1]),
-        (shape[0], gap[1], shape[1], gap[2], shape[2]),
+def _tokenize(lexicon: Lexicon, part: Excerpts, matched: np.ndarray, repeated: np.ndarray | None = None) -> _Tokens:
+    words, _, folded = reading = read(part.texts, part.rows)
+    picked = candidates(lexicon, folded, repeated)
+    places, links = _places(part, words, picked.places), chain_links(reading, picked.places)
+    found = _Tokens(
+        *places, features(reading, picked, links), _labels_at(matched, *places), links, folded.keys[picked.places]
     )
-    start = np.arange(len(templates), dtype=np.uint64)[:, None]
-    return np.array([reduce(combine, parts, number) for parts, number in zip(templates, start)])
+    starts = found.starts % (1 << _ROW_SHIFT)
+    return found.only((part.low <= starts) & (starts < part.high))

@@ -32,6 +32,11 @@ class FoldedWords(NamedTuple):
     names: np.ndarray
     plain: np.ndarray
 
+    @property
+    def keys(self) -> np.ndarray:
+        """Hashes that are equal for equal words of one text."""
+        return combine(self.names, self.rows)
+
     def after(self, marked: np.ndarray) -> np.ndarray:
         """Which words directly follow a marked word of their text."""
         return np.roll(marked, 1) & (np.diff(self.rows, prepend=-1) == 0)
@@ -42,7 +47,7 @@ class Candidates(NamedTuple):
 
     places: np.ndarray
     heads: np.ndarray  # where each one's run of plain words begins; its own place if it is in none
-    closing: np.ndarray  # whether it is the common word that ends a run
+    roles: np.ndarray  # 0 outside such a run, 1 within it, and 2 for the common word that ends it
 
 
 def folded_hashes(texts: Iterable[str | None]) -> np.ndarray:
@@ -58,7 +63,7 @@ def learn_lexicon(words: FoldedWords, labelled: np.ndarray, min_texts: int) -> L
     """The words that play each part in at least ``min_texts`` texts."""
 
     def frequent(places: np.ndarray) -> np.ndarray:
-        once = places[np.unique(combine(words.names[places], words.rows[places]), return_index=True)[1]]
+        once = places[np.unique(words.keys[places], return_index=True)[1]]
         names, n_texts = np.unique(words.names[once], return_counts=True)
         return names[n_texts >= min_texts]
 
@@ -67,8 +72,8 @@ def learn_lexicon(words: FoldedWords, labelled: np.ndarray, min_texts: int) -> L
     return Lexicon(cues, personal, np.setdiff1d(common, personal))
 
 
-def candidates(lexicon: Lexicon, words: FoldedWords) -> Candidates:
-    """The words that may get a label."""
+def candidates(lexicon: Lexicon, words: FoldedWords, repeated: np.ndarray | None = None) -> Candidates:
+    """The words that may get a label. ``repeated`` may name the only ``keys`` whose plain repeats count."""
     content = words.plain & ~_among(words.names, _FUNCTION_WORDS)
     cued = content & words.after(_among(words.names, lexicon.cues))
     chosen = cued | words.plain & _among(words.names, lexicon.personal)
@@ -76,10 +81,10 @@ def candidates(lexicon: Lexicon, words: FoldedWords) -> Candidates:
     goes_on = content & ~chosen & words.after(chosen | content & ~common)
     heads = np.maximum.accumulate(np.where(goes_on, 0, np.arange(len(chosen))))
     in_run = chosen[heads]
-    chosen, closing = in_run | ~words.plain, in_run & goes_on & common
-    in_text = combine(words.names, words.rows)
-    places = np.flatnonzero(chosen | content & _among(in_text, in_text[chosen]))
-    return Candidates(places, np.where(in_run[places], heads[places], places), closing[places])
+    chosen, roles = in_run | ~words.plain, in_run.astype(np.uint8) + (in_run & goes_on & common)
+    keys = words.keys
+    places = np.flatnonzero(chosen | content & _among(keys, keys[chosen] if repeated is None else repeated))
+    return Candidates(places, np.where(in_run[places], heads[places], places), roles[places])
 
 
 def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:

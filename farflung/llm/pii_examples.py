@@ -9,27 +9,40 @@ import random
 import re
 import string
 from collections.abc import Iterator, Sequence
+from functools import cache
 from itertools import chain, cycle, islice
 
 from farflung.llm.pii_patterns import Span, pattern_spans
 
-# Phrases that introduce personal data, and after them look-alikes that do not. Each has one slot.
-_PHRASES = """
-    Mr. {name} | Mr {name} | Mrs. {name} | Mrs {name} | Ms. {name} | Ms {name} | Dr. {name} | Dr {name} | Prof. {name}
-    Dear {name}, | my name is {name} | Name: {name} | Regards, {name} | Sincerely, {name} | signed by {name}
-    written by {name} | please contact {name} | patient {name} | Madame {name} | Monsieur {name} | je m'appelle {name}
-    Herr {name} | Frau {name} | ich heiße {name} | Señor {name} | Señora {name} | me llamo {name}
-    lives at {address} | address: {address} | ship to {address} | {address}
-    SSN {id} | SSN: {id} | social security number {id} | passport number {id} | passport {id} | tax id {id}
-    phone {phone} | phone: {phone} | phone number is {phone} | call {phone} | call me at {phone} | Tel. {phone}
-    mobile {phone} | fax {phone} | card number {card} | card {card} | Visa {card} | Mastercard {card}
+# Brackets hold choices. A bare lead says nothing about what follows, and the word for a kind of number may go on.
+_BARE = "[||||the |is |by |in |at |on |to |of |and |with |about |however, ]"
+_NUMBERED = "[|| number| number| no.| #][||:| is| was| -]"
+# Phrases that introduce personal data, one to a line, each with one slot.
+_PHRASES = f"""
+    [Mr|Mrs|Ms|Dr|Prof][.|] {{name}}
+    [Mr|Mrs|Ms|Dr|Prof|Sr|Sra]. {{name}}
+    [Miss|Professor|Doctor|Madame|Mme|Monsieur|Herr|Frau|Señor|Señora] {{name}}
+    [my|my|his|her] name is {{name}}
+    [my|his|her|their|whose] [||full |first |last ]name [is|was] {{name}}
+    [Name|Full name|Surname|Patient|Author|Attn|Contact person]: {{name}}
+    [Dear|Dear|patient|please contact|signed by|written by] {{name}}
+    [Regards|Best regards|Kind regards|Sincerely|Yours truly],[ |\n]{{name}}
+    [je m'appelle|mon nom est|ich heiße|mein Name ist|me llamo|mi nombre es] {{name}}
+    [lives at|address:|address is|ship to|moved to] {{address}}
+    {_BARE}{{address}}
+    [SSN|SSN|social security|tax id]{_NUMBERED} {{id}}
+    [passport|passport|tax id|national id|driver's license]{_NUMBERED} {{id}}
+    [phone|phone|telephone|mobile|cell|fax]{_NUMBERED} {{phone}}
+    [Tel|Tel|Tel.|Tel.|Phone|Fax|Telefon|Téléphone|Teléfono][|:] {{phone}}
+    [call|call|text|reach|ring|dial][| me at| me on| us at| us on| her at| him on] {{phone}}
+    [card|credit card|debit card|Visa|Mastercard]{_NUMBERED} {{card}}
 """
 # Phrases that leave no doubt even if the name has no capital, and look-alikes that introduce an ordinary word.
 _PLAIN_PHRASES = """
-    Mr. {name} | Mr {name} | Mrs. {name} | Mrs {name} | Ms. {name} | Dr. {name} | Prof. {name} | my name is {name}
-    je m'appelle {name} | ich heiße {name} | me llamo {name}
+    [Mr.|Mr|Mrs.|Mrs|Ms.|Dr.|Dr.|Prof.] {name}
+    [my name is|my name is|je m'appelle|ich heiße|me llamo] {name}
 """
-_PLAIN_DECOYS = "is {thing} | is {thing} | it is {thing} | name is {thing} | the name is {thing} | file name is {thing}"
+_PLAIN_DECOYS = "[|it |name |the name |file name ]is {thing}"
 # In lower case, these words are not taken for names.
 FUNCTION_WORDS = """
     a about after all also an and are as at be because been before but by can could did do does for from had has have
@@ -41,28 +54,40 @@ FUNCTION_WORDS = """
 """.split()
 # Ordinary words that follow a mention often enough to be known, which teaches where a name without capitals ends.
 _FOLLOWERS = "said says wrote asked agreed called came told replied today yesterday again".split()
-_DECOYS = """
-    {thing} | the {thing} | is {thing} | by {thing} | in {thing} | at {thing} | to {thing} | of {thing} | Note: {thing}
-    the {thing} License | however, {thing} | {number} | is {number} | at {number} | order {number} | page {number}
-    order number {number} | version {number} | ISBN {number} | total: {number}
-    {code} | "{code}" | ref={code} | {amount}
+_DECOYS = f"""
+    {_BARE}{{thing}}
+    [is|was|est|ist|es|Note:|Title:|the file name is|powered by] {{thing}}
+    [the|a] {{thing}} [License|Foundation|Act|Street|Road]
+    [patient|doctor|name|author|contact|dear|miss|regards][.|?|!] {{thing}}
+    Dear {{addressee}}
+    {_BARE}{{number}}
+    [order|invoice|serial|part|ticket|tracking|page|version|ISBN|total|build|item]{_NUMBERED} {{number}}
+    [call|phone|card|text|passport][| at| in| is| me at] {{quantity}}
+    [|"|ref=|commit ]{{code}}
+    {_BARE}{{amount}}
 """
-_HARMLESS = ("thing", "number", "amount", "code")
-# A further mention may stand wherever a harmless word does.
-_BARE_LEADS = ("", "", "", "", "the ", "is ", "by ", "in ", "at ", "to ", "of ", "however, ")
-_ECHO_SHARE = 0.1
+_HARMLESS = ("thing", "addressee", "number", "quantity", "amount", "code")
+_ADDRESSEES = "[Customer|Valued Customer|Sir|Madam|Team|User|Reader|Friend|Friends|Colleagues|Member|Editor|All]"
+_ECHO_SHARE = 0.15
 _SHOUTED_SHARE = 0.15
 _RECASED_SHARE = 0.2
 _FOLLOWED_SHARE = 0.3
 
 # The forms of numbers; a 9 stands for any digit.
 _NUMBER_FORMS = {
-    "id": ("999-99-9999", "999999999", "X99999999"),
-    "phone": ("999-999-9999", "999 999 9999", "999.999.9999", "999-9999", "9999999999", "09 99 99 99 99"),
-    "card": ("9999 9999 9999 9999", "9999-9999-9999-9999", "9999999999999999"),
-    "number": ("9", "99", "999", "9999", "9.9", "9,999", "9999-99-99", "999999999", "9999999999", "9999999999999999"),
+    "id": "[999-99-9999|999-99-9999|999 99 9999|99-9999999|999999999|999999999|X99999999|X9999999]",
+    "phone": "[999-999-9999|(999) 999-9999|999 999 9999|999.999.9999|999-9999|9999999999|9999999999|09 99 99 99 99"
+    "|09999 999999|099 9999 9999|099/9999999|1-999-999-9999]",
+    "card": "[9999 9999 9999 9999|9999-9999-9999-9999|9999999999999999|9999 999999 99999]",
+    "number": "[999|9999|9.9.99|9999-99-99|99/99/9999|9999-9999|9 999 999|9999999|99999999|999999999|999999999"
+    "|9999999999|9999999999|999999999999|9999999999999999|X99999999|999-9-99-999999-9]",
+    "quantity": "[9|99|999|9999|9.99|9,999]",
 }
-_STREETS = ("Street", "St", "Avenue", "Ave", "Road", "Lane", "Drive", "Boulevard")
+_STREETS = "[Street|St|Avenue|Ave|Road|Rd|Lane|Drive|Boulevard|Blvd|Court|Place|Way|Terrace]"
+# The forms of names; W stands for a capitalised word and I for an initial.
+_NAME_FORMS = "[W|W|W|W|W W|W W|W W|W W|W W W|W I. W|I. W|W W-W|W-W W|W I'W]"
+_SPACES = "     \n"
+_ENDINGS = "[|||,|,|.|!|?|;|)|:]"
 
 # Pieces of text, each with the kind of personal data that it is, if any.
 _Pieces = list[tuple[str, str | None]]
@@ -70,36 +95,51 @@ _Pieces = list[tuple[str, str | None]]
 
 def surrogate_examples(passages: Sequence[str], count: int, seed: int) -> tuple[list[str], list[list[Span]]]:
     """``count`` texts made from the passages in turn, and the spans of each."""
-    draw, phrases, decoys = random.Random(seed), _listed(_PHRASES), _listed(_DECOYS)
-    plain = _listed(_PLAIN_PHRASES) + _listed(_PLAIN_DECOYS)
-    examples = [_example(passage, phrases, decoys, plain, draw) for passage in islice(cycle(passages or [""]), count)]
+    draw = random.Random(seed)
+    examples = [_example(passage, draw) for passage in islice(cycle(passages or [""]), count)]
     return [text for text, _ in examples], [spans for _, spans in examples]
 
 
 def cue_pattern() -> str:
     """Matches a text that may hold real personal data, which would be learned as harmless if it were a passage."""
-    street = rf"[0-9] ([A-Z][a-z]+ ){{1,2}}({'|'.join(_STREETS)})\b"
-    return rf"\b({_leads(_PHRASES)})[^a-z]|\b(?i:{_leads(_PLAIN_PHRASES)})|{street}"
 
+    def leads(phrases: str) -> str:
+        return "|".join(_as_pattern(line.partition("{")[0]) for line in _listed(phrases) if "{address}" not in line)
 
-def _leads(phrases: str) -> str:
-    return "|".join(re.escape(lead) for phrase in _listed(phrases) if (lead := phrase.partition("{")[0]))
+    street = rf"[0-9] ([A-Z][a-z]+ ){{1,2}}{_as_pattern(_STREETS)}\b"
+    return rf"\b(?i:{leads(_PHRASES)})[^a-z]|\b(?i:{leads(_PLAIN_PHRASES)})|{street}"
 
 
+def _as_pattern(form: str) -> str:
+    return form.replace(".", r"\.").replace("[", "(?:").replace("]", ")")
+
+
+@cache
 def _listed(phrases: str) -> list[str]:
-    return re.split(r"\s*[|\n]\s*", phrases.strip())
+    return re.split(r"\n +", phrases.strip())
+
+
+def _chosen(form: str, draw: random.Random) -> str:
+    return "".join(map(draw.choice, _choices(form)))
 
 
-def _example(
-    passage: str, phrases: list[str], decoys: list[str], plain: list[str], draw: random.Random
-) -> tuple[str, list[Span]]:
+@cache
+def _choices(form: str) -> list[list[str]]:
+    return [part.split("|") for part in re.split(r"[][]", form) if part]
+
+
+def _example(passage: str, draw: random.Random) -> tuple[str, list[Span]]:
     groups: list[_Pieces] = [[(word, None)] for word in re.findall(r"\S+\s*", f"{passage} ")]
-    cased = [(phrase, False) for phrase in draw.sample(phrases, 2) + draw.sample(decoys, 2)]
-    for phrase, lower in [*cased, (draw.choice(plain), True)]:
-        for mention in _mentions(phrase, lower, draw):
-            groups.insert(draw.randint(0, len(groups)), mention)
+    cased = [(phrase, False) for phrase in draw.sample(_listed(_PHRASES), 3) + draw.sample(_listed(_DECOYS), 3)]
+    plain = draw.choice([*_listed(_PLAIN_PHRASES), _PLAIN_DECOYS])
+    mentions = [mention for phrase in [*cased, (plain, True)] for mention in _mentions(*phrase, draw)]
+    draw.shuffle(mentions)
+    # One mention opens the text, and another ends it without the words that would follow.
+    first, last, *others = mentions
+    for mention in others:
+        groups.insert(draw.randint(0, len(groups)), mention)
     text, planted = "", []
-    for piece, kind in chain.from_iterable(groups):
+    for piece, kind in chain(first, *groups, last[:-1]):
         if kind:
             planted.append(Span(len(text), len(text) + len(piece), kind))
         text += piece
@@ -108,44 +148,55 @@ def _example(
 
 def _mentions(phrase: str, lower: bool, draw: random.Random) -> Iterator[_Pieces]:
     """The phrase with its slot filled, and then any further mentions of the value or of a part of it."""
-    before, slot, after = re.split("[{}]", phrase)
-    value, kind = _invent(slot, draw), None if slot in _HARMLESS else slot
-    value = value.lower() if lower else value
+    before, slot, _ = re.split("[{}]", _chosen(phrase, draw))
+    kind, worded = None if slot in _HARMLESS else slot, slot in ("name", "thing")
+    value = _capitalised(2, draw).lower() if lower else _invent(slot, draw)
 
-    def in_sentence(lead: str, shown: str, tail: str) -> _Pieces:
+    def in_sentence(lead: str, shown: str) -> _Pieces:
         opening = draw.choice(("", "", f"{_word(draw)}. ", f"{_word(draw)}. {_word(draw).title()} "))
-        ending = draw.choice(("", "", ",", f". {_word(draw).title()}", f".\n{_word(draw).title()}"))
+        ending = _chosen(_ENDINGS, draw)
         follower = draw.choice(_FOLLOWERS) if lower or draw.random() < _FOLLOWED_SHARE else _word(draw)
+        if draw.random() < _FOLLOWED_SHARE:
+            follower = f"{draw.choice(FUNCTION_WORDS)} {follower}"
         if draw.random() < _RECASED_SHARE:
             follower += f" {_word(draw)}. {follower.title()} {_word(draw)}"
-        return [(opening + lead, None), (shown, kind), (f"{tail or ending} {follower} ", None)]
-
-    if lower and draw.random() < _FOLLOWED_SHARE:
-        after += f" {draw.choice(FUNCTION_WORDS)}"
-    yield in_sentence(draw.choice((before, before.lower())) if lower else before, value, after)
-    for _ in range(draw.choice((0, 0, 1, 2, 4))):
-        part = draw.choice([value, *value.split()]) if slot in ("name", "thing") else value
-        if slot in ("name", "thing") and draw.random() < _RECASED_SHARE:
+        if ending in (".", "!", "?"):
+            follower = f"{_word(draw).title()} {follower}"
+        return [(opening + lead, None), (shown, kind), (ending, None), (f"{draw.choice(_SPACES)}{follower} ", None)]
+
+    recased = before.lower() if lower or not worded else before
+    yield in_sentence(draw.choice((before, recased, before[:1].upper() + before[1:])), value)
+    for _ in range(draw.choice((0, 0, 0, 1, 1, 2, 4))):
+        part = draw.choice([value, *re.findall(r"\S{3,}", value)]) if worded else value
+        if worded and part.replace(" ", "").isalpha() and draw.random() < _RECASED_SHARE:
             part = part.title() if lower else part.lower()
-        yield in_sentence(draw.choice(_BARE_LEADS), part.upper() if draw.random() < _SHOUTED_SHARE else part, "")
+        yield in_sentence(_chosen(_BARE, draw), part.upper() if draw.random() < _SHOUTED_SHARE else part)
     if not kind and draw.random() < _ECHO_SHARE:
-        echo = draw.choice((value, value[:2], value[:1])) + draw.choice((" ", " ", ". ", ".\n", ", "))
-        yield [(echo, None)] * draw.randint(3, 12)
+        echo = draw.choice((value, value[:2], value[:1], _chosen(_STREETS, draw)))
+        stutter, heading = (echo + _chosen("[ | |. |.\n|, ]", draw)) * draw.randint(3, 12), _capitalised(12, draw)
+        yield in_sentence("", draw.choice((stutter, stutter, heading, heading.upper())))
 
 
 def _invent(slot: str, draw: random.Random) -> str:
-    def capitalised(most: int) -> str:
-        return " ".join(_word(draw).title() for _ in range(draw.randint(1, most)))
-
     if slot in _NUMBER_FORMS:
-        return re.sub("9", lambda _: draw.choice(string.digits), draw.choice(_NUMBER_FORMS[slot]))
-    if slot == "address":
-        return f"{draw.randint(1, 10 ** draw.randint(1, 4))} {capitalised(2)} {draw.choice(_STREETS)}"
-    if slot == "amount":
-        return f"{_invent('number', draw)} {capitalised(2)}"
-    if slot == "code":
-        return draw.randbytes(draw.randint(2, 20)).hex()
-    return capitalised(2 if slot == "name" else 3)
+        return re.sub("9", lambda _: draw.choice(string.digits), _chosen(_NUMBER_FORMS[slot], draw))
+    match slot:
+        case "name":
+            lengths = {"W": None, "I": 1}
+            return re.sub("[WI]", lambda part: _word(draw).title()[: lengths[part[0]]], _chosen(_NAME_FORMS, draw))
+        case "address":
+            return f"{draw.randint(1, 10 ** draw.randint(1, 4))} {_capitalised(2, draw)} {_chosen(_STREETS, draw)}"
+        case "addressee":
+            return _chosen(_ADDRESSEES, draw)
+        case "amount":
+            return f"{_invent('quantity', draw)} {_capitalised(3, draw)}"
+        case "code":
+            return draw.randbytes(draw.randint(2, 20)).hex()
+    return _capitalised(3, draw)
+
+
+def _capitalised(most: int, draw: random.Random) -> str:
+    return " ".join(_word(draw).title() for _ in range(draw.randint(1, most)))
 
 
 def _word(draw: random.Random) -> str:

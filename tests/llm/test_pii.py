@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import tracemalloc
 from itertools import product
 
 import numpy as np
@@ -11,8 +12,10 @@ import pyarrow.parquet as pq
 import pytest
 
 from farflung.llm import crf, pii, queries
+from farflung.llm.excerpts import Excerpts
 from farflung.llm.pii_examples import surrogate_examples
 from farflung.llm.pii_patterns import Span, pattern_spans
+from tests.llm import sentences
 from tests.llm.corpora import assert_clashes_survive, dicts, documents, odd_rows, prose, with_clashes
 
 
@@ -70,6 +73,40 @@ def test_message_passing_agrees_with_enumeration():
     assert crf.marginals(crf.Field(names, unary, pairwise), graph) == pytest.approx(exact / exact[0].sum(), abs=0.01)
 
 
+def test_marginals_on_the_loop_of_a_repeated_name_agree_with_enumeration(tagger):
+    text = Excerpts(pa.array(["so Dr Ada Obi said that ADA OBI said it"]), np.arange(1))
+    graph = pii._tokenize(tagger.lexicon, text, pii._span_table([])).graph
+    draw, (names, rows) = np.random.default_rng(1), np.unique(graph.features, return_inverse=True)
+    unary, tables = draw.normal(0, 0.3, (len(names) + 1, 3)), draw.normal(0, 0.5, (4, 3, 3))
+    chain, skip = tables[0], tables[3] + tables[3].T + np.eye(3)
+    exact = np.zeros((5, 3))
+    for labels in map(np.array, product(range(3), repeat=5)):
+        linked = chain[labels[[0, 1, 3]], labels[[1, 2, 4]]].sum() + skip[labels[[1, 2]], labels[[3, 4]]].sum()
+        exact[range(5), labels] += np.exp(unary[rows.reshape(-1, 5), labels].sum() + linked)
+    field = crf.Field(names, *(part.astype(np.float32) for part in (unary, tables[:3], skip)))
+    assert crf.marginals(field, graph) == pytest.approx(exact / exact[0].sum(), abs=0.01)
+    assert crf.marginals(field, graph._replace(shared=None)) != pytest.approx(exact / exact[0].sum(), abs=0.1)
+
+
+def test_messages_settle_on_a_loop_that_no_labelling_satisfies():
+    ring, names = np.arange(3), np.zeros(3, np.uint64)
+    field = crf.Field(names[:1], np.array([[0, 0.5], [0, 0]], np.float32), -9 * np.eye(2, dtype=np.float32)[None])
+    beliefs = crf.marginals(field, crf.Graph(names[None], np.full(3, crf.FREE), ((ring, (ring + 1) % 3),)))
+    assert beliefs.sum(axis=1) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("seed", [None, 1, 2, 3, 4])
+def test_sentences_written_by_hand_whatever_the_training_seed(tagger, seed):
+    tagger = tagger if seed is None else pii.fit_tagger(*surrogate_examples([], pii.SAMPLE_ROWS, seed))
+    for text, marked in map(sentences.parse, sentences.PLAINLY_CUED + sentences.HARMLESS):
+        assert inferred(tagger, text) == marked
+    judged = [(inferred(tagger, text), marked) for text, marked in map(sentences.parse, sentences.CUED)]
+    assert np.mean([span in found for found, marked in judged for span in marked]) >= 0.9
+    assert np.mean([span in marked for found, marked in judged for span in found]) >= 0.95
+    test_short_names_are_joined_anywhere_and_small_numbers_only_beside_their_neighbours(tagger)
+    test_a_cue_reaches_distant_mentions_through_skip_edges(tagger)
+
+
 def test_a_cue_reaches_distant_mentions_through_skip_edges(tagger):
     rest = f" at noon {prose(500, 1)} and OKAFOR agreed {prose(500, 2)} with Okafor's plan for Lagos today"
     assert inferred(tagger, "we met Dr. Okafor" + rest) == [("Okafor", "name"), ("OKAFOR", "name"), ("Okafor", "name")]
@@ -78,6 +115,23 @@ def test_a_cue_reaches_distant_mentions_through_skip_edges(tagger):
     assert list(map(len, both)) == [1, 0]
 
 
+def test_a_long_text_is_read_in_pieces_with_the_same_result(tagger):
+    written = [sentences.parse(sentence)[0] for sentence in sentences.CUED + sentences.HARMLESS]
+    text = " ".join(f"{sentence} é {prose(60, n)}, a@b.example and hale agreed." for n, sentence in enumerate(written))
+    texts = pa.array(["Dr. Li left", text, None, text.upper()])
+    assert pii.tag(tagger, texts, piece=700) == pii.tag(tagger, texts) and len(inferred(tagger, text)) > 60
+
+
+def test_a_very_long_text_takes_a_small_multiple_of_its_size(tagger):
+    text = f"Okafor left. {f'{prose(2000, 0).capitalize()}. ' * 600} So did Dr. Okafor."
+    tracemalloc.start()
+    try:
+        assert inferred(tagger, text) == [("Okafor", "name")] * 2
+        assert tracemalloc.get_traced_memory()[1] < 5 * len(text)
+    finally:
+        tracemalloc.stop()
+
+
 def test_messages_travel_the_whole_length_of_a_chain():
     links, names = np.arange(199), np.zeros(200, np.uint64)
     field = crf.Field(names[:1], np.zeros((2, 2), np.float32), 12 * np.eye(2, dtype=np.float32)[None])
