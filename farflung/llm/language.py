@@ -5,6 +5,7 @@ of its words comes from one language, with the likelihood of its n-grams. Expect
 proportions, and a further language is admitted only if it raises the log-likelihood by more than a penalty.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -20,13 +21,15 @@ from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import materialize
 
 UNDETERMINED = "und"
-MODEL_CELLS = 1 << 23
+MODEL_CELLS = 1 << 25
 
 _LETTERS = tokens.byte_class(r"[A-Za-z\x80-\xFF]")
 _ORDERS = (2, 3, 5)
 _HASH_BITS = 17
 _SMOOTHING = 0.01
-_EM_STEPS = 6
+# A fit has settled when its log-likelihood is within this of the maximum.
+_SETTLED = 0.01
+_LEAST_SHARE = 1e-14
 # The price of a further language in units of log(words). The information criterion's 0.5 would suit independent
 # evidence, but n-grams overlap and words repeat.
 _PENALTY = 8.0
@@ -37,32 +40,42 @@ _MIXTURE = "lang_pred string, score double, languages array<struct<lang:string,s
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """For each language, in sorted order, the log-probability of each bucket of n-grams."""
+    """The ``languages`` in sorted order. Between its ``bounds`` each has the ``buckets`` of n-grams that it uses.
+
+    Their ``log_probabilities`` are relative to that of an unused bucket, which is the same in all languages.
+    """
 
     languages: list[str]
+    bounds: np.ndarray
+    buckets: np.ndarray
     log_probabilities: np.ndarray
 
+    def rows(self) -> Iterator[np.ndarray]:
+        """The log-probabilities of all buckets, one language at a time."""
+        for used in map(slice, self.bounds, self.bounds[1:]):
+            row = np.zeros(1 << _HASH_BITS, np.float32)
+            row[self.buckets[used]] = self.log_probabilities[used]
+            yield row
+
 
 def train_language_model(labelled: DataFrame, max_cells: int = MODEL_CELLS) -> LanguageModel:
     """Count the n-grams of every ``text`` whose ``lang`` is not null. Repeated rows count again.
 
-    The model has at most ``max_cells`` numbers: with many languages, buckets are folded before they are collected.
+    The buckets are the same however many languages there are. A model that uses over ``max_cells`` of them in all
+    is refused before it is collected.
     """
     per_task = map_batches(labelled.select("lang", "text").dropna(), _count_ngrams, "lang string, bucket long, n long")
-    counts = materialize(per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n"))).df
-    n_languages = counts.select("lang").distinct().count()
-    if n_languages << 8 > max_cells:
-        raise ValueError(f"{n_languages} languages do not fit a model of {max_cells} cells")
-    buckets = 1 << min(_HASH_BITS, (max_cells // max(n_languages, 1)).bit_length() - 1)
-    folded = counts.groupBy("lang", (F.col("bucket") % buckets).alias("bucket")).agg(F.sum("n").alias("n"))
-    filled = F.collect_list(F.struct("bucket", "n")).alias("cells")
-    listed = folded.groupBy("lang").agg(filled).toArrow().sort_by("lang")
-
-    table = np.zeros((n_languages, buckets))
+    counts = materialize(per_task.groupBy("lang", "bucket").agg(F.sum("n").alias("n")))
+    if counts.rows > max_cells:
+        raise ValueError(f"the languages use {counts.rows} buckets, but max_cells is {max_cells}")
+    filled = F.expr("collect_list(struct(int(bucket) AS bucket, n)) AS cells")
+    listed = counts.df.groupBy("lang").agg(filled, F.sum("n").alias("total")).toArrow().sort_by("lang")
+
     rows, cells = tokens.flatten_lists(listed["cells"].combine_chunks())
-    table[rows, cells.field("bucket").to_numpy()] = cells.field("n").to_numpy()
-    probabilities = (1 - _SMOOTHING) * table / table.sum(axis=1, keepdims=True) + _SMOOTHING / buckets
-    return LanguageModel(listed["lang"].to_pylist(), np.log(probabilities).astype(np.float32))
+    shares = cells.field("n").to_numpy() / listed["total"].to_numpy()[rows]
+    relative = np.log1p((1 - _SMOOTHING) * shares / (_SMOOTHING / (1 << _HASH_BITS))).astype(np.float32)
+    bounds = np.searchsorted(rows, np.arange(len(listed) + 1))
+    return LanguageModel(listed["lang"].to_pylist(), bounds, cells.field("bucket").to_numpy(), relative)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -71,7 +84,8 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Only the text is looked at, and all of it. ``lang_pred`` is the language with the largest share, the first in
     sorted order on a tie. ``score`` is its proportion when all languages compete, so it is near 1 for a clear text
     in one language. A null text, one without a letter, and any text under a model without languages get ``und``,
-    the score 0 and no languages. Repeated rows get equal results, and an empty table gives no rows.
+    the score 0 and no languages. Repeated rows get equal results, an empty table gives no rows, and the added columns
+    replace any of their names.
     """
     size = 16 * SLICE_BYTES // max(len(model.languages), 8)
     return with_fields(docs, call_on_texts(partial(_identify, model), _MIXTURE, "text", size=size))
@@ -144,8 +158,7 @@ def _word_log_likelihoods(model: LanguageModel, vocabulary: pa.Array) -> np.ndar
     """Languages by words: the mean over the orders, relative to the word's best language and within float range."""
     orders, sizes = _ngrams(vocabulary)
     firsts = tokens.offsets_of(sizes)[:-1]
-    orders = [buckets & (model.log_probabilities.shape[1] - 1) for buckets in orders]
-    sums = np.array([np.add.reduceat(sum(map(row.take, orders)), firsts) for row in model.log_probabilities])
+    sums = np.array([np.add.reduceat(sum(map(row.take, orders)), firsts) for row in model.rows()])
     return np.maximum((sums - sums.max(axis=0)) / len(orders), -30)
 
 
@@ -155,30 +168,41 @@ def select_mixtures(log_likelihoods: np.ndarray, counts: np.ndarray) -> tuple[np
     ``log_likelihoods`` is languages by words, and text i has the next ``counts[i]`` words, at least one. A set starts
     as the best single language and takes in the others, by their open proportion, for as long as that pays.
     """
-    likelihoods, texts = np.exp(log_likelihoods), np.arange(len(counts))
-    open_field, _ = _maximise(likelihoods, counts, np.ones((len(likelihoods), len(counts)), bool))
+    likelihoods, price = np.exp(log_likelihoods, dtype=float), _PENALTY * np.log1p(counts)
+    open_field, open_fit = _maximise(likelihoods, counts, np.ones((len(likelihoods), len(counts)), bool))
     alone = np.add.reduceat(log_likelihoods, tokens.offsets_of(counts)[:-1], axis=1, dtype=float)
     chosen, fit = np.zeros_like(open_field), alone.max(axis=0)
-    chosen[alone.argmax(axis=0), texts] = 1
-    while len(texts):
-        allowed = chosen[:, texts] > 0
+    chosen[alone.argmax(axis=0), np.arange(len(counts))] = 1
+    # No set fits better than all languages together, so most texts need no second fit.
+    growing = open_fit + _SETTLED - fit > price
+    while growing.any():
+        texts, allowed = np.flatnonzero(growing), chosen[:, growing] > 0
         allowed[np.where(allowed, -1, open_field[:, texts]).argmax(axis=0), np.arange(len(texts))] = True
-        proportions, larger_fit = _maximise(likelihoods, counts, allowed)
-        pays = larger_fit - fit > _PENALTY * np.log1p(counts)
-        chosen[:, texts[pays]] = proportions[:, pays]
-        likelihoods = likelihoods.compress(pays.repeat(counts), axis=1)
-        counts, texts, fit = counts[pays], texts[pays], larger_fit[pays]
+        proportions, larger_fit = _maximise(likelihoods.compress(growing.repeat(counts), 1), counts[texts], allowed)
+        growing[texts] = pays = larger_fit - fit[texts] > price[texts]
+        chosen[:, growing], fit[growing] = proportions[:, pays], larger_fit[pays]
     return chosen, open_field
 
 
 def _maximise(likelihoods: np.ndarray, counts: np.ndarray, allowed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Expectation-maximisation from equal proportions of the allowed languages; also the log-likelihood reached."""
-    firsts, proportions = tokens.offsets_of(counts)[:-1], allowed / allowed.sum(axis=0)
-    for _ in range(_EM_STEPS):
-        posterior = proportions.astype(np.float32).repeat(counts, axis=1)
-        posterior *= likelihoods
-        evidence = posterior.sum(axis=0)
-        posterior /= evidence
-        expected = np.add.reduceat(posterior, firsts, axis=1).astype(float)
-        proportions = expected / expected.sum(axis=0)
-    return proportions, np.add.reduceat(np.log(evidence), firsts, dtype=float)
+    """Expectation-maximisation over the allowed languages until each text has settled; also its log-likelihood.
+
+    The log-likelihood is concave, so its steepest slope bounds what is still to be gained. Steps are lengthened for
+    as long as they gain (Salakhutdinov and Roweis, 2003), which matters for close languages.
+    """
+    best, fit = allowed / allowed.sum(axis=0), np.full(len(counts), -np.inf)
+    texts, growth, pace = np.arange(len(counts)), allowed.astype(float), np.full(len(counts), 0.5)
+    while len(texts):
+        trial = best[:, texts] * (growth / growth.max(axis=0)) ** pace
+        trial = np.maximum(trial / trial.sum(axis=0), _LEAST_SHARE * allowed[:, texts])
+        firsts, evidence = tokens.offsets_of(counts)[:-1], np.einsum("lw,lw->w", trial.repeat(counts, 1), likelihoods)
+        reached = np.add.reduceat(np.log(evidence), firsts)
+        slopes = np.add.reduceat(likelihoods / evidence, firsts, axis=1) * allowed[:, texts]
+
+        taken = (reached > fit[texts]) | (pace == 1)
+        best[:, texts[taken]], fit[texts[taken]] = trial[:, taken], reached[taken]
+        growth, pace = np.where(taken, slopes / counts, growth), np.where(taken, 2 * pace, 1)
+        going = (growth.max(axis=0) - 1) * counts > _SETTLED
+        likelihoods = likelihoods if going.all() else likelihoods.compress(going.repeat(counts), axis=1)
+        texts, counts, growth, pace = texts[going], counts[going], growth[:, going], pace[going]
+    return best, fit

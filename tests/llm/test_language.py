@@ -1,5 +1,7 @@
 """Language identification."""
 
+from itertools import combinations
+
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
@@ -27,6 +29,35 @@ def test_the_model_is_bounded_and_knows_only_languages_with_words(model):
     assert model.languages == ["aa", "bb", "cc"] and model.log_probabilities.size <= 50_000
 
 
+def test_a_language_keeps_its_model_among_many_others(spark, model):
+    rows = [(n, speech("aa", 100, n), "aa") for n in range(5)] + [(n, prose(3, n), f"x{n}") for n in range(300)]
+    among_many = train_language_model(documents(spark, rows))
+    assert len(among_many.languages) == 301 and (next(among_many.rows()) == next(model.rows())).all()
+    with pytest.raises(ValueError, match="max_cells"):
+        train_language_model(documents(spark, rows), max_cells=100)
+
+
+def plain_fit(likelihoods: np.ndarray, languages: tuple[int, ...]) -> tuple[float, np.ndarray]:
+    """The penalised log-likelihood and the proportions after very many plain steps."""
+    shares = np.isin(range(len(likelihoods)), languages) / len(languages)
+    for _ in range(1500):
+        shares = shares * (likelihoods @ (1 / (shares @ likelihoods))) / likelihoods.shape[1]
+    return np.log(shares @ likelihoods).sum() - 8 * len(languages) * np.log1p(likelihoods.shape[1]), shares
+
+
+def test_close_languages_match_plain_steps_and_a_search_of_all_sets():
+    draw = np.random.default_rng(0)
+    usage = draw.dirichlet(np.full(300, 4.0), size=3)
+    mixtures = [([0.8, 0.2, 0], 20_000), ([0, 0, 1], 3000), ([0.3, 0.3, 0.4], 20_000), ([0.9, 0, 0.1], 200)]
+    texts = [usage[:, draw.choice(300, n, p=shares @ usage)] for shares, n in mixtures]
+    chosen, open_field = select_mixtures(np.log(np.hstack(texts)), np.array([n for _, n in mixtures]))
+    for number, text in enumerate(texts):
+        fits = [plain_fit(text, languages) for size in (1, 2, 3) for languages in combinations(range(3), size)]
+        assert chosen[:, number] == pytest.approx(max(fits, key=lambda fit: fit[0])[1], abs=0.002)
+        assert open_field[:, number] == pytest.approx(fits[-1][1], abs=0.002)
+    assert chosen[:, 0] == pytest.approx([0.8, 0.2, 0], abs=0.03) and chosen[:, 2].all()
+
+
 def test_proportions_and_language_sets_are_recovered(spark, model):
     mixtures = [{"aa": 1}, {"cc": 300}, {"aa": 140, "bb": 60}, {"bb": 150, "cc": 100, "aa": 50}]
     texts = [" ".join(speech(lang, n, "new") for lang, n in mixture.items()).upper() for mixture in mixtures]
