@@ -18,6 +18,7 @@ from farflung.llm.tokens import combine, mix, run_starts
 # A symbol of this many words is rare enough. Among those, a small context wins, since it serves more windows.
 _SELECTIVE_WORDS = 6
 _ROUNDS = 8
+_PIECE_WINDOWS = 1 << 16
 _INDEX_BITS = 33
 _NAME_BITS = 16
 _SLACK_BITS = 10
@@ -69,6 +70,19 @@ def anchors(symbols: Symbols, n_words: int, window: int) -> np.ndarray:
     return best & ((1 << _INDEX_BITS) - 1)
 
 
+def window_anchors(words: np.ndarray, window: int, piece: int = _PIECE_WINDOWS) -> tuple[np.ndarray, np.ndarray]:
+    """The name and the start of the anchor of the window at each word, found in overlapping pieces of bounded size."""
+    n_windows = max(len(words) - window + 1, 0)
+    names, starts = np.empty(n_windows, np.uint64), np.empty(n_windows, np.int32)
+    for first in range(0, n_windows, piece):
+        part = words[first : first + piece + window - 1]
+        symbols = recompress(part)
+        chosen = anchors(symbols, len(part), window)
+        names[first : first + piece] = symbols.name[chosen]
+        starts[first : first + piece] = first + symbols.start[chosen]
+    return names, starts
+
+
 def _compress_runs(text: Symbols, padded: np.ndarray) -> tuple[Symbols, np.ndarray]:
     """The text with each run as one symbol, and the places of the new symbols."""
     heads = run_starts(text.name)

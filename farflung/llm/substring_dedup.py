@@ -7,7 +7,7 @@
 3. Under the remaining anchors, one stretch of each wording is verified window by window.
 
 Every step is a count with partial aggregation, so a passage in a third of all documents costs one row for each task.
-Words are compared through fingerprints of 128 bits, of which the anchor's name is one half in the second step.
+Wordings and windows are compared by 128 bits of the SHA-256 of their bytes; symbols only propose what to compare.
 All tables grow with the corpus, so none is broadcast, and the plan is the same at every size.
 """
 
@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from farflung.llm import tokens
 from farflung.llm.frames import call_on_texts, freeing_shuffles, look_up, spare_name, text_slices, with_fields
-from farflung.llm.recompression import anchors, recompress
-from farflung.llm.tokens import NOT_SPACE, SequenceHasher, Words
+from farflung.llm.recompression import window_anchors
+from farflung.llm.tokens import NOT_SPACE, Words
 from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import checkpointed
 from farflung.settings import require_positive
@@ -29,9 +29,10 @@ from farflung.settings import require_positive
 WINDOW = 35
 
 _SLICE_BYTES = 1 << 18
-_STRETCHES = "array<struct<anchor:long,wording:long,first:int,count:int>>"
+_STRETCHES = "array<struct<anchor:long,high:long,low:long,first:int,count:int>>"
 # Ids may repeat, so a text is known by its id and its hash. Rows that agree in both get the same result.
 _TEXT = ("doc_id", "text_hash")
+_WORDING = ("high", "low")
 _WITNESS = ("first", "count", "copies")
 _REMOVAL = "n_words long, n_removed long, spans array<struct<start:long,end:long>>, cut_text string"
 
@@ -45,6 +46,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Null and empty texts have no words, and texts shorter than the window lose none. Repeated rows are repeats of
     each other. Ids may be null or repeated, texts of any length are read whole, and an empty table gives no rows.
+    The added columns replace any of their names.
     """
     require_positive(window=window)
     identity = dict(zip(_TEXT, (F.col("doc_id"), F.xxhash64("text"))))
@@ -68,17 +70,16 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
 
 def _stretches(texts: pa.Array, window: int) -> pa.ListArray:
-    """The windows of each text as runs with one anchor: its name, a hash of the run's words, and its extent."""
+    """The windows of each text as runs with one anchor: its name, a digest of the run's words, and its extent."""
     words = tokens.split_words(texts, NOT_SPACE)
-    hashes, starts = words.hashes(), words.windows(window)
-    symbols = recompress(hashes)
-    chosen = anchors(symbols, words.size, window)[starts]
-    heads = tokens.run_starts(chosen)
+    names, places = window_anchors(words.hashes(), window)
+    starts = words.windows(window)
+    heads = tokens.run_starts(names[starts], places[starts])
     firsts, counts = starts[heads], np.diff(heads, append=len(starts))
     rows = words.rows(firsts)
     stretches = tokens.record(
-        anchor=symbols.name[chosen[heads]].view(np.int64),
-        wording=SequenceHasher(hashes).of(firsts, counts + window - 1).view(np.int64),
+        anchor=names[firsts].view(np.int64),
+        **dict(zip(_WORDING, words.digests(firsts, counts + window - 1))),
         first=(firsts - words.bounds[rows]).astype(np.int32),
         count=counts.astype(np.int32),
     )
@@ -87,7 +88,7 @@ def _stretches(texts: pa.Array, window: int) -> pa.ListArray:
 
 def _under_shared_anchors(stretches: DataFrame) -> DataFrame:
     """The stretches whose anchor occurs twice. They are ``contested`` if it occurs in different wordings."""
-    contested = F.min("wording") != F.max("wording")
+    contested = F.expr("min(high) != max(high) OR min(low) != max(low)")
     census = stretches.groupBy("anchor").agg(F.count("*").alias("uses"), contested.alias("contested"))
     shared = checkpointed(census.where("uses > 1").drop("uses")).df
     return checkpointed(stretches.join(shared.hint("merge"), "anchor")).df
@@ -97,7 +98,7 @@ def _witnesses(suspects: DataFrame) -> DataFrame:
     """Any one stretch of each contested wording, with its number of ``copies``, listed by the text that holds it."""
     # A task that is run again must choose as it did before, because its choices decide where its rows go next.
     any_one = (F.min_by(column, F.xxhash64(*_TEXT, "first")).alias(column) for column in (*_TEXT, "first", "count"))
-    wordings = suspects.where("contested").groupBy("anchor", "wording").agg(F.count("*").alias("copies"), *any_one)
+    wordings = suspects.where("contested").groupBy(*_WORDING).agg(F.count("*").alias("copies"), *any_one)
     return wordings.groupBy(*_TEXT).agg(F.collect_list(F.struct(*_WITNESS)).alias("stretches")).hint("merge")
 
 
@@ -109,15 +110,14 @@ def _unique_windows(witnessed: DataFrame, window: int) -> DataFrame:
             words = tokens.split_words(part["text"], NOT_SPACE)
             texts, stretches = tokens.flatten_lists(part["stretches"])
             first, count, copies = (stretches.field(name).to_numpy() for name in _WITNESS)
-            hashes, rows, firsts = words.hashes(), texts.repeat(count), tokens.ranges(first, count).astype(np.int32)
-            halves = (SequenceHasher(hashes, seed).of(words.bounds[rows] + firsts, window) for seed in (1, 2))
-            columns = [*part.select(_TEXT).take(rows).columns, *(half.view(np.int64) for half in halves)]
+            rows, firsts = texts.repeat(count), tokens.ranges(first, count).astype(np.int32)
+            columns = [*part.select(_TEXT).take(rows).columns, *words.digests(words.bounds[rows] + firsts, window)]
             yield pa.record_batch([*columns, firsts, copies.repeat(count)], schema.names)
 
     schema = witnessed.selectExpr(*_TEXT, "0L AS high", "0L AS low", "0 AS first", "0L AS copies").schema
     place = (F.first(column).alias(column) for column in (*_TEXT, "first"))
     windows = map_batches(witnessed, fingerprints, schema)
-    unique = windows.groupBy("high", "low").agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
+    unique = windows.groupBy(*_WORDING).agg(F.sum("copies").alias("copies"), *place).where("copies = 1")
     return unique.select(*_TEXT, "first", F.lit(1).alias("count"), F.lit(False).alias("suspect"))
 
 

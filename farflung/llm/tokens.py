@@ -1,5 +1,6 @@
 """The words of a batch of texts as NumPy arrays of byte offsets, with hashes of words and of word sequences."""
 
+import hashlib
 import re
 from typing import NamedTuple
 
@@ -24,6 +25,7 @@ GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MIX_FIRST = np.uint64(0xBF58476D1CE4E5B9)
 _MIX_SECOND = np.uint64(0x94D049BB133111EB)
 
+_WORDS_AT_A_TIME = 1 << 18
 _LOW_BYTES = np.array([(1 << 8 * count) - 1 for count in range(9)], np.uint64)
 
 
@@ -127,6 +129,9 @@ class Words(NamedTuple):
 
     def hashes(self) -> np.ndarray:
         """A 64-bit hash of all the bytes of each word."""
+        if self.size > _WORDS_AT_A_TIME:
+            parts = (slice(first, first + _WORDS_AT_A_TIME) for first in range(0, self.size, _WORDS_AT_A_TIME))
+            return np.concatenate([self._replace(starts=self.starts[at], ends=self.ends[at]).hashes() for at in parts])
         lengths = self.ends - self.starts
         hashes = mix(self.packed(self.starts, lengths)) + lengths.view(np.uint64)
         long = np.flatnonzero(lengths > 8)
@@ -138,6 +143,16 @@ class Words(NamedTuple):
             hashes[long] = combine(hashes[long], np.add.reduceat(tails, offsets_of(pieces)[:-1]))
         return hashes
 
+    def digests(self, firsts: np.ndarray, lengths: np.ndarray | int) -> tuple[np.ndarray, np.ndarray]:
+        """128 bits, in two halves, of the SHA-256 of each sequence of words, joined by single spaces."""
+        spaced, edges = self.data.copy(), np.zeros(len(self.data), np.int8)
+        spaced[self.ends], edges[self.starts] = ord(" "), 1
+        edges[self.ends + 1] -= 1
+        line, offsets = spaced[edges.cumsum(dtype=np.int8).view(bool)].data, offsets_of(self.ends - self.starts + 1)
+        spans = map(slice, offsets[firsts].tolist(), (offsets[firsts + lengths] - 1).tolist())
+        quarters = np.frombuffer(b"".join([hashlib.sha256(line[span]).digest() for span in spans]), np.int64)
+        return quarters[::4].copy(), quarters[1::4].copy()
+
     def strings(self) -> pa.LargeBinaryArray:
         """The bytes of each word."""
         cuts = np.concatenate([[0], np.column_stack([self.starts, self.ends]).ravel()])

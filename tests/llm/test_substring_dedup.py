@@ -4,12 +4,13 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farflung.llm import queries, queries_sql
-from farflung.llm.recompression import anchors, recompress
+from farflung.llm.recompression import anchors, recompress, window_anchors
 from farflung.llm.substring_dedup import remove_repeats
-from farflung.llm.tokens import mix
+from farflung.llm.tokens import NOT_SPACE, mix, split_words
 from tests.llm.corpora import (
     assert_agrees_with_sql,
     assert_clashes_survive,
@@ -51,6 +52,19 @@ def test_anchors_are_long_and_sparse():
     assert len(set(chosen)) < 20_000 / 8 and np.mean((symbols.end - symbols.start)[chosen] >= 5) > 0.95
 
 
+@pytest.mark.parametrize("alphabet", [1, 3, 1000])
+def test_a_text_has_the_same_anchors_in_pieces_as_in_one(alphabet):
+    words = mix(np.array(repetitive(alphabet, 3000, 0), np.uint64))
+    assert all(map(np.array_equal, window_anchors(words, 35, piece=97), window_anchors(words, 35)))
+
+
+def test_words_with_one_hash_are_told_apart(spark):
+    colliding = ["rqyjcfr", "PX>w`^R&"]
+    assert len(set(split_words(pa.array(colliding), NOT_SPACE).hashes())) == 1
+    texts = [f"{prose(17, 'before')} {word} {prose(17, 'after')}" for word in colliding]
+    assert [row["n_removed"] for row in dicts(remove_repeats(documents(spark, enumerate(texts))))] == [0, 0]
+
+
 def test_removal_matches_brute_force(spark):
     passage, base = prose(90, "passage").split(), prose(300, "base")
     texts = [
