@@ -13,13 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from farflung.llm.frames import call_on_texts
+from farflung.llm.frames import text_slices
 from farflung.llm.warc_records import BLANK_LINE, WarcError, encode_record, gzip_member, read_records
 from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_side
 
 MIN_REVISIT_BYTES = 100
+ARCHIVE_BYTES = 32 << 20
 WHOLE_FILE_BYTES = 192 << 20
 
 # The profile by which the standard marks a revisit of an unchanged payload.
@@ -41,7 +42,12 @@ _RECORD_OVERHEAD_BYTES = 2048
 
 
 def write_warc(
-    pages: DataFrame, folder: str, min_revisit_bytes: int = MIN_REVISIT_BYTES, captured: datetime | None = None
+    pages: DataFrame,
+    folder: str,
+    min_revisit_bytes: int = MIN_REVISIT_BYTES,
+    captured: datetime | None = None,
+    archive_bytes: int = ARCHIVE_BYTES,
+    rename: bool = True,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into ``*.warc.gz`` files in a new folder.
 
@@ -51,7 +57,9 @@ def write_warc(
     Page-ID and Refers-To-Page-ID. A null URL becomes ``about:blank``, and white space in a URL is percent-encoded.
     Other columns are ignored, and an empty table gives an empty archive. All records bear the time ``captured``.
 
-    Each task writes one archive through Spark's commit protocol, so a retried task leaves no second copy.
+    An archive exceeds ``archive_bytes`` only if it is a single record. Archives go through Spark's commit protocol, so
+    a retried task leaves no second copy. Without ``rename`` they keep Spark's names of part files, which spares an
+    object store a copy of each; ``read_warc`` goes by content.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     rows = pages.select("page_id", "url", payload.alias("payload"), F.sha2(payload, 256).alias("digest"))
@@ -60,31 +68,37 @@ def write_warc(
     copied = large.groupBy("digest").agg(first.alias("original"), F.count("*").alias("copies")).where("copies > 1")
     marked = rows.join(join_side(materialize(copied)), "digest", "left")
     original = F.when(~F.col("page_id").eqNullSafe(F.col("original.page_id")), F.col("original"))
-    page = F.struct("page_id", "url", "digest", original.alias("original"))
+    described = marked.select("payload", "page_id", "url", "digest", original.alias("original"))
     date = (captured or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
 
-    def encode(payloads: pa.Array, described: pa.Array) -> pa.Array:
-        members = (_page_record(body, date, **row) for body, row in zip(payloads.to_pylist(), described.to_pylist()))
-        return pa.array(map(_without_final_zero, members), pa.binary())
+    def members(batches: Batches) -> Iterator[bytes]:
+        for part in (batch.slice(*rows) for batch in batches for rows in text_slices(batch["payload"])):
+            yield from (_page_record(date=date, **page) for page in part.to_pylist())
 
-    lines = marked.select(call_on_texts(encode, "binary", "payload", page).cast("string"))
-    lines.write.text(folder, compression="none", lineSep="\0")
-    _name_archives(pages.sparkSession, folder)
+    def archives(batches: Batches) -> Batches:
+        for archive in _rolled(members(batches), archive_bytes):
+            yield pa.record_batch({"line": [_without_final_zero(archive)]})
+
+    lines = map_batches(described, archives, "line binary").selectExpr("string(line)")
+    lines.write.option("maxRecordsPerFile", 1).text(folder, compression="none", lineSep="\0")
+    if rename:
+        _name_archives(pages.sparkSession, folder)
 
 
 def read_warc(
-    spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, path: str, strict: bool = True, whole_file_bytes: int | None = WHOLE_FILE_BYTES
 ) -> DataFrame:
     """The records of a file, a folder or a pattern: ``archive, offset, headers, http_headers, payload, error``.
 
     Every archive is read from start to end by one task, and every record's framing and digests are verified. A
     damaged record fails the job, or, unless ``strict``, ends its archive with one row that has only an ``error``.
-    Files of up to ``whole_file_bytes`` come through Spark's own file systems. Larger ones are streamed in constant
-    memory through PyArrow's, which must then be able to reach them.
+    Files come through Spark's own file systems. Those of other writers that exceed ``whole_file_bytes``, unless that
+    is None, are streamed in constant memory through PyArrow's, which must then be able to reach them.
     """
     files = spark.read.format("binaryFile").load(path)
-    small = files.where(F.col("length") <= whole_file_bytes).select("path", "content")
-    large = files.where(F.col("length") > whole_file_bytes).select("path", F.lit(None).cast("binary").alias("content"))
+    whole = F.lit(True) if whole_file_bytes is None else F.col("length") <= whole_file_bytes
+    small = files.where(whole).select("path", "content")
+    large = files.where(~whole).select("path", F.lit(None).cast("binary").alias("content"))
 
     def unpack(batches: Batches) -> Batches:
         for batch in batches:
@@ -125,13 +139,25 @@ def _target(url: str | None) -> str:
     return re.sub(r"[\x00-\x20\x7f]", lambda match: quote(match[0]), url or "about:blank")
 
 
-def _without_final_zero(member: bytes) -> bytes:
-    """The member as a line for a writer that ends every line with a zero byte.
+def _rolled(members: Iterator[bytes], limit: int) -> Iterator[bytes]:
+    """Consecutive members, joined into as few archives as keep the limit."""
+    archive = bytearray()
+    for member in members:
+        if archive and len(archive) + len(member) > limit:
+            yield bytes(archive)
+            archive.clear()
+        archive += member
+    if archive:
+        yield bytes(archive)
+
+
+def _without_final_zero(archive: bytes) -> bytes:
+    """The archive as a line for a writer that ends every line with a zero byte.
 
-    A member ends with the high byte of its length, which is zero below 16 MiB. A longer one is followed by an
-    empty member, which readers pass over.
+    A member ends with the high byte of its length, which is zero below 16 MiB. A longer last one is followed by
+    an empty member, which readers pass over.
     """
-    return (member + gzip_member(b"") if member[-1] else member)[:-1]
+    return (archive + gzip_member(b"") if archive[-1] else archive)[:-1]
 
 
 def _name_archives(spark: SparkSession, folder: str) -> None:

@@ -55,6 +55,19 @@ def test_round_trip_with_revisits(spark, tmp_path):
     assert plain.count(b"WARC-Record-ID") == len(pages)
 
 
+def test_small_archives_on_a_path_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.archives.link./mounted", tmp_path.as_uri())
+    bodies = [random.Random(n % 70).randbytes(300).hex() for n in range(100)] + [random.Random(0).randbytes(9000).hex()]
+    pages = frame(spark, [(n, None, body) for n, body in enumerate(bodies)], PAGES)
+    write_warc(pages, "viewfs://archives/mounted/crawl", archive_bytes=5000, rename=False)
+    *sizes, lone_record = sorted(file.stat().st_size for file in (tmp_path / "crawl").glob("part-*"))
+    assert len(sizes) > 10 and sizes[-1] <= 5000 < lone_record
+
+    records = dicts(read_warc(spark, "viewfs://archives/mounted/crawl", whole_file_bytes=None))
+    found = [(int(dict(record["headers"])["page-id"]), record["payload"].decode()) for record in records]
+    assert sorted(found) == [(n, "" if 70 <= n < 100 else body) for n, body in enumerate(bodies)]
+
+
 def test_an_empty_table(spark, tmp_path):
     write_warc(frame(spark, [], PAGES), f"{tmp_path}/archives")
     assert dicts(read_warc(spark, f"{tmp_path}/archives")) == []
