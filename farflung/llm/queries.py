@@ -25,9 +25,6 @@ from farflung.llm.pii_patterns import PATTERN_KINDS
 from farflung.plans.checkpoints import materialize, scratch_folder
 from farflung.plans.joins import join_side
 
-# Common English insults. They split the toxic label into the finer category that the labels lack.
-_INSULT = r"(?i)\b(idiot|moron|stupid|dumb|fool|loser|pathetic|worthless|scum|trash|jerk)\b"
-
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet`` with all its columns."""
@@ -81,12 +78,12 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 def warc_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Archive all pages, read the archives back, and describe the record found for each page."""
     archives = scratch_folder(spark, "archives")
-    warc.write_warc(spread_if_small(read_table(spark, folder, "pages")), archives)
+    warc.write_warc(spread_if_small(read_table(spark, folder, "pages")), archives, rename=False)
     headers = F.col("headers")
     revisit = headers["warc-type"] == "revisit"
     size = F.when(revisit, F.col("http_headers")["content-length"].cast("long")).otherwise(F.length("payload"))
     stated_digest = F.substring_index(headers["warc-payload-digest"], ":", -1)
-    return warc.read_warc(spark, archives).select(
+    return warc.read_warc(spark, archives, whole_file_bytes=None).select(
         headers["page-id"].cast("long").alias("page_id"),
         size.alias("payload_bytes"),
         F.when(revisit, stated_digest).otherwise(F.sha2("payload", 256)).alias("payload_digest"),
@@ -117,23 +114,21 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's probabilities of being spam, insulting and toxic, chained in that order, and the verdict.
+    """Each document's probabilities of being spam and of being toxic, chained in that order, and the verdict.
 
-    Spam is a low quality label. A document with several labels takes the worst.
+    Spam is a low quality label. A document with several labels takes the worst. Even odds count as toxic.
     """
     worst = (1 - F.min("quality")).alias("spam"), F.max("toxic").alias("toxic")
     labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(*worst)
     # Only a bounded sample is trained on. Drawing it ahead of the join spares a shuffle of the texts.
     drawn = materialize(bounded_sample(labels, toxicity.SAMPLE_ROWS, toxicity.SAMPLE_BYTES, seed=0))
     labelled = read_table(spark, folder, "documents").select("doc_id", "text").join(join_side(drawn), "doc_id")
-    insult = (F.col("toxic") == 1) & F.col("text").rlike(_INSULT)
-    chain = toxicity.train_chain(labelled.withColumn("insult", insult), ["spam", "insult", "toxic"])
+    chain = toxicity.train_chain(labelled, ["spam", "toxic"])
     probability = F.col("toxicity")
     return toxicity.score_toxicity(_documents(spark, folder), chain).select(
         "doc_id",
-        (probability["toxic"] >= 0.5).alias("toxic"),
+        toxicity.is_flagged("toxic").alias("toxic"),
         probability["toxic"].alias("toxic_score"),
-        probability["insult"].alias("p_insult"),
         probability["spam"].alias("p_spam"),
     )
 

@@ -12,7 +12,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
@@ -26,8 +26,7 @@ SAMPLE_BYTES = 24 << 20
 FOLDS = 3
 
 _STEM_BYTES = (4, 6)
-_VOCABULARY = 1024
-_STEPS = 60
+_STEPS = 150
 _RATE = 0.5
 _L2 = 1.0
 _TYPICAL_WORDS = 200
@@ -93,12 +92,17 @@ def score_toxicity(docs: DataFrame, chain: Chain) -> DataFrame:
     """Add ``toxicity``, a struct with the probability of each category for the whole text.
 
     A null or empty text has no terms and gets the probabilities of the constants alone. Repeated rows get equal
-    results, and an empty table gives no rows. There is no shuffle.
+    results, an empty table gives no rows, and a column ``toxicity`` is replaced. There is no shuffle.
     """
     returns = ", ".join(f"`{category}` double" for category in chain)
     return docs.withColumn("toxicity", call_on_texts(partial(predict_chain, chain), returns, "text"))
 
 
+def is_flagged(category: str, threshold: float = 0.5) -> Column:
+    """Whether a row of :func:`score_toxicity` falls in a category. A probability on the threshold does."""
+    return F.col("toxicity")[category] >= threshold
+
+
 def fit_chain(texts: pa.Array, labels: dict[str, np.ndarray], folds: int = FOLDS) -> Chain:
     """Fit the links in the order of ``labels``, whose values are 0, 1 or NaN for unknown."""
     terms = _common_terms(texts)
@@ -157,7 +161,7 @@ def _common_terms(texts: pa.Array) -> Terms:
 
 
 def _fit_link(terms: Terms, earlier: np.ndarray, positive: np.ndarray, used: np.ndarray) -> Link:
-    """A regression over the terms that lean most clearly towards the category in the ``used`` rows.
+    """A regression over all terms that lean clearly towards the category in the ``used`` rows.
 
     Each term is scaled by its log-count ratio (Wang and Manning, 2012), so the penalty falls mainly on weak ones.
     """
@@ -169,8 +173,7 @@ def _fit_link(terms: Terms, earlier: np.ndarray, positive: np.ndarray, used: np.
     prior = n_yes / (n_yes + n_no + 1)
     ratios = np.log((yes + prior * _PRIOR_TEXTS) / (no + (1 - prior) * _PRIOR_TEXTS) * (1 - prior) / prior)
     evidence = (yes - prior * (yes + no)) / np.sqrt((yes + no + _PRIOR_TEXTS) * prior * (1 - prior))
-    best = np.argsort(-evidence, kind="stable")[:_VOCABULARY]
-    best = best[evidence[best] > _MIN_EVIDENCE]
+    best = np.flatnonzero(evidence > _MIN_EVIDENCE)
     vocabulary, scales = terms.terms[heads[best]], ratios[best]
     matrix = terms.within(vocabulary)
 

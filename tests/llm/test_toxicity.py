@@ -1,10 +1,12 @@
 """The classifier chain. The abusive words are made up for the test."""
 
 import random
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 
 from farflung.llm import queries, toxicity
 from farflung.llm.frames import bounded_sample
@@ -49,6 +51,50 @@ def test_later_links_are_trained_on_out_of_fold_predictions():
     assert abs(chain["second"].chain_weights[1]) < 0.1
 
 
+def plain_link(counts: np.ndarray, earlier: np.ndarray, labels: np.ndarray, used: np.ndarray):
+    """A penalised regression on dense word counts by Newton's method, as a function of the earlier probabilities."""
+    present, prior = counts[used] > 0, labels[used].sum() / (used.sum() + 1)
+    yes, texts = labels[used] @ present, present.sum(axis=0)
+    ratios = np.log((yes + 10 * prior) / (texts - yes + 10 * (1 - prior)) * (1 - prior) / prior)
+    leaning = (yes - prior * texts) / np.sqrt((texts + 10) * prior * (1 - prior)) > 3
+    own = (np.sqrt(counts * 200 / (200 + counts.sum(axis=1, keepdims=True))) * ratios)[:, leaning]
+    inputs = np.hstack([earlier, own])[used]
+    weights, penalty = np.zeros(inputs.shape[1]), np.diag(np.arange(inputs.shape[1]) > 0)
+    for _ in range(30):
+        fitted = 1 / (1 + np.exp(-inputs @ weights))
+        slope = (fitted - labels[used]) @ inputs + penalty @ weights
+        weights -= np.linalg.solve(inputs.T * fitted * (1 - fitted) @ inputs + penalty, slope)
+    return lambda given: 1 / (1 + np.exp(-np.hstack([given, own]) @ weights))
+
+
+def test_the_chain_matches_one_of_plain_regressions():
+    draw = np.random.default_rng(0)
+    first = draw.random(900) < 0.3
+    second = draw.random(900) < np.where(first, 0.7, 0.1)
+    counts = draw.poisson(0.3 + np.outer(first, np.arange(40) < 4) + np.outer(second, np.arange(40) > 37))
+    texts = pa.array([" ".join(f"w{word}" for word in np.arange(40).repeat(row)) for row in counts])
+    constant, everyone, fold = np.ones((900, 1)), np.ones(900, bool), np.arange(900) % 3
+    unseen = sum((fold == n) * plain_link(counts, constant, first * 1.0, fold != n)(constant) for n in range(3))
+    p_first = plain_link(counts, constant, first * 1.0, everyone)(constant)
+    p_second = plain_link(counts, np.c_[constant, unseen], second * 1.0, everyone)(np.c_[constant, p_first])
+
+    found = toxicity.predict_chain(toxicity.fit_chain(texts, {"first": first * 1.0, "second": second * 1.0}), texts)
+    assert found.field("first").to_numpy() == pytest.approx(p_first, abs=0.01)
+    assert found.field("second").to_numpy() == pytest.approx(p_second, abs=0.01)
+
+
+def test_a_link_keeps_every_term_that_leans_towards_its_category():
+    abuse = [" ".join(f"{word:04}" for word in range(number % 3, 3000, 3)) for number in range(90)]
+    chain = toxicity.fit_chain(pa.array(abuse + ["fine"] * 900), {"toxic": np.repeat([1.0, 0.0], [90, 900])})
+    assert len(chain["toxic"].vocabulary) == 3000
+
+
+def test_even_odds_are_flagged(spark):
+    undecided = {"toxic": toxicity.Link(np.zeros(0, np.uint32), np.zeros(0), np.zeros(1))}
+    scored = toxicity.score_toxicity(documents(spark, [(1, "wug")]), undecided)
+    assert tuple(scored.select("toxicity.toxic", toxicity.is_flagged("toxic")).first()) == (0.5, True)
+
+
 def test_nothing_is_toxic_without_labels(spark):
     chain = toxicity.train_chain(frame(spark, [], LABELLED), CATEGORIES)
     assert max(toxicity.predict_chain(chain, pa.array(["wug"])).to_pylist()[0].values()) < 1e-9
@@ -66,3 +112,15 @@ def test_the_report_agrees_with_the_labels(spark, sample_folder):
     labels = pq.read_table(f"{sample_folder}/labels.parquet").drop_null().to_pylist()
     assert len(verdicts) == pq.read_metadata(f"{sample_folder}/documents.parquet").num_rows
     assert np.mean([verdicts[row["doc_id"]] == row["toxic"] for row in labels]) > 0.95
+
+
+def test_precision_and_recall_of_the_report_on_labels_that_it_has_not_seen(spark, sample_folder, tmp_path):
+    larger = Path(sample_folder).with_name("sf0.1")
+    labels = pq.read_table(larger / "labels.parquet").sort_by("doc_id")
+    held_out = np.arange(len(labels)) % 3 == 0
+    pq.write_table(labels.filter(~held_out), tmp_path / "labels.parquet")
+    (tmp_path / "documents.parquet").symlink_to(larger / "documents.parquet")
+    flagged = {row["doc_id"] for row in dicts(queries.toxic_documents(spark, str(tmp_path))) if row["toxic"]}
+    unseen = labels.filter(held_out).drop_null().to_pylist()
+    assert np.mean([row["doc_id"] in flagged for row in unseen if row["toxic"]]) >= 0.9
+    assert np.mean([row["toxic"] for row in unseen if row["doc_id"] in flagged]) >= 0.95
