@@ -26,6 +26,8 @@ _PASSES = 3
 # A permutation is summed in this many sections, so that no task sees all blocks of a large source.
 _SECTION_BITS = 12
 
+_ADDED = ("n_tokens", "exponent", "weight", "epoch", "block", "position")
+
 
 @dataclass(frozen=True)
 class MixTarget:
@@ -58,8 +60,10 @@ def mix_sources(docs: DataFrame, target: MixTarget = MixTarget(), seed: int = DE
 
     A null source is a source of its own. Null and empty texts have no tokens and are never drawn; without tokens
     the result is empty. Rows equal in source, id and text count as one document and are drawn together. A very long
-    text is drawn whole or not at all. The result depends on the seed, not on the layout of the table.
+    text is drawn whole or not at all. The result depends on the seed, not on the layout of the table. An input column
+    that has the name of an added one is kept, as ``_input_<name>``.
     """
+    docs = docs.withColumnsRenamed({name: spare_name(docs, f"input_{name}") for name in _ADDED})
     n_tokens = F.regexp_count("text", F.lit(SPACED_WORD)).cast("long")
     draw = random_order(seed, "doc_id", "text")
     sizes = materialize(docs.select("source", draw.alias("draw"), n_tokens.alias("tokens")), "tokens > 0").df

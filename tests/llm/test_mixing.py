@@ -1,12 +1,18 @@
 """Temperature mixing."""
 
 import math
-from collections import Counter
+import struct
+from collections import Counter, defaultdict
+from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
+import xxhash
 
+from farflung.llm import queries
 from farflung.llm.mixing import MixTarget, mix_sources
-from tests.helpers import plan_of
+from farflung.settings import DEFAULT_SEED
+from tests.helpers import assert_rows, plan_of
 from tests.llm.corpora import assert_clashes_survive, bag, dicts, documents, odd_rows, prose, spaced_words, with_clashes
 
 SOURCES = ["web"] * 600 + ["books"] * 150 + [None] * 60 + ["rare"] * 10
@@ -18,6 +24,69 @@ def weights_of(rows: list[dict]) -> dict:
     return {row["source"]: row["weight"] for row in rows}
 
 
+def seeded_order(*keys: bytes | str | None) -> int:
+    """The signed xxhash64 of the seed and the keys, each hashed with the hash so far."""
+    state = 42
+    for key in (struct.pack("<q", DEFAULT_SEED), *keys):
+        state = state if key is None else xxhash.xxh64_intdigest(key.encode() if isinstance(key, str) else key, state)
+    return (state ^ 1 << 63) - (1 << 63)
+
+
+def plain_weights(supply: dict, target: MixTarget) -> tuple[float, dict]:
+    def weights(exponent: float) -> dict:
+        return {source: n**exponent / sum(m**exponent for m in supply.values()) for source, n in supply.items()}
+
+    low, high, wanted = 0.0, 1.0, target.budget * sum(supply.values())
+    for _ in range(24):
+        tried = weights(middle := (low + high) / 2)
+        entropy = -sum(weight * math.log(weight) for weight in tried.values()) / math.log(len(supply))
+        fits = entropy <= target.entropy and all(tried[s] * wanted <= target.max_epochs * supply[s] for s in supply)
+        low, high = (low, middle) if fits else (middle, high)
+    return high, weights(high)
+
+
+def plain_schedule(source: str | None, rows: list[dict], budget: int, n_blocks: int):
+    """``doc_id, tokens, epoch, block, position``, reading one permutation of the blocks after another."""
+    blocks, spent = defaultdict(list), 0
+    for row in rows:
+        draw = seeded_order(struct.pack("<q", row["doc_id"]), row["text"])
+        blocks[draw % n_blocks].append((draw, row["doc_id"], row["tokens"]))
+    for epoch in count():
+        for block in sorted(blocks, key=lambda n: seeded_order(source, struct.pack("<i", epoch), struct.pack("<q", n))):
+            position = (spent + min(sum(row[2] for row in blocks[block]), budget - spent) / 2) / budget
+            for _, doc_id, tokens in sorted(blocks[block]):
+                if spent + tokens / 2 > budget:
+                    return
+                yield doc_id, tokens, epoch, block, position
+                spent += tokens
+
+
+def plain_mixture(rows: list[dict], target: MixTarget) -> list[tuple]:
+    sources = defaultdict(list)
+    for row in rows:
+        if tokens := len(spaced_words(row["text"])):
+            sources[row["source"]].append(row | {"tokens": tokens})
+    supply = {source: sum(row["tokens"] for row in own) for source, own in sources.items()}
+    exponent, weights = plain_weights(supply, target)
+    uses = []
+    for source, weight in weights.items():
+        budget = math.floor(weight * (target.budget * sum(supply.values())) + 0.5)
+        schedule = plain_schedule(source, sources[source], budget, math.ceil(supply[source] / target.block_tokens))
+        uses += [(doc_id, source, tokens, exponent, weight, *slot) for doc_id, tokens, *slot in schedule]
+    return uses
+
+
+def test_the_report_matches_a_plain_schedule(spark, sample_folder):
+    rows = pq.read_table(f"{sample_folder}/documents.parquet").to_pylist()
+    assert_rows(queries.source_mixture(spark, sample_folder), plain_mixture(rows, MixTarget()))
+
+
+def test_many_blocks_match_a_plain_schedule(spark):
+    docs, target = documents(spark, ROWS), MixTarget(budget=2, block_tokens=150)
+    columns = "doc_id source n_tokens exponent weight epoch block position".split()
+    assert_rows(mix_sources(docs, target).select(columns), plain_mixture(dicts(docs), target))
+
+
 def test_weights_meet_the_entropy_and_rows_meet_the_weights(spark, both_limits):
     target = MixTarget(entropy=0.9, max_epochs=100, budget=1.5, block_tokens=200)
     mixture = mix_sources(with_clashes(documents(spark, ROWS), "weight", "block"), target)
@@ -36,6 +105,7 @@ def test_weights_meet_the_entropy_and_rows_meet_the_weights(spark, both_limits):
         assert early == pytest.approx(budget / 2, abs=300)
     assert max(bag(rows, "doc_id", "epoch").values()) == 1
     assert "Python" not in plan_of(mixture)
+    assert set(bag(rows, "_input_weight", "_input_block")) == {("weight", "block")}
     assert_clashes_survive(rows)
 
 
