@@ -1,13 +1,15 @@
 """From raw documents to a training mixture: filter, deduplicate, decontaminate, redact and mix.
 
 Usage: ``spark-submit --conf spark.checkpoint.dir=<shared folder> corpus_pipeline.py <tables> <output>``, where
-``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. With ``--work <folder>``, a run that was stopped goes
-on after its last finished stage. Every stage keeps any further columns of its input, reads texts of any length whole,
-and gives no rows for none.
+``<tables>`` holds ``documents.parquet`` and ``benchmark.parquet``. With ``--work <folder>``, a run that was stopped
+goes on after its last finished stage. Every stage keeps any further columns of its input, reads texts of any length
+whole, and gives no rows for none.
 """
 
 import argparse
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,15 +19,28 @@ from farflung.llm.frames import spread_if_small
 from farflung.llm.mixing import mix_sources
 from farflung.llm.near_dedup import drop_near_duplicates
 from farflung.llm.pii import bootstrap_tagger, redact_pii
-from farflung.llm.quality import keep_quality
+from farflung.llm.quality import RULES, STOP_WORDS, Rule, keep_quality
 from farflung.llm.queries import read_table
+from farflung.llm.redaction import redact_secrets
 from farflung.plans.checkpoints import scratch_folder, temporary_checkpoints
 from farflung.sources.store import Store
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
 
-def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that break a quality rule, null and empty texts among them. Repeated rows fare alike."""
-    return keep_quality(spread_if_small(docs))
+
+def filter_quality(
+    spark: SparkSession,
+    docs: DataFrame,
+    sf_dir: str,
+    *,
+    rules: Sequence[Rule] = RULES,
+    stop_words: Sequence[str] = STOP_WORDS,
+) -> DataFrame:
+    """Drop the documents that break a quality rule, null and empty texts among them. Repeated rows fare alike.
+
+    The default stop words are English, French, German and Spanish. Texts in other languages need their own.
+    """
+    return keep_quality(spread_if_small(docs), rules, stop_words)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +54,17 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by placeholders and adjust ``n_chars``. Every row stays, and null stays null."""
+    """Replace personal data and credentials by placeholders and adjust ``n_chars``. Every row and null stays."""
     length = F.coalesce(F.length("text"), F.lit(0))
-    redacted = redact_pii(docs.withColumn("n_chars", F.col("n_chars") - length), bootstrap_tagger(docs))
+    redacted = redact_pii(redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length)), bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for each use of a document in the mixture. A null source is one source; wordless texts are not used."""
+    """One row for each use of a document in the mixture. A null source is one source; wordless texts are not used.
+
+    A column that has the name of one that the mixture adds, such as ``weight``, is kept as ``_input_weight``.
+    """
     return mix_sources(docs)
 
 
@@ -64,20 +82,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resume(spark, sf_dir, scratch_folder(spark, "pipeline"))
 
 
-def resume(spark: SparkSession, sf_dir: str, work: str) -> DataFrame:
+def resume(spark: SparkSession, sf_dir: str, work: str, stages: Sequence[Stage] | None = None) -> DataFrame:
     """Apply the stages that are not yet committed under ``work``. Each result is written as Parquet and read back.
 
-    A stage that stopped half way is done again. A work folder serves one input, which must not change in between.
+    A stage that stopped half way is done again, and a table that this run wrote is removed once the next is committed.
+    A work folder serves one input, which must not change in between.
     """
-    docs, store = read_table(spark, sf_dir, "documents"), Store(spark, work)
+    store = Store(spark, work, kept_versions=1)
     if store.notes.get("input", sf_dir) != sf_dir:
         raise ValueError(f"{work} holds the stages of {store.notes['input']}, not of {sf_dir}")
-    for name, stage in STAGES:
-        if name not in store:
+    docs = store.read("documents") if store.version else read_table(spark, sf_dir, "documents")
+    for name, stage in stages or STAGES:
+        if name not in (finished := store.notes.get("stages", [])):
             with temporary_checkpoints():
-                store.replace(name, stage(spark, docs, sf_dir))
-            store.commit(input=sf_dir)
-        docs = store.read(name)
+                docs = store.replace("documents", stage(spark, docs, sf_dir))
+            store.commit(input=sf_dir, stages=[*finished, name])
     return docs
 
 
@@ -87,10 +106,13 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="a new folder for the mixture")
     parser.add_argument("--work", help="a shared folder for the tables of the stages; give it again to resume")
+    parser.add_argument("--stop-words", type=Path, help="a UTF-8 file with the function words of further languages")
     given = parser.parse_args(arguments)
+    further = given.stop_words.read_text("utf-8").split() if given.stop_words else []
+    quality = partial(filter_quality, stop_words=[*STOP_WORDS, *further])
+    stages = [(name, quality if stage is filter_quality else stage) for name, stage in STAGES]
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
-    mixture = resume(spark, given.tables, given.work) if given.work else run(spark, given.tables)
-    mixture.write.parquet(given.output)
+    resume(spark, given.tables, given.work or scratch_folder(spark, "pipeline"), stages).write.parquet(given.output)
 
 
 if __name__ == "__main__":

@@ -1,12 +1,24 @@
-"""The pipeline from end to end. The personal data is made up for the test."""
+"""The pipeline from end to end. The personal data and the credentials are made up for the test."""
 
+import re
+from collections import Counter
 from unittest.mock import Mock
 
 import pytest
 
 import corpus_pipeline
 from tests.helpers import frame
-from tests.llm.corpora import assert_clashes_survive, dicts, documents, edited, odd_rows, prose, with_clashes
+from tests.llm.corpora import (
+    assert_clashes_survive,
+    bag,
+    dicts,
+    documents,
+    edited,
+    odd_rows,
+    prose,
+    spaced_words,
+    with_clashes,
+)
 
 QUESTION = prose(30, "question")
 
@@ -24,12 +36,12 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
         (101, clean[1][1]),
         (102, edited(clean[2][1], 2, 0)),
         (103, f"{prose(100, 'leak')} {QUESTION}"),
-        (104, f"{prose(100, 'mail')} kim@mail.example"),
+        (104, f"{prose(100, 'mail')} kim@mail.example api_key=x7Kp2mQ9zT4v"),
     ]
     inputs = {}
 
     def recording(name, stage):
-        return name, lambda session, docs, folder: stage(session, inputs.setdefault(name, docs), folder)
+        return name, lambda session, docs, folder: stage(session, inputs.setdefault(name, docs.checkpoint()), folder)
 
     monkeypatch.setattr(corpus_pipeline, "STAGES", [recording(*stage) for stage in corpus_pipeline.STAGES])
     mixture = dicts(corpus_pipeline.run(spark, tables(spark, tmp_path, clean + planted + odd_rows())))
@@ -41,11 +53,36 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
     assert ids["decontamination"] == [0, *range(40), 103, 104, 9005, 9007, 9007, 9008]
     assert ids["pii"] == ids["source_mixing"] == [0, *range(40), 104, 9005, 9007, 9007, 9008]
     (changed,) = (row for row in rows["source_mixing"] if row not in rows["pii"])
-    assert changed["text"] == f"{prose(100, 'mail')} [EMAIL]" and changed["n_chars"] == len(changed["text"])
+    assert changed["text"] == f"{prose(100, 'mail')} [EMAIL] [SECRET]" and changed["n_chars"] == len(changed["text"])
     assert sum(row["source"] == "small" for row in mixture) == 4 * 5
     assert_clashes_survive(mixture)
 
 
+@pytest.mark.parametrize("name", dict(corpus_pipeline.STAGES))
+def test_each_stage_alone_on_odd_rows(spark, tmp_path, name):
+    worded = [row for row in odd_rows() if spaced_words(row[1])]
+    docs = with_clashes(documents(spark, odd_rows()), "weight", "position", "kept", "pii", "spans")
+    rows = dicts(dict(corpus_pipeline.STAGES)[name](spark, docs, tables(spark, tmp_path, [])))
+    assert_clashes_survive(rows)
+    assert all(row["n_chars"] == (len(row["text"] or "") or None) and row["pii"] == "pii" for row in rows)
+    if name == "source_mixing":
+        assert set(bag(rows, "doc_id", "text", "_input_weight")) == {(*row, "weight") for row in worded}
+    else:
+        long_enough = [row for row in worded if len(spaced_words(row[1])) >= 50]
+        kept = {"quality_rules": long_enough, "near_dedup": set(odd_rows())}.get(name, odd_rows())
+        assert bag(rows, "doc_id", "text", "weight") == Counter((*row, "weight") for row in kept)
+
+
+def test_further_stop_words_and_only_the_last_table_is_kept(spark, tmp_path, monkeypatch):
+    russian = re.sub("[a-z]+", "и", prose(80, 0, "жи ло да ны щу ре мо"))
+    (tmp_path / "words.txt").write_text("и в не", "utf-8")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[:3:2])
+    options = ["--work", f"{tmp_path}/work", "--stop-words", f"{tmp_path}/words.txt"]
+    corpus_pipeline.main([tables(spark, tmp_path, [(1, russian), (2, "short")]), f"{tmp_path}/output", *options])
+    assert [row["doc_id"] for row in dicts(spark.read.parquet(f"{tmp_path}/output"))] == [1]
+    assert len(list((tmp_path / "work" / "documents").iterdir())) == 1
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, tables(spark, tmp_path, []))) == []
 
