@@ -14,6 +14,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farflung.llm.bagminhash import Similarity
 from farflung.llm.decontamination import drop_contaminated
 from farflung.llm.frames import spread_if_small
 from farflung.llm.mixing import mix_sources
@@ -43,9 +44,11 @@ def filter_quality(
     return keep_quality(spread_if_small(docs), rules, stop_words)
 
 
-def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def remove_near_duplicates(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, *, similarity: Similarity = Similarity()
+) -> DataFrame:
     """Keep one row, that with the smallest id, of each group of exact or near copies. Wordless texts all stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, similarity)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -107,10 +110,14 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser.add_argument("output", help="a new folder for the mixture")
     parser.add_argument("--work", help="a shared folder for the tables of the stages; give it again to resume")
     parser.add_argument("--stop-words", type=Path, help="a UTF-8 file with the function words of further languages")
+    parser.add_argument("--similarity", type=float, default=Similarity.threshold, help="the least of two near copies")
     given = parser.parse_args(arguments)
     further = given.stop_words.read_text("utf-8").split() if given.stop_words else []
-    quality = partial(filter_quality, stop_words=[*STOP_WORDS, *further])
-    stages = [(name, quality if stage is filter_quality else stage) for name, stage in STAGES]
+    options = {
+        filter_quality: {"stop_words": [*STOP_WORDS, *further]},
+        remove_near_duplicates: {"similarity": Similarity.at(given.similarity)},
+    }
+    stages = [(name, partial(stage, **options.get(stage, {}))) for name, stage in STAGES]
     spark = SparkSession.builder.appName("corpus-pipeline").getOrCreate()
     resume(spark, given.tables, given.work or scratch_folder(spark, "pipeline"), stages).write.parquet(given.output)
 

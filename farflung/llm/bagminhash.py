@@ -17,6 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from farflung.llm import tokens
 from farflung.llm.tokens import NOT_SPACE, SequenceHasher, combine, mix
@@ -44,6 +45,15 @@ class Similarity:
         if not 0 < self.threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {self.threshold}")
 
+    @staticmethod
+    def at(threshold: float, components: int = 128, missed: float = 1e-6) -> "Similarity":
+        """A signature cut into the longest bands that lose at most the share ``missed`` of pairs on the threshold."""
+        for band_size in range(components, 0, -1):
+            similarity = Similarity(threshold, bands=components // band_size, band_size=band_size)
+            if (1 - threshold**band_size) ** similarity.bands <= missed:
+                return similarity
+        raise ValueError(f"{components} components are too few for the threshold {threshold}")
+
     @property
     def least_overlap(self) -> tuple[int, int]:
         """The share of their summed sizes in which near duplicates overlap, as an exact numerator and denominator."""
@@ -78,7 +88,28 @@ def shingle_bags(texts: pa.Array, width: int) -> Bags:
     """All sequences of ``width`` words of each text. A shorter text is one shingle, unless it has no word."""
     words = tokens.split_words(texts, NOT_SPACE)
     sizes, firsts, lengths = words.shingles(width)
-    bags = Bags(SequenceHasher(words.hashes()).of(firsts, lengths), tokens.offsets_of(sizes))
+    return _sorted_bags(SequenceHasher(words.hashes()).of(firsts, lengths), sizes)
+
+
+def exact_bags(texts: pa.Array, width: int) -> Bags:
+    """:func:`shingle_bags` in which only shingles of the same bytes are equal. The names hold within these texts."""
+    words = tokens.split_words(texts, NOT_SPACE)
+    sizes, firsts, lengths = words.shingles(width)
+    numbers, names = _dense(words.strings()) + np.uint64(1), np.zeros(len(firsts), np.uint64)
+    radix = int(numbers.max(initial=0)) + 1
+    for step in range(width):
+        if (int(names.max(initial=0)) + 1) * radix >= 1 << 64:
+            names = _dense(names)
+        names = names * np.uint64(radix) + numbers.take(firsts + step, mode="clip") * (step < lengths)
+    return _sorted_bags(_dense(names), sizes)
+
+
+def _dense(values: pa.Array | np.ndarray) -> np.ndarray:
+    return pc.dictionary_encode(values).indices.to_numpy().astype(np.uint64)
+
+
+def _sorted_bags(shingles: np.ndarray, sizes: np.ndarray) -> Bags:
+    bags = Bags(shingles, tokens.offsets_of(sizes))
     for bag in np.split(bags.shingles, bags.bounds[1:-1]):
         bag.sort()
     return bags

@@ -18,18 +18,20 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from farflung.llm.bagminhash import Similarity, overlap_matrix, shingle_bags
+from farflung.llm.bagminhash import Similarity, exact_bags, overlap_matrix, shingle_bags
 from farflung.llm.frames import call_on_texts, look_up_few
 from farflung.plans.checkpoints import Materialized, checkpointed
 from farflung.plans.components import block_roots, merge_classes, no_classes, with_root
 from farflung.plans.joins import join_side
 from farflung.plans.ranking import top_per_group
-from farflung.settings import Limit
+from farflung.settings import Limit, shuffle_partitions
 
 # A text takes the room of this many points in a block.
 _ROWS_PER_TEXT = 32
 # A cell of more blocks is crowded. Up to here, a text is copied once for each block of its cell.
 _MAX_BLOCKS = 16
+# A pivot meets the blocks of a crowded cell in lanes of this many, and each lane gets its own copy of the text.
+_BLOCKS_PER_LANE = 64
 
 
 def link_texts(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, similarity: Similarity) -> Materialized:
@@ -60,14 +62,15 @@ def link_texts(buckets: DataFrame, nodes: DataFrame, texts: DataFrame, similarit
         crowd = sized.where(is_crowded)
         ranked = top_per_group(crowd, ["cell"], ["order", "node"], block_texts, "place")
         pivots = checkpointed(ranked.where("place <= quota").withColumn("block", F.lit(-1)))
-        seats = _meeting_all(sized.where(~is_crowded)).union(_meeting_all(pivots.df)).union(_seats(crowd, F.lit(-1)))
-        classes = merge_classes(classes, _verify(seats, texts, similarity))
+        links = _verify(_meeting_all(sized.where(~is_crowded)), texts, similarity)
         if turn == 0:
             crowd_texts = checkpointed(_with_texts(crowd.select("node", "digest").distinct(), texts)).df
             texts, entries = crowd_texts.drop("node"), _by_rarest_shingles(crowd_texts, similarity)
         else:
             entries = placed.join(join_side(split).where(is_crowded), "cell", "left_semi")
             entries = entries.join(join_side(pivots), ["cell", "node"], "left_anti")
+        seats = _meeting_in_lanes(pivots.df).union(_seats(crowd, F.lit(-1)))
+        classes = merge_classes(classes, links.union(_verify(seats, texts, similarity)))
         entries = checkpointed(entries.select("bucket", "node", "size", "reach")).df
 
 
@@ -97,26 +100,35 @@ def _meeting_all(members: DataFrame) -> DataFrame:
     return _seats(partners.where("partner != block OR blocks = 1"), F.col("partner"))
 
 
+def _meeting_in_lanes(pivots: DataFrame) -> DataFrame:
+    """A seat for each pivot beside every block of its cell. The lanes of one pivot are listed by different tasks."""
+    firsts = F.explode(F.expr(f"sequence(0, blocks - 1, {_BLOCKS_PER_LANE})"))
+    partners = F.explode(F.expr(f"sequence(first, least(first + {_BLOCKS_PER_LANE}, blocks) - 1)"))
+    lanes = pivots.withColumn("first", firsts).repartition(shuffle_partitions(pivots), "node", "first")
+    return _seats(lanes.withColumn("partner", partners), F.col("partner"))
+
+
 def _seats(members: DataFrame, partner: Column) -> DataFrame:
     tile = F.struct("cell", F.least("block", partner).alias("low"), F.greatest("block", partner).alias("high"))
     return members.select("node", "digest", tile.alias("tile"))
 
 
-def _with_texts(nodes: DataFrame, texts: DataFrame) -> DataFrame:
-    """Add its ``text`` to each of the distinct nodes. Copies of a text are dropped ahead of the shuffle."""
+def _with_texts(nodes: DataFrame, texts: DataFrame, *keys: str) -> DataFrame:
+    """Add their ``text`` to rows that differ in ``node, keys``. Copies of a text are dropped ahead of the shuffle."""
     joined, entry = look_up_few(texts, checkpointed(nodes), "inner", digest=F.col("digest"))
-    return joined.select(f"{entry}.*", "text").dropDuplicates(["node"])
+    return joined.select(f"{entry}.*", "text").dropDuplicates(["node", *keys])
 
 
 def _verify(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Links ``a, b`` that connect the similar texts of every tile."""
-    seated = _with_texts(seats.groupBy("node", "digest").agg(F.collect_list("tile").alias("tiles")), texts)
+    lanes = seats.groupBy("node", "digest", F.expr(f"tile.high div {_BLOCKS_PER_LANE}").alias("lane"))
+    seated = _with_texts(lanes.agg(F.collect_list("tile").alias("tiles")), texts, "lane")
     tiles = seated.select(F.inline("tiles"), "node", "text").groupBy("cell", "low", "high")
     return tiles.applyInArrow(lambda tile: _spanning_forest(tile, similarity), "a long, b long")
 
 
 def _spanning_forest(tile: pa.Table, similarity: Similarity) -> pa.Table:
-    nodes, bags = tile["node"].to_numpy(), shingle_bags(tile["text"].combine_chunks(), similarity.shingle_words)
+    nodes, bags = tile["node"].to_numpy(), exact_bags(tile["text"].combine_chunks(), similarity.shingle_words)
     numerator, denominator = similarity.least_overlap
     similar = overlap_matrix(bags) * denominator >= np.add.outer(bags.sizes, bags.sizes) * numerator
     a, b = np.nonzero(np.triu(similar, 1))

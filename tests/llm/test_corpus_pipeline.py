@@ -83,6 +83,13 @@ def test_further_stop_words_and_only_the_last_table_is_kept(spark, tmp_path, mon
     assert len(list((tmp_path / "work" / "documents").iterdir())) == 1
 
 
+def test_a_lower_similarity_removes_looser_copies(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", corpus_pipeline.STAGES[1:2])
+    folder = tables(spark, tmp_path, [(1, prose(200, 1)), (2, edited(prose(200, 1), 9, 0)), (3, prose(200, 3))])
+    corpus_pipeline.main([folder, f"{tmp_path}/output", "--similarity", "0.55"])
+    assert sorted(row["doc_id"] for row in dicts(spark.read.parquet(f"{tmp_path}/output"))) == [1, 3]
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert dicts(corpus_pipeline.run(spark, tables(spark, tmp_path, []))) == []
 

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from farflung.llm import bagminhash, linking, queries
+from farflung.llm.bagminhash import Similarity, exact_bags, overlap_matrix
 from farflung.llm.near_dedup import drop_near_duplicates, near_duplicate_classes
 from farflung.plans.components import merge_classes, no_classes
 from farflung.settings import Limit
@@ -74,7 +75,7 @@ def test_signatures_estimate_weighted_jaccard_without_bias(first, second):
     bags = bagminhash.shingle_bags(pa.array([first, second]), 1)
     agreement = np.mean([np.equal(*bagminhash.signatures(bags, 512, seed)) for seed in range(40)])
     assert agreement == pytest.approx((a & b).total() / (a | b).total(), abs=0.012)
-    assert bagminhash.overlap_matrix(bags)[0, 1] == (a & b).total()
+    assert overlap_matrix(bags)[0, 1] == (a & b).total()
 
 
 def test_a_signature_does_not_depend_on_its_batch():
@@ -84,6 +85,32 @@ def test_a_signature_does_not_depend_on_its_batch():
     assert np.array_equal(together, alone) and np.isfinite(together[1:]).all()
 
 
+@pytest.mark.parametrize("width", [1, 5, 12])
+def test_exact_bags_overlap_as_the_words_do(width):
+    texts = [text for _, text in mixed_corpus()]
+    counted, overlaps = [shingles(text, width) for text in texts], overlap_matrix(exact_bags(pa.array(texts), width))
+    assert all(overlaps[a, b] == (counted[a] & counted[b]).total() for a, b in combinations(range(len(texts)), 2))
+
+
+def test_words_with_one_hash_are_told_apart(spark):
+    colliding = ["rqyjcfr", "PX>w`^R&"]
+    assert len(set(bagminhash.shingle_bags(pa.array(colliding), 5).shingles)) == 1
+    assert_classes(spark, list(enumerate(colliding)))
+
+
+def test_bands_follow_from_the_threshold():
+    assert Similarity.at(0.8) == Similarity() and Similarity.at(1).bands == 1
+    with pytest.raises(ValueError, match="too few"):
+        Similarity.at(0.01)
+
+
+def test_a_lower_threshold_finds_copies_with_up_to_a_twentieth_of_their_words_changed(spark):
+    originals = [f"{prose(40, 'licence')} {prose(160, n)}" for n in range(100)]
+    copies = [edited(text, 2 * (1 + n % 5), n) for n, text in enumerate(originals)]
+    found = near_duplicate_classes(documents(spark, enumerate(originals + copies)), Similarity.at(0.55))
+    assert sorted(rows_of(found)) == [(n, n % 100, 2) for n in range(200)]
+
+
 def test_components_of_a_path_and_a_star(spark, both_limits):
     path = random.Random(3).sample(range(24), 24)
     links = frame(spark, [*zip(path, path[1:]), *((200, leaf) for leaf in range(100, 130))], "a bigint, b bigint")
@@ -98,6 +125,7 @@ def test_classes_match_brute_force(spark):
 def test_crowded_buckets_lose_no_link(spark, set_limits, monkeypatch):
     set_limits({Limit.BLOCK_ROWS: 128, Limit.BROADCAST_BYTES: 120})
     monkeypatch.setattr(linking, "_MAX_BLOCKS", 3)
+    monkeypatch.setattr(linking, "_BLOCKS_PER_LANE", 3)
     base, passage = prose(150, "base"), prose(100, "passage")
     sharing = [f"{passage} {prose(10 + n, n)}" for n in range(30)]
     halves = [f"{prose(24, ('left', n % 5))} {prose(100, 'middle')} {prose(24, ('right', n // 5))}" for n in range(20)]
@@ -109,7 +137,7 @@ def test_crowded_buckets_lose_no_link(spark, set_limits, monkeypatch):
 def test_texts_that_only_share_a_passage_get_no_entries(spark):
     passage = prose(100, "passage")
     texts = frame(spark, [(n, f"{passage} {prose(30, n)}") for n in range(50)], "node bigint, text string")
-    assert linking._by_rarest_shingles(texts, bagminhash.Similarity()).count() == 0
+    assert linking._by_rarest_shingles(texts, Similarity()).count() == 0
 
 
 def test_exactly_one_row_of_each_class_stays(spark):
