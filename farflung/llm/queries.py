@@ -148,8 +148,8 @@ def secret_findings(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's place in 40 shards of nearly equal bytes, with equal texts in one shard, and its checksum."""
-    checksum = F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32")
-    manifest = sharding.shard_manifest(read_table(spark, folder, "documents"), 40, keep=["doc_id", checksum])
+    docs, text = read_table(spark, folder, "documents"), F.coalesce("text", F.lit(""))
+    manifest = sharding.shard_manifest(docs, 40, group=text, keep=["doc_id", F.crc32(text).alias("text_crc32")])
     # Balanced shards are planned afresh for another number of shards, so no row has a place known ahead.
     law, grown_shard = F.lit("bytes").alias("law"), F.lit(None).cast("int").alias("grown_shard")
     return manifest.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)

@@ -88,3 +88,34 @@ SELECT part, filter_order, step::INT AS step,
     filter_order[step] AS "filter"
 FROM fates, range(1, 6) steps(step) GROUP BY part, filter_order, steps.step
 """
+
+# CRC-32 is spelt out bit by bit, with its reversed polynomial 0xEDB88320.
+IMPORTANCE_SAMPLE = r"""
+WITH words AS MATERIALIZED (
+    SELECT doc_id, in_corpus, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+')) AS word
+    FROM (SELECT doc_id, true AS in_corpus, text FROM documents UNION ALL SELECT NULL, false, text FROM benchmark)
+), buckets AS MATERIALIZED (
+    SELECT word, xor(4294967295, list_reduce(
+        [get_bit(bits, xor(place, 7)::INT)::BIGINT FOR place IN range(bit_length(bits))],
+        lambda crc, next: xor(crc >> 1, (xor(crc, next) & 1) * 3988292384), 4294967295)) % 10000 AS bucket
+    FROM (SELECT word, encode(word)::BIT AS bits FROM words GROUP BY word)
+), gains AS (
+    SELECT bucket,
+        floor(1000 * ln((t + 1) * (sum(s) OVER () + 10000) / ((s + 1) * (sum(t) OVER () + 10000))))::BIGINT AS gain
+    FROM (
+        SELECT bucket, count(*) FILTER (in_corpus)::DOUBLE AS s, count(*) FILTER (NOT in_corpus)::DOUBLE AS t
+        FROM words JOIN buckets USING (word) GROUP BY bucket)
+), scored AS (
+    SELECT doc_id, count(gain) AS n_features, coalesce(sum(gain), 0)::BIGINT AS weight,
+        weight + floor(-1000 * ln(-ln(
+            (('0x' || sha256('2024:' || doc_id)[:8])::BIGINT + 0.5::DOUBLE) / 4294967296)))::BIGINT AS score
+    FROM documents LEFT JOIN (words JOIN buckets USING (word) JOIN gains USING (bucket)) USING (doc_id) GROUP BY doc_id
+), placed AS (
+    SELECT *, row_number() OVER (ORDER BY n_features < 20, score DESC, doc_id) AS place,
+        count(*) FILTER (n_features >= 20) OVER () AS eligible
+    FROM scored
+)
+SELECT doc_id, n_features, weight, score, if(10 * place <= eligible, place, NULL) AS rank FROM placed
+"""

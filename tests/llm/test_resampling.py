@@ -12,11 +12,19 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from farflung.llm import queries
+from farflung.llm import queries, queries_sql
 from farflung.llm.interning import intern, probe
 from farflung.llm.resampling import Draw, Features, Importance, fit_importance, rank_draw, resample, weigh
 from tests.helpers import plan_of, rows_of
-from tests.llm.corpora import assert_clashes_survive, dicts, documents, odd_rows, prose, with_clashes
+from tests.llm.corpora import (
+    assert_agrees_with_sql,
+    assert_clashes_survive,
+    dicts,
+    documents,
+    odd_rows,
+    prose,
+    with_clashes,
+)
 
 
 def plain_words(text: str | None) -> list[bytes]:
@@ -110,4 +118,6 @@ def test_the_report_matches_the_definition(spark, sample_folder):
     rows = rows_of(pq.read_table(f"{sample_folder}/documents.parquet", columns=["doc_id", "text"]))
     target = pq.read_table(f"{sample_folder}/benchmark.parquet")["text"].to_pylist()
     expected = plain_ranking(rows, target, Features(1, 10_000), Draw(10, 20, seed=2024))
-    assert Counter(rows_of(queries.importance_sample(spark, sample_folder))) == expected
+    report = queries.importance_sample(spark, sample_folder)
+    assert Counter(rows_of(report)) == expected
+    assert_agrees_with_sql(report, queries_sql.IMPORTANCE_SAMPLE, sample_folder)
