@@ -73,7 +73,8 @@ def frequency_ranking(counts: DataFrame) -> DataFrame:
 def sampled_class_count(records: DataFrame, one_in: int, seed: int = DEFAULT_SEED) -> DataFrame:
     """``label, n_estimate`` from one in ``one_in`` rows, each drawn independently, repeated ones too.
 
-    A draw is a hash of the row's values and its copy number, so files and their names have no part in it.
+    A draw is a hash of the row's values and its copy number, so files and their names have no part in it. Numbering
+    the copies shuffles a hash of every distinct row, which makes this dearer than the exact :func:`class_count`.
     """
     require_positive(one_in=one_in)
     equal_rows = _labelled(records).groupBy("label", F.xxhash64(*records.columns).alias("row")).count()

@@ -41,7 +41,7 @@ _REACH_BITS = 9
 _CENTERS = "array<struct<id: long, vec: array<double>>>"
 
 
-def k_center_with_outliers(points: DataFrame, k: int, outliers: int) -> DataFrame:
+def k_center_with_outliers(points: DataFrame, k: int, outliers: int, breadth: float = 1) -> DataFrame:
     """``center_rank, id, vec, n_points, radius, cover_radius, n_outliers`` for at most ``k`` centers.
 
     All but ``n_outliers <= outliers`` points lie within ``cover_radius`` of a center, and no smaller radius does
@@ -50,13 +50,17 @@ def k_center_with_outliers(points: DataFrame, k: int, outliers: int) -> DataFram
 
     The radius is at most ``8 sqrt(dim)`` times the best that any k of the points achieve, down to the resolution of
     the coordinates. As a rule it is far nearer, because tighter covers are tried on the same cells.
+
+    Those covers are proposed from the heaviest boxes of each grid, ``breadth`` times as many as the bound needs. With
+    ``math.inf`` every box takes part, and all boxes of a grid must then fit one task.
     """
-    require_positive(k=k)
+    require_positive(k=k, breadth=breadth)
     if outliers < 0:
         raise ValueError(f"outliers must not be negative, got {outliers}")
     points = points.select("id", "vec")
     rows = points.count()
-    tight, safe, bound = _search_grids(points, k, max(rows - outliers, 1)) if rows else (Centers(), Centers(), 0.0)
+    needed = max(rows - outliers, 1)
+    tight, safe, bound = _search_grids(points, k, needed, breadth) if rows else (Centers(), Centers(), 0.0)
     for centers in (tight, safe):
         assigned, cover_radius, n_outliers = _measure(points, centers, rows, outliers)
         if cover_radius <= bound:
@@ -82,7 +86,7 @@ def _measure(points: DataFrame, centers: Centers, rows: int, outliers: int) -> t
     return assigned.df, *(cut.orderBy("dist").first() or (0.0, 0))
 
 
-def _search_grids(points: DataFrame, k: int, needed: int) -> tuple[Centers, Centers, float]:
+def _search_grids(points: DataFrame, k: int, needed: int, breadth: float) -> tuple[Centers, Centers, float]:
     """The most promising centers, centers that are sure to cover the needed points, and a radius that they do it in."""
     # A few points suggest where to begin; the search goes wherever the counts lead it.
     scouts = draw(points, _SCALE_SAMPLE).coords
@@ -92,7 +96,7 @@ def _search_grids(points: DataFrame, k: int, needed: int) -> tuple[Centers, Cent
     too_fine, enough, trials = _LEVELS[0] - 1, _LEVELS[-1] + 1, {}
     wanted = {min(max(scale + step, _LEVELS[0]), _LEVELS[-1]) for step in range(-1, 4)}
     while levels := sorted(level for level in wanted if level in _LEVELS and level not in trials):
-        trials |= _try_grids(points, dim, levels, k, needed)
+        trials |= _try_grids(points, dim, levels, k, needed, breadth)
         enough = min((level for level in trials if trials[level]["cleared"] >= needed), default=enough)
         too_fine = max((level for level in trials if level < enough), default=too_fine)
         if enough - too_fine <= _LEVELS_PER_PASS:
@@ -106,7 +110,7 @@ def _search_grids(points: DataFrame, k: int, needed: int) -> tuple[Centers, Cent
     return Centers.of(trials[best]["tight"]), Centers.of(trials[enough]["safe"]), 4 * math.sqrt(dim) * 2.0**enough
 
 
-def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: int) -> dict[int, dict]:
+def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: int, breadth: float = 1) -> dict:
     """The cover by boxes and the best cover by balls on the grid of each level."""
 
     def covers(boxes: pa.Table) -> pa.Table:
@@ -121,7 +125,8 @@ def _try_grids(points: DataFrame, dim: int, levels: list[int], k: int, needed: i
 
     cells = _count_cells(points, dim, levels)
     schema = f"level long, cleared long, safe {_CENTERS}, tight {_CENTERS}"
-    found = _heaviest_boxes(cells, dim, levels, k * 9**dim).groupBy("level").applyInArrow(covers, schema).toArrow()
+    heaviest = _heaviest_boxes(cells, dim, levels, math.ceil(min(breadth * k * 9**dim, cells.rows)))
+    found = heaviest.groupBy("level").applyInArrow(covers, schema).toArrow()
     trials = [dict(zip(found.column_names, row)) for row in zip(*(row_values(c.combine_chunks()) for c in found))]
     for number, radius in _cover_radii(cells.df, trials, needed).collect():
         trials[number]["radius"] = radius
