@@ -1,9 +1,60 @@
 """Exact neighbours between two blocks. A matrix product screens the pairs, and close calls are measured again."""
 
+from collections.abc import Iterator
+from dataclasses import dataclass
+
 import numpy as np
 
 from farflung.kernels.arrays import Points, places_in_runs, row_slices
 from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
+from farflung.kernels.pivots import SAMPLE_PER_PIVOT, Cells, balanced_cells, cluster_means, nearest_pivot
+from farflung.kernels.selection import first_copies
+
+_QUERIES_AT_A_TIME = 4096
+
+
+@dataclass(frozen=True)
+class FiledTargets:
+    """An inverted file that travels whole: ``targets``, and the ascending positions of those in each of ``cells``."""
+
+    targets: Points
+    cells: Cells
+    members: list[np.ndarray]
+
+    @staticmethod
+    def of(targets: Points) -> "FiledTargets":
+        """File one or more targets. Of equal ones only the first can be anyone's nearest, so only that is filed."""
+        distinct = first_copies(targets.coords, 1)
+        coords, count = targets.coords[distinct], balanced_cells(len(distinct))
+        sample = np.random.default_rng(0).permutation(len(coords))[: SAMPLE_PER_PIVOT * count]
+        pivots = cluster_means(coords[sample], count)
+        home, gaps = nearest_pivot(coords, pivots)
+        order = np.argsort(home, kind="stable")
+        used, firsts, sizes = np.unique(home[order], return_index=True, return_counts=True)
+        cells = Cells(Points(used, pivots[used]), np.sqrt(np.maximum.reduceat(gaps[order], firsts)), sizes)
+        return FiledTargets(targets, cells, np.split(distinct[order], firsts[1:]))
+
+    def nearest(self, queries: Points) -> tuple[np.ndarray, np.ndarray]:
+        """The position of each query's nearest target, the earliest on a tie, and their squared distance.
+
+        A query reads its own cell, and then only the cells that could hold a target as near as the best there.
+        """
+        best, gaps = np.full(len(queries), len(self.targets)), np.full(len(queries), np.inf)
+
+        def read(rows: np.ndarray, wanted: np.ndarray) -> None:
+            for cell in np.flatnonzero(wanted.any(axis=0)):
+                asking, members = rows[wanted[:, cell]], self.members[cell]
+                _, found, gap = nearest_pairs(queries[asking], self.targets[members], 1, others_only=False)
+                wins = (gap < gaps[asking]) | ((gap == gaps[asking]) & (members[found] < best[asking]))
+                best[asking[wins]], gaps[asking[wins]] = members[found[wins]], gap[wins]
+
+        for top in range(0, len(queries), _QUERIES_AT_A_TIME):
+            rows = np.arange(top, min(top + _QUERIES_AT_A_TIME, len(queries)))
+            ranking, at_least, _ = self.cells.survey(queries.coords[rows])
+            own = np.arange(len(self.members)) == ranking.argmin(axis=1)[:, None]
+            read(rows, own)
+            read(rows, ~own & (at_least <= np.sqrt(gaps[rows, None])))
+        return best, gaps
 
 
 def nearest_pairs(
@@ -29,12 +80,18 @@ def nearest_pairs(
     return tuple(map(np.concatenate, zip(*found)))
 
 
+def patches_within(a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[slice, slice, np.ndarray]]:
+    """Which rows of ``a`` and of ``b`` have a squared distance of ``limit`` or less, in cache-sized pieces."""
+    for rows, columns, rough in patches(a, b):
+        within = rough <= limit * (1 + 2 * SLACK)
+        asking, rivals = np.nonzero(within & (rough >= limit * (1 - 2 * SLACK)))
+        within[asking, rivals] = squared(a[rows][asking], b[columns][rivals]) <= limit
+        yield rows, columns, within
+
+
 def weight_within(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, limit: float) -> np.ndarray:
     """For each query, the summed weights of the targets at a squared distance of ``limit`` or less."""
     totals = np.zeros(len(queries), np.int64)
-    for rows, columns, rough in patches(queries, targets):
-        within = rough <= limit * (1 + 2 * SLACK)
-        asking, rivals = np.nonzero(within & (rough >= limit * (1 - 2 * SLACK)))
-        within[asking, rivals] = squared(queries[rows][asking], targets[columns][rivals]) <= limit
+    for rows, columns, within in patches_within(queries, targets, limit):
         totals[rows] += within @ weights[columns]
     return totals

@@ -1,5 +1,6 @@
 """Cells around pivots in any number of dimensions: every point belongs to the cell of its nearest pivot."""
 
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -7,6 +8,8 @@ import numpy as np
 from farflung.kernels.arrays import Points, row_slices
 from farflung.kernels.distances import squared_matrix
 
+SAMPLE_PER_PIVOT = 32
+
 _REFINEMENTS = 5
 # Pivots are ranked without the last bits of their distances, which depend on how rows were batched.
 _IGNORED_BITS = 24
@@ -41,6 +44,11 @@ class Cells:
         return ranking, at_least, (np.sqrt(matrix) + self.radii) * (1 + _ALLOWANCE) + 1e-150
 
 
+def balanced_cells(n_points: int) -> int:
+    """The number of cells at which ranking the pivots costs a search about as much as reading a few cells."""
+    return math.isqrt(n_points) // 2 + 1
+
+
 def nearest_pivot(coords: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For each row, the position of its nearest pivot and about their squared distance."""
     found, gaps = np.empty(len(coords), np.int32), np.empty(len(coords))

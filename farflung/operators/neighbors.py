@@ -13,26 +13,34 @@ from farflung.functions.keys import random_fraction
 from farflung.kernels.arrays import Points, to_matrix
 from farflung.kernels.cells import cells_within, median_cuts
 from farflung.kernels.distances import best_partners
+from farflung.kernels.neighbors import FiledTargets
+from farflung.kernels.pivots import balanced_cells
 from farflung.operators.points import describe, local_if_small, to_frame
 from farflung.operators.pruning import outline
+from farflung.operators.search import contenders, probe
 from farflung.plans.arrow import arrow_call
 from farflung.plans.blocks import at_positions, meet_blocks, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
-from farflung.plans.ranking import top_per_group
+from farflung.plans.pivots import PivotIndex
 from farflung.settings import Limit
 
 _SAMPLE_PER_CELL = 48
 _LEVELS_PER_PASS = 7
 # At twelve bytes a cut, the cuts that every task receives stay below 48 MB.
 _MAX_LEVELS = 22
+# In more dimensions, cuts along single axes rule out little, and cells are drawn around pivots instead.
+_MAX_CUT_DIM = 8
+# Fewer targets than this are compared faster than they are filed.
+_MANY_TARGETS = 2048
 
 
 def assign_to_centers(points: DataFrame, centers: DataFrame | Points) -> DataFrame:
     """Add ``center_id, squared, dist`` of the nearest of ``centers`` (``id, vec``). No centers, no rows.
 
     Center ids are integers or strings; collected centers must be in id order. Centers that fit the broadcast limit
-    travel to the points, which are not shuffled. More centers than that are matched by :func:`nearest_join`.
+    travel to the points, which are not shuffled; many centers of many dimensions do so as an inverted file. More
+    centers than fit are matched by :func:`nearest_join`.
     """
     if isinstance(centers, DataFrame):
         centers = local_if_small(centers)
@@ -53,6 +61,18 @@ def worst_served(assigned: DataFrame, n: int) -> DataFrame:
     return numbered.select((F.col("place") + 1).alias("far_rank"), "point.id", "point.center_id", "point.dist")
 
 
+def nearest_labels(points: DataFrame, label: str = "label") -> DataFrame:
+    """``id, neighbor_id, label, dist``: for each point whose label is null, the nearest point that has one.
+
+    Every labelled point is a center. If there is none, there are no rows.
+    """
+    known = points.dropna(subset=label)
+    assigned = assign_to_centers(points.where(F.col(label).isNull()).select("id", "vec"), known)
+    matched = materialize(assigned.selectExpr("id", "center_id AS neighbor_id", "dist")).df
+    labels = materialize(known.select(F.col("id").alias("neighbor_id"), label))
+    return join_lookup(matched, labels, ["neighbor_id"]).select("id", "neighbor_id", label, "dist")
+
+
 def nearest_other(points: DataFrame) -> DataFrame:
     """``id, partner_id, dist`` of each point's nearest other point. No rows with fewer than two points."""
     return nearest_join(points, points, others_only=True).select("id", "partner_id", F.sqrt("squared").alias("dist"))
@@ -79,12 +99,13 @@ def nearest_join(queries: DataFrame, targets: DataFrame, others_only: bool = Fal
 
     Space is cut at medians into cells of about half a block of targets, so dense and empty regions cost the same.
     Each query looks in its own cell first. Only if a closer target could lie across a cut does it go on to the
-    cells within that distance. Copies of a target beyond the second never win and are dropped first. The cuts
-    separate less as the dimension grows, and the work then tends to that of comparing all pairs.
+    cells within that distance. Copies of a target beyond the second never win and are dropped first. In many
+    dimensions the cells are those of an inverted file, which follow the clusters of the targets.
     """
-    # Sorting by a hash first spares most comparisons of whole vectors.
-    hashed = targets.select("id", "vec", F.xxhash64("vec").alias("hash"))
-    distinct = materialize(top_per_group(hashed, ["hash", "vec"], ["id"], 2, "copy").select("id", "vec"))
+    distinct = contenders(targets, 1)
+    if distinct.metrics["dim"] > _MAX_CUT_DIM:
+        found = probe(PivotIndex.of(distinct, balanced_cells(distinct.rows)), queries, 1, None, others_only)
+        return found.selectExpr("id", "neighbor_id AS partner_id", "squared")
     axes, values = _cut_space(distinct)
 
     def within(vec: pa.Array, reach: pa.Array) -> pa.Array:
@@ -139,8 +160,12 @@ def _in_cells(points: DataFrame, axes: np.ndarray, values: np.ndarray) -> DataFr
 
 
 def _match_locally(points: DataFrame, targets: Points, farthest: bool = False, others_only: bool = False) -> DataFrame:
+    worth_filing = len(targets) >= _MANY_TARGETS and targets.coords.shape[1] > _MAX_CUT_DIM
+    filed = FiledTargets.of(targets) if worth_filing and not (farthest or others_only) else None
+
     def match(ids: pa.Array, vec: pa.Array) -> pa.Array:
-        found, squared = best_partners(Points(ids.to_numpy(), to_matrix(vec)), targets, farthest, others_only)
+        queries = Points(ids.to_numpy(), to_matrix(vec))
+        found, squared = filed.nearest(queries) if filed else best_partners(queries, targets, farthest, others_only)
         return pa.StructArray.from_arrays([targets.ids[found], squared], ["partner_id", "squared"])
 
     id_type = "string" if targets.ids.dtype == object else "long"

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points, places_in_runs, row_slices
 from farflung.kernels.neighbors import nearest_pairs
-from farflung.kernels.pivots import Cells
+from farflung.kernels.pivots import Cells, balanced_cells
 from farflung.operators.sampling import draw
 from farflung.plans.arrow import Batches, gather, map_batches
 from farflung.plans.blocks import per_block
-from farflung.plans.checkpoints import materialize
+from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.pivots import PivotIndex
 from farflung.plans.ranking import top_per_group
 from farflung.settings import DEFAULT_SEED, Limit, require_positive
 
+RECALL = 0.96
 TRIAL_QUERIES = 512
 
 _NEIGHBORS = "id long, neighbor_rank int, neighbor_id long, dist double"
@@ -32,7 +33,7 @@ def nearest_neighbors(
     queries: DataFrame,
     targets: DataFrame,
     k: int,
-    recall: float = 0.96,
+    recall: float = RECALL,
     others_only: bool = False,
     cells: int | None = None,
     seed: int = DEFAULT_SEED,
@@ -48,13 +49,32 @@ def nearest_neighbors(
     never be listed are dropped first, and copies of a query are spread over many tasks.
     """
     require_positive(k=k)
+    return search_at_recall(index_for(targets, k, cells), queries, k, recall, others_only, seed)
+
+
+def contenders(targets: DataFrame, k: int) -> Materialized:
+    """``id, vec`` of the targets that can be among a query's ``k`` nearest others, with their ``dim`` as a metric."""
+    # Sorting by a hash first spares most comparisons of whole vectors.
+    hashed = targets.select("id", "vec", F.xxhash64("vec").alias("hash"))
+    first_copies = top_per_group(hashed, ["hash", "vec"], ["id"], k + 1, "copy").select("id", "vec")
+    return materialize(first_copies, dim=F.expr("coalesce(max(size(vec)), 0)"))
+
+
+def index_for(targets: DataFrame, k: int, cells: int | None = None) -> PivotIndex | None:
+    """An index in which up to ``k`` neighbours can be searched, or None if there are no targets."""
+    kept = contenders(targets, k)
+    return PivotIndex.of(kept, balanced_cells(kept.rows) if cells is None else cells) if kept.rows else None
+
+
+def search_at_recall(
+    index: PivotIndex | None, queries: DataFrame, k: int, recall: float, others_only: bool, seed: int = DEFAULT_SEED
+) -> DataFrame:
+    """:func:`nearest_neighbors` among the points of an index."""
     if not 0 < recall <= 1:
         raise ValueError(f"recall must be above 0 and at most 1, got {recall}")
-    queries, hashed = queries.select("id", "vec"), targets.select("id", "vec", F.xxhash64("vec").alias("hash"))
-    contenders = materialize(top_per_group(hashed, ["hash", "vec"], ["id"], k + 1, "copy").select("id", "vec"))
-    if not contenders.rows:
+    if index is None:
         return queries.sparkSession.createDataFrame([], _NEIGHBORS)
-    index = PivotIndex.of(contenders, math.isqrt(contenders.rows) // 2 + 1 if cells is None else cells)
+    queries = queries.select("id", "vec")
     probes = None if recall == 1 else probes_for(index, draw(queries, TRIAL_QUERIES, seed), k, recall, others_only)
     return search(index, queries, k, probes, others_only)
 
@@ -64,14 +84,18 @@ def search(index: PivotIndex, queries: DataFrame, k: int, probes: int | None, ot
 
     A query whose nearest cells hold fewer than ``k`` targets probes further ones.
     """
-    cells = index.cells
-
-    def route(members: Points, others: Points | None) -> tuple:
-        reach = np.full(len(members), np.inf)
-        if others is not None:
-            asking, _, gaps = nearest_pairs(members, others, k, others_only)
-            last = places_in_runs(asking) == k - 1
-            reach[asking[last]] = gaps[last]
+    found = probe(index, queries, k, probes, others_only)
+    return found.select("id", "neighbor_rank", "neighbor_id", F.sqrt("squared").alias("dist"))
+
+
+def probe(index: PivotIndex, queries: DataFrame, k: int, probes: int | None, others_only: bool) -> DataFrame:
+    """:func:`search` with the ``squared`` distances. The ids of the targets may also be strings."""
+    cells, id_type = index.cells, dict(index.points.dtypes)["id"]
+
+    def route(members: Points, others: Points) -> tuple:
+        asking, _, gaps = nearest_pairs(members, others, k, others_only)
+        reach, last = np.full(len(members), np.inf), places_in_runs(asking) == k - 1
+        reach[asking[last]] = gaps[last]
         return reach, _cells_to_probe(cells, members.coords, reach, probes, k + others_only)
 
     def match(members: Points, reach: np.ndarray, others: Points) -> tuple:
@@ -82,17 +106,16 @@ def search(index: PivotIndex, queries: DataFrame, k: int, probes: int | None, ot
     planned = index.glance(queries.select("id", "vec")).select("members", routes.alias("routes"))
     each = planned.select("members", "routes.*").select(F.inline(F.arrays_zip("members", "reach", "cells")))
     met = index.visit(materialize(each.select("members.*", "reach", "cells")), "reach")
-    returns = "struct<id: array<long>, neighbor_id: array<long>, squared: array<double>>"
+    returns = f"struct<id: array<long>, neighbor_id: array<{id_type}>, squared: array<double>>"
     listed = met.select(per_block(match, returns, "members", "members.reach", "others").alias("pairs"))
-    pairs = listed.select("pairs.*").select(F.inline(F.arrays_zip("id", "neighbor_id", "squared")))
-    return _ranked(pairs, k).select("id", "neighbor_rank", "neighbor_id", F.sqrt("squared").alias("dist"))
+    return _ranked(listed.select("pairs.*").select(F.inline(F.arrays_zip("id", "neighbor_id", "squared"))), k)
 
 
 def probes_for(index: PivotIndex, trial: Points, k: int, recall: float, others_only: bool = False) -> int:
     """The fewest probes that find the share ``recall`` of the true ``k`` nearest targets of a few ``trial`` queries."""
     if not trial:
         return 1
-    targets = index.blocks.df.select("cell", F.inline("others"))
+    targets = index.points
     table_bytes = Limit.BLOCK_BYTES.of(targets)
 
     def compare_with_all(batches: Batches) -> Batches:

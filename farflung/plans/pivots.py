@@ -1,7 +1,8 @@
 """An inverted file: every point of a table, filed in bounded blocks under its nearest pivot.
 
 Only the pivots, with a radius and a weight for each cell, are collected, and they travel to the tasks. By these a
-point tells which cells it must visit, and only then is it shuffled, to the blocks of those cells.
+point tells which cells it must visit, and only then does it travel, to the blocks of those cells. Visitors that are
+measured to fit the broadcast limit meet a large index where it lies.
 """
 
 import math
@@ -14,15 +15,13 @@ from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
 from farflung.kernels.arrays import Points, to_matrix
-from farflung.kernels.pivots import Cells, cluster_means, nearest_pivot
+from farflung.kernels.pivots import SAMPLE_PER_PIVOT, Cells, cluster_means, nearest_pivot
 from farflung.plans.arrow import arrow_call
 from farflung.plans.blocks import pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
 from farflung.settings import require_positive
 
-SAMPLE_PER_PIVOT = 32
-
 _MAX_PIVOT_BYTES = 32 << 20
 # Each pass replaces a pivot by up to about this many.
 _FAN_OUT = 256
@@ -45,24 +44,42 @@ class PivotIndex:
         """
         require_positive(n_cells=n_cells)
         pivots = _fit_pivots(points, min(n_cells, math.ceil(_MAX_PIVOT_BYTES * points.rows / points.size)))
+        return PivotIndex.under(pivots, points)
+
+    @staticmethod
+    def under(pivots: Points, points: Materialized) -> "PivotIndex":
+        """File one or more points under given pivots, whose ids ascend. Those that get no point have no cell."""
         filed = materialize(_in_cells(points.df, pivots)).df
         weight = F.sum("weight") if "weight" in filed.columns else F.count("*")
         census = filed.groupBy("cell").agg(F.sqrt(F.max("gap")), weight).toArrow().sort_by("cell")
         used, radii, weights = (column.to_numpy() for column in census.columns)
         blocks = pack(filed.drop("gap"), ["cell"], at_most=points.rows).df
         stored = materialize(blocks.selectExpr("cell", "block AS part", "members AS others"))
-        return PivotIndex(Cells(pivots[used], radii, weights), stored)
+        return PivotIndex(Cells(pivots[np.searchsorted(pivots.ids, used)], radii, weights), stored)
+
+    @property
+    def points(self) -> DataFrame:
+        """``cell`` and the columns of every filed point."""
+        return self.blocks.df.select("cell", F.inline("others"))
 
     def glance(self, points: DataFrame) -> DataFrame:
-        """Rows of ``members, others``: blocks of points beside one block of their nearest cell, or beside null."""
+        """Rows of ``members, others``: blocks of points beside the first block of their nearest cell."""
         visitors = materialize(_in_cells(points, self.cells.pivots).drop("gap"))
         leading = replace(self.blocks, df=self.blocks.df.where("part = 0"))
-        return join_lookup(pack(visitors.df, ["cell"], at_most=visitors.rows).df, leading, ["cell"], "left")
+        return _meet(pack(visitors.df, ["cell"], at_most=visitors.rows).df, leading)
 
     def visit(self, routed: Materialized, *keep: str) -> DataFrame:
         """Rows of ``members, others``: blocks of ``id, vec, keep`` beside every block of the ``cells`` they list."""
         visitors = routed.df.select("id", "vec", *keep, F.explode("cells").alias("cell"))
-        return join_lookup(pack(visitors, ["cell"]).df, self.blocks, ["cell"])
+        return _meet(pack(visitors, ["cell"]).df, self.blocks)
+
+
+def _meet(visitors: DataFrame, blocks: Materialized) -> DataFrame:
+    if blocks.fits_broadcast:
+        return join_lookup(visitors, blocks, ["cell"])
+    arrived = materialize(visitors)
+    staying, travelling = (blocks, arrived) if arrived.fits_broadcast else (arrived, blocks)
+    return join_lookup(staying.df, travelling, ["cell"])
 
 
 def _fit_pivots(points: Materialized, count: int) -> Points:

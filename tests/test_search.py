@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.kernels import neighbors as kernels
 from farflung.kernels.arrays import Points
 from farflung.kernels.pivots import Cells, cluster_means, nearest_pivot
-from farflung.operators import search, vicinity
+from farflung.operators import neighbors, search, vicinity
 from farflung.operators.points import distinct_positions
 from farflung.operators.sampling import draw
 from farflung.plans import pivots
@@ -15,7 +16,7 @@ from farflung.plans.pivots import PivotIndex
 from farflung.queries import distances
 from farflung.settings import Limit
 from tests import brute_force as plain
-from tests.helpers import assert_rows, point_frame, rows_of, shaped_points
+from tests.helpers import assert_rows, frame, plan_of, point_frame, rows_of, shaped_points
 
 EXTREMES = {1: [1e308] * 6, 2: [-1e308] * 6, 3: [1e308] * 6, 4: [1e-200] * 6}
 
@@ -70,6 +71,44 @@ def test_other_queries_and_fewer_targets_than_neighbours(spark):
         search.nearest_neighbors(point_frame(spark, queries), point_frame(spark, targets), 3, recall=0)
 
 
+def as_block(points: dict) -> Points:
+    return Points(np.array(sorted(points)), np.array([points[point_id] for point_id in sorted(points)]))
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("shape", ["clusters", "grid", "shell", "copies", "line", "far"])
+def test_filed_targets_give_the_earliest_nearest_one(shape):
+    queries = as_block(shaped_points(shape, 200, 6, seed=1) | EXTREMES)
+    targets = as_block(shaped_points(shape, 400, 6) | {2: EXTREMES[2]})
+    matrix = np.array([plain.squared(targets.coords, vec) for vec in queries.coords])
+    found, gaps = kernels.FiledTargets.of(targets).nearest(queries)
+    assert found.tolist() == matrix.argmin(axis=1).tolist() and gaps.tolist() == matrix.min(axis=1).tolist()
+
+
+def test_filed_targets_in_clusters_spare_most_pairs(monkeypatch):
+    points, measured, measure = as_block(clustered(9000, 32, 30)), [], kernels.nearest_pairs
+
+    def counting(queries, targets, *arguments, **options):
+        measured.append(len(queries) * len(targets))
+        return measure(queries, targets, *arguments, **options)
+
+    monkeypatch.setattr(kernels, "nearest_pairs", counting)
+    kernels.FiledTargets.of(points[:8000]).nearest(points[8000:])
+    assert sum(measured) < 8000 * 1000 / 10
+
+
+@pytest.mark.parametrize("broadcast_bytes", [1 << 20, 1000])
+def test_many_named_centers_in_many_dimensions(spark, set_limits, broadcast_bytes):
+    set_limits({Limit.BROADCAST_BYTES: broadcast_bytes})
+    vectors = np.round(list(clustered(2400, 12, 20).values())).tolist()
+    points, names = dict(enumerate(vectors[2000:])), [f"center {number:04}" for number in range(2100)]
+    centers = frame(spark, zip(names, vectors), "id string, vec array<double>")
+    found = neighbors.assign_to_centers(point_frame(spark, points), centers).select("id", "center_id", "dist")
+    nearest = plain.nearest(points, vectors[:2100])
+    assert_rows(found, [(point_id, names[place], dist) for point_id, (place, dist) in nearest.items()])
+    assert ("Exchange" in plan_of(found)) == (broadcast_bytes == 1000)
+
+
 def test_a_lone_point_has_no_neighbour(spark):
     lone = point_frame(spark, {7: [1.0, 2.0]})
     assert rows_of(search.nearest_neighbors(lone, lone, 3, others_only=True)) == []
