@@ -1,22 +1,26 @@
-"""Clusters of any shape, as the connected dense regions of a point table (Ester and others, 1996), on a grid.
+"""Clusters of any shape, as the connected dense regions of a point table (Ester and others, 1996).
 
-The core points of one cell are all neighbours, so clusters are classes of cells, and cells are linked rather than
-points. Most links show between the few outermost points of two cells. Only cells that could touch, and that no chain
-of such links has joined, are compared in full. However dense the table is, no point lists its neighbours.
+On a grid, the core points of one cell are all neighbours, so clusters are classes of cells, and cells are linked rather
+than points. Most links show between the few outermost points of two cells. Only cells that could touch, and that no
+chain of such links has joined, are compared in full. In more dimensions than a grid can serve, blocks around pivots
+are linked by spanning forests. However dense the table is, no point lists its neighbours.
 """
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farflung.functions.grids import MAX_GRID_DIM
 from farflung.functions.vectors import squared_distance
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import best_partners
 from farflung.operators.isolation import NeighborGrid, isolated_points
+from farflung.operators.neighbors import assign_to_centers
+from farflung.operators.vicinity import linked_groups
 from farflung.plans.blocks import pack, per_block, tiles
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.components import merge_classes, no_classes, with_root
-from farflung.plans.joins import join_lookup
+from farflung.plans.joins import join_lookup, join_side
 
 
 def density_clusters(points: DataFrame, dim: int, radius: float, min_neighbors: int) -> DataFrame:
@@ -26,19 +30,36 @@ def density_clusters(points: DataFrame, dim: int, radius: float, min_neighbors:
     cluster if a chain of neighbouring core points joins them, and the smallest of their ids names it. Any other
     point joins its nearest core neighbour, the smaller id on a tie, or is noise.
     """
-    grid = NeighborGrid(dim, radius)
     sparse = materialize(isolated_points(points, dim, radius, min_neighbors))
-    judged = materialize(join_lookup(grid.filed(points), sparse, ["id"], "left")).df
-    core, others = judged.where("n_neighbors IS NULL"), judged.where("n_neighbors IS NOT NULL")
-    labelled = join_lookup(core, _clusters_of_cells(core, grid), ["cell"], weight="n_points")
-
-    nearest = F.min(F.struct(squared_distance("origin", "vec", dim), "id", "cluster_id"))["cluster_id"]
-    offers = grid.neighbors(labelled, others.where("n_neighbors > 0"))
-    adopted = offers.groupBy(F.col("visitor").alias("id")).agg(nearest.alias("cluster_id"))
+    judged = materialize(join_lookup(points.select("id", "vec"), sparse, ["id"], "left")).df
+    core, others = judged.where("n_neighbors IS NULL").drop("n_neighbors"), judged.where("n_neighbors IS NOT NULL")
+    hopeful = others.where("n_neighbors > 0").drop("n_neighbors")
+    if dim > MAX_GRID_DIM:
+        labelled, adopted = _around_pivots(core, hopeful, radius)
+    else:
+        labelled, adopted = _on_grid(core, hopeful, NeighborGrid(dim, radius))
     rest = others.join(adopted.hint("merge"), "id", "left").selectExpr("id", "vec", "false AS is_core", "cluster_id")
     return labelled.selectExpr("id", "vec", "true AS is_core", "cluster_id").union(rest)
 
 
+def _on_grid(core: DataFrame, others: DataFrame, grid: NeighborGrid) -> tuple[DataFrame, DataFrame]:
+    """The core points with their ``cluster_id``, and ``id, cluster_id`` of the others that have a core neighbour."""
+    filed = grid.filed(core)
+    labelled = join_lookup(filed, _clusters_of_cells(filed, grid), ["cell"], weight="n_points")
+    nearest = F.min(F.struct(squared_distance("origin", "vec", grid.dim), "id", "cluster_id"))["cluster_id"]
+    offers = grid.neighbors(labelled, grid.filed(others))
+    return labelled, offers.groupBy(F.col("visitor").alias("id")).agg(nearest.alias("cluster_id"))
+
+
+def _around_pivots(core: DataFrame, others: DataFrame, radius: float) -> tuple[DataFrame, DataFrame]:
+    """What :func:`_on_grid` gives, in any number of dimensions."""
+    clusters = materialize(linked_groups(core, radius).toDF("center_id", "cluster_id"))
+    nearest = assign_to_centers(others, core).select("id", "center_id", "squared")
+    adopted = join_lookup(materialize(nearest).df.where(F.col("squared") <= radius * radius), clusters, ["center_id"])
+    labelled = core.join(join_side(clusters), F.col("id") == F.col("center_id"))
+    return labelled, adopted.select("id", "cluster_id")
+
+
 def _clusters_of_cells(core: DataFrame, grid: NeighborGrid) -> Materialized:
     """``cell, n_points, cluster_id`` for the cells that have core points. A cell's ``node`` is its smallest id."""
     axes = [F.col("vec")[axis] for axis in range(grid.dim)]

@@ -7,8 +7,9 @@ from itertools import product
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.grids import cell_of, cells_around, require_grid_dim
+from farflung.functions.grids import MAX_GRID_DIM, cell_of, cells_around, require_grid_dim
 from farflung.functions.vectors import squared_distance
+from farflung.operators.vicinity import neighbor_counts
 from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_lookup
 from farflung.settings import require_positive
@@ -56,14 +57,23 @@ class NeighborGrid:
 def isolated_points(points: DataFrame, dim: int, radius: float, min_neighbors: int) -> DataFrame:
     """``id, n_neighbors`` of the points with fewer than ``min_neighbors`` others within ``radius``, copies included.
 
-    Cells are so small that all points of one are neighbours, so counting settles every full cell. A point of a sparse
-    cell visits the cells within its reach. A cell thus has a bounded number of visitors, who travel to its points,
-    and the work is linear however many points share a cell or a position.
+    In a few dimensions they are found on a grid, and in more through cells around pivots.
     """
     require_positive(min_neighbors=min_neighbors)
-    grid = NeighborGrid(dim, radius)
+    if dim > MAX_GRID_DIM:
+        counts = neighbor_counts(points, radius)
+    else:
+        counts = _counts_in_sparse_cells(points, NeighborGrid(dim, radius), min_neighbors)
+    return counts.where(F.col("n_neighbors") < min_neighbors).selectExpr("id", "int(n_neighbors)")
+
+
+def _counts_in_sparse_cells(points: DataFrame, grid: NeighborGrid, min_neighbors: int) -> DataFrame:
+    """All points of a cell are neighbours, so counting settles every full cell.
+
+    A point of a sparse cell visits the cells within its reach. A cell thus has a bounded number of visitors, who
+    travel to its points, and the work is linear however many points share a cell or a position.
+    """
     filed = grid.filed(points)
     sparse = materialize(filed.groupBy("cell").count().where(F.col("count") <= min_neighbors).drop("count"))
     close = grid.neighbors(filed, join_lookup(filed, sparse, ["cell"]))
-    counts = close.groupBy(F.col("visitor").alias("id")).agg((F.count(F.lit(1)) - 1).alias("n_neighbors"))
-    return counts.where(F.col("n_neighbors") < min_neighbors).selectExpr("id", "int(n_neighbors)")
+    return close.groupBy(F.col("visitor").alias("id")).agg((F.count(F.lit(1)) - 1).alias("n_neighbors"))

@@ -1,4 +1,9 @@
-"""Exact counts of the points within a distance, in any number of dimensions."""
+"""The points within a distance of each other, in any number of dimensions: exact counts, and the groups they link.
+
+Copies are merged into weighted positions before any shuffle, and positions are filed under pivots. By the triangle
+inequality a position skips the cells that its ball cannot touch. It is copied only to the rest, where blocks meet
+blocks and no pair becomes a row.
+"""
 
 import math
 
@@ -8,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points, row_slices, to_matrix
-from farflung.kernels.neighbors import weight_within
+from farflung.kernels.neighbors import patches_within, weight_within
 from farflung.kernels.pivots import Cells
 from farflung.operators.points import distinct_positions, extend_to_copies
 from farflung.plans.arrow import arrow_call
 from farflung.plans.blocks import per_block
-from farflung.plans.checkpoints import materialize
+from farflung.plans.checkpoints import Materialized, materialize
+from farflung.plans.components import block_roots, merge_classes, no_classes, with_root
 from farflung.plans.pivots import PivotIndex
 from farflung.settings import Limit
 
@@ -24,17 +30,11 @@ _MIN_CELL_SHARE = 1 / 8
 def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     """``id, n_neighbors``: for every point, how many others lie at most ``radius`` away, copies included.
 
-    Copies are merged into weighted positions before any shuffle, and positions are filed under pivots. By the
-    triangle inequality a position skips the cells that its ball cannot touch and counts those inside it unseen. It
-    is copied only to the rest, where blocks meet blocks and no pair becomes a row.
+    A cell that lies inside a position's ball is counted without a visit.
     """
-    if not 0 <= radius < 1e150:
-        raise ValueError(f"radius must not be negative and must have a finite square, got {radius}")
-    positions = distinct_positions(points)
-    if not positions.rows:
+    positions, index = _filed(points, radius)
+    if index is None:
         return positions.df.selectExpr("id", "weight AS n_neighbors")
-    fullest = math.ceil(positions.rows / (_MIN_CELL_SHARE * Limit.BLOCK_ROWS.of(points)))
-    index = PivotIndex.of(positions, min(math.isqrt(positions.rows), fullest))
     routed = materialize(with_routes(positions.df, index.cells, radius))
 
     def count(members: Points, others: Points, weights: np.ndarray) -> tuple:
@@ -48,12 +48,55 @@ def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
     return extend_to_copies(parts.groupBy("id").agg(F.sum("n").alias("n_neighbors")), positions, points)
 
 
-def with_routes(points: DataFrame, cells: Cells, radius: float) -> DataFrame:
-    """``id, vec``, the weight of the cells ``inside`` each point's ball, and the ``cells`` that its surface may cut."""
+def linked_groups(points: DataFrame, radius: float) -> DataFrame:
+    """``id, group_id``: for every point, the smallest id that it reaches in steps of at most ``radius``.
+
+    Two blocks that meet give a spanning forest, so they send on fewer links than they have points.
+    """
+    positions, index = _filed(points, radius)
+    if index is None:
+        return positions.df.selectExpr("id", "id AS group_id")
+
+    def link(members: Points, others: Points) -> tuple:
+        return spanning_forest(members, others, radius * radius)
+
+    met = index.visit(materialize(with_routes(positions.df, index.cells, radius, visit_inside=True)))
+    forests = met.select(per_block(link, "struct<a: array<long>, b: array<long>>", "members", "others").alias("links"))
+    links = forests.select("links.*").select(F.inline(F.arrays_zip("a", "b")))
+    grouped = with_root(positions.df, merge_classes(no_classes(points.sparkSession), links), "id", "group_id")
+    return extend_to_copies(grouped.select("id", "group_id"), positions, points)
+
+
+def spanning_forest(members: Points, others: Points, limit: float) -> tuple[np.ndarray, np.ndarray]:
+    """Ids, each with the smallest one that it is joined to by pairs of a member and another within a squared limit.
+
+    Within a patch, every point takes its first neighbour of another class until none is left, which at least halves
+    the classes each time. So even where all are neighbours, no more links are listed than there are points.
+    """
+    ids, roots = np.unique(np.concatenate([members.ids, others.ids]), return_inverse=True)
+    places, (left, right) = roots.copy(), np.split(roots, [len(members)])
+    for rows, columns, within in patches_within(members.coords, others.coords, limit):
+        while (within := within & (left[rows, None] != right[columns])).any():
+            asking, asked = np.flatnonzero(within.any(axis=1)), np.flatnonzero(within.any(axis=0))
+            firsts = np.concatenate([asking, within[:, asked].argmax(axis=0)])
+            seconds = np.concatenate([within[asking].argmax(axis=1), asked])
+            hooked, lower = block_roots(left[rows][firsts], right[columns][seconds])
+            renamed = np.arange(len(ids))
+            renamed[hooked] = lower
+            roots[:] = renamed[roots]
+    joined, first = np.unique(places[roots != places], return_index=True)
+    return ids[joined], ids[roots[roots != places][first]]
+
+
+def with_routes(points: DataFrame, cells: Cells, radius: float, visit_inside: bool = False) -> DataFrame:
+    """``id, vec``, the weight of the cells ``inside`` each point's ball, and the ``cells`` that its surface may cut.
+
+    With ``visit_inside``, the cells inside are listed too.
+    """
 
     def route(coords: np.ndarray) -> pa.Array:
         _, at_least, at_most = cells.survey(coords)
-        rows, cut = np.nonzero((at_least <= radius) & (at_most > radius))
+        rows, cut = np.nonzero((at_least <= radius) & ((at_most > radius) | visit_inside))
         offsets = np.searchsorted(rows, np.arange(len(coords) + 1)).astype(np.int32)
         listed = pa.ListArray.from_arrays(offsets, cells.pivots.ids[cut])
         return pa.StructArray.from_arrays([(at_most <= radius) @ cells.weights, listed], ["inside", "cells"])
@@ -64,3 +107,12 @@ def with_routes(points: DataFrame, cells: Cells, radius: float) -> DataFrame:
 
     routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", "vec")
     return points.withColumn("route", routes).select("id", "vec", "route.*")
+
+
+def _filed(points: DataFrame, radius: float) -> tuple[Materialized, PivotIndex | None]:
+    """The weighted positions of the points, and their index unless there are none."""
+    if not 0 <= radius < 1e150:
+        raise ValueError(f"radius must not be negative and must have a finite square, got {radius}")
+    positions = distinct_positions(points)
+    fullest = math.ceil(positions.rows / (_MIN_CELL_SHARE * Limit.BLOCK_ROWS.of(points)))
+    return positions, PivotIndex.of(positions, min(math.isqrt(positions.rows), fullest)) if positions.rows else None

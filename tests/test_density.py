@@ -5,7 +5,8 @@ import math
 import numpy as np
 import pytest
 
-from farflung.operators import density
+from farflung.kernels.arrays import Points
+from farflung.operators import density, vicinity
 from farflung.plans.components import merge_classes, no_classes
 from farflung.queries import clustering
 from farflung.settings import Limit
@@ -42,6 +43,24 @@ def test_cells_that_touch_only_between_their_outermost_points(spark, set_limits,
     assert len(assert_clusters(spark, dict(enumerate(vectors)), 1.0, 3)) == n_clusters
 
 
+def test_spirals_a_pile_and_ties_in_many_dimensions(spark, both_limits):
+    angles = np.sqrt(np.arange(20, 200))
+    spiral = np.column_stack([angles * np.cos(angles), angles * np.sin(angles)])
+    turned = np.vstack([spiral, -spiral]) @ np.linalg.qr(np.random.default_rng(0).normal(size=(10, 2)))[0].T
+    lattice = np.pad(list(shaped_points("grid", 150, 3).values()), [(0, 0), (0, 7)], constant_values=50)
+    vectors = [*turned.tolist(), *lattice.tolist(), *[[-70.0] * 10] * 250]
+    ids = np.random.default_rng(0).permutation(len(vectors)).tolist()
+    assert len(assert_clusters(spark, dict(zip(ids, vectors)), 1.0, 2)) > 4
+
+
+@pytest.mark.parametrize("radius", [0.0, 0.25, 99.0])
+def test_a_forest_joins_what_all_pairs_join_with_fewer_links_than_points(radius):
+    points = shaped_points("cloud", 500, 3)
+    block = Points(np.array(list(points)), np.array(list(points.values())))
+    links = list(zip(*vicinity.spanning_forest(block, block[::-1], radius * radius)))
+    assert sorted(links) == sorted((i, root) for i, _, root in plain.density_clusters(points, radius, 0) if i != root)
+
+
 def test_a_long_chain_of_links_is_joined_without_gathering_it(spark, set_limits):
     set_limits({Limit.BLOCK_BYTES: 200})
     nodes = np.random.default_rng(0).permutation(120).tolist()
