@@ -14,7 +14,7 @@ from farflung.functions.times import utc_date, utc_midnight
 from farflung.incremental.loads import unseen_rows
 from farflung.kernels.arrays import Points
 from farflung.kernels.summaries import extremes, extremes_capacity, grid_sample
-from farflung.operators.coresets import k_center_by_group
+from farflung.operators.coresets import delegate_coreset, k_center_by_group
 from farflung.operators.diameter import farthest_pair
 from farflung.operators.diversity import greedy_diverse
 from farflung.operators.neighbors import assign_to_centers
@@ -90,6 +90,22 @@ def update_diverse_subset(store: Store, rows: DataFrame, k: int, dim: int) -> No
     store.replace("subset", greedy_diverse(summary, k, at_most=capacity))
 
 
+def merge_delegates(store: Store, rows: DataFrame, k: int, buckets: int, dim: int) -> None:
+    """Keep ``subset`` (``pick_no, id, vec, avg_distance``) current from the ``delegates`` of all points seen.
+
+    The delegate coresets of the parts of a table are together one of the whole, in any dimension and any order of
+    arrival, so each merge only appends its own. Every few are reduced to one, which again costs at most four times
+    its radius. Both the state and the number of reductions that a point goes through grow with the log of the merges.
+    """
+
+    def reduced(points: DataFrame) -> DataFrame:
+        return delegate_coreset(materialize(points.dropDuplicates(["id"])).df, k, buckets).select("id", "vec")
+
+    store.append("delegates", reduced(as_points(rows, "point_id", dim)), combine=reduced)
+    kept = materialize(store.read("delegates").dropDuplicates(["id"]))
+    store.replace("subset", greedy_diverse(kept.df, k, at_most=kept.rows))
+
+
 def _merge_summary(store: Store, rows: DataFrame, dim: int, keep: Callable, capacity: int) -> DataFrame:
     def keep_once(part: Points) -> np.ndarray:
         distinct = np.unique(part.ids, return_index=True)[1]

@@ -8,16 +8,17 @@ machine, whatever the group's size, and neither points nor centers are collected
 
 import math
 from collections.abc import Sequence
-from dataclasses import replace
+from dataclasses import dataclass, replace
 from itertools import islice
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points, places_in_runs
 from farflung.kernels.distances import best_partners
-from farflung.kernels.selection import Fence, farthest_first, first_centers
+from farflung.kernels.quotas import class_numbers
+from farflung.kernels.selection import Fence, farthest_first, first_centers, first_copies
 from farflung.operators.kcenter import Centers, k_center
 from farflung.operators.partitioning import with_bucket
 from farflung.plans.blocks import at_positions, chosen, pack, per_block
@@ -35,6 +36,21 @@ _COVER = "struct<sizes: array<long>, radii: array<double>>"
 _DELEGATES = "struct<positions: array<int>, center_id: array<long>, squared: array<double>>"
 
 
+@dataclass(frozen=True)
+class Quota:
+    """At most ``limit`` chosen points may share a value of ``column``. Null is a value."""
+
+    column: str
+    limit: int
+
+    def __post_init__(self) -> None:
+        require_positive(limit=self.limit)
+
+    def classes(self, members: str) -> Column:
+        """The values of an array of points, as strings."""
+        return F.col(members)[self.column].cast("array<string>")
+
+
 def k_center_by_group(points: DataFrame, k: int, keys: Sequence[str], at_most: int | None = None) -> DataFrame:
     """``keys, center_rank`` and the other columns of each group's first ``k`` centers, starting at its smallest id.
 
@@ -71,23 +87,29 @@ def clusters_by_group(points: DataFrame, k: int, keys: Sequence[str]) -> DataFra
     return clusters.select(*keys, "center_rank", "center.*", "n_points", "radius")
 
 
-def delegates_by_group(points: DataFrame, k: int, delegates: int, keys: Sequence[str]) -> DataFrame:
+def delegates_by_group(
+    points: DataFrame, k: int, delegates: int, keys: Sequence[str], quota: Quota | None = None
+) -> DataFrame:
     """``keys, center_id`` and the other columns of the ``delegates`` nearest points of each of a group's ``k`` centers.
 
     A point belongs to its nearest center, the earliest on a tie. A center is its own first delegate, and of equally
-    near points the smaller id is kept. Each block of a large group sends on only its own delegates.
+    near points the smaller id is kept. Under a ``quota``, a center passes over the points whose class has filled it.
+    Each block of a large group sends on only its own delegates.
     """
     require_positive(delegates=delegates)
 
-    def nominate(members: Points, centers: Points | None = None) -> tuple:
+    def nominate(members: Points, classes: np.ndarray, centers: Points | None = None) -> tuple:
         centers = centers or members[first_centers(members, k)]
         nearest, gaps = best_partners(members, centers)
         order = np.lexsort((gaps, nearest))
+        if quota:
+            order = order[first_copies(np.column_stack([nearest, class_numbers(classes)])[order], quota.limit)]
         kept = order[places_in_runs(nearest[order]) < delegates]
         return kept.astype(np.int32), centers.ids[nearest[kept]], gaps[kept]
 
     def rows(blocks: DataFrame, *centers: str) -> DataFrame:
-        found = blocks.withColumn("found", per_block(nominate, _DELEGATES, "members", *centers))
+        classes = quota.classes("members") if quota else F.lit(0)
+        found = blocks.withColumn("found", per_block(nominate, _DELEGATES, "members", classes, *centers))
         listed = found.select(*keys, "found.*", at_positions("members", "found.positions").alias("delegate"))
         return listed.select(*keys, F.inline(F.arrays_zip("center_id", "squared", "delegate")))
 
@@ -95,8 +117,10 @@ def delegates_by_group(points: DataFrame, k: int, delegates: int, keys: Sequence
     kept = rows(small)
     if large_centers is not None:
         nominees = rows(join_lookup(large, large_centers, keys), "centers")
-        nearest = top_per_group(nominees, [*keys, "center_id"], ["squared", "delegate.id"], delegates, "place")
-        kept = kept.unionByName(nearest.drop("place"))
+        cluster, order = [*keys, "center_id"], ["squared", "delegate.id"]
+        if quota:
+            nominees = top_per_group(nominees, [*cluster, F.col("delegate")[quota.column]], order, quota.limit, "place")
+        kept = kept.unionByName(top_per_group(nominees, cluster, order, delegates, "place").drop("place"))
     return kept.select(*keys, "center_id", "delegate.*")
 
 
@@ -121,16 +145,20 @@ def delegate_coreset(
     keys: Sequence[str] = (),
     centers: int | None = None,
     seed: int | None = None,
+    quota: Quota | None = None,
 ) -> DataFrame:
     """``keys, bucket, center_id, id, vec``: up to ``k`` delegates of each center of each bucket.
 
     Any ``k`` points can be traded for ``k`` different delegates that lie within twice their bucket's radius r, so the
     best average distance falls by at most 4 r (Ceccarello and others, 2017). The centers alone reach an average of r,
     so the coreset always keeps a fifth of the best. It keeps nearly all with more ``centers`` than the default ``k``.
+
+    Points that keep a ``quota`` can be traded for delegates that keep it too, so the bound of 4 r holds among such
+    subsets (Ceccarello, Pietracaprina and Pucci, 2018). The fifth does not, as the centers may break the quota.
     """
     if centers is not None and centers < k:
         raise ValueError(f"centers must be at least k = {k}, got {centers}")
-    return delegates_by_group(with_bucket(points, buckets, "id", seed), centers or k, k, [*keys, "bucket"])
+    return delegates_by_group(with_bucket(points, buckets, "id", seed), centers or k, k, [*keys, "bucket"], quota)
 
 
 def k_center_of_coreset(points: DataFrame, k: int, buckets: int) -> Centers:

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points
 from farflung.kernels.distances import mean_distance, squared_matrix
+from farflung.kernels.quotas import class_numbers, far_apart_under_quota
 from farflung.kernels.selection import farthest_pairs
-from farflung.operators.coresets import coreset
+from farflung.operators.coresets import Quota, coreset, delegate_coreset
 from farflung.operators.far_pairs import pick_far_pairs
 from farflung.operators.points import describe, to_frame
 from farflung.operators.pruning import outer_blocks
@@ -73,6 +74,32 @@ def select_from_coreset(centers: DataFrame, k: int, buckets: int, keys: Sequence
     return greedy_diverse(ordered, k, keys, at_most=k * buckets).withColumn("id", F.col("_point")).drop("_point")
 
 
+def diverse_under_quota(points: DataFrame, k: int, buckets: int, quota: Quota, centers: int | None = None) -> DataFrame:
+    """``k`` far-apart rows of which only ``quota`` share a class, or as many as it allows, and their ``avg_distance``.
+
+    The points are reduced to their delegates under the quota. If those could exceed a few blocks, they are reduced
+    once more in fewer buckets. Each reduction costs the best average at most four times its radius. Among the rest,
+    swaps reach at least ``1 - 4 / (k + 2)`` of the best (Cevallos, Eisenbrand and Zenklusen, 2017).
+    """
+
+    def pick(members: Points, classes: np.ndarray) -> tuple:
+        positions = far_apart_under_quota(members.coords, class_numbers(classes), k, quota.limit)
+        return positions, mean_distance(members.coords[positions])
+
+    def reduced(rows: DataFrame, n_buckets: int) -> DataFrame:
+        return delegate_coreset(rows, k, n_buckets, centers=centers, quota=quota).select(points.columns)
+
+    delegates, per_bucket = reduced(points, buckets), k * (centers or k)
+    fitting = max(_BLOCKS_IN_ONE_TASK * Limit.BLOCK_ROWS.of(points) // per_bucket, 1)
+    if buckets > fitting:
+        delegates = reduced(materialize(delegates).df, fitting)
+    block = pack(delegates, [], size=fitting * per_bucket, at_most=fitting * per_bucket).df
+    returns = "struct<positions: array<int>, score: double>"
+    found = block.withColumn("found", per_block(pick, returns, "members", quota.classes("members")))
+    picks = F.inline(at_positions("members", "found.positions"))
+    return found.select(picks, F.col("found.score").alias("avg_distance"))
+
+
 def refine_by_swaps(points: DataFrame, k: int, tolerance: float = 0.01, start: Points | None = None) -> DataFrame:
     """``id, vec, avg_distance`` of ``k`` points whose score no single swap raises by more than the share ``tolerance``.
 

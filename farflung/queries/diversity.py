@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.incremental.loads import apply_loads
-from farflung.incremental.points import merge_daily_coresets
+from farflung.incremental.points import merge_daily_coresets, merge_delegates
 from farflung.jobs import delegates
 from farflung.operators import coresets, diversity, kcenter, studies, text_points
 from farflung.plans.checkpoints import scratch_folder
@@ -34,6 +34,20 @@ def delegate_coreset_diversity_job(spark: SparkSession, folder: str) -> DataFram
     return delegates.run(rows, scratch_folder(spark, "delegates"), k=16, buckets=32, dim=FEATURE_DIM).table
 
 
+def diverse_subset_under_quota(spark: SparkSession, folder: str) -> DataFrame:
+    """16 far-apart feature vectors of which no two share a label, null included, picked from a delegate coreset."""
+    points = feature_points(spark, folder, "label")
+    picks = diversity.diverse_under_quota(points, k=16, buckets=32, quota=coresets.Quota("label", 1))
+    return picks.selectExpr("id AS point_id", "label", "avg_distance")
+
+
+def delegate_coreset_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """Twelve far-apart points of the point feed, kept current load by load from the stored delegates alone."""
+    merge = partial(merge_delegates, k=12, buckets=8, dim=MAP_DIM)
+    store = apply_loads(read_table(spark, folder, "point_feed"), scratch_folder(spark, "delegates"), merge)
+    return store.read("subset").selectExpr("pick_no", "id AS point_id", "avg_distance")
+
+
 def greedy_diverse(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven far-apart points of the whole map, without a coreset."""
     picks = diversity.greedy_diverse(map_points(spark, folder), 11)

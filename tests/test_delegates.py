@@ -4,10 +4,12 @@ from itertools import combinations
 
 import pytest
 
+from farflung.incremental.points import merge_delegates
 from farflung.jobs import delegates
 from farflung.operators.coresets import delegate_coreset
 from farflung.operators.diversity import diverse_subset, greedy_diverse
 from farflung.queries import diversity
+from farflung.sources import store as stores
 from farflung.sources.store import Store
 from tests import brute_force as plain
 from tests.helpers import assert_rows, grouped_frame, point_frame, rows_of, shaped_points
@@ -79,5 +81,28 @@ def test_the_report(spark, folder):
     assert score >= 0.9 * diversity.greedy_diverse_features(spark, folder).first().avg_distance
 
 
+def test_merged_delegates_stay_few_and_keep_a_pile_that_arrives_bit_by_bit(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "_FOLDERS_PER_LEVEL", 2)
+    store, seen = Store(spark, str(tmp_path)), {}
+    for load in range(4):
+        cloud = enumerate(shaped_points("cloud", 150, 12, seed=load).values(), 1000 * load + 10)
+        arrived = dict(cloud) | dict.fromkeys([0, load], [1000.0] * 12)
+        seen |= arrived
+        merge_delegates(store, point_frame(spark, arrived).toDF("point_id", "vec"), k=6, buckets=1, dim=12)
+    assert len(store.folders("delegates")) == 1 and store.read("delegates").count() <= 36
+    picks = [row.id for row in store.read("subset").collect()]
+    assert len(set(picks)) == 6 and plain.score(seen, picks) >= 0.99 * plain.score(seen, plain.greedy(seen, 6))
+
+
+def test_the_report_on_loads(spark, folder):
+    rows = plain.table(folder, "point_feed")
+    points, load_of = plain.points_of(rows, 2), {row["point_id"]: row["load_no"] for row in rows}
+    kept = set().union(*(plain.delegates(load, 12, 8) for load in plain.grouped(points, load_of.get).values()))
+    picks = plain.greedy({point_id: points[point_id] for point_id in kept}, 12)
+    assert_rows(diversity.delegate_coreset_incremental_merge(spark, folder), plain.pick_rows(points, picks))
+    assert plain.score(points, picks) >= 0.9 * plain.score(points, plain.greedy(points, 12))
+
+
 def test_no_points_give_no_rows(spark, empty_folder):
+    assert rows_of(diversity.delegate_coreset_incremental_merge(spark, empty_folder)) == []
     assert rows_of(diversity.delegate_coreset_diversity_job(spark, empty_folder)) == []
