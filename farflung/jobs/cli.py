@@ -9,8 +9,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from farflung.incremental.classes import upsert_labels
+from farflung.incremental.index import add_to_index, search_index
 from farflung.incremental.loads import apply_loads
-from farflung.incremental.points import merge_daily_coresets
+from farflung.incremental.points import merge_daily_coresets, merge_delegates
 from farflung.incremental.words import merge_word_counts
 from farflung.jobs import (
     class_count,
@@ -24,11 +25,12 @@ from farflung.jobs import (
     word_stats,
 )
 from farflung.jobs.report import Stopwatch
-from farflung.operators import classes, words
+from farflung.operators import classes, search, words
 from farflung.operators.points import as_points
 from farflung.queries.catalog import all_reports
 from farflung.settings import DEFAULT_SEED
 from farflung.sources import ingest
+from farflung.sources.store import Store
 from farflung.sources.text_files import MalformedLineError
 from farflung.streaming import counts, points
 from farflung.streaming.runner import Feed
@@ -45,7 +47,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
     programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _cluster, _thin, _density, _isolate)
-    for define in (*programs, _ingest, _merge, _stream, _report):
+    for define in (*programs, _ingest, _merge, _search, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
             help=define.__doc__,
@@ -185,10 +187,11 @@ def _ingest(command: argparse.ArgumentParser) -> Callable:
 
 def _merge(command: argparse.ArgumentParser) -> Callable:
     """Merge the loads of a table that have not been applied yet into stored results."""
-    command.add_argument("kind", choices=["word-counts", "labels", "daily-coresets"])
+    command.add_argument("kind", choices=["word-counts", "labels", "daily-coresets", "delegates", "index"])
     command.add_argument("table", help="a Parquet table of documents, records or points, with load_no")
     command.add_argument("target", help=_TARGET_HELP)
-    command.add_argument("--k", type=_positive, default=12, help="number of centers for each date")
+    command.add_argument("--k", type=_positive, default=12, help="number of a date's centers, of picks or of neighbours")
+    command.add_argument("--buckets", type=_positive, default=8, help="number of buckets of a load's delegates")
     command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
 
     def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
@@ -196,6 +199,8 @@ def _merge(command: argparse.ArgumentParser) -> Callable:
             "word-counts": merge_word_counts,
             "labels": upsert_labels,
             "daily-coresets": partial(merge_daily_coresets, k=given.k, dim=given.dim),
+            "delegates": partial(merge_delegates, k=given.k, buckets=given.buckets, dim=given.dim),
+            "index": partial(add_to_index, dim=given.dim, max_neighbors=given.k),
         }[given.kind]
         store = apply_loads(spark.read.parquet(given.table), given.target, merge)
         return [f"Loads applied so far: {store.notes.get('loads', [])}"]
@@ -203,6 +208,25 @@ def _merge(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _search(command: argparse.ArgumentParser) -> Callable:
+    """Write the k nearest points of a stored index for each point of a table."""
+    command.add_argument("index", help="folder that 'merge index' has filled")
+    command.add_argument("table", help="a Parquet table with point_id and vec")
+    command.add_argument("output", help="a new folder for the result, as Parquet")
+    command.add_argument("k", type=_positive, help="number of neighbours")
+    command.add_argument("--recall", type=float, default=search.RECALL, help="share of true neighbours; 1 is exact")
+    command.add_argument("--others-only", action="store_true", help="skip the stored point that has a query's id")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        queries = as_points(spark.read.parquet(given.table), "point_id", given.dim)
+        found = search_index(Store(spark, given.index), queries, given.k, given.recall, given.others_only)
+        found.withColumnRenamed("id", "point_id").write.parquet(given.output)
+        return _stored(spark.read.parquet(given.output), given.output)
+
+    return run
+
+
 def _stream(command: argparse.ArgumentParser) -> Callable:
     """Keep stored results current from the files that arrive in a folder."""
     feed_options, point_options = argparse.ArgumentParser(add_help=False), argparse.ArgumentParser(add_help=False)

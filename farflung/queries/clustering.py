@@ -103,6 +103,23 @@ def isolated_points_job(spark: SparkSession, folder: str) -> DataFrame:
     return isolation.run(rows, scratch_folder(spark, "isolation"), MAP_DIM, radius=2.0, min_neighbors=10).table
 
 
+def feature_density_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature vector's stored dense region, with its size and diameter. Core ones have ten others within 4."""
+    rows = read_table(spark, folder, "feature_points")
+    return density.run(rows, scratch_folder(spark, "density"), FEATURE_DIM, radius=4.0, min_neighbors=10).table
+
+
+def isolated_features_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature vector as stored, set aside if under ten others lie within 6, and the diameter of the kept ones."""
+    rows = read_table(spark, folder, "feature_points")
+    return isolation.run(rows, scratch_folder(spark, "isolation"), FEATURE_DIM, radius=6.0, min_neighbors=10).table
+
+
+def labels_from_nearest_neighbor(spark: SparkSession, folder: str) -> DataFrame:
+    """A label for every feature vector that lacks one: that of the nearest labelled vector."""
+    return neighbors.nearest_labels(feature_points(spark, folder, "label")).withColumnRenamed("id", "point_id")
+
+
 def cluster_majority_class(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent class, and its share, in the clusters around 48 farthest-first centers."""
     points = feature_points(spark, folder, "label")

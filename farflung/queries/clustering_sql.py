@@ -1,6 +1,6 @@
-"""The reports on given centers in DuckDB's SQL."""
+"""The reports on given centers and on dense regions in DuckDB's SQL."""
 
-from farflung.queries.distances_sql import points_of, squared_sql
+from farflung.queries.distances_sql import pairs_of, points_of, squared_sql
 
 _SITES = f"({points_of('sites', 2)})"
 _FEATURES = f"({points_of('feature_points', 32)})"
@@ -47,3 +47,52 @@ ISOLATED_POINTS = f"""
             FROM kept a, kept b) AS kept_diameter
     FROM counted
 """
+
+_FEATURE_PAIRS = pairs_of(_FEATURES, 32)
+
+NEAREST_LABELS = f"""
+    SELECT p.point_id, neighbor_id, n.label, sqrt(squared) AS dist
+    FROM {_FEATURE_PAIRS} JOIN {_FEATURES} p USING (point_id) JOIN {_FEATURES} n ON neighbor_id = n.point_id
+    WHERE p.label IS NULL AND n.label IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY p.point_id ORDER BY squared, neighbor_id) = 1
+"""
+
+ISOLATED_FEATURES = f"""
+    WITH pairs AS MATERIALIZED {_FEATURE_PAIRS},
+         counted AS MATERIALIZED (SELECT point_id, count(*) - 1 AS n FROM pairs WHERE squared <= 36 GROUP BY point_id)
+    SELECT point_id, n < 10 AS isolated, if(n < 10, n::INT, NULL) AS n_neighbors,
+           (SELECT coalesce(sqrt(max(squared)), 0)
+            FROM pairs JOIN counted a USING (point_id) JOIN counted b ON neighbor_id = b.point_id
+            WHERE a.n >= 10 AND b.n >= 10) AS kept_diameter
+    FROM counted
+"""
+
+
+def _dense_regions(points: str, dim: int, radius: int) -> str:
+    """Clusters of points with ten neighbours or more. The ids of a cluster flood it until the least is left."""
+    members = f"members JOIN {points} USING (point_id)"
+    return f"""
+        WITH RECURSIVE near AS MATERIALIZED (FROM {pairs_of(points, dim)} WHERE squared <= {radius * radius}),
+            core AS MATERIALIZED (SELECT point_id FROM near GROUP BY point_id HAVING count(*) > 10),
+            links AS MATERIALIZED (SELECT point_id, neighbor_id FROM near SEMI JOIN core USING (point_id)),
+            flooded(point_id, cluster_id) USING KEY (point_id) AS (
+                SELECT point_id, point_id FROM core UNION ALL
+                SELECT links.point_id, min(news.cluster_id)
+                FROM links JOIN flooded news ON neighbor_id = news.point_id
+                     JOIN recurring.flooded known ON links.point_id = known.point_id
+                GROUP BY links.point_id HAVING min(news.cluster_id) < min(known.cluster_id)),
+            members AS MATERIALIZED (
+                SELECT near.point_id, arg_min(cluster_id, (squared, neighbor_id)) AS cluster_id
+                FROM near LEFT JOIN flooded ON neighbor_id = flooded.point_id GROUP BY near.point_id),
+            clusters AS (
+                SELECT part AS cluster_id, count(*) FILTER (point_id = neighbor_id) AS cluster_size,
+                       sqrt(max(squared)) AS cluster_diameter
+                FROM {pairs_of(members, dim, "cluster_id")} GROUP BY part)
+        SELECT point_id, point_id IN (FROM core) AS is_core, cluster_id, cluster_size, cluster_diameter
+        FROM members LEFT JOIN clusters USING (cluster_id)
+    """
+
+
+DENSE_MAP_REGIONS = _dense_regions(f"({points_of('map_points', 2)})", 2, radius=1)
+
+DENSE_FEATURE_REGIONS = _dense_regions(_FEATURES, 32, radius=4)

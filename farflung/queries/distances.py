@@ -1,12 +1,18 @@
 """Reports on distances, diameters and neighbours."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from farflung.incremental.index import add_to_index, search_index
+from farflung.incremental.loads import apply_loads
 from farflung.operators import diameter, distance_bounds, neighbors, pairs, sampling, search, studies, vicinity
-from farflung.operators.points import describe_groups
+from farflung.operators.points import as_points, describe_groups
+from farflung.plans.checkpoints import scratch_folder
 from farflung.plans.joins import join_on
 from farflung.queries.inputs import MAP_DIM, SET_KEYS, embeddings, feature_points, hubs, map_points, set_points
+from farflung.sources.tables import read_table
 
 
 def pairwise_distances_within_sets(spark: SparkSession, folder: str) -> DataFrame:
@@ -111,6 +117,14 @@ def embedding_search(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "vec_id")
 
 
+def stored_index_search(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest others of each feed point whose id is divisible by 100, in an index stored load by load."""
+    feed, add = read_table(spark, folder, "point_feed"), partial(add_to_index, dim=MAP_DIM, max_neighbors=10)
+    store = apply_loads(feed, scratch_folder(spark, "index"), add)
+    queries = as_points(feed, "point_id", MAP_DIM).where("id % 100 = 0").dropDuplicates(["id"])
+    return search_index(store, queries, 10, recall=1, others_only=True).withColumnRenamed("id", "point_id")
+
+
 def neighbor_counts_within_distance(spark: SparkSession, folder: str) -> DataFrame:
     """How many other feature vectors lie within 2.5 of each."""
     return vicinity.neighbor_counts(feature_points(spark, folder), 2.5).withColumnRenamed("id", "point_id")

@@ -18,6 +18,17 @@ def squared_sql(a: str, b: str, dim: int | None = None) -> str:
     return "(" + " + ".join(term.format(a=a, b=b, i=i + 1) for i in range(dim)) + ")"
 
 
+def pairs_of(points: str, dim: int, part: str = "0") -> str:
+    """``part, point_id, neighbor_id, squared`` for every two points of a part in both orders, and each with itself."""
+    axes = range(1, dim + 1)
+    columns = f"(SELECT {part} AS part, point_id, {', '.join(f'vec[{i}] AS x{i}' for i in axes)} FROM {points})"
+    squared = " + ".join(f"(a.x{i} - b.x{i}) * (a.x{i} - b.x{i})" for i in axes)
+    return f"""(
+        SELECT a.part, a.point_id, b.point_id AS neighbor_id, {squared} AS squared
+        FROM {columns} a JOIN {columns} b ON {"true" if part == "0" else "a.part = b.part"}
+    )"""
+
+
 _MAP = f"({points_of('map_points', 2)})"
 _SETS = f"({points_of('set_points')})"
 _FEATURES = f"({points_of('feature_points', 32)})"
@@ -79,19 +90,20 @@ FARTHEST_OTHER_POINT = f"""
     USING (point_id, squared) GROUP BY ALL
 """
 
-_FEATURE_COLUMNS = f"(SELECT point_id, {', '.join(f'vec[{i}] AS x{i}' for i in range(1, 33))} FROM {_FEATURES})"
-_FEATURE_PAIRS = f"""(
-    SELECT a.point_id, b.point_id AS neighbor_id,
-           {" + ".join(f"(a.x{i} - b.x{i}) * (a.x{i} - b.x{i})" for i in range(1, 33))} AS squared
-    FROM {_FEATURE_COLUMNS} a, {_FEATURE_COLUMNS} b
-)"""
+_FEATURE_PAIRS = pairs_of(_FEATURES, 32)
 
-TEN_NEAREST_FEATURES = f"""
+_TEN_NEAREST = """
     SELECT point_id, (row_number() OVER (PARTITION BY point_id ORDER BY squared, neighbor_id))::INT AS neighbor_rank,
            neighbor_id, sqrt(squared) AS dist
-    FROM {_FEATURE_PAIRS} WHERE point_id <> neighbor_id QUALIFY neighbor_rank <= 10
+    FROM {pairs} WHERE point_id <> neighbor_id QUALIFY neighbor_rank <= 10
 """
 
+TEN_NEAREST_FEATURES = _TEN_NEAREST.format(pairs=_FEATURE_PAIRS)
+
+_FEED = f"(SELECT DISTINCT point_id, vec FROM ({points_of('point_feed', 2)}))"
+
+TEN_NEAREST_IN_FEED = _TEN_NEAREST.format(pairs=f"(FROM {pairs_of(_FEED, 2)} WHERE point_id % 100 = 0)")
+
 NEIGHBOR_COUNTS = f"""
     SELECT point_id, count(*) - 1 AS n_neighbors FROM {_FEATURE_PAIRS} WHERE squared <= 6.25 GROUP BY point_id
 """

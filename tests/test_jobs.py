@@ -153,6 +153,14 @@ def test_merge(spark, run, tmp_path):
     assert run(f"merge word-counts {tmp_path}/table {tmp_path}/out") == ["Loads applied so far: [1, 3]"]
 
 
+def test_merge_into_an_index_and_search_it(spark, run, tmp_path):
+    points = [(1, 1, [0.0]), (1, 2, [5.0]), (2, 3, [6.0])]
+    frame(spark, points, f"load_no int, {POINT_ROWS}").write.parquet(table := f"{tmp_path}/table")
+    assert run(f"merge index {table} {tmp_path}/index --k 1 --dim 1") == ["Loads applied so far: [1, 2]"]
+    run(f"search {tmp_path}/index {table} {tmp_path}/out 1 --others-only --dim 1")
+    assert_rows(spark.read.parquet(f"{tmp_path}/out"), [(1, 1, 2, 5.0), (2, 1, 3, 1.0), (3, 1, 2, 1.0)])
+
+
 @pytest.mark.parametrize(("command", "rows"), [("k-center {0} {1} 1 --dim 1", 1), ("assign {0} {1} {0} --dim 1", 2)])
 def test_stream(spark, run, tmp_path, command, rows):
     points = frame(spark, [(1, 1, [0.0]), (2, 2, [5.0])], f"id bigint, {POINT_ROWS}")

@@ -11,6 +11,8 @@ from farflung.queries import (
     clustering_sql,
     distances,
     distances_sql,
+    diversity,
+    diversity_sql,
     words,
     words_sql,
 )
@@ -51,12 +53,19 @@ STATEMENTS = {
     distances.nearest_other_point: distances_sql.NEAREST_OTHER_POINT,
     distances.farthest_partner_per_point: distances_sql.FARTHEST_OTHER_POINT,
     distances.exact_nearest_neighbors: distances_sql.TEN_NEAREST_FEATURES,
+    distances.stored_index_search: distances_sql.TEN_NEAREST_IN_FEED,
     distances.neighbor_counts_within_distance: distances_sql.NEIGHBOR_COUNTS,
     clustering.assign_to_centers: clustering_sql.NEAREST_SITE,
     clustering.worst_served_points: clustering_sql.WORST_SERVED_POINTS,
     clustering.site_cluster_summary: clustering_sql.SITE_CLUSTER_SUMMARY,
     clustering.isolated_points_job: clustering_sql.ISOLATED_POINTS,
     clustering.nearest_center_classifier: clustering_sql.NEAREST_CLASS_MEAN,
+    clustering.isolated_features_job: clustering_sql.ISOLATED_FEATURES,
+    clustering.density_clusters_job: clustering_sql.DENSE_MAP_REGIONS,
+    clustering.feature_density_clusters_job: clustering_sql.DENSE_FEATURE_REGIONS,
+    clustering.labels_from_nearest_neighbor: clustering_sql.NEAREST_LABELS,
+    diversity.greedy_diverse_features: diversity_sql.GREEDY_DIVERSE_FEATURES,
+    diversity.delegate_coreset_diversity_job: diversity_sql.DELEGATES_AND_PICKS,
 }
 
 
