@@ -19,7 +19,7 @@ from farflung.llm.decontamination import drop_contaminated
 from farflung.llm.frames import spread_if_small
 from farflung.llm.mixing import mix_sources
 from farflung.llm.near_dedup import drop_near_duplicates
-from farflung.llm.pii import bootstrap_tagger, redact_pii
+from farflung.llm.pii import bootstrap_tagger
 from farflung.llm.quality import RULES, STOP_WORDS, Rule, keep_quality
 from farflung.llm.queries import read_table
 from farflung.llm.redaction import redact_secrets
@@ -59,7 +59,7 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace personal data and credentials by placeholders and adjust ``n_chars``. Every row and null stays."""
     length = F.coalesce(F.length("text"), F.lit(0))
-    redacted = redact_pii(redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length)), bootstrap_tagger(docs))
+    redacted = redact_secrets(docs.withColumn("n_chars", F.col("n_chars") - length), tagger=bootstrap_tagger(docs))
     return redacted.withColumn("n_chars", F.col("n_chars") + length)
 
 

@@ -12,6 +12,7 @@ import random
 import re
 from collections.abc import Sequence
 from functools import partial
+from itertools import chain
 from typing import NamedTuple
 
 import numpy as np
@@ -27,7 +28,6 @@ from farflung.llm.pii_candidates import Lexicon, candidates, learn_lexicon
 from farflung.llm.pii_examples import cue_pattern, surrogate_examples
 from farflung.llm.pii_features import LINK_KINDS, NO_LINK, chain_links, features, read
 from farflung.llm.pii_patterns import HINT, PATTERN_KINDS, Span, pattern_spans
-from farflung.llm.redaction import with_placeholders
 from farflung.llm.tokens import Words, combine, ranges, run_starts
 from farflung.settings import DEFAULT_SEED
 
@@ -141,6 +141,21 @@ def redact_pii(docs: DataFrame, tagger: Tagger) -> DataFrame:
     return docs.withColumn("text", F.coalesce(call_on_texts(partial(_redacted, tagger), "string", "text"), "text"))
 
 
+def with_placeholders(texts: pa.Array, *found: Sequence[list[Span]]) -> pa.StringArray:
+    """Each text with its spans of all ``found`` replaced by their kinds, or null if it has none."""
+
+    def replace(text: str, spans: list[Span]) -> str:
+        pieces, done = [], 0
+        for start, end, kind in sorted(spans, key=lambda span: span.start):
+            if start >= done:
+                pieces += [text[done:start], f"[{kind.upper()}]"]
+            done = max(done, end)
+        return "".join([*pieces, text[done:]])
+
+    merged = ((text, list(chain(*spans))) for text, *spans in zip(texts, *found))
+    return pa.array([replace(text.as_py(), spans) if spans else None for text, spans in merged], pa.string())
+
+
 def tag(tagger: Tagger, texts: pa.Array, piece: int = PIECE_CHARS) -> tuple[list[list[Span]], list[list[Span]]]:
     """For each text its pattern matches, and for each text the spans that the field infers.
 
@@ -188,12 +203,7 @@ def _listed_spans(tagger: Tagger, texts: pa.Array) -> pa.ListArray:
 
 
 def _redacted(tagger: Tagger, texts: pa.Array) -> pa.StringArray:
-    """The texts with placeholders; null where there is nothing to replace."""
-
-    def replace(text: pa.Scalar, matched: list[Span], inferred: list[Span]) -> str | None:
-        return with_placeholders(text.as_py(), matched + inferred) if matched or inferred else None
-
-    return pa.array(map(replace, texts, *tag(tagger, texts)), pa.string())
+    return with_placeholders(texts, *tag(tagger, texts))
 
 
 def _match_patterns(texts: pa.Array) -> list[list[Span]]:

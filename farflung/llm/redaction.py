@@ -1,30 +1,25 @@
 """Placeholders in the place of what must not be trained on."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.llm.frames import call_on_texts, look_up_few
+from farflung.llm.pii import Tagger, tag, with_placeholders
 from farflung.llm.pii_patterns import Span
 from farflung.llm.secret_scan import scan_secrets
 from farflung.plans.checkpoints import checkpointed
 
 
-def with_placeholders(text: str, spans: Iterable[Span]) -> str:
-    """The text with each span replaced by its kind, as in ``[EMAIL]``. Overlapping spans become the first of them."""
-    pieces, done = [], 0
-    for start, end, kind in sorted(spans, key=lambda span: span.start):
-        if start >= done:
-            pieces += [text[done:start], f"[{kind.upper()}]"]
-        done = max(done, end)
-    return "".join([*pieces, text[done:]])
-
-
-def redact_secrets(docs: DataFrame, spared: Sequence[str] = ()) -> DataFrame:
+def redact_secrets(docs: DataFrame, spared: Sequence[str] = (), tagger: Tagger | None = None) -> DataFrame:
     """Replace in ``text`` every finding of ``scan_secrets`` by ``[SECRET]``, but for those of the ``spared`` verdicts.
 
+    With a ``tagger``, personal data is replaced too, as by ``redact_pii``. That takes one Python worker for each task,
+    where one redaction after the other takes two.
+
     A ``source`` is an owner and a ``doc_id`` a repository. Null stays null, repeated rows fare alike, all other
     columns are kept unchanged, and an empty table gives no rows. Only texts with a finding are rewritten.
     """
@@ -34,13 +29,12 @@ def redact_secrets(docs: DataFrame, spared: Sequence[str] = ()) -> DataFrame:
     found = scan_secrets(by_text, repository="repository").select("doc_id", due["start"], due["end"])
     table = checkpointed(found.toDF("digest", "starts", "ends").where("size(starts) > 0").dropDuplicates(["digest"]))
     joined, name = look_up_few(docs, table, "left", digest=digest)
-    affected = F.when(F.col(name).isNotNull(), F.col("text"))
-    redacted = call_on_texts(_redact, "string", affected, f"{name}.starts", f"{name}.ends")
+    needed = F.col("text") if tagger else F.when(F.col(name).isNotNull(), F.col("text"))
+    redacted = call_on_texts(partial(_redact, tagger), "string", needed, f"{name}.starts", f"{name}.ends")
     return joined.withColumn("text", F.coalesce(redacted, "text")).drop(name)
 
 
-def _redact(*columns: pa.Array) -> pa.StringArray:
-    def one(text: str | None, starts: list[int], ends: list[int]) -> str | None:
-        return text and with_placeholders(text, (Span(*span, "secret") for span in zip(starts, ends)))
-
-    return pa.array(map(one, *(column.to_pylist() for column in columns)), pa.string())
+def _redact(tagger: Tagger | None, texts: pa.Array, starts: pa.ListArray, ends: pa.ListArray) -> pa.StringArray:
+    listed = zip(starts.to_pylist(), ends.to_pylist())
+    secrets = [[Span(*span, "secret") for span in zip(firsts or (), lasts or ())] for firsts, lasts in listed]
+    return with_placeholders(texts, secrets, *(tag(tagger, texts) if tagger else ()))

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 
 import corpus_pipeline
-from tests.helpers import frame
+from tests.helpers import frame, plan_of
 from tests.llm.corpora import (
     assert_clashes_survive,
     bag,
@@ -62,7 +62,9 @@ def test_every_stage_takes_effect(spark, tmp_path, monkeypatch):
 def test_each_stage_alone_on_odd_rows(spark, tmp_path, name):
     worded = [row for row in odd_rows() if spaced_words(row[1])]
     docs = with_clashes(documents(spark, odd_rows()), "weight", "position", "kept", "pii", "spans")
-    rows = dicts(dict(corpus_pipeline.STAGES)[name](spark, docs, tables(spark, tmp_path, [])))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, tables(spark, tmp_path, []))
+    assert plan_of(result).count("ArrowEvalPython") <= 1
+    rows = dicts(result)
     assert_clashes_survive(rows)
     assert all(row["n_chars"] == (len(row["text"] or "") or None) and row["pii"] == "pii" for row in rows)
     if name == "source_mixing":
