@@ -190,7 +190,7 @@ def _merge(command: argparse.ArgumentParser) -> Callable:
     command.add_argument("kind", choices=["word-counts", "labels", "daily-coresets", "delegates", "index"])
     command.add_argument("table", help="a Parquet table of documents, records or points, with load_no")
     command.add_argument("target", help=_TARGET_HELP)
-    command.add_argument("--k", type=_positive, default=12, help="number of a date's centers, of picks or of neighbours")
+    command.add_argument("--k", type=_positive, default=12, help="number of a date's centers, picks or neighbours")
     command.add_argument("--buckets", type=_positive, default=8, help="number of buckets of a load's delegates")
     command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
 
