@@ -46,8 +46,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report. Wrong arguments end with a usage message before Spark starts."""
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
-    programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _cluster, _thin, _density, _isolate)
-    for define in (*programs, _ingest, _merge, _search, _stream, _report):
+    programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _cluster, _thin, _space)
+    for define in (*programs, _density, _isolate, _ingest, _merge, _search, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
             help=define.__doc__,
@@ -139,6 +139,20 @@ def _thin(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _space(command: argparse.ArgumentParser) -> Callable:
+    """Store points of a table that lie over a radius apart and cover all within it, and each point's nearest one."""
+    _add_point_tables(command)
+    command.add_argument("radius", type=float, help="distance within which a kept point stands for another")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+    command.add_argument("--seed", type=int, default=DEFAULT_SEED, help="decides which of close points is kept")
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        rows = spark.read.parquet(given.table)
+        return thinning.run_spaced(rows, given.target, given.dim, given.radius, given.seed).lines()
+
+    return run
+
+
 def _density(command: argparse.ArgumentParser) -> Callable:
     """Store the dense regions of a point table, with their sizes and diameters, and each point's membership."""
     _add_point_tables(command)

@@ -1,18 +1,20 @@
-"""Thinning a point table to a share of its points that still covers them all."""
+"""Thinning a point table to a share of its points, or to a least distance between them, so that all stay covered."""
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.jobs.report import Report
+from farflung.operators.independent_sets import radius_net
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import as_points
 from farflung.operators.thinning import thin
 from farflung.plans.checkpoints import materialize, temporary_checkpoints
 from farflung.plans.joins import join_side
+from farflung.settings import DEFAULT_SEED
 from farflung.sources.store import Store
 
 
@@ -24,19 +26,29 @@ def run(rows: DataFrame, target: str, dim: int, share: Fraction) -> Report:
     """
     if not 0 < share <= 1:
         raise ValueError(f"share must be above 0 and at most 1, got {share}")
-    store, points = Store(rows.sparkSession, target), as_points(rows, "point_id", dim)
-    n_points = points.count()
+    n_points = as_points(rows, "point_id", dim).count()
     k = max(math.ceil(n_points * share), 1)
+    return _store(rows, target, dim, lambda points: thin(points, k, dim), f"of at most {k}")
+
+
+def run_spaced(rows: DataFrame, target: str, dim: int, radius: float, seed: int = DEFAULT_SEED) -> Report:
+    """Like :func:`run`, but the data decides how many centers: they lie over ``radius`` apart and cover within it."""
+    return _store(rows, target, dim, lambda points: radius_net(points, radius, seed), f"over {radius} apart")
+
+
+def _store(rows: DataFrame, target: str, dim: int, choose: Callable[[DataFrame], DataFrame], rule: str) -> Report:
+    store, points = Store(rows.sparkSession, target), as_points(rows, "point_id", dim)
     with temporary_checkpoints():
-        chosen = materialize(thin(points, k, dim).selectExpr("id AS point_id"))
+        chosen = materialize(choose(points).selectExpr("id AS point_id"))
         centers = store.replace("centers", rows.join(join_side(chosen), "point_id", "left_semi").select(rows.columns))
         assigned = assign_to_centers(points, as_points(centers, "point_id", dim))
         memberships = store.replace("memberships", assigned.selectExpr("id AS point_id", "center_id", "dist"))
     store.commit()
 
     def lines() -> Iterator[str]:
+        n_points, radius = memberships.agg(F.count("*"), F.max("dist")).first()
         yield f"Points: {n_points}"
-        yield f"Centers: {chosen.rows} of at most {k}"
-        yield f"Radius: {memberships.agg(F.max('dist')).first()[0]}"
+        yield f"Centers: {chosen.rows} {rule}"
+        yield f"Radius: {radius}"
 
     return Report(memberships, lines)

@@ -1,9 +1,12 @@
-"""Nets of one tile for many radii at once. A set of radii is a mask, with the bit i for the i-th smallest."""
+"""Nets of one block, for one radius or many at once. A set of radii is a mask, with the bit i for the i-th smallest."""
 
 import numpy as np
 
-from farflung.kernels.arrays import row_slices
+from farflung.kernels.arrays import Points, row_slices
 from farflung.kernels.distances import squared
+from farflung.kernels.neighbors import patches_within, weight_within
+
+_POINTS_AT_A_TIME = 128
 
 
 def extend_nets(
@@ -29,3 +32,25 @@ def extend_nets(
         uncovered[left] &= ~(taken_for[-1] & covering(squared(coords[left], coords[left[0]])))
         left = left[uncovered[left] > 0]
     return positions, taken_for
+
+
+def first_fit(coords: np.ndarray, limit: float) -> np.ndarray:
+    """The positions of the points that, taken in order, have no earlier taken one within the squared ``limit``."""
+    taken = np.empty(0, np.intp)
+    for top in range(0, len(coords), _POINTS_AT_A_TIME):
+        rows = np.arange(top, min(top + _POINTS_AT_A_TIME, len(coords)))
+        rows = rows[weight_within(coords[rows], coords[taken], np.ones_like(taken), limit) == 0]
+        apart, free = squared(coords[rows, None], coords[rows]) > limit, np.ones(len(rows), bool)
+        for row in range(len(rows)):
+            if free[row]:
+                free[row + 1 :] &= apart[row, row + 1 :]
+        taken = np.append(taken, rows[free])
+    return taken
+
+
+def has_earlier_neighbor(members: Points, others: Points, limit: float) -> np.ndarray:
+    """Which members have another with a smaller id within the squared ``limit``."""
+    found = np.zeros(len(members), bool)
+    for rows, columns, within in patches_within(members.coords, others.coords, limit):
+        found[rows] |= (within & (others.ids[columns] < members.ids[rows, None])).any(axis=1)
+    return found

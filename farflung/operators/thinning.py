@@ -6,7 +6,8 @@ slightly larger one does not, the larger is nearly within twice the best.
 
 Nets are built in parallel. Space is tiled and coloured so that tiles of one colour are too far apart to compete, and
 the 2 ** dim colours choose in turn. Each pass builds the nets of a whole octave of radii. Only their sizes are
-collected, and the number of passes does not depend on k.
+collected, and the number of passes does not depend on k. In more than three dimensions, where tiles have too many
+neighbours, the nets are those of :mod:`farflung.operators.independent_sets`.
 """
 
 import math
@@ -17,9 +18,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.grids import cell_of, cells_around, require_grid_dim
+from farflung.functions.grids import MAX_GRID_DIM, cell_of, cells_around
 from farflung.kernels.arrays import Points
 from farflung.kernels.nets import extend_nets
+from farflung.operators.independent_sets import nested_nets
 from farflung.operators.points import distinct_positions
 from farflung.plans.blocks import at_positions, per_block
 from farflung.plans.checkpoints import materialize
@@ -45,11 +47,12 @@ def thin(points: DataFrame, k: int, dim: int) -> DataFrame:
     No two centers share a position, and they do not depend on the layout of the table. A tile holds at most
     ``64 ** dim`` points however dense it is. The bound holds for radii between about 1e-150 and 1e150.
     """
-    require_positive(k=k)
-    require_grid_dim(dim)
+    require_positive(k=k, dim=dim)
     positions = distinct_positions(points, largest=F.expr("max(greatest(array_max(vec), -array_min(vec)))"))
     if positions.rows <= k:
         return positions.df.select("id", "vec")
+    if dim > MAX_GRID_DIM:
+        return nested_nets(positions.df.select("id", "vec"), k)
     guess = _finest_grid_within(positions.df, dim, k, positions.metrics["largest"])
     nets, sizes, octaves = {}, {}, [guess - 2, guess - 1]
     while octaves:

@@ -109,10 +109,20 @@ def with_routes(points: DataFrame, cells: Cells, radius: float, visit_inside: bo
     return points.withColumn("route", routes).select("id", "vec", "route.*")
 
 
-def _filed(points: DataFrame, radius: float) -> tuple[Materialized, PivotIndex | None]:
-    """The weighted positions of the points, and their index unless there are none."""
+def require_radius(radius: float) -> None:
+    """Refuse a radius that squared distances cannot be compared with."""
     if not 0 <= radius < 1e150:
         raise ValueError(f"radius must not be negative and must have a finite square, got {radius}")
+
+
+def ball_index(positions: Materialized) -> PivotIndex:
+    """One or more positions in as many cells as suit a search within a radius."""
+    fullest = math.ceil(positions.rows / (_MIN_CELL_SHARE * Limit.BLOCK_ROWS.of(positions.df)))
+    return PivotIndex.of(positions, min(math.isqrt(positions.rows), fullest))
+
+
+def _filed(points: DataFrame, radius: float) -> tuple[Materialized, PivotIndex | None]:
+    """The weighted positions of the points, and their index unless there are none."""
+    require_radius(radius)
     positions = distinct_positions(points)
-    fullest = math.ceil(positions.rows / (_MIN_CELL_SHARE * Limit.BLOCK_ROWS.of(points)))
-    return positions, PivotIndex.of(positions, min(math.isqrt(positions.rows), fullest)) if positions.rows else None
+    return positions, ball_index(positions) if positions.rows else None

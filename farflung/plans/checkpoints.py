@@ -94,8 +94,16 @@ def temporary_checkpoints() -> Iterator[None]:
     finally:
         _temporary.reset(outer)
         for stored in written:
-            folder = stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get()
-            files.remove_own(stored.sparkSession, folder)
+            _remove_checkpoint(stored)
+
+
+def release(table: Materialized) -> None:
+    """Remove a checkpoint that the caller got from :func:`materialize` and that nothing will read again."""
+    _remove_checkpoint(table.df)
+
+
+def _remove_checkpoint(stored: DataFrame) -> None:
+    files.remove_own(stored.sparkSession, stored._jdf.queryExecution().logical().rdd().getCheckpointFile().get())
 
 
 def collect_if_small(df: DataFrame) -> pa.Table | None:

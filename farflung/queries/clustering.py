@@ -91,6 +91,18 @@ def k_center_thinning_job(spark: SparkSession, folder: str) -> DataFrame:
     return thinning.run(rows, scratch_folder(spark, "thinning"), MAP_DIM, share=Fraction(1, 100)).table
 
 
+def feature_thinning_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored nearest center of every feature vector, where a twentieth of the vectors at most are centers."""
+    rows = read_table(spark, folder, "feature_points")
+    return thinning.run(rows, scratch_folder(spark, "thinning"), FEATURE_DIM, share=Fraction(1, 20)).table
+
+
+def feature_spacing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored nearest center of every feature vector, where centers lie over 5 apart and cover all within 5."""
+    rows = read_table(spark, folder, "feature_points")
+    return thinning.run_spaced(rows, scratch_folder(spark, "spacing"), FEATURE_DIM, radius=5.0).table
+
+
 def density_clusters_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every map point's stored dense region, with its size and diameter. Core points have ten others within 1 km."""
     rows = read_table(spark, folder, "map_points")

@@ -82,6 +82,7 @@ def test_isolate(spark, run, tmp_path):
     [
         ("delegates {} 4 1 --dim 2", ["Coreset points: 5", "Picks: 4", "Average distance: 6.0"]),
         ("thin {} 2/5", ["Points: 5", "Centers: 2 of at most 2", "Radius: 1.0"]),
+        ("space {} 1.0 --seed 3", ["Points: 5", "Centers: 2 over 1.0 apart", "Radius: 1.0"]),
         ("density {} 1.0 2", ["Clusters: 1", "Core points: 3", "Border points: 0", "Noise: 2"]),
     ],
 )
