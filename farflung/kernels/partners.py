@@ -1,9 +1,26 @@
-"""The few pairs of a tile that taking the farthest remaining pair, again and again, could ever take."""
+"""The far pairs of a tile: each point's farthest partners, and the few pairs that greedy picks could ever take."""
 
 import numpy as np
 
-from farflung.kernels.arrays import Points, places_in_runs
-from farflung.kernels.distances import SLACK, patches, squared
+from farflung.kernels.arrays import Points, places_in_runs, row_slices
+from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
+
+
+def farthest_targets(queries: Points, targets: Points, k: int) -> tuple[np.ndarray, ...]:
+    """The positions of each query and of its ``k`` farthest targets, and their squared distances, farthest first.
+
+    Ties go to the earlier target, and a query skips the target that has its id.
+    """
+    found, depth = [], min(k + 1, len(targets))
+    for rows in row_slices(len(queries), len(targets)):
+        rough = squared_matrix(queries.coords[rows], targets.coords)
+        asking, rivals = np.nonzero(rough >= np.partition(rough, -depth)[:, -depth, None] * (1 - 2 * SLACK))
+        asking += rows.start
+        asking, rivals = np.compress(queries.ids[asking] != targets.ids[rivals], [asking, rivals], axis=1)
+        gaps = squared(queries.coords[asking], targets.coords[rivals])
+        best = np.lexsort((-gaps, asking))[places_in_runs(asking) < k]
+        found.append((asking[best], rivals[best], gaps[best]))
+    return tuple(map(np.concatenate, zip(*found)))
 
 
 def pairs_needed(k: int) -> int:

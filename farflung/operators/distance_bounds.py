@@ -5,7 +5,8 @@ lies between D and sqrt(D * D + u + v). The two are close where the cells are sm
 of points is counted at the one level at which its cells are well separated while their parents are not, or else
 among the leaves (Callahan and Kosaraju, 1995). Each cell has a bounded number of partners.
 
-Points are only aggregated, in built-in functions. What is shuffled is one row for each leaf.
+Points are only aggregated, in built-in functions. What is shuffled is one row for each leaf. In more than three
+dimensions few cells are well separated, and the bounds are those of :mod:`farflung.operators.moment_bounds`.
 """
 
 import math
@@ -18,8 +19,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.functions.grids import require_grid_dim
+from farflung.functions.grids import MAX_GRID_DIM
+from farflung.operators.moment_bounds import bounds_from_moments
 from farflung.plans.checkpoints import materialize
+from farflung.settings import require_positive
 
 _MIN_TOLERANCE = 1e-5
 _ATTEMPTS = 3
@@ -28,15 +31,18 @@ _ATTEMPTS = 3
 _RELATIVE_ROUNDING = 1.3e-7
 _ABSOLUTE_ROUNDING = 2.0**-51
 _DIGITS = 8
+# That widens the ratio of two bounds by less than this.
+_WIDENING = 1e-6
 
 
 def mean_distance_bounds(points: DataFrame, dim: int, tolerance: float = 0.01) -> DataFrame:
     """``n_points, lower_bound, upper_bound``, in one row: the upper is at most ``1 + tolerance`` times the lower.
 
     The bounds hold for every input. They are null without pairs, and 0 if all points share a position. A coarse tree
-    usually meets the tolerance; if it does not, finer ones follow, up to one that provably does.
+    usually meets the tolerance; if it does not, finer ones follow, up to one that provably does. In more than three
+    dimensions the last resort is the exact mean, whose arithmetic is quadratic.
     """
-    require_grid_dim(dim)
+    require_positive(dim=dim)
     if not _MIN_TOLERANCE <= tolerance <= 1:
         raise ValueError(f"tolerance must lie between {_MIN_TOLERANCE} and 1, got {tolerance}")
     # Halves cannot overflow when they are subtracted.
@@ -44,8 +50,13 @@ def mean_distance_bounds(points: DataFrame, dim: int, tolerance: float = 0.01) -
     n, lows, highs = points.agg(F.count("*"), F.array(*map(F.min, halves)), F.array(*map(F.max, halves))).first()
     bounds = [None, None] if n < 2 else [0.0, 0.0]
     if n > 1 and (half_width := max(high - low for low, high in zip(lows, highs))):
-        scaled = points.select(*(((halves[i] - lows[i]) / half_width).alias(f"x{i}") for i in range(dim)))
-        bounds = [2 * bound * half_width for bound in _bounds_in_unit_cube(scaled, n, tolerance)]
+        axes = [((halves[i] - lows[i]) / half_width).alias(f"x{i}") for i in range(dim)]
+        if dim <= MAX_GRID_DIM:
+            in_cube = _bounds_in_unit_cube(points.select(*axes), n, tolerance)
+        else:
+            scaled = points.select("id", F.array(*axes).alias("vec"))
+            in_cube = map(_outwards, bounds_from_moments(scaled, dim, tolerance - _WIDENING), (-1, 1))
+        bounds = [2 * bound * half_width for bound in in_cube]
     lower, upper = (pa.array([bound], pa.float64()) for bound in bounds)
     return points.sparkSession.createDataFrame(pa.table({"n_points": [n], "lower_bound": lower, "upper_bound": upper}))
 

@@ -43,7 +43,7 @@ class PivotIndex:
         decide only how points are grouped: a cell that is too full for one block becomes several.
         """
         require_positive(n_cells=n_cells)
-        pivots = _fit_pivots(points, min(n_cells, math.ceil(_MAX_PIVOT_BYTES * points.rows / points.size)))
+        pivots = fit_pivots(points, min(n_cells, math.ceil(_MAX_PIVOT_BYTES * points.rows / points.size)))
         return PivotIndex.under(pivots, points)
 
     @staticmethod
@@ -82,8 +82,8 @@ def _meet(visitors: DataFrame, blocks: Materialized) -> DataFrame:
     return join_lookup(staying.df, travelling, ["cell"])
 
 
-def _fit_pivots(points: Materialized, count: int) -> Points:
-    """Each pass divides all cells further, each from its own sample in its own task."""
+def fit_pivots(points: Materialized, count: int) -> Points:
+    """About ``count`` pivots. Each pass divides all cells further, each from its own sample in its own task."""
     pivots = None
     for passes_left in reversed(range(max(math.ceil(math.log(count, _FAN_OUT)), 1))):
         wanted = SAMPLE_PER_PIVOT * math.ceil(count / _FAN_OUT**passes_left)

@@ -7,11 +7,30 @@ from pyspark.sql import functions as F
 
 from farflung.incremental.index import add_to_index, search_index
 from farflung.incremental.loads import apply_loads
-from farflung.operators import diameter, distance_bounds, neighbors, pairs, sampling, search, studies, vicinity
+from farflung.operators import (
+    diameter,
+    distance_bounds,
+    far_search,
+    neighbors,
+    pairs,
+    sampling,
+    search,
+    studies,
+    vicinity,
+)
 from farflung.operators.points import as_points, describe_groups
 from farflung.plans.checkpoints import scratch_folder
 from farflung.plans.joins import join_on
-from farflung.queries.inputs import MAP_DIM, SET_KEYS, embeddings, feature_points, hubs, map_points, set_points
+from farflung.queries.inputs import (
+    FEATURE_DIM,
+    MAP_DIM,
+    SET_KEYS,
+    embeddings,
+    feature_points,
+    hubs,
+    map_points,
+    set_points,
+)
 from farflung.sources.tables import read_table
 
 
@@ -52,6 +71,11 @@ def avg_pairwise_distance_bounds(spark: SparkSession, folder: str) -> DataFrame:
     return distance_bounds.mean_distance_bounds(map_points(spark, folder), MAP_DIM, tolerance=0.01)
 
 
+def feature_distance_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Certain bounds, at most 1% apart, on the average distance over all pairs of feature vectors."""
+    return distance_bounds.mean_distance_bounds(feature_points(spark, folder), FEATURE_DIM, tolerance=0.01)
+
+
 def approx_distance_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated percentiles of the distances on the map. The high ones give a diameter that outliers do not decide."""
     return pairs.approx_distance_quantiles(map_points(spark, folder), [1, 10, 25, 50, 75, 90, 99])
@@ -133,3 +157,8 @@ def neighbor_counts_within_distance(spark: SparkSession, folder: str) -> DataFra
 def farthest_partner_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Every map point's farthest other point."""
     return neighbors.farthest_other(map_points(spark, folder)).withColumnRenamed("id", "point_id")
+
+
+def farthest_features_per_point(spark: SparkSession, folder: str) -> DataFrame:
+    """The five farthest others of every feature vector."""
+    return far_search.farthest_others(feature_points(spark, folder), 5).withColumnRenamed("id", "point_id")

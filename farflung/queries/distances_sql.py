@@ -100,6 +100,13 @@ _TEN_NEAREST = """
 
 TEN_NEAREST_FEATURES = _TEN_NEAREST.format(pairs=_FEATURE_PAIRS)
 
+FIVE_FARTHEST_FEATURES = f"""
+    SELECT point_id,
+           (row_number() OVER (PARTITION BY point_id ORDER BY squared DESC, neighbor_id))::INT AS partner_rank,
+           neighbor_id AS partner_id, sqrt(squared) AS dist
+    FROM {_FEATURE_PAIRS} WHERE point_id <> neighbor_id QUALIFY partner_rank <= 5
+"""
+
 _FEED = f"(SELECT DISTINCT point_id, vec FROM ({points_of('point_feed', 2)}))"
 
 TEN_NEAREST_IN_FEED = _TEN_NEAREST.format(pairs=f"(FROM {pairs_of(_FEED, 2)} WHERE point_id % 100 = 0)")

@@ -52,6 +52,7 @@ STATEMENTS = {
     distances.diameter_per_source: distances_sql.DIAMETER_PER_SOURCE,
     distances.nearest_other_point: distances_sql.NEAREST_OTHER_POINT,
     distances.farthest_partner_per_point: distances_sql.FARTHEST_OTHER_POINT,
+    distances.farthest_features_per_point: distances_sql.FIVE_FARTHEST_FEATURES,
     distances.exact_nearest_neighbors: distances_sql.TEN_NEAREST_FEATURES,
     distances.stored_index_search: distances_sql.TEN_NEAREST_IN_FEED,
     distances.neighbor_counts_within_distance: distances_sql.NEIGHBOR_COUNTS,
