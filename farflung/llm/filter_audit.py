@@ -114,6 +114,18 @@ def audit(flags: DataFrame, filters: Mapping[str, str], tallies: Sequence[str] =
     )
 
 
+def cheapest_orders(steps: DataFrame, costs: Mapping[str, int]) -> DataFrame:
+    """``part, filter_order, cost, worst_cost``: of the orders in an :func:`audit`, that with the least work.
+
+    All orders keep the same documents, but a filter sees only what the earlier ones left. ``costs`` gives each
+    filter's work for one document, in any whole unit; one that it lacks is free. A tie goes to the first order by name.
+    """
+    price = sum((F.when(F.col("filter") == name, cost).otherwise(0) for name, cost in costs.items()), F.lit(0))
+    orders = steps.groupBy("part", "filter_order").agg(F.sum(price * F.expr("kept + removed")).alias("cost"))
+    extremes = orders.groupBy("part").agg(F.min(F.struct("cost", "filter_order")).alias("best"), F.max("cost"))
+    return extremes.select("part", "best.filter_order", "best.cost", F.col("max(cost)").alias("worst_cost"))
+
+
 def coalition_removals(flags: DataFrame, filters: Sequence[str], tallies: Sequence[str] = ()) -> DataFrame:
     """For each ``part`` its ``documents``, the ``removals`` of every coalition, and likewise ``<tally>_removals``.
 

@@ -9,14 +9,15 @@ The corpus is read twice, once to count and once to weigh, and no text is shuffl
 each batch in a hash table: counts are summed from its slots, and gains are gathered through them.
 """
 
+import json
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farflung.llm import tokens
@@ -27,6 +28,7 @@ from farflung.plans.arrow import Batches, map_batches
 from farflung.plans.checkpoints import checkpointed
 from farflung.plans.ranking import with_running_totals
 from farflung.settings import DEFAULT_SEED, require_positive
+from farflung.sources import files
 
 # Gains, weights and scores are logarithms in units of one over this.
 SCALE = 1000
@@ -80,6 +82,18 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Feat
     return Importance(features, np.floor(SCALE * np.log(ratios)).astype(np.int64))
 
 
+def write_importance(spark: SparkSession, importance: Importance, file: str) -> None:
+    """Store fitted gains in a new JSON file, so that later loads are weighed alike and need no counting pass."""
+    content = {"features": asdict(importance.features), "gains": importance.gains.tolist()}
+    files.publish_text(spark, file, json.dumps(content))
+
+
+def read_importance(spark: SparkSession, file: str) -> Importance:
+    """The gains that :func:`write_importance` stored."""
+    content = json.loads(files.read_text(spark, file))
+    return Importance(Features(**content["features"]), np.array(content["gains"], np.int64))
+
+
 def count_features(docs: DataFrame, features: Features) -> np.ndarray:
     """The number of features of all texts in each bucket. A task sends on at most one row for each bucket."""
 

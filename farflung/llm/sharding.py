@@ -73,6 +73,24 @@ def write_shards(
     ordered.select(*columns, "shard").write.parquet(folder, partitionBy="shard")
 
 
+def verify_shards(written: DataFrame, manifest: DataFrame) -> DataFrame:
+    """``shard, n_docs, bytes, intact`` for each shard of either table: what it holds, and whether that is as planned.
+
+    ``written`` is what :func:`write_shards` wrote, read back. The manifest must have kept ``doc_id`` and
+    ``text_crc32``, the CRC-32 of the text with null as empty. A row that is lost, repeated, altered or in another shard
+    makes its shard not ``intact``; the order of rows does not. Other columns are ignored. Only sums are shuffled.
+    """
+    _, size = _group_and_size("text")
+    found = written.select("shard", "doc_id", size, F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"))
+    both = found.withColumn("sign", F.lit(1)).union(manifest.select(*found.columns, F.lit(-1)))
+    signed_hash = F.col("sign") * F.xxhash64("doc_id", "size", "text_crc32").cast("decimal(20, 0)")
+    return both.groupBy("shard").agg(
+        F.expr("count_if(sign = 1) AS n_docs"),
+        F.expr("sum(if(sign = 1, size, 0)) AS bytes"),
+        (F.sum(signed_hash) == 0).alias("intact"),
+    )
+
+
 def difference(sizes: Sequence[int], loads: Sequence[int]) -> np.ndarray:
     """The shard of each item, by differencing the items and the ``loads`` that the shards already have.
 

@@ -10,7 +10,7 @@ from itertools import permutations
 import pytest
 
 from farflung.llm import queries, queries_sql
-from farflung.llm.filter_audit import audit, screen, shapley_solution, text_filters
+from farflung.llm.filter_audit import audit, cheapest_orders, screen, shapley_solution, text_filters
 from tests.helpers import frame, plan_of
 from tests.llm.corpora import assert_agrees_with_sql, dicts, documents, odd_rows, spaced_words, with_clashes
 
@@ -98,3 +98,23 @@ def test_an_empty_table_has_no_parts(spark):
 def test_the_report_agrees_with_sql(spark, sample_folder):
     report = queries.filter_interactions(spark, sample_folder)
     assert_agrees_with_sql(report, queries_sql.FILTER_INTERACTIONS, sample_folder)
+
+
+@pytest.mark.parametrize("costs", [{"a": 1, "b": 9, "c": 3, "d": 2}, {"c": 5}, {}])
+def test_the_cheapest_order_is_that_of_running_all_orders(spark, costs):
+    draw, names = random.Random(3), "abcd"
+    rows = [(draw.choice("xy"), *(draw.random() < rate for rate in (0.1, 0.6, 0.3, 0.3))) for _ in range(200)]
+    flags = spark.createDataFrame(rows, "part string, a boolean, b boolean, c boolean, d boolean")
+    steps, expected = audit(flags, dict(zip(names, names))), []
+
+    def work(part: str, order: tuple) -> int:
+        left, total = [dict(zip(names, fails)) for own, *fails in rows if own == part], 0
+        for name in order:
+            left, total = [doc for doc in left if not doc[name]], total + costs.get(name, 0) * len(left)
+        return total
+
+    for part in "xy":
+        (cost, order), *_, (worst, _) = sorted((work(part, order), list(order)) for order in permutations(names))
+        expected.append({"part": part, "filter_order": order, "cost": cost, "worst_cost": worst})
+    assert sorted(dicts(cheapest_orders(steps, costs)), key=lambda row: row["part"]) == expected
+    assert dicts(cheapest_orders(steps.limit(0), costs)) == []

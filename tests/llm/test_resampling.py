@@ -14,7 +14,17 @@ import pytest
 
 from farflung.llm import queries, queries_sql
 from farflung.llm.interning import intern, probe
-from farflung.llm.resampling import Draw, Features, Importance, fit_importance, rank_draw, resample, weigh
+from farflung.llm.resampling import (
+    Draw,
+    Features,
+    Importance,
+    fit_importance,
+    rank_draw,
+    read_importance,
+    resample,
+    weigh,
+    write_importance,
+)
 from tests.helpers import plan_of, rows_of
 from tests.llm.corpora import (
     assert_agrees_with_sql,
@@ -121,3 +131,13 @@ def test_the_report_matches_the_definition(spark, sample_folder):
     report = queries.importance_sample(spark, sample_folder)
     assert Counter(rows_of(report)) == expected
     assert_agrees_with_sql(report, queries_sql.IMPORTANCE_SAMPLE, sample_folder)
+
+
+def test_stored_gains_weigh_a_later_load_alike(spark, tmp_path):
+    corpus, target = documents(spark, [(1, "the cat sat"), (2, "a dog ran")]), documents(spark, [(1, "the cat")])
+    fitted, file = fit_importance(corpus, target, Features(max_words=3, buckets=97)), f"{tmp_path}/gains.json"
+    write_importance(spark, fitted, file)
+    stored, later = read_importance(spark, file), documents(spark, [(3, "the cat ran far"), (4, None)])
+    assert stored.features == fitted.features and rows_of(weigh(later, stored)) == rows_of(weigh(later, fitted))
+    with pytest.raises(FileExistsError):
+        write_importance(spark, fitted, file)

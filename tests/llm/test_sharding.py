@@ -7,9 +7,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from farflung.llm import queries
-from farflung.llm.sharding import difference, shard_manifest, write_shards
+from farflung.llm.sharding import difference, shard_manifest, verify_shards, write_shards
 from tests.llm.corpora import assert_clashes_survive, bag, dicts, documents, odd_rows, with_clashes
 
 
@@ -118,3 +119,24 @@ def test_the_report_places_every_sample_document(spark, sample_folder):
     assert set(bag(rows, "law", "grown_shard")) == {("bytes", None)}
     sizes = [(len((text or "").encode()) + 16) * copies for text, copies in Counter(texts.values()).items()]
     assert checked_loads(rows, 40) == plain_differencing(sizes, 40)
+
+
+def test_written_shards_are_verified_against_their_manifest(spark, tmp_path):
+    docs = documents(spark, [*enumerate([*uneven_texts(30), None, ""]), (None, "twice"), (None, "twice")])
+    manifest = shard_manifest(docs, 5, keep=["doc_id", F.expr("crc32(coalesce(text, '')) AS text_crc32")])
+    write_shards(docs, f"{tmp_path}/shards", 5)
+    written, planned = spark.read.parquet(f"{tmp_path}/shards"), dicts(manifest)
+    home = {row["doc_id"]: row["shard"] for row in planned}
+
+    def damaged(rows) -> set[int]:
+        return {row["shard"] for row in dicts(verify_shards(rows, manifest)) if not row["intact"]}
+
+    for row in dicts(verify_shards(written.selectExpr("*", "0 AS size", "0 AS sign"), manifest)):
+        sizes = [doc["size"] for doc in planned if doc["shard"] == row["shard"]]
+        assert (row["n_docs"], row["bytes"], row["intact"]) == (len(sizes), sum(sizes), True)
+    assert damaged(written.dropna(subset="doc_id")) == {home[None]}
+    assert damaged(written.union(written.where("doc_id = 3"))) == {home[3]}
+    assert damaged(written.withColumn("text", F.expr("if(doc_id = 12, reverse(text), text)"))) == {home[12]}
+    assert damaged(written.withColumn("shard", F.expr("if(doc_id = 4, 9, shard)"))) == {home[4], 9}
+    assert damaged(written.limit(0)) == set(range(5))
+    assert dicts(verify_shards(written.limit(0), manifest.limit(0))) == []
