@@ -14,6 +14,7 @@ from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets, merge_delegates
 from farflung.incremental.words import merge_word_counts
 from farflung.jobs import (
+    certificates,
     class_count,
     clustering,
     delegates,
@@ -26,6 +27,7 @@ from farflung.jobs import (
 )
 from farflung.jobs.report import Stopwatch
 from farflung.operators import classes, search, words
+from farflung.operators.coresets import Quota
 from farflung.operators.points import as_points
 from farflung.queries.catalog import all_reports
 from farflung.settings import DEFAULT_SEED
@@ -46,7 +48,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command and print its report. Wrong arguments end with a usage message before Spark starts."""
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
-    programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _cluster, _thin, _space)
+    programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _certify, _cluster, _thin, _space)
     for define in (*programs, _density, _isolate, _ingest, _merge, _search, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
@@ -115,6 +117,22 @@ def _delegates(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _certify(command: argparse.ArgumentParser) -> Callable:
+    """Store k far-apart points of a table, or of each group, with a bound on the average distance of any other k."""
+    _add_point_tables(command)
+    command.add_argument("k", type=_positive, help="number of points to pick")
+    command.add_argument("--by", nargs="+", default=[], metavar="COLUMN", help="columns that name a point's group")
+    command.add_argument("--classes", metavar="COLUMN", help="column whose values may each fill only a quota of picks")
+    command.add_argument("--quota", type=_positive, default=1, help="number of picks that may share a class")
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        rows, quota = spark.read.parquet(given.table), Quota(given.classes, given.quota) if given.classes else None
+        return certificates.run(rows, given.target, given.k, given.dim, given.by, quota).lines()
+
+    return run
+
+
 def _cluster(command: argparse.ArgumentParser) -> Callable:
     """Store k farthest-first centers and each point's membership, going on from an earlier run."""
     _add_point_tables(command)
