@@ -6,6 +6,7 @@ blocks and no pair becomes a row.
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -88,10 +89,12 @@ def spanning_forest(members: Points, others: Points, limit: float) -> tuple[np.n
     return ids[joined], ids[roots[roots != places][first]]
 
 
-def with_routes(points: DataFrame, cells: Cells, radius: float, visit_inside: bool = False) -> DataFrame:
+def with_routes(
+    points: DataFrame, cells: Cells, radius: float, visit_inside: bool = False, keep: Sequence[str] = ()
+) -> DataFrame:
     """``id, vec``, the weight of the cells ``inside`` each point's ball, and the ``cells`` that its surface may cut.
 
-    With ``visit_inside``, the cells inside are listed too.
+    With ``visit_inside``, the cells inside are listed too. ``keep`` names further columns to carry along.
     """
 
     def route(coords: np.ndarray) -> pa.Array:
@@ -106,7 +109,7 @@ def with_routes(points: DataFrame, cells: Cells, radius: float, visit_inside: bo
         return pa.concat_arrays([route(coords[rows]) for rows in row_slices(len(coords), len(cells.pivots))])
 
     routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", "vec")
-    return points.withColumn("route", routes).select("id", "vec", "route.*")
+    return points.withColumn("route", routes).select("id", "vec", *keep, "route.*")
 
 
 def require_radius(radius: float) -> None:

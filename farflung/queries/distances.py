@@ -10,6 +10,7 @@ from farflung.incremental.loads import apply_loads
 from farflung.operators import (
     diameter,
     distance_bounds,
+    distance_join,
     far_search,
     neighbors,
     pairs,
@@ -154,6 +155,17 @@ def neighbor_counts_within_distance(spark: SparkSession, folder: str) -> DataFra
     return vicinity.neighbor_counts(feature_points(spark, folder), 2.5).withColumnRenamed("id", "point_id")
 
 
+def close_feature_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each two distinct feature vectors within 2 of each other, and each copy beside the first of its kind."""
+    return distance_join.close_pairs(feature_points(spark, folder), 2.0)
+
+
+def feature_range_search(spark: SparkSession, folder: str) -> DataFrame:
+    """All distinct feature vectors within 3 of each one whose id is divisible by 100, with their numbers of copies."""
+    points = feature_points(spark, folder)
+    return distance_join.range_search(points.where("id % 100 = 0"), points, 3.0).withColumnRenamed("id", "point_id")
+
+
 def farthest_partner_per_point(spark: SparkSession, folder: str) -> DataFrame:
     """Every map point's farthest other point."""
     return neighbors.farthest_other(map_points(spark, folder)).withColumnRenamed("id", "point_id")

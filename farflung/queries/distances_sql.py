@@ -115,6 +115,23 @@ NEIGHBOR_COUNTS = f"""
     SELECT point_id, count(*) - 1 AS n_neighbors FROM {_FEATURE_PAIRS} WHERE squared <= 6.25 GROUP BY point_id
 """
 
+_POSITIONS = f"(SELECT min(point_id) AS point_id, vec, count(*) AS copies FROM {_FEATURES} GROUP BY vec)"
+
+CLOSE_FEATURE_PAIRS = f"""
+    SELECT point_id AS id_a, neighbor_id AS id_b, sqrt(squared) AS dist, false AS is_copy
+    FROM {pairs_of(_POSITIONS, 32)} WHERE point_id < neighbor_id AND squared <= 4
+    UNION ALL
+    SELECT a.point_id, b.point_id, 0, true
+    FROM {_POSITIONS} a JOIN {_FEATURES} b ON a.vec = b.vec AND a.point_id < b.point_id
+"""
+
+FEATURES_IN_RANGE = f"""
+    SELECT point_id, neighbor_id, sqrt(squared) AS dist, copies
+    FROM (SELECT a.point_id, b.point_id AS neighbor_id, {squared_sql("a", "b", 32)} AS squared, copies
+          FROM {_FEATURES} a, {_POSITIONS} b WHERE a.point_id % 100 = 0)
+    WHERE squared <= 9
+"""
+
 FARTHEST_EMBEDDINGS = f"""
     SELECT id_a, id_b, sqrt(squared) AS dist
     FROM (SELECT a.vec_id AS id_a, b.vec_id AS id_b, {squared_sql("a", "b", 64)} AS squared
