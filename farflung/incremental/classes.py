@@ -1,5 +1,7 @@
 """Class counts that follow repeated, late and relabelled records."""
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -7,25 +9,30 @@ from farflung.functions.times import utc_date, utc_hour
 from farflung.incremental.loads import unseen_rows
 from farflung.operators.classes import class_count, flag_most_frequent, leading_class, most_frequent_class
 from farflung.plans.checkpoints import materialize
-from farflung.settings import shuffle_partitions
+from farflung.plans.joins import join_lookup
+from farflung.settings import require_positive, shuffle_partitions
 from farflung.sources.buckets import BucketedTable
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
 from farflung.sources.text_files import parse_records
 
+BUCKET_ROWS = 8_000_000
+
 
-def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None) -> None:
+def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None, bucket_rows: int = BUCKET_ROWS) -> None:
     """Upsert ``record_id, label, labeled_at`` into ``labels``, one row a record, and keep ``class_counts`` in step.
 
     The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. The table is
     bucketed by the id and never shuffled: the records travel to their buckets, and only buckets in which a row changes
-    are written again. The counts (``label, n_records``) move by the changed rows alone. The first upsert fixes the
-    number of ``buckets``, by default at the session's shuffle partitions. A bucket is one task's work.
+    are written again. The counts (``label, n_records``) move by the changed rows alone. The first upsert sets the
+    number of ``buckets``, by default at the session's shuffle partitions. A bucket is one task's work, so their number
+    doubles whenever they hold over ``bucket_rows`` records on average.
     """
+    require_positive(bucket_rows=bucket_rows)
     offered = records.where("label IS NOT NULL").selectExpr("bigint(record_id) AS record_id", "label", "labeled_at")
     buckets = shuffle_partitions(records) if buckets is None else buckets
     labels = BucketedTable(store, "labels", offered.schema, "record_id", buckets)
-    with labels.open([number for (number,) in offered.select(labels.bucket).distinct().collect()]) as stored:
+    with labels.open(_buckets_of(labels, offered)) as stored:
         standing = stored.select("record_id", _precedence().alias("standing"))
         met = labels.to_buckets(_latest(offered)).join(standing, "record_id", "left")
         winners = met.where(F.col("standing").isNull() | (_precedence() < F.col("standing")))
@@ -34,8 +41,35 @@ def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None)
     labels.upsert(changes.df.drop("replaced"), changes.metrics["buckets"])
 
     moves = changes.df.selectExpr("stack(2, label, 1L, replaced, -1L) AS (label, n_records)").dropna()
-    totals = moves.unionByName(store.read("class_counts", like=moves)).groupBy("label")
-    store.replace("class_counts", totals.agg(F.sum("n_records").alias("n_records")).where("n_records > 0"))
+    fill = (_move_counts(store, moves).agg(F.sum("n_records")).first()[0] or 0) / (labels.buckets * bucket_rows)
+    if fill > 1:
+        labels.split(2 ** math.ceil(math.log2(fill)))
+
+
+def forget_records(store: Store, records: DataFrame) -> None:
+    """Take the listed ``record_id`` out of ``labels`` and ``class_counts``, writing only their buckets again.
+
+    Unknown, null and repeated ids change nothing. No trace is kept, so a later upsert brings a record back.
+    """
+    labels, ids = _stored_labels(store), records.selectExpr("bigint(record_id) AS record_id").distinct()
+    with labels.open(_buckets_of(labels, ids)) as stored:
+        gone = materialize(labels.to_buckets(ids).join(stored, "record_id"), buckets=F.collect_set(labels.bucket))
+    if gone.rows:
+        labels.delete(gone.df.select("record_id"), gone.metrics["buckets"])
+        _move_counts(store, gone.df.selectExpr("label", "-1L AS n_records"))
+
+
+def with_current_label(store: Store, rows: DataFrame) -> DataFrame:
+    """Set ``current_label`` to the stored label of each row's ``record_id``, or to null if there is none.
+
+    Each id travels once to its bucket, however many rows have it, and buckets that no id falls in are not read.
+    """
+    labels = _stored_labels(store)
+    asked = rows.groupBy(F.expr("bigint(record_id) AS record_id")).agg(F.count("*").alias("_rows_asking"))
+    with labels.open(_buckets_of(labels, asked)) as stored:
+        known = stored.selectExpr("record_id", "label AS current_label")
+        found = materialize(labels.to_buckets(asked).join(known, "record_id", "left"))
+    return join_lookup(rows.drop("current_label"), found, ["record_id"], weight="_rows_asking").drop("_rows_asking")
 
 
 def current_labels(store: Store) -> DataFrame:
@@ -43,6 +77,19 @@ def current_labels(store: Store) -> DataFrame:
     return store.read("labels")
 
 
+def _stored_labels(store: Store) -> BucketedTable:
+    return BucketedTable(store, "labels", current_labels(store).schema, "record_id", 1)
+
+
+def _buckets_of(labels: BucketedTable, records: DataFrame) -> list[int]:
+    return [number for (number,) in records.select(labels.bucket).distinct().collect()]
+
+
+def _move_counts(store: Store, moves: DataFrame) -> DataFrame:
+    totals = moves.unionByName(store.read("class_counts", like=moves)).groupBy("label")
+    return store.replace("class_counts", totals.agg(F.sum("n_records").alias("n_records")).where("n_records > 0"))
+
+
 def _latest(records: DataFrame) -> DataFrame:
     winners = records.groupBy("record_id").agg(F.min(_precedence()).alias("latest"))
     return winners.select("record_id", "latest.label", "latest.labeled_at")

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.incremental.classes import upsert_labels
+from farflung.incremental.classes import upsert_labels, with_current_label
 from farflung.incremental.loads import apply_loads
 from farflung.operators import audits, classes, partitioning
 from farflung.plans.checkpoints import scratch_folder
@@ -42,6 +42,14 @@ def class_count_relabel_upsert(spark: SparkSession, folder: str) -> DataFrame:
     return apply_loads(_records(spark, folder), scratch_folder(spark, "labels"), upsert_labels).read("class_counts")
 
 
+def label_transitions(spark: SparkSession, folder: str) -> DataFrame:
+    """How many delivered rows of each label belong to records that now have each label, looked up in stored buckets."""
+    records = _records(spark, folder)
+    store = apply_loads(records, scratch_folder(spark, "labels"), upsert_labels)
+    compared = with_current_label(store, records.select("record_id", "label"))
+    return compared.groupBy("label", "current_label").count().withColumnRenamed("count", "n_rows")
+
+
 def approx_class_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Class counts estimated from a tenth of the records."""
     return classes.sampled_class_count(_records(spark, folder), 10)

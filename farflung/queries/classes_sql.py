@@ -40,6 +40,15 @@ CURRENT_CLASS_COUNTS = """
     GROUP BY label
 """
 
+LABEL_TRANSITIONS = """
+    SELECT label, current_label, count(*) AS n_rows
+    FROM class_records LEFT JOIN (
+        SELECT record_id, first(label ORDER BY labeled_at DESC NULLS LAST, label) AS current_label
+        FROM class_records WHERE label IS NOT NULL GROUP BY record_id
+    ) USING (record_id)
+    GROUP BY label, current_label
+"""
+
 BUCKET_SKEW = """
     SELECT k, count(*)::INT AS used_buckets, first(bucket ORDER BY n DESC, bucket) AS fullest_bucket,
            max(n) AS max_bucket_size, max(n) * k / sum(n) AS skew

@@ -1,7 +1,7 @@
 """Stored tables whose partitioning lasts: Spark knows it, and joins them without shuffling their rows."""
 
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from farflung.settings import require_positive
+from farflung.sources import files
 from farflung.sources.store import Store
 
 
@@ -16,8 +17,8 @@ class BucketedTable:
     """A table of a store with one row for each ``key``, in Spark's own hash buckets, each a sorted file.
 
     Spark writes and recognises buckets only in tables of its catalog. So the folders are entered there as an external
-    table while they are in use; dropping that entry leaves the files alone. The number of buckets is fixed when the
-    table is first written.
+    table while they are in use; dropping that entry leaves the files alone. The number of buckets is set when the
+    table is first written, and changes only by a :meth:`split`.
     """
 
     def __init__(self, store: Store, name: str, schema: StructType, key: str, buckets: int):
@@ -62,6 +63,29 @@ class BucketedTable:
             merged = both.select(F.coalesce("row", "old_row").alias("row")).select("row.*")
             self.store.replace(self.name, merged, self.bucket, self._save)
 
+    def delete(self, keys: DataFrame, buckets: Sequence[int]) -> None:
+        """Take out the rows with these keys, which all fall in the listed ``buckets``."""
+        with self.open(buckets) as stored:
+            self._rewrite(buckets, stored.join(self.to_buckets(keys), self.key, "left_anti").select(self.schema.names))
+
+    def split(self, factor: int) -> None:
+        """Divide each bucket into ``factor``. A new bucket has all its rows from one old one, so none is shuffled."""
+        require_positive(factor=factor)
+        with self.open() as stored:
+            before = range(self.buckets)
+            self.buckets = self.store.notes["buckets"][self.name] = self.buckets * factor
+            self._rewrite(before, stored)
+
+    def _rewrite(self, buckets: Sequence[int], rows: DataFrame) -> None:
+        """Replace the ``buckets`` by ``rows``. One that is left without a row gets a folder with only a marker."""
+
+        def save(parted: DataFrame, folder: str) -> None:
+            self._save(parted, folder)
+            for emptied in {f"part={number}" for number in buckets} - set(files.list_names(self.store.spark, folder)):
+                files.publish_text(self.store.spark, f"{folder}/{emptied}/_EMPTY", "")
+
+        self.store.replace(self.name, rows, self.bucket, save)
+
     def _save(self, rows: DataFrame, folder: str) -> None:
         with self._catalog_entry() as entry:
             writer = rows.write.partitionBy("part").bucketBy(self.buckets, self.key).sortBy(self.key)
