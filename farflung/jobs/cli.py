@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.incremental.classes import upsert_labels
+from farflung.incremental.classes import forget_records, upsert_labels
 from farflung.incremental.index import add_to_index, search_index
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets, merge_delegates
@@ -26,9 +26,10 @@ from farflung.jobs import (
     word_stats,
 )
 from farflung.jobs.report import Stopwatch
-from farflung.operators import classes, search, words
+from farflung.operators import classes, distance_join, search, words
 from farflung.operators.coresets import Quota
 from farflung.operators.points import as_points
+from farflung.plans.checkpoints import temporary_checkpoints
 from farflung.queries.catalog import all_reports
 from farflung.settings import DEFAULT_SEED
 from farflung.sources import ingest
@@ -49,7 +50,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="farflung", description="Summaries of text, labelled records and points.")
     commands = parser.add_subparsers(dest="command", required=True)
     programs = (_word_stats, _class_count, _diameter, _diversity, _delegates, _certify, _cluster, _thin, _space)
-    for define in (*programs, _density, _isolate, _ingest, _merge, _search, _stream, _report):
+    for define in (*programs, _density, _isolate, _pairs, _ingest, _merge, _forget, _search, _stream, _report):
         command = commands.add_parser(
             define.__name__.strip("_").replace("_", "-"),
             help=define.__doc__,
@@ -199,6 +200,22 @@ def _isolate(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _pairs(command: argparse.ArgumentParser) -> Callable:
+    """Write the pairs of distinct points that lie within a radius, and each copy beside the first of its kind."""
+    command.add_argument("table", help="a Parquet table with point_id and vec")
+    command.add_argument("output", help="a new folder for the result, as Parquet")
+    command.add_argument("radius", type=float, help=_RADIUS_HELP)
+    command.add_argument("--dim", type=_positive, default=2, help=_DIM_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        table = as_points(spark.read.parquet(given.table), "point_id", given.dim)
+        with temporary_checkpoints():
+            distance_join.close_pairs(table, given.radius).write.parquet(given.output)
+        return _stored(spark.read.parquet(given.output), given.output)
+
+    return run
+
+
 def _ingest(command: argparse.ArgumentParser) -> Callable:
     """Load text files into a stored table of numbered lines, with the malformed ones in a quarantine."""
     command.add_argument("kind", choices=["documents", "records", "points"])
@@ -240,6 +257,21 @@ def _merge(command: argparse.ArgumentParser) -> Callable:
     return run
 
 
+def _forget(command: argparse.ArgumentParser) -> Callable:
+    """Take records out of the current labels and the class counts that 'merge labels' has stored."""
+    command.add_argument("table", help="a Parquet table with record_id")
+    command.add_argument("target", help=_TARGET_HELP)
+
+    def run(spark: SparkSession, given: argparse.Namespace) -> Iterable[str]:
+        store = Store(spark, given.target)
+        with temporary_checkpoints():
+            forget_records(store, spark.read.parquet(given.table))
+        store.commit()
+        return _stored(store.read("labels"), given.target)
+
+    return run
+
+
 def _search(command: argparse.ArgumentParser) -> Callable:
     """Write the k nearest points of a stored index for each point of a table."""
     command.add_argument("index", help="folder that 'merge index' has filled")

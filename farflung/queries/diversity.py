@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets, merge_delegates
-from farflung.jobs import delegates
+from farflung.jobs import certificates, delegates
 from farflung.operators import coresets, diversity, kcenter, studies, text_points
+from farflung.operators.certificates import certified_subset
 from farflung.plans.checkpoints import scratch_folder
 from farflung.queries.inputs import FEATURE_DIM, MAP_DIM, SET_KEYS, corpus_docs, feature_points, map_points, set_points
 from farflung.sources.store import Store
@@ -48,6 +49,18 @@ def delegate_coreset_incremental_merge(spark: SparkSession, folder: str) -> Data
     return store.read("subset").selectExpr("pick_no", "id AS point_id", "avg_distance")
 
 
+def certified_diversity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """16 stored far-apart feature vectors, their average distance, and a bound that no other 16 can exceed."""
+    rows = read_table(spark, folder, "feature_points")
+    return certificates.run(rows, scratch_folder(spark, "certificates"), k=16, dim=FEATURE_DIM).table
+
+
+def certified_diversity_per_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Eight far-apart map points of each source, their average distance, and a bound on that of any other eight."""
+    picks = certified_subset(map_points(spark, folder, "source_id"), k=8, keys=["source_id"])
+    return picks.drop("vec").withColumnRenamed("id", "point_id")
+
+
 def greedy_diverse(spark: SparkSession, folder: str) -> DataFrame:
     """Eleven far-apart points of the whole map, without a coreset."""
     picks = diversity.greedy_diverse(map_points(spark, folder), 11)

@@ -40,6 +40,7 @@ STATEMENTS = {
     classes.class_count_lookup: classes_sql.ONE_CLASS_COUNT,
     classes.class_frequency_ranking: classes_sql.CLASS_FREQUENCY_RANKING,
     classes.class_count_relabel_upsert: classes_sql.CURRENT_CLASS_COUNTS,
+    classes.label_transitions: classes_sql.LABEL_TRANSITIONS,
     classes.bucket_skew_sweep: classes_sql.BUCKET_SKEW,
     classes.record_id_audit: classes_sql.RECORD_ID_AUDIT,
     classes.point_file_validation: classes_sql.POINT_FILE_VALIDATION,
@@ -56,6 +57,8 @@ STATEMENTS = {
     distances.exact_nearest_neighbors: distances_sql.TEN_NEAREST_FEATURES,
     distances.stored_index_search: distances_sql.TEN_NEAREST_IN_FEED,
     distances.neighbor_counts_within_distance: distances_sql.NEIGHBOR_COUNTS,
+    distances.close_feature_pairs: distances_sql.CLOSE_FEATURE_PAIRS,
+    distances.feature_range_search: distances_sql.FEATURES_IN_RANGE,
     clustering.assign_to_centers: clustering_sql.NEAREST_SITE,
     clustering.worst_served_points: clustering_sql.WORST_SERVED_POINTS,
     clustering.site_cluster_summary: clustering_sql.SITE_CLUSTER_SUMMARY,
