@@ -6,6 +6,7 @@ with the largest spread are combined again and again, the fullest subset of one
 Groups are differenced in bounded blocks, and in waves, so that the heaviest come first as they would on one machine.
 Each block of a wave takes its share of what the earlier waves left uneven as one more partial partition. One block
 is held back for the end, where it evens out what the others left. Only the loads of the shards are collected.
+A later load of documents starts from the shards as they stand, in the same way.
 """
 
 import heapq
@@ -38,6 +39,7 @@ def shard_manifest(
     group: Column | str = "text",
     keep: Sequence[Column | str] = ("doc_id",),
     block_groups: int = BLOCK_GROUPS,
+    earlier: DataFrame | None = None,
 ) -> DataFrame:
     """``keep, size, shard, slot`` for every document. Texts are read once and never shuffled.
 
@@ -48,18 +50,32 @@ def shard_manifest(
     A null or empty text has no bytes, and a null group is a group. Repeated rows get a slot each, null ids come
     first, and an empty table gives no rows. Columns that are not kept are ignored, and a kept one that has the name
     of a result column is replaced. The result depends on ``block_groups``, but not on the layout of the table.
+
+    ``earlier`` may be the manifest of all earlier loads, which must have kept :func:`group_key`. None of its rows
+    moves. Documents of a known group join that group's shard, new groups even out the shards, and slots go on after
+    the earlier ones. There may be more ``shards`` than before, and the new ones then fill up first.
     """
     described = docs.select(*_group_and_size(group), "doc_id", F.struct(*keep).alias("kept"))
     rows = checkpointed(described.withColumn("serial", F.monotonically_increasing_id())).df
-    placed, counts = _with_shards(rows, shards, block_groups)
+    placed, taken, counts = _with_shards(rows, shards, block_groups, earlier)
     numbered, _ = with_running_totals(placed, ["shard", "group", "doc_id", "serial"], place=F.lit(1))
-    slot = F.col("place") - 1 - F.get(F.lit(np.cumsum(counts) - counts), "shard")
+    slot = F.col("place") - 1 - F.get(F.lit(np.cumsum(counts) - counts - taken), "shard")
     added = F.col("kept").withField("size", F.col("size")).withField("shard", F.col("shard")).withField("slot", slot)
     return numbered.select(added.alias("row")).select("row.*")
 
 
+def group_key(group: Column | str = "text") -> Column:
+    """The column that a manifest keeps so that later loads can follow it. Two groups with one key stay together."""
+    return F.xxhash64(group).alias("group_key")
+
+
 def write_shards(
-    docs: DataFrame, folder: str, shards: int, group: Column | str = "text", block_groups: int = BLOCK_GROUPS
+    docs: DataFrame,
+    folder: str,
+    shards: int,
+    group: Column | str = "text",
+    block_groups: int = BLOCK_GROUPS,
+    earlier: DataFrame | None = None,
 ) -> None:
     """Write the documents as Parquet into ``shard=<n>`` under a new folder, as :func:`shard_manifest` places them.
 
@@ -68,7 +84,8 @@ def write_shards(
     """
     rows = docs.select(*_group_and_size(group), "doc_id", F.struct("*").alias("row"))
     order = ["shard", "group", "doc_id"]
-    ordered = _with_shards(rows, shards, block_groups)[0].repartitionByRange(*order).sortWithinPartitions(*order)
+    placed, _, _ = _with_shards(rows, shards, block_groups, earlier)
+    ordered = placed.repartitionByRange(*order).sortWithinPartitions(*order)
     columns = (F.col("row")[name].alias(name) for name in docs.drop("shard").columns)
     ordered.select(*columns, "shard").write.parquet(folder, partitionBy="shard")
 
@@ -123,23 +140,41 @@ def difference(sizes: Sequence[int], loads: Sequence[int]) -> np.ndarray:
 
 
 def _group_and_size(group: Column | str) -> list[Column]:
-    # Two groups with one hash merely stay together.
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + RECORD_OVERHEAD
-    return [F.xxhash64(group).alias("group"), size.alias("size")]
+    return [group_key(group).alias("group"), size.alias("size")]
 
 
-def _with_shards(rows: DataFrame, shards: int, block_groups: int) -> tuple[DataFrame, np.ndarray]:
-    """Rows of ``group, size`` with their ``shard``, and the number of rows in each shard."""
+def _with_shards(
+    rows: DataFrame, shards: int, block_groups: int, earlier: DataFrame | None
+) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """Rows of ``group, size`` with their ``shard``, and the numbers of earlier and of these rows in each shard."""
     require_positive(shards=shards, block_groups=block_groups)
     groups = rows.groupBy("group").agg(F.sum("size").alias("bytes"), F.count("*").alias("members"))
-    totals, placed = np.zeros((shards, 2), np.int64), []
+    before = totals = np.zeros((shards, 2), np.int64)
+    placed = []
+    if earlier is not None:
+        before = _totals(earlier.selectExpr("shard", "size AS bytes", "1 AS members"), shards)
+        homes = earlier.groupBy(F.col("group_key").alias("group")).agg(F.min("shard").alias("shard"))
+        matched = checkpointed(groups.join(homes.hint("merge"), "group", "left")).df
+        placed.append(checkpointed(matched, where="shard IS NOT NULL"))
+        groups, totals = matched.where("shard IS NULL").drop("shard"), before + _totals(placed[-1].df, shards)
     for wave, blocks in _waves(groups, shards, max(block_groups, _MIN_GROUPS_PER_SHARD * shards)):
         placed.append(checkpointed(_differenced(wave, blocks, (totals[:, 0] // blocks).tolist())))
-        for shard, *added in placed[-1].df.groupBy("shard").sum("bytes", "members").collect():
-            totals[shard] += added
+        totals = totals + _totals(placed[-1].df, shards)
     whole = reduce(DataFrame.union, (wave.df for wave in placed))
     lookup = Materialized(whole, sum(wave.rows for wave in placed), sum(wave.size for wave in placed), {})
-    return join_lookup(rows, lookup, ["group"], weight="members").drop("bytes", "members"), totals[:, 1]
+    joined = join_lookup(rows, lookup, ["group"], weight="members").drop("bytes", "members")
+    return joined, before[:, 1], (totals - before)[:, 1]
+
+
+def _totals(placed: DataFrame, shards: int) -> np.ndarray:
+    """The summed ``bytes`` and ``members`` of each shard."""
+    totals = np.zeros((shards, 2), np.int64)
+    for shard, *sums in placed.groupBy("shard").sum("bytes", "members").collect():
+        if shard not in range(shards):
+            raise ValueError(f"an earlier load used the shard {shard}, which is not among these {shards}")
+        totals[shard] = sums
+    return totals
 
 
 def _waves(groups: DataFrame, shards: int, block_groups: int) -> Iterator[tuple[DataFrame, int]]:

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farflung.llm import queries
-from farflung.llm.sharding import difference, shard_manifest, verify_shards, write_shards
+from farflung.llm.sharding import difference, group_key, shard_manifest, verify_shards, write_shards
 from tests.llm.corpora import assert_clashes_survive, bag, dicts, documents, odd_rows, with_clashes
 
 
@@ -140,3 +140,26 @@ def test_written_shards_are_verified_against_their_manifest(spark, tmp_path):
     assert damaged(written.withColumn("shard", F.expr("if(doc_id = 4, 9, shard)"))) == {home[4], 9}
     assert damaged(written.limit(0)) == set(range(5))
     assert dicts(verify_shards(written.limit(0), manifest.limit(0))) == []
+
+
+def test_a_later_load_joins_known_groups_and_fills_new_shards(spark, tmp_path):
+    texts, keep = uneven_texts(1500), ["doc_id", "text", group_key()]
+    first = shard_manifest(documents(spark, enumerate([*texts[:400], None])), 3, keep=keep)
+    load = documents(spark, enumerate([*texts[300:], *[texts[0]] * 100, None, ""], 1000))
+    second = dicts(shard_manifest(load, 5, keep=keep, block_groups=400, earlier=first))
+    loads = checked_loads(dicts(first) + second, 5)
+    assert len(second) == 1302 and loads[-1] - loads[0] <= 25
+
+    write_shards(load, f"{tmp_path}/second", 5, block_groups=400, earlier=first)
+    assert bag(dicts(spark.read.parquet(f"{tmp_path}/second")), "doc_id", "shard") == bag(second, "doc_id", "shard")
+    with pytest.raises(ValueError, match="an earlier load used the shard 2"):
+        shard_manifest(load, 2, earlier=first)
+
+
+def test_a_later_load_may_be_empty_or_all_known_or_follow_an_empty_one(spark):
+    docs, keep = documents(spark, [(1, "a"), (2, "bb"), (None, None)]), ["doc_id", "text", group_key()]
+    first = shard_manifest(docs, 2, keep=keep)
+    rows, again = dicts(first), dicts(shard_manifest(docs, 2, keep=keep, earlier=first))
+    assert checked_loads(rows + again, 2) == [2 * load for load in checked_loads(rows, 2)]
+    assert dicts(shard_manifest(documents(spark, []), 2, earlier=first)) == []
+    assert checked_loads(dicts(shard_manifest(docs, 2, keep=keep, earlier=first.limit(0))), 2) == checked_loads(rows, 2)
