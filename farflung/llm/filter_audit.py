@@ -11,7 +11,7 @@ import json
 import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, permutations
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -126,6 +126,31 @@ def cheapest_orders(steps: DataFrame, costs: Mapping[str, int]) -> DataFrame:
     return extremes.select("part", "best.filter_order", "best.cost", F.col("max(cost)").alias("worst_cost"))
 
 
+def pair_overlaps(flags: DataFrame, filters: Mapping[str, str]) -> DataFrame:
+    """``part, first, second, both, only_both, either`` for each ``part`` and each two ``filters``, as in :func:`audit`.
+
+    The counts are of the documents that fail both filters, both and no third, and at least one of the two. Those in
+    ``only_both`` are no filter's ``unique_fails``, so either filter looks dispensable, but they stay if both go.
+    """
+    if not 2 <= len(filters) <= MAX_FILTERS:
+        raise ValueError(f"between 2 and {MAX_FILTERS} filters can be paired, got {len(filters)}")
+    names, everyone, value = list(filters), (1 << len(filters)) - 1, F.col("removals")
+
+    def overlap(first: int, second: int) -> Column:
+        a, b = 1 << first, 1 << second
+        rest = everyone - a - b
+        return F.struct(
+            F.lit(names[first]).alias("first"),
+            F.lit(names[second]).alias("second"),
+            (value[a] + value[b] - value[a + b]).alias("both"),
+            (value[rest + a] + value[rest + b] - value[everyone] - value[rest]).alias("only_both"),
+            value[a + b].alias("either"),
+        )
+
+    pairs = F.array(*(overlap(*pair) for pair in combinations(range(len(names)), 2)))
+    return coalition_removals(flags, list(filters.values())).select("part", F.inline(pairs))
+
+
 def coalition_removals(flags: DataFrame, filters: Sequence[str], tallies: Sequence[str] = ()) -> DataFrame:
     """For each ``part`` its ``documents``, the ``removals`` of every coalition, and likewise ``<tally>_removals``.
 

@@ -5,13 +5,13 @@ import random
 import re
 from collections import Counter
 from fractions import Fraction
-from itertools import permutations
+from itertools import combinations, permutations
 
 import pytest
 
 from farflung.llm import queries, queries_sql
-from farflung.llm.filter_audit import audit, cheapest_orders, screen, shapley_solution, text_filters
-from tests.helpers import frame, plan_of
+from farflung.llm.filter_audit import audit, cheapest_orders, pair_overlaps, screen, shapley_solution, text_filters
+from tests.helpers import assert_rows, frame, plan_of
 from tests.llm.corpora import assert_agrees_with_sql, dicts, documents, odd_rows, spaced_words, with_clashes
 
 FILTERS = {"A": "short", "B": "repetitive", "C": "shouting", "D": "marked_up", "E": "copy"}
@@ -118,3 +118,19 @@ def test_the_cheapest_order_is_that_of_running_all_orders(spark, costs):
         expected.append({"part": part, "filter_order": order, "cost": cost, "worst_cost": worst})
     assert sorted(dicts(cheapest_orders(steps, costs)), key=lambda row: row["part"]) == expected
     assert dicts(cheapest_orders(steps.limit(0), costs)) == []
+
+
+def test_pair_overlaps_match_counting_every_document(spark):
+    draw, expected = random.Random(3), []
+    rows = [(draw.choice(["de", ""]), "".join(name for name in "ABCD" if draw.random() < 0.4)) for _ in range(300)]
+    flags = frame(spark, rows, "part string, fails string")
+    flags = flags.selectExpr("part", *(f"nullif(contains(fails, '{name}'), false) AS {name}" for name in "ABCD"))
+    for part in ("de", ""):
+        failed = [set(fails) for own_part, fails in rows if own_part == part]
+        for pair in combinations("ABCD", 2):
+            cases = [(fails >= set(pair), fails == set(pair), not fails.isdisjoint(pair)) for fails in failed]
+            expected.append((part, *pair, *map(sum, zip(*cases))))
+    assert_rows(pair_overlaps(flags, {name: name for name in "ABCD"}), expected)
+    assert_rows(pair_overlaps(flags.limit(0), {"A": "A", "B": "B"}), [])
+    with pytest.raises(ValueError, match="can be paired"):
+        pair_overlaps(flags, {"A": "A"})
