@@ -82,6 +82,16 @@ def fit_importance(docs: DataFrame, target: DataFrame, features: Features = Feat
     return Importance(features, np.floor(SCALE * np.log(ratios)).astype(np.int64))
 
 
+def divergence(docs: DataFrame, target: DataFrame, features: Features = Features()) -> float:
+    """How badly the features of ``docs`` predict those of ``target``: the Kullback-Leibler divergence, in nats.
+
+    Its fall from a corpus to a draw tells how far resampling has moved towards the target. Tables are counted and
+    smoothed as in :func:`fit_importance`, so it is always finite.
+    """
+    wanted, present = (count_features(table, features) + 1.0 for table in (target, docs))
+    return float(np.average(np.log(wanted * present.sum() / (present * wanted.sum())), weights=wanted))
+
+
 def write_importance(spark: SparkSession, importance: Importance, file: str) -> None:
     """Store fitted gains in a new JSON file, so that later loads are weighed alike and need no counting pass."""
     content = {"features": asdict(importance.features), "gains": importance.gains.tolist()}

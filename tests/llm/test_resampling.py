@@ -18,6 +18,7 @@ from farflung.llm.resampling import (
     Draw,
     Features,
     Importance,
+    divergence,
     fit_importance,
     rank_draw,
     read_importance,
@@ -141,3 +142,19 @@ def test_stored_gains_weigh_a_later_load_alike(spark, tmp_path):
     assert stored.features == fitted.features and rows_of(weigh(later, stored)) == rows_of(weigh(later, fitted))
     with pytest.raises(FileExistsError):
         write_importance(spark, fitted, file)
+
+
+def test_a_draw_diverges_less_from_the_target_than_its_corpus(spark):
+    features, wanted = Features(max_words=1, buckets=200), [prose(80, seed, "zu qua fi") for seed in range(10)]
+    texts = [prose(80, -seed, "zu qua fi") if seed % 5 == 0 else prose(80, seed) for seed in range(50)] + [None, ""]
+    docs, target = documents(spark, enumerate(texts)), documents(spark, enumerate(wanted))
+
+    def shares(table: list) -> list[float]:
+        counts = Counter(bucket for text in table for bucket in plain_buckets(text, features))
+        return [(counts[bucket] + 1) / (counts.total() + 200) for bucket in range(200)]
+
+    before = divergence(docs, target, features)
+    assert before == pytest.approx(sum(t * math.log(t / s) for t, s in zip(shares(wanted), shares(texts))))
+    drawn = resample(docs, fit_importance(docs, target, features), Draw(percent=20))
+    assert divergence(drawn, target, features) < before / 5
+    assert divergence(docs.limit(0), target.limit(0), features) == 0
