@@ -40,15 +40,16 @@ def join_lookup(
 ) -> DataFrame:
     """Inner or left join of many, possibly skewed, ``rows`` to a table that has few rows for each key.
 
-    A lookup that fits the broadcast limit is broadcast whole. Of a larger one only the entries of the heaviest
-    keys are, as many as fit, so that their rows stay where they are; the light keys go through a shuffle.
+    A lookup that fits the broadcast limits is broadcast whole. Its rows are limited as well as its bytes, since a hash
+    table of narrow rows is several times their size. Of a larger lookup only the entries of the heaviest keys are
+    broadcast, as many as fit, so that their rows stay where they are; the light keys go through a shuffle.
     The rows are counted to find the heavy keys, unless the lookup has a column ``weight`` that tells.
     Without keys the lookup has at most one row, which every row receives.
     """
     if not keys:
         entry = rows.withColumn("_entry", lookup.df.select(F.struct("*")).scalar())
         return entry.select(*rows.columns, "_entry.*").where(F.lit(lookup.rows > 0 or how == "left"))
-    if lookup.fits_broadcast:
+    if lookup.fits_broadcast and lookup.rows <= Limit.BROADCAST_ROWS.of(rows):
         return join_on(rows, F.broadcast(lookup.df), keys, how)
     hot = F.broadcast(_hot_keys(rows, lookup, keys, weight))
     hot_entries = F.broadcast(join_on(lookup.df, hot, keys, "left_semi"))
@@ -58,9 +59,10 @@ def join_lookup(
 
 
 def _hot_keys(rows: DataFrame, lookup: Materialized, keys: Sequence[str], weight: str | None) -> DataFrame:
-    """The keys with over an n-th of the weight, where n entries fit the broadcast limit. They are fewer than n."""
-    entry_sizes = lookup.df.groupBy(*keys).agg(F.sum(row_bytes(lookup.df.schema)).alias("_size"))
-    capacity = Limit.BROADCAST_BYTES.of(rows) // entry_sizes.agg(F.max("_size")).first()[0]
+    """The keys with over an n-th of the weight, where n entries fit the broadcast limits. They are fewer than n."""
+    sizes = F.sum(row_bytes(lookup.df.schema)).alias("_size"), F.count("*").alias("_rows")
+    entry_bytes, entry_rows = lookup.df.groupBy(*keys).agg(*sizes).agg(F.max("_size"), F.max("_rows")).first()
+    capacity = min(Limit.BROADCAST_BYTES.of(rows) // entry_bytes, Limit.BROADCAST_ROWS.of(rows) // entry_rows)
     weighed = rows.withColumn("_weight", F.lit(1)) if weight is None else lookup.df.withColumn("_weight", F.col(weight))
     weights = materialize(weighed.groupBy(*keys).agg(F.sum("_weight").alias("_weight")), total=F.sum("_weight"))
     hot = weights.df.where(F.col("_weight") * float(capacity) > (weights.metrics["total"] or 0))

@@ -12,6 +12,7 @@ class Limit(Enum):
     """A session setting and its default."""
 
     BROADCAST_BYTES = ("spark.farflung.broadcastBytes", 64 << 20)
+    BROADCAST_ROWS = ("spark.farflung.broadcastRows", 400_000)
     BLOCK_ROWS = ("spark.farflung.blockRows", 8192)
     BLOCK_BYTES = ("spark.farflung.blockBytes", 4 << 20)
     TIER_ROWS = ("spark.farflung.tierRows", 8_000_000)

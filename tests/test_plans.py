@@ -76,6 +76,15 @@ def test_lookup_join_matches_null_keys_whether_or_not_it_broadcasts(spark, both_
     assert_rows(join_lookup(skewed, lookup, ["key"], how), expected)
 
 
+def test_a_lookup_of_many_narrow_rows_broadcasts_only_its_hot_keys(spark, set_limits, skewed, monkeypatch):
+    values = {None: -1, **{f"key{number}": number for number in range(20)}}
+    lookup, sent, broadcast = materialize(frame(spark, values.items(), "key string, value int")), [], F.broadcast
+    monkeypatch.setattr(F, "broadcast", lambda side: sent.append(side) or broadcast(side))
+    set_limits({Limit.BROADCAST_ROWS: 10})
+    assert_rows(join_lookup(skewed, lookup, ["key"]), [(key, row, values[key]) for key, row in SKEWED])
+    assert lookup.fits_broadcast and {row.key for side in sent for row in side.collect()} == {None}
+
+
 def test_running_totals_carry_over_between_ranges(spark, skewed):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     try:
