@@ -71,7 +71,9 @@ def screen(docs: DataFrame, labels: DataFrame, filters: Column, part: str = "lan
     return flags.fillna(False)
 
 
-def audit(flags: DataFrame, filters: Mapping[str, str], tallies: Sequence[str] = ()) -> DataFrame:
+def audit(
+    flags: DataFrame, filters: Mapping[str, str], tallies: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """One row for each ``part`` of ``flags``, each ``filter_order`` (a list of names) and each ``step`` of it, from 1.
 
     ``filters`` gives each filter's name and the boolean column that is true where a document fails it; null passes.
@@ -84,7 +86,9 @@ def audit(flags: DataFrame, filters: Mapping[str, str], tallies: Sequence[str] =
     - ``<tally>_lost``: removed by it and true in that column of ``tallies``;
     - ``shapley``: the filter's ``removed`` summed over all orders, which is its Shapley value times their number.
 
-    Counts of 0 are listed too. An empty table has no parts and gives no rows.
+    Counts of 0 are listed too. An empty table has no parts and gives no rows. With a ``weight``, an integer column such
+    as the number of words, a document counts that many times, and not at all for null. A filter that removes many
+    short documents may cost a corpus less than one that removes a few long ones.
     """
     if not 1 <= len(filters) <= MAX_FILTERS:
         raise ValueError(f"between 1 and {MAX_FILTERS} filters can be audited, got {len(filters)}")
@@ -98,7 +102,7 @@ def audit(flags: DataFrame, filters: Mapping[str, str], tallies: Sequence[str] =
         return F.aggregate(terms, F.lit(0).cast("long"), lambda total, term: total + term)
 
     over_all_orders = (shapley_solution(len(filters)) * math.factorial(len(filters))).astype(np.int64)
-    values = coalition_removals(flags, list(filters.values()), tallies)
+    values = coalition_removals(flags, list(filters.values()), tallies, weight)
     shared = values.withColumn("shares", F.array(*map(applied, over_all_orders)))
     return shared.select("*", F.inline(F.from_json(F.lit(json.dumps(_steps(list(filters)))), _STEPS))).select(
         "part",
@@ -126,7 +130,7 @@ def cheapest_orders(steps: DataFrame, costs: Mapping[str, int]) -> DataFrame:
     return extremes.select("part", "best.filter_order", "best.cost", F.col("max(cost)").alias("worst_cost"))
 
 
-def pair_overlaps(flags: DataFrame, filters: Mapping[str, str]) -> DataFrame:
+def pair_overlaps(flags: DataFrame, filters: Mapping[str, str], weight: str | None = None) -> DataFrame:
     """``part, first, second, both, only_both, either`` for each ``part`` and each two ``filters``, as in :func:`audit`.
 
     The counts are of the documents that fail both filters, both and no third, and at least one of the two. Those in
@@ -148,16 +152,25 @@ def pair_overlaps(flags: DataFrame, filters: Mapping[str, str]) -> DataFrame:
         )
 
     pairs = F.array(*(overlap(*pair) for pair in combinations(range(len(names)), 2)))
-    return coalition_removals(flags, list(filters.values())).select("part", F.inline(pairs))
+    return coalition_removals(flags, list(filters.values()), weight=weight).select("part", F.inline(pairs))
 
 
-def coalition_removals(flags: DataFrame, filters: Sequence[str], tallies: Sequence[str] = ()) -> DataFrame:
+def coalition_removals(
+    flags: DataFrame, filters: Sequence[str], tallies: Sequence[str] = (), weight: str | None = None
+) -> DataFrame:
     """For each ``part`` its ``documents``, the ``removals`` of every coalition, and likewise ``<tally>_removals``.
 
-    A coalition's place in these lists has the bit i set if the filter i belongs to it.
+    A coalition's place in these lists has the bit i set if the filter i belongs to it. A document counts once, or as
+    often as its ``weight`` says.
     """
+
+    def total(counted: Column) -> Column:
+        if weight is None:
+            return F.count_if(counted)
+        return F.sum(F.coalesce(F.when(counted, F.col(weight).cast("long")), F.lit(0)))
+
     failed = sum(F.when(F.col(name), 1 << bit).otherwise(0) for bit, name in enumerate(filters))
-    counts = {"removals": F.count("*")} | {f"{tally}_removals": F.count_if(tally) for tally in tallies}
+    counts = {"removals": total(F.lit(True))} | {f"{tally}_removals": total(F.col(tally)) for tally in tallies}
     patterns = flags.groupBy("part", failed.alias("failed")).agg(*(count.alias(name) for name, count in counts.items()))
     coalition = F.explode(F.sequence(F.lit(0), F.lit((1 << len(filters)) - 1)))
     caught = (F.sum(F.when(F.expr("failed & coalition != 0"), F.col(name)).otherwise(0)).alias(name) for name in counts)

@@ -134,3 +134,19 @@ def test_pair_overlaps_match_counting_every_document(spark):
     assert_rows(pair_overlaps(flags.limit(0), {"A": "A", "B": "B"}), [])
     with pytest.raises(ValueError, match="can be paired"):
         pair_overlaps(flags, {"A": "A"})
+
+
+def test_a_weight_counts_like_so_many_documents(spark):
+    draw, filters = random.Random(5), {"A": "a", "B": "b", "C": "c"}
+    rows = [(draw.choice("xy"), draw.randrange(16), draw.choice([None, 0, 1, 2, 17])) for _ in range(80)]
+    bits = [f"pattern & {1 << bit} != 0 AS {name}" for bit, name in enumerate(["a", "b", "c", "good"])]
+
+    def flags(listed: list[tuple]):
+        return frame(spark, listed, "part string, pattern int, removals int").selectExpr("part", "removals", *bits)
+
+    weighted, repeated = flags(rows), flags([row for row in rows for _ in range(row[2] or 0)])
+    steps = audit(weighted, filters, ["good"], weight="removals")
+    assert in_order(dicts(steps)) == in_order(dicts(audit(repeated, filters, ["good"])))
+    assert_rows(pair_overlaps(weighted, filters, "removals"), map(tuple, pair_overlaps(repeated, filters).collect()))
+    weightless = dicts(audit(flags([("z", 7, None)]), filters, weight="removals"))
+    assert len(weightless) == 18 and {(row["kept"], row["removed"], row["shapley"]) for row in weightless} == {(0, 0, 0)}
