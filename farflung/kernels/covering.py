@@ -1,4 +1,6 @@
-"""Greedy covers of weighted grid cells (Charikar, Khuller, Mount and Narasimhan, 2001)."""
+"""Greedy covers of weighted points and grid cells (Charikar, Khuller, Mount and Narasimhan, 2001)."""
+
+from bisect import bisect_left
 
 import numpy as np
 
@@ -41,3 +43,24 @@ def cover_by_balls(cells: Points, weights: np.ndarray, side: float, k: int) -> l
         return tuple(picks)
 
     return [list(picks) for picks in sorted(set(map(cover, _BALL_RADII)))]
+
+
+def tightest_cover(matrix: np.ndarray, weights: np.ndarray, k: int, spare: float, stretch: float) -> list[int]:
+    """Up to ``k`` positions from the smallest radius at which a greedy cover leaves at most the weight ``spare``.
+
+    ``matrix`` holds the squared distances between the points. The cover takes the ball with the most weight left and
+    clears ``stretch`` times as far. With a stretch of 3 it succeeds at any radius at which some k of the points do.
+    """
+
+    def cover(gap: float) -> tuple[list[int], float]:
+        near, left, picks = matrix <= gap, weights > 0, []
+        held = near @ weights
+        while len(picks) < k and left.any():
+            picks.append(int(held.argmax()))
+            cleared = left & (matrix[picks[-1]] / stretch**2 <= gap)
+            held -= near[:, cleared] @ weights[cleared]
+            left &= ~cleared
+        return picks, weights[left].sum()
+
+    gaps = np.unique(matrix)
+    return cover(gaps[bisect_left(gaps, True, key=lambda gap: cover(gap)[1] <= spare)])[0]

@@ -62,17 +62,21 @@ def k_center_with_outliers(points: DataFrame, k: int, outliers: int, breadth: fl
     needed = max(rows - outliers, 1)
     tight, safe, bound = _search_grids(points, k, needed, breadth) if rows else (Centers(), Centers(), 0.0)
     for centers in (tight, safe):
-        assigned, cover_radius, n_outliers = _measure(points, centers, rows, outliers)
+        assigned, cover_radius, n_outliers = measure_cover(points, centers, rows, outliers)
         if cover_radius <= bound:
             break
+    return describe_cover(centers, assigned, cover_radius, n_outliers)
 
+
+def describe_cover(centers: Centers, assigned: DataFrame, cover_radius: float, n_outliers: int) -> DataFrame:
+    """The rows of :func:`k_center_with_outliers`, from what :func:`measure_cover` found for these centers."""
     covered = assigned.where(F.col("dist") <= cover_radius).groupBy("center_rank")
     clusters = covered.agg(F.count(F.lit(1)).alias("n_points"), F.max("dist").alias("radius"))
-    report = centers.to_frame(points.sparkSession).drop("gap").join(clusters, "center_rank")
+    report = centers.to_frame(assigned.sparkSession).drop("gap").join(clusters, "center_rank")
     return report.withColumns({"cover_radius": F.lit(cover_radius), "n_outliers": F.lit(n_outliers).cast("long")})
 
 
-def _measure(points: DataFrame, centers: Centers, rows: int, outliers: int) -> tuple[DataFrame, float, int]:
+def measure_cover(points: DataFrame, centers: Centers, rows: int, outliers: int) -> tuple[DataFrame, float, int]:
     """``center_rank, dist`` of every point, the least radius that leaves out no more than allowed, and how many."""
     below_cut = max(0.0, 1 - (outliers + 1) / max(rows, 1) - 2 / _QUANTILE_ACCURACY)
     assigned = materialize(
