@@ -11,7 +11,7 @@ from farflung.operators.classes import class_count, flag_most_frequent, leading_
 from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_lookup
 from farflung.settings import require_positive, shuffle_partitions
-from farflung.sources.buckets import BucketedTable
+from farflung.sources.buckets import BufferedTable
 from farflung.sources.ingest import QUARANTINE
 from farflung.sources.store import Store
 from farflung.sources.text_files import parse_records
@@ -23,25 +23,26 @@ def upsert_labels(store: Store, records: DataFrame, buckets: int | None = None,
     """Upsert ``record_id, label, labeled_at`` into ``labels``, one row a record, and keep ``class_counts`` in step.
 
     The latest label of a record wins; a null time is the earliest, and a tie goes to the smallest label. The table is
-    bucketed by the id and never shuffled: the records travel to their buckets, and only buckets in which a row changes
-    are written again. The counts (``label, n_records``) move by the changed rows alone. The first upsert sets the
+    bucketed by the id and never shuffled: the records travel to their buckets. Changed rows wait in ``recent_labels``
+    until their buckets are worth writing again, so read the table through :func:`current_labels`.
+
+    The counts (``label, n_records``) move by the changed rows alone, and are always current. The first upsert sets the
     number of ``buckets``, by default at the session's shuffle partitions. A bucket is one task's work, so their number
     doubles whenever they hold over ``bucket_rows`` records on average.
     """
     require_positive(bucket_rows=bucket_rows)
     offered = records.where("label IS NOT NULL").selectExpr("bigint(record_id) AS record_id", "label", "labeled_at")
     buckets = shuffle_partitions(records) if buckets is None else buckets
-    labels = BucketedTable(store, "labels", offered.schema, "record_id", buckets)
-    with labels.open(_buckets_of(labels, offered)) as stored:
-        standing = stored.select("record_id", _precedence().alias("standing"))
-        met = labels.to_buckets(_latest(offered)).join(standing, "record_id", "left")
-        winners = met.where(F.col("standing").isNull() | (_precedence() < F.col("standing")))
-        changed = winners.select(*offered.columns, F.col("standing.label").alias("replaced"))
-        changes = materialize(changed, buckets=F.collect_set(labels.bucket))
-    labels.upsert(changes.df.drop("replaced"), changes.metrics["buckets"])
+    labels = BufferedTable(store, "labels", offered.schema, "record_id", buckets)
+    with labels.match(_latest(offered), _buckets_of(labels, offered)) as met:
+        winners = met.where(F.col("stored").isNull() | (_precedence() < _precedence("stored.")))
+        changed = winners.select(*offered.columns, F.col("stored.label").alias("replaced"))
+        changes = materialize(changed, buckets=F.collect_set(labels.settled.bucket))
 
     moves = changes.df.selectExpr("stack(2, label, 1L, replaced, -1L) AS (label, n_records)").dropna()
-    fill = (_move_counts(store, moves).agg(F.sum("n_records")).first()[0] or 0) / (labels.buckets * bucket_rows)
+    n_records = _move_counts(store, moves).agg(F.sum("n_records")).first()[0] or 0
+    labels.upsert(changes.df.drop("replaced"), changes.metrics["buckets"], changes.rows, n_records)
+    fill = n_records / (labels.settled.buckets * bucket_rows)
     if fill > 1:
         labels.split(2 ** math.ceil(math.log2(fill)))
 
@@ -52,8 +53,9 @@ def forget_records(store: Store, records: DataFrame) -> None:
     Unknown, null and repeated ids change nothing. No trace is kept, so a later upsert brings a record back.
     """
     labels, ids = _stored_labels(store), records.selectExpr("bigint(record_id) AS record_id").distinct()
-    with labels.open(_buckets_of(labels, ids)) as stored:
-        gone = materialize(labels.to_buckets(ids).join(stored, "record_id"), buckets=F.collect_set(labels.bucket))
+    with labels.match(ids, _buckets_of(labels, ids)) as met:
+        known = met.where("stored IS NOT NULL").select("stored.*")
+        gone = materialize(known, buckets=F.collect_set(labels.settled.bucket))
     if gone.rows:
         labels.delete(gone.df.select("record_id"), gone.metrics["buckets"])
         _move_counts(store, gone.df.selectExpr("label", "-1L AS n_records"))
@@ -66,23 +68,22 @@ def with_current_label(store: Store, rows: DataFrame) -> DataFrame:
     """
     labels = _stored_labels(store)
     asked = rows.groupBy(F.expr("bigint(record_id) AS record_id")).agg(F.count("*").alias("_rows_asking"))
-    with labels.open(_buckets_of(labels, asked)) as stored:
-        known = stored.selectExpr("record_id", "label AS current_label")
-        found = materialize(labels.to_buckets(asked).join(known, "record_id", "left"))
+    with labels.match(asked, _buckets_of(labels, asked)) as met:
+        found = materialize(met.selectExpr(*asked.columns, "stored.label AS current_label"))
     return join_lookup(rows.drop("current_label"), found, ["record_id"], weight="_rows_asking").drop("_rows_asking")
 
 
 def current_labels(store: Store) -> DataFrame:
     """``record_id, label, labeled_at``: one row for each record upserted so far."""
-    return store.read("labels")
+    return _stored_labels(store).read()
 
 
-def _stored_labels(store: Store) -> BucketedTable:
-    return BucketedTable(store, "labels", current_labels(store).schema, "record_id", 1)
+def _stored_labels(store: Store) -> BufferedTable:
+    return BufferedTable(store, "labels", store.read("labels").schema, "record_id", 1)
 
 
-def _buckets_of(labels: BucketedTable, records: DataFrame) -> list[int]:
-    return [number for (number,) in records.select(labels.bucket).distinct().collect()]
+def _buckets_of(labels: BufferedTable, records: DataFrame) -> list[int]:
+    return [number for (number,) in records.select(labels.settled.bucket).distinct().collect()]
 
 
 def _move_counts(store: Store, moves: DataFrame) -> DataFrame:
@@ -95,9 +96,10 @@ def _latest(records: DataFrame) -> DataFrame:
     return winners.select("record_id", "latest.label", "latest.labeled_at")
 
 
-def _precedence() -> Column:
-    """Sorts the versions of a record with the current one first."""
-    return F.expr("struct(labeled_at IS NULL AS undated, ~unix_micros(labeled_at) AS age, label, labeled_at)")
+def _precedence(prefix: str = "") -> Column:
+    """Sorts the versions of a record, whose columns have this prefix, with the current one first."""
+    label, time = (F.col(prefix + name).alias(name) for name in ("label", "labeled_at"))
+    return F.struct(time.isNull().alias("undated"), F.bitwise_not(F.unix_micros(time)).alias("age"), label, time)
 
 
 def add_record_lines(store: Store, lines: DataFrame) -> None:

@@ -8,7 +8,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from farflung.incremental.classes import forget_records, upsert_labels
+from farflung.incremental.classes import current_labels, forget_records, upsert_labels
 from farflung.incremental.index import add_to_index, search_index
 from farflung.incremental.loads import apply_loads
 from farflung.incremental.points import merge_daily_coresets, merge_delegates
@@ -267,7 +267,7 @@ def _forget(command: argparse.ArgumentParser) -> Callable:
         with temporary_checkpoints():
             forget_records(store, spark.read.parquet(given.table))
         store.commit()
-        return _stored(store.read("labels"), given.target)
+        return _stored(current_labels(store), given.target)
 
     return run
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +12,9 @@ from farflung.settings import require_positive
 from farflung.sources import files
 from farflung.sources.store import Store
 
+# A table of up to this many rows is written again as fast as a buffer would be.
+_UNBUFFERED_ROWS = 10_000
+
 
 class BucketedTable:
     """A table of a store with one row for each ``key``, in Spark's own hash buckets, each a sorted file.
@@ -68,6 +71,11 @@ class BucketedTable:
         with self.open(buckets) as stored:
             self._rewrite(buckets, stored.join(self.to_buckets(keys), self.key, "left_anti").select(self.schema.names))
 
+    def clear(self, buckets: Sequence[int]) -> None:
+        """Take out all rows of the listed ``buckets``."""
+        with self.open([]) as nothing:
+            self._rewrite(buckets, nothing)
+
     def split(self, factor: int) -> None:
         """Divide each bucket into ``factor``. A new bucket has all its rows from one old one, so none is shuffled."""
         require_positive(factor=factor)
@@ -98,3 +106,75 @@ class BucketedTable:
             yield entry
         finally:
             self.store.spark.sql(f"DROP TABLE IF EXISTS {entry}")
+
+
+class BufferedTable:
+    """A bucketed table whose changed rows wait in a second one, ``recent_<name>``, until they are worth a rewrite.
+
+    Even a small load touches every bucket. So it is merged into the buffer, and the buffer into the table once it has
+    cost as many written rows as the table has. Loads of d rows into a table of n then cost about ``sqrt(8 n d)``
+    written rows each, instead of n. Both tables have the same buckets, so neither is shuffled to be joined.
+    """
+
+    def __init__(self, store: Store, name: str, schema: StructType, key: str, buckets: int):
+        self.settled = BucketedTable(store, name, schema, key, buckets)
+        self._store, self._recent_name, self._key = store, f"recent_{name}", key
+        self._waiting = store.notes.setdefault("waiting", {}).setdefault(name, {"buckets": [], "rows": 0, "cost": 0})
+
+    def read(self) -> DataFrame:
+        """The current row of every key, as a plain table that needs no catalog and has no known buckets."""
+        settled = self._store.read(self.settled.name)
+        if not self._waiting["buckets"]:
+            return settled
+        recent = self._store.read(self._recent_name)
+        return recent.unionByName(settled.join(recent, self._key, "left_anti"))
+
+    @contextmanager
+    def match(self, rows: DataFrame, buckets: Sequence[int]) -> Iterator[DataFrame]:
+        """``rows``, which all fall in ``buckets``, with their key's current row or null as the struct ``stored``."""
+        met, tiers = self.settled.to_buckets(rows), {f"_{tier.name}": tier for tier in self._tiers()}
+        with ExitStack() as opened:
+            for column, tier in tiers.items():
+                stored = opened.enter_context(tier.open(buckets)).select(self._key, F.struct("*").alias(column))
+                met = met.join(stored.hint("merge"), self._key, "left")
+            yield met.select(*rows.columns, F.coalesce(*tiers).alias("stored"))
+
+    def upsert(self, rows: DataFrame, buckets: Sequence[int], n_rows: int, n_total: int) -> None:
+        """Add ``n_rows`` rows with distinct keys, all in ``buckets``, after which the table has ``n_total``."""
+        if not n_rows:
+            return
+        waiting = self._waiting
+        buffered = waiting["rows"] + n_rows
+        due = n_total <= max(waiting["cost"] + buffered, _UNBUFFERED_ROWS)
+        if due and not waiting["buckets"]:
+            self.settled.upsert(rows, buckets)
+            return
+        self._recent().upsert(rows, buckets)
+        waiting.update(buckets=sorted({*waiting["buckets"], *buckets}), rows=buffered, cost=waiting["cost"] + buffered)
+        if due:
+            self.settle()
+
+    def settle(self) -> None:
+        """Merge the waiting rows into their buckets."""
+        if buckets := self._waiting["buckets"]:
+            with self._recent().open(buckets) as rows:
+                self.settled.upsert(rows, buckets)
+            self._recent().clear(buckets)
+            self._waiting.update(buckets=[], rows=0, cost=0)
+
+    def delete(self, keys: DataFrame, buckets: Sequence[int]) -> None:
+        """Take out, at once, every version of the rows with these keys, which all fall in ``buckets``."""
+        for tier in self._tiers():
+            tier.delete(keys, buckets)
+
+    def split(self, factor: int) -> None:
+        """Divide each bucket of both tables into ``factor``."""
+        if self._recent_name in self._store:
+            self._recent().split(factor)
+        self.settled.split(factor)
+
+    def _recent(self) -> BucketedTable:
+        return BucketedTable(self._store, self._recent_name, self.settled.schema, self._key, self.settled.buckets)
+
+    def _tiers(self) -> list[BucketedTable]:
+        return [self._recent(), self.settled] if self._waiting["buckets"] else [self.settled]
