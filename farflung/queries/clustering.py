@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from farflung.jobs import clustering, density, isolation, thinning
 from farflung.operators import clusters, coresets, kcenter, means, neighbors, outliers, silhouette
+from farflung.operators.robust_centers import robust_centers
+from farflung.operators.votes import neighbor_votes
 from farflung.plans.checkpoints import scratch_folder
 from farflung.plans.chunks import Chunks
 from farflung.queries.inputs import FEATURE_DIM, MAP_DIM, feature_points, hubs, map_points, sites
@@ -79,6 +81,13 @@ def k_center_with_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return found.withColumnRenamed("id", "point_id")
 
 
+def feature_centers_with_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """24 centers that cover all but one in a hundred feature vectors, and a radius that no other 24 can undercut."""
+    points = feature_points(spark, folder)
+    found = robust_centers(points, k=24, outliers=points.count() // 100)
+    return found.drop("vec").withColumnRenamed("id", "point_id")
+
+
 def k_center_clustering_job(spark: SparkSession, folder: str) -> DataFrame:
     """The stored membership of every feature vector in the clusters around 24 farthest-first centers."""
     rows = read_table(spark, folder, "feature_points")
@@ -132,6 +141,11 @@ def labels_from_nearest_neighbor(spark: SparkSession, folder: str) -> DataFrame:
     return neighbors.nearest_labels(feature_points(spark, folder, "label")).withColumnRenamed("id", "point_id")
 
 
+def suspect_labels(spark: SparkSession, folder: str) -> DataFrame:
+    """Every feature vector's label beside the vote of ten near labelled others, and whether they contradict it."""
+    return neighbor_votes(feature_points(spark, folder, "label"), k=10).withColumnRenamed("id", "point_id")
+
+
 def cluster_majority_class(spark: SparkSession, folder: str) -> DataFrame:
     """The most frequent class, and its share, in the clusters around 48 farthest-first centers."""
     points = feature_points(spark, folder, "label")

@@ -57,6 +57,21 @@ NEAREST_LABELS = f"""
     QUALIFY row_number() OVER (PARTITION BY p.point_id ORDER BY squared, neighbor_id) = 1
 """
 
+NEIGHBOR_VOTES = f"""
+    WITH voters AS (
+        SELECT pairs.point_id, n.label AS vote,
+               row_number() OVER (PARTITION BY pairs.point_id ORDER BY squared, neighbor_id) AS place
+        FROM {_FEATURE_PAIRS} pairs JOIN {_FEATURES} n ON neighbor_id = n.point_id
+        WHERE n.label IS NOT NULL AND pairs.point_id <> neighbor_id QUALIFY place <= 10
+    ), tallies AS (SELECT point_id, vote, count(*) AS n, min(place) AS nearest FROM voters GROUP BY ALL)
+    SELECT *, label IS NOT NULL AND own_votes = 0 AND 2 * n_votes > n_voters AS suspect
+    FROM (
+        SELECT point_id, label, first(vote ORDER BY n DESC, nearest) AS voted_label, coalesce(max(n), 0) AS n_votes,
+               coalesce(max(n) FILTER (vote = label), 0) AS own_votes, coalesce(sum(n), 0)::BIGINT AS n_voters
+        FROM {_FEATURES} LEFT JOIN tallies USING (point_id) GROUP BY point_id, label
+    )
+"""
+
 ISOLATED_FEATURES = f"""
     WITH pairs AS MATERIALIZED {_FEATURE_PAIRS},
          counted AS MATERIALIZED (SELECT point_id, count(*) - 1 AS n FROM pairs WHERE squared <= 36 GROUP BY point_id)
