@@ -6,7 +6,8 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
+
+from farflung.llm.hashing import xxhash64
 
 _VACANT = -1
 
@@ -21,10 +22,10 @@ class Interned(NamedTuple):
 
 def intern(grams: pa.Array, n_buckets: int) -> Interned:
     """Intern byte strings by their xxhash64. Only one string of each slot is hashed again, by CRC-32, to a bucket."""
-    strings = grams.to_numpy(zero_copy_only=False)
-    slots, holders = probe(grams, np.fromiter(map(xxhash.xxh64_intdigest, strings), np.uint64, len(strings)))
+    slots, holders = probe(grams, xxhash64(grams))
     taken, buckets = np.flatnonzero(holders != _VACANT), np.zeros(len(holders), np.int64)
-    buckets[taken] = np.fromiter(map(zlib.crc32, strings[holders[taken]]), np.int64, len(taken)) % n_buckets
+    distinct = grams.take(holders[taken]).to_numpy(zero_copy_only=False)
+    buckets[taken] = np.fromiter(map(zlib.crc32, distinct), np.int64, len(taken)) % n_buckets
     return Interned(slots, buckets, np.bincount(slots, minlength=len(holders)))
 
 
