@@ -1,16 +1,18 @@
 """Exact neighbours between two blocks. A matrix product screens the pairs, and close calls are measured again."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-from farflung.kernels.arrays import Points, places_in_runs, row_slices
-from farflung.kernels.distances import SLACK, patches, squared, squared_matrix
+from farflung.kernels.arrays import Points, places_in_runs
+from farflung.kernels.distances import SLACK, patches, squared
 from farflung.kernels.pivots import SAMPLE_PER_PIVOT, Cells, balanced_cells, cluster_means, nearest_pivot
+from farflung.kernels.screens import screens
 from farflung.kernels.selection import first_copies
 
 _QUERIES_AT_A_TIME = 4096
+_NO_PAIRS = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
 
 
 @dataclass(frozen=True)
@@ -65,19 +67,48 @@ def nearest_pairs(
     Ties go to the earlier target. With ``others_only`` a query skips the target that has its id. Targets beyond a
     query's squared ``reach`` may be left out.
     """
-    found, last = [], min(k + others_only, len(targets)) - 1
-    for rows in row_slices(len(queries), len(targets)):
-        rough = squared_matrix(queries.coords[rows], targets.coords)
-        bar = np.minimum(np.partition(rough, last, axis=1)[:, last], np.inf if reach is None else reach[rows])
-        asking, rivals = np.nonzero(rough <= bar[:, None] * (1 + 2 * SLACK))
-        asking += rows.start
+    reach, wanted = np.full(len(queries), np.inf) if reach is None else reach, k + others_only
+    found = [_NO_PAIRS]
+    for screen in screens(queries.coords, targets.coords, reach):
+        bar, has_choice = reach[screen.rows], len(screen.columns) > wanted
+        places = None if has_choice and np.isinf(bar).any() else screen.maybe_within(bar)
+        if places is None or len(places[0]) > 2 * wanted * len(bar):
+            places = screen.maybe_within(np.minimum(bar, screen.enclosing(wanted)))
+        asking, rivals = screen.rows[places[0]], screen.columns[places[1]]
         if others_only:
             asking, rivals = np.compress(queries.ids[asking] != targets.ids[rivals], [asking, rivals], axis=1)
         gaps = squared(queries.coords[asking], targets.coords[rivals])
-        order = np.lexsort((gaps, asking))
-        best = order[places_in_runs(asking) < k]
+        order = np.lexsort((rivals, gaps, asking))
+        best = order[places_in_runs(asking[order]) < k]
         found.append((asking[best], rivals[best], gaps[best]))
-    return tuple(map(np.concatenate, zip(*found)))
+    asking, rivals, gaps = map(np.concatenate, zip(*found))
+    order = np.argsort(asking, kind="stable")
+    return asking[order], rivals[order], gaps[order]
+
+
+def nearest_in_blocks(
+    queries: Points, blocks: Iterable[tuple[np.ndarray, Points]], k: int, others_only: bool, reach: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Positions of queries, ids of targets and squared distances, among which are the ``k`` nearest within ``reach``.
+
+    Each block of targets comes with the positions of the queries that read it.
+    """
+    reach, found, fresh = reach.copy(), [], 0
+
+    def leading() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        asking, ids, gaps = map(np.concatenate, zip(*found))
+        order = np.lexsort((gaps, asking))
+        last = order[places_in_runs(asking[order]) == k - 1]
+        reach[asking[last]] = np.minimum(reach[asking[last]], gaps[last])
+        kept = gaps <= reach[asking]
+        return asking[kept], ids[kept], gaps[kept]
+
+    for rows, targets in blocks:
+        asking, rivals, gaps = nearest_pairs(queries[rows], targets, k, others_only, reach[rows])
+        found.append((rows[asking], targets.ids[rivals], gaps))
+        if (fresh := fresh + len(gaps)) > k * len(queries):
+            found, fresh = [leading()], 0
+    return leading() if found else _NO_PAIRS
 
 
 def patches_within(a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[slice, slice, np.ndarray]]:

@@ -73,5 +73,20 @@ def cluster_means(coords: np.ndarray, count: int) -> np.ndarray:
     return means
 
 
+def nearby_groups(coords: np.ndarray, weights: np.ndarray, capacity: float) -> list[np.ndarray]:
+    """The positions of the rows in groups that lie together, and that weigh ``capacity`` at most or have one row."""
+    groups, pending = [], [np.arange(len(coords))]
+    while pending:
+        part = pending.pop()
+        if len(part) == 1 or weights[part].sum() <= capacity:
+            groups.append(part)
+            continue
+        gaps = np.minimum(squared_matrix(coords[part], cluster_means(coords[part], 2)), _LARGEST)
+        side, fewest = gaps[:, 0] - gaps[:, -1], math.ceil(len(part) / 4)
+        cut = np.clip(np.count_nonzero(side < 0), fewest, len(part) - fewest)
+        pending += np.split(part[np.argsort(side, kind="stable")], [cut])
+    return groups
+
+
 def _ranking(matrix: np.ndarray) -> np.ndarray:
     return (matrix.view(np.int64) + (1 << _IGNORED_BITS - 1)) >> _IGNORED_BITS

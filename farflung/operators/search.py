@@ -6,21 +6,22 @@ stops after a number of probes. Either way, whatever is listed is ranked by its
 """
 
 import math
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points, places_in_runs, row_slices
-from farflung.kernels.neighbors import nearest_pairs
+from farflung.kernels.arrays import Points, places_in_runs, row_slices, to_vectors
+from farflung.kernels.neighbors import nearest_in_blocks, nearest_pairs
 from farflung.kernels.pivots import Cells, balanced_cells
 from farflung.operators.sampling import draw
 from farflung.plans.arrow import Batches, gather, map_batches
-from farflung.plans.blocks import per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.pivots import PivotIndex
 from farflung.plans.ranking import top_per_group
+from farflung.plans.tours import Meeting, Tour
 from farflung.settings import DEFAULT_SEED, Limit, require_positive
 
 RECALL = 0.96
@@ -92,23 +93,26 @@ def probe(index: PivotIndex, queries: DataFrame, k: int, probes: int | None, oth
     """:func:`search` with the ``squared`` distances. The ids of the targets may also be strings."""
     cells, id_type = index.cells, dict(index.points.dtypes)["id"]
 
-    def route(members: Points, others: Points) -> tuple:
-        asking, _, gaps = nearest_pairs(members, others, k, others_only)
-        reach, last = np.full(len(members), np.inf), places_in_runs(asking) == k - 1
-        reach[asking[last]] = gaps[last]
-        return reach, _cells_to_probe(cells, members.coords, reach, probes, k + others_only)
+    def route(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        arrived = Points.of(visitors)
+        for meeting in meetings:
+            members = arrived[meeting.rows]
+            asking, _, gaps = nearest_pairs(members, Points.of(meeting.residents), k, others_only)
+            reach, last = np.full(len(members), np.inf), places_in_runs(asking) == k - 1
+            reach[asking[last]] = gaps[last]
+            listed = _cells_to_probe(cells, members.coords, reach, probes, k + others_only)
+            columns = {"id": members.ids, "vec": to_vectors(members.coords), "reach": reach, "cells": listed}
+            yield pa.record_batch(columns)
 
-    def match(members: Points, reach: np.ndarray, others: Points) -> tuple:
-        asking, found, gaps = nearest_pairs(members, others, k, others_only, reach)
-        return members.ids[asking], others.ids[found], gaps
+    def match(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        members, blocks = Points.of(visitors), ((meeting.rows, Points.of(meeting.residents)) for meeting in meetings)
+        asking, found, gaps = nearest_in_blocks(members, blocks, k, others_only, visitors["reach"].to_numpy())
+        if len(asking):
+            yield pa.record_batch({"id": members.ids[asking], "neighbor_id": found, "squared": gaps})
 
-    routes = per_block(route, "struct<reach: array<double>, cells: array<array<int>>>", "members", "others")
-    planned = index.glance(queries.select("id", "vec")).select("members", routes.alias("routes"))
-    each = planned.select("members", "routes.*").select(F.inline(F.arrays_zip("members", "reach", "cells")))
-    met = index.visit(materialize(each.select("members.*", "reach", "cells")), "reach")
-    returns = f"struct<id: array<long>, neighbor_id: array<{id_type}>, squared: array<double>>"
-    listed = met.select(per_block(match, returns, "members", "members.reach", "others").alias("pairs"))
-    return _ranked(listed.select("pairs.*").select(F.inline(F.arrays_zip("id", "neighbor_id", "squared"))), k)
+    glance = Tour(index.leading, index.homeward(queries.selectExpr("bigint(id) AS id", "vec")))
+    routed = glance.look_up(route, "id long, vec array<double>, reach double, cells array<int>")
+    return _ranked(Tour(index, routed).look_up(match, f"id long, neighbor_id {id_type}, squared double"), k)
 
 
 def probes_for(index: PivotIndex, trial: Points, k: int, recall: float, others_only: bool = False) -> int:
@@ -138,14 +142,19 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return top_per_group(pairs, ["id"], ["squared", "neighbor_id"], k, "neighbor_rank")
 
 
-def _cells_to_probe(cells: Cells, coords: np.ndarray, reach: np.ndarray, probes: int | None, enough: int) -> list:
+def _cells_to_probe(cells: Cells, coords: np.ndarray, reach: np.ndarray, probes: int | None, enough: int) -> pa.Array:
     """For each row, the cells within its squared ``reach`` that it probes, or needs to see ``enough`` points."""
     listed = []
     for rows in row_slices(len(coords), len(cells.pivots)):
         ranking, at_least, _ = cells.survey(coords[rows])
-        order = np.argsort(ranking, axis=1, kind="stable")
-        wanted = np.take_along_axis(at_least <= np.sqrt(reach[rows, None]), order, axis=1)
-        if probes is not None:
+        wanted = at_least <= np.sqrt(reach[rows, None])
+        if probes is None:
+            places = np.nonzero(wanted)[1]
+        else:
+            order = np.argsort(ranking, axis=1, kind="stable")
+            wanted = np.take_along_axis(wanted, order, axis=1)
             wanted[:, probes:] &= cells.weights[order].cumsum(axis=1)[:, probes - 1 : -1] < enough
-        listed += np.split(cells.pivots.ids[order[wanted]], wanted.sum(axis=1).cumsum()[:-1])
-    return listed
+            places = order[wanted]
+        offsets = np.append(0, wanted.sum(axis=1).cumsum()).astype(np.int32)
+        listed.append(pa.ListArray.from_arrays(offsets, cells.pivots.ids[places].astype(np.int32)))
+    return pa.concat_arrays(listed)

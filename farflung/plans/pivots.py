@@ -62,11 +62,14 @@ class PivotIndex:
         """``cell`` and the columns of every filed point."""
         return self.blocks.df.select("cell", F.inline("others"))
 
-    def glance(self, points: DataFrame) -> DataFrame:
-        """Rows of ``members, others``: blocks of points beside the first block of their nearest cell."""
-        visitors = materialize(_in_cells(points, self.cells.pivots).drop("gap"))
-        leading = replace(self.blocks, df=self.blocks.df.where("part = 0"))
-        return _meet(pack(visitors.df, ["cell"], at_most=visitors.rows).df, leading)
+    @property
+    def leading(self) -> "PivotIndex":
+        """The same cells, each with its first block alone."""
+        return replace(self, blocks=replace(self.blocks, df=self.blocks.df.where("part = 0")))
+
+    def homeward(self, points: DataFrame) -> DataFrame:
+        """``id, vec, cells``, where each point lists its nearest cell."""
+        return _in_cells(points.select("id", "vec"), self.cells.pivots).selectExpr("id", "vec", "array(cell) AS cells")
 
     def visit(self, routed: Materialized, *keep: str) -> DataFrame:
         """Rows of ``members, others``: blocks of ``id, vec, keep`` beside every block of the ``cells`` they list."""

@@ -6,6 +6,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from farflung.plans.tours import Tour
 from farflung.settings import Limit
 from tests.helpers import write_tables
 from tests.odd_tables import write_odd_tables
@@ -83,3 +84,17 @@ def set_limits(spark) -> Iterator:
 def both_limits(request, set_limits) -> None:
     """Runs a test twice. Under tiny limits a few hundred rows take the paths meant for billions."""
     set_limits(_TINY_LIMITS if request.param == "tiny-limits" else {})
+
+
+@pytest.fixture
+def shuffled_visitors(monkeypatch) -> list[int]:
+    """How many copies of points each tour of an index has sent through a shuffle."""
+    counts, travellers = [], Tour.travellers
+
+    def counted(tour: Tour) -> tuple:
+        rows, tasks = travellers(tour)
+        counts.append(rows.where("visitor IS NOT NULL").count())
+        return rows, tasks
+
+    monkeypatch.setattr(Tour, "travellers", counted)
+    return counts
