@@ -12,6 +12,7 @@ from farflung.kernels.screens import screens
 from farflung.kernels.selection import first_copies
 
 _QUERIES_AT_A_TIME = 4096
+_FIRST_TARGETS = 128
 _NO_PAIRS = np.empty(0, np.intp), np.empty(0, np.intp), np.empty(0)
 
 
@@ -120,9 +121,27 @@ def patches_within(a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple
         yield rows, columns, within
 
 
-def weight_within(queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, limit: float) -> np.ndarray:
-    """For each query, the summed weights of the targets at a squared distance of ``limit`` or less."""
-    totals = np.zeros(len(queries), np.int64)
-    for rows, columns, within in patches_within(queries, targets, limit):
-        totals[rows] += within @ weights[columns]
+def pairs_within(a: np.ndarray, b: np.ndarray, limit: float) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The positions in ``a`` and in ``b`` of the pairs at a squared distance of ``limit`` or less, piece by piece."""
+    for screen in screens(a, b, limit):
+        row, column = screen.maybe_within(limit)
+        left, right = screen.rows[row], screen.columns[column]
+        unsure = np.flatnonzero(screen.at_most(row, column) > limit)
+        beyond = unsure[squared(a[left[unsure]], b[right[unsure]]) > limit]
+        yield (np.delete(left, beyond), np.delete(right, beyond)) if len(beyond) else (left, right)
+
+
+def weight_within(
+    queries: np.ndarray, targets: np.ndarray, weights: np.ndarray, limit: float, enough: float = np.inf
+) -> np.ndarray:
+    """For each query, the summed weights of the targets at a squared distance of ``limit`` or less.
+
+    A query whose sum has reached ``enough`` may skip the remaining targets.
+    """
+    totals, rows = np.zeros(len(queries), np.int64), np.arange(len(queries))
+    start, stop = 0, len(targets) if enough == np.inf else _FIRST_TARGETS
+    while start < len(targets) and len(rows):
+        for asking, found in pairs_within(queries[rows], targets[start:stop], limit):
+            np.add.at(totals, rows[asking], weights[start:stop][found])
+        rows, start, stop = rows[totals[rows] < enough], stop, 4 * stop
     return totals

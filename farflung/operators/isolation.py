@@ -61,7 +61,7 @@ def isolated_points(points: DataFrame, dim: int, radius: float, min_neighbors: i
     """
     require_positive(min_neighbors=min_neighbors)
     if dim > MAX_GRID_DIM:
-        counts = neighbor_counts(points, radius)
+        counts = neighbor_counts(points, radius, below=min_neighbors)
     else:
         counts = _counts_in_sparse_cells(points, NeighborGrid(dim, radius), min_neighbors)
     return counts.where(F.col("n_neighbors") < min_neighbors).selectExpr("id", "int(n_neighbors)")

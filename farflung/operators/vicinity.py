@@ -6,7 +6,7 @@ blocks and no pair becomes a row.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -17,25 +17,30 @@ from farflung.kernels.arrays import Points, row_slices, to_matrix
 from farflung.kernels.neighbors import patches_within, weight_within
 from farflung.kernels.pivots import Cells
 from farflung.operators.points import distinct_positions, extend_to_copies
-from farflung.plans.arrow import arrow_call
-from farflung.plans.blocks import per_block
+from farflung.plans.arrow import Batches, arrow_call
+from farflung.plans.blocks import chosen, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.components import block_roots, merge_classes, no_classes, with_root
 from farflung.plans.pivots import PivotIndex
+from farflung.plans.tours import Meeting, Tour
 from farflung.settings import Limit
 
 # Smaller cells than this share of a block save less arithmetic than their further visitors cost.
 _MIN_CELL_SHARE = 1 / 8
 
 
-def neighbor_counts(points: DataFrame, radius: float) -> DataFrame:
+def neighbor_counts(points: DataFrame, radius: float, below: int | None = None) -> DataFrame:
     """``id, n_neighbors``: for every point, how many others lie at most ``radius`` away, copies included.
 
-    A cell that lies inside a position's ball is counted without a visit.
+    A cell that lies inside a position's ball is counted without a visit. With ``below``, only the points with fewer
+    neighbours than that are listed. A position then stops counting once it has so many, mostly within its own block.
     """
     positions, index = _filed(points, radius)
     if index is None:
         return positions.df.selectExpr("id", "weight AS n_neighbors")
+    if below is not None:
+        counts = _counts(_lonely_in_blocks(index, radius, below), index, radius, below)
+        return extend_to_copies(counts, positions, points)
     routed = materialize(with_routes(positions.df, index.cells, radius))
 
     def count(members: Points, others: Points, weights: np.ndarray) -> tuple:
@@ -108,7 +113,7 @@ def with_routes(
         coords = to_matrix(vec)
         return pa.concat_arrays([route(coords[rows]) for rows in row_slices(len(coords), len(cells.pivots))])
 
-    routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", "vec")
+    routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", "vec", filtered=True)
     return points.withColumn("route", routes).select("id", "vec", *keep, "route.*")
 
 
@@ -124,6 +129,33 @@ def ball_index(positions: Materialized) -> PivotIndex:
     return PivotIndex.of(positions, min(math.isqrt(positions.rows), fullest))
 
 
+def _lonely_in_blocks(index: PivotIndex, radius: float, below: int) -> DataFrame:
+    """The positions that have fewer than ``below`` neighbours in their own block. Shuffles nothing."""
+
+    def lonely(block: Points, weights: np.ndarray) -> np.ndarray:
+        return np.flatnonzero(weight_within(block.coords, block.coords, weights, radius * radius, below + 1) <= below)
+
+    kept = index.blocks.df.select(chosen(lonely, "others", "others.weight").alias("kept"))
+    return materialize(kept.select(F.inline("kept"))).df
+
+
+def _counts(asking: DataFrame, index: PivotIndex, radius: float, below: float) -> DataFrame:
+    """``id, n_neighbors`` of those ``asking`` positions of the index that have fewer than ``below`` neighbours."""
+
+    def count(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        members, totals = Points.of(visitors), np.zeros(len(visitors), np.int64)
+        for meeting in meetings:
+            rows, others = meeting.rows[totals[meeting.rows] <= below], Points.of(meeting.residents)
+            weights = meeting.residents["weight"].to_numpy()
+            totals[rows] += weight_within(members.coords[rows], others.coords, weights, radius * radius, below + 1)
+        yield pa.record_batch({"id": members.ids[totals > 0], "n": totals[totals > 0]})
+
+    tour = Tour(index, with_routes(asking, index.cells, radius))
+    # Every position has counted its own point, one way or the other.
+    parts = tour.run(count, "id long, n long").union(tour.visitors.df.selectExpr("id", "inside - 1"))
+    return parts.groupBy("id").agg(F.sum("n").alias("n_neighbors")).where(F.col("n_neighbors") < below)
+
+
 def _filed(points: DataFrame, radius: float) -> tuple[Materialized, PivotIndex | None]:
     """The weighted positions of the points, and their index unless there are none."""
     require_radius(radius)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farflung.kernels.distances import squared
 from farflung.kernels.screens import screens
 from farflung.operators import search
+from farflung.operators.isolation import isolated_points
 from farflung.plans.checkpoints import materialize
 from farflung.plans.pivots import PivotIndex
 from farflung.plans.tours import Tour
@@ -60,3 +61,11 @@ def test_the_exact_search_does_not_copy_a_query_for_each_cell(spark, set_limits,
     found = search.nearest_neighbors(table, table, 3, recall=1, others_only=True, cells=150)
     assert_rows(found, plain.k_nearest(points, points, 3, others_only=True))
     assert 600 < sum(shuffled_visitors) < 30 * 600
+
+
+def test_points_with_enough_neighbours_in_their_block_do_not_travel(spark, set_limits, shuffled_visitors):
+    set_limits({Limit.BLOCK_ROWS: 1024})
+    points = shaped_points("cloud", 1000, 6) | {i: [9.0] * 6 for i in range(1, 5)} | {-i: [-9.0] * 6 for i in range(1, 6)}
+    expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, 2.0).items() if len(near) < 4]
+    assert_rows(isolated_points(point_frame(spark, points), 6, 2.0, 4), expected)
+    assert len(expected) > 4 and 0 < sum(shuffled_visitors) < 200
