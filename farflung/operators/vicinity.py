@@ -7,6 +7,7 @@ blocks and no pair becomes a row.
 
 import math
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from farflung.kernels.arrays import Points, row_slices, to_matrix
-from farflung.kernels.neighbors import patches_within, weight_within
+from farflung.kernels.neighbors import pairs_within, weight_within
 from farflung.kernels.pivots import Cells
 from farflung.operators.points import distinct_positions, extend_to_copies
 from farflung.plans.arrow import Batches, arrow_call
@@ -27,6 +28,7 @@ from farflung.settings import Limit
 
 # Smaller cells than this share of a block save less arithmetic than their further visitors cost.
 _MIN_CELL_SHARE = 1 / 8
+_FIRST_MEMBERS = 16
 
 
 def neighbor_counts(points: DataFrame, radius: float, below: int | None = None) -> DataFrame:
@@ -57,41 +59,62 @@ def neighbor_counts(points: DataFrame, radius: float, below: int | None = None)
 def linked_groups(points: DataFrame, radius: float) -> DataFrame:
     """``id, group_id``: for every point, the smallest id that it reaches in steps of at most ``radius``.
 
-    Two blocks that meet give a spanning forest, so they send on fewer links than they have points.
+    Each block is first divided into the groups that it links by itself. Only links between such groups are sent on,
+    and points that are known to share a group are mostly not compared.
     """
     positions, index = _filed(points, radius)
     if index is None:
         return positions.df.selectExpr("id", "id AS group_id")
 
-    def link(members: Points, others: Points) -> tuple:
-        return spanning_forest(members, others, radius * radius)
-
-    met = index.visit(materialize(with_routes(positions.df, index.cells, radius, visit_inside=True)))
-    forests = met.select(per_block(link, "struct<a: array<long>, b: array<long>>", "members", "others").alias("links"))
-    links = forests.select("links.*").select(F.inline(F.arrays_zip("a", "b")))
-    grouped = with_root(positions.df, merge_classes(no_classes(points.sparkSession), links), "id", "group_id")
+    def link(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        members = _by_root(visitors)
+        names, places = np.unique(members.ids, return_inverse=True)
+        for meeting in meetings:
+            guests = Points(names[places[meeting.rows]], members.coords[meeting.rows])
+            joined, roots = spanning_forest(guests, _by_root(meeting.residents), radius * radius)
+            names = _renamed(names, joined, roots)
+            yield pa.record_batch({"a": joined, "b": roots})
+
+    rooted = _with_block_roots(index, radius)
+    classes = merge_classes(no_classes(points.sparkSession), onward_routes(rooted, radius).run(link, "a long, b long"))
+    grouped = with_root(rooted.points.select("id", "root"), classes, "root", "group_id")
     return extend_to_copies(grouped.select("id", "group_id"), positions, points)
 
 
 def spanning_forest(members: Points, others: Points, limit: float) -> tuple[np.ndarray, np.ndarray]:
     """Ids, each with the smallest one that it is joined to by pairs of a member and another within a squared limit.
 
-    Within a patch, every point takes its first neighbour of another class until none is left, which at least halves
-    the classes each time. So even where all are neighbours, no more links are listed than there are points.
+    Points that share an id are joined from the start. The members take their turns in ever larger runs, and those that
+    have come to be in the largest class of the others are compared only with the others outside it.
+    """
+    ids, places = np.unique(np.concatenate([members.ids, others.ids]), return_inverse=True)
+    roots, (left, right) = np.arange(len(ids)), np.split(places, [len(members)])
+
+    def join(rows: np.ndarray, columns: np.ndarray) -> None:
+        for asking, found in pairs_within(members.coords[rows], others.coords[columns], limit):
+            a, b = roots[left[rows[asking]]], roots[right[columns[found]]]
+            if (apart := a != b).any():
+                roots[:] = _renamed(roots, *block_roots(a[apart], b[apart]))
+
+    waiting, run = np.arange(len(members)), _FIRST_MEMBERS
+    while len(waiting) and len(others):
+        largest = np.bincount(roots[right]).argmax()
+        inside = roots[left[waiting]] == largest
+        join(waiting[inside], np.flatnonzero(roots[right] != largest))
+        join(waiting[~inside][:run], np.arange(len(others)))
+        waiting, run = waiting[~inside][run:], 4 * run
+    joined = np.flatnonzero(roots != np.arange(len(ids)))
+    return ids[joined], ids[roots[joined]]
+
+
+def onward_routes(index: PivotIndex, radius: float) -> Tour:
+    """The filed points as visitors, each with its ``home`` and the ``cells`` within reach from that onwards.
+
+    A pair across two cells is found from the earlier one, which halves the travel.
     """
-    ids, roots = np.unique(np.concatenate([members.ids, others.ids]), return_inverse=True)
-    places, (left, right) = roots.copy(), np.split(roots, [len(members)])
-    for rows, columns, within in patches_within(members.coords, others.coords, limit):
-        while (within := within & (left[rows, None] != right[columns])).any():
-            asking, asked = np.flatnonzero(within.any(axis=1)), np.flatnonzero(within.any(axis=0))
-            firsts = np.concatenate([asking, within[:, asked].argmax(axis=0)])
-            seconds = np.concatenate([within[asking].argmax(axis=1), asked])
-            hooked, lower = block_roots(left[rows][firsts], right[columns][seconds])
-            renamed = np.arange(len(ids))
-            renamed[hooked] = lower
-            roots[:] = renamed[roots]
-    joined, first = np.unique(places[roots != places], return_index=True)
-    return ids[joined], ids[roots[roots != places][first]]
+    filed = index.points.withColumnRenamed("cell", "home")
+    routed = with_routes(filed, index.cells, radius, visit_inside=True, keep=filed.drop("id", "vec", "weight").columns)
+    return Tour(index, routed.drop("inside").withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home"))))
 
 
 def with_routes(
@@ -156,6 +179,29 @@ def _counts(asking: DataFrame, index: PivotIndex, radius: float, below: float) -
     return parts.groupBy("id").agg(F.sum("n").alias("n_neighbors")).where(F.col("n_neighbors") < below)
 
 
+def _with_block_roots(index: PivotIndex, radius: float) -> PivotIndex:
+    """Give each filed point a ``root``: the smallest id that it reaches within its own block."""
+
+    def roots(block: Points) -> np.ndarray:
+        return _renamed(block.ids, *spanning_forest(block, block, radius * radius))
+
+    found = index.blocks.df.withColumn("roots", per_block(roots, "array<long>", "others"))
+    rooted = F.zip_with("others", "roots", lambda point, root: point.withField("root", root))
+    return replace(index, blocks=materialize(found.withColumn("others", rooted).drop("roots")))
+
+
+def _by_root(points: pa.Table) -> Points:
+    return Points(points["root"].to_numpy(), Points.of(points).coords)
+
+
+def _renamed(names: np.ndarray, old: np.ndarray, new: np.ndarray) -> np.ndarray:
+    """The names, with each of the ascending ``old`` ones replaced by its ``new`` one."""
+    if not len(old):
+        return names
+    places = np.searchsorted(old, names).clip(max=len(old) - 1)
+    return np.where(old[places] == names, new[places], names)
+
+
 def _filed(points: DataFrame, radius: float) -> tuple[Materialized, PivotIndex | None]:
     """The weighted positions of the points, and their index unless there are none."""
     require_radius(radius)

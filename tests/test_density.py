@@ -83,3 +83,20 @@ def test_the_report(spark, folder):
 def test_no_points_and_only_noise(spark, empty_folder):
     assert rows_of(clustering.density_clusters_job(spark, empty_folder)) == []
     assert assert_clusters(spark, {1: [0.0], 2: [0.5], 3: [math.ldexp(1, 200)]}, 1.0, 2) == set()
+
+
+def test_points_that_are_known_to_share_a_group_are_not_compared(monkeypatch):
+    compared, compare = [], vicinity.pairs_within
+    monkeypatch.setattr(vicinity, "pairs_within", lambda a, b, r: compared.append(len(a) * len(b)) or compare(a, b, r))
+    block = Points(np.arange(2000), np.random.default_rng(0).normal(size=(2000, 6)))
+    joined, roots = vicinity.spanning_forest(block, block, 16.0)
+    assert joined.tolist() == list(range(1, 2000)) and not roots.any() and sum(compared) < 2000 * 2000 / 20
+
+
+def test_a_dense_region_sends_on_fewer_links_than_it_has_points(spark, set_limits, monkeypatch):
+    set_limits({Limit.BLOCK_ROWS: 1024})
+    sent = []
+    monkeypatch.setattr(vicinity, "merge_classes", lambda *given: sent.append(given[1].count()) or merge_classes(*given))
+    points = shaped_points("shell", 2000, 6)
+    assert_rows(vicinity.linked_groups(point_frame(spark, points), 1.0), [(point_id, min(points)) for point_id in points])
+    assert sent[0] < 200
