@@ -47,7 +47,8 @@ class FiledTargets:
         def read(rows: np.ndarray, wanted: np.ndarray) -> None:
             for cell in np.flatnonzero(wanted.any(axis=0)):
                 asking, members = rows[wanted[:, cell]], self.members[cell]
-                _, found, gap = nearest_pairs(queries[asking], self.targets[members], 1, others_only=False)
+                served, found, gap = nearest_pairs(queries[asking], self.targets[members], 1, False, gaps[asking])
+                asking = asking[served]
                 wins = (gap < gaps[asking]) | ((gap == gaps[asking]) & (members[found] < best[asking]))
                 best[asking[wins]], gaps[asking[wins]] = members[found[wins]], gap[wins]
 

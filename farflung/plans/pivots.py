@@ -51,9 +51,9 @@ class PivotIndex:
         """File one or more points under given pivots, whose ids ascend. Those that get no point have no cell."""
         filed = materialize(_in_cells(points.df, pivots)).df
         weight = F.sum("weight") if "weight" in filed.columns else F.count("*")
-        census = filed.groupBy("cell").agg(F.sqrt(F.max("gap")), weight).toArrow().sort_by("cell")
+        census = filed.groupBy("cell").agg(F.sqrt(F.max("_gap")), weight).toArrow().sort_by("cell")
         used, radii, weights = (column.to_numpy() for column in census.columns)
-        blocks = pack(filed.drop("gap"), ["cell"], at_most=points.rows).df
+        blocks = pack(filed.drop("_gap"), ["cell"], at_most=points.rows).df
         stored = materialize(blocks.selectExpr("cell", "block AS part", "members AS others"))
         return PivotIndex(Cells(pivots[np.searchsorted(pivots.ids, used)], radii, weights), stored)
 
@@ -91,7 +91,7 @@ def fit_pivots(points: Materialized, count: int) -> Points:
     for passes_left in reversed(range(max(math.ceil(math.log(count, _FAN_OUT)), 1))):
         wanted = SAMPLE_PER_PIVOT * math.ceil(count / _FAN_OUT**passes_left)
         sample = points.df.where(random_fraction(passes_left, "id") * points.rows < wanted).select("id", "vec")
-        filed = sample.withColumn("cell", F.lit(0)) if pivots is None else _in_cells(sample, pivots).drop("gap")
+        filed = sample.withColumn("cell", F.lit(0)) if pivots is None else _in_cells(sample, pivots).drop("_gap")
         share = F.ceil(F.size("members") * (wanted / SAMPLE_PER_PIVOT / min(wanted, points.rows)))
         means = per_block(lambda part, n: list(cluster_means(part.coords, n)), "array<array<double>>", "members", share)
         blocks = pack(filed, ["cell"], _BLOCK_OF_SAMPLE, at_most=wanted).df.select(means.alias("means"))
@@ -103,7 +103,7 @@ def fit_pivots(points: Materialized, count: int) -> Points:
 def _in_cells(points: DataFrame, pivots: Points) -> DataFrame:
     def home(vec: pa.Array) -> pa.Array:
         found, gaps = nearest_pivot(to_matrix(vec), pivots.coords)
-        return pa.StructArray.from_arrays([pivots.ids[found], gaps], ["cell", "gap"])
+        return pa.StructArray.from_arrays([pivots.ids[found], gaps], ["cell", "_gap"])
 
-    nearest = arrow_call(home, "struct<cell: int, gap: double>", "vec")
+    nearest = arrow_call(home, "struct<cell: int, _gap: double>", "vec")
     return points.withColumn("_home", nearest).select(*points.columns, "_home.*")

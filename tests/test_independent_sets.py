@@ -104,3 +104,11 @@ def test_the_spacing_report(spark, folder):
 @pytest.mark.parametrize("report", [clustering.feature_thinning_job, clustering.feature_spacing_job])
 def test_no_points_give_no_rows(spark, empty_folder, report):
     assert rows_of(report(spark, empty_folder)) == []
+
+
+def test_nested_nets_that_outgrow_a_block_keep_their_centers(spark, set_limits, monkeypatch):
+    monkeypatch.setattr(independent_sets, "_HEAD_START", 1)
+    table = point_frame(spark, shaped_points("shell", 120, 200))
+    expected = rows_of(thinning.thin(table, 60, 200).select("id"))
+    set_limits({Limit.BLOCK_ROWS: 16})
+    assert_rows(thinning.thin(table, 60, 200).select("id"), expected)

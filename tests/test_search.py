@@ -159,3 +159,9 @@ def test_no_points_give_no_rows(spark, empty_folder):
     assert rows_of(distances.approx_nearest_neighbors(spark, empty_folder)) == []
     targets = point_frame(spark, {1: [0.0], 2: [1.0]})
     assert rows_of(search.nearest_neighbors(targets.where("id > 2"), targets, 1)) == []
+
+
+def test_filed_points_keep_a_column_of_their_own_named_gap(spark):
+    points = shaped_points("cloud", 30, 4)
+    index = PivotIndex.of(materialize(point_frame(spark, points).withColumn("gap", F.lit(99.0))), 3)
+    assert_rows(index.points.select("id", "gap"), [(point_id, 99.0) for point_id in points])
