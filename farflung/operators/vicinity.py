@@ -1,8 +1,8 @@
 """The points within a distance of each other, in any number of dimensions: exact counts, and the groups they link.
 
 Copies are merged into weighted positions before any shuffle, and positions are filed under pivots. By the triangle
-inequality a position skips the cells that its ball cannot touch. It is copied only to the rest, where blocks meet
-blocks and no pair becomes a row.
+inequality a position skips the cells that its ball cannot touch. It is copied once to each district of the rest,
+where blocks meet blocks and no pair becomes a row.
 """
 
 import math
@@ -40,20 +40,8 @@ def neighbor_counts(points: DataFrame, radius: float, below: int | None = None)
     positions, index = _filed(points, radius)
     if index is None:
         return positions.df.selectExpr("id", "weight AS n_neighbors")
-    if below is not None:
-        counts = _counts(_lonely_in_blocks(index, radius, below), index, radius, below)
-        return extend_to_copies(counts, positions, points)
-    routed = materialize(with_routes(positions.df, index.cells, radius))
-
-    def count(members: Points, others: Points, weights: np.ndarray) -> tuple:
-        counts = weight_within(members.coords, others.coords, weights, radius * radius)
-        return members.ids[counts > 0], counts[counts > 0]
-
-    counted = per_block(count, "struct<id: array<long>, n: array<long>>", "members", "others", "others.weight")
-    seen = index.visit(routed).select(counted.alias("seen")).select("seen.*").select(F.inline(F.arrays_zip("id", "n")))
-    # Every position has counted its own point, one way or the other.
-    parts = seen.union(routed.df.selectExpr("id", "inside - 1"))
-    return extend_to_copies(parts.groupBy("id").agg(F.sum("n").alias("n_neighbors")), positions, points)
+    asking = positions.df if below is None else _lonely_in_blocks(index, radius, below)
+    return extend_to_copies(_counts(asking, index, radius, math.inf if below is None else below), positions, points)
 
 
 def linked_groups(points: DataFrame, radius: float) -> DataFrame:

@@ -9,6 +9,7 @@ from farflung.kernels.distances import squared
 from farflung.kernels.screens import screens
 from farflung.operators import search
 from farflung.operators.isolation import isolated_points
+from farflung.operators.vicinity import neighbor_counts
 from farflung.plans.checkpoints import materialize
 from farflung.plans.pivots import PivotIndex
 from farflung.plans.tours import Tour
@@ -69,3 +70,11 @@ def test_points_with_enough_neighbours_in_their_block_do_not_travel(spark, set_l
     expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, 2.0).items() if len(near) < 4]
     assert_rows(isolated_points(point_frame(spark, points), 6, 2.0, 4), expected)
     assert len(expected) > 4 and 0 < sum(shuffled_visitors) < 200
+
+
+def test_counting_copies_a_point_for_each_district_and_not_for_each_cell(spark, set_limits, shuffled_visitors):
+    set_limits({Limit.BLOCK_ROWS: 256})
+    points = shaped_points("shell", 900, 16)
+    expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, 1.0).items()]
+    assert_rows(neighbor_counts(point_frame(spark, points), 1.0), expected)
+    assert 900 <= sum(shuffled_visitors) < 10 * 900
