@@ -1,26 +1,25 @@
 """Joins on distance in any number of dimensions: every pair within a radius, in one table or across two.
 
 Copies are merged into positions first, so a pile of them never becomes all its pairs. Positions are filed under
-pivots, and a point travels only to the cells that its ball can touch. Where two blocks meet, pairs are sent on patch
-by patch, so a task's memory does not grow with their number.
+pivots, and a point travels once to each district of the cells that its ball can touch. Where two blocks meet, pairs are
+sent on patch by patch, so a task's memory does not grow with their number.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from farflung.kernels.arrays import Points, row_values
+from farflung.kernels.arrays import Points
 from farflung.kernels.distances import squared
-from farflung.kernels.neighbors import patches_within
+from farflung.kernels.neighbors import pairs_within
 from farflung.operators.points import distinct_positions
-from farflung.operators.vicinity import ball_index, require_radius, with_routes
-from farflung.plans.arrow import Batches, map_batches
-from farflung.plans.checkpoints import Materialized, materialize
+from farflung.operators.vicinity import ball_index, onward_routes, require_radius, with_routes
+from farflung.plans.arrow import Batches
+from farflung.plans.checkpoints import materialize
 from farflung.plans.joins import join_lookup
-from farflung.plans.pivots import PivotIndex
+from farflung.plans.tours import Meeting, Tour
 
 _MATCHES = "id long, neighbor_id long, dist double, copies long"
 
@@ -38,9 +37,7 @@ def close_pairs(points: DataFrame, radius: float) -> DataFrame:
     copies = piled.selectExpr("id_a", "id AS id_b", "0d AS dist", "true AS is_copy")
     if not positions.rows:
         return copies
-    index = ball_index(positions)
-    met = index.visit(onward_routes(index, radius), "home")
-    found = _matches(met.withColumn("guests", F.transform("members.home", lambda home: home != F.col("cell"))), radius)
+    found = _matches(onward_routes(ball_index(positions), radius), radius)
     return copies.union(found.selectExpr("least(id, neighbor_id)", "greatest(id, neighbor_id)", "dist", "false"))
 
 
@@ -54,36 +51,25 @@ def range_search(queries: DataFrame, targets: DataFrame, radius: float) -> DataF
     if not positions.rows:
         return queries.sparkSession.createDataFrame([], _MATCHES)
     index = ball_index(positions)
-    met = index.visit(materialize(with_routes(queries, index.cells, radius, visit_inside=True)))
-    return _matches(met.withColumn("guests", F.array_repeat(F.lit(True), F.size("members"))), radius)
-
-
-def onward_routes(index: PivotIndex, radius: float) -> Materialized:
-    """``id, vec, home, cells``: the filed points, each with the cells within reach from its own onwards.
-
-    A pair across two cells is found from the earlier one, which halves the travel.
-    """
-    filed = index.points.withColumnRenamed("cell", "home")
-    routed = with_routes(filed, index.cells, radius, visit_inside=True, keep=["home"])
-    onward = F.filter("cells", lambda cell: cell >= F.col("home"))
-    return materialize(routed.select("id", "vec", "home", onward.alias("cells")))
-
-
-def _matches(met: DataFrame, radius: float) -> DataFrame:
-    """The close pairs of ``members`` and ``others``. Members that are no ``guests`` pair only with larger ids."""
-
-    def of_tile(members: Points, guests: np.ndarray, others: Points, weights: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for rows, columns, within in patches_within(members.coords, others.coords, radius * radius):
-            left, right = members[rows], others[columns]
-            a, b = np.nonzero(within & (guests[rows, None] | (left.ids[:, None] < right.ids)))
-            if len(a):
-                dist = np.sqrt(squared(left.coords[a], right.coords[b]))
-                pairs = {"id": left.ids[a], "neighbor_id": right.ids[b], "dist": dist, "copies": weights[columns][b]}
-                yield pa.record_batch(pairs)
-
-    def of_tiles(batches: Batches) -> Batches:
-        for batch in batches:
-            for tile in zip(*map(row_values, batch.columns)):
-                yield from of_tile(*tile)
-
-    return map_batches(met.select("members", "guests", "others", "others.weight"), of_tiles, _MATCHES)
+    return _matches(Tour(index, with_routes(queries, index.cells, radius, visit_inside=True).drop("inside")), radius)
+
+
+def _matches(tour: Tour, radius: float) -> DataFrame:
+    """The close pairs of visitors and residents. A visitor that has a ``home`` pairs only with larger ids there."""
+
+    def match(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        members = Points.of(visitors)
+        homes = visitors["home"].to_numpy() if "home" in visitors.column_names else None
+        for meeting in meetings:
+            left, right = members[meeting.rows], Points.of(meeting.residents)
+            weights = meeting.residents["weight"].to_numpy()
+            for a, b in pairs_within(left.coords, right.coords, radius * radius):
+                if homes is not None:
+                    once = (homes[meeting.rows[a]] != meeting.cell) | (left.ids[a] < right.ids[b])
+                    a, b = a[once], b[once]
+                if len(a):
+                    dist = np.sqrt(squared(left.coords[a], right.coords[b]))
+                    pairs = {"id": left.ids[a], "neighbor_id": right.ids[b], "dist": dist, "copies": weights[b]}
+                    yield pa.record_batch(pairs)
+
+    return tour.run(match, _MATCHES)

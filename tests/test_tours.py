@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from farflung.kernels.distances import squared
 from farflung.kernels.screens import screens
 from farflung.operators import search
+from farflung.operators.distance_join import close_pairs
 from farflung.operators.isolation import isolated_points
 from farflung.operators.vicinity import neighbor_counts
 from farflung.plans.checkpoints import materialize
@@ -78,3 +79,12 @@ def test_counting_copies_a_point_for_each_district_and_not_for_each_cell(spark,
     expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, 1.0).items()]
     assert_rows(neighbor_counts(point_frame(spark, points), 1.0), expected)
     assert 900 <= sum(shuffled_visitors) < 10 * 900
+
+
+def test_pairing_copies_a_point_for_each_district_and_not_for_each_cell(spark, set_limits, shuffled_visitors):
+    set_limits({Limit.BLOCK_ROWS: 256})
+    points = shaped_points("shell", 900, 16)
+    ids, vectors = np.array(list(points)), list(points.values())
+    ends = (ids[side].tolist() for side in np.nonzero((plain.distances(vectors, vectors) <= 0.9) & (ids[:, None] < ids)))
+    assert_rows(close_pairs(point_frame(spark, points), 0.9).select("id_a", "id_b"), zip(*ends))
+    assert 900 <= sum(shuffled_visitors) < 8 * 900
