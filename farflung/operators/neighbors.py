@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farflung.functions.keys import random_fraction
 from farflung.kernels.arrays import Points, to_matrix
+from farflung.kernels.boxes import BoxedTargets
 from farflung.kernels.cells import cells_within, median_cuts
 from farflung.kernels.distances import best_partners
 from farflung.kernels.neighbors import FiledTargets
@@ -31,6 +32,8 @@ _LEVELS_PER_PASS = 7
 _MAX_LEVELS = 22
 # In more dimensions, cuts along single axes rule out little, and cells are drawn around pivots instead.
 _MAX_CUT_DIM = 8
+# In more dimensions, a query has to enter too many boxes of a k-d tree.
+_MAX_BOX_DIM = 3
 # Fewer targets than this are compared faster than they are filed.
 _MANY_TARGETS = 2048
 
@@ -39,7 +42,7 @@ def assign_to_centers(points: DataFrame, centers: DataFrame | Points) -> DataFra
     """Add ``center_id, squared, dist`` of the nearest of ``centers`` (``id, vec``). No centers, no rows.
 
     Center ids are integers or strings; collected centers must be in id order. Centers that fit the broadcast limit
-    travel to the points, which are not shuffled; many centers of many dimensions do so as an inverted file. More
+    travel to the points, which are not shuffled; many centers do so as a k-d tree or an inverted file. More
     centers than fit are matched by :func:`nearest_join`.
     """
     if isinstance(centers, DataFrame):
@@ -160,8 +163,7 @@ def _in_cells(points: DataFrame, axes: np.ndarray, values: np.ndarray) -> DataFr
 
 
 def _match_locally(points: DataFrame, targets: Points, farthest: bool = False, others_only: bool = False) -> DataFrame:
-    worth_filing = len(targets) >= _MANY_TARGETS and targets.coords.shape[1] > _MAX_CUT_DIM
-    filed = FiledTargets.of(targets) if worth_filing and not (farthest or others_only) else None
+    filed = None if farthest or others_only or len(targets) < _MANY_TARGETS else _filed(targets)
 
     def match(ids: pa.Array, vec: pa.Array) -> pa.Array:
         queries = Points(ids.to_numpy(), to_matrix(vec))
@@ -174,6 +176,10 @@ def _match_locally(points: DataFrame, targets: Points, farthest: bool = False, o
     return points.where(has_partner).withColumn("_best", best).select(*points.columns, "_best.*")
 
 
+def _filed(targets: Points) -> BoxedTargets | FiledTargets:
+    return (BoxedTargets if targets.coords.shape[1] <= _MAX_BOX_DIM else FiledTargets).of(targets)
+
+
 def _match_blocks(
     met: DataFrame, farthest: bool = False, others_only: bool = False, keep: Sequence[str] = ()
 ) -> DataFrame:

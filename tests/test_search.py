@@ -4,8 +4,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.kernels import boxes
 from farflung.kernels import neighbors as kernels
 from farflung.kernels.arrays import Points
+from farflung.kernels.boxes import BoxedTargets
 from farflung.kernels.pivots import Cells, cluster_means, nearest_pivot
 from farflung.operators import neighbors, search, vicinity
 from farflung.operators.points import distinct_positions
@@ -165,3 +167,25 @@ def test_filed_points_keep_a_column_of_their_own_named_gap(spark):
     points = shaped_points("cloud", 30, 4)
     index = PivotIndex.of(materialize(point_frame(spark, points).withColumn("gap", F.lit(99.0))), 3)
     assert_rows(index.points.select("id", "gap"), [(point_id, 99.0) for point_id in points])
+
+
+@pytest.mark.filterwarnings("ignore::RuntimeWarning")
+@pytest.mark.parametrize("shape", ["clusters", "grid", "shell", "copies", "line", "far"])
+@pytest.mark.parametrize("dim", [1, 2, 3])
+def test_boxed_targets_give_the_earliest_nearest_one(shape, dim):
+    extremes = {point_id: vec[:dim] for point_id, vec in EXTREMES.items()}
+    queries = as_block(shaped_points(shape, 200, dim, seed=1) | extremes | {5: [0.5] * dim})
+    targets = as_block(shaped_points(shape, 400, dim) | {2: extremes[2]})
+    matrix = np.array([plain.squared(targets.coords, vec) for vec in queries.coords])
+    found, gaps = BoxedTargets.of(targets).nearest(queries)
+    assert found.tolist() == matrix.argmin(axis=1).tolist() and gaps.tolist() == matrix.min(axis=1).tolist()
+
+
+def test_the_work_for_a_point_in_the_plane_hardly_grows_with_the_centers(monkeypatch):
+    random, measured, measure, totals = np.random.default_rng(0), [], boxes.squared, []
+    monkeypatch.setattr(boxes, "squared", lambda a, b: measured.append(b.size) or measure(a, b))
+    for count in (4000, 128_000):
+        filed = neighbors._filed(Points(np.arange(count), random.normal(size=(count, 2))))
+        filed.nearest(Points(np.arange(500), random.normal(size=(500, 2))))
+        totals.append(sum(measured) - sum(totals))
+    assert 0 < totals[1] < 2 * totals[0]
