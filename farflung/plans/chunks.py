@@ -23,7 +23,7 @@ from farflung.settings import Limit
 _CHUNK_BYTES = 1 << 19
 _CHUNKS_PER_PART = 8
 _FAN_IN = 32
-_SCHEMA = "ids binary, coords binary, scores binary, first_id long, first_vec array<double>"
+_SCHEMA = "ids binary, coords binary, scores binary, dtype string, first_id long, first_vec array<double>"
 
 # Takes some points and the scores that they were stored with, and gives their new scores.
 Scorer = Callable[[Points, np.ndarray], np.ndarray]
@@ -65,7 +65,7 @@ class Chunks:
 
     def scan(self, visit: Callable[[Parts], Iterable[dict]], schema: str) -> DataFrame:
         """Show ``visit`` each task's chunks and their scores. It yields its rows as dictionaries of columns."""
-        buffers = self.df.select("ids", "coords", "scores")
+        buffers = self.df.select("ids", "coords", "scores", "dtype")
         return map_batches(buffers, lambda batches: map(pa.record_batch, visit(_decode(batches))), schema)
 
     def best(self, score: Scorer, n: int) -> tuple[Points, np.ndarray]:
@@ -142,15 +142,23 @@ def _positive(parts: Parts, score: Scorer) -> Parts:
 
 
 def _encode(part: Points, scores: np.ndarray) -> dict:
-    first = part[[part.ids.argmin()]]
-    buffers = {"ids": [part.ids.tobytes()], "coords": [part.coords.tobytes()], "scores": [scores.tobytes()]}
-    return {**buffers, "first_id": first.ids, "first_vec": to_vectors(first.coords)}
+    first, coords = part[[part.ids.argmin()]], _narrowest(part.coords)
+    buffers = {"ids": [part.ids.tobytes()], "coords": [coords.tobytes()], "scores": [scores.tobytes()]}
+    return {**buffers, "dtype": [coords.dtype.str], "first_id": first.ids, "first_vec": to_vectors(first.coords)}
+
+
+def _narrowest(coords: np.ndarray) -> np.ndarray:
+    """The coordinates as bytes or in single precision, if that keeps every bit of them."""
+    with np.errstate(invalid="ignore", over="ignore"):
+        narrowed = (coords.astype(dtype) for dtype in (np.int8, np.float32))
+        return next((form for form in narrowed if form.astype(np.float64).tobytes() == coords.tobytes()), coords)
 
 
 def _decode(batches: Batches) -> Parts:
     """Several chunks at a time, so that each call into NumPy has enough to do."""
     for batch in batches:
         for start in range(0, len(batch), _CHUNKS_PER_PART):
-            ids, coords, scores = (b"".join(column.to_pylist()) for column in batch.slice(start, _CHUNKS_PER_PART))
-            ids = np.frombuffer(ids, np.int64)
-            yield Points(ids, np.frombuffer(coords).reshape(len(ids), -1)), np.frombuffer(scores)
+            ids, coords, scores, dtypes = (column.to_pylist() for column in batch.slice(start, _CHUNKS_PER_PART))
+            ids, scores = np.frombuffer(b"".join(ids), np.int64), np.frombuffer(b"".join(scores))
+            coords = np.concatenate(list(map(np.frombuffer, coords, dtypes)), dtype=np.float64)
+            yield Points(ids, coords.reshape(len(ids), -1)), scores
