@@ -1,10 +1,13 @@
 """The two ways in which Python runs inside a task: on columns and on whole partitions, both in Arrow batches.
 
 Results are held back until the task's input has been read, up to a limit. Otherwise both directions of the socket
-between the JVM and the Python worker fill up at once, a state from which loopback TCP does not always recover.
+between the JVM and the Python worker fill up at once, a state from which loopback TCP does not always recover. Only the
+first few megabytes wait in memory; the rest wait in a nameless temporary file, which goes when it is closed.
 """
 
+import tempfile
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -12,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 _HELD_BYTES = 256 << 20
+_HELD_IN_MEMORY_BYTES = 8 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -43,9 +47,37 @@ def gather(batches: Batches, size: int) -> Iterator[pa.Table]:
 
 
 def _held_back(results: Iterator) -> Iterator:
-    for run in _runs(results, _HELD_BYTES):
-        yield from run
-        run.clear()
+    results = iter(results)
+    while held := list(_leading(results, _HELD_IN_MEMORY_BYTES)):
+        later = _leading(results, _HELD_BYTES - _HELD_IN_MEMORY_BYTES)
+        if (following := next(later, None)) is None:
+            yield from held
+            continue
+        with tempfile.TemporaryFile() as spool:
+            written = [(spool.write(_to_bytes(piece)), type(piece)) for piece in chain([following], later)]
+            spool.seek(0)
+            yield from held
+            for size, kind in written:
+                batch = pa.ipc.open_stream(spool.read(size)).read_next_batch()
+                yield batch if kind is pa.RecordBatch else batch[0]
+
+
+def _to_bytes(piece: pa.Array | pa.RecordBatch) -> pa.Buffer:
+    if isinstance(piece, pa.ChunkedArray):
+        piece = piece.combine_chunks()
+    batch = piece if isinstance(piece, pa.RecordBatch) else pa.record_batch([piece], ["result"])
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, batch.schema) as stream:
+        stream.write_batch(batch)
+    return sink.getvalue()
+
+
+def _leading(pieces: Iterator, size: int) -> Iterator:
+    """The next pieces, until they add up to ``size`` bytes."""
+    for piece in pieces:
+        yield piece
+        if (size := size - piece.nbytes) <= 0:
+            return
 
 
 def _runs(pieces: Iterator, size: int) -> Iterator[list]:

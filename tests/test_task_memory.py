@@ -1,9 +1,11 @@
 """What a Python worker holds does not grow with its task."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.plans import arrow
 from farflung.plans.chunks import Chunks
 from tests.helpers import point_frame
 
@@ -15,3 +17,21 @@ def test_chunks_take_no_more_bytes_than_keep_their_coordinates(spark, value, wid
     assert chunks.df.agg(F.sum(F.octet_length("coords"))).first()[0] == width * coords.size
     points, _ = chunks.best(lambda part, stored: np.ones(len(part)), 20)
     assert points.coords.tobytes() == coords.tobytes()
+
+
+@pytest.mark.parametrize("as_batches", [False, True])
+def test_results_wait_for_the_end_of_the_input_outside_of_memory(as_batches):
+    before, in_use = pa.total_allocated_bytes(), []
+
+    def megabyte(number: int) -> pa.Array | pa.RecordBatch:
+        values = pa.repeat(number, 1 << 17)
+        return pa.record_batch([values], ["n"]) if as_batches else values
+
+    def results():
+        for number in range(100):
+            in_use.append(pa.total_allocated_bytes() - before)
+            yield megabyte(number)
+
+    for number, piece in zip(range(100), arrow._held_back(results()), strict=True):
+        assert len(in_use) == 100 and piece.equals(megabyte(number))
+    assert max(in_use) < 20 << 20
