@@ -4,7 +4,7 @@ import numpy as np
 
 from farflung.kernels.arrays import Points, row_slices
 from farflung.kernels.distances import squared
-from farflung.kernels.neighbors import patches_within, weight_within
+from farflung.kernels.neighbors import pairs_within, weight_within
 
 _POINTS_AT_A_TIME = 128
 
@@ -51,6 +51,6 @@ def first_fit(coords: np.ndarray, limit: float) -> np.ndarray:
 def has_earlier_neighbor(members: Points, others: Points, limit: float) -> np.ndarray:
     """Which members have another with a smaller id within the squared ``limit``."""
     found = np.zeros(len(members), bool)
-    for rows, columns, within in patches_within(members.coords, others.coords, limit):
-        found[rows] |= (within & (others.ids[columns] < members.ids[rows, None])).any(axis=1)
+    for rows, columns in pairs_within(members.coords, others.coords, limit):
+        found[rows[others.ids[columns] < members.ids[rows]]] = True
     return found

@@ -8,10 +8,11 @@ left, so a dense region drops out early, before its points have ever been compar
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import reduce
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +23,11 @@ from farflung.operators.kcenter import k_center
 from farflung.operators.neighbors import assign_to_centers
 from farflung.operators.points import distinct_positions, to_frame
 from farflung.operators.vicinity import ball_index, require_radius, with_routes
-from farflung.plans.blocks import pack, per_block
+from farflung.plans.arrow import Batches
+from farflung.plans.blocks import pack
 from farflung.plans.checkpoints import Materialized, materialize, release
 from farflung.plans.ranking import with_running_totals
+from farflung.plans.tours import Meeting, Tour
 from farflung.settings import DEFAULT_SEED, Limit
 
 # The radius falls by at least this factor from one of the nested nets to the next.
@@ -115,13 +118,16 @@ def _settle_block(due: Materialized, radius: float) -> DataFrame:
 def _unopposed(due: Materialized, radius: float) -> DataFrame:
     """The points that have no earlier one within the radius. Blocks meet blocks, and no pair becomes a row."""
 
-    def opposed(members: Points, others: Points) -> np.ndarray:
-        return members.ids[has_earlier_neighbor(members, others, radius * radius)]
+    def opposed(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
+        members, lost = Points.of(visitors), np.zeros(len(visitors), bool)
+        for meeting in meetings:
+            rows = meeting.rows[~lost[meeting.rows]]
+            lost[rows] = has_earlier_neighbor(members[rows], Points.of(meeting.residents), radius * radius)
+        yield pa.record_batch({"id": members.ids[lost]})
 
     index = ball_index(due)
-    met = index.visit(materialize(with_routes(due.df, index.cells, radius, visit_inside=True)))
-    beaten = met.select(per_block(opposed, "array<long>", "members", "others").alias("ids"))
-    return due.df.join(beaten.select(F.explode("ids").alias("id")).distinct().hint("merge"), "id", "left_anti")
+    beaten = Tour(index, with_routes(due.df, index.cells, radius, visit_inside=True)).run(opposed, "id long")
+    return due.df.join(beaten.distinct().hint("merge"), "id", "left_anti")
 
 
 def _with_gaps(served: DataFrame, centers: DataFrame | Points) -> Materialized:

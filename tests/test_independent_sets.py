@@ -112,3 +112,10 @@ def test_nested_nets_that_outgrow_a_block_keep_their_centers(spark, set_limits,
     expected = rows_of(thinning.thin(table, 60, 200).select("id"))
     set_limits({Limit.BLOCK_ROWS: 16})
     assert_rows(thinning.thin(table, 60, 200).select("id"), expected)
+
+
+def test_called_points_are_copied_for_each_district_and_not_for_each_cell(spark, set_limits, shuffled_visitors):
+    set_limits({Limit.BLOCK_ROWS: 128})
+    points = shaped_points("shell", 700, 16)
+    assert_rows(radius_net(point_frame(spark, points), 0.6), sequential_net(spark, points, 0.6).items())
+    assert 0 < sum(shuffled_visitors) < 8 * 700
