@@ -22,7 +22,8 @@ def neighbor_votes(points: DataFrame, k: int, label: str = "label", recall: floa
     voters = own.dropna(subset="label")
     found = materialize(nearest_neighbors(own, voters, k, recall, others_only=True).drop("dist")).df
     ballots = materialize(voters.selectExpr("id AS neighbor_id", "label AS vote"))
-    tallies = join_lookup(found, ballots, ["neighbor_id"]).groupBy("id", "vote")
+    # One shuffle by id serves both aggregations and the join that follows them.
+    tallies = join_lookup(found, ballots, ["neighbor_id"]).repartition("id").groupBy("id", "vote")
     counted = tallies.agg(F.count("*").alias("n"), F.min("neighbor_rank").alias("nearest"))
     outcomes = counted.groupBy("id").agg(
         F.expr("max_by(vote, struct(n, -nearest)) AS voted_label"),

@@ -4,7 +4,8 @@ from farflung.operators.votes import neighbor_votes
 from farflung.queries.clustering import suspect_labels
 from farflung.queries.clustering_sql import NEIGHBOR_VOTES
 from farflung.queries.inputs import feature_points
-from tests.helpers import assert_matches_sql, assert_rows, frame, rows_of, run_sql
+from farflung.settings import Limit
+from tests.helpers import assert_matches_sql, assert_rows, frame, plan_of, rows_of, run_sql, shaped_points
 
 
 def test_exact_votes_on_awkward_rows(spark, odd_folder):
@@ -30,3 +31,14 @@ def test_no_voters_and_no_points(spark, empty_folder):
     alone = frame(spark, [(1, [0.0], None)], "id bigint, vec array<double>, label string")
     assert_rows(neighbor_votes(alone, 3), [(1, None, None, 0, 0, 0, False)])
     assert rows_of(suspect_labels(spark, empty_folder)) == []
+
+
+def test_neither_points_nor_votes_are_shuffled_more_often_than_needed(spark, set_limits, shuffled_visitors):
+    rows = [(point_id, vec, point_id % 3) for point_id, vec in shaped_points("shell", 900, 16).items()]
+    points = frame(spark, rows, "id bigint, vec array<double>, label int")
+    expected = rows_of(neighbor_votes(points, 5))
+    set_limits({Limit.BROADCAST_BYTES: 100_000})
+    votes = neighbor_votes(points, 5)
+    assert not [line for line in plan_of(votes).splitlines() if "hashpartitioning" in line and "vote#" in line]
+    assert_rows(votes, expected)
+    assert shuffled_visitors == [900, 900]
