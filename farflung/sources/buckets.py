@@ -141,7 +141,7 @@ class BufferedTable:
 
     def upsert(self, rows: DataFrame, buckets: Sequence[int], n_rows: int, n_total: int) -> None:
         """Add ``n_rows`` rows with distinct keys, all in ``buckets``, after which the table has ``n_total``."""
-        if not n_rows:
+        if not n_rows and self.settled.name in self._store:
             return
         waiting = self._waiting
         buffered = waiting["rows"] + n_rows
