@@ -64,7 +64,8 @@ def linked_groups(points: DataFrame, radius: float) -> DataFrame:
             yield pa.record_batch({"a": joined, "b": roots})
 
     rooted = _with_block_roots(index, radius)
-    classes = merge_classes(no_classes(points.sparkSession), onward_routes(rooted, radius).run(link, "a long, b long"))
+    links = onward_routes(rooted, radius).run(link, "a long, b long").distinct()
+    classes = merge_classes(no_classes(points.sparkSession), links)
     grouped = with_root(rooted.points.select("id", "root"), classes, "root", "group_id")
     return extend_to_copies(grouped.select("id", "group_id"), positions, points)
 

@@ -96,7 +96,8 @@ def test_points_that_are_known_to_share_a_group_are_not_compared(monkeypatch):
 def test_a_dense_region_sends_on_fewer_links_than_it_has_points(spark, set_limits, monkeypatch):
     set_limits({Limit.BLOCK_ROWS: 1024})
     sent = []
-    monkeypatch.setattr(vicinity, "merge_classes", lambda *given: sent.append(given[1].count()) or merge_classes(*given))
+    monkeypatch.setattr(vicinity, "merge_classes", lambda a, b: sent.append(b.count()) or merge_classes(a, b))
     points = shaped_points("shell", 2000, 6)
-    assert_rows(vicinity.linked_groups(point_frame(spark, points), 1.0), [(point_id, min(points)) for point_id in points])
+    groups = vicinity.linked_groups(point_frame(spark, points), 1.0)
+    assert_rows(groups, [(point_id, min(points)) for point_id in points])
     assert sent[0] < 200

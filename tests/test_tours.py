@@ -67,7 +67,8 @@ def test_the_exact_search_does_not_copy_a_query_for_each_cell(spark, set_limits,
 
 def test_points_with_enough_neighbours_in_their_block_do_not_travel(spark, set_limits, shuffled_visitors):
     set_limits({Limit.BLOCK_ROWS: 1024})
-    points = shaped_points("cloud", 1000, 6) | {i: [9.0] * 6 for i in range(1, 5)} | {-i: [-9.0] * 6 for i in range(1, 6)}
+    points = shaped_points("cloud", 1000, 6)
+    points |= {i: [9.0] * 6 for i in range(1, 5)} | {-i: [-9.0] * 6 for i in range(1, 6)}
     expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, 2.0).items() if len(near) < 4]
     assert_rows(isolated_points(point_frame(spark, points), 6, 2.0, 4), expected)
     assert len(expected) > 4 and 0 < sum(shuffled_visitors) < 200
@@ -85,6 +86,7 @@ def test_pairing_copies_a_point_for_each_district_and_not_for_each_cell(spark, s
     set_limits({Limit.BLOCK_ROWS: 256})
     points = shaped_points("shell", 900, 16)
     ids, vectors = np.array(list(points)), list(points.values())
-    ends = (ids[side].tolist() for side in np.nonzero((plain.distances(vectors, vectors) <= 0.9) & (ids[:, None] < ids)))
+    close = (plain.distances(vectors, vectors) <= 0.9) & (ids[:, None] < ids)
+    ends = (ids[side].tolist() for side in np.nonzero(close))
     assert_rows(close_pairs(point_frame(spark, points), 0.9).select("id_a", "id_b"), zip(*ends))
     assert 900 <= sum(shuffled_visitors) < 8 * 900
