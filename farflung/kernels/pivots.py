neighbor_counts_within_distance: find each pair from one side only

Symptom: The work for each vector rose with the size of the table, and so did the copies of it that were shuffled.
Evidence: Every vector was routed against every cell and every pair was measured from both ends: for 250,000 vectors the meeting stage read 580,055 rows and 155 MB.
Fix: A vector is routed only onwards from its own cell, among the cells it can reach, and a close pair counts for both ends. Cells are ordered by district, so a border is crossed in one direction. Close pairs and density clusters share this routing.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1489 -> 878 s, shuffle 2.81 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 289 -> 247 MB; at 6 GB of input CPU 17874 -> 8648 s, shuffle 21.51 -> 16.44 GB, spill 7.25 -> 2.81 GB, read 1.94 -> 1.94 GB, longest task 385 -> 233 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1031 -> 903 s, shuffle 2.81 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 289 -> 247 MB.

@@ -6,7 +6,7 @@ from dataclasses import dataclass
 import numpy as np
 
 from farflung.kernels.arrays import Points, row_slices
-from farflung.kernels.distances import squared_matrix
+from farflung.kernels.distances import squared, squared_matrix
 
 SAMPLE_PER_PIVOT = 32
 
@@ -27,6 +27,9 @@ class Cells:
     radii: np.ndarray
     weights: np.ndarray
 
+    def __getitem__(self, index: np.ndarray) -> "Cells":
+        return Cells(self.pivots[index], self.radii[index], self.weights[index])
+
     def survey(self, coords: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Rows by cells: a key that sorts the pivots by distance, and bounds on the distance to any point of the cell.
 
@@ -43,6 +46,31 @@ class Cells:
             at_least = np.fmax(np.fmax(to_plane, to_ball) * (1 - _ALLOWANCE) - 1e-150, 0)
         return ranking, at_least, (np.sqrt(matrix) + self.radii) * (1 + _ALLOWANCE) + 1e-150
 
+    def enclosed(self, place: int, radius: float) -> np.ndarray:
+        """Which cells lie wholly within ``radius`` of every point of the cell at ``place``. Two cells always agree."""
+        between = np.sqrt(squared(self.pivots.coords[place], self.pivots.coords))
+        return (between + (self.radii + self.radii[place])) * (1 + _ALLOWANCE) + 1e-150 <= radius
+
+    def touched(self, coords: np.ndarray, pivot: np.ndarray, radius: float) -> np.ndarray:
+        """Rows by cells: whether the ball around a point that is filed under ``pivot`` may touch the cell.
+
+        A cell begins no earlier than halfway from that pivot to its own. So a point near the pivot is surveyed against
+        the few nearest cells, and only a remote one against many.
+        """
+        halfway = np.sqrt(np.minimum(squared(pivot, self.pivots.coords), _LARGEST)) / 2
+        reach = (np.sqrt(squared(coords, pivot)) + radius) * (1 + _ALLOWANCE) + 1e-150
+        nearest = np.argsort(halfway)
+        widths = np.searchsorted(halfway[nearest], reach, side="right")
+        waiting, found = np.flatnonzero(widths), np.zeros((len(coords), len(nearest)), bool)
+        while len(waiting):
+            columns = nearest[: widths[waiting].max()]
+            wide = 2 * widths[waiting] > len(columns)
+            rows, waiting, near = waiting[wide], waiting[~wide], self[columns]
+            for part in row_slices(len(rows), len(columns)):
+                _, at_least, _ = near.survey(coords[rows[part]])
+                found[np.ix_(rows[part], columns)] = at_least <= radius
+        return found
+
 
 def balanced_cells(n_points: int) -> int:
     """The number of cells at which ranking the pivots costs a search about as much as reading a few cells."""

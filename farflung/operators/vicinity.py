@@ -6,7 +6,7 @@ where blocks meet blocks and no pair becomes a row.
 """
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import replace
 
 import numpy as np
@@ -29,19 +29,24 @@ from farflung.settings import Limit
 # Smaller cells than this share of a block save less arithmetic than their further visitors cost.
 _MIN_CELL_SHARE = 1 / 8
 _FIRST_MEMBERS = 16
+_FLAGS_PER_DOUBLE = 8
 
 
 def neighbor_counts(points: DataFrame, radius: float, below: int | None = None) -> DataFrame:
     """``id, n_neighbors``: for every point, how many others lie at most ``radius`` away, copies included.
 
-    A cell that lies inside a position's ball is counted without a visit. With ``below``, only the points with fewer
-    neighbours than that are listed. A position then stops counting once it has so many, mostly within its own block.
+    A pair across two cells is measured once and counts for both its ends. Two cells that lie wholly within the radius
+    of each other are counted without a visit. With ``below``, only the points with fewer neighbours than that are
+    listed. A position then counts for itself alone and stops once it has so many, mostly within its own block.
     """
     positions, index = _filed(points, radius)
     if index is None:
         return positions.df.selectExpr("id", "weight AS n_neighbors")
-    asking = positions.df if below is None else _lonely_in_blocks(index, radius, below)
-    return extend_to_copies(_counts(asking, index, radius, math.inf if below is None else below), positions, points)
+    if below is None:
+        tour = onward_routes(index, radius, visit_inside=False)
+    else:
+        tour = Tour(index, with_routes(_lonely_in_blocks(index, radius, below), index.cells, radius))
+    return extend_to_copies(_counts(tour, radius, math.inf if below is None else below), positions, points)
 
 
 def linked_groups(points: DataFrame, radius: float) -> DataFrame:
@@ -96,36 +101,64 @@ def spanning_forest(members: Points, others: Points, limit: float) -> tuple[np.n
     return ids[joined], ids[roots[joined]]
 
 
-def onward_routes(index: PivotIndex, radius: float) -> Tour:
+def onward_routes(index: PivotIndex, radius: float, visit_inside: bool = True) -> Tour:
     """The filed points as visitors, each with its ``home`` and the ``cells`` within reach from that onwards.
 
-    A pair across two cells is found from the earlier one, which halves the travel.
+    A pair across two cells is found from the earlier one, which halves the arithmetic. Cells follow each other district
+    by district, so it also halves the travel. Without ``visit_inside``, visitors keep their ``weight`` and ``inside``.
     """
     filed = index.points.withColumnRenamed("cell", "home")
-    routed = with_routes(filed, index.cells, radius, visit_inside=True, keep=filed.drop("id", "vec", "weight").columns)
-    return Tour(index, routed.drop("inside").withColumn("cells", F.filter("cells", lambda cell: cell >= F.col("home"))))
+    districts = Tour(index, filed).districts
+    turns = districts.district.astype(np.int64) * len(districts.cells) + districts.seat
+    routed = with_routes(filed, index.cells, radius, visit_inside, filed.drop("id", "vec").columns, turns)
+    return Tour(index, routed.drop("weight", "inside") if visit_inside else routed)
 
 
 def with_routes(
-    points: DataFrame, cells: Cells, radius: float, visit_inside: bool = False, keep: Sequence[str] = ()
+    points: DataFrame,
+    cells: Cells,
+    radius: float,
+    visit_inside: bool = False,
+    keep: Sequence[str] = (),
+    turns: np.ndarray | None = None,
 ) -> DataFrame:
     """``id, vec``, the weight of the cells ``inside`` each point's ball, and the ``cells`` that its surface may cut.
 
     With ``visit_inside``, the cells inside are listed too. ``keep`` names further columns to carry along.
+
+    Points that are filed in a ``home`` cell may come with ``turns``, an order of the cells. They then list cells only
+    from the turn of their home onwards, and a cell counts as inside only if it is so for all points of the home.
     """
 
+    def listed(names: np.ndarray, visits: np.ndarray, inside: np.ndarray) -> pa.Array:
+        rows, cut = np.divmod(np.flatnonzero(visits), len(names))
+        offsets = np.searchsorted(rows, np.arange(len(visits) + 1)).astype(np.int32)
+        return pa.StructArray.from_arrays([inside, pa.ListArray.from_arrays(offsets, names[cut])], ["inside", "cells"])
+
     def route(coords: np.ndarray) -> pa.Array:
         _, at_least, at_most = cells.survey(coords)
-        rows, cut = np.nonzero((at_least <= radius) & ((at_most > radius) | visit_inside))
-        offsets = np.searchsorted(rows, np.arange(len(coords) + 1)).astype(np.int32)
-        listed = pa.ListArray.from_arrays(offsets, cells.pivots.ids[cut])
-        return pa.StructArray.from_arrays([(at_most <= radius) @ cells.weights, listed], ["inside", "cells"])
-
-    def route_all(vec: pa.Array) -> pa.Array:
+        visits = (at_least <= radius) & ((at_most > radius) | visit_inside)
+        return listed(cells.pivots.ids, visits, (at_most <= radius) @ cells.weights)
+
+    def route_from(home: int, coords: np.ndarray) -> Iterator[pa.Array]:
+        later, inside = turns >= turns[home], cells.enclosed(home, radius)
+        onward, cut, weight = cells[later], ~inside[later] | visit_inside, inside @ cells.weights
+        for rows in row_slices(len(coords), len(onward.pivots) // _FLAGS_PER_DOUBLE):
+            touched = onward.touched(coords[rows], cells.pivots.coords[home], radius)
+            for visits in (touched[part] & cut for part in row_slices(*touched.shape)):
+                yield listed(onward.pivots.ids, visits, np.full(len(visits), weight))
+
+    def route_all(vec: pa.Array, home: pa.Array | None = None) -> pa.Array:
         coords = to_matrix(vec)
-        return pa.concat_arrays([route(coords[rows]) for rows in row_slices(len(coords), len(cells.pivots))])
-
-    routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", "vec", filtered=True)
+        if home is None:
+            return pa.concat_arrays([route(coords[rows]) for rows in row_slices(len(coords), len(cells.pivots))])
+        places = np.searchsorted(cells.pivots.ids, home.to_numpy())
+        starts = np.flatnonzero(np.diff(places, prepend=-1))
+        runs = zip(places[starts], np.split(coords, starts[1:]))
+        return pa.concat_arrays([part for run in runs for part in route_from(*run)])
+
+    columns = ["vec"] if turns is None else ["vec", "home"]
+    routes = arrow_call(route_all, "struct<inside: long, cells: array<int>>", *columns, filtered=True)
     return points.withColumn("route", routes).select("id", "vec", *keep, "route.*")
 
 
@@ -151,18 +184,28 @@ def _lonely_in_blocks(index: PivotIndex, radius: float, below: int) -> DataFrame
     return materialize(kept.select(F.inline("kept"))).df
 
 
-def _counts(asking: DataFrame, index: PivotIndex, radius: float, below: float) -> DataFrame:
-    """``id, n_neighbors`` of those ``asking`` positions of the index that have fewer than ``below`` neighbours."""
+def _counts(tour: Tour, radius: float, below: float) -> DataFrame:
+    """``id, n_neighbors`` of those visiting positions of the index that have fewer than ``below`` neighbours.
+
+    The residents of a cell do not return a visit from another ``home``, so they count such a guest on the spot.
+    """
 
     def count(visitors: pa.Table, meetings: Iterable[Meeting]) -> Batches:
         members, totals = Points.of(visitors), np.zeros(len(visitors), np.int64)
+        homes = visitors["home"].to_numpy() if "home" in visitors.column_names else None
         for meeting in meetings:
             rows, others = meeting.rows[totals[meeting.rows] <= below], Points.of(meeting.residents)
             weights = meeting.residents["weight"].to_numpy()
+            if homes is not None:
+                rows, guests = rows[homes[rows] == meeting.cell], rows[homes[rows] != meeting.cell]
+                brought, received = visitors["weight"].to_numpy()[guests], np.zeros(len(others), np.int64)
+                for guest, found in pairs_within(members.coords[guests], others.coords, radius * radius):
+                    np.add.at(totals, guests[guest], weights[found])
+                    np.add.at(received, found, brought[guest])
+                yield pa.record_batch({"id": others.ids[received > 0], "n": received[received > 0]})
             totals[rows] += weight_within(members.coords[rows], others.coords, weights, radius * radius, below + 1)
         yield pa.record_batch({"id": members.ids[totals > 0], "n": totals[totals > 0]})
 
-    tour = Tour(index, with_routes(asking, index.cells, radius))
     # Every position has counted its own point, one way or the other.
     parts = tour.run(count, "id long, n long").union(tour.visitors.df.selectExpr("id", "inside - 1"))
     return parts.groupBy("id").agg(F.sum("n").alias("n_neighbors")).where(F.col("n_neighbors") < below)

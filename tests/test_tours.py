@@ -5,18 +5,21 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.kernels.arrays import Points
 from farflung.kernels.distances import squared
+from farflung.kernels.pivots import Cells, nearest_pivot
 from farflung.kernels.screens import screens
 from farflung.operators import search
 from farflung.operators.distance_join import close_pairs
 from farflung.operators.isolation import isolated_points
+from farflung.operators.points import as_points
 from farflung.operators.vicinity import neighbor_counts
 from farflung.plans.checkpoints import materialize
 from farflung.plans.pivots import PivotIndex
 from farflung.plans.tours import Tour
 from farflung.settings import Limit
 from tests import brute_force as plain
-from tests.helpers import assert_rows, point_frame, rows_of, shaped_points
+from tests.helpers import assert_rows, frame, point_frame, rows_of, shaped_points
 
 SMALL_LIMITS = {Limit.BLOCK_ROWS: 32, Limit.BROADCAST_BYTES: 2000}
 
@@ -82,6 +85,47 @@ def test_counting_copies_a_point_for_each_district_and_not_for_each_cell(spark,
     assert 900 <= sum(shuffled_visitors) < 10 * 900
 
 
+def test_counting_crosses_the_border_of_two_districts_in_one_direction(spark, set_limits, shuffled_visitors):
+    set_limits({Limit.BLOCK_ROWS: 64})
+    table = point_frame(spark, shaped_points("shell", 900, 16))
+    each_for_itself = rows_of(neighbor_counts(table, 1.0, below=900))
+    assert_rows(neighbor_counts(table, 1.0), each_for_itself)
+    assert shuffled_visitors[1] < 0.6 * shuffled_visitors[0]
+
+
+@pytest.mark.parametrize("radius", [0.0, 1.0, 3.0, 5.0, 50.0])
+def test_both_ends_count_the_copies_of_a_pair_whether_or_not_cells_are_enclosed(spark, set_limits, radius):
+    set_limits({Limit.BLOCK_ROWS: 16, Limit.DISTRICT_BYTES: 600})
+    points = shaped_points("cloud", 200, 2) | shaped_points("grid", 200, 2, seed=1)
+    expected = [(point_id, len(near)) for point_id, near in plain.neighborhoods(points, radius).items()]
+    assert_rows(neighbor_counts(point_frame(spark, points), radius), expected)
+
+
+def test_counts_with_repeated_ids_and_bad_vectors(spark, set_limits):
+    set_limits({Limit.BLOCK_ROWS: 8})
+    rows = [(1, [0.0]), (1, [0.0]), (2, [1.0]), (3, [2.0]), (3, [3.0]), (4, [9.0]), (5, None), (6, []), (7, [None])]
+    points = as_points(frame(spark, rows, "id bigint, vec array<double>"), "id")
+    assert_rows(neighbor_counts(points, 1.0), [(1, 2), (2, 3), (3, 3), (4, 0)])
+    assert_rows(neighbor_counts(points.where("id > 4"), 1.0), [])
+
+
+def test_a_filed_point_is_surveyed_against_few_cells_and_misses_none(monkeypatch):
+    coords = np.random.default_rng(0).standard_t(3, size=(4000, 2))
+    home, gaps = nearest_pivot(coords, coords[:200])
+    radii = np.sqrt([gaps[home == cell].max() for cell in range(200)])
+    cells, surveyed, survey = Cells(Points(np.arange(200), coords[:200]), radii, np.bincount(home)), [], Cells.survey
+
+    def counted(among: Cells, rows: np.ndarray) -> tuple:
+        surveyed.append(len(among.pivots) * len(rows))
+        return survey(among, rows)
+
+    monkeypatch.setattr(Cells, "survey", counted)
+    for cell in range(200):
+        rows, near = np.nonzero(squared(coords[home == cell, None], coords) <= 0.01)
+        assert cells.touched(coords[home == cell], coords[cell], 0.1)[rows, home[near]].all()
+    assert sum(surveyed) < 4000 * 200 / 5
+
+
 def test_pairing_copies_a_point_for_each_district_and_not_for_each_cell(spark, set_limits, shuffled_visitors):
     set_limits({Limit.BLOCK_ROWS: 256})
     points = shaped_points("shell", 900, 16)
