neighbor_counts_within_distance: make each visiting copy cheaper

Symptom: The stage in which vectors meet their neighbours spent more CPU in the JVM than on distances, for every copy of a vector, and the copies multiply as the table grows.
Evidence: For 250,000 vectors that stage took 14 s, 9 s of it JVM CPU. Visitor rows had a null array in the column for blocks, and Spark's Arrow writer walks over a batch's trailing null arrays again after every row.
Fix: Visitor rows carry an empty array there. All searches that shuffle visitors to an inverted file share the change.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1489 -> 878 s, shuffle 2.81 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 30 -> 15 s, peak JVM execution memory of a task 289 -> 247 MB; at 6 GB of input CPU 17874 -> 8648 s, shuffle 21.51 -> 16.44 GB, spill 7.25 -> 2.81 GB, read 1.94 -> 1.94 GB, longest task 385 -> 233 s, peak JVM execution memory of a task 1007 -> 973 MB; with hot keys, at 1 GB of input CPU 1031 -> 903 s, shuffle 2.81 -> 2.34 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 26 -> 13 s, peak JVM execution memory of a task 289 -> 247 MB.

@@ -202,7 +202,9 @@ class Tour:
         guests = visitors.withColumn("stop", F.explode("stops")).select("stop.district", visitor)
         guests = guests.join(F.broadcast(spark.createDataFrame(plan)), "district")
         guests = guests.withColumn("lane", random_bucket(_SPREAD_SEED, F.col("lanes"), "visitor.id"))
-        guests = guests.withColumn("layer", every("layers")).select(task, "visitor")
+        # Empty rather than null: after every row, Spark's Arrow writer walks again over a batch's trailing null arrays.
+        no_block = F.array().cast(blocks.schema["others"].dataType).alias("others")
+        guests = guests.withColumn("layer", every("layers")).select(task, no_block, "visitor")
         return blocks.unionByName(guests, allowMissingColumns=True), max(int(tasks.sum()), 1)
 
 

@@ -59,6 +59,14 @@ def test_each_visitor_meets_each_resident_of_its_cells_once(spark, set_limits, l
     assert_rows(Tour(index, routed).look_up(host, "visitor long, id long"), rows_of(expected.select("visitor", "id")))
 
 
+def test_visitors_bring_no_null_arrays_to_the_arrow_writer(spark):
+    points = point_frame(spark, shaped_points("cloud", 100, 4))
+    index = PivotIndex.of(materialize(points), 4)
+    travellers, _ = Tour(index, index.homeward(points)).travellers()
+    assert travellers.where("others IS NULL").count() == 0
+    assert travellers.where("visitor IS NOT NULL AND cell IS NULL AND size(others) = 0").count() == 100
+
+
 def test_the_exact_search_does_not_copy_a_query_for_each_cell(spark, set_limits, shuffled_visitors):
     set_limits(SMALL_LIMITS)
     points = shaped_points("shell", 600, 16)
