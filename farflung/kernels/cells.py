@@ -32,9 +32,20 @@ def cells_within(
     """
     owner, cell = np.arange(len(coords)), np.ones(len(coords), dtype=np.int32)
     for _ in range(len(axes).bit_length() - 1):
-        offset = coords[owner, axes[cell]] - values[cell]
-        cell = 2 * cell + (offset >= 0)
-        across = offset * offset <= reach[owner]
+        along, cut = coords[owner, axes[cell]], values[cell]
+        cell = 2 * cell + (along >= cut)
+        across = _to_other_side(along, cut) <= reach[owner]
         owner, cell = np.concatenate([owner, owner[across]]), np.concatenate([cell, cell[across] ^ 1])
     order = np.argsort(owner, kind="stable")
     return np.searchsorted(owner[order], np.arange(len(coords) + 1)).astype(np.int32), cell[order]
+
+
+def to_border(axes: np.ndarray, values: np.ndarray, coords: np.ndarray, cell: int) -> np.ndarray:
+    """For each point of a final cell, a squared distance below which there is no point of any other cell."""
+    enclosing = cell >> np.arange(1, cell.bit_length())
+    return _to_other_side(coords[:, axes[enclosing]], values[enclosing]).min(axis=1, initial=np.inf)
+
+
+def _to_other_side(along: np.ndarray, cut: np.ndarray) -> np.ndarray:
+    """The squared distance across a cut. The lower side ends just below it, so copies on a cut need not cross."""
+    return np.square(along - np.where(along >= cut, np.nextafter(cut, -np.inf), cut))

@@ -12,19 +12,20 @@ from pyspark.sql import functions as F
 from farflung.functions.keys import random_fraction
 from farflung.kernels.arrays import Points, to_matrix
 from farflung.kernels.boxes import BoxedTargets
-from farflung.kernels.cells import cells_within, median_cuts
+from farflung.kernels.cells import cells_within, median_cuts, to_border
 from farflung.kernels.distances import best_partners
 from farflung.kernels.neighbors import FiledTargets
 from farflung.kernels.pivots import balanced_cells
+from farflung.kernels.selection import first_copies
 from farflung.operators.points import describe, local_if_small, to_frame
 from farflung.operators.pruning import outline
 from farflung.operators.search import contenders, probe
 from farflung.plans.arrow import arrow_call
-from farflung.plans.blocks import at_positions, meet_blocks, pack, per_block
+from farflung.plans.blocks import at_positions, chosen, meet_blocks, pack, per_block
 from farflung.plans.checkpoints import Materialized, materialize
 from farflung.plans.joins import join_lookup
 from farflung.plans.pivots import PivotIndex
-from farflung.settings import Limit
+from farflung.settings import Limit, shuffle_partitions
 
 _SAMPLE_PER_CELL = 48
 _LEVELS_PER_PASS = 7
@@ -36,6 +37,7 @@ _MAX_CUT_DIM = 8
 _MAX_BOX_DIM = 3
 # Fewer targets than this are compared faster than they are filed.
 _MANY_TARGETS = 2048
+_AS_TARGETS = ("block AS part", "n_blocks = 1 AS whole", "members AS others")
 
 
 def assign_to_centers(points: DataFrame, centers: DataFrame | Points) -> DataFrame:
@@ -102,44 +104,100 @@ def nearest_join(queries: DataFrame, targets: DataFrame, others_only: bool = Fal
 
     Space is cut at medians into cells of about half a block of targets, so dense and empty regions cost the same.
     Each query looks in its own cell first. Only if a closer target could lie across a cut does it go on to the
-    cells within that distance. Copies of a target beyond the second never win and are dropped first. In many
-    dimensions the cells are those of an inverted file, which follow the clusters of the targets.
+    cells within that distance, and there it meets the targets near the border. Copies of a target beyond the second
+    never win and are dropped. In many dimensions the cells are those of an inverted file, which follow the clusters
+    of the targets.
+
+    In few dimensions, a DataFrame that is given as both ``queries`` and ``targets`` is shuffled whole only once.
     """
-    distinct = contenders(targets, 1)
-    if distinct.metrics["dim"] > _MAX_CUT_DIM:
+    one_table = queries is targets
+    if one_table:
+        stored = materialize(targets.select("id", "vec"), dim=F.expr("coalesce(max(size(vec)), 0)"))
+    else:
+        stored = contenders(targets, 1)
+    if stored.metrics["dim"] > _MAX_CUT_DIM:
+        distinct = contenders(stored.df, 1) if one_table else stored
         found = probe(PivotIndex.of(distinct, balanced_cells(distinct.rows)), queries, 1, None, others_only)
         return found.selectExpr("id", "neighbor_id AS partner_id", "squared")
-    axes, values = _cut_space(distinct)
+    axes, values = _cut_space(stored)
 
     def within(vec: pa.Array, reach: pa.Array) -> pa.Array:
         return pa.ListArray.from_arrays(*cells_within(axes, values, to_matrix(vec), reach.to_numpy()))
 
-    filed = pack(_in_cells(distinct.df, axes, values), ["cell"], at_most=distinct.rows).df
-    cells = materialize(filed.selectExpr("cell", "block AS part", "n_blocks = 1 AS whole", "members AS others"))
-
-    # A cell that came out larger than one block is only sampled now, and searched in full with the others later.
-    leading = replace(cells, df=cells.df.where("part = 0"))
-    local = join_lookup(pack(_in_cells(queries, axes, values), ["cell"]).df, leading, ["cell"], "left")
+    if one_table:
+        local, cells = _beside_themselves(stored, axes, values)
+    else:
+        local, cells = _beside_targets(pack(_in_cells(queries, axes, values), ["cell"]).df, stored, axes, values)
     first = _match_blocks(local, others_only=others_only, keep=["cell", "whole"])
-    reached = arrow_call(within, "array<int>", "vec", F.coalesce("squared", F.lit(math.inf)))
+    reach = F.coalesce("squared", F.lit(math.inf))
+    reached = arrow_call(within, "array<int>", "vec", reach)
     unseen = F.array_remove(reached, F.when(F.col("whole"), F.col("cell")).otherwise(0)).alias("unseen")
     first = materialize(first.select("id", "vec", "partner_id", "squared", unseen), visits=F.sum(F.size("unseen")))
 
-    visitors = first.df.select("id", "vec", F.explode("unseen").alias("cell"))
-    visits = join_lookup(pack(visitors, ["cell"], at_most=first.metrics["visits"] or 0).df, cells, ["cell"])
-    second = _match_blocks(visits, others_only=others_only)
-    contested = first.df.where(F.size("unseen") > 0).drop("unseen").unionByName(second)
+    leaving = first.df.select("id", "vec", reach.alias("reach"), F.explode("unseen").alias("cell"))
+    visitors = materialize(pack(leaving, ["cell"], at_most=first.metrics["visits"] or 0).df)
+    second = _match_blocks(_beside_borders(visitors, cells, axes, values), others_only=others_only)
+    rivals = second.where("squared <= reach").drop("reach")
+    contested = first.df.where(F.size("unseen") > 0).drop("unseen").unionByName(rivals)
     settled = first.df.where((F.size("unseen") == 0) & F.col("partner_id").isNotNull())
     return settled.select("id", "partner_id", "squared").unionByName(_best_match(contested))
 
 
+def _beside_targets(
+    blocks: DataFrame, targets: Materialized, axes: np.ndarray, values: np.ndarray
+) -> tuple[DataFrame, DataFrame]:
+    """Blocks of queries, each beside the first block of ``others`` in its cell; and all blocks of targets."""
+    filed = pack(_in_cells(targets.df, axes, values), ["cell"], at_most=targets.rows).df
+    cells = materialize(filed.selectExpr("cell", *_AS_TARGETS))
+    # A cell that came out larger than one block is only sampled now, and searched in full with the others later.
+    leading = replace(cells, df=cells.df.where("part = 0"))
+    return join_lookup(blocks, leading, ["cell"], "left"), cells.df
+
+
+def _beside_themselves(points: Materialized, axes: np.ndarray, values: np.ndarray) -> tuple[DataFrame, DataFrame]:
+    """:func:`_beside_targets` for points that are both queries and targets.
+
+    A cell of one block is its own block of targets. Only the targets of a fuller cell, which mostly holds a pile of
+    copies, are thinned and packed again.
+    """
+    blocks = pack(_in_cells(points.df, axes, values), ["cell"], at_most=points.rows).checkpointed().df
+    whole, crowded = blocks.where("n_blocks = 1").selectExpr("*", *_AS_TARGETS), blocks.where("n_blocks > 1")
+    local, cells = _beside_targets(crowded, contenders(crowded.select(F.inline("members")), 1), axes, values)
+    return whole.unionByName(local), whole.select(cells.columns).unionByName(cells)
+
+
+def _beside_borders(visitors: Materialized, cells: DataFrame, axes: np.ndarray, values: np.ndarray) -> DataFrame:
+    """Blocks of visitors, each beside the ``others`` of its cell that some visitor's squared ``reach`` may cover.
+
+    Targets deeper inside a cell are not shuffled. Each block of visitors gets its own copy of the rest, so that a much
+    visited cell spreads over many tasks. A task holds about one full block's worth of visitors at any size.
+    """
+
+    def reachable(others: Points, cell: int, reach: float) -> np.ndarray:
+        distinct = first_copies(others.coords, 2)
+        return distinct[to_border(axes, values, others.coords[distinct], cell) <= reach]
+
+    widest = F.max(F.array_max("members.reach")).alias("reach")
+    asked = materialize(visitors.df.groupBy("cell", "n_blocks").agg(widest))
+    # A cell of several blocks is also visited from within.
+    reach = F.when(F.col("whole"), F.col("reach")).otherwise(math.inf)
+    borders = join_lookup(cells, asked, ["cell"]).withColumn("others", chosen(reachable, "others", "cell", reach))
+    copies = borders.where("size(others) > 0").selectExpr("cell", "explode(sequence(0, n_blocks - 1)) block", "others")
+    tasks = max(shuffle_partitions(cells), visitors.size // Limit.BLOCK_BYTES.of(cells))
+    return visitors.df.repartition(tasks, "cell", "block").hint("shuffle_hash").join(copies, ["cell", "block"])
+
+
 def _cut_space(points: Materialized) -> tuple[np.ndarray, np.ndarray]:
-    """The axis and value of every cut. Each pass cuts all cells further, each from its own sample in its own task."""
+    """The axis and value of every cut. Each pass cuts all cells further, each from its own sample in its own task.
+
+    The samples leave out surplus copies, since no cut can divide a pile of them.
+    """
     wanted_cells = 2 * points.rows / Limit.BLOCK_ROWS.of(points.df)
     depth = min(math.ceil(math.log2(max(wanted_cells, 1))), _MAX_LEVELS)
     axes, values = np.zeros(2**depth, dtype=np.int32), np.zeros(2**depth)
+    drawn = contenders(points.df.where(random_fraction(0, "id") * points.rows < _SAMPLE_PER_CELL * 2**depth), 1)
     for done in range(0, depth, _LEVELS_PER_PASS):
-        cuts = _further_cuts(points, axes[: 2**done], values[: 2**done], min(_LEVELS_PER_PASS, depth - done))
+        cuts = _further_cuts(drawn, axes[: 2**done], values[: 2**done], min(_LEVELS_PER_PASS, depth - done))
         axes[cuts["cell"].to_numpy()], values[cuts["cell"].to_numpy()] = cuts["axis"], cuts["value"]
     return axes, values
 
@@ -186,7 +244,11 @@ def _match_blocks(
     """``keep, id, vec, partner_id, squared`` for each of ``members`` among ``others``; null where there is none."""
 
     def match(members: Points, others: Points | None) -> tuple | None:
-        return None if others is None else best_partners(members, others, farthest, others_only)
+        if others is None:
+            return None
+        rivals = np.arange(len(others)) if farthest else first_copies(others.coords, 2)
+        found, squared = best_partners(members, others[rivals], farthest, others_only)
+        return np.append(rivals, -1)[found].astype(np.int32), squared
 
     best = per_block(match, "struct<found: array<int>, squared: array<double>>", "members", "others")
     partners = at_positions("others", "best.found")["id"].alias("partner_id")
