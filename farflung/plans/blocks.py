avg_pairwise_distance: copy each block to fewer tasks

Symptom: 20 MB of embeddings caused 163 MB of shuffle.
Evidence: 123 MB of it were 42 copies of 7 blocks. Pairs of blocks were hashed to tasks in squares of a single pair, so no copy served two pairs, and one task drew 23 MB of them.
Fix: Squares are numbered and each goes to a task of its own. That lets them be up to three times as wide, within the old limit of 16 blocks a side, without a task holding more. Every operator that compares all pairs of blocks shares the change.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 272 -> 252 s, shuffle 0.90 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3134 -> 2664 s, shuffle 15.35 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 269 -> 67 MB; with hot keys, at 1 GB of input CPU 131 -> 165 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
-from farflung.functions.keys import random_bucket
+from farflung.functions.keys import mod_bucket, random_bucket
 from farflung.kernels.arrays import row_values
 from farflung.plans.arrow import arrow_call
 from farflung.plans.checkpoints import materialize, row_bytes
@@ -28,6 +28,10 @@ _GROUP_OVERHEAD = 0.02
 # Spark builds all the arrays of a task on the heap at once, and does not spill until there are over a hundred.
 _BLOCKS_PER_TASK = 6
 _MAX_SQUARE_SIDE = 16
+# A join holds both strips of each square in its task, and one of them twice: as much for one square of three times the
+# side as for the four that ``squares`` plans for a task.
+_MAX_WIDENING = 3
+_SQUARES_PER_CORE = 2
 _MAX_TASKS = 1_000_000
 
 # Takes a block's points, and any further columns, and gives the positions of the points to keep.
@@ -109,7 +113,8 @@ def tiles(blocks: Blocks) -> DataFrame:
     """``keys, members, others``: each block alone, with null ``others``, and each two blocks of a group once.
 
     Any two members of a group meet in exactly one tile, and the tiles of a large group spread over all tasks. They
-    travel in squares, in which 2 n blocks serve n * n tiles.
+    travel in squares, in which 2 n blocks serve n * n tiles. Each square of a group has a task to itself, so squares
+    can be few and large, and a block is copied to few of them.
     """
     keys = blocks.keys
     stored = blocks.checkpointed().df if blocks.pairs else blocks.df
@@ -117,12 +122,18 @@ def tiles(blocks: Blocks) -> DataFrame:
     if not blocks.pairs:
         return alone
     side, tasks = squares(stored, blocks.pairs)
+    wanted = _SQUARES_PER_CORE * stored.sparkSession.sparkContext.defaultParallelism
+    side = max(side, min(math.ceil(math.sqrt(blocks.pairs / wanted)), _MAX_WIDENING * side, _MAX_SQUARE_SIDE))
+    tasks = min(max(tasks, math.comb(math.ceil(blocks.width / side) + 1, 2)), _MAX_TASKS)
     strips = F.explode(F.expr(f"sequence(0, (n_blocks - 1) div {side})"))
     copies = stored.where("n_blocks > 1").withColumns({"own": F.expr(f"block div {side}"), "strip": strips})
-    copies = copies.withColumn("square", F.struct(*keys, F.least("own", "strip"), F.greatest("own", "strip")))
-    first = copies.where(f"block < least((strip + 1) * {side}, n_blocks) - 1")
-    second = copies.where(f"block > strip * {side}").selectExpr("square", "block AS partner", "members AS others")
-    met = first.repartition(tasks, "square").join(second.repartition(tasks, "square").hint("merge"), "square")
+    number = F.expr("greatest(own, strip) * (greatest(own, strip) + 1) div 2 + least(own, strip)")
+    task = mod_bucket(random_bucket(_SPLIT_SEED, tasks, *keys) + number, tasks)
+    copies = copies.withColumns({"square": F.struct(*keys, number), "_task": task})
+    first = copies.where(f"block < least((strip + 1) * {side}, n_blocks) - 1").repartitionById(tasks, "_task")
+    second = copies.where(f"block > strip * {side}").repartitionById(tasks, "_task")
+    second = second.selectExpr("_task", "square", "block AS partner", "members AS others")
+    met = first.join(second.hint("merge"), ["_task", "square"])
     return alone.unionByName(met.where("block < partner").select(*keys, "members", "others"))
 
 

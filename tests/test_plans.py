@@ -128,6 +128,17 @@ def test_tiles_share_the_blocks_that_are_shuffled_for_them(spark):
     assert 0 < sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan))) < blocks.pairs / 5
 
 
+def test_each_square_of_tiles_has_its_own_task_and_blocks_are_copied_to_few(spark, monkeypatch):
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 4)
+    tiled = tiles(pack(spark.range(1200), [], size=100))
+    tiled = tiled.select(F.spark_partition_id(), F.expr("members[0].id"), F.expr("others[0].id"))
+    pairs = [row for row in tiled.collect() if row[2] is not None]
+    held = Counter(task for task, _ in {(task, block) for task, *both in pairs for block in both})
+    assert len(pairs) == 66 and sorted(held.values()) == [3] * 4 + [6] * 6
+    plan = spark._jvm.PythonSQLUtils.explainString(tiled._jdf.queryExecution(), "formatted")
+    assert 0 < sum(map(float, re.findall(r"ShuffleQueryStage.*rowCount=([^)]+)", plan))) < 5 * 12
+
+
 def test_temporary_checkpoints_go_and_others_stay(spark, skewed):
     kept = materialize(skewed)
     before = list_names(spark, shared_folder(spark))
