avg_pairwise_distance: shuffle single precision when nothing is lost

Symptom: 20 MB of embeddings still caused 120 MB of shuffle.
Evidence: All three shuffles (20, 20 and 79 MB) carried eight bytes a coordinate, although every coordinate fits four exactly.
Fix: A vector that survives the cast to single precision unchanged is shuffled that way, and blocks are too if all vectors do. Blocks are widened one at a time before any arithmetic, so distances keep their bits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 272 -> 252 s, shuffle 0.90 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.04 -> 0.04 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 3134 -> 2664 s, shuffle 15.35 -> 4.04 GB, spill 0.00 -> 0.00 GB, read 0.26 -> 0.26 GB, longest task 47 -> 25 s, peak JVM execution memory of a task 269 -> 67 MB; with hot keys, at 1 GB of input CPU 131 -> 165 s, shuffle 0.22 -> 0.10 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 2 -> 5 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -1,6 +1,6 @@
 """Views of Arrow columns as NumPy arrays, and the way back."""
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -39,7 +39,7 @@ class Points:
 
 def to_matrix(vectors: pa.ListArray) -> np.ndarray:
     """Vectors of one length as the rows of a matrix of doubles."""
-    return _as_rows(_doubles(vectors), np.diff(vectors.offsets.to_numpy()))
+    return _as_rows(_numbers(vectors), np.diff(vectors.offsets.to_numpy()))
 
 
 def to_vectors(matrix: np.ndarray) -> pa.ListArray:
@@ -48,8 +48,11 @@ def to_vectors(matrix: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
 
 
-def row_values(column: pa.Array) -> list:
-    """Each row of a column: points for ``array<struct<id, vec, ...>>``, NumPy for other arrays, else a scalar."""
+def row_values(column: pa.Array) -> Iterable:
+    """Each row of a column: points for ``array<struct<id, vec, ...>>``, NumPy for other arrays, else a scalar.
+
+    Rows come one at a time, so that single-precision points are never widened for a whole batch at once.
+    """
     if not pa.types.is_list(column.type):
         return column.to_pylist()
     sizes = column.value_lengths().fill_null(0).to_numpy()
@@ -58,13 +61,13 @@ def row_values(column: pa.Array) -> list:
     items = column.flatten()
     if pa.types.is_struct(items.type):
         ids, vectors = items.field("id").to_numpy(zero_copy_only=False), items.field("vec")
-        values, lengths = _doubles(vectors), vectors.value_lengths().to_numpy()
+        values, lengths = _numbers(vectors), vectors.value_lengths().to_numpy()
         starts = np.concatenate([[0], np.cumsum(lengths)])
-        rows = [Points(ids[a:b], _as_rows(values[starts[a] : starts[b]], lengths[a:b])) for a, b in spans]
+        rows = (Points(ids[a:b], _as_rows(values[starts[a] : starts[b]], lengths[a:b])) for a, b in spans)
     else:
         values = items.to_numpy(zero_copy_only=False)
         rows = [values[a:b] for a, b in spans]
-    return [row if present else None for row, present in zip(rows, column.is_valid().to_pylist())]
+    return (row if present else None for row, present in zip(rows, column.is_valid().to_pylist()))
 
 
 def places_in_runs(ordered: np.ndarray) -> np.ndarray:
@@ -78,8 +81,8 @@ def row_slices(rows: int, columns: int) -> Iterator[slice]:
     return (slice(top, top + step) for top in range(0, rows, step))
 
 
-def _doubles(vectors: pa.ListArray) -> np.ndarray:
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
+def _numbers(vectors: pa.ListArray) -> np.ndarray:
+    return vectors.flatten().to_numpy(zero_copy_only=False)
 
 
 def _as_rows(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -87,4 +90,4 @@ def _as_rows(values: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         return np.empty((0, 0))
     if lengths.min() != lengths.max():
         raise ValueError(f"points of {lengths.min()} and of {lengths.max()} coordinates cannot be compared")
-    return values.reshape(len(lengths), lengths[0])
+    return values.astype(np.float64, copy=False).reshape(len(lengths), lengths[0])

@@ -1,10 +1,13 @@
 """What a Python worker holds does not grow with its task."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from farflung.kernels.arrays import row_values, to_vectors
 from farflung.plans import arrow
 from farflung.plans.chunks import Chunks
 from tests.helpers import point_frame
@@ -35,3 +38,16 @@ def test_results_wait_for_the_end_of_the_input_outside_of_memory(as_batches):
     for number, piece in zip(range(100), arrow._held_back(results()), strict=True):
         assert len(in_use) == 100 and piece.equals(megabyte(number))
     assert max(in_use) < 20 << 20
+
+
+def test_single_precision_blocks_are_widened_one_at_a_time():
+    coords = np.ones((20_000, 64), np.float32)
+    members = pa.StructArray.from_arrays([np.arange(20_000), to_vectors(coords)], ["id", "vec"])
+    blocks = pa.ListArray.from_arrays(np.arange(0, 20_001, 1000, dtype=np.int32), members)
+    tracemalloc.start()
+    try:
+        kinds = {block.coords.dtype.name for block in row_values(blocks)}
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kinds == {"float64"} and peak < coords.nbytes / 2
